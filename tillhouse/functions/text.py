@@ -1,16 +1,21 @@
 """Text in one standard spelling, so that ids and labels match whatever their case and padding."""
 
+# Unicode's white space, as a class of a regular expression and character by character.
 SPACE = r"\p{IsWhite_Space}"
+_SPACES = (
+    r"\t\n\u000b\u000c\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    r"\u2028\u2029\u202f\u205f\u3000"
+)
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
-# Two ASCII shapes cover nearly all values and are several times cheaper than the general rule:
-# letters followed by digits and punctuation (TK-0042), and text that is already in title case.
-_CODE = r"\A(?!\z)[A-Za-z]*+[!-@]*+\z"
-_TITLED = r"\A(?! )(?:[A-Z][a-z]*+(?![A-Z])|[ -@]++)++(?<! )\z"
+# Nearly all ids are ASCII letters followed by a number (tk00-0042), and nearly all labels are ASCII
+# words (IN-STORE). Each shape has a shortcut that is several times cheaper than the general rule.
+_PLAIN_ID = r"\A[A-Za-z]*+[!-@]*+\z"
+_PLAIN_LABEL = r"\A(?! )[A-Za-z -]*+[!-@]*+(?<! )\z"
 
 # initcap starts a word only after a blank, so "~ " is put in wherever else a word starts and taken
 # out afterwards. A "~ " of the text itself gets one too, which is what keeps it from being taken out.
-_HIDDEN_WORD_START = rf"[^{_CASED} ](?=[{_CASED}])|~(?= )"
+_HIDDEN_WORD_START = rf"[^{_CASED} ](?:(?=[{_CASED}])|(?<=~)(?= ))"
 
 
 def padded(pattern: str) -> str:
@@ -25,7 +30,13 @@ def is_filled(text: str) -> str:
 
 def strip(text: str) -> str:
     """The text without Unicode white space at either end."""
-    return rf"regexp_extract({text}, r'(?s)\A{SPACE}*+(.*[^{SPACE}])', 1)"
+    return f"trim(BOTH '{_SPACES}' FROM {text})"
+
+
+def _cleaned(text: str, plain: str, shortcut: str) -> str:
+    general = f"replace(initcap(regexp_replace({strip(text)}, r'{_HIDDEN_WORD_START}', '$0~ ')), '~ ', '')"
+    # The fallback never applies. It lets Spark answer IS NULL from the first test alone.
+    return f"IF({text} RLIKE r'[^{SPACE}]', coalesce(IF({text} RLIKE r'{plain}', {shortcut}, {general}), ''), NULL)"
 
 
 def clean_text(text: str) -> str:
@@ -33,9 +44,9 @@ def clean_text(text: str) -> str:
 
     A letter is a capital unless it follows a cased letter, so ``o'dell 3.5g`` becomes ``O'Dell 3.5G``.
     """
-    marked = f"regexp_replace({strip(text)}, r'{_HIDDEN_WORD_START}', '$0~ ')"
-    return f"""CASE
-        WHEN {text} RLIKE r'{_CODE}' THEN concat(upper(substr({text}, 1, 1)), lower(substr({text}, 2)))
-        WHEN {text} RLIKE r'{_TITLED}' THEN {text}
-        WHEN {text} RLIKE r'[^{SPACE}]' THEN replace(initcap({marked}), '~ ', '')
-    END"""
+    return _cleaned(text, _PLAIN_LABEL, f"replace(initcap(replace({text}, '-', '- ')), '- ', '-')")
+
+
+def clean_id(text: str) -> str:
+    """The same as :func:`clean_text` for any text, but fastest for ids."""
+    return _cleaned(text, _PLAIN_ID, f"concat(upper(substr({text}, 1, 1)), lower(substr({text}, 2)))")

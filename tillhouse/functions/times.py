@@ -4,7 +4,7 @@ All timestamps are ``TIMESTAMP_NTZ``, holding either UTC or a store's wall clock
 depends on the session's time zone.
 """
 
-from tillhouse.functions.text import padded
+from tillhouse.functions.text import padded, strip
 
 # The zone of every store that the zone table does not list.
 DEFAULT_ZONE = "America/New_York"
@@ -12,13 +12,18 @@ DEFAULT_ZONE = "America/New_York"
 # Each part of the trading day with the last local hour that belongs to it.
 DAYPARTS = {"open-noon": 11, "noon-5": 16, "5-close": 23}
 
+# How far back an export of the till vendor reaches.
+EXPORT_PERIOD = "INTERVAL 30 DAYS"
+
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-_DATE = r"(?:(?!0000)\d{4}-\d\d-\d\d|\d\d/\d\d/(?!0000)\d{4})"
-_CLOCK = r"[Tt ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?+)?+"
+_ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_US_DATE = r"\d\d/\d\d/(?!0000)\d{4}"
+_CLOCK = r"\d\d:\d\d(?::\d\d(?:\.\d{1,6})?+)?+"
 _OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
-# The look-behind allows a zone only after a time of day, never straight after a date.
-_INSTANT = rf"({_DATE}(?:{_CLOCK})?+)(?:(?<=[:.]\d{{1,6}})(?:[Zz]|{_OFFSET}))?+"
+_INSTANT = padded(rf"(?:{_ISO_DATE}|{_US_DATE})(?:[Tt ]{_CLOCK}(?:[Zz]|{_OFFSET})?+)?+")
+# Most times are ISO and in UTC, which Spark's own cast reads at a fraction of the cost.
+_PLAIN_INSTANT = rf"\A{_ISO_DATE}[T ]{_CLOCK}Z?+\z"
 
 
 def read_instant(text: str) -> str:
@@ -27,10 +32,13 @@ def read_instant(text: str) -> str:
     Accepts ``YYYY-MM-DD`` or ``MM/DD/YYYY``, alone or followed by ``T`` or a blank,
     ``HH:MM[:SS[.ffffff]]`` and an optional ``Z`` or ``+HH:MM``. Without an offset it is UTC.
     """
-    written = f"regexp_extract({text}, r'{padded(_INSTANT)}', 1)"
-    iso = rf"upper(regexp_replace({written}, r'\A(..)/(..)/(....)', '$3-$1-$2'))"
-    offset = f"CAST(nullif(regexp_extract({text}, r'{_OFFSET}', 0), '') AS INTERVAL HOUR TO MINUTE)"
-    return f"(try_cast({iso} AS TIMESTAMP_NTZ) - coalesce({offset}, INTERVAL '0:00' HOUR TO MINUTE))"
+    written = rf"upper(regexp_extract({text}, r'\d.{{9}}(?:[Tt ]\d[\d:.]*+)?+', 0))"
+    iso = rf"regexp_replace({written}, r'\A(..)/(..)/(....)', '$3-$1-$2')"
+    offset = f"IF({text} RLIKE r'{_OFFSET}', right({strip(text)}, 6), '0:00')"
+    return f"""CASE
+        WHEN {text} RLIKE r'{_PLAIN_INSTANT}' THEN try_cast(replace({text}, 'Z', '') AS TIMESTAMP_NTZ)
+        WHEN {text} RLIKE r'{_INSTANT}' THEN try_cast({iso} AS TIMESTAMP_NTZ) - CAST({offset} AS INTERVAL HOUR TO MINUTE)
+    END"""
 
 
 def wall_clock(instant: str, zone: str) -> str:

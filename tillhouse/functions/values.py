@@ -1,31 +1,31 @@
 """Numbers and flags from exported text. ``read_*`` gives null for what it cannot read."""
 
-from tillhouse.functions.text import padded
+from tillhouse.functions.text import padded, strip
 
-_NUMBER = padded(r"([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+)")
+# Nearly all numbers are plain, and need neither stripping nor a check that they are finite.
+_PLAIN_NUMBER = r"\A-?\d{1,15}+\.?+\d{0,15}+\z"
+_NUMBER = padded(r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+")
 
 # The spellings of a flag that tills use, in any case.
 _TRUE = padded("(?i:true|t|yes|y|1)")
 _FALSE = padded("(?i:false|f|no|n|0)")
 
 
-def _decimal(text: str) -> str:
-    return f"CAST(nullif(regexp_extract({text}, r'{_NUMBER}', 1), '') AS DOUBLE)"
-
-
 def read_number(text: str) -> str:
     """A finite decimal with optional sign and exponent. ``$18.50``, ``1,204`` and ``NaN`` are not."""
-    return f"IF(abs({_decimal(text)}) < double('Infinity'), {_decimal(text)}, NULL)"
+    # The remainder by infinity leaves a finite number as it is and turns an overflow into NaN.
+    return f"""CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN double({text})
+                    WHEN {text} RLIKE r'{_NUMBER}' THEN nanvl(double({strip(text)}) % double('inf'), NULL) END"""
 
 
 def read_quantity(text: str) -> str:
     """A number cut toward zero, if it fits 32 bits."""
-    return f"try_cast({_decimal(text)} AS INT)"
+    return f"try_cast({read_number(text)} AS INT)"
 
 
 def read_count(text: str) -> str:
     """A number rounded half to even, if it fits 32 bits."""
-    return f"try_cast(rint({_decimal(text)}) AS INT)"
+    return f"try_cast(rint({read_number(text)}) AS INT)"
 
 
 def read_flag(text: str) -> str:

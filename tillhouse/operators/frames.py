@@ -36,6 +36,17 @@ def compute_once(rows: DataFrame, /, **columns: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({', '.join(_named(columns))})))")
 
 
+def stack(rows: DataFrame, /, *kept: str, cases: Iterable[Mapping[str, str]]) -> DataFrame:
+    """One row per input row and case: the kept columns, followed by the case's named expressions."""
+    structs = ", ".join(f"struct({', '.join(_named(case))})" for case in cases)
+    return rows.selectExpr(*kept, f"inline(array({structs}))")
+
+
+def with_totals(rows: DataFrame, /, **aggregates: str) -> DataFrame:
+    """Add aggregates over all rows to each row. The rows are read twice, so give it stored ones."""
+    return rows.withColumns({name: rows.selectExpr(total).scalar() for name, total in aggregates.items()})
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -44,4 +55,4 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly per-row work. Large inputs stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# Arrival order of export records. A record is identified by the last two.
-ARRIVAL = ("landed_at", "export_id", "row_no")
+# What identifies an export record, and the order in which records arrived.
+RECORD = ("export_id", "row_no")
+ARRIVAL = ("landed_at", *RECORD)
 LATEST_FIRST = "landed_at DESC, export_id DESC, row_no DESC"
 
 
@@ -26,4 +27,4 @@ def latest(records: DataFrame, *key: str) -> DataFrame:
 
 def without_copies(rows: DataFrame) -> DataFrame:
     """Every record once, also when its export was stored several times."""
-    return first_per_key(rows, ("export_id", "row_no"), "row_no")
+    return first_per_key(rows, RECORD, "row_no")

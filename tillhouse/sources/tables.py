@@ -1,6 +1,10 @@
 """The raw tables of a data folder. Each is ``<name>.parquet``, either one file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.operators.frames import derive, union_all
+from tillhouse.storage.folders import Folder
 
 # The two sources of export records, and the table of each.
 SALES = "sales"
@@ -30,6 +34,9 @@ SCHEMAS = {
         dayparts ARRAY<STRING>, categories ARRAY<STRING>, staff ARRAY<STRING>""",
 }
 
+# A lookup table is sent to every executor only if its files are no larger than this.
+BROADCAST_BYTES = 4 * 1024**2
+
 # A stream works off a backlog in micro-batches of about this many bytes of Parquet.
 BATCH_BYTES = 64 * 1024**3
 
@@ -47,6 +54,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table that joins broadcast while it is small, and shuffle like any other once it is not."""
+    rows = read_table(spark, data_dir, name)
+    return F.broadcast(rows) if Folder(spark, data_dir).size(f"{name}.parquet") <= BROADCAST_BYTES else rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A raw table as a stream of its present and future files."""
     # The braces make the path a pattern; the file source takes a plain path for a folder.
@@ -55,6 +68,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     return reader.parquet(pattern)
 
 
+def stream_records(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Both tables of export records as one stream, with the ``source`` of each row."""
+    return union_all(
+        derive(stream_table(spark, data_dir, name, batch_bytes), source=repr(source))
+        for source, name in RECORD_TABLES.items()
+    )
+
+
+def records_of(mixed: DataFrame, source: str) -> DataFrame:
+    """One source's rows of a batch of :func:`stream_records`, in the shape of its raw table."""
+    return mixed.where(f"source = '{source}'").selectExpr(*column_names(RECORD_TABLES[source]))
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A raw table without rows, to stand in for an input that a job was not given."""
     return spark.createDataFrame([], SCHEMAS[name]).limit(0)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.storage.folders import TemporaryFolder
 
-Stage = Callable[[DataFrame], DataFrame]
+Stage = Callable[..., DataFrame]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,9 +31,17 @@ def output_folder(spark: SparkSession, label: str, chosen: str | None = None) ->
     return str(chosen) if chosen else f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store rows as Parquet at a path that does not exist yet, and return them as stored."""
-    rows.write.parquet(path)
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Store rows at a path that does not exist yet."""
+    if partition_by:
+        # Rebalancing gives each folder few files, and still splits a large folder over many tasks.
+        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    else:
+        rows.write.parquet(path)
+
+
+def _stored(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    write_parquet(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -44,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     is known, so Spark broadcasts it in a join exactly when it is small enough.
     """
     folder = TemporaryFolder(rows.sparkSession, shared_root(rows.sparkSession))
-    stored = write_table(rows, folder.uri)
+    stored = _stored(rows, folder.uri)
     folder.remove_on_exit()
     return stored
 
@@ -54,6 +62,6 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function like :func:`materialize` whose copies are removed when the block ends."""
     folder = TemporaryFolder(spark, shared_root(spark))
     try:
-        yield lambda rows: write_table(rows, f"{folder.uri}/{uuid.uuid4().hex}")
+        yield lambda rows, partition_by=None: _stored(rows, f"{folder.uri}/{uuid.uuid4().hex}", partition_by)
     finally:
         folder.remove()

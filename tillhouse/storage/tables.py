@@ -23,20 +23,23 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import derive, project, union_all
+from tillhouse.operators.ordering import over
 from tillhouse.operators.rows import LATEST_FIRST, first_per_key
 from tillhouse.storage.folders import Folder
+from tillhouse.storage.scratch import Stage, output_folder, staging, write_parquet
 
 COMMITS = "_commits"
 
-# A row written with this column set to true removes its key from the table.
-DELETED = "_deleted"
-
 # Change segments are folded into one when there are more than this many, and into the base once they
 # hold this share of its bytes and are large enough to slow readers down.
 MAX_CHANGE_SEGMENTS = 8
 MAX_CHANGE_SHARE = 0.25
 LARGE_CHANGE_BYTES = 1024**3
 
+# Beside its own columns a row records the place of its segment, whether the table held it before that
+# segment, and whether the table holds it afterwards.
+_MARKS = {"_segment": "INT", "_before": "BOOLEAN", "_after": "BOOLEAN"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -91,16 +94,16 @@ class Snapshot:
         if self._change_segments(table):
             changes = self._scan(table, self._change_segments(table))
             untouched = rows.join(changes.selectExpr(*table.key), list(table.key), "left_anti")
-            rows = untouched.unionByName(self._newest(table, changes).where(f"NOT {DELETED}"))
+            rows = untouched.unionByName(self._newest(table, changes).where("_after"))
         return rows.selectExpr(*table.types)
 
     def find(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows that match ``keys``, a frame of some or all of the table's key columns."""
-        if not self._change_segments(table):
-            return self._base(table).join(keys, keys.columns, "left_semi").selectExpr(*table.types)
+        """The rows that match ``keys``, a frame of some of the table's columns."""
+        if not self._change_segments(table) or not set(keys.columns) <= set(table.key):
+            return self.read(table).join(keys, keys.columns, "left_semi").selectExpr(*table.types)
         history = self._base(table).unionByName(self._scan(table, self._change_segments(table)))
         matches = history.join(keys, keys.columns, "left_semi")
-        return self._newest(table, matches).where(f"NOT {DELETED}").selectExpr(*table.types)
+        return self._newest(table, matches).where("_after").selectExpr(*table.types)
 
     def _base(self, table: Table) -> DataFrame:
         return self._scan(table, self.segments.get(table.name, [])[:1])
@@ -109,7 +112,7 @@ class Snapshot:
         return self.segments.get(table.name, [])[1:]
 
     def _scan(self, table: Table, segments: list[str]) -> DataFrame:
-        types = table.types | {"_segment": "INT", DELETED: "BOOLEAN"}
+        types = table.types | _MARKS
         if not segments:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
@@ -118,22 +121,25 @@ class Snapshot:
 
     @staticmethod
     def _newest(table: Table, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, table.key, f"_segment DESC, {DELETED}")
+        return first_per_key(rows, table.key, "_segment DESC, _after DESC")
 
 
 class Transaction(Snapshot):
     """A snapshot that takes writes and sees them. Different tables may be written from different threads."""
 
-    def __init__(self, spark: SparkSession, folder: Folder):
+    def __init__(self, spark: SparkSession, folder: Folder, stage: Stage):
         super().__init__(spark, folder)
+        self.stage = stage
         self._written: set[Table] = set()
 
+    def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make these the table's only rows, and return them as stored."""
+        self.segments[table.name] = []
+        return self.put(table, rows)
+
     def put(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store rows, one per key, in place of any stored rows with these keys. Returns them as stored."""
-        earlier = self.segments.get(table.name, [])
-        segment = self._write(table, rows, position=len(earlier))
-        self.segments[table.name] = [*earlier, segment]
-        return self._scan(table, [segment]).where(f"NOT {DELETED}").selectExpr(*table.types)
+        return self._append(table, rows, before="false", after="true").after
 
     def upsert(self, table: Table, batch: DataFrame) -> Change:
         """Merge rows, one per key. A stored row is replaced whole unless it takes precedence.
@@ -142,36 +148,32 @@ class Transaction(Snapshot):
         """
         if not self.exists(table):
             return Change(self.read(table), self.put(table, batch))
-        # The matches are written down so that the stored table is searched once, whoever uses them.
-        matches = self._write(table, self.find(table, batch.selectExpr(*table.key)), position=-1)
-        before = self._scan(table, [matches]).selectExpr(*table.types)
-        return Change(before, self.put(table, table.winners(before.unionByName(batch.selectExpr(*table.types)))))
+        # Once staged, the batch has a known size. If it is small, the stored table is not shuffled.
+        batch = self.stage(batch.selectExpr(*table.types))
+        stored = self.find(table, batch.selectExpr(*table.key))
+        rivals = project(stored, "*", _before="true").union(project(batch, "*", _before="false"))
+        return self._append(table, rivals, before="_before", after=f"row_number() {over(table.key, table.precedence)} = 1")
 
     def replace(self, table: Table, scope: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the only rows that match ``scope``, a frame of some of the table's key columns."""
-        withdrawn = project(self.find(table, scope), *table.key, **{DELETED: "true"})
-        both = union_all([derive(rows, **{DELETED: "false"}), withdrawn])
-        self.put(table, first_per_key(both, table.key, DELETED) if self.exists(table) else rows)
+        both = union_all([derive(self.find(table, scope), _before="true"), project(rows, *table.types, _before="false")])
+        self._append(table, both, before="_before", after="NOT _before")
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one base segment."""
         if self._change_segments(table):
-            self.segments[table.name] = [self._write(table, self.read(table), position=0)]
+            self.overwrite(table, self.read(table))
 
-    def _write(self, table: Table, rows: DataFrame, position: int) -> str:
-        self._written.add(table)
+    def _append(self, table: Table, rows: DataFrame, before: str, after: str) -> Change:
+        earlier = self.segments.get(table.name, [])
         typed = {name: f"CAST({name} AS {kind})" for name, kind in table.types.items()}
-        deleted = DELETED if DELETED in rows.columns else "false"
-        rows = project(rows, **typed, _segment=str(position), **{DELETED: deleted})
-        if position == 0:
-            rows = rows.where(f"NOT {DELETED}")
-        if position == 0 and table.partition_by:
-            writer = rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
-        else:
-            writer = rows.write
+        marked = project(rows, **typed, _segment=str(len(earlier)), _before=before, _after=after)
         segment = f"{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex}"
-        writer.parquet(f"{self._folder.uri}/{segment}")
-        return segment
+        write_parquet(marked, f"{self._folder.uri}/{segment}", None if earlier else table.partition_by)
+        self.segments[table.name] = [*earlier, segment]
+        self._written.add(table)
+        stored = self._scan(table, [segment])
+        return Change(*(stored.where(mark).selectExpr(*table.types) for mark in ("_before", "_after")))
 
     def _fold_changes(self, table: Table) -> None:
         base, *changes = self.segments[table.name]
@@ -182,8 +184,8 @@ class Transaction(Snapshot):
         if change_bytes >= MAX_CHANGE_SHARE * self._folder.size(base):
             self.compact(table)
         elif too_many:
-            folded = self._newest(table, self._scan(table, changes))
-            self.segments[table.name] = [base, self._write(table, folded, position=1)]
+            self.segments[table.name] = [base]
+            self._append(table, self._newest(table, self._scan(table, changes)), before="false", after="_after")
 
     def commit(self) -> None:
         """Show all writes to new readers at once. Fails if another writer has committed in the meantime."""
@@ -195,11 +197,11 @@ class Transaction(Snapshot):
 
 
 class TableSet:
-    """The tables under one root folder."""
+    """The tables under one root folder. Without a root, a new folder in shared storage is taken."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self._folder = Folder(spark, root)
+        self._folder = Folder(spark, output_folder(spark, "tables", root))
         self.root = self._folder.uri
 
     def snapshot(self) -> Snapshot:
@@ -209,9 +211,15 @@ class TableSet:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Yield a transaction and commit it, unless the block fails."""
-        transaction = Transaction(self.spark, self._folder)
-        yield transaction
-        transaction.commit()
+        with staging(self.spark) as stage:
+            transaction = Transaction(self.spark, self._folder, stage)
+            yield transaction
+            transaction.commit()
+
+    def publish(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Overwrite one table in a commit of its own, and return its rows as stored."""
+        with self.transaction() as transaction:
+            return transaction.overwrite(table, rows)
 
     def unused_segments(self) -> list[str]:
         """Folders that neither the last commit nor a running writer needs, for a retention job to clear."""

@@ -1,0 +1,194 @@
+"""Reports that are updated with every batch of raw export records.
+
+A correction may come at any time and move a ticket to another store or day, so no watermark could ever
+drop state. The current version of each ticket and line is kept in Parquet tables instead. Merging a batch
+yields the old and the new version of what it touched, and only the report rows that either belongs to
+are computed again. State and report change in one commit.
+
+The ``update_*`` functions take a transaction and a batch, as :func:`tillhouse.streaming.runner.follow`
+hands them over.
+"""
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from tillhouse.functions.money import exact_sum
+from tillhouse.operators.frames import project, summarize, union_all
+from tillhouse.operators.joins import lookup
+from tillhouse.quality.completeness import ticket_baskets
+from tillhouse.reports import activity, compliance, exceptions, products, trends
+from tillhouse.session import run_together
+from tillhouse.sources.tables import LINE_ITEMS, ORIGIN, SALES, records_of
+from tillhouse.storage.tables import Change, Table, Transaction
+from tillhouse.warehouse import cleaning, star
+from tillhouse.warehouse.loading import merge
+
+TIMED_SALES = Table(
+    "timed_sales",
+    f"""sale_id STRING, location_name STRING, date DATE, hour INT, total DOUBLE, discount_rate DOUBLE,
+        voided BOOLEAN, refunded BOOLEAN, {ORIGIN}""",
+    ("sale_id",),
+)
+CURRENT_SALES = Table(
+    "current_sales",
+    f"""sale_id STRING, location_name STRING, subtotal DOUBLE, discount_amount DOUBLE, tax_amount DOUBLE,
+        total DOUBLE, voided BOOLEAN, refunded BOOLEAN, {ORIGIN}""",
+    ("sale_id",),
+)
+CURRENT_LINES = Table(
+    "current_lines",
+    f"line_item_id STRING, sale_id STRING, product_id STRING, quantity INT, total DOUBLE, {ORIGIN}",
+    ("line_item_id",),
+)
+CURRENT_PRODUCTS = Table(
+    "current_products", f"product_id STRING, product_name STRING, category STRING, {ORIGIN}", ("product_id",)
+)
+
+_STORE_DAY = ("location_name", "date")
+
+DAILY_SALES = Table(
+    "daily_sales", "location_name STRING, date DATE, tickets BIGINT, net_sales DOUBLE, aov DOUBLE", _STORE_DAY
+)
+HOURLY_THROUGHPUT = Table(
+    "hourly_throughput",
+    "location_name STRING, date DATE, hour INT, tickets BIGINT, voids BIGINT, discounts BIGINT",
+    (*_STORE_DAY, "hour"),
+)
+DAILY_COUNTS = Table(
+    "daily_counts", "location_name STRING, date DATE, tickets BIGINT, voids BIGINT, refunds BIGINT", _STORE_DAY
+)
+SPIKE_ALERTS = Table(
+    "spike_alerts",
+    "location_name STRING, date DATE, metric STRING, tickets BIGINT, flagged BIGINT, rate DOUBLE, median_rate DOUBLE",
+    (*_STORE_DAY, "metric"),
+)
+TICKET_BASKETS = Table(
+    "ticket_baskets",
+    """sale_id STRING, has_sale BOOLEAN, location_name STRING, total DOUBLE, voided BOOLEAN, line_count BIGINT,
+       quantity BIGINT, line_total DOUBLE""",
+    ("sale_id",),
+)
+OPEN_ISSUES = Table(
+    "open_issues", "issue STRING, sale_id STRING, location_name STRING, amount DOUBLE", ("issue", "sale_id")
+)
+STORE_PRODUCTS = Table(
+    "store_products",
+    "location_name STRING, product_id STRING, lines BIGINT, total DOUBLE, quantity BIGINT",
+    ("location_name", "product_id"),
+)
+TOP_MOVERS = Table(
+    "top_movers",
+    "location_name STRING, rank INT, product_name STRING, category STRING, net_sales DOUBLE, quantity BIGINT",
+    ("location_name", "rank"),
+)
+
+
+def _refresh(
+    transaction: Transaction, table: Table, touched: DataFrame, report: Callable[..., DataFrame], *inputs: Table
+) -> None:
+    """Compute the report again over the rows of its inputs that match ``touched``, and store that part of it."""
+    if not transaction.exists(table):
+        transaction.put(table, report(*map(transaction.read, inputs)))
+        return
+    scope = transaction.stage(touched.distinct())
+    transaction.replace(table, scope, report(*(transaction.find(source, scope) for source in inputs)))
+
+
+def update_sales_fact(transaction: Transaction, batch: DataFrame) -> None:
+    """Merge sale records into the warehouse's sales fact."""
+    merge(transaction, {star.FACT_SALES: star.sale_rows(batch)}, {SALES: batch})
+
+
+def _merge_timed_sales(transaction: Transaction, batch: DataFrame, zones: DataFrame) -> DataFrame:
+    """Merge sale records, and return the old and new version of their tickets."""
+    sales = cleaning.in_store_time(cleaning.current_sales(batch), zones)
+    return merge(transaction, {TIMED_SALES: sales}, {SALES: batch})[TIMED_SALES].signed()
+
+
+def update_daily_sales(transaction: Transaction, batch: DataFrame, zones: DataFrame) -> None:
+    """Keep :data:`DAILY_SALES` current."""
+    touched = _merge_timed_sales(transaction, batch, zones).select(*DAILY_SALES.key)
+    _refresh(transaction, DAILY_SALES, touched, trends.daily_sales, TIMED_SALES)
+
+
+def update_hourly_throughput(transaction: Transaction, batch: DataFrame, zones: DataFrame) -> None:
+    """Keep :data:`HOURLY_THROUGHPUT` current."""
+
+    def report(sales: DataFrame) -> DataFrame:
+        return activity.throughput(activity.in_stores(sales), *HOURLY_THROUGHPUT.key)
+
+    touched = _merge_timed_sales(transaction, batch, zones).select(*HOURLY_THROUGHPUT.key)
+    _refresh(transaction, HOURLY_THROUGHPUT, touched, report, TIMED_SALES)
+
+
+def update_spike_alerts(transaction: Transaction, batch: DataFrame, zones: DataFrame) -> None:
+    """Keep :data:`SPIKE_ALERTS` current. A changed day can move its store's median, so all its days are judged again."""
+    touched = _merge_timed_sales(transaction, batch, zones)
+    _refresh(transaction, DAILY_COUNTS, touched.select(*DAILY_COUNTS.key), exceptions.store_days, TIMED_SALES)
+    _refresh(transaction, SPIKE_ALERTS, touched.select("location_name"), exceptions.spike_alerts, DAILY_COUNTS)
+
+
+def _merge_tickets(transaction: Transaction, batch: DataFrame, with_products: bool = False) -> dict[Table, Change]:
+    """Merge a batch of both sources into the tables of current rows."""
+    raw = {source: records_of(batch, source) for source in (SALES, LINE_ITEMS)}
+    rows = {CURRENT_LINES: cleaning.current_lines(raw[LINE_ITEMS]), CURRENT_SALES: cleaning.current_sales(raw[SALES])}
+    if with_products:
+        rows[CURRENT_PRODUCTS] = cleaning.current_products(raw[LINE_ITEMS])
+    return merge(transaction, rows, raw)
+
+
+def _update_per_ticket(transaction: Transaction, batch: DataFrame, table: Table, report: Callable[..., DataFrame]) -> None:
+    touched = union_all(change.signed().select("sale_id") for change in _merge_tickets(transaction, batch).values())
+    _refresh(transaction, table, touched, report, CURRENT_SALES, CURRENT_LINES)
+
+
+def update_ticket_baskets(transaction: Transaction, batch: DataFrame) -> None:
+    """Keep :data:`TICKET_BASKETS` current from a batch of both sources."""
+    _update_per_ticket(transaction, batch, TICKET_BASKETS, ticket_baskets)
+
+
+def update_open_issues(transaction: Transaction, batch: DataFrame) -> None:
+    """Keep :data:`OPEN_ISSUES` current from a batch of both sources."""
+    _update_per_ticket(transaction, batch, OPEN_ISSUES, partial(compliance.issues, sale_columns=["location_name"]))
+
+
+def _sold_changes(transaction: Transaction, earlier_lines: DataFrame, changes: dict[Table, Change]) -> DataFrame:
+    """What a batch adds to and takes from each store's sales of each product.
+
+    Changed lines are counted under their tickets as they are now, and the lines from before the batch
+    under the change of their tickets. Together that is exactly the change of the join.
+    """
+
+    def sold(lines: DataFrame, sales: DataFrame, *sale_columns: str) -> DataFrame:
+        joined = products.sold_lines(lines, activity.in_stores(sales), "location_name", *sale_columns)
+        return project(joined, *STORE_PRODUCTS.key, lines="sign", total="sign * total", quantity="sign * bigint(quantity)")
+
+    by_lines = sold(changes[CURRENT_LINES].signed(), transaction.read(CURRENT_SALES))
+    return _summed(by_lines.union(sold(earlier_lines, changes[CURRENT_SALES].signed(), "sign")))
+
+
+def _summed(amounts: DataFrame) -> DataFrame:
+    return summarize(amounts, *STORE_PRODUCTS.key, lines="sum(lines)", total=exact_sum("total"), quantity="sum(quantity)")
+
+
+def update_top_movers(transaction: Transaction, batch: DataFrame) -> None:
+    """Keep :data:`TOP_MOVERS` current from a batch of both sources.
+
+    A store's ranking depends on all its history, so running totals per product are adjusted and not recomputed.
+    """
+    earlier_lines = transaction.read(CURRENT_LINES)
+    changes = _merge_tickets(transaction, batch, with_products=True)
+    moved = transaction.stage(_sold_changes(transaction, earlier_lines, changes))
+    stored = transaction.find(STORE_PRODUCTS, moved.select(*STORE_PRODUCTS.key))
+    transaction.put(STORE_PRODUCTS, _summed(stored.unionByName(moved)))
+
+    def report(totals: DataFrame) -> DataFrame:
+        items = products.with_labels(totals.where("lines > 0"), transaction.read(CURRENT_PRODUCTS))
+        return products.movers(products.label_totals(items, "location_name"), by=["location_name"])
+
+    before, after = (version.select(*cleaning.PRODUCT) for version in changes[CURRENT_PRODUCTS])
+    relabelled = lookup(transaction.read(STORE_PRODUCTS), before.subtract(after), "product_id", how="left_semi")
+    touched = moved.select("location_name").union(relabelled.select("location_name"))
+    _refresh(transaction, TOP_MOVERS, touched, report, STORE_PRODUCTS)

@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money, times
-from tillhouse.functions.text import clean_text, is_filled
+from tillhouse.functions.text import clean_id, clean_text, is_filled
 from tillhouse.functions.values import is_set, or_zero, read_count, read_number, read_quantity
 from tillhouse.operators.frames import compute_once, derive
 from tillhouse.operators.rows import ARRIVAL, latest, without_copies
 from tillhouse.sources.tables import LINE_ITEMS, SALES
 
-SALE_LABELS = ("location_name", "order_type", "staff_id", "tender", "customer_type", "promo_code")
+SALE_LABELS = ("location_name", "order_type", "tender", "customer_type", "promo_code")
 SALE_AMOUNTS = ("subtotal", "discount_amount", "tax_amount", "total")
 SALE_FLAGS = ("voided", "refunded")
 TAX_PARTS = ("tax_excise", "tax_local", "tax_state")
-LINE_LABELS = ("sale_id", "product_id", "product_name", "category")
+PRODUCT = ("product_id", "product_name", "category")
 LINE_AMOUNTS = ("unit_price", "total", "discount")
 
 # Why a raw record is not accepted; null if it is.
@@ -33,7 +33,7 @@ REJECTION_REASON = {
 
 def _with_clean_id(raw: DataFrame, id_column: str) -> DataFrame:
     # The fallback never applies. It marks the id as not null, which spares joins a second cleaning.
-    return derive(raw.where(is_filled(id_column)), **{id_column: f"coalesce({clean_text(id_column)}, '')"})
+    return derive(raw.where(is_filled(id_column)), **{id_column: f"coalesce({clean_id(id_column)}, '')"})
 
 
 def accepted_sales(raw: DataFrame) -> DataFrame:
@@ -58,6 +58,7 @@ def clean_sale_values(rows: DataFrame) -> DataFrame:
         **{name: clean_text(name) for name in SALE_LABELS},
         **{name: or_zero(read_number(name)) for name in SALE_AMOUNTS + TAX_PARTS},
         **{name: is_set(name) for name in SALE_FLAGS},
+        staff_id=clean_id("staff_id"),
         number_of_items=or_zero(read_count("number_of_items")),
     )
     return derive(
@@ -67,26 +68,35 @@ def clean_sale_values(rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_line_values(rows: DataFrame) -> DataFrame:
-    """Clean all of a line but its id. ``product_id`` falls back to the name, then to the empty text."""
-    typed = derive(
+def clean_product(rows: DataFrame) -> DataFrame:
+    """Clean the id, name and category of a product. The id falls back to the name, then to the empty text."""
+    return derive(
         rows,
-        **{name: clean_text(name) for name in LINE_LABELS},
+        product_id=f"coalesce({clean_id('product_id')}, {clean_text('product_name')}, '')",
+        product_name=clean_text("product_name"),
+        category=clean_text("category"),
+    )
+
+
+def clean_line_values(rows: DataFrame) -> DataFrame:
+    """Clean all of a line but its id. Unreadable numbers are 0, except ``unit_cost``, which is then null."""
+    return derive(
+        clean_product(rows),
         **{name: or_zero(read_number(name)) for name in LINE_AMOUNTS},
+        sale_id=clean_id("sale_id"),
         quantity=or_zero(read_quantity("quantity")),
         unit_cost=read_number("unit_cost"),
     )
-    return derive(typed, product_id="coalesce(product_id, product_name, '')")
 
 
 def typed_sales(raw: DataFrame) -> DataFrame:
     """Every sale row cleaned, accepted or not."""
-    return clean_sale_values(derive(raw, sale_id=clean_text("sale_id"), ts_utc=times.read_instant("ts")))
+    return clean_sale_values(derive(raw, sale_id=clean_id("sale_id"), ts_utc=times.read_instant("ts")))
 
 
 def typed_lines(raw: DataFrame) -> DataFrame:
     """Every line row cleaned, accepted or not."""
-    return clean_line_values(derive(raw, line_item_id=clean_text("line_item_id")))
+    return clean_line_values(derive(raw, line_item_id=clean_id("line_item_id")))
 
 
 def sale_records(raw: DataFrame) -> DataFrame:
@@ -115,12 +125,12 @@ def product_spellings(raw: DataFrame) -> DataFrame:
     A product's latest record is among these, and there are far fewer of them to clean than lines.
     """
     newest = latest(accepted_lines(raw), "product_id", "product_name")
-    return clean_line_values(newest).selectExpr("product_id", "product_name", "category", *ARRIVAL)
+    return clean_product(newest).selectExpr(*PRODUCT, *ARRIVAL)
 
 
 def current_products(raw: DataFrame) -> DataFrame:
     """Each product with the name and category on its latest accepted line record, even if null."""
-    return latest(product_spellings(raw), "product_id").drop(*ARRIVAL)
+    return latest(product_spellings(raw), "product_id")
 
 
 def with_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Loading export files into a stored warehouse: managers' uploads, and the vendor's answers run by run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import derive, project, summarize
@@ -8,7 +10,6 @@ from tillhouse.session import run_together
 from tillhouse.sources import landing
 from tillhouse.sources.export_files import FILE_COLUMNS, IS_REFUSED, file_records, file_verdicts, parse_files
 from tillhouse.sources.tables import LINE_ITEMS, SALES
-from tillhouse.storage.scratch import staging
 from tillhouse.storage.tables import Table, TableSet, Transaction
 from tillhouse.warehouse.cleaning import REJECTION_REASON
 from tillhouse.warehouse.loading import merge_records
@@ -31,7 +32,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return summarize(parse_files(files), *FILE_COLUMNS, "body", rejected_records=rejected)
 
 
-def _merge_files(transaction: Transaction, parsed: DataFrame, loadable: DataFrame, zones: DataFrame) -> None:
+def _merge_parsed(transaction: Transaction, parsed: DataFrame, loadable: DataFrame, zones: DataFrame) -> None:
     """Quarantine the refused files among ``parsed`` and merge the records among ``loadable``."""
     raw_sales, raw_lines = file_records(loadable, SALES), file_records(loadable, LINE_ITEMS)
     run_together(
@@ -43,11 +44,16 @@ def _merge_files(transaction: Transaction, parsed: DataFrame, loadable: DataFram
     )
 
 
-def load_files(warehouse: TableSet, files: DataFrame, zones: DataFrame) -> None:
-    """Load export files in one commit. Bad files and records are set aside; loading twice changes nothing."""
-    with staging(warehouse.spark) as stage, warehouse.transaction() as transaction:
-        parsed = stage(parse_files(files))
-        _merge_files(transaction, parsed, parsed, zones)
+def merge_files(transaction: Transaction, files: DataFrame, zones: DataFrame) -> None:
+    """Merge export files into the six tables. Bad files and records are set aside; merging twice changes nothing."""
+    parsed = transaction.stage(parse_files(files))
+    _merge_parsed(transaction, parsed, parsed, zones)
+
+
+def load_files(warehouse: TableSet, sales: Sequence[str], line_items: Sequence[str], zones: DataFrame) -> None:
+    """Load two lists of files, folders or patterns in one commit. Either list may be empty."""
+    with warehouse.transaction() as transaction:
+        merge_files(transaction, landing.read_files(warehouse.spark, sales, line_items), zones)
 
 
 def judge_runs(pull_log: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -64,11 +70,11 @@ def judge_runs(pull_log: DataFrame, verdicts: DataFrame) -> DataFrame:
 def load_pulls(warehouse: TableSet, landing_dir: str, zones: DataFrame) -> None:
     """Load a landing folder of vendor answers in one commit, each fetch run whole or not at all."""
     spark = warehouse.spark
-    with staging(spark) as stage, warehouse.transaction() as transaction:
+    with warehouse.transaction() as transaction:
         # The log is written after its files, so listing it first never finds a pull ahead of its file.
         pull_log = landing.read_pull_log(spark, landing_dir)
-        parsed = stage(parse_files(landing.read_landing(spark, landing_dir)))
+        parsed = transaction.stage(parse_files(landing.read_landing(spark, landing_dir)))
         runs = transaction.put(FETCH_RUNS, judge_runs(pull_log, file_verdicts(parsed)))
         good_pulls = lookup(pull_log, runs.where("loaded"), "run_id", how="left_semi")
         loadable = lookup(parsed, project(good_pulls, file_id="pull_id"), "file_id", how="left_semi")
-        _merge_files(transaction, parsed, loadable, zones)
+        _merge_parsed(transaction, parsed, loadable, zones)

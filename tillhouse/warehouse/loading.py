@@ -11,18 +11,22 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.money import cents_sum
 from tillhouse.functions.times import month_start
 from tillhouse.operators.frames import derive, project, summarize, union_all
+from tillhouse.operators.rows import RECORD
 from tillhouse.session import run_together
 from tillhouse.sources.tables import LINE_ITEMS, RECORD_TABLES, SALES, SCHEMAS
+from tillhouse.storage.scratch import staging
 from tillhouse.storage.tables import Change, Snapshot, Table, TableSet, Transaction
 from tillhouse.warehouse import cleaning, star
 from tillhouse.warehouse.views import publish_views
 
 # For each source, the table of records that were set aside: all their raw columns and the reason.
 QUARANTINE = {
-    source: Table(f"rejected_{source}", f"{SCHEMAS[name]}, reason STRING", ("export_id", "row_no"))
+    source: Table(f"rejected_{source}", f"{SCHEMAS[name]}, reason STRING", RECORD)
     for source, name in RECORD_TABLES.items()
 }
 
+LANDING_MONTH = month_start("landed_at")
+
 LOAD_LOG = Table(
     "load_log",
     "batch_month DATE, table_name STRING, inserted BIGINT, replaced BIGINT, rows_after BIGINT",
@@ -34,31 +38,24 @@ class BrokenKeyError(RuntimeError):
     """Rows about to be published have a missing or repeated key."""
 
 
-def set_aside(transaction: Transaction, raw: DataFrame, source: str) -> DataFrame:
-    """Store the records that are not accepted in the source's quarantine table, and return them."""
-    return transaction.put(QUARANTINE[source], cleaning.rejected_records(raw, source))
-
-
-def upsert_all(transaction: Transaction, batches: Mapping[Table, DataFrame]) -> dict[Table, Change]:
-    """Merge a batch into each of several tables, side by side."""
+def merge(
+    transaction: Transaction, batches: Mapping[Table, DataFrame], raw: Mapping[str, DataFrame]
+) -> dict[Table, Change]:
+    """Upsert a batch into each table, and quarantine each source's raw records that are not accepted, side by side."""
     upserts = [partial(transaction.upsert, table, rows) for table, rows in batches.items()]
-    return dict(zip(batches, run_together(transaction.spark, upserts)))
+    rejections = [
+        partial(transaction.put, QUARANTINE[source], cleaning.rejected_records(records, source))
+        for source, records in raw.items()
+    ]
+    return dict(zip(batches, run_together(transaction.spark, upserts + rejections)))
 
 
 def merge_records(
     transaction: Transaction, raw_sales: DataFrame, raw_lines: DataFrame, zones: DataFrame
 ) -> dict[Table, Change]:
     """Merge accepted records into the six tables, creating any that is missing, and set the others aside."""
-    line_changes, sale_changes, *_ = run_together(
-        transaction.spark,
-        [
-            lambda: upsert_all(transaction, star.line_tables(raw_lines)),
-            lambda: upsert_all(transaction, star.sale_tables(raw_sales, zones)),
-            lambda: set_aside(transaction, raw_sales, SALES),
-            lambda: set_aside(transaction, raw_lines, LINE_ITEMS),
-        ],
-    )
-    return sale_changes | line_changes
+    batches = star.line_tables(raw_lines) | star.sale_tables(raw_sales, zones)
+    return merge(transaction, batches, {SALES: raw_sales, LINE_ITEMS: raw_lines})
 
 
 def check_keys(written: Mapping[Table, DataFrame]) -> None:
@@ -107,35 +104,43 @@ def _log_entries(earlier_log: DataFrame, month: dt.date, changes: Mapping[Table,
     return derive(entries, batch_month=f"DATE '{month}'")
 
 
-def landed_in(month: dt.date) -> str:
-    """A condition for records that landed in the calendar month that starts on this day."""
-    start = f"TIMESTAMP_NTZ '{month}'"
-    return f"(landed_at >= {start} AND landed_at < {start} + INTERVAL 1 MONTH)"
-
-
 def landing_months(*raw: DataFrame) -> list[dt.date]:
     """The first days of the calendar months in which any of the records landed, oldest first."""
-    months = union_all(project(records, month=month_start("landed_at")) for records in raw).distinct()
+    months = union_all(project(records, month=LANDING_MONTH) for records in raw).distinct()
     return sorted(row.month for row in months.collect())
 
 
+def split_off_last_month(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that landed before the last month of arrival, and those that landed in it."""
+    last = max(landing_months(raw), default=dt.date.max)
+    return raw.where(f"{LANDING_MONTH} < DATE '{last}'"), raw.where(f"{LANDING_MONTH} = DATE '{last}'")
+
+
 def load_month(
     warehouse: TableSet, month: dt.date, raw_sales: DataFrame, raw_lines: DataFrame, zones: DataFrame
 ) -> None:
-    """Load the records that landed in one month and log it, in one commit. A finished month is skipped."""
+    """Load one month's batch of records and log it, in one commit. A finished month is skipped."""
     if month.isoformat() in warehouse.snapshot().finished_batches:
         return
     with warehouse.transaction() as transaction:
-        batch = landed_in(month)
-        changes = merge_records(transaction, raw_sales.where(batch), raw_lines.where(batch), zones)
+        changes = merge_records(transaction, raw_sales, raw_lines, zones)
         transaction.put(LOAD_LOG, _log_entries(transaction.read(LOAD_LOG), month, changes))
         transaction.finished_batches.append(month.isoformat())
 
 
 def load_by_month(warehouse: TableSet, raw_sales: DataFrame, raw_lines: DataFrame, zones: DataFrame) -> None:
     """Load every month of arrival, oldest first. After a stop this goes on at the first unfinished one."""
-    for month in landing_months(raw_sales, raw_lines):
-        load_month(warehouse, month, raw_sales, raw_lines, zones)
+    finished = warehouse.snapshot().finished_batches
+    months = [month for month in landing_months(raw_sales, raw_lines) if month.isoformat() not in finished]
+    if not months:
+        return
+    with staging(warehouse.spark) as stage:
+        # The backlog is filed by month once, so that a batch reads only its own records.
+        pending = [derive(raw, month=LANDING_MONTH).where(f"month >= DATE '{months[0]}'") for raw in (raw_sales, raw_lines)]
+        backlog = run_together(warehouse.spark, [partial(stage, raw, "month") for raw in pending])
+        for month in months:
+            sales, lines = (raw.where(f"month = DATE '{month}'").drop("month") for raw in backlog)
+            load_month(warehouse, month, sales, lines, zones)
 
 
 def control_totals(snapshot: Snapshot) -> DataFrame:

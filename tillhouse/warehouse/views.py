@@ -4,11 +4,12 @@ All joins are outer, so a sale without a store or a line without a sale stays, w
 gives the rows of a table; it is usually the ``read`` method of a snapshot.
 """
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.times import DEFAULT_ZONE
+from tillhouse.functions.times import DEFAULT_ZONE, month_start
 from tillhouse.operators.frames import derive
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.tables import Snapshot, Table
@@ -28,15 +29,15 @@ SALES_VIEW = "sales_enriched"
 ITEMS_VIEW = "items_enriched"
 
 _PLACE_AND_TIME = ("location_name", "tz", "ts_local", "date", "hour")
-_TICKET_COLUMNS = ("location_id", "order_type", "voided", "refunded", *_PLACE_AND_TIME, "daypart")
+_TICKET_FACTS = ("location_id", "order_type", "voided", "refunded")
 
 
 def _published(read: Reader, table: Table) -> DataFrame:
     return read(table).selectExpr(*published_columns(table))
 
 
-def _located_sales(read: Reader) -> DataFrame:
-    located = lookup(_published(read, FACT_SALES), _published(read, DIM_LOCATION), "location_id", how="left")
+def _located(rows: DataFrame, read: Reader) -> DataFrame:
+    located = lookup(rows, _published(read, DIM_LOCATION), "location_id", how="left")
     zoned = derive(located, calendar_zone=f"coalesce(tz, '{DEFAULT_ZONE}')")
     calendar = _published(read, DIM_CALENDAR).withColumnRenamed("tz", "calendar_zone")
     return lookup(zoned, calendar, "calendar_key", "calendar_zone", how="left")
@@ -44,18 +45,32 @@ def _located_sales(read: Reader) -> DataFrame:
 
 def sales_view(read: Reader) -> DataFrame:
     """Every sale with its store, local calendar and cashier."""
-    staffed = lookup(_located_sales(read), _published(read, DIM_STAFF), "staff_key", how="left")
+    located = _located(_published(read, FACT_SALES), read)
+    staffed = lookup(located, _published(read, DIM_STAFF), "staff_key", how="left")
     return staffed.selectExpr(*published_columns(FACT_SALES), *_PLACE_AND_TIME, "day_of_week", "daypart", "staff_id")
 
 
+def labelled_lines(read: Reader) -> DataFrame:
+    """The item view without its ticket's columns, for a reader that joins the sales view anyway."""
+    return lookup(_published(read, FACT_LINE_ITEMS), _published(read, DIM_PRODUCT), "product_key", how="left")
+
+
 def items_view(read: Reader) -> DataFrame:
     """Every line with its product's latest labels and its ticket's flags, store and local calendar."""
-    tickets = _located_sales(read).selectExpr("sale_id", *_TICKET_COLUMNS)
-    lines = lookup(_published(read, FACT_LINE_ITEMS), tickets, "sale_id", how="left")
+    # The facts meet first, while both are narrow. Names and calendar columns stay out of that shuffle.
+    tickets = read(FACT_SALES).selectExpr("sale_id", "calendar_key", *_TICKET_FACTS)
+    lines = _located(lookup(_published(read, FACT_LINE_ITEMS), tickets, "sale_id", how="left"), read)
     labelled = lookup(lines, _published(read, DIM_PRODUCT), "product_key", how="left")
-    return labelled.selectExpr(
-        *published_columns(FACT_LINE_ITEMS), *_TICKET_COLUMNS, "product_id", "product_name", "category"
-    )
+    product = ("product_id", "product_name", "category")
+    return labelled.selectExpr(*published_columns(FACT_LINE_ITEMS), *_TICKET_FACTS, *_PLACE_AND_TIME, "daypart", *product)
+
+
+def within(read: Reader, first: dt.date, last: dt.date, days_before: int = 0) -> Reader:
+    """A reader that skips the months of the sales fact that cannot hold these local dates or the days before."""
+    # No zone is as much as a day away from UTC.
+    earliest, latest = f"date_sub(DATE '{first}', {days_before + 1})", f"date_add(DATE '{last}', 1)"
+    months = f"{FACT_SALES.partition_by} BETWEEN {month_start(earliest)} AND {latest}"
+    return lambda table: read(table).where(months) if table is FACT_SALES else read(table)
 
 
 def publish_views(snapshot: Snapshot, show_staff_ids: bool = True) -> dict[str, DataFrame]:
