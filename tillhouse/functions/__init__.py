@@ -1,5 +1 @@
-"""Scalar and aggregate expressions built from Spark's own functions.
-
-Every function takes column names or Spark SQL expressions and returns a Spark SQL expression, so
-they nest freely and go straight into ``selectExpr``, ``where`` or ``spark.sql``.
-"""
+"""Column expressions for cleaning values and measuring sales. All are made of Spark's built-in functions."""

@@ -1,5 +1,8 @@
 """Dimension keys. Each follows from the natural id alone, so facts get theirs without a join."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The key format: how many leading hex digits of SHA-1 are kept, the modulus that makes a store id
 # fit a 32-bit integer, and the key of a sale without a cashier.
 KEY_DIGITS = 10
@@ -10,29 +13,33 @@ UNKNOWN_STAFF = "unknown"
 MINUTES_PER_DAY = 24 * 60
 
 
-def location_id(name: str) -> str:
+def _short_hash(text: Column, digits: int = KEY_DIGITS) -> Column:
+    return F.substring(F.sha1(text), 1, digits)
+
+
+def location_id(name: Column) -> Column:
     """The id of a cleaned store name. A missing store has the id of the empty name."""
-    digits = f"substr(sha1(lower(coalesce({name}, ''))), 1, {LOCATION_DIGITS})"
-    return f"CAST(CAST(conv({digits}, 16, 10) AS BIGINT) % {LOCATION_MODULUS} AS INT)"
+    digits = _short_hash(F.lower(F.coalesce(name, F.lit(""))), LOCATION_DIGITS)
+    return (F.conv(digits, 16, 10).cast("bigint") % LOCATION_MODULUS).cast("int")
 
 
-def staff_key(staff_id: str) -> str:
+def staff_key(staff_id: Column) -> Column:
     """The pseudonym of a cleaned cashier id."""
-    return f"coalesce(substr(sha1({staff_id}), 1, {KEY_DIGITS}), '{UNKNOWN_STAFF}')"
+    return F.coalesce(_short_hash(staff_id), F.lit(UNKNOWN_STAFF))
 
 
-def product_key(product_id: str) -> str:
+def product_key(product_id: Column) -> Column:
     """The key of a cleaned product id."""
-    return f"substr(sha1({product_id}), 1, {KEY_DIGITS})"
+    return _short_hash(product_id)
 
 
-def calendar_key(instant: str) -> str:
+def calendar_key(instant: Column) -> Column:
     """Whole minutes from 1970-01-01 00:00 to a UTC instant, rounded down also before 1970."""
-    days = f"CAST(unix_date(CAST({instant} AS DATE)) AS BIGINT)"
-    return f"({days} * {MINUTES_PER_DAY} + hour({instant}) * 60 + minute({instant}))"
+    days = F.unix_date(instant.cast("date")).cast("bigint")
+    return days * MINUTES_PER_DAY + F.hour(instant) * 60 + F.minute(instant)
 
 
-def folder_name(store: str) -> str:
+def folder_name(store: Column) -> Column:
     """A short name for a store's folder that any file system accepts, such as ``east-gate-6f1ed002ab``."""
-    readable = f"left(regexp_replace(lower({store}), '[^a-z0-9]+', '-'), 60)"
-    return f"coalesce({readable} || '-' || substr(sha1({store}), 1, {KEY_DIGITS}), 'no-store')"
+    readable = F.substring(F.regexp_replace(F.lower(store), "[^a-z0-9]+", "-"), 1, 60)
+    return F.coalesce(F.concat(readable, F.lit("-"), _short_hash(store)), F.lit("no-store"))

@@ -1,14 +1,44 @@
-"""The aggregates over cleaned sales that all reports share."""
+"""The aggregates over cleaned sales that all reports share, each under its usual name.
 
-from tillhouse.functions.money import cents_sum, exact_sum
+A voided sale counts as a ticket but brings in no money. A refund's total is already negative.
+"""
 
-DISCOUNTED = "discount_rate > 0"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# A voided sale counts as a ticket but brings in no money. A refund's total is already negative.
-TICKETS = "count(*)"
-NET_SALES = cents_sum("total", where="NOT voided")
-UNROUNDED_NET_SALES = exact_sum("total", where="NOT voided")
+from tillhouse.functions.money import cents_sum
 
-VOIDS = "count_if(voided)"
-REFUNDS = "count_if(refunded)"
-DISCOUNTS = f"count_if({DISCOUNTED})"
+
+def is_discounted() -> Column:
+    """True for a sale that got any discount."""
+    return F.col("discount_rate") > 0
+
+
+def unless_voided(column: str) -> Column:
+    """The column's value, or null for a voided sale."""
+    return F.when(~F.col("voided"), F.col(column))
+
+
+def tickets() -> Column:
+    """The number of sales, voided ones included."""
+    return F.count("*").alias("tickets")
+
+
+def voids() -> Column:
+    """The number of voided sales."""
+    return F.count_if("voided").alias("voids")
+
+
+def refunds() -> Column:
+    """The number of refunded sales."""
+    return F.count_if("refunded").alias("refunds")
+
+
+def discounts() -> Column:
+    """The number of discounted sales, voided or not."""
+    return F.count_if(is_discounted()).alias("discounts")
+
+
+def net_sales() -> Column:
+    """The summed total of the sales that were not voided, rounded to cents."""
+    return cents_sum(unless_voided("total")).alias("net_sales")

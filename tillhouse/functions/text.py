@@ -1,52 +1,61 @@
 """Text in one standard spelling, so that ids and labels match whatever their case and padding."""
 
-# Unicode's white space, as a class of a regular expression and character by character.
-SPACE = r"\p{IsWhite_Space}"
-_SPACES = (
-    r"\t\n\u000b\u000c\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    r"\u2028\u2029\u202f\u205f\u3000"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Unicode's white space, character by character and as a class of a regular expression.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
+_SPACE = r"\p{IsWhite_Space}"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
-# Nearly all ids are ASCII letters followed by a number (tk00-0042), and nearly all labels are ASCII
-# words (IN-STORE). Each shape has a shortcut that is several times cheaper than the general rule.
-_PLAIN_ID = r"\A[A-Za-z]*+[!-@]*+\z"
-_PLAIN_LABEL = r"\A(?! )[A-Za-z -]*+[!-@]*+(?<! )\z"
+# Two shapes cover most values and cost a fraction of the general rule: ASCII text that is already
+# clean (In-Store), and ASCII letters followed by a number (TK00-0042).
+_ALREADY_CLEAN = r"\A(?:[A-Z][a-z]*+(?![A-Z])[ -@]*+)++(?<! )\z"
+_ONE_WORD = r"\A[A-Za-z]*+[!-@]*+\z"
 
-# initcap starts a word only after a blank, so "~ " is put in wherever else a word starts and taken
-# out afterwards. A "~ " of the text itself gets one too, which is what keeps it from being taken out.
+# initcap starts a word only after a blank, so a mark is put in wherever else a word starts and taken
+# out afterwards. A "~ " of the text itself is split by a mark, which keeps it from being taken out.
+_MARK = "~ "
 _HIDDEN_WORD_START = rf"[^{_CASED} ](?:(?=[{_CASED}])|(?<=~)(?= ))"
 
 
 def padded(pattern: str) -> str:
     """A regular expression for a whole value that is ``pattern`` with any white space around it."""
-    return rf"\A{SPACE}*+(?:{pattern}){SPACE}*+\z"
+    return rf"\A{_SPACE}*+(?:{pattern}){_SPACE}*+\z"
 
 
-def is_filled(text: str) -> str:
+def is_filled(text: Column) -> Column:
     """True if the text holds more than white space. Never null."""
-    return f"({text} IS NOT NULL AND {text} RLIKE r'[^{SPACE}]')"
+    return text.isNotNull() & text.rlike(f"[^{_SPACE}]")
 
 
-def strip(text: str) -> str:
+def strip(text: Column) -> Column:
     """The text without Unicode white space at either end."""
-    return f"trim(BOTH '{_SPACES}' FROM {text})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def _cleaned(text: str, plain: str, shortcut: str) -> str:
-    general = f"replace(initcap(regexp_replace({strip(text)}, r'{_HIDDEN_WORD_START}', '$0~ ')), '~ ', '')"
-    # The fallback never applies. It lets Spark answer IS NULL from the first test alone.
-    return f"IF({text} RLIKE r'[^{SPACE}]', coalesce(IF({text} RLIKE r'{plain}', {shortcut}, {general}), ''), NULL)"
+def title_case(text: Column) -> Column:
+    """Every letter as a capital unless it follows a cased letter: ``o'dell 3.5g`` becomes ``O'Dell 3.5G``."""
+    marked = F.regexp_replace(text, _HIDDEN_WORD_START, f"$0{_MARK}")
+    return F.replace(F.initcap(marked), F.lit(_MARK))
 
 
-def clean_text(text: str) -> str:
-    """The text stripped and in title case, or null if it is blank.
+def clean_or_empty(text: Column) -> Column:
+    """The text stripped and in title case, or the empty text if it is null."""
+    cleaned = (
+        F.when(text.rlike(_ALREADY_CLEAN), text)
+        .when(text.rlike(_ONE_WORD), F.initcap(text))
+        .otherwise(title_case(strip(text)))
+    )
+    return F.coalesce(cleaned, F.lit(""))
 
-    A letter is a capital unless it follows a cased letter, so ``o'dell 3.5g`` becomes ``O'Dell 3.5G``.
-    """
-    return _cleaned(text, _PLAIN_LABEL, f"replace(initcap(replace({text}, '-', '- ')), '- ', '-')")
 
+def clean_text(text: Column) -> Column:
+    """The text stripped and in title case, or null if it is blank.
 
-def clean_id(text: str) -> str:
-    """The same as :func:`clean_text` for any text, but fastest for ids."""
-    return _cleaned(text, _PLAIN_ID, f"concat(upper(substr({text}, 1, 1)), lower(substr({text}, 2)))")
+    Only the first test can make it null, so Spark answers a filter on nulls without cleaning anything.
+    """
+    return F.when(is_filled(text), clean_or_empty(text))

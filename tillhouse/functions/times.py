@@ -4,69 +4,86 @@ All timestamps are ``TIMESTAMP_NTZ``, holding either UTC or a store's wall clock
 depends on the session's time zone.
 """
 
-from tillhouse.functions.text import padded, strip
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillhouse.functions.text import padded
 
 # The zone of every store that the zone table does not list.
 DEFAULT_ZONE = "America/New_York"
 
-# Each part of the trading day with the last local hour that belongs to it.
-DAYPARTS = {"open-noon": 11, "noon-5": 16, "5-close": 23}
+# Each part of the trading day with its local hours.
+DAYPARTS = {"open-noon": range(0, 12), "noon-5": range(12, 17), "5-close": range(17, 24)}
 
-# How far back an export of the till vendor reaches.
-EXPORT_PERIOD = "INTERVAL 30 DAYS"
+# How many days back an export of the till vendor reaches.
+EXPORT_DAYS = 30
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-_ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_US_DATE = r"\d\d/\d\d/(?!0000)\d{4}"
+_YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"\d\d:\d\d(?::\d\d(?:\.\d{1,6})?+)?+"
-_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
-_INSTANT = padded(rf"(?:{_ISO_DATE}|{_US_DATE})(?:[Tt ]{_CLOCK}(?:[Zz]|{_OFFSET})?+)?+")
+_DATE = rf"(?:({_YEAR})-(\d\d)-(\d\d)|(\d\d)/(\d\d)/({_YEAR}))"
+_ZONE = r"(?:[Zz]|([+-])([01]\d|2[0-3]):([0-5]\d))"
+_INSTANT = padded(rf"{_DATE}(?:[Tt ]({_CLOCK}){_ZONE}?+)?+")
+
+# The groups of _INSTANT rearranged. Those that did not match are empty, so no offset reads as 0.
+_AS_ISO = "$1$6-$2$4-$3$5 $7"
+_AS_SIGNED_HHMM = r"$8\0$9$10"
+
 # Most times are ISO and in UTC, which Spark's own cast reads at a fraction of the cost.
-_PLAIN_INSTANT = rf"\A{_ISO_DATE}[T ]{_CLOCK}Z?+\z"
+_PLAIN_INSTANT = rf"\A{_YEAR}-\d\d-\d\d[T ]{_CLOCK}Z?+\z"
 
 
-def read_instant(text: str) -> str:
+def read_instant(text: Column) -> Column:
     """The instant in UTC, or null if the text is not a possible time.
 
     Accepts ``YYYY-MM-DD`` or ``MM/DD/YYYY``, alone or followed by ``T`` or a blank,
     ``HH:MM[:SS[.ffffff]]`` and an optional ``Z`` or ``+HH:MM``. Without an offset it is UTC.
     """
-    written = rf"upper(regexp_extract({text}, r'\d.{{9}}(?:[Tt ]\d[\d:.]*+)?+', 0))"
-    iso = rf"regexp_replace({written}, r'\A(..)/(..)/(....)', '$3-$1-$2')"
-    offset = f"IF({text} RLIKE r'{_OFFSET}', right({strip(text)}, 6), '0:00')"
-    return f"""CASE
-        WHEN {text} RLIKE r'{_PLAIN_INSTANT}' THEN try_cast(replace({text}, 'Z', '') AS TIMESTAMP_NTZ)
-        WHEN {text} RLIKE r'{_INSTANT}' THEN try_cast({iso} AS TIMESTAMP_NTZ) - CAST({offset} AS INTERVAL HOUR TO MINUTE)
-    END"""
+    plain = F.replace(text, F.lit("Z")).try_cast("timestamp_ntz")
+    written = F.regexp_replace(text, _INSTANT, _AS_ISO).try_cast("timestamp_ntz")
+    hhmm = F.regexp_replace(text, _INSTANT, _AS_SIGNED_HHMM).cast("int")
+    offset = F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
+    return F.when(text.rlike(_PLAIN_INSTANT), plain).when(text.rlike(_INSTANT), written - offset)
+
+
+def export_start(end: Column) -> Column:
+    """The first instant of the export period that ends at ``end``."""
+    return end - F.expr(f"INTERVAL {EXPORT_DAYS} DAYS")
+
+
+def is_zone(name: Column) -> Column:
+    """True if Spark knows a time zone of this name."""
+    noon_there = F.concat(F.lit("2000-01-01 12:00:00 "), name).try_cast("timestamp_ltz")
+    return name.rlike(r"\A[A-Za-z]\S*\z") & noon_there.isNotNull()
 
 
-def wall_clock(instant: str, zone: str) -> str:
+def wall_clock(instant: Column, zone: Column) -> Column:
     """What the clocks of ``zone`` show at a UTC instant."""
-    return f"convert_timezone('UTC', {zone}, {instant})"
+    return F.convert_timezone(F.lit("UTC"), zone, instant)
 
 
-def weekday_name(weekday: str) -> str:
+def weekday_name(weekday: Column) -> Column:
     """The English name of a weekday counted from Monday as 0."""
-    return f"elt({weekday} + 1, {', '.join(map(repr, WEEKDAYS))})"
+    return F.get(F.lit(list(WEEKDAYS)), weekday)
 
 
-def daypart(hour: str) -> str:
+def daypart(hour: Column) -> Column:
     """The part of the trading day that a local hour belongs to."""
-    return "CASE " + " ".join(f"WHEN {hour} <= {last} THEN '{name}'" for name, last in DAYPARTS.items()) + " END"
+    return F.coalesce(*(F.when(hour < hours.stop, name) for name, hours in DAYPARTS.items()))
 
 
-def calendar_columns(ts_local: str) -> dict[str, str]:
+def calendar_columns(ts_local: Column) -> dict[str, Column]:
     """``date``, ``hour``, ``day_of_week`` and ``daypart`` of a wall-clock time."""
-    date, hour = f"CAST({ts_local} AS DATE)", f"hour({ts_local})"
-    return {"date": date, "hour": hour, "day_of_week": weekday_name(f"weekday({date})"), "daypart": daypart(hour)}
+    date, hour = ts_local.cast("date"), F.hour(ts_local)
+    return {"date": date, "hour": hour, "day_of_week": weekday_name(F.weekday(date)), "daypart": daypart(hour)}
 
 
-def week_start(date: str) -> str:
+def week_start(date: Column | str) -> Column:
     """The Monday of the date's week."""
-    return f"date_sub({date}, weekday({date}))"
+    return F.trunc(date, "week")
 
 
-def month_start(date: str) -> str:
+def month_start(moment: Column | str) -> Column:
     """The first day of the month of a date or timestamp."""
-    return f"trunc(CAST({date} AS DATE), 'month')"
+    return F.trunc(F.to_date(moment), "month")

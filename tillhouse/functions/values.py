@@ -1,53 +1,58 @@
-"""Numbers and flags from exported text. ``read_*`` gives null for what it cannot read."""
+"""Numbers and flags from exported text. The ``read_*`` functions give null for what they cannot read."""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tillhouse.functions.text import padded, strip
 
+_NUMBER = padded(r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+")
 # Nearly all numbers are plain, and need neither stripping nor a check that they are finite.
 _PLAIN_NUMBER = r"\A-?\d{1,15}+\.?+\d{0,15}+\z"
-_NUMBER = padded(r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+")
 
 # The spellings of a flag that tills use, in any case.
 _TRUE = padded("(?i:true|t|yes|y|1)")
 _FALSE = padded("(?i:false|f|no|n|0)")
 
 
-def read_number(text: str) -> str:
-    """A finite decimal with optional sign and exponent. ``$18.50``, ``1,204`` and ``NaN`` are not."""
-    # The remainder by infinity leaves a finite number as it is and turns an overflow into NaN.
-    return f"""CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN double({text})
-                    WHEN {text} RLIKE r'{_NUMBER}' THEN nanvl(double({strip(text)}) % double('inf'), NULL) END"""
+def read_number(text: Column) -> Column:
+    """A finite decimal with optional sign and exponent. ``$18.50``, ``1,204`` and ``NaN`` are none."""
+    number = strip(text).cast("double")
+    is_finite_number = text.rlike(_NUMBER) & (F.abs(number) < math.inf)
+    return F.when(text.rlike(_PLAIN_NUMBER), text.cast("double")).when(is_finite_number, number)
 
 
-def read_quantity(text: str) -> str:
+def read_quantity(text: Column) -> Column:
     """A number cut toward zero, if it fits 32 bits."""
-    return f"try_cast({read_number(text)} AS INT)"
+    return read_number(text).try_cast("int")
 
 
-def read_count(text: str) -> str:
+def read_count(text: Column) -> Column:
     """A number rounded half to even, if it fits 32 bits."""
-    return f"try_cast(rint({read_number(text)}) AS INT)"
+    return F.rint(read_number(text)).try_cast("int")
 
 
-def read_flag(text: str) -> str:
+def read_flag(text: Column) -> Column:
     """True or false for a known spelling of a flag."""
-    return f"CASE WHEN {text} RLIKE r'{_TRUE}' THEN true WHEN {text} RLIKE r'{_FALSE}' THEN false END"
+    return F.when(text.rlike(_TRUE), True).when(text.rlike(_FALSE), False)
 
 
-def is_set(text: str) -> str:
+def is_set(text: Column) -> Column:
     """A flag as it is loaded: anything but a spelling of true is false."""
-    return f"coalesce({text} RLIKE r'{_TRUE}', false)"
+    return F.coalesce(text.rlike(_TRUE), F.lit(False))
 
 
-def or_zero(number: str) -> str:
+def or_zero(number: Column | str) -> Column:
     """The number, or 0 for null."""
-    return f"coalesce({number}, 0)"
+    return F.ifnull(number, F.lit(0))
 
 
-def ratio(numerator: str, denominator: str) -> str:
+def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient, or 0 for a zero divisor."""
-    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
+    return or_zero(F.try_divide(numerator, denominator))
 
 
-def percent_change(current: str, previous: str) -> str:
+def percent_change(current: Column, previous: Column) -> Column:
     """The change in percent of ``previous``, or null if that is 0."""
-    return f"try_divide(100 * (({current}) - ({previous})), {previous})"
+    return F.try_divide(100 * (current - previous), previous)

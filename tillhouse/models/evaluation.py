@@ -1,16 +1,13 @@
 """Holding out recent days, and storing a trained classifier together with its quality on them."""
 
-from __future__ import annotations
-
 import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import derive, project, summarize, with_totals
-from tillhouse.operators.ordering import over
+from tillhouse.functions.values import or_zero
 from tillhouse.session import run_together
 from tillhouse.storage.tables import Table, TableSet
 
@@ -24,13 +21,20 @@ SCORE_PLACES = 5
 MODELS = Table(
     "models",
     "name STRING, path STRING, cases BIGINT, true_cases BIGINT, mean_score DOUBLE, auc DOUBLE, brier DOUBLE",
-    ("name",),
+    key=("name",),
 )
 
 
 def with_age(rows: DataFrame) -> DataFrame:
-    """Add ``last_date``, the greatest ``date`` of these stored rows, and each row's ``age`` in days from it."""
-    return derive(with_totals(rows, last_date="max(date)"), age="datediff(last_date, date)")
+    """Add ``age``: the days from each row's ``date`` to the last date of these stored rows."""
+    last_date = rows.agg(F.max("date")).first()[0]
+    return rows.withColumn("age", F.datediff(F.lit(last_date).cast("date"), "date"))
+
+
+def split_recent(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored rows divided into the earlier ones to learn from and the recent ones to judge by."""
+    aged, is_recent = with_age(rows), F.col("age") < RECENT_DAYS
+    return aged.where(~is_recent), aged.where(is_recent)
 
 
 def with_score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
@@ -39,25 +43,30 @@ def with_score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     return model.transform(rows).select(*rows.columns, score.alias(name))
 
 
-def quality(scored: DataFrame, score: str, label: str) -> DataFrame:
+def quality(scored: DataFrame, score_column: str, label_column: str) -> DataFrame:
     """One row with the measures of :data:`MODELS`, over the rows that have a label."""
-    cases = project(scored.where(f"{label} IS NOT NULL"), score=score, label=label)
-    levels = summarize(cases, "score", hits="count_if(label)", others="count_if(NOT label)")
-    return summarize(
-        derive(levels, outscored=f"sum(others) {over(order='score')} - others / 2"),
-        cases="coalesce(sum(hits + others), 0)",
-        true_cases="coalesce(sum(hits), 0)",
-        mean_score="sum(score * (hits + others)) / sum(hits + others)",
-        auc="try_divide(sum(hits * outscored), double(sum(hits)) * sum(others))",
-        brier="sum(hits * pow(1 - score, 2) + others * pow(score, 2)) / sum(hits + others)",
+    score, label, hits, others = map(F.col, (score_column, label_column, "hits", "others"))
+    cases = F.sum(hits + others)
+    return (
+        scored.where(label.isNotNull())
+        .groupBy(score)
+        .agg(F.count_if(label).alias("hits"), F.count_if(~label).alias("others"))
+        .withColumn("outscored", F.sum(others).over(Window.orderBy(score)) - others / 2)
+        .agg(
+            or_zero(cases).alias("cases"),
+            or_zero(F.sum(hits)).alias("true_cases"),
+            (F.sum(score * (hits + others)) / cases).alias("mean_score"),
+            F.try_divide(F.sum(hits * F.col("outscored")), F.sum(hits).cast("double") * F.sum(others)).alias("auc"),
+            (F.sum(hits * (1 - score) ** 2 + others * score**2) / cases).alias("brier"),
+        )
     )
 
 
 def store_model(tables: TableSet, name: str, model: PipelineModel, measures: DataFrame) -> None:
     """Save a model in a new folder, and then make it the latest of its name. Earlier ones stay."""
     path = f"_models/{name}-{uuid.uuid4().hex}"
+    entry = measures.withColumns({"name": F.lit(name), "path": F.lit(path)})
     with tables.transaction() as transaction:
-        entry = derive(measures, name=repr(name), path=repr(path))
         run_together(tables.spark, [lambda: model.save(f"{tables.root}/{path}"), lambda: transaction.put(MODELS, entry)])
 
 

@@ -5,14 +5,14 @@ those tickets times its net sales per ticket. The share and the ticket value are
 chain's, the more so the smaller the store.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import NET_SALES, TICKETS
-from tillhouse.functions.values import ratio
+from tillhouse.functions import measures
+from tillhouse.functions.values import or_zero
 from tillhouse.models.evaluation import with_age
-from tillhouse.operators.frames import derive, project, stack, summarize
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import over
+from tillhouse.reports.activity import in_stores
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Table
 
@@ -23,39 +23,53 @@ SHAPE_WEEKS = 12
 # The chain's figures weigh as much as this many of a store's own tickets.
 CHAIN_WEIGHT = 300
 
-# A store that missed at least this many expected tickets in a row on a weekday, or in all of last week, is closed then.
+# A store that sold nothing on a weekday, or in all of last week, though this many tickets were due, is closed then.
 CLOSED_AFTER_TICKETS = 5
 
 FORECAST_ERRORS = Table(
     "forecast_errors",
     "figure STRING, store_days BIGINT, forecast_error DOUBLE, last_week_error DOUBLE",
-    ("figure",),
+    key=("figure",),
 )
 
 _FIGURES = ("tickets", "net_sales")
 
 
 def _weekdays(sales: DataFrame) -> DataFrame:
-    """Per store and weekday: the held-out day (week 0), the same day before it, and sums over earlier weeks."""
-    days = with_age(materialize(summarize(sales, "location_name", "date", tickets=TICKETS, net_sales=NET_SALES)))
-    placed = derive(days.where("location_name IS NOT NULL"), week="age div 7", slot="age % 7")
-    placed = placed.where(f"week <= {SHAPE_WEEKS}")
-    trading = placed.where(f"week BETWEEN 1 AND {LEVEL_WEEKS}").select("location_name", "last_date").distinct()
-
-    def over_weeks(figure: str, first: int, last: int) -> str:
-        return f"coalesce(sum(IF(week BETWEEN {first} AND {last}, {figure}, 0)), 0)"
-
-    grid = derive(trading, slot="explode(sequence(0, 6))")
-    return summarize(
-        grid.join(placed.drop("last_date"), ["location_name", "slot"], "left"),
-        "location_name",
-        "slot",
-        date="date_sub(max(last_date), slot)",
-        **{figure: over_weeks(figure, 0, 0) for figure in _FIGURES},
-        **{f"last_week_{figure}": over_weeks(figure, 1, 1) for figure in _FIGURES},
-        **{f"shape_{figure}": over_weeks(figure, 1, SHAPE_WEEKS) for figure in _FIGURES},
-        level_tickets=over_weeks("tickets", 1, LEVEL_WEEKS),
-        weeks_open=f"bit_or(IF(week BETWEEN 1 AND {LEVEL_WEEKS}, shiftleft(1, int(week)), 0))",
+    """Per trading store and held-out date: its real figures, and sums over the same weekday of earlier weeks."""
+    week = F.col("week")
+
+    def over_weeks(figure: str, first: int, last: int) -> Column:
+        return or_zero(F.sum(F.when(week.between(first, last), F.col(figure))))
+
+    days = materialize(sales.groupBy("location_name", "date").agg(measures.tickets(), measures.net_sales()))
+    days = in_stores(with_age(days)).withColumn("week", (F.col("age") / 7).cast("int"))
+    last_date = F.date_add("date", "age")
+    held_out = (
+        days.where(week.between(1, LEVEL_WEEKS))
+        .select("location_name", F.explode(F.sequence(F.date_sub(last_date, 6), last_date)).alias("date"))
+        .distinct()
+    )
+    moved_up = days.where(week <= SHAPE_WEEKS).withColumn("date", F.date_add("date", 7 * week))
+    return (
+        held_out.join(moved_up, ["location_name", "date"], "left")
+        .groupBy("location_name", "date")
+        .agg(
+            *(over_weeks(figure, 0, 0).alias(figure) for figure in _FIGURES),
+            *(over_weeks(figure, 1, 1).alias(f"last_week_{figure}") for figure in _FIGURES),
+            *(over_weeks(figure, 1, SHAPE_WEEKS).alias(f"shape_{figure}") for figure in _FIGURES),
+            over_weeks("tickets", 1, LEVEL_WEEKS).alias("level_tickets"),
+            F.collect_set(F.when(week.between(1, LEVEL_WEEKS), week)).alias("weeks_open"),
+        )
+    )
+
+
+def _chain_shape(weekdays: DataFrame) -> DataFrame:
+    """For each of the seven dates, its share of the chain's week, and the chain's net sales per ticket."""
+    tickets, net_sales, whole_week = F.sum("shape_tickets"), F.sum("shape_net_sales"), Window.partitionBy()
+    return weekdays.groupBy("date").agg(
+        (tickets / F.sum(tickets).over(whole_week)).alias("chain_share"),
+        (F.sum(net_sales).over(whole_week) / F.sum(tickets).over(whole_week)).alias("chain_value"),
     )
 
 
@@ -64,48 +78,38 @@ def backtest(sales: DataFrame) -> DataFrame:
 
     Gives the real figures, ``forecast_tickets`` and ``forecast_net_sales``, and the figures of a week earlier.
     """
-    weekdays = materialize(_weekdays(sales))
-    chain = project(
-        summarize(weekdays, "slot", tickets="sum(shape_tickets)", net_sales="sum(shape_net_sales)"),
-        "slot",
-        chain_share=f"tickets / sum(tickets) {over()}",
-        chain_value=f"sum(net_sales) {over()} / sum(tickets) {over()}",
-    )
-    store = over(["location_name"])
-    known = derive(
-        lookup(weekdays, chain, "slot"),
-        weekly=f"sum(level_tickets) {store} / bit_count(bit_or(weeks_open) {store})",
-        seen=f"sum(shape_tickets) {store}",
-        earned=f"sum(shape_net_sales) {store}",
-        seen_last_week=f"sum(last_week_tickets) {store}",
-    )
-    closed = f"""shape_tickets = 0 AND seen * chain_share >= {CLOSED_AFTER_TICKETS}
-                 OR seen_last_week = 0 AND weekly >= {CLOSED_AFTER_TICKETS}"""
-    share = f"(shape_tickets + {CHAIN_WEIGHT} * chain_share) / (seen + {CHAIN_WEIGHT})"
-    value = f"(earned + {CHAIN_WEIGHT} * chain_value) / (seen + {CHAIN_WEIGHT})"
+    store = Window.partitionBy("location_name")
+    chain_share, own_tickets = F.col("chain_share"), F.col("shape_tickets")
+    seen = F.sum(own_tickets).over(store)
+    weeks_open = F.size(F.array_distinct(F.flatten(F.collect_list("weeks_open").over(store))))
+    volume = F.sum("level_tickets").over(store) / weeks_open
+    share = (own_tickets + CHAIN_WEIGHT * chain_share) / (seen + CHAIN_WEIGHT)
+    value = (F.sum("shape_net_sales").over(store) + CHAIN_WEIGHT * F.col("chain_value")) / (seen + CHAIN_WEIGHT)
+
+    closed_that_day = (own_tickets == 0) & (seen * chain_share >= CLOSED_AFTER_TICKETS)
+    closed_for_good = (F.sum("last_week_tickets").over(store) == 0) & (volume >= CLOSED_AFTER_TICKETS)
     # Absolute error is least at the median, which for a count is close to its mean plus a third, rounded down.
-    forecast = derive(known, forecast_tickets=f"IF({closed}, 0D, floor(weekly * {share} + 1 / 3))")
-    return project(
-        forecast,
+    tickets = F.when(closed_that_day | closed_for_good, 0.0).otherwise(F.floor(volume * share + 1 / 3))
+
+    weekdays = materialize(_weekdays(sales))
+    return lookup(weekdays, _chain_shape(weekdays), "date").select(
         "location_name",
         "date",
         *_FIGURES,
-        "forecast_tickets",
-        forecast_net_sales=f"round(forecast_tickets * {value}, 2)",
-        **{f"last_week_{figure}": f"last_week_{figure}" for figure in _FIGURES},
+        tickets.alias("forecast_tickets"),
+        F.round(tickets * value, 2).alias("forecast_net_sales"),
+        *(f"last_week_{figure}" for figure in _FIGURES),
     )
 
 
 def errors(forecasts: DataFrame) -> DataFrame:
     """Rows of :data:`FORECAST_ERRORS`: the mean absolute error of a backtest, beside that of repeating last week."""
-    cases = [
-        {"figure": repr(name), "ours": f"abs(forecast_{name} - {name})", "naive": f"abs(double(last_week_{name} - {name}))"}
-        for name in _FIGURES
-    ]
-    return summarize(
-        stack(forecasts, cases=cases),
-        "figure",
-        store_days="count(*)",
-        forecast_error=ratio("sum(ours)", "count(*)"),
-        last_week_error=ratio("sum(naive)", "count(*)"),
-    )
+
+    def row(figure: str) -> Column:
+        mean_errors = (
+            F.avg(F.abs(F.col(f"{guess}_{figure}") - F.col(figure))).alias(f"{guess}_error")
+            for guess in ("forecast", "last_week")
+        )
+        return F.struct(F.lit(figure).alias("figure"), F.count("*").alias("store_days"), *mean_errors)
+
+    return forecasts.agg(F.array(*map(row, _FIGURES)).alias("rows")).select(F.inline("rows"))

@@ -3,53 +3,59 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tillhouse.functions.text import clean_text
 from tillhouse.functions.values import ratio
-from tillhouse.models.evaluation import RECENT_DAYS, quality, store_model, with_age, with_score
-from tillhouse.operators.frames import derive, project, summarize, union_all
-from tillhouse.operators.ordering import over
+from tillhouse.models.evaluation import quality, split_recent, store_model, with_score
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.rows import first_per_key
-from tillhouse.reports.exceptions import METRICS, flag_spikes, is_spike
+from tillhouse.reports.activity import in_stores
+from tillhouse.reports.exceptions import flag_spikes, is_spike
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import TableSet
 
 MODEL_NAME = "spike_incidents"
 
 # The multiples of the median that are tried for the spike rule: 1, 1.5 and so on to 10.
-MULTIPLIERS = tuple(step / 2 for step in range(2, 21))
+MULTIPLIERS = [step / 2 for step in range(2, 21)]
 
 _STORE_DAY = ["location_name", "date"]
 _FEATURES = ["void_excess", "refund_excess", "worst_excess"]
 
-# Two textbook days that every training set gets. With few or no verdicts they still make a sensible model.
-_PRIOR_DAYS = f"SELECT * FROM VALUES (0D, 0D, 0D, 0D), (4D, 4D, 4D, 1D) AS days({', '.join(_FEATURES)}, label)"
+# A quiet and a wild day that every training set gets as its prior. With few or no verdicts they make the model.
+_PRIOR_DAYS = "VALUES (0D, 0D, 0D, 0D), (4D, 4D, 4D, 1D)"
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:
     """The last decided review of each store day, as ``confirmed``."""
-    decided = derive(
-        reviews.where("confirmed IS NOT NULL"), location_name=clean_text("location_name"), date="business_date"
+    decided = reviews.where(F.col("confirmed").isNotNull()).withColumns(
+        {"location_name": clean_text(F.col("location_name")), "date": F.col("business_date")}
     )
-    return first_per_key(decided, _STORE_DAY, "reviewed_at DESC, review_id DESC").select(*_STORE_DAY, "confirmed")
+    last = first_per_key(decided, _STORE_DAY, [F.desc("reviewed_at"), F.desc("review_id")])
+    return last.select(*_STORE_DAY, "confirmed")
 
 
 def tune_multiplier(days: DataFrame, reviews: DataFrame) -> DataFrame:
     """How well the spike rule matches the verdicts for each of :data:`MULTIPLIERS`, and which is best."""
-    each_multiplier = f"explode(array({', '.join(f'{multiplier}D' for multiplier in MULTIPLIERS)}))"
+    multiplier, confirmed, hits = F.col("multiplier"), F.col("confirmed"), F.col("hits")
+    flagged = is_spike("void_rate", "void_median", multiplier) | is_spike("refund_rate", "refund_median", multiplier)
     judged = flag_spikes(days, "location_name").join(verdicts(reviews), _STORE_DAY)
-    trials = [derive(judged, multiplier=each_multiplier), days.sparkSession.sql(f"SELECT {each_multiplier} AS multiplier")]
-    flagged = " OR ".join(is_spike(f"{metric}_rate", f"{metric}_median", "multiplier") for metric in METRICS)
-    outcomes = summarize(
-        derive(union_all(trials), flagged=flagged),
-        "multiplier",
-        hits="count_if(flagged AND confirmed)",
-        false_alarms="count_if(flagged AND NOT confirmed)",
-        misses="count_if(NOT flagged AND confirmed)",
+    trials = judged.withColumn("multiplier", F.explode(F.lit(MULTIPLIERS)))
+    # Every multiplier gets its row, even if no day has a verdict.
+    untried = days.sparkSession.tvf.explode(F.lit(MULTIPLIERS)).toDF("multiplier")
+    return (
+        union_all([trials, untried])
+        .groupBy(multiplier)
+        .agg(
+            F.count_if(flagged & confirmed).alias("hits"),
+            F.count_if(flagged & ~confirmed).alias("false_alarms"),
+            F.count_if(~flagged & confirmed).alias("misses"),
+        )
+        .withColumn("f1", ratio(2 * hits, 2 * hits + F.col("false_alarms") + F.col("misses")))
+        .withColumn("is_best", F.row_number().over(Window.orderBy(F.desc("f1"), multiplier)) == 1)
     )
-    scored = derive(outcomes, f1=ratio("2 * hits", "2 * hits + false_alarms + misses"))
-    return derive(scored, is_best=f"row_number() {over(order='f1 DESC, multiplier')} = 1")
 
 
 def with_features(days: DataFrame) -> DataFrame:
@@ -58,27 +64,28 @@ def with_features(days: DataFrame) -> DataFrame:
     Rates are compared on the arcsine scale, where chance spreads all of them alike. So two voids among
     five tickets weigh less than twenty among fifty, and a large store does not drown out a small one.
     """
-    store = over(["location_name"])
+    store, tickets = Window.partitionBy("location_name"), F.col("tickets")
 
-    def excess(count: str) -> str:
-        usual = f"(sum({count}) {store} - {count} + 0.5) / (sum(tickets) {store} - tickets + 10)"
-        return f"greatest(0, 2 * sqrt(tickets) * (asin(sqrt({count} / (tickets + 1))) - asin(sqrt({usual}))))"
+    def excess(count: Column) -> Column:
+        usual = (F.sum(count).over(store) - count + 0.5) / (F.sum(tickets).over(store) - tickets + 10)
+        lead = F.asin(F.sqrt(count / (tickets + 1))) - F.asin(F.sqrt(usual))
+        return F.greatest(F.lit(0.0), 2 * F.sqrt(tickets) * lead)
 
-    measured = derive(days, void_excess=excess("voids"), refund_excess=excess("refunds"))
-    return derive(measured, worst_excess="greatest(void_excess, refund_excess)")
+    measured = days.withColumns({"void_excess": excess(F.col("voids")), "refund_excess": excess(F.col("refunds"))})
+    return measured.withColumn("worst_excess", F.greatest("void_excess", "refund_excess"))
 
 
 def train(judged_days: DataFrame) -> PipelineModel:
     """A logistic regression of ``confirmed`` on the columns of :func:`with_features`."""
-    examples = project(judged_days.where("confirmed IS NOT NULL"), *_FEATURES, label="double(confirmed)")
+    examples = judged_days.select(*_FEATURES, F.col("confirmed").cast("double").alias("label")).dropna(subset="label")
     stages = [VectorAssembler(inputCols=_FEATURES, outputCol="features"), LogisticRegression(regParam=0.01, tol=1e-4)]
-    return Pipeline(stages=stages).fit(materialize(examples.union(judged_days.sparkSession.sql(_PRIOR_DAYS))))
+    return Pipeline(stages=stages).fit(examples.union(judged_days.sparkSession.sql(_PRIOR_DAYS)))
 
 
 def score_recent_days(days: DataFrame, reviews: DataFrame, tables: TableSet) -> DataFrame:
     """Train on earlier verdicts, score the recent store days, and store the model with its quality on them."""
-    judged = with_age(materialize(with_features(days).join(verdicts(reviews), _STORE_DAY, "left")))
-    model = train(judged.where(f"age >= {RECENT_DAYS}"))
-    scored = with_score(model, judged.where(f"age < {RECENT_DAYS} AND location_name IS NOT NULL"), "score")
+    earlier, recent = split_recent(materialize(with_features(days).join(verdicts(reviews), _STORE_DAY, "left")))
+    model = train(earlier)
+    scored = with_score(model, in_stores(recent), "score")
     store_model(tables, MODEL_NAME, model, quality(scored, "score", "confirmed"))
     return scored.select(*_STORE_DAY, "tickets", "voids", "refunds", "score")

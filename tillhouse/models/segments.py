@@ -8,55 +8,62 @@ each, ever leave the executors.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import TICKETS
-from tillhouse.operators.frames import derive, project, summarize
-from tillhouse.operators.ordering import top
 from tillhouse.reports.activity import in_stores
 from tillhouse.storage.scratch import materialize
 
 SEGMENTS = 3
 
-# Fitting ends once no centre moves farther than this.
+# Fitting ends once no centre moves farther than the tolerance. Profiles closer than the other are the same.
 TOLERANCE = 1e-5
+SAME_PROFILE = 1e-12
 
 _HOURS = range(24)
 
-Centre = Sequence[float]
+Centre = list[float]
 
 
 def hourly_profiles(sales: DataFrame) -> DataFrame:
     """Each store's tickets, its busiest hour (the earliest on ties), and the share of each hour as ``profile``."""
-    hours = summarize(in_stores(sales), "location_name", "hour", count=TICKETS)
-    stores = summarize(
-        hours,
-        "location_name",
-        tickets="sum(count)",
-        peak_hour="min_by(hour, (-count, hour))",
-        counts="map_from_entries(collect_list((hour, count)))",
+    count = F.col("count")
+    profile = F.transform(F.lit(list(_HOURS)), lambda hour: F.zeroifnull(F.col("counts")[hour]) / F.col("tickets"))
+    return (
+        in_stores(sales)
+        .groupBy("location_name", "hour")
+        .count()
+        .groupBy("location_name")
+        .agg(
+            F.sum(count).alias("tickets"),
+            F.min_by("hour", F.struct(-count, "hour")).alias("peak_hour"),
+            F.map_from_entries(F.collect_list(F.struct("hour", count))).alias("counts"),
+        )
+        .select("location_name", "tickets", "peak_hour", profile.alias("profile"))
     )
-    profile = f"transform(sequence(0, {_HOURS[-1]}), hour -> coalesce(counts[hour], 0) / tickets)"
-    return project(stores, "location_name", "tickets", "peak_hour", profile=profile)
 
 
-def _distances(centres: Sequence[Centre]) -> str:
-    points = ", ".join(f"array({', '.join(f'{share!r}D' for share in centre)})" for centre in centres)
-    squares = "zip_with(profile, centre, (own, mean) -> pow(own - mean, 2))"
-    return f"transform(array({points}), centre -> sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square)))"
+def _distances(centres: Sequence[Centre]) -> Column:
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) ** 2)
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+
+    return F.transform(F.lit(list(centres)), distance)
 
 
 def _assigned(profiles: DataFrame, centres: Sequence[Centre]) -> DataFrame:
-    measured = derive(profiles, distances=_distances(centres))
-    return derive(measured, gap="array_min(distances)", nearest="int(array_position(distances, array_min(distances)))")
+    """Add ``nearest``, the position of the closest centre from 1, and the ``gap`` to it."""
+    gap = F.array_min("distances")
+    nearest = F.array_position("distances", gap).cast("int")
+    return profiles.withColumn("distances", _distances(centres)).withColumns({"gap": gap, "nearest": nearest})
 
 
 def _filled(profiles: DataFrame, centres: Sequence[Centre], count: int) -> list[Centre]:
     """Add the profile farthest from all centres as a new one, until there are enough or no other profile is left."""
     centres = list(centres)
     while len(centres) < count:
-        farthest = top(_assigned(profiles, centres), "gap DESC, location_name", 1).first()
-        if farthest.gap < 1e-12:
+        farthest = _assigned(profiles, centres).orderBy(F.desc("gap"), "location_name").first()
+        if farthest.gap < SAME_PROFILE:
             break
         centres.append(farthest.profile)
     return centres
@@ -66,22 +73,23 @@ def segment_stores(sales: DataFrame, count: int = SEGMENTS) -> DataFrame:
     """Each store with its ``segment``, numbered by least store name, and its ``distance`` from that segment's mean."""
     profiles = materialize(hourly_profiles(sales))
     columns = ("location_name", "tickets", "peak_hour")
-    busiest = top(profiles, "tickets DESC, location_name", 1).first()
+    busiest = profiles.orderBy(F.desc("tickets"), "location_name").first()
     if busiest is None:
-        return project(profiles, *columns, segment="1", distance="0D")
+        return profiles.select(*columns, F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
 
-    mean = f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})"
+    summary = [
+        F.min("location_name").alias("first_store"),
+        F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)).alias("mean"),
+    ]
     means = [busiest.profile]
     while True:
         centres = _filled(profiles, means, count)
         stores = _assigned(profiles, centres)
-        segments = summarize(stores, "nearest", first_store="min(location_name)", mean=mean).collect()
-        segments.sort(key=lambda segment: segment.first_store)
+        segments = sorted(stores.groupBy("nearest").agg(*summary).collect(), key=lambda segment: segment.first_store)
         means = [segment.mean for segment in segments]
         moves = [math.dist(segment.mean, centres[segment.nearest - 1]) for segment in segments]
         if len(segments) == len(centres) and max(moves) <= TOLERANCE:
             break
 
-    in_order = ", ".join(str(segment.nearest) for segment in segments)
-    numbered = derive(stores, segment=f"int(array_position(array({in_order}), nearest))")
-    return project(numbered, *columns, "segment", distance=f"element_at({_distances(means)}, segment)")
+    number = F.array_position(F.lit([segment.nearest for segment in segments]), F.col("nearest")).cast("int")
+    return stores.select(*columns, number.alias("segment"), F.element_at(_distances(means), number).alias("distance"))

@@ -9,11 +9,11 @@ cannot be told from till data unless some stores go without it.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import DISCOUNTED
+from tillhouse.functions import measures
 from tillhouse.functions.money import cents, cents_sum
 from tillhouse.functions.times import month_start
-from tillhouse.operators.frames import derive, project, stack, summarize
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import first_per_key
 from tillhouse.storage.scratch import materialize
@@ -27,29 +27,53 @@ MIN_CONTROLS = 20
 # Half the width of a 95 % interval, in standard errors.
 INTERVAL_WIDTH = 1.96
 
+_SUMS = ("tickets", "net", "squares", "discount")
+
 
 def _cells(sales: DataFrame, items: DataFrame) -> DataFrame:
-    """Sums over completed tickets per promotion and traits. Full-price tickets have a null ``promo_code``."""
-    main = summarize(items, "sale_id", main_category="max((unit_price, category)).category")
-    usable = sales.where(f"NOT voided AND NOT refunded AND (promo_code IS NOT NULL OR NOT {DISCOUNTED})")
-    return summarize(
-        derive(usable.join(main, "sale_id", "left"), month=month_start("date")),
-        "promo_code",
-        *TRAITS,
-        tickets="count(*)",
-        net="sum(total)",
-        squares="sum(total * total)",
-        discount="sum(discount_amount)",
+    """Sums over completed tickets per promotion and traits. Full-price tickets have a null ``promo_code``.
+
+    A ticket's main category is that of its dearest item.
+    """
+    dearest = first_per_key(items, ["sale_id"], [F.desc("unit_price"), F.desc("category")])
+    completed = sales.where(~F.col("voided") & ~F.col("refunded"))
+    return (
+        completed.where(F.col("promo_code").isNotNull() | ~measures.is_discounted())
+        .join(dearest.select("sale_id", F.col("category").alias("main_category")), "sale_id", "left")
+        .withColumn("month", month_start("date"))
+        .groupBy("promo_code", *TRAITS)
+        .agg(
+            measures.tickets(),
+            F.sum("total").alias("net"),
+            F.sum(F.col("total") ** 2).alias("squares"),
+            F.sum("discount_amount").alias("discount"),
+        )
     )
 
 
 def _in_strata(cells: DataFrame) -> DataFrame:
-    """Each cell once per ``depth``, under the ``stratum`` that its first so many traits make."""
-    cases = [
-        {"depth": str(depth), "stratum": f"slice(array({', '.join(f'string({name})' for name in TRAITS)}), 1, {depth})"}
-        for depth in range(len(TRAITS) + 1)
-    ]
-    return stack(cells, "*", cases=cases)
+    """Each cell once for every ``stratum`` that it is in: that of none of its traits, of the first, and so on."""
+    traits = F.array(*(F.col(name).cast("string") for name in TRAITS))
+    depths = cells.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(TRAITS)))))
+    return depths.withColumn("stratum", F.to_json(F.slice(traits, 1, F.col("depth"))))
+
+
+def _matched(redeemed: DataFrame, full_price: DataFrame, min_controls: int) -> DataFrame:
+    """Each promotion's sums per narrowest usable stratum, beside the mean and variance of its ``controls``."""
+    tickets, net = F.sum("tickets"), F.sum("net")
+    variance = F.try_divide(F.sum("squares") - net**2 / tickets, tickets - 1)
+    controls = (
+        _in_strata(full_price)
+        .groupBy("stratum")
+        .agg(tickets.alias("controls"), (net / tickets).alias("usual"), variance.alias("variance"))
+    )
+    offers = lookup(_in_strata(redeemed), controls, "stratum", how="left")
+    usable = offers.where((F.col("controls") >= min_controls) | (F.col("depth") == 0))
+    return (
+        first_per_key(usable, ("promo_code", *TRAITS), [F.desc("depth")])
+        .groupBy("promo_code", "stratum", "controls", "usual", "variance")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+    )
 
 
 def promotion_effects(sales: DataFrame, items: DataFrame, min_controls: int = MIN_CONTROLS) -> DataFrame:
@@ -59,36 +83,27 @@ def promotion_effects(sales: DataFrame, items: DataFrame, min_controls: int = MI
     the mean of all full-price tickets instead. Without any full-price ticket the estimates are null.
     """
     cells = materialize(_cells(sales, items))
-    controls = summarize(
-        _in_strata(cells.where("promo_code IS NULL")),
-        "stratum",
-        controls="sum(tickets)",
-        usual="sum(net) / sum(tickets)",
-        variance="try_divide(sum(squares) - pow(sum(net), 2) / sum(tickets), sum(tickets) - 1)",
-    )
-    offers = lookup(_in_strata(cells.where("promo_code IS NOT NULL")), controls, "stratum", how="left")
-    closest = first_per_key(offers.where(f"controls >= {min_controls} OR depth = 0"), ("promo_code", *TRAITS), "depth DESC")
-    sums = {name: f"sum({name})" for name in ("tickets", "net", "squares", "discount")}
-    strata = summarize(closest, "promo_code", "stratum", "controls", "usual", "variance", **sums)
+    redeemed, full_price = cells.where(F.col("promo_code").isNotNull()), cells.where(F.col("promo_code").isNull())
+    tickets, net, usual = F.col("tickets"), F.col("net"), F.col("usual")
+    plain_mean = full_price.agg(F.sum(net) / F.sum(tickets)).scalar()
+
+    uplift = F.sum(net - tickets * usual)
     # Both the redeemed tickets and the means that they are compared with are samples.
-    scatter = "sum(squares - 2 * usual * net + tickets * usual * usual) - pow(sum(net - tickets * usual), 2) / sum(tickets)"
-    promotions = summarize(
-        strata,
-        "promo_code",
-        redemptions="sum(tickets)",
-        total_discount=cents_sum("discount"),
-        net_sales=cents_sum("net"),
-        expected_net_sales=cents("sum(tickets * usual)"),
-        margin=f"{INTERVAL_WIDTH}D * sqrt(abs({scatter} + sum(pow(tickets, 2) * variance / controls)))",
-    )
-    full_price = summarize(cells.where("promo_code IS NULL"), mean="sum(net) / sum(tickets)").scalar()
-    uplift = "(net_sales - expected_net_sales)"
-    return project(
-        promotions.withColumn("full_price", full_price),
-        *promotions.drop("margin").columns,
-        uplift=cents(uplift),
-        uplift_low=cents(f"{uplift} - margin"),
-        uplift_high=cents(f"{uplift} + margin"),
-        uplift_per_redemption=cents(f"{uplift} / redemptions"),
-        naive_uplift=cents("net_sales - redemptions * full_price"),
+    of_tickets = F.sum(F.col("squares") - 2 * usual * net + tickets * usual**2) - uplift**2 / F.sum(tickets)
+    of_means = F.sum(tickets**2 * F.col("variance") / F.col("controls"))
+    margin = INTERVAL_WIDTH * F.sqrt(F.abs(of_tickets + of_means))
+    return (
+        _matched(redeemed, full_price, min_controls)
+        .groupBy("promo_code")
+        .agg(
+            F.sum(tickets).alias("redemptions"),
+            cents_sum("discount").alias("total_discount"),
+            cents_sum(net).alias("net_sales"),
+            cents(F.sum(tickets * usual)).alias("expected_net_sales"),
+            cents(uplift).alias("uplift"),
+            cents(uplift - margin).alias("uplift_low"),
+            cents(uplift + margin).alias("uplift_high"),
+            cents(uplift / F.sum(tickets)).alias("uplift_per_redemption"),
+        )
+        .withColumn("naive_uplift", cents(F.col("net_sales") - F.col("redemptions") * plain_mean))
     )

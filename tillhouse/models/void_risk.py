@@ -4,9 +4,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.models.evaluation import RECENT_DAYS, quality, store_model, with_age, with_score
-from tillhouse.operators.frames import derive, summarize, union_all
+from tillhouse.functions import measures
+from tillhouse.models.evaluation import quality, split_recent, store_model, with_score
+from tillhouse.operators.frames import union_all
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import TableSet
 
@@ -21,13 +23,13 @@ PRIOR_STRENGTH = 8
 SLOTS_PER_VALUE = 64
 MAX_SLOTS = 2**22
 
-# A trace of either outcome, which lets a history without voids or without tickets be fitted too.
-_PRIOR_TICKETS = "SELECT * FROM VALUES (0D, 0.95D), (1D, 0.05D) AS tickets(label, tickets)"
+# One ticket's worth of both outcomes as a prior, which lets a history without voids or without tickets be fitted too.
+_PRIOR_TICKET = "VALUES (0D, 0.95D), (1D, 0.05D) AS prior(label, tickets)"
 
 
 def with_features(sales: DataFrame) -> DataFrame:
     """Add ``discount_band``, the discount rate to the nearest tenth."""
-    return derive(sales, discount_band="int(rint(discount_rate * 10))")
+    return sales.withColumn("discount_band", F.rint(F.col("discount_rate") * 10).cast("int"))
 
 
 def train(sales: DataFrame) -> PipelineModel:
@@ -35,23 +37,21 @@ def train(sales: DataFrame) -> PipelineModel:
 
     Alike tickets become one weighted row, so the optimiser's passes do not grow with the volume of trade.
     """
-    alike = summarize(derive(sales, label="double(voided)"), *FACTORS, "label", tickets="double(count(*))")
-    examples = materialize(union_all([alike, sales.sparkSession.sql(_PRIOR_TICKETS)]))
-    values = " + ".join(f"approx_count_distinct({name}, 0.2D)" for name in FACTORS)
-    size = summarize(examples, tickets="sum(tickets)", slots=f"({values} + 1) * {SLOTS_PER_VALUE}").first()
-    hasher = FeatureHasher(
-        inputCols=FACTORS, categoricalCols=FACTORS, outputCol="features", numFeatures=min(size.slots, MAX_SLOTS)
-    )
-    regression = LogisticRegression(
-        weightCol="tickets", regParam=PRIOR_STRENGTH / size.tickets, standardization=False, tol=1e-4
-    )
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    alike = sales.groupBy(*FACTORS, F.col("voided").cast("double").alias("label")).agg(measures.tickets())
+    examples = materialize(union_all([alike, sales.sparkSession.sql(_PRIOR_TICKET)]))
+    tickets, *values = examples.agg(F.sum("tickets"), *(F.approx_count_distinct(name, 0.2) for name in FACTORS)).first()
+    slots = min((sum(values) + 1) * SLOTS_PER_VALUE, MAX_SLOTS)
+    stages = [
+        FeatureHasher(inputCols=FACTORS, categoricalCols=FACTORS, outputCol="features", numFeatures=slots),
+        LogisticRegression(weightCol="tickets", regParam=PRIOR_STRENGTH / tickets, standardization=False, tol=1e-4),
+    ]
+    return Pipeline(stages=stages).fit(examples)
 
 
 def score_recent_sales(sales: DataFrame, tables: TableSet) -> DataFrame:
     """Train on earlier sales, give the recent ones a ``void_risk``, and store the model with its quality on them."""
-    aged = with_age(materialize(with_features(sales).select("sale_id", "date", "voided", *FACTORS)))
-    model = train(aged.where(f"age >= {RECENT_DAYS}"))
-    scored = with_score(model, aged.where(f"age < {RECENT_DAYS}"), "void_risk")
+    earlier, recent = split_recent(materialize(with_features(sales).select("sale_id", "date", "voided", *FACTORS)))
+    model = train(earlier)
+    scored = with_score(model, recent, "void_risk")
     store_model(tables, MODEL_NAME, model, quality(scored, "void_risk", "voided"))
     return scored.select("sale_id", "voided", "void_risk")

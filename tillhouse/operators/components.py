@@ -3,33 +3,45 @@
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
 needs about as many passes as the logarithm of the longest chain. Each step is a ``min`` per node and
 a many-to-one join, so no node's neighbours are ever gathered in one place.
+
+An edge is a row of its ``high`` and its ``low`` end.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import project, summarize
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import materialize, staging
+from tillhouse.storage.scratch import materialize
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge on to the least neighbour of that end."""
-    least = project(summarize(edges, "high", least="min(low)"), "least", low="high")
-    return project(lookup(edges, least, "low", how="left"), "high", low="coalesce(least, low)", moved="least < low")
+    onward = _least_neighbours(edges).withColumnRenamed("high", "low")
+    return lookup(edges, onward, "low", how="left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Keep only each node's edge to its least neighbour, and tie its other lower neighbours to that one."""
-    linked = lookup(edges, summarize(edges, "high", least="min(low)"), "high")
-    retied = project(linked, high="IF(low = least, high, low)", low="least", moved="moved OR least < low")
-    return summarize(retied, "high", "low", moved="bool_or(moved)")
+    tied = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    linked = lookup(edges, _least_neighbours(edges), "high")
+    return linked.select(tied.alias("high"), F.col("least").alias("low")).distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every high end has just that one edge, which makes every low end the least node of its component."""
+    ends = edges.unpivot([], ["high", "low"], "end", "node")
+    nodes = ends.groupBy("node").agg(F.bool_or(F.col("end") == "high").alias("is_high"), F.count("*").alias("edges"))
+    return nodes.where(F.col("is_high") & (F.col("edges") > 1)).isEmpty()
 
 
-def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Each ``node`` that is linked to a lesser one, with ``root``, the least node of its component."""
-    ends = project(edges, high=f"greatest({left}, {right})", low=f"least({left}, {right})", moved="true")
-    with staging(edges.sparkSession) as stage:
-        stars = stage(ends.where("low < high").distinct())
-        while not stars.where("moved").isEmpty():
-            stars = stage(_small_star(_large_star(stars)))
-        return materialize(project(stars, node="high", root="low"))
+    ends = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+    edges = materialize(ends.where(F.col("low") < F.col("high")).distinct())
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges.toDF("node", "root")

@@ -1,50 +1,34 @@
-"""Shorthands for applying named SQL expressions to a frame."""
+"""Small helpers for shaping frames."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+# A scan of at most this many splits is small, and each of its splits is spread over up to this many cores.
+FEW_SPLITS = 4
+CORES_PER_SPLIT = 16
 
-def _named(columns: Mapping[str, str]) -> list[str]:
-    return [f"{expression} AS `{name}`" for name, expression in columns.items()]
 
-
-def project(rows: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
-    """The kept columns, followed by the named expressions."""
-    return rows.selectExpr(*kept, *_named(columns))
-
-
-def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """All columns, followed by the named expressions, which take the place of their namesakes."""
-    replaced = ", ".join(f"`{name}`" for name in rows.columns if name in columns)
-    return project(rows, f"* EXCEPT ({replaced})" if replaced else "*", **columns)
-
-
-def summarize(rows: DataFrame, /, *by: str, **aggregates: str) -> DataFrame:
-    """One row per group with the named aggregates; without ``by``, one row in all."""
-    return rows.groupBy(*by).agg(*map(F.expr, _named(aggregates)))
-
-
-def compute_once(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add costly columns such that each is evaluated once per row.
+def once(value: Column) -> Column:
+    """A costly value for ``withColumn`` that is evaluated once per row.
 
     Spark copies the expression of an ordinary column into every filter and lambda that uses it. It
     does not look through a generator, and this one yields exactly one row per input row.
     """
-    return rows.selectExpr("*", f"inline(array(struct({', '.join(_named(columns))})))")
+    return F.explode(F.array(value))
 
 
-def stack(rows: DataFrame, /, *kept: str, cases: Iterable[Mapping[str, str]]) -> DataFrame:
-    """One row per input row and case: the kept columns, followed by the case's named expressions."""
-    structs = ", ".join(f"struct({', '.join(_named(case))})" for case in cases)
-    return rows.selectExpr(*kept, f"inline(array({structs}))")
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, for ``select`` or ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
 
 
-def with_totals(rows: DataFrame, /, **aggregates: str) -> DataFrame:
+def with_totals(rows: DataFrame, **aggregates: Column) -> DataFrame:
     """Add aggregates over all rows to each row. The rows are read twice, so give it stored ones."""
-    return rows.withColumns({name: rows.selectExpr(total).scalar() for name, total in aggregates.items()})
+    return rows.withColumns({name: rows.agg(total).scalar() for name, total in aggregates.items()})
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -52,7 +36,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before costly per-row work. Large inputs stay as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame. The limit tells Spark so, and it then drops whatever depends on it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def spread(scan: DataFrame, key: Column | str) -> DataFrame:
+    """Partition a scan that is too small to occupy the cores by ``key``. A larger one stays as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = scan.select().rdd.getNumPartitions()
+    if 0 < splits <= min(FEW_SPLITS, cores // 2):
+        return scan.repartition(min(cores, splits * CORES_PER_SPLIT), key)
+    return scan

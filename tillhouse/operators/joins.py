@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "inner") -> DataFrame:
     """Join rows, any share of which may have one key, to a table with few rows per key. Null matches null.
 
-    Nothing is hinted: Spark broadcasts the table if its size allows, and otherwise shuffles both
-    sides and splits oversized partitions over many tasks. It only splits when both sides are
-    shuffled for the join itself. The null-safe comparison ensures that, also for a table that was
-    just deduplicated and so is already partitioned by its key.
+    Nothing is hinted: Spark broadcasts the table if its size allows. Otherwise it shuffles both sides,
+    and adaptive execution splits an oversized partition over many tasks. It only splits when both
+    sides are shuffled for the join itself. The null-safe comparison ensures that, also for a table that
+    was just deduplicated and so is already partitioned by its key.
     """
     found = {name: f"_found_{name}" for name in key}
-    same_key = " AND ".join(f"{name} <=> {other}" for name, other in found.items())
-    return rows.join(table.withColumnsRenamed(found), F.expr(same_key), how).drop(*found.values())
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in found.items()]
+    return rows.join(table.withColumnsRenamed(found), same_key, how).drop(*found.values())

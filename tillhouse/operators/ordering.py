@@ -1,80 +1,78 @@
-"""Ranks, running totals and neighbours under an order, without ever sorting a large group in one task.
-
-An order is written as in SQL, with plain column names: ``"net_sales DESC, product_id"``.
-"""
+"""Ranks, running totals and neighbours under an order, without ever sorting a large group in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import derive, project, summarize
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
+Order = Sequence[Column | str]
+
 # A key with more rows than this is cut into ranges instead of being sorted by a single task.
 CROWDED_ROWS = 100_000
 
-_SO_FAR = "ROWS UNBOUNDED PRECEDING"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-
-def over(by: Sequence[str] = (), order: str = "", frame: str = "") -> str:
-    """The ``OVER`` clause of a window function."""
-    clauses = [by and f"PARTITION BY {', '.join(by)}", order and f"ORDER BY {order}", frame]
-    return f"OVER ({' '.join(filter(None, clauses))})"
-
 
-def _sort_keys(order: str) -> list[Column]:
-    terms = [term.split() for term in order.split(",")]
-    return [F.desc(name) if direction == ["DESC"] else F.asc(name) for name, *direction in terms]
-
-
-def top(rows: DataFrame, order: str, count: int, by: Sequence[str] = ()) -> DataFrame:
+def top(rows: DataFrame, order: Order, count: int, by: Sequence[str] = ()) -> DataFrame:
     """The first rows of each group, or of all, with their ``rank``. Each task sends on only its own best."""
     if not by:
-        rows = rows.orderBy(*_sort_keys(order)).limit(count)
-    return derive(rows, rank=f"row_number() {over(by, order)}").where(f"rank <= {count}")
+        rows = rows.orderBy(*order).limit(count)
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def _in_ranges(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+def _in_ranges(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Add ``_range``, which numbers consecutive stretches of the sorted rows, each as large as a partition.
 
     The bounds come from a sample, so the rows are stored to give every later use the same ranges.
     """
-    ranged = rows.repartitionByRange(*by, *_sort_keys(order))
-    return materialize(derive(ranged, _range="spark_partition_id()"))
+    return materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
 
 
-def with_running_totals(rows: DataFrame, order: str, by: Sequence[str] = (), **amounts: str) -> DataFrame:
-    """Add the running sum of each amount within the group, or over all rows. That of ``1`` is the position.
+def with_running_totals(rows: DataFrame, order: Order, by: Sequence[str] = (), **amounts: Column) -> DataFrame:
+    """Add ``running_<name>`` and ``all_<name>``: each amount summed up to this row, and over its whole group.
 
-    Every range is summed on its own and then shifted by the sums of the ranges before it.
+    Every range is summed on its own and then shifted by the sums of the ranges before it. Only those
+    sums, one row per range, ever meet in one task.
     """
     ranged = _in_ranges(rows, by, order)
     ranges = (*by, "_range")
-    sums = summarize(ranged, *ranges, **{name: f"sum({amount})" for name, amount in amounts.items()})
-    starts = {f"_start_{name}": f"coalesce(sum({name}) {over(by, '_range', _BEFORE)}, 0)" for name in amounts}
-    running = {name: f"_start_{name} + sum({amount}) {over(ranges, order, _SO_FAR)}" for name, amount in amounts.items()}
-    return derive(lookup(ranged, project(sums, *ranges, **starts), *ranges), **running).drop(*starts)
+    group = Window.partitionBy(*by)
+    so_far = Window.partitionBy(*ranges).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    sums, running = [], {}
+    for name, amount in amounts.items():
+        own = F.sum(amount)
+        before = F.sum(own).over(group.orderBy("_range")) - own
+        sums += [before.alias(f"running_{name}"), F.sum(own).over(group).alias(f"all_{name}")]
+        running[f"running_{name}"] = F.col(f"running_{name}") + F.sum(amount).over(so_far)
+    return lookup(ranged, ranged.groupBy(*ranges).agg(*sums), *ranges).withColumns(running).drop("_range")
 
-def with_previous(rows: DataFrame, key: str, order: str, value: str, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+
+def with_previous(
+    rows: DataFrame, key: str, order: Sequence[str], value: str, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
     """Add ``previous``: the struct ``value`` of the row before, among the rows of its key in ascending order.
 
     Rows that tie under the order must be copies of each other. Only the first of them is kept.
     """
+    place = F.struct(*order)
 
-    def step(part: DataFrame, *by: str, first: str) -> DataFrame:
-        window = over(by, order)
-        paired = derive(part, previous=f"coalesce(lag({value}) {window}, {first})", _last=f"lag(({order})) {window}")
-        return paired.where(f"_last IS DISTINCT FROM ({order})").select(*rows.columns, "previous")
+    def paired(part: DataFrame, by: Sequence[str], first: Column) -> DataFrame:
+        window = Window.partitionBy(*by).orderBy(*order)
+        neighbours = {
+            "previous": F.coalesce(F.lag(value).over(window), first),
+            "_is_copy": F.lag(place).over(window).eqNullSafe(place),
+        }
+        return part.withColumns(neighbours).where(~F.col("_is_copy")).select(*rows.columns, "previous")
 
-    crowded = materialize(summarize(rows, key, _rows="count(*)").where(f"_rows > {crowded_rows}").select(key))
+    crowded = materialize(rows.groupBy(key).count().where(F.col("count") > crowded_rows).select(key))
     if crowded.isEmpty():
-        return step(rows, key, first="NULL")
+        return paired(rows, [key], F.lit(None))
+
     ranged = _in_ranges(lookup(rows, crowded, key, how="left_semi").distinct(), [key], order)
-    ends = summarize(ranged, key, "_range", _end=f"max_by({value}, ({order}))")
-    carried = project(ends, key, "_range", _carried=f"lag(_end) {over([key], '_range')}")
-    in_pieces = step(lookup(ranged, carried, key, "_range"), key, "_range", first="_carried")
-    return step(lookup(rows, crowded, key, how="left_anti"), key, first="NULL").unionByName(in_pieces)
+    end_of_range_before = F.lag(F.max_by(value, place)).over(Window.partitionBy(key).orderBy("_range"))
+    carried = ranged.groupBy(key, "_range").agg(end_of_range_before.alias("_carried"))
+    in_pieces = paired(lookup(ranged, carried, key, "_range"), [key, "_range"], F.col("_carried"))
+    return paired(lookup(rows, crowded, key, how="left_anti"), [key], F.lit(None)).unionByName(in_pieces)

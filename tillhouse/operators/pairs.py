@@ -9,9 +9,9 @@ Listing the pairs of a group costs the square of its size, so three things keep
 * What remains of an oversized group is cut into tiles of bounded size that go to different tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import derive, project, summarize
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import top
 from tillhouse.storage.scratch import materialize
@@ -24,50 +24,69 @@ _PAIR = ("item_a", "item_b")
 
 def _pairs_in_tiles(members: DataFrame) -> DataFrame:
     """Count pairs. A group is hashed into its number of ``parts``, and a tile holds one or two of them."""
-    parted = derive(members, part="int(pmod(xxhash64(item), parts))", other="explode(sequence(0, parts - 1))")
-    tiled = derive(parted, first="least(part, other)", last="greatest(part, other)")
-    tiles = summarize(tiled, "group", "first", "last", items="sort_array(collect_list((item, part)))")
-    lefts = tiles.selectExpr("first = last AS whole", "items", "posexplode(items) AS (place, a)")
-    pairs = project(lefts, "whole", "a", b="explode(slice(items, place + 2, size(items)))")
-    named = project(pairs.where("whole OR a.part <> b.part"), item_a="a.item", item_b="b.item")
-    return summarize(named, *_PAIR, shared="count(*)")
+    tiles = (
+        members.withColumn("part", F.pmod(F.xxhash64("item"), "parts").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .groupBy("group", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("last"))
+        .agg(F.sort_array(F.collect_list(F.struct("item", "part"))).alias("items"))
+    )
+    return (
+        tiles.select("first", "last", "items", F.posexplode("items").alias("place", "a"))
+        .withColumn("b", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))))
+        .where((F.col("first") == F.col("last")) | (F.col("a.part") != F.col("b.part")))
+        .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
+        .agg(F.count("*").alias("shared"))
+    )
 
 
 def _add_skipped(pairs: DataFrame, skipped: DataFrame, members: DataFrame, minimum: int) -> DataFrame:
     """Add to each pair's count the groups that hold both items, but that one of them stayed out of."""
-    lists = summarize(skipped, "item", groups="collect_list(group)")
+    lists = skipped.groupBy("item").agg(F.collect_list("group"))
     for side in "ab":
-        pairs = lookup(pairs, lists.toDF(f"item_{side}", side), f"item_{side}", how="left")
-    checks = """concat(transform(coalesce(a, array()), group -> (group, item_b AS item)),
-                       transform(coalesce(array_except(b, a), b, array()), group -> (group, item_a AS item)))"""
-    hopeful = derive(pairs, checks=checks).where(f"shared + size(checks) >= {minimum}")
-    probes = hopeful.selectExpr(*_PAIR, "shared", "inline_outer(checks) AS (group, item)")
-    answers = lookup(probes, project(members, "group", "item", found="true"), "group", "item", how="left")
-    return summarize(answers, *_PAIR, shared="max(shared) + count(found)")
+        pairs = lookup(pairs, lists.toDF(f"item_{side}", f"skipped_{side}"), f"item_{side}", how="left")
+    by_a, by_b = (F.coalesce(f"skipped_{side}", F.array()) for side in "ab")
 
+    def to_look_up(groups: Column, item: str) -> Column:
+        return F.transform(groups, lambda group: F.struct(group.alias("group"), F.col(item).alias("item")))
 
-def _count_pairs(members: DataFrame, oversized: DataFrame, minimum: int, tile_items: int) -> DataFrame:
+    questions = (
+        pairs.withColumn("open", F.concat(to_look_up(by_a, "item_b"), to_look_up(F.array_except(by_b, by_a), "item_a")))
+        .where(F.col("shared") + F.size("open") >= minimum)
+        .select(*_PAIR, "shared", F.inline_outer("open"))
+    )
+    answers = lookup(questions, members.select("group", "item", F.lit(True).alias("found")), "group", "item", how="left")
+    return answers.groupBy(*_PAIR).agg((F.max("shared") + F.count("found")).alias("shared"))
+
+
+def _count_pairs(members: DataFrame, minimum: int, tile_items: int) -> DataFrame:
+    """The ``shared`` groups of every pair that has at least ``minimum``, and of some that have fewer."""
+    oversized = materialize(members.groupBy("group").count().where(F.col("count") > tile_items))
     if oversized.isEmpty():
-        return _pairs_in_tiles(derive(members, parts="1"))
-    ordinary = derive(lookup(members, oversized, "group", how="left_anti"), parts="1")
+        return _pairs_in_tiles(members.withColumn("parts", F.lit(1)))
+
+    ordinary = lookup(members, oversized, "group", how="left_anti").withColumn("parts", F.lit(1))
     crowded = materialize(lookup(members, oversized, "group"))
-    skipped = top(crowded, "items DESC, group", minimum - 1, by=["item"]).select("group", "item")
-    kept = lookup(crowded.drop("items"), skipped, "group", "item", how="left_anti")
-    parts = summarize(kept, "group", parts=f"int(ceil(count(*) / {tile_items}))")
+    skipped = top(crowded, [F.desc("count"), "group"], minimum - 1, by=["item"]).select("group", "item")
+    kept = lookup(crowded.drop("count"), skipped, "group", "item", how="left_anti")
+    parts = kept.groupBy("group").agg(F.ceil(F.count("*") / tile_items).cast("int").alias("parts"))
     pairs = _pairs_in_tiles(ordinary.unionByName(lookup(kept, parts, "group")))
     return _add_skipped(pairs, skipped, crowded, minimum)
 
 
+def frequent_items(members: DataFrame, minimum: int) -> DataFrame:
+    """The items that are in at least ``minimum`` groups, stored with their number of ``groups``."""
+    return materialize(members.groupBy("item").agg(F.count("*").alias("groups")).where(F.col("groups") >= minimum))
+
+
 def frequent_pairs(members: DataFrame, minimum: int, tile_items: int = TILE_ITEMS) -> DataFrame:
     """The pairs that share at least ``minimum`` groups, from stored, distinct rows of ``group`` and ``item``.
 
     Gives ``item_a`` before ``item_b``, the number of groups ``shared``, and each item's own number of
     groups as ``groups_a`` and ``groups_b``.
     """
-    support = materialize(summarize(members, "item", groups="count(*)").where(f"groups >= {minimum}"))
-    members = lookup(members, support, "item", how="left_semi")
-    oversized = materialize(summarize(members, "group", items="count(*)").where(f"items > {tile_items}"))
-    pairs = _count_pairs(members, oversized, minimum, tile_items).where(f"shared >= {minimum}")
+    items = frequent_items(members, minimum)
+    pairs = _count_pairs(lookup(members, items, "item", how="left_semi"), minimum, tile_items)
+    pairs = pairs.where(F.col("shared") >= minimum)
     for side in "ab":
-        pairs = lookup(pairs, support.toDF(f"item_{side}", f"groups_{side}"), f"item_{side}")
+        pairs = lookup(pairs, items.toDF(f"item_{side}", f"groups_{side}"), f"item_{side}")
     return pairs

@@ -2,29 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 # What identifies an export record, and the order in which records arrived.
 RECORD = ("export_id", "row_no")
 ARRIVAL = ("landed_at", *RECORD)
-LATEST_FIRST = "landed_at DESC, export_id DESC, row_no DESC"
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """The first row of each key under an SQL sort order.
+def latest_first() -> list[Column]:
+    """The sort order that puts the record that arrived last first."""
+    return [F.desc(name) for name in ARRIVAL]
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each key under a sort order.
 
     Spark applies the limit of one row per key in every map task before the shuffle, so a hot key
     sends at most one row per task. Columns that the caller never uses are not read.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}) AS _place"
-    return rows.selectExpr("*", place).where("_place = 1").drop("_place")
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def latest(records: DataFrame, *key: str) -> DataFrame:
     """The record of each key that arrived last."""
-    return first_per_key(records, key, LATEST_FIRST)
-
-
-def without_copies(rows: DataFrame) -> DataFrame:
-    """Every record once, also when its export was stored several times."""
-    return first_per_key(rows, RECORD, "row_no")
+    return first_per_key(records, key, latest_first())

@@ -1,11 +1,9 @@
 """Jobs behind the manager's screen: its filters, its headline figures and the screen as a whole."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.inputs import Exports
-from tillhouse.reports import dashboard, kpis, selection
+from tillhouse.reports import dashboard, kpis, saved_filters, selection
 from tillhouse.storage.tables import TableSet
 from tillhouse.warehouse import loading
 
@@ -25,15 +23,15 @@ def default_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets that each saved filter selects."""
     exports = Exports(spark, data_dir)
-    selected = selection.sales_by_filter(exports.local_sales, exports.items, exports.filters)
-    return selected.selectExpr("filter_id", "sale_id", "date", *selection.TICKET_LISTS.values(), "total", "voided")
+    selected = saved_filters.sales_by_filter(exports.local_sales, exports.items, exports.filters)
+    return selected.select("filter_id", "sale_id", "date", *selection.TICKET_LISTS.values(), "total", "voided")
 
 
 def filter_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that each saved filter selects: those of its tickets that are in its categories."""
     exports = Exports(spark, data_dir)
-    selected = selection.items_by_filter(exports.local_sales, exports.items, exports.filters)
-    return selected.selectExpr("filter_id", "line_item_id", "sale_id", "category", "quantity", "total")
+    selected = saved_filters.items_by_filter(exports.local_sales, exports.items, exports.filters)
+    return selected.select("filter_id", "line_item_id", "sale_id", "category", "quantity", "total")
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +41,7 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpis_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eleven headline figures for all saved filters, from one pass over the sales."""
+    """The eleven headline figures for all saved filters at once."""
     exports = Exports(spark, data_dir)
     return kpis.headline_by_filter(exports.local_sales, exports.items, exports.filters)
 
@@ -57,5 +55,5 @@ def manager_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None
     """Bring the warehouse up to date, then store and return every panel for the default selection."""
     exports, warehouse = Exports(spark, data_dir), TableSet(spark, output_dir)
     with warehouse.transaction() as transaction:
-        loading.merge_records(transaction, exports.raw_sales, exports.raw_lines, exports.zones)
+        transaction.upsert_all(loading.warehouse_rows(exports.raw_sales, exports.raw_lines, exports.zones))
     return dashboard.refresh(warehouse, display=warehouse)

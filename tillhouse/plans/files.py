@@ -1,13 +1,11 @@
 """Jobs on export files: checking, reading, loading and writing them."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import spread
 from tillhouse.plans.inputs import Exports
 from tillhouse.sources import landing
-from tillhouse.sources.export_files import ALIASES, IS_REFUSED, file_records, parse_files
+from tillhouse.sources.export_files import ALIASES, file_records, is_refused, parse_files
 from tillhouse.sources.extracts import export_trailing_period
 from tillhouse.sources.tables import LINE_ITEMS, SALES
 from tillhouse.storage.scratch import materialize, output_folder
@@ -18,9 +16,10 @@ from tillhouse.warehouse.views import ITEMS_VIEW, SALES_VIEW, publish_views
 
 def validate_export_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every uploaded file's format and columns, and quarantine the bad ones so that they stop no load."""
-    verdicts = materialize(file_loading.inspect_files(spread(Exports(spark, data_dir).table("uploaded_files"))))
+    uploads = spread(Exports(spark, data_dir).table("uploaded_files"), "file_id")
+    verdicts = materialize(file_loading.inspect_files(uploads))
     with TableSet(spark, output_dir).transaction() as transaction:
-        transaction.put(file_loading.REFUSED_FILES, verdicts.where(IS_REFUSED))
+        transaction.put(file_loading.REFUSED_FILES, verdicts.where(is_refused()))
     return verdicts.select("file_id", "file_format", "status", "missing_columns", "records", "rejected_records")
 
 
@@ -32,13 +31,13 @@ def _uploaded_records(spark: SparkSession, data_dir: str, source: str) -> DataFr
 def read_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the good sales files, typed and cleaned, whatever each file calls its columns."""
     columns = ["ts_utc" if name == "ts" else name for name in ALIASES[SALES]]
-    return cleaning.typed_sales(_uploaded_records(spark, data_dir, SALES)).selectExpr("file_id", "row_no", *columns)
+    return cleaning.typed_sales(_uploaded_records(spark, data_dir, SALES)).select("file_id", "row_no", *columns)
 
 
 def read_line_item_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the good line-item files, typed and cleaned, whatever each file calls its columns."""
     records = cleaning.typed_lines(_uploaded_records(spark, data_dir, LINE_ITEMS))
-    return records.selectExpr("file_id", "row_no", *ALIASES[LINE_ITEMS])
+    return records.select("file_id", "row_no", *ALIASES[LINE_ITEMS])
 
 
 def load_export_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,12 +3,12 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import derive, spread
-from tillhouse.reports.products import LABEL, with_labels
+from tillhouse.reports import products
 from tillhouse.sources import landing
-from tillhouse.sources.tables import read_lookup, read_table
-from tillhouse.storage.scratch import materialize, output_folder
+from tillhouse.sources.tables import LINE_ITEMS, SALES, read_lookup, read_table
+from tillhouse.storage.scratch import materialize, scratch_folder
 from tillhouse.warehouse import cleaning
 
 
@@ -26,25 +26,18 @@ class Exports:
     @cached_property
     def raw_sales(self) -> DataFrame:
         """All exported sale records."""
-        return spread(self.table("sale_exports"))
+        return cleaning.spread_by_id(self.table("sale_exports"), SALES)
 
     @cached_property
     def raw_lines(self) -> DataFrame:
         """All exported line records."""
-        return spread(self.table("line_item_exports"))
+        return cleaning.spread_by_id(self.table("line_item_exports"), LINE_ITEMS)
 
     @cached_property
     def zones(self) -> DataFrame:
         """The time zone of each listed store."""
         return read_lookup(self._spark, self._data_dir, "store_zones")
 
-    @cached_property
-    def filters(self) -> DataFrame:
-        """The saved selections. Their categories are ignored until any line has arrived."""
-        saved = read_lookup(self._spark, self._data_dir, "saved_filters")
-        no_lines = cleaning.accepted_lines(self.table("line_item_exports")).isEmpty()
-        return derive(saved, categories="CAST(NULL AS ARRAY<STRING>)") if no_lines else saved
-
     @cached_property
     def accepted_sales(self) -> DataFrame:
         """The sale records that have an id and a readable time. Their other values are still raw."""
@@ -57,8 +50,8 @@ class Exports:
 
     @cached_property
     def local_records(self) -> DataFrame:
-        """Every accepted sale record, cleaned and in its store's time."""
-        return cleaning.in_store_time(cleaning.sale_records(self.raw_sales), self.zones)
+        """Every accepted sale row, cleaned and in its store's time. Superseded records and copies are among them."""
+        return cleaning.in_store_time(cleaning.clean_sale_values(self.accepted_sales), self.zones)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -75,24 +68,40 @@ class Exports:
         """One cleaned row per line."""
         return cleaning.current_lines(self.raw_lines)
 
+    @cached_property
+    def sold_lines(self) -> DataFrame:
+        """The lines whose ticket exists and was not voided."""
+        return products.sold_lines(self.lines, self.sales)
+
     @cached_property
     def products(self) -> DataFrame:
         """Each product's latest name and category."""
         return cleaning.current_products(self.raw_lines)
 
+    @cached_property
+    def catalogue(self) -> DataFrame:
+        """The products, stored. Their size is then known, and if they are few, joining them shuffles no lines."""
+        return materialize(self.products)
+
     @cached_property
     def items(self) -> DataFrame:
-        """Lines with their product's latest labels. The catalogue is stored first, so a small one is broadcast."""
-        return with_labels(self.lines.drop(*LABEL), materialize(self.products))
+        """Lines with their product's latest labels."""
+        return products.with_labels(self.lines, self.catalogue)
+
+    @cached_property
+    def filters(self) -> DataFrame:
+        """The saved selections. Their categories are ignored until any line has arrived."""
+        saved = read_lookup(self._spark, self._data_dir, "saved_filters")
+        return saved.withColumn("categories", F.array().cast("array<string>")) if self.catalogue.isEmpty() else saved
 
     def land_uploads(self) -> str:
         """Save the uploaded files in a new landing folder, and return its path."""
-        folder = output_folder(self._spark, "uploads")
+        folder = scratch_folder(self._spark)
         landing.land_uploads(self.table("uploaded_files"), folder)
         return folder
 
     def land_pulls(self) -> str:
         """Save the vendor's answers in a new landing folder, and return its path."""
-        folder = output_folder(self._spark, "pulls")
+        folder = scratch_folder(self._spark)
         landing.land_pulls(self.table("store_pulls"), folder)
         return folder

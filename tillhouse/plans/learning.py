@@ -1,7 +1,5 @@
 """Jobs that learn from history. Models and their quality on held-out days are stored in ``output_dir``."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import forecast, incidents, segments, uplift, void_risk

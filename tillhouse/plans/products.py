@@ -10,13 +10,13 @@ from tillhouse.warehouse import cleaning
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products by net sales, without voided tickets."""
     exports = Exports(spark, data_dir)
-    return products.movers(products.chain_totals(exports.lines, exports.sales, exports.products))
+    return products.movers(products.product_totals(exports.sold_lines, exports.products))
 
 
 def bottom_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten weakest of the products that sold at all."""
     exports = Exports(spark, data_dir)
-    return products.movers(products.chain_totals(exports.lines, exports.sales, exports.products), weakest=True)
+    return products.movers(products.product_totals(exports.sold_lines, exports.products), weakest=True)
 
 
 def store_weekly_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,19 +28,19 @@ def store_weekly_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_margin_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products that earn the most margin dollars, where costs are known."""
     exports = Exports(spark, data_dir)
-    return products.margin_movers(exports.lines, exports.sales, exports.products)
+    return products.margin_movers(exports.sold_lines, exports.products)
 
 
 def category_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of sales, and which categories make the first 80 percent."""
     exports = Exports(spark, data_dir)
-    return products.category_pareto(exports.lines, exports.sales, exports.products)
+    return products.category_pareto(products.product_totals(exports.sold_lines, exports.products))
 
 
 def product_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue ranked by sales, and which products make the first 80 percent."""
     exports = Exports(spark, data_dir)
-    return products.product_pareto(exports.lines, exports.sales, exports.products)
+    return products.product_pareto(exports.sold_lines, exports.products)
 
 
 def category_discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,19 +51,17 @@ def category_discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that share at least five tickets, and how much more often than chance they do."""
-    exports = Exports(spark, data_dir)
-    return baskets.product_pairs(exports.lines, exports.sales)
+    return baskets.product_pairs(Exports(spark, data_dir).sold_lines)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for bundles: sets of products on at least five tickets and one in a thousand."""
-    exports = Exports(spark, data_dir)
-    return baskets.product_sets(exports.lines, exports.sales)
+    return baskets.product_sets(Exports(spark, data_dir).sold_lines)
 
 
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated tickets and products that each category reaches, straight from the overlapping exports."""
-    return estimates.category_reach(cleaning.line_records(Exports(spark, data_dir).raw_lines))
+    return estimates.category_reach(cleaning.clean_line_values(Exports(spark, data_dir).accepted_lines))
 
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:

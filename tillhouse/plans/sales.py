@@ -1,7 +1,5 @@
 """Jobs on tickets: tenders, hours, cashiers, promotions, taxes and trends."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.inputs import Exports

@@ -1,0 +1,3 @@
+SELECT (row_number() OVER (ORDER BY net_sales, product_name, category))::INT AS rank, *
+FROM label_totals
+QUALIFY rank <= 10

@@ -1,0 +1,38 @@
+WITH days AS (
+    SELECT date, count(*) AS tickets, count(*) FILTER (voided) AS voids, count(*) FILTER (refunded) AS refunds,
+           voids / tickets AS void_rate, refunds / tickets AS refund_rate,
+           void_rate - 2 * median(void_rate) OVER () >= 1e-12 AS void_spike,
+           refund_rate - 2 * median(refund_rate) OVER () >= 1e-12 AS refund_spike
+    FROM default_sales
+    GROUP BY date
+), hours AS (
+    SELECT hour, count(*) AS tickets, count(*) FILTER (voided) AS voids, count(*) FILTER (discount_rate > 0) AS discounts
+    FROM default_sales
+    GROUP BY ALL
+), movers AS (
+    SELECT product_name, category, round(sum(total::DECIMAL(28, 8)), 2)::DOUBLE AS net_sales, sum(quantity) AS units,
+           row_number() OVER (ORDER BY net_sales DESC, product_name, category) AS rank
+    FROM sold_lines
+    SEMI JOIN default_sales USING (sale_id)
+    WHERE product_name IS NOT NULL AND category IS NOT NULL
+    GROUP BY product_name, category
+    QUALIFY rank <= 10
+)
+SELECT 'kpi' AS panel, 'all' AS item,
+       unnest(['net_sales', 'net_prev', 'pct_change', 'tickets', 'aov', 'items_per_ticket', 'discount_rate',
+               'aov_promo', 'aov_no_promo', 'void_rate', 'refund_rate']) AS metric,
+       unnest([net_sales, net_prev, pct_change, tickets, aov, items_per_ticket, discount_rate,
+               aov_promo, aov_no_promo, void_rate, refund_rate]) AS value
+FROM kpi_summary
+UNION ALL
+SELECT 'tender_mix', order_type, 'tickets', count(*) FROM default_sales WHERE order_type IS NOT NULL GROUP BY order_type
+UNION ALL
+SELECT 'exceptions', date::VARCHAR,
+       unnest(['tickets', 'voids', 'refunds', 'void_rate', 'refund_rate', 'void_spike', 'refund_spike']),
+       unnest([tickets, voids, refunds, void_rate, refund_rate, void_spike::INT, refund_spike::INT])
+FROM days
+UNION ALL
+SELECT 'hourly', hour::VARCHAR, unnest(['tickets', 'voids', 'discounts']), unnest([tickets, voids, discounts]) FROM hours
+UNION ALL
+SELECT 'movers', concat_ws('|', rank, product_name, category), unnest(['net_sales', 'quantity']), unnest([net_sales, units])
+FROM movers

@@ -3,8 +3,6 @@
 Run again on the same ``output_dir``, they take only the files that have arrived since.
 """
 
-from __future__ import annotations
-
 from collections.abc import Callable
 from functools import partial
 
@@ -14,7 +12,7 @@ from tillhouse.plans.inputs import Exports
 from tillhouse.sources import landing
 from tillhouse.sources.tables import stream_records, stream_table
 from tillhouse.storage.tables import Snapshot, TableSet
-from tillhouse.streaming import live
+from tillhouse.streaming import sales, tickets
 from tillhouse.streaming.runner import BatchLoader, catch_up
 from tillhouse.warehouse import file_loading, star
 from tillhouse.warehouse.views import ITEMS_VIEW, publish_views
@@ -43,35 +41,35 @@ def stream_landing_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_upsert_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the sales fact current under late, repeated and corrected records."""
-    snapshot = _from_sales(spark, data_dir, output_dir, live.update_sales_fact)
-    return snapshot.read(star.FACT_SALES).selectExpr(*star.published_columns(star.FACT_SALES))
+    snapshot = _from_sales(spark, data_dir, output_dir, sales.update_sales_fact)
+    return snapshot.read(star.FACT_SALES).select(*star.published_columns(star.FACT_SALES))
 
 
 def stream_store_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Live tickets and net sales per store and day. A correction takes back what the earlier record added."""
-    return _from_local_sales(spark, data_dir, output_dir, live.update_daily_sales).read(live.DAILY_SALES)
+    return _from_local_sales(spark, data_dir, output_dir, sales.update_daily_sales).read(sales.DAILY_SALES)
 
 
 def stream_hourly_throughput(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Live tickets, voids and discounts per store and local hour of sale."""
-    return _from_local_sales(spark, data_dir, output_dir, live.update_hourly_throughput).read(live.HOURLY_THROUGHPUT)
+    return _from_local_sales(spark, data_dir, output_dir, sales.update_hourly_throughput).read(sales.HOURLY_THROUGHPUT)
 
 
 def stream_exception_spikes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Live alerts on store days above twice the store's median rate, withdrawn when later records undo them."""
-    return _from_local_sales(spark, data_dir, output_dir, live.update_spike_alerts).read(live.SPIKE_ALERTS)
+    return _from_local_sales(spark, data_dir, output_dir, sales.update_spike_alerts).read(sales.SPIKE_ALERTS)
 
 
 def stream_ticket_baskets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One running row per ticket, whether its sale or its lines arrive first."""
-    return _from_both(spark, data_dir, output_dir, live.update_ticket_baskets).read(live.TICKET_BASKETS)
+    return _from_both(spark, data_dir, output_dir, tickets.update_ticket_baskets).read(tickets.TICKET_BASKETS)
 
 
 def stream_open_issues(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The live list of compliance issues. One closes when a correction or the missing lines arrive."""
-    return _from_both(spark, data_dir, output_dir, live.update_open_issues).read(live.OPEN_ISSUES)
+    return _from_both(spark, data_dir, output_dir, tickets.update_open_issues).read(tickets.OPEN_ISSUES)
 
 
 def stream_top_movers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each store's ten best sellers, kept current as sales, lines, voids and renames come in."""
-    return _from_both(spark, data_dir, output_dir, live.update_top_movers).read(live.TOP_MOVERS)
+    return _from_both(spark, data_dir, output_dir, tickets.update_top_movers).read(tickets.TOP_MOVERS)

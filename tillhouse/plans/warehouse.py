@@ -1,55 +1,57 @@
 """Jobs that clean export records and build the star schema from them, table by table or as a whole."""
 
-from __future__ import annotations
-
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import project
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rows import RECORD, without_copies
+from tillhouse.operators.rows import RECORD, latest
 from tillhouse.plans.inputs import Exports
 from tillhouse.session import run_together
 from tillhouse.sources.export_files import ALIASES
-from tillhouse.sources.tables import LINE_ITEMS, SALES
+from tillhouse.sources.tables import ID_COLUMNS, LINE_ITEMS, SALES
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.tables import Change, Snapshot, Table, TableSet
-from tillhouse.warehouse import cleaning, loading, star, views
+from tillhouse.storage.tables import Snapshot, Table, TableSet
+from tillhouse.warehouse import batches, cleaning, loading, star, views
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted sale record, superseded or not, with standard text, typed values and its store's calendar."""
     exports = Exports(spark, data_dir)
-    records = cleaning.in_store_time(cleaning.sale_records(without_copies(exports.raw_sales)), exports.zones)
+    without_copies = latest(exports.accepted_sales, "sale_id", *RECORD)
+    records = cleaning.in_store_time(cleaning.clean_sale_values(without_copies), exports.zones)
     labels = ("sale_id", "location_name", "order_type", "staff_id", "tender")
     values = (*cleaning.SALE_AMOUNTS, "number_of_items", *cleaning.SALE_FLAGS, "discount_rate")
     calendar = ("ts_utc", "tz", "ts_local", "date", "hour", "day_of_week", "daypart")
-    return records.selectExpr(*RECORD, *labels, *values, *calendar)
+    return records.select(*RECORD, *labels, *values, *calendar)
 
 
 def clean_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted line record, superseded or not, with standard text, typed numbers and a product id."""
-    records = cleaning.line_records(without_copies(Exports(spark, data_dir).raw_lines))
-    return records.selectExpr(*RECORD, *ALIASES[LINE_ITEMS], "unit_cost")
+    without_copies = latest(Exports(spark, data_dir).accepted_lines, "line_item_id", *RECORD)
+    return cleaning.clean_line_values(without_copies).select(*RECORD, *ALIASES[LINE_ITEMS], "unit_cost")
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the records that lack an id or a readable time, untouched, and list where each came from and why."""
     exports, tables = Exports(spark, data_dir), TableSet(spark, output_dir)
+    rejected = loading.quarantined(exports.table("sale_exports"), SALES)
+    rejected |= loading.quarantined(exports.table("line_item_exports"), LINE_ITEMS)
     with tables.transaction() as transaction:
-        loading.merge(transaction, {}, {SALES: exports.raw_sales, LINE_ITEMS: exports.raw_lines})
-    snapshot = tables.snapshot()
+        transaction.upsert_all(rejected)
 
-    def listed(source: str, **raw_values: str) -> DataFrame:
-        return project(snapshot.read(loading.QUARANTINE[source]), f"'{source}' AS source", *RECORD, "reason", **raw_values)
+    def listed(source: str, raw_ts: Column) -> DataFrame:
+        raw_id = F.col(ID_COLUMNS[source])
+        columns = F.lit(source).alias("source"), *RECORD, "reason", raw_id.alias("raw_id"), raw_ts.alias("raw_ts")
+        return transaction.read(loading.QUARANTINE[source]).select(*columns)
 
-    return listed(SALES, raw_id="sale_id", raw_ts="ts").union(listed(LINE_ITEMS, raw_id="line_item_id", raw_ts="NULL"))
+    return listed(SALES, F.col("ts")).union(listed(LINE_ITEMS, F.lit(None)))
 
 
 def _build(table: Table, rows: DataFrame, output_dir: str | None) -> DataFrame:
-    return TableSet(rows.sparkSession, output_dir).publish(table, rows).selectExpr(*star.published_columns(table))
+    return TableSet(rows.sparkSession, output_dir).publish(table, rows).select(*star.published_columns(table))
 
 
 def dim_location(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,18 +120,18 @@ def incremental_warehouse_load(spark: SparkSession, data_dir: str, output_dir: s
     Run again on the same ``output_dir``, it goes on with the first month that is not finished.
     """
     exports, warehouse = Exports(spark, data_dir), TableSet(spark, output_dir)
-    loading.load_by_month(warehouse, exports.table("sale_exports"), exports.table("line_item_exports"), exports.zones)
-    return warehouse.snapshot().read(loading.LOAD_LOG)
+    batches.load_by_month(warehouse, exports.raw_sales, exports.raw_lines, exports.zones)
+    return warehouse.snapshot().read(batches.LOAD_LOG)
 
 
 def _merge_last_month(
     raw: DataFrame, rows_of: Callable[[DataFrame], Mapping[Table, DataFrame]], output_dir: str | None
-) -> tuple[Snapshot, dict[Table, Change]]:
+) -> tuple[Snapshot, dict[Table, DataFrame]]:
     """Store the tables of all earlier months, then merge the last month into them in a second commit."""
     tables = TableSet(raw.sparkSession, output_dir)
-    for batch in loading.split_off_last_month(raw):
+    for batch in batches.split_off_last_month(raw):
         with tables.transaction() as transaction:
-            changes = loading.merge(transaction, rows_of(batch), {})
+            changes = transaction.upsert_all(rows_of(batch))
     return tables.snapshot(), changes
 
 
@@ -139,7 +141,7 @@ def upsert_sales(spark: SparkSession, data_dir: str, output_dir: str | None = No
     raw = Exports(spark, data_dir).raw_sales
     snapshot, changes = _merge_last_month(raw, lambda batch: {fact: star.sale_rows(batch)}, output_dir)
     merged = loading.with_action(snapshot.read(fact), fact, changes[fact])
-    return merged.selectExpr(*star.published_columns(fact), "action")
+    return merged.select(*star.published_columns(fact), "action")
 
 
 def upsert_line_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -148,4 +150,4 @@ def upsert_line_items(spark: SparkSession, data_dir: str, output_dir: str | None
     snapshot, changes = _merge_last_month(Exports(spark, data_dir).raw_lines, star.line_tables, output_dir)
     merged = loading.with_action(snapshot.read(fact), fact, changes[fact])
     labelled = lookup(merged, snapshot.read(star.DIM_PRODUCT), "product_key", how="left")
-    return labelled.selectExpr(*star.published_columns(fact), "product_name", "category", "action")
+    return labelled.select(*star.published_columns(fact), "product_name", "category", "action")

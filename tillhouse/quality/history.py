@@ -1,17 +1,27 @@
-"""How later exports changed what had been loaded. Both functions take all accepted sale records, cleaned."""
+"""How later exports changed what had been loaded. All functions take every accepted sale record, cleaned."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import unless_voided
 from tillhouse.functions.money import cents, cents_sum
-from tillhouse.operators.frames import derive, project, summarize
-from tillhouse.operators.ordering import over, with_previous
+from tillhouse.operators.ordering import with_previous
 from tillhouse.operators.rows import ARRIVAL, RECORD, latest
 
-_SAME_NAME = ("location_name", "order_type", "subtotal", "discount_amount", "tax_amount", "total")
-_SAME_NAME += ("number_of_items", "staff_id", "voided", "refunded")
-
-# The exported fields that are compared, in the order they are listed, and the cleaned column of each.
-WATCHED_FIELDS = {"ts": "ts_utc"} | {name: name for name in _SAME_NAME}
+# The exported fields whose changes are reported, in the order they are listed.
+WATCHED_FIELDS = (
+    "ts",
+    "location_name",
+    "order_type",
+    "subtotal",
+    "discount_amount",
+    "tax_amount",
+    "total",
+    "number_of_items",
+    "staff_id",
+    "voided",
+    "refunded",
+)
 
 # A day's figures are first reported at this UTC hour of the next day.
 REPORT_HOUR = 12
@@ -19,18 +29,25 @@ REPORT_HOUR = 12
 
 def corrections(records: DataFrame) -> DataFrame:
     """The records that differ from the one before them of the same ticket, and their effect on net sales."""
-    versions = project(records, "sale_id", *ARRIVAL, fields=f"struct({', '.join(WATCHED_FIELDS.values())})")
-    steps = with_previous(versions, "sale_id", ", ".join(ARRIVAL), "fields").where("previous IS NOT NULL")
-    changed = [f"IF(fields.{column} <=> previous.{column}, NULL, '{name}')" for name, column in WATCHED_FIELDS.items()]
-    described = project(
-        steps,
-        *RECORD,
-        "sale_id",
-        "landed_at",
-        changed_fields=f"concat_ws(',', {', '.join(changed)})",
-        net_change=cents("IF(fields.voided, 0, fields.total) - IF(previous.voided, 0, previous.total)"),
+    now, before = F.col("fields"), F.col("previous")
+
+    def net(fields: Column) -> Column:
+        return F.when(fields["voided"], 0.0).otherwise(fields["total"])
+
+    timed = records.withColumn("ts", F.col("ts_utc"))
+    versions = timed.select("sale_id", *ARRIVAL, F.struct(*WATCHED_FIELDS).alias("fields"))
+    changed = F.concat_ws(",", *(F.when(~now[name].eqNullSafe(before[name]), name) for name in WATCHED_FIELDS))
+    return (
+        with_previous(versions, "sale_id", ARRIVAL, "fields")
+        .where(now != before)
+        .select(
+            *RECORD,
+            "sale_id",
+            "landed_at",
+            changed.alias("changed_fields"),
+            cents(net(now) - net(before)).alias("net_change"),
+        )
     )
-    return described.where("changed_fields <> ''")
 
 
 def restatements(records: DataFrame) -> DataFrame:
@@ -39,21 +56,21 @@ def restatements(records: DataFrame) -> DataFrame:
     Of a ticket's records that arrive between two reports only the last can ever be reported. Keeping
     just that one leaves at most one record per ticket and day, however often it was sent.
     """
-    first_report = f"CAST(landed_at - INTERVAL {REPORT_HOUR} HOURS - INTERVAL 1 MICROSECOND AS DATE)"
-    reportable = latest(derive(records, known_from=first_report), "sale_id", "known_from")
-    spans = derive(reportable, replaced_on=f"lead(known_from) {over(['sale_id'], 'known_from')}")
-    marked = derive(
-        spans,
-        in_first="known_from <= date AND (replaced_on IS NULL OR date < replaced_on)",
-        in_final="replaced_on IS NULL",
-    )
-    days = summarize(
-        marked.where("location_name IS NOT NULL AND (in_first OR in_final)"),
-        "location_name",
-        "date",
-        first_tickets="count_if(in_first)",
-        first_net_sales=cents_sum("total", where="in_first AND NOT voided"),
-        final_tickets="count_if(in_final)",
-        final_net_sales=cents_sum("total", where="in_final AND NOT voided"),
+    date, replaced_on = F.col("date"), F.col("replaced_on")
+    first_report = F.to_date(F.col("landed_at") - F.expr(f"INTERVAL {REPORT_HOUR} HOURS 1 MICROSECOND"))
+    counts_in = {
+        "first": (F.col("known_from") <= date) & (replaced_on.isNull() | (date < replaced_on)),
+        "final": replaced_on.isNull(),
+    }
+    figures = []
+    for report, counts in counts_in.items():
+        figures.append(F.count_if(counts).alias(f"{report}_tickets"))
+        figures.append(cents_sum(F.when(counts, unless_voided("total"))).alias(f"{report}_net_sales"))
+    return (
+        latest(records.withColumn("known_from", first_report), "sale_id", "known_from")
+        .withColumn("replaced_on", F.lead("known_from").over(Window.partitionBy("sale_id").orderBy("known_from")))
+        .where(F.col("location_name").isNotNull() & (counts_in["first"] | counts_in["final"]))
+        .groupBy("location_name", "date")
+        .agg(*figures)
+        .withColumn("restatement", cents(F.col("final_net_sales") - F.col("first_net_sales")))
     )
-    return derive(days, restatement=cents("final_net_sales - first_net_sales"))

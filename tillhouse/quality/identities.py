@@ -1,73 +1,87 @@
-"""Ids that repeat, collide or stand for the same thing. All functions take accepted records."""
+"""Ids that repeat, collide or stand for the same thing. All functions take accepted records with raw values."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tillhouse.functions import keys
+from tillhouse.functions.values import or_zero
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.frames import derive, project, summarize
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import over
-from tillhouse.operators.rows import ARRIVAL, RECORD
-from tillhouse.quality.values import spellings
+from tillhouse.operators.rows import ARRIVAL
+from tillhouse.quality.values import distinct_records, spellings
+from tillhouse.sources.tables import ID_COLUMNS, LINE_ITEMS, SALES
 from tillhouse.storage.scratch import materialize
 from tillhouse.warehouse.cleaning import PRODUCT, clean_product
 
-_LAST_ARRIVAL = f"max(({', '.join(ARRIVAL)}))"
 
+def _last_arrival() -> Column:
+    return F.max(F.struct(*ARRIVAL))
 
-def repeated_ids(accepted: DataFrame, source: str, id_column: str) -> DataFrame:
+
+def repeated_ids(accepted: DataFrame, source: str) -> DataFrame:
     """The ids that more than one record delivered, and the record that wins."""
-    records = project(accepted, *ARRIVAL, record_id=id_column).distinct()
-    ids = summarize(records, "record_id", records="count(*)", exports="count(DISTINCT export_id)", kept=_LAST_ARRIVAL)
-    return project(
-        ids.where("records > 1"),
-        f"'{source}' AS source",
-        "record_id",
-        "records",
-        "exports",
-        repeated_in_export="records > exports",
-        kept_export_id="kept.export_id",
-        kept_row_no="kept.row_no",
+    return (
+        distinct_records(accepted, source, "landed_at")
+        .groupBy(F.col(ID_COLUMNS[source]).alias("record_id"))
+        .agg(F.count("*").alias("records"), F.count_distinct("export_id").alias("exports"), _last_arrival().alias("kept"))
+        .where(F.col("records") > 1)
+        .select(
+            F.lit(source).alias("source"),
+            "record_id",
+            "records",
+            "exports",
+            (F.col("records") > F.col("exports")).alias("repeated_in_export"),
+            F.col("kept.export_id").alias("kept_export_id"),
+            F.col("kept.row_no").alias("kept_row_no"),
+        )
     )
 
 
 def key_collisions(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """The stores, cashiers and products whose shortened hash key also belongs to another one."""
-    from_sales = project(
-        spellings(sales, "location_name", "staff_id").where("clean_value IS NOT NULL"),
-        dimension="IF(field = 'staff_id', 'staff', 'location')",
-        natural_id="clean_value",
-        records="records",
+    dimension, natural_id = F.col("dimension"), F.col("natural_id")
+    from_sales = spellings(sales, SALES, "location_name", "staff_id").select(
+        F.when(F.col("field") == "staff_id", "staff").otherwise("location").alias("dimension"),
+        F.col("clean_value").alias("natural_id"),
+        "records",
+    )
+    spelled = distinct_records(lines, LINE_ITEMS, *PRODUCT).groupBy(*PRODUCT).count()
+    from_lines = clean_product(spelled).select(F.lit("product"), "product_id", "count")
+    hash_key = (
+        F.when(dimension == "location", keys.location_id(natural_id).cast("string"))
+        .when(dimension == "staff", keys.staff_key(natural_id))
+        .otherwise(keys.product_key(natural_id))
+    )
+    ids_sharing = F.count("*").over(Window.partitionBy("dimension", "hash_key"))
+    return (
+        from_sales.where(natural_id.isNotNull())
+        .union(from_lines)
+        .groupBy("dimension", "natural_id", hash_key.alias("hash_key"))
+        .agg(F.sum("records").alias("records"))
+        .select("dimension", "natural_id", "hash_key", ids_sharing.alias("ids_sharing"), "records")
+        .where(F.col("ids_sharing") > 1)
     )
-    spelled = summarize(lines.select(*RECORD, *PRODUCT).distinct(), *PRODUCT, records="count(*)")
-    from_lines = project(clean_product(spelled), dimension="'product'", natural_id="product_id", records="records")
-    ids = summarize(from_sales.union(from_lines), "dimension", "natural_id", records="sum(records)")
-    hash_key = f"""CASE dimension WHEN 'location' THEN string({keys.location_id("natural_id")})
-                                  WHEN 'staff' THEN {keys.staff_key("natural_id")}
-                                  ELSE {keys.product_key("natural_id")} END"""
-    shared = derive(derive(ids, hash_key=hash_key), ids_sharing=f"count(*) {over(['dimension', 'hash_key'])}")
-    return shared.where("ids_sharing > 1").selectExpr("dimension", "natural_id", "hash_key", "ids_sharing", "records")
 
 
 def label_conflicts(lines: DataFrame) -> DataFrame:
     """Every name and category of the products that were exported under more than one."""
-    spelled = summarize(
-        lines.select(*ARRIVAL, *PRODUCT).distinct(),
-        *PRODUCT,
-        records="count(*)",
-        first_landed="min(landed_at)",
-        last=_LAST_ARRIVAL,
+    spelled = (
+        distinct_records(lines, LINE_ITEMS, "landed_at", *PRODUCT)
+        .groupBy("product_name", "product_id", "category")
+        .agg(F.count("*").alias("records"), F.min("landed_at").alias("first"), _last_arrival().alias("last"))
+    )
+    labels = materialize(
+        clean_product(spelled)
+        .groupBy(*PRODUCT)
+        .agg(F.sum("records").alias("records"), F.min("first").alias("first_landed"), F.max("last").alias("last"))
     )
-    totals = {"records": "sum(records)", "first_landed": "min(first_landed)", "last": "max(last)"}
-    labels = materialize(summarize(clean_product(spelled), *PRODUCT, **totals))
-    conflicted = summarize(labels, "product_id", labels="count(*)", current="max(last)").where("labels > 1")
-    return project(
-        lookup(labels, conflicted, "product_id"),
+    products = labels.groupBy("product_id").agg(F.count("*").alias("labels"), F.max("last").alias("current"))
+    return lookup(labels, products.where(F.col("labels") > 1), "product_id").select(
         *PRODUCT,
         "records",
         "first_landed",
-        last_landed="last.landed_at",
-        is_current="last = current",
+        F.col("last.landed_at").alias("last_landed"),
+        (F.col("last") == F.col("current")).alias("is_current"),
     )
 
 
@@ -76,11 +90,10 @@ def product_groups(lines: DataFrame) -> DataFrame:
 
     Each product is linked only to the least product of a name, so a common name adds one link per product.
     """
-    named = materialize(clean_product(lines.select(*PRODUCT).distinct()).drop("category").distinct())
-    firsts = summarize(named.where("product_name IS NOT NULL"), "product_name", first="min(product_id)")
-    roots = connected_components(lookup(named, firsts, "product_name"), "product_id", "first")
-    rooted = lookup(named.select("product_id").distinct(), roots.toDF("product_id", "root"), "product_id", how="left")
-    grouped = project(rooted, "product_id", group_id="coalesce(root, product_id)")
-    others = summarize(project(roots, group_id="root"), "group_id", others="count(*)")
-    sized = lookup(grouped, others, "group_id", how="left")
-    return project(sized, "product_id", "group_id", group_size="coalesce(others, 0) + 1")
+    names = materialize(clean_product(lines.select(*PRODUCT).distinct()).drop("category").distinct())
+    firsts = names.dropna(subset="product_name").groupBy("product_name").agg(F.min("product_id").alias("first"))
+    roots = connected_components(lookup(names, firsts, "product_name"), "product_id", "first")
+    others = roots.groupBy(F.col("root").alias("group_id")).count()
+    rooted = lookup(names.select("product_id").distinct(), roots.toDF("product_id", "root"), "product_id", how="left")
+    sized = lookup(rooted.withColumn("group_id", F.coalesce("root", "product_id")), others, "group_id", how="left")
+    return sized.select("product_id", "group_id", (or_zero("count") + 1).alias("group_size"))

@@ -1,49 +1,65 @@
 """What cleaning does to raw values."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.text import clean_text, is_filled
 from tillhouse.functions.values import read_count, read_flag, read_number, read_quantity
-from tillhouse.operators.frames import project, stack, summarize
 from tillhouse.operators.rows import RECORD
-from tillhouse.sources.tables import LINE_ITEMS, SALES
+from tillhouse.sources.tables import ID_COLUMNS, LINE_ITEMS, SALES
 from tillhouse.warehouse.cleaning import LINE_AMOUNTS, SALE_AMOUNTS, SALE_FLAGS
 
+Reader = Callable[[Column], Column]
+
 # The columns that loading turns into zero or false when it cannot read them, and how it reads each.
-_READERS: Mapping[str, Mapping[str, Callable[[str], str]]] = {
-    SALES: dict.fromkeys(SALE_AMOUNTS, read_number)
-    | {"number_of_items": read_count}
-    | dict.fromkeys(SALE_FLAGS, read_flag),
-    LINE_ITEMS: {"quantity": read_quantity} | dict.fromkeys(LINE_AMOUNTS, read_number),
+_READERS: dict[str, dict[str, Reader]] = {
+    SALES: {
+        **dict.fromkeys(SALE_AMOUNTS, read_number),
+        "number_of_items": read_count,
+        **dict.fromkeys(SALE_FLAGS, read_flag),
+    },
+    LINE_ITEMS: {"quantity": read_quantity, **dict.fromkeys(LINE_AMOUNTS, read_number)},
 }
 
-_FINDINGS = {"missing": 1, "unreadable": 2, "fractional": 3}
+_FINDINGS = ("missing", "unreadable", "fractional")
+
+
+def distinct_records(rows: DataFrame, source: str, *columns: Column | str) -> DataFrame:
+    """The id and given columns of every record once, also when its export was stored several times."""
+    return rows.select(ID_COLUMNS[source], *RECORD, *columns).distinct()
 
 
-def _finding(column: str, read: Callable[[str], str]) -> str:
-    fractional = f"{read_number(column)} % 1 <> 0" if read in (read_count, read_quantity) else "false"
-    return f"""CASE WHEN NOT {is_filled(column)} THEN {_FINDINGS["missing"]}
-                    WHEN {read(column)} IS NULL THEN {_FINDINGS["unreadable"]}
-                    WHEN {fractional} THEN {_FINDINGS["fractional"]} END"""
+def _finding(text: Column, read: Reader) -> Column:
+    finding = F.when(~is_filled(text), "missing").when(read(text).isNull(), "unreadable")
+    if read in (read_count, read_quantity):
+        return finding.when(read_number(text) % 1 != 0, "fractional")
+    return finding
 
 
 def coercions(accepted: DataFrame, source: str) -> DataFrame:
     """Per number or flag column of a source, how many accepted records are missing, unreadable or not whole."""
+
+    def tally(column: str) -> Column:
+        counts = (F.count_if(F.col(column) == finding).alias(finding) for finding in _FINDINGS)
+        return F.struct(F.lit(column).alias("column_name"), F.count("*").alias("records"), *counts)
+
     readers = _READERS[source]
-    findings = project(accepted, *RECORD, **{name: _finding(name, read) for name, read in readers.items()}).distinct()
-    counts = {f"{name}_{kind}": f"count_if({name} = {code})" for name in readers for kind, code in _FINDINGS.items()}
-    cases = [
-        {"column_name": repr(name), "records": "records"} | {kind: f"{name}_{kind}" for kind in _FINDINGS}
-        for name in readers
-    ]
-    return stack(summarize(findings, records="count(*)", **counts), f"'{source}' AS source", cases=cases)
+    findings = [_finding(F.col(column), read).alias(column) for column, read in readers.items()]
+    return (
+        distinct_records(accepted, source, *findings)
+        .agg(F.array(*map(tally, readers)).alias("tallies"))
+        .select(F.lit(source).alias("source"), F.inline("tallies"))
+    )
 
 
-def spellings(raw: DataFrame, *fields: str) -> DataFrame:
+def spellings(raw: DataFrame, source: str, *fields: str) -> DataFrame:
     """Every raw spelling in the given columns, with its cleaned form and its number of records."""
-    records = raw.select(*RECORD, *fields).distinct()
-    values = stack(records, cases=[{"field": repr(name), "raw_value": name} for name in fields])
-    counted = summarize(values.where("raw_value IS NOT NULL"), "field", "raw_value", records="count(*)")
-    return project(counted, "field", "raw_value", clean_value=clean_text("raw_value"), records="records")
+    return (
+        distinct_records(raw, source, *fields)
+        .unpivot([], list(fields), "field", "raw_value")
+        .where(F.col("raw_value").isNotNull())
+        .groupBy("field", "raw_value")
+        .agg(clean_text(F.col("raw_value")).alias("clean_value"), F.count("*").alias("records"))
+    )

@@ -1,86 +1,85 @@
 """When, how and with whom customers check out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions import keys
-from tillhouse.functions.measures import DISCOUNTS, NET_SALES, REFUNDS, TICKETS, VOIDS
+from tillhouse.functions import keys, measures
 from tillhouse.functions.times import weekday_name
-from tillhouse.operators.frames import derive, project, summarize
-from tillhouse.operators.ordering import over
+from tillhouse.functions.values import or_zero
+from tillhouse.operators.frames import named
+from tillhouse.operators.joins import lookup
+from tillhouse.storage.scratch import materialize
 
-THROUGHPUT = {"tickets": TICKETS, "voids": VOIDS, "discounts": DISCOUNTS}
+THROUGHPUT = ("tickets", "voids", "discounts")
 
 HOURS_PER_WEEK = 7 * 24
 
 
 def in_stores(sales: DataFrame) -> DataFrame:
     """The sales whose store is known."""
-    return sales.where("location_name IS NOT NULL")
+    return sales.where(F.col("location_name").isNotNull())
 
 
 def tickets_by_order_type(sales: DataFrame) -> DataFrame:
     """Tickets per known order type."""
-    return summarize(sales.where("order_type IS NOT NULL"), "order_type", tickets=TICKETS)
+    return sales.where(F.col("order_type").isNotNull()).groupBy("order_type").agg(measures.tickets())
 
 
 def mix(sales: DataFrame, label: str, *by: str) -> DataFrame:
     """Tickets, net sales and share of the group's tickets per value of a label. A missing one is ``Unknown``."""
-    labelled = derive(sales, **{label: f"coalesce({label}, 'Unknown')"})
-    counted = summarize(labelled, *by, label, tickets=TICKETS, net_sales=NET_SALES)
-    return derive(counted, ticket_share=f"tickets / sum(tickets) {over(by)}")
+    counted = sales.fillna({label: "Unknown"}).groupBy(*by, label).agg(measures.tickets(), measures.net_sales())
+    return counted.withColumn("ticket_share", F.col("tickets") / F.sum("tickets").over(Window.partitionBy(*by)))
 
 
 def throughput(sales: DataFrame, *by: str) -> DataFrame:
     """Tickets, voided tickets and discounted tickets per group."""
-    return summarize(sales, *by, **THROUGHPUT)
+    return sales.groupBy(*by).agg(measures.tickets(), measures.voids(), measures.discounts())
 
 
 def hourly_counts(sales: DataFrame) -> DataFrame:
     """:func:`throughput` per local hour, with one row for each ``metric``."""
-    return throughput(sales, "hour").unpivot("hour", list(THROUGHPUT), "metric", "count")
+    return throughput(sales, "hour").unpivot("hour", THROUGHPUT, "metric", "count")
+
+
+def store_hours(sales: DataFrame) -> DataFrame:
+    """:func:`throughput` per known store, local date and hour."""
+    return throughput(in_stores(sales), "location_name", "date", "hour")
 
 
 def weekly_heatmap(sales: DataFrame) -> DataFrame:
     """:func:`throughput` of every store for all hours of the week, empty ones included."""
-    slots = throughput(derive(in_stores(sales), slot="weekday(date) * 24 + hour"), "location_name", "slot")
-    stores = summarize(
-        slots,
-        "location_name",
-        week=f"map_from_entries(collect_list((slot, ({', '.join(THROUGHPUT)}))))",
-        store_tickets="sum(tickets)",
-    )
-    return project(
-        derive(stores, slot=f"explode(sequence(0, {HOURS_PER_WEEK - 1}))"),
-        "location_name",
-        day_of_week=weekday_name("int(slot / 24)"),
-        hour="slot % 24",
-        **{name: f"coalesce(week[slot].{name}, 0)" for name in THROUGHPUT},
-        void_rate="week[slot].voids / week[slot].tickets",
-        ticket_share="coalesce(week[slot].tickets, 0) / store_tickets",
+    slotted = in_stores(sales).withColumn("slot", F.weekday("date") * 24 + F.col("hour"))
+    week = F.map_from_entries(F.collect_list(F.struct("slot", F.struct(*THROUGHPUT))))
+    slot = F.col("slot")
+    cell = F.col("week")[slot]
+    return (
+        throughput(slotted, "location_name", "slot")
+        .groupBy("location_name")
+        .agg(week.alias("week"), F.sum("tickets").alias("store_tickets"))
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
+        .select(
+            "location_name",
+            weekday_name((slot / 24).cast("int")).alias("day_of_week"),
+            (slot % 24).alias("hour"),
+            *(or_zero(cell[name]).alias(name) for name in THROUGHPUT),
+            (cell["voids"] / cell["tickets"]).alias("void_rate"),
+            (or_zero(cell["tickets"]) / F.col("store_tickets")).alias("ticket_share"),
+        )
     )
 
 
 def cashier_scorecard(sales: DataFrame) -> DataFrame:
     """Each cashier's figures at each store beside the store's own rates. Cashiers go by their pseudonym."""
-    cashiers = summarize(
-        derive(in_stores(sales), staff_key=keys.staff_key("staff_id")),
-        "location_name",
-        "staff_key",
-        **THROUGHPUT,
-        refunds=REFUNDS,
-        net_sales=NET_SALES,
+    cashiers = materialize(
+        in_stores(sales)
+        .groupBy("location_name", keys.staff_key(F.col("staff_id")).alias("staff_key"))
+        .agg(measures.tickets(), measures.net_sales(), measures.voids(), measures.refunds(), measures.discounts())
     )
-    store = over(["location_name"])
-    return project(
-        cashiers,
-        "location_name",
-        "staff_key",
-        "tickets",
-        "net_sales",
-        aov="net_sales / tickets",
-        void_rate="voids / tickets",
-        refund_rate="refunds / tickets",
-        discounted_share="discounts / tickets",
-        store_void_rate=f"sum(voids) {store} / sum(tickets) {store}",
-        store_refund_rate=f"sum(refunds) {store} / sum(tickets) {store}",
+    per_ticket = {"aov": "net_sales", "void_rate": "voids", "refund_rate": "refunds", "discounted_share": "discounts"}
+    own = {rate: F.col(amount) / F.col("tickets") for rate, amount in per_ticket.items()}
+    stores = cashiers.groupBy("location_name").agg(
+        (F.sum("voids") / F.sum("tickets")).alias("store_void_rate"),
+        (F.sum("refunds") / F.sum("tickets")).alias("store_refund_rate"),
     )
+    cards = cashiers.select("location_name", "staff_key", "tickets", "net_sales", *named(own))
+    return lookup(cards, stores, "location_name")

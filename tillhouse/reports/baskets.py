@@ -4,11 +4,11 @@ import math
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import project, summarize
+from tillhouse.operators.frames import no_rows
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.pairs import frequent_pairs
-from tillhouse.reports.products import sold_lines
+from tillhouse.operators.pairs import frequent_items, frequent_pairs
 from tillhouse.storage.scratch import materialize
 
 # Pairs and sets must share this many baskets. Sets must also be in one of every so many baskets.
@@ -18,48 +18,44 @@ SET_RARITY = 1000
 _SETS_SCHEMA = "products STRING, set_size INT, baskets BIGINT, support DOUBLE"
 
 
-def _members(lines: DataFrame, sales: DataFrame) -> tuple[DataFrame, int]:
-    """One stored row per basket (``group``) and product (``item``), and the number of baskets."""
-    members = materialize(project(sold_lines(lines, sales), group="sale_id", item="product_id").distinct())
-    return members, members.select("group").distinct().count()
+def _members(sold: DataFrame) -> DataFrame:
+    """One stored row per basket (``group``) and product (``item``)."""
+    return materialize(sold.select(F.col("sale_id").alias("group"), F.col("product_id").alias("item")).distinct())
 
 
-def product_pairs(lines: DataFrame, sales: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
+def product_pairs(sold: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Pairs of products with their shared baskets and ``lift``: how much more often than chance they meet."""
-    members, baskets = _members(lines, sales)
-    return project(
-        frequent_pairs(members, min_baskets),
-        product_a="item_a",
-        product_b="item_b",
-        baskets="shared",
-        baskets_a="groups_a",
-        baskets_b="groups_b",
-        lift=f"shared * {baskets}D / (double(groups_a) * groups_b)",
-    )
+    members = _members(sold)
+    baskets = members.agg(F.count_distinct("group")).scalar().cast("double")
+    lift = F.col("shared") * baskets / (F.col("groups_a").cast("double") * F.col("groups_b"))
+    pairs = frequent_pairs(members, min_baskets).select("item_a", "item_b", "shared", "groups_a", "groups_b", lift)
+    return pairs.toDF("product_a", "product_b", "baskets", "baskets_a", "baskets_b", "lift")
 
 
-def product_sets(
-    lines: DataFrame, sales: DataFrame, min_baskets: int = MIN_BASKETS, rarity: int = SET_RARITY
-) -> DataFrame:
+def product_sets(sold: DataFrame, min_baskets: int = MIN_BASKETS, rarity: int = SET_RARITY) -> DataFrame:
     """All frequent sets of two or more products, mined with Spark's parallel FP-growth.
 
     Baskets are gathered only after rare products are gone. At most ``rarity`` times the mean basket
     size of products can be frequent, which bounds even the largest basket.
     """
-    members, baskets = _members(lines, sales)
+    members = _members(sold)
+    baskets = members.select("group").distinct().count()
     needed = max(min_baskets, math.ceil(baskets / rarity))
-    frequent = materialize(summarize(members, "item", baskets="count(*)").where(f"baskets >= {needed}"))
-    gathered = summarize(lookup(members, frequent, "item", how="left_semi"), "group", items="collect_list(item)")
-    candidates = materialize(gathered.where("size(items) > 1").select("items"))
+    candidates = materialize(
+        lookup(members, frequent_items(members, needed), "item", how="left_semi")
+        .groupBy("group")
+        .agg(F.collect_list("item").alias("items"))
+        .where(F.size("items") > 1)
+        .select("items")
+    )
     count = candidates.count()
     if count < needed:
-        return lines.sparkSession.createDataFrame([], _SETS_SCHEMA)
+        return no_rows(sold.sparkSession, _SETS_SCHEMA)
     # FP-growth rounds its threshold up, so half a basket of slack makes it exactly the needed count.
     model = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / count).fit(candidates)
-    return project(
-        model.freqItemsets.where("size(items) > 1"),
-        products="array_join(sort_array(items), '|')",
-        set_size="size(items)",
-        baskets="freq",
-        support=f"freq / {baskets}",
+    return model.freqItemsets.where(F.size("items") > 1).select(
+        F.array_join(F.sort_array("items"), "|").alias("products"),
+        F.size("items").alias("set_size"),
+        F.col("freq").alias("baskets"),
+        (F.col("freq") / baskets).alias("support"),
     )

@@ -2,60 +2,76 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents, cents_sum, exact_sum, exceeds_one_cent
+from tillhouse.functions.measures import unless_voided
+from tillhouse.functions.money import cents, cents_sum, exceeds_one_cent
 from tillhouse.functions.times import month_start
-from tillhouse.operators.frames import derive, project, stack, summarize
 from tillhouse.warehouse.cleaning import TAX_PARTS
 
-_GAP = "(subtotal - discount_amount + tax_amount - abs(total))"
-
-# Each kind of issue: when a ticket has it, and the amount in question.
-ISSUES = {
-    "negative_total": ("total < 0 AND NOT refunded", "total"),
-    "tax_math": (exceeds_one_cent(_GAP), cents(_GAP)),
-    "orphan_refund": ("refunded AND has_lines IS NULL", "total"),
-}
+# The two customer classes that the regulator asks about.
+ADULT_USE = "Adult-Use"
+MEDICAL = "Medical"
 
 _TAXES = ("tax_amount", *TAX_PARTS)
 
 
+def _issue_amounts() -> dict[str, Column]:
+    """For each kind of issue, the amount in question, or null if the ticket does not have it."""
+    total, refunded = F.col("total"), F.col("refunded")
+    gap = F.col("subtotal") - F.col("discount_amount") + F.col("tax_amount") - F.abs(total)
+    return {
+        "negative_total": F.when((total < 0) & ~refunded, total),
+        "tax_math": F.when(exceeds_one_cent(gap), cents(gap)),
+        "orphan_refund": F.when(refunded & F.col("has_lines").isNull(), total),
+    }
+
+
 def _with_has_lines(sales: DataFrame, lines: DataFrame) -> DataFrame:
-    return sales.join(project(lines.select("sale_id").distinct(), "sale_id", has_lines="true"), "sale_id", "left")
+    return sales.join(lines.select("sale_id").distinct().withColumn("has_lines", F.lit(True)), "sale_id", "left")
 
 
 def issues(sales: DataFrame, lines: DataFrame, sale_columns: Sequence[str] = ("location_name", "date")) -> DataFrame:
     """One row per ticket and issue, voided tickets included, with the given columns of the ticket."""
-    cases = [{"issue": repr(name), "amount": f"IF({test}, {amount}, NULL)"} for name, (test, amount) in ISSUES.items()]
-    checked = stack(_with_has_lines(sales, lines), "sale_id", *sale_columns, cases=cases)
-    return checked.where("amount IS NOT NULL").selectExpr("issue", "sale_id", *sale_columns, "amount")
+    amounts = _issue_amounts()
+    by_issue = F.map_from_arrays(F.lit(list(amounts)), F.array(*amounts.values()))
+    return (
+        _with_has_lines(sales, lines)
+        .select("sale_id", *sale_columns, F.explode(by_issue).alias("issue", "amount"))
+        .where(F.col("amount").isNotNull())
+        .select("issue", "sale_id", *sale_columns, "amount")
+    )
 
 
 def daily_taxes(sales: DataFrame) -> DataFrame:
     """Taxes per store and day without voided tickets, with the parts that were refunded or never broken down."""
-    return summarize(
-        sales.where("NOT voided"),
-        "location_name",
-        "date",
-        **{name: cents_sum(name) for name in _TAXES},
-        refunded_tax=cents_sum("tax_amount", where="refunded"),
-        unallocated_tax=cents(" - ".join(map(exact_sum, _TAXES))),
+    tax = F.col("tax_amount")
+    return (
+        sales.where(~F.col("voided"))
+        .groupBy("location_name", "date")
+        .agg(
+            *(cents_sum(name).alias(name) for name in _TAXES),
+            cents_sum(F.when(F.col("refunded"), tax)).alias("refunded_tax"),
+            cents_sum(tax - sum(map(F.col, TAX_PARTS))).alias("unallocated_tax"),
+        )
     )
 
 
 def monthly_summary(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """Tickets by customer class, taxes and counts of issues per store and local month."""
-    counts = {name: f"count_if({test})" for name, (test, _) in ISSUES.items()}
-    return summarize(
-        derive(_with_has_lines(sales, lines), month=month_start("date")),
-        "location_name",
-        "month",
-        adult_use_tickets="count_if(customer_type = 'Adult-Use')",
-        medical_tickets="count_if(customer_type = 'Medical')",
-        other_tickets="count(*) - count_if(customer_type IN ('Adult-Use', 'Medical'))",
-        **{name: cents_sum(name, where="NOT voided") for name in _TAXES},
-        negative_totals=counts["negative_total"],
-        tax_math_issues=counts["tax_math"],
-        orphan_refunds=counts["orphan_refund"],
+    amounts = _issue_amounts()
+    adult_use, medical = (F.count_if(F.col("customer_type") == name) for name in (ADULT_USE, MEDICAL))
+    return (
+        _with_has_lines(sales, lines)
+        .groupBy("location_name", month_start("date").alias("month"))
+        .agg(
+            adult_use.alias("adult_use_tickets"),
+            medical.alias("medical_tickets"),
+            (F.count("*") - adult_use - medical).alias("other_tickets"),
+            *(cents_sum(unless_voided(name)).alias(name) for name in _TAXES),
+            F.count(amounts["negative_total"]).alias("negative_totals"),
+            F.count(amounts["tax_math"]).alias("tax_math_issues"),
+            F.count(amounts["orphan_refund"]).alias("orphan_refunds"),
+        )
     )

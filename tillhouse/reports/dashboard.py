@@ -1,50 +1,51 @@
 """All panels of the manager's screen, from one state of the warehouse."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import stack, union_all
+from tillhouse.operators.frames import union_all
 from tillhouse.reports import activity, exceptions, kpis, products
 from tillhouse.reports.selection import DEFAULT_DAYS, Selection, default_selection
 from tillhouse.session import run_together
 from tillhouse.storage.scratch import Stage
-from tillhouse.storage.tables import Snapshot, Table, TableSet
+from tillhouse.storage.tables import Table, TableSet
 from tillhouse.warehouse import views
 
-PANELS = Table("dashboard_panels", "panel STRING, item STRING, metric STRING, value DOUBLE", ("panel", "item", "metric"))
+PANELS = Table(
+    "dashboard_panels", "panel STRING, item STRING, metric STRING, value DOUBLE", key=("panel", "item", "metric")
+)
 
 
-def _panel(name: str, rows: DataFrame, item: str, metrics: Sequence[str]) -> DataFrame:
-    cases = [{"metric": repr(metric), "value": f"double({metric})"} for metric in metrics]
-    return stack(rows, f"'{name}' AS panel", f"string({item}) AS item", cases=cases)
+def _panel(name: str, report: DataFrame, item: Sequence[str]) -> DataFrame:
+    """A report in long form. The ``item`` columns name a row, and every other column is a metric."""
+    label = F.concat_ws("|", *(F.col(column).cast("string") for column in item)) if item else F.lit("all")
+    metrics = [F.col(column).cast("double").alias(column) for column in report.columns if column not in item]
+    return report.unpivot([F.lit(name).alias("panel"), label.alias("item")], metrics, "metric", "value")
 
 
-def _panels(snapshot: Snapshot, selection: Selection, stage: Stage) -> DataFrame:
-    read = views.within(snapshot.read, *selection.dates, days_before=DEFAULT_DAYS) if selection.dates else snapshot.read
+def _panels(read: views.Reader, selection: Selection, stage: Stage) -> DataFrame:
+    if selection.dates:
+        read = views.within(read, *selection.dates, days_before=DEFAULT_DAYS)
     all_sales = views.sales_view(read)
-    chosen_sales, chosen_items = selection.apply(all_sales, views.labelled_lines(read))
-    sales, items, earlier = run_together(
-        snapshot.spark,
-        [
-            lambda: stage(chosen_sales),
-            lambda: stage(chosen_items.select("sale_id", *products.LABEL, "total", "quantity")),
-            lambda: stage(kpis.net_cells(kpis.week_before(all_sales, selection))),
-        ],
-    )
+    sales, items = selection.apply(all_sales, views.items_view(read))
+    needed = [
+        sales.select("sale_id", "date", "hour", *kpis.LIKE_FOR_LIKE, *kpis.TICKET_VALUES),
+        items.select("sale_id", "voided", "total", "quantity", *products.LABEL),
+        kpis.net_cells(selection.week_before(all_sales)),
+    ]
+    sales, items, earlier = run_together(sales.sparkSession, [partial(stage, rows) for rows in needed])
     cells = stage(kpis.sums(kpis.with_units(sales, items), *kpis.LIKE_FOR_LIKE))
-    days = exceptions.chain_exceptions(sales.where("date IS NOT NULL"))
-    hours = activity.throughput(sales.where("hour IS NOT NULL"), "hour")
-    movers = products.movers(products.label_totals(products.sold_lines(items, sales)))
+    dated = sales.where(F.col("date").isNotNull())
     return union_all(
         [
-            _panel("kpi", kpis.headline(cells, earlier), "'all'", list(kpis.FIGURES)),
-            _panel("tender_mix", activity.tickets_by_order_type(sales), "order_type", ["tickets"]),
-            _panel("exceptions", days, "date", days.drop("date").columns),
-            _panel("hourly", hours, "hour", list(activity.THROUGHPUT)),
-            _panel("movers", movers, "concat_ws('|', rank, product_name, category)", ["net_sales", "quantity"]),
+            _panel("kpi", kpis.headline(cells, earlier), item=[]),
+            _panel("tender_mix", activity.tickets_by_order_type(sales), item=["order_type"]),
+            _panel("exceptions", exceptions.chain_exceptions(dated), item=["date"]),
+            _panel("hourly", activity.throughput(dated, "hour"), item=["hour"]),
+            _panel("movers", products.movers(items.where(~F.col("voided"))), item=["rank", *products.LABEL]),
         ]
     )
 
@@ -55,7 +56,8 @@ def refresh(warehouse: TableSet, display: TableSet, selection: Selection | None
     Only the months of the sales fact that the selection touches are read. A missing or empty
     warehouse gives no rows.
     """
-    snapshot = warehouse.snapshot()
-    selection = selection or default_selection(views.sales_view(snapshot.read))
+    read = cache(warehouse.snapshot().read)
+    selection = selection or default_selection(views.sales_view(read))
     with display.transaction() as transaction:
-        return transaction.overwrite(PANELS, _panels(snapshot, selection, transaction.stage))
+        transaction.overwrite(PANELS, _panels(read, selection, transaction.stage))
+    return transaction.read(PANELS)

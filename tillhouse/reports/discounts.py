@@ -1,64 +1,60 @@
 """What discounts and promotions cost, and where they go."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import DISCOUNTED, TICKETS
+from tillhouse.functions import measures
 from tillhouse.functions.money import cents_sum
 from tillhouse.functions.times import week_start
 from tillhouse.functions.values import ratio
-from tillhouse.operators.frames import derive, project, stack, summarize
 from tillhouse.operators.ordering import top
 from tillhouse.reports.products import TOP_COUNT, sold_lines
 
-_SIDES = {"With Promo": DISCOUNTED, "Without Promo": f"NOT {DISCOUNTED}"}
-
 
 def promo_split(sales: DataFrame) -> DataFrame:
     """Tickets, net sales and order value with and without a discount: two rows, or none without sales."""
-    sums = {}
-    for side, condition in enumerate(_SIDES.values()):
-        sums[f"tickets_{side}"] = f"count_if({condition})"
-        sums[f"net_{side}"] = cents_sum("total", where=f"NOT voided AND {condition}")
-    cases = [
-        {"promo": repr(name), "tickets": f"tickets_{side}", "net_sales": f"net_{side}"}
-        for side, name in enumerate(_SIDES)
-    ]
-    sides = stack(summarize(sales, **sums, tickets=TICKETS).where("tickets > 0"), cases=cases)
-    return derive(sides, aov=ratio("net_sales", "tickets"))
+
+    def side(name: str, belongs: Column) -> Column:
+        net_sales = cents_sum(F.when(belongs, measures.unless_voided("total")))
+        return F.struct(F.lit(name).alias("promo"), F.count_if(belongs).alias("tickets"), net_sales.alias("net_sales"))
+
+    sides = F.array(side("With Promo", measures.is_discounted()), side("Without Promo", ~measures.is_discounted()))
+    return (
+        sales.agg(sides.alias("sides"), measures.tickets())
+        .where(F.col("tickets") > 0)
+        .select(F.inline("sides"))
+        .withColumn("aov", ratio("net_sales", "tickets"))
+    )
 
 
 def costliest_promotions(sales: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The promotion codes that gave away the most on tickets that were not voided."""
-    promotions = summarize(
-        sales.where("NOT voided AND promo_code IS NOT NULL"),
-        "promo_code",
-        total_discount=cents_sum("discount_amount"),
-        redemptions=TICKETS,
-        net_sales=cents_sum("total"),
-        subtotal=cents_sum("subtotal"),
-    )
-    return project(
-        top(promotions, "total_discount DESC, promo_code", count),
-        "rank",
-        "promo_code",
-        "total_discount",
-        "redemptions",
-        "net_sales",
-        discount_rate=ratio("total_discount", "subtotal"),
+    discount = cents_sum("discount_amount")
+    promotions = (
+        sales.where(~F.col("voided") & F.col("promo_code").isNotNull())
+        .groupBy("promo_code")
+        .agg(
+            discount.alias("total_discount"),
+            F.count("*").alias("redemptions"),
+            cents_sum("total").alias("net_sales"),
+            ratio(discount, cents_sum("subtotal")).alias("discount_rate"),
+        )
     )
+    return top(promotions, [F.desc("total_discount"), "promo_code"], count).select("rank", *promotions.columns)
 
 
 def weekly_category_discounts(items: DataFrame, sales: DataFrame) -> DataFrame:
     """Lines, tickets, gross sales and discount per local week and known category."""
-    weekly = derive(sales, week_start=week_start("date"))
-    totals = summarize(
-        sold_lines(items.where("category IS NOT NULL"), weekly, "week_start"),
-        "week_start",
-        "category",
-        line_count="count(*)",
-        discounted_lines="count_if(discount > 0)",
-        tickets="count(DISTINCT sale_id)",
-        gross_sales=cents_sum("total"),
-        discount=cents_sum("discount"),
+    weekly = sales.withColumn("week_start", week_start("date"))
+    return (
+        sold_lines(items.where(F.col("category").isNotNull()), weekly, "week_start")
+        .groupBy("week_start", "category")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("discount") > 0).alias("discounted_lines"),
+            F.count_distinct("sale_id").alias("tickets"),
+            cents_sum("total").alias("gross_sales"),
+            cents_sum("discount").alias("discount"),
+        )
+        .withColumn("discount_rate", ratio("discount", "gross_sales"))
     )
-    return derive(totals, discount_rate=ratio("discount", "gross_sales"))

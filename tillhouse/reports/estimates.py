@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import week_start
-from tillhouse.operators.frames import derive, project, summarize, with_totals
+from tillhouse.operators.frames import with_totals
 from tillhouse.reports.activity import in_stores
 from tillhouse.storage.scratch import materialize
 
@@ -18,12 +18,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 HEAVY_PERCENT = 1
 
 
-def _sketch(value: str) -> str:
-    return f"hll_sketch_agg({value}, {SKETCH_BITS})"
-
-
-def _estimate(sketches: str, name: str) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketches)).alias(name)
+def _estimate(sketches: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches)).alias(f"approx_{sketches}")
 
 
 def weekly_ticket_counts(records: DataFrame) -> DataFrame:
@@ -31,32 +27,41 @@ def weekly_ticket_counts(records: DataFrame) -> DataFrame:
 
     Repeats add nothing to a sketch, so this takes sale records as they are and never shuffles an id.
     """
-    by = ("location_name", "week_start")
-    sketches = summarize(derive(in_stores(records), week_start=week_start("date")), *by, ids=_sketch("sale_id"))
-    return sketches.cube(*by).agg(_estimate("ids", "approx_tickets"))
+    return (
+        in_stores(records)
+        .groupBy("location_name", week_start("date").alias("week_start"))
+        .agg(F.hll_sketch_agg("sale_id", SKETCH_BITS).alias("tickets"))
+        .cube("location_name", "week_start")
+        .agg(_estimate("tickets"))
+    )
 
 
 def category_reach(records: DataFrame) -> DataFrame:
     """Distinct tickets and products per category of line records, and the share of all tickets that it reaches."""
     # A sketch passes over the empty text, which is a product here, so products are hashed first.
-    sketches = summarize(records, "category", tickets=_sketch("sale_id"), products=_sketch("xxhash64(product_id)"))
-    counts = sketches.rollup("category").agg(
-        _estimate("tickets", "approx_tickets"), _estimate("products", "approx_products"), F.grouping_id().alias("level")
+    sketches = records.groupBy("category").agg(
+        F.hll_sketch_agg("sale_id", SKETCH_BITS).alias("tickets"),
+        F.hll_sketch_agg(F.xxhash64("product_id"), SKETCH_BITS).alias("products"),
+    )
+    counts = sketches.rollup("category").agg(_estimate("tickets"), _estimate("products"), F.grouping_id().alias("level"))
+    all_tickets = F.max(F.when(F.col("level") == 1, F.col("approx_tickets")))
+    reach = F.try_divide(F.least("approx_tickets", "all_tickets"), "all_tickets")
+    return (
+        with_totals(materialize(counts), all_tickets=all_tickets)
+        .where(F.col("category").isNotNull())
+        .select("category", "approx_tickets", "approx_products", reach.alias("reach"))
     )
-    compared = with_totals(materialize(counts), all_tickets="max(IF(level = 1, approx_tickets, NULL))")
-    reach = "try_divide(least(approx_tickets, all_tickets), all_tickets)"
-    return project(compared.where("category IS NOT NULL"), "category", "approx_tickets", "approx_products", reach=reach)
 
 
 def ticket_quantiles(sales: DataFrame) -> DataFrame:
     """:data:`QUANTILES` of the totals of completed tickets, per store and, under a null store, for the chain."""
-    completed = in_stores(sales).where("NOT voided AND NOT refunded")
-    summaries = completed.rollup("location_name").agg(
-        F.count("*").alias("sale_count"),
-        F.percentile_approx("total", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("totals"),
+    quantiles = F.percentile_approx("total", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
+        in_stores(sales)
+        .where(~F.col("voided") & ~F.col("refunded"))
+        .rollup("location_name")
+        .agg(F.count("*").alias("sale_count"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
     )
-    quantiles = {name: f"totals[{index}]" for index, name in enumerate(QUANTILES)}
-    return project(summaries, "location_name", "sale_count", **quantiles)
 
 
 def heavy_products(lines: DataFrame, percent: float = HEAVY_PERCENT) -> DataFrame:
@@ -65,5 +70,6 @@ def heavy_products(lines: DataFrame, percent: float = HEAVY_PERCENT) -> DataFram
     Counters per product combine before the shuffle and cost little beside finding the current lines,
     so a sketch would save nothing here and the counts are exact.
     """
-    counts = materialize(summarize(lines, "product_id", approx_lines="count(*)"))
-    return with_totals(counts, total_lines="sum(approx_lines)").where(f"100 * approx_lines >= {percent} * total_lines")
+    counts = materialize(lines.groupBy("product_id").agg(F.count("*").alias("approx_lines")))
+    compared = with_totals(counts, total_lines=F.sum("approx_lines"))
+    return compared.where(100 * F.col("approx_lines") >= percent * F.col("total_lines"))

@@ -4,11 +4,11 @@ Sales are first reduced to one row per day. Every window here runs over those ro
 bounded by the calendar and not by the volume of trade.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import REFUNDS, TICKETS, VOIDS
-from tillhouse.operators.frames import derive, project, stack, summarize
-from tillhouse.operators.ordering import over
+from tillhouse.functions import measures
+from tillhouse.operators.frames import named
 from tillhouse.reports.activity import in_stores
 
 METRICS = ("void", "refund")
@@ -28,14 +28,14 @@ COUNT_TOLERANCE = 1e-9
 _SERIES = ("location_name", "metric")
 
 
-def is_spike(rate: str, median: str, multiplier: float | str = SPIKE_MULTIPLIER) -> str:
+def is_spike(rate: str, median: str, multiplier: Column | float = SPIKE_MULTIPLIER) -> Column:
     """True if the rate is strictly above the multiple of the median."""
-    return f"({rate} - {multiplier} * {median} >= {RATE_TOLERANCE})"
+    return F.col(rate) - multiplier * F.col(median) >= RATE_TOLERANCE
 
 
 def daily_counts(sales: DataFrame, *by: str) -> DataFrame:
     """Tickets, voids and refunds per group and local date."""
-    return summarize(sales, *by, "date", tickets=TICKETS, voids=VOIDS, refunds=REFUNDS)
+    return sales.groupBy(*by, "date").agg(measures.tickets(), measures.voids(), measures.refunds())
 
 
 def store_days(sales: DataFrame) -> DataFrame:
@@ -43,68 +43,89 @@ def store_days(sales: DataFrame) -> DataFrame:
     return daily_counts(in_stores(sales), "location_name")
 
 
-def flag_spikes(days: DataFrame, *by: str) -> DataFrame:
+def flag_spikes(days: DataFrame, *by: str, multiplier: float = SPIKE_MULTIPLIER) -> DataFrame:
     """Add each day's rates, whether they are spikes, and the medians over the days of its group."""
-    rates = derive(days, **{f"{metric}_rate": f"{metric}s / tickets" for metric in METRICS})
-    medians = {f"{metric}_median": f"median({metric}_rate) {over(by)}" for metric in METRICS}
-    spikes = {f"{metric}_spike": is_spike(f"{metric}_rate", f"{metric}_median") for metric in METRICS}
-    return project(derive(rates, **medians), *rates.columns, **spikes, **{name: name for name in medians})
+    group = Window.partitionBy(*by)
+    rates = {f"{metric}_rate": F.col(f"{metric}s") / F.col("tickets") for metric in METRICS}
+    medians = {f"{metric}_median": F.median(f"{metric}_rate").over(group) for metric in METRICS}
+    spikes = {f"{metric}_spike": is_spike(f"{metric}_rate", f"{metric}_median", multiplier) for metric in METRICS}
+    return days.withColumns(rates).withColumns(medians).select(*days.columns, *rates, *named(spikes), *medians)
 
 
-def chain_exceptions(sales: DataFrame) -> DataFrame:
+def chain_exceptions(sales: DataFrame, multiplier: float = SPIKE_MULTIPLIER) -> DataFrame:
     """Counts, rates and spike flags per date, over all stores together."""
-    return flag_spikes(daily_counts(sales)).drop(*(f"{metric}_median" for metric in METRICS))
+    return flag_spikes(daily_counts(sales), multiplier=multiplier).drop(*(f"{metric}_median" for metric in METRICS))
 
 
 def _by_metric(days: DataFrame) -> DataFrame:
-    cases = [{"metric": repr(metric), "flagged": f"{metric}s", "rate": f"{metric}s / tickets"} for metric in METRICS]
-    return stack(days, "location_name", "date", "tickets", cases=cases)
+    """One row per store day and ``metric``, with the number of ``flagged`` tickets and their ``rate``."""
+    counts = [F.col(f"{metric}s").alias(metric) for metric in METRICS]
+    stacked = days.unpivot(["location_name", "date", "tickets"], counts, "metric", "flagged")
+    return stacked.withColumn("rate", F.col("flagged") / F.col("tickets"))
 
 
 def spike_alerts(days: DataFrame) -> DataFrame:
     """One row per store day and metric that is a spike against all of the store's days."""
-    judged = derive(_by_metric(days), median_rate=f"median(rate) {over(_SERIES)}")
+    judged = _by_metric(days).withColumn("median_rate", F.median("rate").over(Window.partitionBy(*_SERIES)))
     return judged.where(is_spike("rate", "median_rate"))
 
 
 def trailing_alerts(days: DataFrame) -> DataFrame:
     """One row per store day and metric that is a spike against the preceding weeks alone."""
-    history = over(_SERIES, "unix_date(date)", f"RANGE BETWEEN {HISTORY_DAYS} PRECEDING AND 1 PRECEDING")
-    judged = project(
-        _by_metric(days),
+    history = Window.partitionBy(*_SERIES).orderBy(F.unix_date("date")).rangeBetween(-HISTORY_DAYS, -1)
+    judged = _by_metric(days).select(
         "location_name",
         "date",
         "metric",
         "rate",
-        median_rate=f"percentile(rate, 0.5) {history}",
-        history_days=f"int(count(*) {history})",
+        F.percentile("rate", 0.5).over(history).alias("median_rate"),
+        F.count("*").over(history).cast("int").alias("history_days"),
     )
-    return judged.where(f"history_days >= {MIN_HISTORY_DAYS} AND {is_spike('rate', 'median_rate')}")
+    return judged.where((F.col("history_days") >= MIN_HISTORY_DAYS) & is_spike("rate", "median_rate"))
 
 
-def _pooled_rate(days: str) -> str:
-    flagged, tickets = (f"aggregate({days}, 0L, (sum, day) -> sum + day.{name})" for name in ("flagged", "tickets"))
-    return f"({flagged} / {tickets})"
+def _pooled_rate(days: Column) -> Column:
+    def total(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0.0), lambda so_far, count: so_far + count)
+
+    return total(days["flagged"]) / total(days["tickets"])
+
+
+def _trimming(kept: Column, passes: Column, settled: Column) -> Column:
+    """How far trimming has got: the kept days, their rate, the passes that dropped any, and whether the last did not."""
+    return F.struct(*named({"kept": kept, "rate": _pooled_rate(kept), "passes": passes, "settled": settled}))
+
+
+def _trim(state: Column, _day: Column) -> Column:
+    def is_ordinary(day: Column) -> Column:
+        expected = day["tickets"] * state["rate"]
+        limit = expected + OUTLIER_DEVIATIONS * F.sqrt(expected * (1 - state["rate"]))
+        return day["flagged"] - limit <= COUNT_TOLERANCE
+
+    kept = F.filter(state["kept"], is_ordinary)
+    dropped_any = F.size(kept) < F.size(state["kept"])
+    trimmed = _trimming(kept, state["passes"] + dropped_any.cast("int"), ~dropped_any)
+    return F.when(state["settled"], state).otherwise(trimmed)
 
 
 def spike_free_baselines(days: DataFrame) -> DataFrame:
     """Each store's normal void and refund rate, found by setting outlying days aside until none is left.
 
-    A store's days are folded in one expression, so further trimming costs no further pass over the data.
+    Trimming can take no more passes than there are days, so it is a fold over a store's days, and costs
+    one shuffle however long it goes on.
     """
-    spread = f"{OUTLIER_DEVIATIONS} * sqrt(day.tickets * rate * (1 - rate))"
-    ordinary = f"day.flagged - (day.tickets * rate + {spread}) <= {COUNT_TOLERANCE}"
-    trimmed = f"transform(array({_pooled_rate('state.kept')}), rate -> filter(state.kept, day -> {ordinary}))"
-    shrank = "size(kept) < size(state.kept)"
-    step = f"transform({trimmed}, kept -> (kept AS kept, state.rounds + int({shrank}) AS rounds, {shrank} AS open))[0]"
-    start = "(history AS kept, 0 AS rounds, true AS open)"
-    series = summarize(_by_metric(days), *_SERIES, history="collect_list((tickets, flagged))")
-    return project(
-        derive(series, final=f"aggregate(history, {start}, (state, _) -> IF(state.open, {step}, state))"),
-        *_SERIES,
-        raw_rate=_pooled_rate("history"),
-        baseline_rate=_pooled_rate("final.kept"),
-        days="bigint(size(history))",
-        spike_days="bigint(size(history) - size(final.kept))",
-        rounds="final.rounds",
+    history, final = F.col("history"), F.col("final")
+    return (
+        _by_metric(days)
+        .groupBy(*_SERIES)
+        .agg(F.collect_list(F.struct("tickets", "flagged")).alias("history"))
+        .withColumn("final", F.aggregate(history, _trimming(history, F.lit(0), F.lit(False)), _trim))
+        .select(
+            *_SERIES,
+            _pooled_rate(history).alias("raw_rate"),
+            final["rate"].alias("baseline_rate"),
+            F.size(history).cast("bigint").alias("days"),
+            (F.size(history) - F.size(final["kept"])).cast("bigint").alias("spike_days"),
+            final["passes"].alias("rounds"),
+        )
     )

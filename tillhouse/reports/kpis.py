@@ -4,117 +4,122 @@ Tickets are read once and reduced to *cells*: sums per date, store, order type a
 selected period and the earlier one are both taken from those cells.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import DISCOUNTED, DISCOUNTS, REFUNDS, TICKETS, UNROUNDED_NET_SALES, VOIDS
+from tillhouse.functions import measures
 from tillhouse.functions.money import cents_sum, exact_sum
-from tillhouse.functions.values import percent_change, ratio
-from tillhouse.operators.frames import derive, project, summarize, union_all
+from tillhouse.functions.times import DAYPARTS
+from tillhouse.functions.values import or_zero, percent_change, ratio
+from tillhouse.operators.frames import named, union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.reports.selection import DEFAULT_DAYS, Selection, default_selection, sales_by_filter
+from tillhouse.reports import saved_filters
+from tillhouse.reports.selection import DEFAULT_DAYS, default_selection
+from tillhouse.session import run_together
 from tillhouse.storage.scratch import materialize
 
 # Last week's sales count only if their value in each of these columns also occurs among the selected sales.
 LIKE_FOR_LIKE = ("location_name", "order_type", "daypart")
 
-_COUNTS = {
-    "tickets": TICKETS,
-    "promo_tickets": DISCOUNTS,
-    "voids": VOIDS,
-    "refunds": REFUNDS,
-    "units": "coalesce(sum(units), 0)",
-    "stated_units": "sum(IF(voided, 0, number_of_items))",
-}
-_AMOUNTS = {
-    "net_sales": UNROUNDED_NET_SALES,
-    "promo_net": exact_sum("total", where=f"NOT voided AND {DISCOUNTED}"),
-    "plain_net": exact_sum("total", where=f"NOT voided AND NOT {DISCOUNTED}"),
-    "subtotal": exact_sum("subtotal"),
-    "discount_amount": exact_sum("discount_amount"),
-}
-
-# The headline figures in terms of those sums. Without units on lines, the tickets' own count stands in.
-FIGURES = {
-    "net_sales": "net_sales",
-    "net_prev": "net_prev",
-    "pct_change": percent_change("net_sales", "net_prev"),
-    "tickets": "tickets",
-    "aov": "net_sales / tickets",
-    "items_per_ticket": "IF(units = 0, stated_units, units) / tickets",
-    "discount_rate": ratio("discount_amount", "subtotal"),
-    "aov_promo": ratio("promo_net", "promo_tickets"),
-    "aov_no_promo": ratio("plain_net", "tickets - promo_tickets"),
-    "void_rate": "voids / tickets",
-    "refund_rate": "refunds / tickets",
-}
+# The columns of a ticket that the figures need, and the sums that a cell keeps.
+TICKET_VALUES = ("total", "subtotal", "discount_amount", "discount_rate", "number_of_items", "voided", "refunded")
+COUNTS = ("tickets", "discounts", "voids", "refunds", "stated_units", "units")
+AMOUNTS = ("net_sales", "promo_net", "plain_net", "subtotal", "discount_amount")
 
 
 def with_units(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``units``, the summed quantity of each ticket's lines."""
-    return sales.join(summarize(lines, "sale_id", units="sum(quantity)"), "sale_id", "left")
+    return sales.join(lines.groupBy("sale_id").agg(F.sum("quantity").alias("units")), "sale_id", "left")
 
 
 def sums(sales: DataFrame, *by: str) -> DataFrame:
-    """Per group of tickets with ``units``, the unrounded sums that :data:`FIGURES` are made of."""
-    return summarize(sales, *by, **_COUNTS, **_AMOUNTS)
-
-
-def rolled_up(cells: DataFrame, *by: str) -> DataFrame:
-    """Rows of :func:`sums` added up per group, with money rounded to cents."""
-    counts = {name: f"sum({name})" for name in _COUNTS}
-    return summarize(cells, *by, **counts, **{name: cents_sum(name) for name in _AMOUNTS})
+    """Per group of tickets with ``units``, the :data:`COUNTS` and the unrounded :data:`AMOUNTS`."""
+    net, discounted = measures.unless_voided("total"), measures.is_discounted()
+    return sales.groupBy(*by).agg(
+        measures.tickets(),
+        measures.discounts(),
+        measures.voids(),
+        measures.refunds(),
+        or_zero(F.sum(measures.unless_voided("number_of_items"))).alias("stated_units"),
+        or_zero(F.sum("units")).alias("units"),
+        exact_sum(net).alias("net_sales"),
+        exact_sum(F.when(discounted, net)).alias("promo_net"),
+        exact_sum(F.when(~discounted, net)).alias("plain_net"),
+        exact_sum("subtotal").alias("subtotal"),
+        exact_sum("discount_amount").alias("discount_amount"),
+    )
 
 
 def net_cells(sales: DataFrame) -> DataFrame:
     """Cells that hold only the unrounded net sales, which is all that an earlier period needs."""
-    return summarize(sales, "date", *LIKE_FOR_LIKE, net_sales=UNROUNDED_NET_SALES)
-
-
-def _with_net_prev(totals: DataFrame, selected: DataFrame, earlier: DataFrame, by: str) -> DataFrame:
-    """Add each group's ``net_prev``: the net sales of its earlier cells that are like its selected ones."""
+    return sales.groupBy("date", *LIKE_FOR_LIKE).agg(exact_sum(measures.unless_voided("total")).alias("net_sales"))
+
+
+def figures() -> dict[str, Column]:
+    """The headline figures from rounded sums and ``net_prev``. Without units on lines, the tickets' own count stands in."""
+    net_sales, tickets, units = F.col("net_sales"), F.col("tickets"), F.col("units")
+    return {
+        "net_sales": net_sales,
+        "net_prev": F.col("net_prev"),
+        "pct_change": percent_change(net_sales, F.col("net_prev")),
+        "tickets": tickets,
+        "aov": net_sales / tickets,
+        "items_per_ticket": F.when(units == 0, F.col("stated_units")).otherwise(units) / tickets,
+        "discount_rate": ratio("discount_amount", "subtotal"),
+        "aov_promo": ratio("promo_net", "discounts"),
+        "aov_no_promo": ratio("plain_net", tickets - F.col("discounts")),
+        "void_rate": F.col("voids") / tickets,
+        "refund_rate": F.col("refunds") / tickets,
+    }
+
+
+def _comparable(selected: DataFrame, earlier: DataFrame, by: str) -> DataFrame:
+    """The selected cells, and as ``net_prev`` the earlier cells that are like the selected ones of their group."""
     for column in LIKE_FOR_LIKE:
         if column != by:
             earlier = lookup(earlier, selected.select(by, column).distinct(), by, column, how="left_semi")
-    compared = lookup(totals, summarize(earlier, by, net_prev=cents_sum("net_sales")), by, how="left")
-    return derive(compared, net_prev="coalesce(net_prev, 0D)")
+    return union_all([selected, earlier.select(by, F.col("net_sales").alias("net_prev"))])
 
 
-def _figures(selected: DataFrame, earlier: DataFrame) -> DataFrame:
-    totals = _with_net_prev(rolled_up(selected, "filter_id"), selected, earlier, "filter_id")
-    return project(totals, "filter_id", **FIGURES)
-
-
-def week_before(rows: DataFrame, selection: Selection) -> DataFrame:
-    """The rows dated a week before the selected dates; none if the selection has no dates."""
-    if not selection.dates:
-        return rows.limit(0)
-    return rows.where(F.col("date").between(*(F.date_sub(F.lit(date), DEFAULT_DAYS) for date in selection.dates)))
+def _figures_per_filter(cells: DataFrame) -> DataFrame:
+    totals = cells.groupBy("filter_id").agg(
+        *(F.sum(name).alias(name) for name in COUNTS),
+        *(cents_sum(name).alias(name) for name in (*AMOUNTS, "net_prev")),
+    )
+    return totals.select("filter_id", *named(figures()))
 
 
 def headline(selected: DataFrame, earlier: DataFrame) -> DataFrame:
     """The figures of one selection from its cells and those of the week before. No row without selected sales."""
-    return _figures(derive(selected, filter_id="0"), derive(earlier, filter_id="0")).drop("filter_id")
+    selected, earlier = (cells.withColumn("filter_id", F.lit(0)) for cells in (selected, earlier))
+    return _figures_per_filter(_comparable(selected, earlier, "filter_id")).drop("filter_id")
 
 
 def default_headline(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """The figures of the dashboard's default selection."""
     cells = materialize(sums(with_units(sales, lines), "date", *LIKE_FOR_LIKE))
     selection = default_selection(cells)
-    return headline(selection.restrict(cells), week_before(cells, selection))
+    return headline(selection.restrict(cells), selection.week_before(cells))
 
 
 def headline_by_filter(sales: DataFrame, items: DataFrame, filters: DataFrame) -> DataFrame:
     """The figures of every saved filter that selects any sale."""
-    # A filter without id or conditions rides along, so the same pass also yields the cells of all history.
-    everything = filters.sparkSession.sql("SELECT bigint(NULL) AS filter_id")
-    matched = sales_by_filter(sales, items, union_all([filters, everything]))
-    cells = materialize(sums(matched, "filter_id", "start_date", "end_date", "date", *LIKE_FOR_LIKE))
-    selected = cells.where("filter_id IS NOT NULL")
-    history = cells.where("filter_id IS NULL").select("date", *LIKE_FOR_LIKE, "net_sales")
-    periods = selected.select("filter_id", "start_date", "end_date", "daypart").distinct()
-    a_week_later = f"date_add(date, {DEFAULT_DAYS}) BETWEEN start_date AND coalesce(end_date, start_date)"
-    return _figures(selected, lookup(history, periods, "daypart").where(a_week_later))
+    narrow = [
+        sales.select("sale_id", "date", "staff_id", *LIKE_FOR_LIKE, *TICKET_VALUES),
+        items.select("sale_id", "category", "quantity"),
+    ]
+    sales, items = run_together(sales.sparkSession, [partial(materialize, rows) for rows in narrow])
+
+    # Units come from the selected items, so they join the cells as rows of their own.
+    matched = saved_filters.sales_by_filter(sales, items, filters).withColumn("units", F.lit(0))
+    selected = materialize(sums(matched, "filter_id", "start_date", "end_date", *LIKE_FOR_LIKE))
+    units = saved_filters.items_by_filter(sales, items, filters).groupBy("filter_id").agg(F.sum("quantity").alias("units"))
+
+    periods = filters.select("filter_id", "start_date", "end_date", F.explode(F.lit(list(DAYPARTS))).alias("daypart"))
+    earlier = lookup(net_cells(sales), periods, "daypart").where(saved_filters.covers(F.date_add("date", DEFAULT_DAYS)))
+    return _figures_per_filter(union_all([_comparable(selected, earlier, "filter_id"), units]))
 
 
 def same_store_comparison(sales: DataFrame) -> DataFrame:
@@ -122,6 +127,9 @@ def same_store_comparison(sales: DataFrame) -> DataFrame:
     cells = materialize(net_cells(sales))
     week = default_selection(cells)
     selected = week.restrict(cells).dropna(subset=["location_name", "order_type"])
-    totals = summarize(selected, "location_name", net_sales=cents_sum("net_sales"))
-    compared = _with_net_prev(totals, selected, week_before(cells, week), "location_name")
-    return derive(compared, pct_change=FIGURES["pct_change"])
+    return (
+        _comparable(selected, week.week_before(cells), "location_name")
+        .groupBy("location_name")
+        .agg(cents_sum("net_sales").alias("net_sales"), cents_sum("net_prev").alias("net_prev"))
+        .withColumn("pct_change", percent_change(F.col("net_sales"), F.col("net_prev")))
+    )

@@ -8,10 +8,10 @@ ticket was refunded.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents_sum, exact_sum
 from tillhouse.functions.times import week_start
-from tillhouse.operators.frames import derive, project, summarize, with_totals
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import top, with_running_totals
 from tillhouse.reports.activity import in_stores
@@ -21,39 +21,44 @@ TOP_COUNT = 10
 PARETO_PERCENT = 80
 
 LABEL = ("product_name", "category")
-_IS_LABELLED = "product_name IS NOT NULL AND category IS NOT NULL"
 
 
 def sold_lines(lines: DataFrame, sales: DataFrame, *sale_columns: str, include_voided: bool = False) -> DataFrame:
     """The lines whose ticket exists and was not voided, with the given columns of that ticket."""
-    tickets = sales if include_voided else sales.where("NOT voided")
-    return lookup(lines, tickets.selectExpr("sale_id", *sale_columns), "sale_id")
+    tickets = sales if include_voided else sales.where(~F.col("voided"))
+    return lookup(lines, tickets.select("sale_id", *sale_columns), "sale_id")
 
 
-def product_totals(sold: DataFrame, *by: str) -> DataFrame:
-    """The unrounded ``total`` and the ``quantity`` per group and product."""
-    return summarize(sold, *by, "product_id", total=exact_sum("total"), quantity="sum(quantity)")
+def with_labels(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Give each row the latest name and category of its product."""
+    return lookup(rows.drop(*LABEL), products.select("product_id", *LABEL), "product_id")
 
 
-def with_labels(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the latest name and category of each row's product."""
-    return lookup(rows, products.selectExpr("product_id", *LABEL), "product_id")
+def product_totals(sold: DataFrame, products: DataFrame, *by: str) -> DataFrame:
+    """The unrounded ``total`` and the ``quantity`` per group and product, with the product's labels."""
+    totals = sold.groupBy(*by, "product_id").agg(exact_sum("total").alias("total"), F.sum("quantity").alias("quantity"))
+    return with_labels(totals, products)
 
 
-def label_totals(items: DataFrame, *by: str) -> DataFrame:
-    """Net sales and quantity per group, name and category. Items that lack either are left out."""
-    return summarize(items.where(_IS_LABELLED), *by, *LABEL, net_sales=cents_sum("total"), quantity="sum(quantity)")
+def _label_totals(items: DataFrame, by: Sequence[str]) -> DataFrame:
+    return (
+        items.dropna(subset=list(LABEL))
+        .groupBy(*by, *LABEL)
+        .agg(cents_sum("total").alias("net_sales"), F.sum("quantity").alias("quantity"))
+    )
 
 
-def movers(totals: DataFrame, by: Sequence[str] = (), count: int = TOP_COUNT, weakest: bool = False) -> DataFrame:
-    """The best, or the weakest, rows of :func:`label_totals` in each group. Ties go by name and category."""
-    order = f"net_sales {'ASC' if weakest else 'DESC'}, product_name, category"
-    return top(totals, order, count, by).selectExpr(*by, "rank", *LABEL, "net_sales", "quantity")
+def _leaders(totals: DataFrame, by: Sequence[str], count: int, weakest: bool = False) -> DataFrame:
+    by_sales = F.asc("net_sales") if weakest else F.desc("net_sales")
+    return top(totals, [by_sales, *LABEL], count, by).select(*by, "rank", *LABEL, "net_sales", "quantity")
 
 
-def chain_totals(lines: DataFrame, sales: DataFrame, products: DataFrame, include_voided: bool = False) -> DataFrame:
-    """:func:`label_totals` of everything that was sold."""
-    return label_totals(with_labels(product_totals(sold_lines(lines, sales, include_voided=include_voided)), products))
+def movers(items: DataFrame, by: Sequence[str] = (), count: int = TOP_COUNT, weakest: bool = False) -> DataFrame:
+    """The best, or the weakest, names and categories of each group by net sales. Ties go by name and category.
+
+    Takes sold items or their :func:`product_totals`. Those that lack a name or a category are left out.
+    """
+    return _leaders(_label_totals(items, by), by, count, weakest)
 
 
 def weekly_movers(lines: DataFrame, sales: DataFrame, products: DataFrame, count: int = TOP_COUNT) -> DataFrame:
@@ -62,36 +67,38 @@ def weekly_movers(lines: DataFrame, sales: DataFrame, products: DataFrame, count
     That rank is found by counting the products ahead of each leader, so no store's week is ever sorted whole.
     """
     by = ("location_name", "week_start")
-    sold = sold_lines(lines, derive(in_stores(sales), week_start=week_start("date")), *by)
-    totals = materialize(label_totals(with_labels(product_totals(sold, *by), products), *by))
-    leaders = materialize(movers(totals, by, count))
-
-    standing = "(-net_sales AS lead, product_name, category)"
-    earlier = project(totals, "location_name", *LABEL, week_start="date_add(week_start, 7)", standing=standing)
-    targets = project(lookup(earlier, leaders, *by, *LABEL), *by, "rank", target="standing")
-    places = summarize(lookup(earlier, targets, *by), *by, "rank", prev_rank="int(count_if(standing <= target))")
+    sold = sold_lines(lines, in_stores(sales).withColumn("week_start", week_start("date")), *by)
+    totals = materialize(_label_totals(product_totals(sold, products, *by), by))
+    leaders = materialize(_leaders(totals, by, count))
+
+    standing = F.struct((-F.col("net_sales")).alias("lead"), *LABEL)
+    earlier = totals.withColumn("week_start", F.date_add("week_start", 7)).select(*by, *LABEL, standing.alias("standing"))
+    targets = lookup(earlier, leaders, *by, *LABEL).select(*by, "rank", F.col("standing").alias("target"))
+    not_behind = F.count_if(F.col("standing") <= F.col("target")).cast("int")
+    places = lookup(earlier, targets, *by).groupBy(*by, "rank").agg(not_behind.alias("prev_rank"))
     return lookup(leaders, places, *by, "rank", how="left")
 
 
-def margin_movers(lines: DataFrame, sales: DataFrame, products: DataFrame, count: int = TOP_COUNT) -> DataFrame:
+def margin_movers(sold: DataFrame, products: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The products with the most margin dollars over their costed lines, and the share of lines that have a cost."""
-    per_product = summarize(
-        sold_lines(lines, sales),
-        "product_id",
-        total=exact_sum("total"),
-        margin=exact_sum("total - unit_cost * quantity"),
-        costed="count(unit_cost)",
-        lines="count(*)",
+    per_product = sold.groupBy("product_id").agg(
+        exact_sum("total").alias("total"),
+        exact_sum(F.col("total") - F.col("unit_cost") * F.col("quantity")).alias("margin"),
+        F.count("unit_cost").alias("costed"),
+        F.count("*").alias("lines"),
     )
-    totals = summarize(
-        with_labels(per_product, products).where(_IS_LABELLED),
-        *LABEL,
-        margin=cents_sum("margin"),
-        net_sales=cents_sum("total"),
-        cost_coverage="sum(costed) / sum(lines)",
+    totals = (
+        with_labels(per_product, products)
+        .dropna(subset=list(LABEL))
+        .groupBy(*LABEL)
+        .agg(
+            cents_sum("margin").alias("margin"),
+            cents_sum("total").alias("net_sales"),
+            (F.sum("costed") / F.sum("lines")).alias("cost_coverage"),
+        )
+        .where(F.col("cost_coverage") > 0)
     )
-    best = top(totals.where("cost_coverage > 0"), "margin DESC, product_name, category", count)
-    return best.selectExpr("rank", *totals.columns)
+    return top(totals, [F.desc("margin"), *LABEL], count).select("rank", *totals.columns)
 
 
 def pareto(totals: DataFrame, name: str) -> DataFrame:
@@ -100,25 +107,26 @@ def pareto(totals: DataFrame, name: str) -> DataFrame:
     The row that crosses the line is inside it. Unless the grand total is positive there are no shares.
     """
     # Whole cents add up without error, which decides a row that starts exactly on the line.
-    counted = with_totals(materialize(derive(totals, cents="rint(net_sales * 100)")), all_cents="sum(cents)")
-    ranked = with_running_totals(counted, f"net_sales DESC, {name}", rank="1", running_cents="cents")
-    return derive(
-        ranked,
-        share="IF(all_cents > 0, cents / all_cents, NULL)",
-        running_share="IF(all_cents > 0, running_cents / all_cents, NULL)",
-        in_top_80=f"all_cents > 0 AND 100 * (running_cents - cents) < {PARETO_PERCENT} * all_cents",
+    own, running, total = F.rint(F.col("net_sales") * 100), F.col("running_cents"), F.col("all_cents")
+    return with_running_totals(totals, [F.desc("net_sales"), name], count=F.lit(1), cents=own).withColumns(
+        {
+            "rank": F.col("running_count"),
+            "share": F.when(total > 0, own / total),
+            "running_share": F.when(total > 0, running / total),
+            "in_top_80": (total > 0) & (100 * (running - own) < PARETO_PERCENT * total),
+        }
     )
 
 
-def category_pareto(lines: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
-    """:func:`pareto` of the known categories."""
-    labelled = with_labels(product_totals(sold_lines(lines, sales)), products).where("category IS NOT NULL")
-    ranked = pareto(summarize(labelled, "category", net_sales=cents_sum("total")), "category")
-    return ranked.selectExpr("category", "int(rank) AS rank", "net_sales", "share", "running_share", "in_top_80")
+def category_pareto(items: DataFrame) -> DataFrame:
+    """:func:`pareto` of the known categories of sold items, or of their :func:`product_totals`."""
+    totals = items.where(F.col("category").isNotNull()).groupBy("category").agg(cents_sum("total").alias("net_sales"))
+    rank = F.col("rank").cast("int")
+    return pareto(totals, "category").select("category", rank, "net_sales", "share", "running_share", "in_top_80")
 
 
-def product_pareto(lines: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+def product_pareto(sold: DataFrame, products: DataFrame) -> DataFrame:
     """:func:`pareto` of the whole catalogue."""
-    totals = summarize(sold_lines(lines, sales), "product_id", net_sales=cents_sum("total"))
+    totals = sold.groupBy("product_id").agg(cents_sum("total").alias("net_sales"))
     ranked = pareto(with_labels(totals, products).drop("category"), "product_id")
-    return ranked.selectExpr("product_id", "product_name", "rank", "net_sales", "running_share", "in_top_80")
+    return ranked.select("product_id", "product_name", "rank", "net_sales", "running_share", "in_top_80")

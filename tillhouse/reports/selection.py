@@ -4,17 +4,13 @@ A category selects whole tickets: those with at least one item in it. Of such a
 those in the category are kept. A list without entries allows everything, even missing values.
 """
 
-from __future__ import annotations
-
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import DAYPARTS
-from tillhouse.operators.frames import derive, project, stack, summarize
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_running_totals
 
@@ -42,87 +38,56 @@ class Selection:
         """The first and last selected date, or None if dates are not restricted."""
         return (self.start_date, self.end_date or self.start_date) if self.start_date else None
 
-    def restrict(self, sales: DataFrame) -> DataFrame:
+    def restrict(self, rows: DataFrame) -> DataFrame:
         """Apply every condition but the categories. They are plain filters, which Spark pushes into its scans."""
         if self.dates:
-            sales = sales.where(F.col("date").between(*self.dates))
+            rows = rows.where(F.col("date").between(*self.dates))
         for name, column in TICKET_LISTS.items():
             if allowed := getattr(self, name):
-                sales = sales.where(F.col(column).isin(list(allowed)))
-        return sales.dropna(subset=list(self.known)) if self.known else sales
+                rows = rows.where(F.col(column).isin(list(allowed)))
+        for column in self.known:
+            rows = rows.where(F.col(column).isNotNull())
+        return rows
+
+    def week_before(self, rows: DataFrame) -> DataFrame:
+        """The rows dated a week before the selected dates; none if the selection has no dates."""
+        if not self.dates:
+            return rows.limit(0)
+        return rows.where(F.col("date").between(*(F.date_sub(F.lit(date), DEFAULT_DAYS) for date in self.dates)))
 
     def apply(self, sales: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The selected sales and their selected items. Categories are ignored while there are no items at all."""
+        """The selected rows of the sales view and of the item view. Categories are ignored while there are no items."""
         sales = self.restrict(sales)
-        tickets = sales.select("sale_id")
         if self.categories and not items.isEmpty():
             items = items.where(F.col("category").isin(list(self.categories)))
             sales = sales.join(items.select("sale_id").distinct(), "sale_id", "left_semi")
-        return sales, lookup(items, tickets, "sale_id", how="left_semi")
+        # An item shows its ticket's store, order type and time. Only the cashier needs the ticket itself.
+        items = replace(self, staff=(), known=(*self.known, "voided")).restrict(items)
+        return sales, lookup(items, sales.select("sale_id"), "sale_id", how="left_semi") if self.staff else items
 
 
-_SPAN = {
-    "min_date": "min(date)",
-    "max_date": "max(date)",
-    "start_date": f"greatest(min(date), date_sub(max(date), {DEFAULT_DAYS - 1}))",
-    "end_date": "max(date)",
-}
+def _span() -> list[Column]:
+    first, last = F.min("date"), F.max("date")
+    start = F.greatest(first, F.date_sub(last, DEFAULT_DAYS - 1))
+    return [first.alias("min_date"), last.alias("max_date"), start.alias("start_date"), last.alias("end_date")]
 
 
 def date_span(sales: DataFrame) -> DataFrame:
     """The first and last local date with sales, and the default range. No row without sales."""
-    return summarize(sales, **_SPAN).where("max_date IS NOT NULL")
+    return sales.agg(*_span()).where(F.col("max_date").isNotNull())
 
 
 def default_selection(sales: DataFrame) -> Selection:
     """What the dashboard opens with: the last seven days, with every store and order type there is ticked."""
     ticked = ("location_name", "order_type")
-    span = summarize(sales, **_SPAN, **{name: f"count({name})" for name in ticked}).first()
+    span = sales.agg(*_span(), *(F.count(name).alias(name) for name in ticked)).first()
     return Selection(span.start_date, span.end_date, known=tuple(name for name in ticked if span[name]))
 
 
 def options(sales: DataFrame, items: DataFrame) -> DataFrame:
     """The values to offer in each ``field`` of a selection, numbered in sort order."""
-    from_sales = stack(sales, cases=[{"field": repr(name), "value": name} for name in TICKET_LISTS.values()])
-    values = from_sales.union(project(items, field="'category'", value="category")).where("value IS NOT NULL")
-    return with_running_totals(values.distinct(), "value", by=["field"], position="1").drop("_range")
-
-
-def _by_daypart(filters: DataFrame) -> DataFrame:
-    """Saved filters with null for every list without entries, and one row for each daypart that they allow."""
-    lists = {name: f"IF(size({name}) > 0, {name}, NULL)" for name in (*TICKET_LISTS, "categories")}
-    allowed = f"array_distinct(coalesce(dayparts, array({', '.join(map(repr, DAYPARTS))})))"
-    return derive(derive(filters, **lists), allowed_daypart=f"explode({allowed})")
-
-
-def match_filters(rows: DataFrame, filters: DataFrame, categories: str) -> DataFrame:
-    """One row per row and saved filter that it meets, given the array of the row's ``categories``.
-
-    All filters are applied in one pass, by a hash join on the daypart.
-    """
-    conditions = [
-        "daypart = allowed_daypart",
-        "start_date IS NULL OR date >= start_date AND date <= coalesce(end_date, start_date)",
-        f"categories IS NULL OR arrays_overlap(categories, {categories})",
-        *(f"{name} IS NULL OR array_contains({name}, {column})" for name, column in TICKET_LISTS.items()),
-    ]
-    return rows.join(_by_daypart(filters), F.expr(" AND ".join(f"({condition})" for condition in conditions)))
-
-
-def sales_by_filter(sales: DataFrame, items: DataFrame, filters: DataFrame) -> DataFrame:
-    """One row per saved filter and ticket that it selects, with ``units``, the quantity of its selected items."""
-    # Categories that no filter names are lumped together, which bounds the list kept for each ticket.
-    named = project(filters, category="explode(array_compact(categories))").distinct()
-    marked = lookup(items, derive(named, named="category"), "category", how="left")
-    parts = summarize(marked, "sale_id", "named", units="sum(quantity)")
-    contents = summarize(parts, "sale_id", parts="collect_list((named, units))", units="sum(units)")
-    matched = match_filters(sales.join(contents, "sale_id", "left"), filters, "parts.named")
-    selected = "aggregate(parts, 0L, (sum, part) -> sum + IF(array_contains(categories, part.named), part.units, 0))"
-    return derive(matched, units=f"IF(categories IS NULL, units, {selected})")
-
-
-def items_by_filter(sales: DataFrame, items: DataFrame, filters: DataFrame) -> DataFrame:
-    """One row per saved filter and item that it selects. Items without a ticket are never selected."""
-    ticket_columns = ("date", *TICKET_LISTS.values())
-    ticketed = lookup(items.drop(*ticket_columns), sales.select("sale_id", *ticket_columns), "sale_id")
-    return match_filters(ticketed, filters, "array(category)")
+    fields = list(TICKET_LISTS.values())
+    values = sales.unpivot([], fields, "field", "value").union(items.unpivot([], "category", "field", "value"))
+    offered = values.where(F.col("value").isNotNull()).distinct()
+    numbered = with_running_totals(offered, ["value"], by=["field"], count=F.lit(1))
+    return numbered.select("field", "value", F.col("running_count").alias("position"))

@@ -1,49 +1,49 @@
 """Sales over time. Windows run over one row per store and day or week, so the calendar bounds their size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import NET_SALES, REFUNDS, TICKETS, UNROUNDED_NET_SALES, VOIDS
+from tillhouse.functions import measures
 from tillhouse.functions.money import cents, cents_sum, exact_sum
 from tillhouse.functions.times import month_start, week_start
-from tillhouse.functions.values import percent_change
-from tillhouse.operators.frames import derive, project, summarize
-from tillhouse.operators.ordering import over
+from tillhouse.functions.values import or_zero, percent_change
 from tillhouse.reports import kpis
 from tillhouse.reports.activity import in_stores
 from tillhouse.storage.tables import Table
 
+STORE_DAY = ("location_name", "date")
+
 STORE_DAILY_KPIS = Table(
     "store_daily_kpis",
     """location_name STRING, date DATE, tickets BIGINT, net_sales DOUBLE, aov DOUBLE, items_per_ticket DOUBLE,
        discount_rate DOUBLE, net_prev DOUBLE, pct_change DOUBLE, net_sales_7d DOUBLE""",
-    ("location_name", "date"),
+    key=STORE_DAY,
 )
 
 CUBE_DIMENSIONS = ("month", "location_name", "order_type", "daypart")
 
 
+def _store_sum(amount: str, date: str, first: int, last: int) -> Column:
+    """The store's amount from ``first`` to ``last`` calendar days after the row's date; null without rows then."""
+    return F.sum(amount).over(Window.partitionBy("location_name").orderBy(F.unix_date(date)).rangeBetween(first, last))
+
+
 def daily_sales(sales: DataFrame) -> DataFrame:
     """Tickets, net sales and average order value per known store and local date."""
-    days = summarize(in_stores(sales), "location_name", "date", tickets=TICKETS, net_sales=NET_SALES)
-    return derive(days, aov=kpis.FIGURES["aov"])
+    days = in_stores(sales).groupBy(*STORE_DAY).agg(measures.tickets(), measures.net_sales())
+    return days.withColumn("aov", F.col("net_sales") / F.col("tickets"))
 
 
 def daily_kpis(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """Rows of :data:`STORE_DAILY_KPIS`: a store day's figures, last week's net sales and a seven-day total."""
-
-    def net_sales_between(first: str, last: str) -> str:
-        window = over(["location_name"], "unix_date(date)", f"RANGE BETWEEN {first} AND {last}")
-        return cents(f"coalesce(sum(net_sales) {window}, 0D)")
-
-    days = kpis.sums(kpis.with_units(in_stores(sales), lines), *STORE_DAILY_KPIS.key)
-    rounded = derive(days, **{name: cents(name) for name in ("net_sales", "subtotal", "discount_amount")})
-    compared = derive(
-        rounded,
-        net_prev=net_sales_between("7 PRECEDING", "7 PRECEDING"),
-        net_sales_7d=net_sales_between("6 PRECEDING", "CURRENT ROW"),
+    return (
+        kpis.sums(kpis.with_units(in_stores(sales), lines), *STORE_DAY)
+        .withColumns({name: cents(name) for name in kpis.AMOUNTS})
+        .withColumn("net_prev", or_zero(_store_sum("net_sales", "date", -7, -7)))
+        .withColumn("net_sales_7d", cents(_store_sum("net_sales", "date", -6, 0)))
+        .withColumns(kpis.figures())
+        .select(*STORE_DAILY_KPIS.columns)
     )
-    return project(compared, **{name: kpis.FIGURES.get(name, name) for name in STORE_DAILY_KPIS.types})
 
 
 def cube(sales: DataFrame) -> DataFrame:
@@ -51,29 +51,34 @@ def cube(sales: DataFrame) -> DataFrame:
 
     The finest cells are summed first, so it is they and not the tickets that are multiplied by sixteen.
     """
-    counts = {"tickets": TICKETS, "voids": VOIDS, "refunds": REFUNDS}
-    amounts = {"net_sales": UNROUNDED_NET_SALES} | {name: exact_sum(name) for name in ("subtotal", "discount_amount")}
-    cells = summarize(derive(sales, month=month_start("date")), *CUBE_DIMENSIONS, **counts, **amounts)
+    counts, amounts = ("tickets", "voids", "refunds"), ("net_sales", "subtotal", "discount_amount")
+    cells = (
+        sales.withColumns({"month": month_start("date"), "net_sales": measures.unless_voided("total")})
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(measures.tickets(), measures.voids(), measures.refunds(), *(exact_sum(name).alias(name) for name in amounts))
+    )
     totals = cells.cube(*CUBE_DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         *(F.sum(name).alias(name) for name in counts),
-        *(F.expr(cents_sum(name)).alias(name) for name in amounts),
+        *(cents_sum(name).alias(name) for name in amounts),
     )
-    return totals.selectExpr("rolled_up", *CUBE_DIMENSIONS, *counts, *amounts)
+    return totals.select("rolled_up", *CUBE_DIMENSIONS, *counts, *amounts)
 
 
 def comparable_growth(sales: DataFrame) -> DataFrame:
     """The chain's net sales per week, and its growth in the stores that also traded the week before."""
-    weekly = derive(in_stores(sales), week_start=week_start("date"))
-    store_weeks = summarize(weekly, "location_name", "week_start", net=UNROUNDED_NET_SALES)
-    week_before = over(["location_name"], "unix_date(week_start)", "RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING")
-    weeks = summarize(
-        derive(store_weeks, previous=f"max(net) {week_before}"),
-        "week_start",
-        stores="count(*)",
-        net_sales=cents_sum("net"),
-        comparable_stores="count(previous)",
-        comparable_net=cents_sum("net", where="previous IS NOT NULL"),
-        comparable_prev=cents_sum("previous"),
+    return (
+        in_stores(sales)
+        .groupBy("location_name", week_start("date").alias("week_start"))
+        .agg(exact_sum(measures.unless_voided("total")).alias("net"))
+        .withColumn("previous", _store_sum("net", "week_start", -7, -7))
+        .groupBy("week_start")
+        .agg(
+            F.count("*").alias("stores"),
+            cents_sum("net").alias("net_sales"),
+            F.count("previous").alias("comparable_stores"),
+            cents_sum(F.when(F.col("previous").isNotNull(), F.col("net"))).alias("comparable_net"),
+            cents_sum("previous").alias("comparable_prev"),
+        )
+        .withColumn("pct_change", percent_change(F.col("comparable_net"), F.col("comparable_prev")))
     )
-    return derive(weeks, pct_change=percent_change("comparable_net", "comparable_prev"))

@@ -1,7 +1,5 @@
 """A Spark session with the settings that suit these jobs."""
 
-from __future__ import annotations
-
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar

@@ -1,17 +1,18 @@
-"""Reading CSV and JSON export files, each under its own headers.
+"""Judging CSV and JSON export files and reading their records, each file under its own headers.
 
-Managers' files differ in header spelling and column order, almost from one file to the next, while
-a Spark reader applies one schema to all its files. So every file is one row here, and its headers
-are matched and its records split by SQL expressions, in a single pass over any number of files.
-
-The functions take frames with ``file_id``, ``file_name``, ``kind``, ``landed_at`` and ``body``.
+The functions take frames with one row per file: ``file_id``, ``file_name``, ``kind``, ``landed_at`` and ``body``.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_filled, strip
-from tillhouse.operators.frames import compute_once, derive, project
-from tillhouse.sources.tables import LINE_ITEMS, RECORD_TABLES, SALES, column_names
+from tillhouse.operators.frames import named, once
+from tillhouse.sources.formats import csv_sheet, json_sheet
+from tillhouse.sources.tables import LINE_ITEMS, SALES, records_of
 
 # The columns of each kind of file, with the other headers they may go by, best first.
 ALIASES = {
@@ -49,93 +50,91 @@ REQUIRED = {
 }
 
 FILE_COLUMNS = ("file_id", "file_name", "source", "landed_at", "file_format", "status", "missing_columns", "records")
-IS_REFUSED = "status NOT IN ('ok', 'empty')"
 
 _COLUMNS = tuple(ALIASES[SALES] | ALIASES[LINE_ITEMS])
+_BYTE_ORDER_MARK = "\ufeff"
 
-_QUOTED = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED}"|(?!"))[^,\r\n]*+'
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_JSON_NUMBER = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+[,}\]])"
+def source_of(kind: Column) -> Column:
+    """The source of a file's records. Whatever is not sales is line items."""
+    return F.when(kind == SALES, SALES).otherwise(LINE_ITEMS)
 
 
-def _csv_lines(text: str) -> str:
-    """The fields of every line that is not empty, or null if a quote is left open."""
-    all_closed = rf"{text} RLIKE r'\A{_FIELD}(?:[,\r\n]{_FIELD})*+\z'"
-    lines = rf"regexp_extract_all({text}, r'(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+', 0)"
-    unquoted = rf"""replace(regexp_replace(field, r'\A"({_QUOTED})"', '$1'), '""', '"')"""
-    quoted_fields = f"""transform(regexp_extract_all(line || ',', r'({_FIELD}),', 1),
-                                  field -> IF(startswith(field, '"'), {unquoted}, field))"""
-    fields = f"""IF(contains(line, '"'), {quoted_fields}, split(line, ','))"""
-    return f"IF({all_closed}, transform({lines}, line -> {fields}), NULL)"
+def is_refused() -> Column:
+    """True for the row of a file that holds something but cannot be loaded."""
+    return ~F.col("status").isin("ok", "empty")
 
 
-def _json_objects(text: str) -> str:
-    """The objects as maps of text, or null unless the text is exactly one array of objects."""
-    # Strings and numbers become strings with a leading blank. Numbers then keep their digits as
-    # written, and only a nested value can start with a bracket. The blank is dropped again later.
-    marked = f"""regexp_replace({text}, r'{_JSON_STRING}|{_JSON_NUMBER}', '" $1$2"')"""
-    # from_json ignores whatever follows the first value, so the text is made one of two in an array.
-    pair = f"""from_json('[' || {marked} || ',[]]', 'ARRAY<ARRAY<MAP<STRING, STRING>>>',
-                         map('allowSingleQuotes', 'false'))"""
-    complete = "size(pair) = 2 AND forall(pair[0], object -> object IS NOT NULL)"
-    return f"transform(array({pair}), pair -> IF({complete}, pair[0], NULL))[0]"
+def _per_source(value: Callable[[str], Column]) -> Column:
+    return F.when(F.col("source") == SALES, value(SALES)).otherwise(value(LINE_ITEMS))
 
 
-def _json_value(value: str) -> str:
-    return f"""CASE WHEN startswith({value}, ' ') THEN substr({value}, 2)
-                    WHEN left({value}, 1) NOT IN ('[', '{{') THEN {value} END"""
+def _header_name(header: Column) -> Column:
+    return F.lower(strip(header))
 
 
-def _positions(source: str) -> str:
-    """For every column, the index of its best header among ``_names``, or null."""
+def _is_known(header: Column) -> Column:
+    known = {name for columns in ALIASES.values() for column, others in columns.items() for name in (column, *others)}
+    return _header_name(header).isin(sorted(known))
 
-    def position(column: str) -> str:
-        if column not in ALIASES[source]:
-            return "NULL"
-        found = [f"nullif(array_position(_names, '{name}'), 0)" for name in (column, *ALIASES[source][column])]
-        return f"int(coalesce({', '.join(found)})) - 1"
 
-    return f"array({', '.join(map(position, _COLUMNS))})"
+def _sheet(text: Column) -> Column:
+    return (
+        F.when(~is_filled(text), F.array(F.array()))
+        .when(F.col("file_format") == "json", json_sheet(text, _is_known))
+        .otherwise(csv_sheet(text))
+    )
 
 
-def _missing(source: str) -> str:
-    lacking = [f"IF(_positions[{_COLUMNS.index(name)}] IS NULL, '{name}', NULL)" for name in sorted(REQUIRED[source])]
-    return f"concat_ws(',', {', '.join(lacking)})"
+def _positions(headers: Column) -> Column:
+    """For each of the columns, the index of its best header, or null."""
 
+    def spellings(source: str) -> Column:
+        columns = ALIASES[source]
+        return F.lit([[name, *columns[name]] if name in columns else [] for name in _COLUMNS])
 
-def _split(files: DataFrame) -> DataFrame:
-    """Add each file's format, parsed content, headers, column positions and record count."""
-    files = derive(
-        files,
-        source=f"IF(kind = '{SALES}', '{SALES}', '{LINE_ITEMS}')",
-        file_format=r"IF(file_name RLIKE r'(?i)\.json\z', 'json', 'csv')",
-        _text="IF(startswith(body, '\ufeff'), substr(body, 2), coalesce(body, ''))",
-    )
-    files = compute_once(
-        files,
-        _blank=f"NOT {is_filled('_text')}",
-        _lines=f"IF(file_format = 'csv', {_csv_lines('_text')}, NULL)",
-        _objects=f"IF(file_format = 'json', {_json_objects('_text')}, NULL)",
-    )
-    files = compute_once(
-        files,
-        _headers="coalesce(get(_lines, 0), array_distinct(flatten(transform(_objects, object -> map_keys(object)))))",
-        records="bigint(IF(_blank, 0, coalesce(array_size(_lines) - 1, array_size(_objects))))",
-    )
-    files = compute_once(files, _names=f"transform(_headers, header -> lower({strip('header')}))")
-    return compute_once(files, _positions=f"IF(source = '{SALES}', {_positions(SALES)}, {_positions(LINE_ITEMS)})")
+    def position(names: Column) -> Column:
+        best = F.get(F.filter(names, lambda name: F.array_contains(headers, name)), 0)
+        return F.array_position(headers, best).cast("int") - 1
 
+    return F.transform(_per_source(spellings), position)
 
-def _judge(files: DataFrame) -> DataFrame:
-    """Add ``status`` and ``missing_columns``."""
-    missing = f"IF(source = '{SALES}', {_missing(SALES)}, {_missing(LINE_ITEMS)})"
-    status = f"""CASE WHEN records = 0 THEN 'empty'
-                      WHEN records IS NULL THEN 'unreadable'
-                      WHEN {missing} <> '' THEN 'missing_columns'
-                      ELSE 'ok' END"""
-    return derive(files, status=status, missing_columns=f"IF({status} = 'missing_columns', {missing}, NULL)")
+
+def _lacking(source: str) -> Column:
+    lacking = [F.when(F.get("positions", _COLUMNS.index(name)).isNull(), name) for name in sorted(REQUIRED[source])]
+    return F.concat_ws(",", *lacking)
+
+
+@cache
+def _judging_steps() -> dict[str, Column]:
+    """The columns that lead from a file's body to its status. Each may use those before it."""
+    body, sheet, records = F.col("body").cast("string"), F.col("sheet"), F.col("records")
+    overlong = F.exists(sheet, lambda row: F.size(row) > F.size("headers"))
+    status = (
+        F.when(records == 0, "empty")
+        .when(records.isNull(), "unreadable")
+        .when(F.col("lacking") != "", "missing_columns")
+        .otherwise("ok")
+    )
+    return {
+        "source": source_of(F.col("kind")),
+        "file_format": F.when(F.col("file_name").rlike(r"(?i)\.json\z"), "json").otherwise("csv"),
+        "text": F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body),
+        "sheet": once(_sheet(F.col("text"))),
+        "headers": once(F.transform(F.get(sheet, 0), _header_name)),
+        "positions": once(_positions(F.col("headers"))),
+        "records": F.when(~overlong, F.size(sheet) - 1).cast("bigint"),
+        "lacking": _per_source(_lacking),
+        "status": status,
+        "missing_columns": F.when(F.col("status") == "missing_columns", F.col("lacking")),
+        "body": F.when(is_refused(), F.col("body").cast("binary")),
+    }
+
+
+@cache
+def _record_values() -> list[Column]:
+    values = {name: F.get("cells", F.get("positions", index)) for index, name in enumerate(_COLUMNS)}
+    return named({"row_no": F.col("index").cast("bigint") + 1, **values})
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -146,30 +145,18 @@ def parse_files(files: DataFrame) -> DataFrame:
     one array of objects, or CSV with an open quote or a record longer than its header. The row of
     a refused file keeps the ``body``. No content can make this fail.
     """
-    too_long = "exists(_lines, line -> size(line) > size(_headers))"
-    judged = _judge(derive(_split(files), records=f"IF({too_long}, NULL, records)"))
-
-    from_csv = "transform(slice(_lines, 2, size(_lines)), line -> transform(_positions, i -> get(line, i)))"
-    picked = "transform(_positions, i -> try_element_at(object, get(_headers, i)))"
-    from_json = f"transform(_objects, object -> transform({picked}, value -> {_json_value('value')}))"
-    ready = compute_once(
-        judged,
-        _cells=f"CASE WHEN status <> 'ok' THEN NULL WHEN file_format = 'csv' THEN {from_csv} ELSE {from_json} END",
-        _refused_body=f"IF({IS_REFUSED}, body, NULL)",
-    )
-    records = ready.selectExpr(*FILE_COLUMNS, "_refused_body", "posexplode_outer(_cells) AS (_index, _values)")
-    values = {name: f"_values[{index}]" for index, name in enumerate(_COLUMNS)}
-    return project(records, *FILE_COLUMNS, body="_refused_body", row_no="bigint(_index + 1)", **values)
+    for name, column in _judging_steps().items():
+        files = files.withColumn(name, column)
+    records = F.when(F.col("status") == "ok", F.slice("sheet", 2, F.size("sheet")))
+    rows = files.select(*FILE_COLUMNS, "body", "positions", F.posexplode_outer(records).alias("index", "cells"))
+    return rows.select(*FILE_COLUMNS, "body", *_record_values())
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
     """One row per file of :func:`parse_files`."""
-    return parsed.where("row_no IS NULL OR row_no = 1").selectExpr(*FILE_COLUMNS, "body")
+    return parsed.where(F.col("row_no").isNull() | (F.col("row_no") == 1)).select(*FILE_COLUMNS, "body")
 
 
 def file_records(parsed: DataFrame, source: str) -> DataFrame:
     """The good files' records of one source in the shape of its raw table, with the file as the export."""
-    absent = [name for name in column_names(RECORD_TABLES[source]) if name not in parsed.columns]
-    records = parsed.where(f"source = '{source}' AND row_no IS NOT NULL")
-    filled = derive(records, **dict.fromkeys(absent, "string(NULL)") | {"export_id": "file_id"})
-    return filled.selectExpr(*column_names(RECORD_TABLES[source]))
+    return records_of(parsed.where(F.col("row_no").isNotNull()).withColumnRenamed("file_id", "export_id"), source)

@@ -1,41 +1,64 @@
 """Writing the most recent sales and their lines back out as export files, store by store."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import folder_name
-from tillhouse.functions.times import EXPORT_PERIOD
-from tillhouse.operators.frames import derive, project, summarize, with_totals
+from tillhouse.functions.times import export_start
+from tillhouse.functions.values import or_zero
+from tillhouse.operators.frames import with_totals
 from tillhouse.operators.joins import lookup
 from tillhouse.session import run_together
 from tillhouse.sources.export_files import ALIASES
+from tillhouse.sources.landing import save_files
 from tillhouse.sources.tables import LINE_ITEMS, SALES
+from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import materialize
 
-# Files of this many records stay small enough to be loaded again as one export.
-RECORDS_PER_FILE = 100_000
+# A store with more records than this gets several files, each small enough to be loaded again as one export.
+RECORDS_PER_FILE = 20_000
 
 
-def _by_store(rows: DataFrame, source: str) -> DataFrameWriter:
+def _write_csv(sales: DataFrame, folder: str, records_per_file: int) -> None:
+    ts = F.concat(F.translate(F.col("ts_utc").cast("string"), " ", "T"), F.lit("Z"))
     # Rebalancing gives a small store one file, and still splits a large store over many tasks.
-    filed = project(rows, *ALIASES[source], store=folder_name("location_name")).hint("rebalance", "store")
-    return filed.write.partitionBy("store").option("maxRecordsPerFile", RECORDS_PER_FILE)
+    rows = sales.withColumn("ts", ts).select("store", *ALIASES[SALES]).hint("rebalance", "store")
+    rows.write.partitionBy("store").option("maxRecordsPerFile", records_per_file).csv(folder, header=True, escape='"')
 
 
-def export_trailing_period(sales: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+def _write_json(lines: DataFrame, folder: str, records_per_file: int) -> None:
+    """Each file is one array of objects. A store's lines are hashed into as many files as it needs."""
+    needed = lines.groupBy("store").agg(F.ceil(F.count("*") / records_per_file).alias("files"))
+    name = F.format_string("store=%s/part-%05d.json", "store", "part")
+    body = F.to_json(F.collect_list(F.struct(*ALIASES[LINE_ITEMS])), {"ignoreNullFields": "false"})
+    files = (
+        lookup(lines, needed, "store")
+        .groupBy("store", F.pmod(F.xxhash64("line_item_id"), "files").alias("part"))
+        .agg(body.alias("body"))
+    )
+    save_files(files.select(name.alias("name"), "body"), Folder(lines.sparkSession, folder))
+
+
+def export_trailing_period(
+    sales: DataFrame, lines: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE
+) -> DataFrame:
     """Write the 30 days up to the last sale, and return those sales with their number of lines.
 
     Sales go to ``<folder>/sales/store=<store>/`` as CSV with a header, and their lines to
-    ``<folder>/line_items/store=<store>/`` as JSON, one object per line. Neither may exist yet.
+    ``<folder>/line_items/store=<store>/`` as JSON. The folder must be new or empty.
     """
-    recent = materialize(with_totals(sales, end="max(ts_utc)").where(f"ts_utc >= end - {EXPORT_PERIOD}"))
-    recent_lines = materialize(lookup(lines, recent.select("sale_id", "location_name"), "sale_id"))
-    dated = derive(recent, ts="replace(string(ts_utc), ' ', 'T') || 'Z'")
+    if Folder(sales.sparkSession, folder).names():
+        raise FileExistsError(f"{folder} is not empty")
+    ended = with_totals(sales, end=F.max("ts_utc")).withColumn("store", folder_name(F.col("location_name")))
+    sale_columns = ["ts_utc" if name == "ts" else name for name in ALIASES[SALES]]
+    recent = materialize(ended.where(F.col("ts_utc") >= export_start(F.col("end"))).select("store", *sale_columns))
+    recent_lines = materialize(lookup(lines.select(*ALIASES[LINE_ITEMS]), recent.select("sale_id", "store"), "sale_id"))
     run_together(
         sales.sparkSession,
         [
-            lambda: _by_store(dated, SALES).csv(f"{folder}/{SALES}", header=True, escape='"'),
-            lambda: _by_store(recent_lines, LINE_ITEMS).json(f"{folder}/{LINE_ITEMS}", ignoreNullFields=False),
+            lambda: _write_csv(recent, f"{folder}/{SALES}", records_per_file),
+            lambda: _write_json(recent_lines, f"{folder}/{LINE_ITEMS}", records_per_file),
         ],
     )
-    counted = recent.join(summarize(recent_lines, "sale_id", lines="count(*)"), "sale_id", "left")
-    return project(counted, "sale_id", "location_name", "ts_utc", "total", line_count="coalesce(lines, 0)")
+    counted = recent.join(recent_lines.groupBy("sale_id").count(), "sale_id", "left")
+    return counted.select("sale_id", "location_name", "ts_utc", "total", or_zero("count").alias("line_count"))

@@ -6,20 +6,20 @@ requests. A file saved here is named ``<arrival in UTC>_<id>_<own name>``, so it
 of arrival survives copying. For any other file, the time of its last change counts as its arrival.
 """
 
-from __future__ import annotations
-
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import folder_name
 from tillhouse.functions.text import clean_text
-from tillhouse.operators.frames import derive, project, union_all
-from tillhouse.sources.tables import LINE_ITEMS, NEVER_TOO_OLD, SALES, empty_table
+from tillhouse.operators.frames import no_rows, union_all
+from tillhouse.sources.export_files import source_of
+from tillhouse.sources.tables import LINE_ITEMS, NEVER_TOO_OLD, SALES, SCHEMAS
 from tillhouse.storage.folders import Folder
 
 PULL_LOG = "_pulls/log"
@@ -29,17 +29,20 @@ PULL_LOG_SCHEMA = """pull_id BIGINT, run_id BIGINT, store_name STRING, endpoint
 # A stream works off a backlog in micro-batches of at most this many files.
 BATCH_FILES = 100_000
 
+# File systems limit the length of a name. Of a longer one the end is kept, which has the suffix.
+NAME_LENGTH = 160
+
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_SAVED_NAME = r"/(\d{4}-\d\d-\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)_(-?\d+)_([^/]*)\z"
+_SAVED_NAME = r"\A(\d{4}-\d\d-\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)_(-?\d+)_(.*)\z"
 
 
-def _saved_name(arrival: str, file_id: str, own_name: str) -> str:
-    # File systems limit the length and the characters of a name. Its end is kept, which has the suffix.
-    safe = f"right(regexp_replace({own_name}, '[^A-Za-z0-9.]+', '-'), 160)"
-    return f"concat_ws('_', translate(string({arrival}), ' :', 'T'), string({file_id}), {safe})"
+def _saved_name(arrival: str, file_id: str, own_name: Column) -> Column:
+    stamp = F.translate(F.col(arrival).cast("string"), " :", "T")
+    safe = F.right(F.regexp_replace(own_name, "[^A-Za-z0-9.]+", "-"), F.lit(NAME_LENGTH))
+    return F.concat_ws("_", stamp, F.col(file_id).cast("string"), safe)
 
 
-def _save(files: DataFrame, folder: Folder) -> None:
+def save_files(files: DataFrame, folder: Folder) -> None:
     """Write each row's ``body`` to its ``name`` under the folder, from the executors.
 
     A file gets its name only when it is complete, so a repeated task or a watching stream is safe.
@@ -67,26 +70,26 @@ def _save(files: DataFrame, folder: Folder) -> None:
 
 def land_uploads(uploads: DataFrame, landing: str) -> None:
     """Save rows of ``uploaded_files`` as files, byte for byte."""
-    kind = f"IF(kind = '{SALES}', '{SALES}', '{LINE_ITEMS}')"
-    name = f"{kind} || '/' || {_saved_name('landed_at', 'file_id', 'file_name')}"
+    name = F.concat_ws("/", source_of(F.col("kind")), _saved_name("landed_at", "file_id", F.col("file_name")))
     folder = Folder(uploads.sparkSession, landing)
     for source in (SALES, LINE_ITEMS):
         folder.create(source)
-    _save(project(uploads, name=name, body="coalesce(body, '')"), folder)
+    save_files(uploads.select(name.alias("name"), F.coalesce("body", F.lit("")).alias("body")), folder)
 
 
 def land_pulls(pulls: DataFrame, landing: str) -> None:
     """Save the successful answers among rows of ``store_pulls`` as files, then log all the requests."""
-    answers = derive(
-        pulls.where("http_status = 200 AND body IS NOT NULL"),
-        store=folder_name(clean_text("store_name")),
-        source=f"IF(endpoint = '{SALES}', '{SALES}', '{LINE_ITEMS}')",
-        own_name=f"IF(endpoint = '{SALES}', 'answer.csv', 'answer.json')",
+    endpoint, body = F.col("endpoint"), F.col("body")
+    own_name = F.when(endpoint == SALES, "answer.csv").otherwise("answer.json")
+    name = F.format_string(
+        "store=%s/endpoint=%s/%s",
+        folder_name(clean_text(F.col("store_name"))),
+        source_of(endpoint),
+        _saved_name("pulled_at", "pull_id", own_name),
     )
-    name = f"concat('store=', store, '/endpoint=', source, '/', {_saved_name('pulled_at', 'pull_id', 'own_name')})"
     folder = Folder(pulls.sparkSession, landing)
-    _save(project(answers, name=name, body="body"), folder)
-    log = derive(pulls, has_body="coalesce(body <> '', false)").drop("body")
+    save_files(pulls.where((F.col("http_status") == 200) & body.isNotNull()).select(name.alias("name"), body), folder)
+    log = pulls.withColumn("has_body", body.isNotNull() & (body != "")).drop("body")
     log.write.mode("append").parquet(f"{folder.uri}/{PULL_LOG}")
 
 
@@ -95,19 +98,20 @@ def read_pull_log(spark: SparkSession, landing: str) -> DataFrame:
     return spark.read.schema(PULL_LOG_SCHEMA).parquet(f"{landing}/{PULL_LOG}")
 
 
-def _as_export_files(found: DataFrame, kind: str) -> DataFrame:
-    def part(group: int) -> str:
-        return f"nullif(regexp_extract(path, r'{_SAVED_NAME}', {group}), '')"
+def _as_export_files(found: DataFrame, kind: Column) -> DataFrame:
+    name = F.substring_index("path", "/", -1)
+
+    def from_name(groups: str) -> Column:
+        return F.when(name.rlike(_SAVED_NAME), F.regexp_replace(name, _SAVED_NAME, groups))
 
-    named_time = f"try_cast(concat({part(1)}, 'T', {part(2)}, ':', {part(3)}, ':', {part(4)}) AS TIMESTAMP_NTZ)"
-    changed_time = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-    return project(
-        found,
-        file_id=f"coalesce(try_cast({part(5)} AS BIGINT), xxhash64(path, modificationTime))",
-        file_name=f"coalesce({part(6)}, substring_index(path, '/', -1))",
-        kind=kind,
-        landed_at=f"coalesce({named_time}, {changed_time})",
-        body="string(content)",
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    changed_at = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
+    return found.select(
+        F.coalesce(from_name("$5").try_cast("bigint"), F.xxhash64("path", "modificationTime")).alias("file_id"),
+        F.coalesce(from_name("$6"), name).alias("file_name"),
+        kind.alias("kind"),
+        F.coalesce(from_name("$1 $2:$3:$4").try_cast("timestamp_ntz"), changed_at).alias("landed_at"),
+        F.col("content").alias("body"),
     )
 
 
@@ -115,23 +119,24 @@ def _find(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load([str(path) for path in paths])
 
 
-_KIND_BY_FOLDER = f"IF(path RLIKE r'/(endpoint=)?{SALES}/[^/]*$', '{SALES}', '{LINE_ITEMS}')"
+def _kind_by_folder() -> Column:
+    return source_of(F.regexp_extract("path", r"/(?:endpoint=)?([^/]*)/[^/]*\z", 1))
 
 
 def read_files(spark: SparkSession, sales: Sequence[str] = (), line_items: Sequence[str] = ()) -> DataFrame:
     """Export files, one per row, from two lists of files, folders or patterns. Either may be empty."""
     given = {SALES: sales, LINE_ITEMS: line_items}
-    found = [_as_export_files(_find(spark, paths), f"'{kind}'") for kind, paths in given.items() if paths]
-    return union_all(found or [empty_table(spark, "uploaded_files")])
+    found = [_as_export_files(_find(spark, paths), F.lit(kind)) for kind, paths in given.items() if paths]
+    return union_all(found) if found else no_rows(spark, SCHEMAS["uploaded_files"])
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     """All export files of a landing folder, one per row. Spark passes over files of zero bytes."""
-    return _as_export_files(_find(spark, [landing]), _KIND_BY_FOLDER)
+    return _as_export_files(_find(spark, [landing]), _kind_by_folder())
 
 
 def stream_landing(spark: SparkSession, landing: str, batch_files: int = BATCH_FILES) -> DataFrame:
     """The present and future export files of a landing folder as a stream."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     found = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=batch_files, **NEVER_TOO_OLD).load(landing)
-    return _as_export_files(found, _KIND_BY_FOLDER)
+    return _as_export_files(found, _kind_by_folder())

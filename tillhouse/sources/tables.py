@@ -1,15 +1,19 @@
 """The raw tables of a data folder. Each is ``<name>.parquet``, either one file or a folder of them."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import derive, union_all
+from tillhouse.operators.frames import union_all
 from tillhouse.storage.folders import Folder
 
-# The two sources of export records, and the table of each.
+# The two sources of export records, with the table and the id column of each.
 SALES = "sales"
 LINE_ITEMS = "line_items"
 RECORD_TABLES = {SALES: "sale_exports", LINE_ITEMS: "line_item_exports"}
+ID_COLUMNS = {SALES: "sale_id", LINE_ITEMS: "line_item_id"}
 
 ORIGIN = "export_id BIGINT, row_no BIGINT, landed_at TIMESTAMP_NTZ"
 
@@ -37,16 +41,17 @@ SCHEMAS = {
 # A lookup table is sent to every executor only if its files are no larger than this.
 BROADCAST_BYTES = 4 * 1024**2
 
-# A stream works off a backlog in micro-batches of about this many bytes of Parquet.
+# A stream works off a backlog in micro-batches of about this many bytes.
 BATCH_BYTES = 64 * 1024**3
 
 # By default a file stream ignores files a week older than the newest it has seen. Exports come later than that.
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
 
 
-def column_names(name: str) -> list[str]:
+@cache
+def column_names(name: str) -> tuple[str, ...]:
     """The columns of a raw table, in order."""
-    return [field.split()[0] for field in SCHEMAS[name].split(",")]
+    return tuple(StructType.fromDDL(SCHEMAS[name]).names)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,7 +67,7 @@ def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A raw table as a stream of its present and future files."""
-    # The braces make the path a pattern; the file source takes a plain path for a folder.
+    # The braces make the path a pattern. The file source would take a plain path for a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, **NEVER_TOO_OLD)
     return reader.parquet(pattern)
@@ -71,16 +76,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
 def stream_records(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Both tables of export records as one stream, with the ``source`` of each row."""
     return union_all(
-        derive(stream_table(spark, data_dir, name, batch_bytes), source=repr(source))
+        stream_table(spark, data_dir, name, batch_bytes).withColumn("source", F.lit(source))
         for source, name in RECORD_TABLES.items()
     )
 
 
 def records_of(mixed: DataFrame, source: str) -> DataFrame:
-    """One source's rows of a batch of :func:`stream_records`, in the shape of its raw table."""
-    return mixed.where(f"source = '{source}'").selectExpr(*column_names(RECORD_TABLES[source]))
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """A raw table without rows, to stand in for an input that a job was not given."""
-    return spark.createDataFrame([], SCHEMAS[name]).limit(0)
+    """The rows of one ``source`` in the shape of its raw table. Columns that they lack are null."""
+    names = column_names(RECORD_TABLES[source])
+    absent = {name: F.lit(None).cast("string") for name in names if name not in mixed.columns}
+    return mixed.where(F.col("source") == source).withColumns(absent).selectExpr(*names)

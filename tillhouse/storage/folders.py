@@ -1,7 +1,5 @@
 """Small file operations on any file system that Spark is configured for."""
 
-from __future__ import annotations
-
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,8 +9,7 @@ class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)

@@ -1,7 +1,5 @@
 """Intermediate results in the cluster's shared checkpoint folder, where losing an executor cannot hurt them."""
 
-from __future__ import annotations
-
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -31,17 +29,21 @@ def output_folder(spark: SparkSession, label: str, chosen: str | None = None) ->
     return str(chosen) if chosen else f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Store rows at a path that does not exist yet."""
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in shared storage that is removed when the application ends."""
+    folder = TemporaryFolder(spark, shared_root(spark))
+    folder.create()
+    folder.remove_on_exit()
+    return folder.uri
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Store rows at a path that does not exist yet, and return them as read from there."""
     if partition_by:
         # Rebalancing gives each folder few files, and still splits a large folder over many tasks.
         rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
     else:
         rows.write.parquet(path)
-
-
-def _stored(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    write_parquet(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -51,17 +53,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint. Unlike a checkpoint the copy is columnar and its size
     is known, so Spark broadcasts it in a join exactly when it is small enough.
     """
-    folder = TemporaryFolder(rows.sparkSession, shared_root(rows.sparkSession))
-    stored = _stored(rows, folder.uri)
-    folder.remove_on_exit()
-    return stored
+    return write_parquet(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function like :func:`materialize` whose copies are removed when the block ends."""
     folder = TemporaryFolder(spark, shared_root(spark))
+
+    def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        return write_parquet(rows, f"{folder.uri}/{uuid.uuid4().hex}", partition_by)
+
     try:
-        yield lambda rows, partition_by=None: _stored(rows, f"{folder.uri}/{uuid.uuid4().hex}", partition_by)
+        yield stage
     finally:
         folder.remove()

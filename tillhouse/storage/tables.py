@@ -1,75 +1,73 @@
 """Keyed Parquet tables that change together or not at all.
 
-A table is a list of Parquet folders, called segments: a base, followed by the rows that later
-batches changed. A batch therefore writes about as much as it brings, however large the table is.
-Segments are never modified. Which of them count is recorded in numbered commit files::
+A table is a base folder followed by one folder for each later change. A change lists the rows that it
+takes out, with ``sign`` -1, and those that it puts in, with ``sign`` 1. So a batch writes about as
+much as it brings, however large the table is. No folder is ever modified, and a numbered commit file
+says which of them count::
 
     <root>/_commits/000000000007.json
-    <root>/fact_sales/<segment>/part-*.parquet
+    <root>/fact_sales/<part>/part-*.parquet
 
 A job that stops before its commit file appears has changed nothing that a reader can see. There
 may be any number of readers, but only one writer at a time.
 """
 
-from __future__ import annotations
-
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import derive, project, union_all
-from tillhouse.operators.ordering import over
-from tillhouse.operators.rows import LATEST_FIRST, first_per_key
+from tillhouse.operators.frames import no_rows
+from tillhouse.operators.rows import first_per_key
+from tillhouse.session import run_together
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import Stage, output_folder, staging, write_parquet
 
 COMMITS = "_commits"
 
-# Change segments are folded into one when there are more than this many, and into the base once they
-# hold this share of its bytes and are large enough to slow readers down.
-MAX_CHANGE_SEGMENTS = 8
+# More changes than this are folded into one, or into the base once they hold this share of its bytes.
+MAX_CHANGES = 8
 MAX_CHANGE_SHARE = 0.25
-LARGE_CHANGE_BYTES = 1024**3
-
-# Beside its own columns a row records the place of its segment, whether the table held it before that
-# segment, and whether the table holds it afterwards.
-_MARKS = {"_segment": "INT", "_before": "BOOLEAN", "_after": "BOOLEAN"}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, DDL schema and key. Of two rows with one key, the first under ``precedence`` stays."""
+    """A table's name, its columns in DDL and its key.
+
+    ``precedence`` gives a sort order under which the first of two rows with one key stays. Without
+    it, the row that was written last stays.
+    """
 
     name: str
-    schema: str
+    ddl: str
     key: tuple[str, ...]
-    precedence: str = LATEST_FIRST
+    precedence: Callable[[], Sequence[Column]] | None = None
     partition_by: str | None = None
 
-    @property
-    def types(self) -> dict[str, str]:
-        """The SQL type of each column, in order."""
-        return dict(field.split() for field in self.schema.split(","))
+    @cached_property
+    def columns(self) -> list[str]:
+        """The names of the columns, in order."""
+        return StructType.fromDDL(self.ddl).names
 
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """One row per key: the one that takes precedence."""
-        return first_per_key(rows, self.key, self.precedence)
+    @cached_property
+    def file_schema(self) -> StructType:
+        """The columns of its files: its own, the row's sign, and the place of the folder among the table's."""
+        return StructType.fromDDL(f"{self.ddl}, sign INT, _part INT")
 
 
-class Change(NamedTuple):
-    """The rows that a batch's keys had before it was merged, and those they have afterwards."""
+def _signed(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.withColumn("sign", F.lit(sign))
 
-    before: DataFrame
-    after: DataFrame
 
-    def signed(self) -> DataFrame:
-        """Both as one frame, with ``sign`` -1 on the earlier rows and 1 on the later."""
-        return derive(self.before, sign="-1").unionByName(derive(self.after, sign="1"))
+def _last_word(table: Table, changes: DataFrame) -> DataFrame:
+    """What happened last to each key. Within one change, rows are taken out before others are put in."""
+    return first_per_key(changes, table.key, [F.desc("_part"), F.desc("sign")])
 
 
 class Snapshot:
@@ -81,51 +79,45 @@ class Snapshot:
         commits = [name for name in folder.names(COMMITS) if name.endswith(".json")]
         state = json.loads(folder.read_text(f"{COMMITS}/{commits[-1]}")) if commits else {}
         self.version: int = state.get("version", 0)
-        self.segments: dict[str, list[str]] = state.get("segments", {})
+        self.parts: dict[str, list[str]] = state.get("parts", {})
         self.finished_batches: list[str] = state.get("finished_batches", [])
 
     def exists(self, table: Table) -> bool:
         """Whether the table was ever written."""
-        return table.name in self.segments
+        return table.name in self.parts
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it does not exist. Filters reach the scan of the base."""
-        rows = self._base(table)
-        if self._change_segments(table):
-            changes = self._scan(table, self._change_segments(table))
-            untouched = rows.join(changes.selectExpr(*table.key), list(table.key), "left_anti")
-            rows = untouched.unionByName(self._newest(table, changes).where("_after"))
-        return rows.selectExpr(*table.types)
-
-    def find(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows that match ``keys``, a frame of some of the table's columns."""
-        if not self._change_segments(table) or not set(keys.columns) <= set(table.key):
-            return self.read(table).join(keys, keys.columns, "left_semi").selectExpr(*table.types)
-        history = self._base(table).unionByName(self._scan(table, self._change_segments(table)))
-        matches = history.join(keys, keys.columns, "left_semi")
-        return self._newest(table, matches).where("_after").selectExpr(*table.types)
-
-    def _base(self, table: Table) -> DataFrame:
-        return self._scan(table, self.segments.get(table.name, [])[:1])
-
-    def _change_segments(self, table: Table) -> list[str]:
-        return self.segments.get(table.name, [])[1:]
-
-    def _scan(self, table: Table, segments: list[str]) -> DataFrame:
-        types = table.types | _MARKS
-        if not segments:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
-            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-        return self.spark.read.schema(schema).parquet(*(f"{self._folder.uri}/{segment}" for segment in segments))
-
-    @staticmethod
-    def _newest(table: Table, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, table.key, "_segment DESC, _after DESC")
+        parts = self.parts.get(table.name, [])
+        rows = self._scan(table, parts[:1])
+        if len(parts) > 1:
+            changes = self._scan(table, parts[1:])
+            untouched = rows.join(changes.select(*table.key), list(table.key), "left_anti")
+            rows = untouched.unionByName(_last_word(table, changes).where("sign = 1"))
+        return rows.selectExpr(*table.columns)
+
+    def find(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows that match ``wanted``, a frame of some of the table's columns."""
+        parts = self.parts.get(table.name, [])
+        if len(parts) > 1 and set(wanted.columns) <= set(table.key):
+            # A key matches with all its history or not at all, so only the matches need resolving.
+            history = self._scan(table, parts[:1]).unionByName(self._scan(table, parts[1:]))
+            rows = _last_word(table, history.join(wanted, wanted.columns, "left_semi")).where("sign = 1")
+        else:
+            rows = self.read(table).join(wanted, wanted.columns, "left_semi")
+        return rows.selectExpr(*table.columns)
+
+    def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return no_rows(self.spark, table.file_schema)
+        return self.spark.read.schema(table.file_schema).parquet(*(f"{self._folder.uri}/{part}" for part in parts))
 
 
 class Transaction(Snapshot):
-    """A snapshot that takes writes and sees them. Different tables may be written from different threads."""
+    """A snapshot that takes writes and sees them. Each write returns its change: the stored rows with a ``sign``.
+
+    Different tables may be written from different threads.
+    """
 
     def __init__(self, spark: SparkSession, folder: Folder, stage: Stage):
         super().__init__(spark, folder)
@@ -133,68 +125,72 @@ class Transaction(Snapshot):
         self._written: set[Table] = set()
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make these the table's only rows, and return them as stored."""
-        self.segments[table.name] = []
+        """Make these the table's only rows."""
+        self.parts[table.name] = []
         return self.put(table, rows)
 
     def put(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store rows, one per key, in place of any stored rows with these keys. Returns them as stored."""
-        return self._append(table, rows, before="false", after="true").after
+        """Store rows, one per key, in place of any stored rows with these keys. Nothing is read."""
+        return self._append(table, _signed(rows, 1))
 
-    def upsert(self, table: Table, batch: DataFrame) -> Change:
+    def replace(self, table: Table, scope: DataFrame, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the only rows that match ``scope``, a frame of some of the table's key columns."""
+        gone = _signed(self.find(table, scope), -1)
+        return self._append(table, gone.unionByName(_signed(rows.selectExpr(*table.columns), 1)))
+
+    def upsert(self, table: Table, batch: DataFrame, staged: bool = False) -> DataFrame:
         """Merge rows, one per key. A stored row is replaced whole unless it takes precedence.
 
         So the outcome does not depend on the order of batches, and a repeated batch changes nothing.
+        The batch is staged unless the caller has done so. Its size is then known, and for a small one
+        the stored table is scanned but not shuffled.
         """
-        if not self.exists(table):
-            return Change(self.read(table), self.put(table, batch))
-        # Once staged, the batch has a known size. If it is small, the stored table is not shuffled.
-        batch = self.stage(batch.selectExpr(*table.types))
-        stored = self.find(table, batch.selectExpr(*table.key))
-        rivals = project(stored, "*", _before="true").union(project(batch, "*", _before="false"))
-        return self._append(table, rivals, before="_before", after=f"row_number() {over(table.key, table.precedence)} = 1")
-
-    def replace(self, table: Table, scope: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the only rows that match ``scope``, a frame of some of the table's key columns."""
-        both = union_all([derive(self.find(table, scope), _before="true"), project(rows, *table.types, _before="false")])
-        self._append(table, both, before="_before", after="NOT _before")
+        if not (table.precedence and self.exists(table)):
+            return self.put(table, batch)
+        batch = batch.selectExpr(*table.columns)
+        if not staged:
+            batch = self.stage(batch)
+        rivals = _signed(self.find(table, batch.select(*table.key)), -1).union(_signed(batch, 0))
+        wins = F.row_number().over(Window.partitionBy(*table.key).orderBy(*table.precedence())) == 1
+        # A stored row that wins is taken out and put in again, so the change covers every key of the batch.
+        signs = rivals.withColumn("sign", F.array("sign", wins.cast("int")))
+        return self._append(table, signs.withColumn("sign", F.explode("sign")).where("sign <> 0"))
+
+    def upsert_all(self, batches: Mapping[Table, DataFrame], staged: bool = False) -> dict[Table, DataFrame]:
+        """:meth:`upsert` into several tables side by side, and return the change of each."""
+        upserts = [partial(self.upsert, table, batch, staged) for table, batch in batches.items()]
+        return dict(zip(batches, run_together(self.spark, upserts)))
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one base segment."""
-        if self._change_segments(table):
+        """Rewrite a table that has changes as one base folder."""
+        if len(self.parts.get(table.name, [])) > 1:
             self.overwrite(table, self.read(table))
 
-    def _append(self, table: Table, rows: DataFrame, before: str, after: str) -> Change:
-        earlier = self.segments.get(table.name, [])
-        typed = {name: f"CAST({name} AS {kind})" for name, kind in table.types.items()}
-        marked = project(rows, **typed, _segment=str(len(earlier)), _before=before, _after=after)
-        segment = f"{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex}"
-        write_parquet(marked, f"{self._folder.uri}/{segment}", None if earlier else table.partition_by)
-        self.segments[table.name] = [*earlier, segment]
-        self._written.add(table)
-        stored = self._scan(table, [segment])
-        return Change(*(stored.where(mark).selectExpr(*table.types) for mark in ("_before", "_after")))
-
-    def _fold_changes(self, table: Table) -> None:
-        base, *changes = self.segments[table.name]
-        too_many = len(changes) > MAX_CHANGE_SEGMENTS
-        change_bytes = sum(map(self._folder.size, changes))
-        if not too_many and change_bytes < LARGE_CHANGE_BYTES:
-            return
-        if change_bytes >= MAX_CHANGE_SHARE * self._folder.size(base):
-            self.compact(table)
-        elif too_many:
-            self.segments[table.name] = [base]
-            self._append(table, self._newest(table, self._scan(table, changes)), before="false", after="_after")
-
     def commit(self) -> None:
         """Show all writes to new readers at once. Fails if another writer has committed in the meantime."""
-        for table in list(self._written):
-            self._fold_changes(table)
+        due = [table for table in self._written if len(self.parts[table.name][1:]) > MAX_CHANGES]
+        run_together(self.spark, [partial(self._fold_changes, table) for table in due])
         self.version += 1
-        state = {"version": self.version, "segments": self.segments, "finished_batches": self.finished_batches}
+        state = {"version": self.version, "parts": self.parts, "finished_batches": self.finished_batches}
         self._folder.publish_text(f"{COMMITS}/{self.version:012d}.json", json.dumps(state, indent=1))
 
+    def _append(self, table: Table, change: DataFrame) -> DataFrame:
+        earlier = self.parts.get(table.name, [])
+        part = f"{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex}"
+        rows = change.withColumn("_part", F.lit(len(earlier))).to(table.file_schema)
+        stored = write_parquet(rows, f"{self._folder.uri}/{part}", None if earlier else table.partition_by)
+        self.parts[table.name] = [*earlier, part]
+        self._written.add(table)
+        return stored.drop("_part")
+
+    def _fold_changes(self, table: Table) -> None:
+        base, *changes = self.parts[table.name]
+        if sum(map(self._folder.size, changes)) >= MAX_CHANGE_SHARE * self._folder.size(base):
+            self.compact(table)
+        else:
+            self.parts[table.name] = [base]
+            self._append(table, _last_word(table, self._scan(table, changes)))
+
 
 class TableSet:
     """The tables under one root folder. Without a root, a new folder in shared storage is taken."""
@@ -219,14 +215,15 @@ class TableSet:
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Overwrite one table in a commit of its own, and return its rows as stored."""
         with self.transaction() as transaction:
-            return transaction.overwrite(table, rows)
+            transaction.overwrite(table, rows)
+        return transaction.read(table)
 
-    def unused_segments(self) -> list[str]:
-        """Folders that neither the last commit nor a running writer needs, for a retention job to clear."""
+    def unused_folders(self) -> list[str]:
+        """The folders that neither the last commit nor a running writer needs, for a retention job to clear."""
         snapshot = self.snapshot()
         return [
             f"{self.root}/{table}/{name}"
-            for table, used in snapshot.segments.items()
+            for table, used in snapshot.parts.items()
             for name in self._folder.names(table)
             if f"{table}/{name}" not in used and int(name.partition("-")[0]) <= snapshot.version
         ]

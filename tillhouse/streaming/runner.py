@@ -1,7 +1,5 @@
 """Feeding a stream into a set of tables, one commit per micro-batch."""
 
-from __future__ import annotations
-
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame

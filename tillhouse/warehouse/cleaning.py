@@ -2,130 +2,156 @@
 
 A sale record is *accepted* if it has an id and a readable time, a line record if it has an id.
 The *current* sale or line is the accepted record of its id that arrived last; it replaces earlier
-ones whole. Current rows are chosen first and cleaned afterwards, so resent records cost little.
+ones whole. Current rows are chosen first and cleaned afterwards, so resent records cost little, and
+Spark neither reads nor cleans a column that the caller does not use.
+
+Every job starts with the same few hundred expressions, so they are built once per process.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money, times
-from tillhouse.functions.text import clean_id, clean_text, is_filled
+from tillhouse.functions.text import clean_or_empty, clean_text, is_filled
 from tillhouse.functions.values import is_set, or_zero, read_count, read_number, read_quantity
-from tillhouse.operators.frames import compute_once, derive
-from tillhouse.operators.rows import ARRIVAL, latest, without_copies
-from tillhouse.sources.tables import LINE_ITEMS, SALES
+from tillhouse.operators.frames import once, spread
+from tillhouse.operators.rows import ARRIVAL, RECORD, latest
+from tillhouse.sources.tables import ID_COLUMNS, LINE_ITEMS, SALES
 
-SALE_LABELS = ("location_name", "order_type", "tender", "customer_type", "promo_code")
+SALE_LABELS = ("location_name", "order_type", "staff_id", "tender", "customer_type", "promo_code")
 SALE_AMOUNTS = ("subtotal", "discount_amount", "tax_amount", "total")
 SALE_FLAGS = ("voided", "refunded")
 TAX_PARTS = ("tax_excise", "tax_local", "tax_state")
 PRODUCT = ("product_id", "product_name", "category")
 LINE_AMOUNTS = ("unit_price", "total", "discount")
 
-# Why a raw record is not accepted; null if it is.
-REJECTION_REASON = {
-    SALES: f"""CASE WHEN NOT {is_filled("sale_id")} THEN 'missing_id'
-                    WHEN NOT {is_filled("ts")} THEN 'missing_time'
-                    WHEN {times.read_instant("ts")} IS NULL THEN 'bad_time' END""",
-    LINE_ITEMS: f"CASE WHEN NOT {is_filled('line_item_id')} THEN 'missing_id' END",
-}
 
+@cache
+def _own_id(source: str) -> Column:
+    return clean_or_empty(F.col(ID_COLUMNS[source]))
+
+
+@cache
+def _instant() -> Column:
+    return times.read_instant(F.col("ts"))
+
+
+@cache
+def _sale_values() -> dict[str, Column]:
+    return {
+        **{name: clean_text(F.col(name)) for name in SALE_LABELS},
+        **{name: or_zero(read_number(F.col(name))) for name in SALE_AMOUNTS + TAX_PARTS},
+        **{name: is_set(F.col(name)) for name in SALE_FLAGS},
+        "number_of_items": or_zero(read_count(F.col("number_of_items"))),
+    }
+
+
+@cache
+def _sale_figures() -> dict[str, Column]:
+    return {
+        "total": money.signed_total(F.col("total"), F.col("refunded")),
+        "discount_rate": money.discount_rate(F.col("discount_amount"), F.col("subtotal")),
+    }
+
+
+@cache
+def _product_values() -> dict[str, Column]:
+    cleaned = {name: clean_text(F.col(name)) for name in PRODUCT}
+    return {**cleaned, "product_id": F.coalesce(cleaned["product_id"], clean_or_empty(F.col("product_name")))}
+
+
+@cache
+def _line_values() -> dict[str, Column]:
+    return {
+        **_product_values(),
+        **{name: or_zero(read_number(F.col(name))) for name in LINE_AMOUNTS},
+        "sale_id": clean_text(F.col("sale_id")),
+        "quantity": or_zero(read_quantity(F.col("quantity"))),
+        "unit_cost": read_number(F.col("unit_cost")),
+    }
 
-def _with_clean_id(raw: DataFrame, id_column: str) -> DataFrame:
-    # The fallback never applies. It marks the id as not null, which spares joins a second cleaning.
-    return derive(raw.where(is_filled(id_column)), **{id_column: f"coalesce({clean_id(id_column)}, '')"})
+
+@cache
+def _calendar() -> dict[str, Column]:
+    return times.calendar_columns(F.col("ts_local"))
+
+
+def spread_by_id(raw: DataFrame, source: str) -> DataFrame:
+    """Share a small scan of raw records among the cores, such that choosing current rows needs no further shuffle."""
+    return spread(raw, _own_id(source))
+
+
+def _identified(raw: DataFrame, source: str) -> DataFrame:
+    return raw.where(is_filled(F.col(ID_COLUMNS[source]))).withColumn(ID_COLUMNS[source], _own_id(source))
 
 
 def accepted_sales(raw: DataFrame) -> DataFrame:
     """Accepted sale rows with a cleaned ``sale_id`` and ``ts_utc``. Other columns are still raw."""
-    return compute_once(_with_clean_id(raw, "sale_id"), ts_utc=times.read_instant("ts")).where("ts_utc IS NOT NULL")
+    return _identified(raw, SALES).withColumn("ts_utc", once(_instant())).where(F.col("ts_utc").isNotNull())
 
 
 def accepted_lines(raw: DataFrame) -> DataFrame:
     """Accepted line rows with a cleaned ``line_item_id``. Other columns are still raw."""
-    return _with_clean_id(raw, "line_item_id")
+    return _identified(raw, LINE_ITEMS)
+
+
+def rejection_reason(source: str) -> Column:
+    """Why a raw record is not accepted; null if it is."""
+    reason = F.when(~is_filled(F.col(ID_COLUMNS[source])), "missing_id")
+    if source == SALES:
+        return reason.when(~is_filled(F.col("ts")), "missing_time").when(_instant().isNull(), "bad_time")
+    return reason
 
 
 def rejected_records(raw: DataFrame, source: str) -> DataFrame:
     """The records that are not accepted, untouched and once each, with a ``reason``."""
-    return without_copies(derive(raw, reason=REJECTION_REASON[source]).where("reason IS NOT NULL"))
+    return raw.withColumn("reason", rejection_reason(source)).dropna(subset="reason").dropDuplicates(list(RECORD))
 
 
 def clean_sale_values(rows: DataFrame) -> DataFrame:
     """Clean all of a sale but its id and time: unreadable numbers are 0, unreadable flags false, refunds negative."""
-    typed = derive(
-        rows,
-        **{name: clean_text(name) for name in SALE_LABELS},
-        **{name: or_zero(read_number(name)) for name in SALE_AMOUNTS + TAX_PARTS},
-        **{name: is_set(name) for name in SALE_FLAGS},
-        staff_id=clean_id("staff_id"),
-        number_of_items=or_zero(read_count("number_of_items")),
-    )
-    return derive(
-        typed,
-        total=money.signed_total("total", "refunded"),
-        discount_rate=money.discount_rate("discount_amount", "subtotal"),
-    )
+    return rows.withColumns(_sale_values()).withColumns(_sale_figures())
 
 
 def clean_product(rows: DataFrame) -> DataFrame:
     """Clean the id, name and category of a product. The id falls back to the name, then to the empty text."""
-    return derive(
-        rows,
-        product_id=f"coalesce({clean_id('product_id')}, {clean_text('product_name')}, '')",
-        product_name=clean_text("product_name"),
-        category=clean_text("category"),
-    )
+    return rows.withColumns(_product_values())
 
 
 def clean_line_values(rows: DataFrame) -> DataFrame:
     """Clean all of a line but its id. Unreadable numbers are 0, except ``unit_cost``, which is then null."""
-    return derive(
-        clean_product(rows),
-        **{name: or_zero(read_number(name)) for name in LINE_AMOUNTS},
-        sale_id=clean_id("sale_id"),
-        quantity=or_zero(read_quantity("quantity")),
-        unit_cost=read_number("unit_cost"),
-    )
+    return rows.withColumns(_line_values())
 
 
 def typed_sales(raw: DataFrame) -> DataFrame:
     """Every sale row cleaned, accepted or not."""
-    return clean_sale_values(derive(raw, sale_id=clean_id("sale_id"), ts_utc=times.read_instant("ts")))
+    return clean_sale_values(raw.withColumns({"sale_id": clean_text(F.col("sale_id")), "ts_utc": _instant()}))
 
 
 def typed_lines(raw: DataFrame) -> DataFrame:
     """Every line row cleaned, accepted or not."""
-    return clean_line_values(derive(raw, line_item_id=clean_id("line_item_id")))
-
-
-def sale_records(raw: DataFrame) -> DataFrame:
-    """All accepted sale rows, cleaned. Superseded records and copies are still among them."""
-    return clean_sale_values(accepted_sales(raw))
-
-
-def line_records(raw: DataFrame) -> DataFrame:
-    """All accepted line rows, cleaned. Superseded records and copies are still among them."""
-    return clean_line_values(accepted_lines(raw))
+    return clean_line_values(raw.withColumn("line_item_id", clean_text(F.col("line_item_id"))))
 
 
-def current_sales(raw: DataFrame) -> DataFrame:
-    """One cleaned row per ticket."""
-    return clean_sale_values(latest(accepted_sales(raw), "sale_id"))
+def current_sales(raw: DataFrame, *by: str) -> DataFrame:
+    """One cleaned row per ticket, or per ticket and value of ``by``."""
+    return clean_sale_values(latest(accepted_sales(raw), "sale_id", *by))
 
 
-def current_lines(raw: DataFrame) -> DataFrame:
-    """One cleaned row per line."""
-    return clean_line_values(latest(accepted_lines(raw), "line_item_id"))
+def current_lines(raw: DataFrame, *by: str) -> DataFrame:
+    """One cleaned row per line, or per line and value of ``by``."""
+    return clean_line_values(latest(accepted_lines(raw), "line_item_id", *by))
 
 
-def product_spellings(raw: DataFrame) -> DataFrame:
+def product_spellings(raw: DataFrame, *by: str) -> DataFrame:
     """The latest record of each raw spelling of a product, cleaned.
 
     A product's latest record is among these, and there are far fewer of them to clean than lines.
     """
-    newest = latest(accepted_lines(raw), "product_id", "product_name")
-    return clean_product(newest).selectExpr(*PRODUCT, *ARRIVAL)
+    newest = latest(accepted_lines(raw), "product_name", "product_id", *by)
+    return clean_product(newest.select(*PRODUCT, *ARRIVAL, *by))
 
 
 def current_products(raw: DataFrame) -> DataFrame:
@@ -135,16 +161,14 @@ def current_products(raw: DataFrame) -> DataFrame:
 
 def with_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``tz``, the zone of ``location_name``. Unlisted stores and unknown zone names get the default."""
-    known = zones.selectExpr("location_key", "tz").where(
-        r"tz RLIKE r'\A[A-Za-z]\S*\z' AND try_cast(concat('2000-01-01 00:00:00 ', tz) AS TIMESTAMP) IS NOT NULL"
-    )
-    joined = rows.join(known, F.expr("lower(location_name) = location_key"), "left").drop("location_key")
-    return derive(joined, tz=f"coalesce(tz, '{times.DEFAULT_ZONE}')")
+    known = zones.where(times.is_zone(F.col("tz")))
+    joined = rows.join(known, F.lower("location_name") == F.col("location_key"), "left").drop("location_key")
+    return joined.fillna({"tz": times.DEFAULT_ZONE})
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
     """Add ``ts_local``, ``date``, ``hour``, ``day_of_week`` and ``daypart`` from ``ts_utc`` and ``tz``."""
-    return derive(compute_once(rows, ts_local=times.wall_clock("ts_utc", "tz")), **times.calendar_columns("ts_local"))
+    return rows.withColumn("ts_local", once(times.wall_clock(F.col("ts_utc"), F.col("tz")))).withColumns(_calendar())
 
 
 def in_store_time(sales: DataFrame, zones: DataFrame) -> DataFrame:

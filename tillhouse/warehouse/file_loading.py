@@ -3,50 +3,45 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import derive, project, summarize
 from tillhouse.operators.joins import lookup
-from tillhouse.session import run_together
 from tillhouse.sources import landing
-from tillhouse.sources.export_files import FILE_COLUMNS, IS_REFUSED, file_records, file_verdicts, parse_files
+from tillhouse.sources.export_files import FILE_COLUMNS, file_records, file_verdicts, is_refused, parse_files
 from tillhouse.sources.tables import LINE_ITEMS, SALES
 from tillhouse.storage.tables import Table, TableSet, Transaction
-from tillhouse.warehouse.cleaning import REJECTION_REASON
-from tillhouse.warehouse.loading import merge_records
+from tillhouse.warehouse.cleaning import rejection_reason
+from tillhouse.warehouse.loading import warehouse_rows
 
 REFUSED_FILES = Table(
     "refused_files",
     """file_id BIGINT, file_name STRING, source STRING, landed_at TIMESTAMP_NTZ, status STRING,
        missing_columns STRING, body BINARY""",
-    ("file_id",),
+    key=("file_id",),
 )
 
 # One row per fetch run. A skipped run names its first failed pull and what was wrong with it.
-FETCH_RUNS = Table("fetch_runs", "run_id BIGINT, loaded BOOLEAN, failed_pull_id BIGINT, reason STRING", ("run_id",))
+FETCH_RUNS = Table(
+    "fetch_runs", "run_id BIGINT, loaded BOOLEAN, failed_pull_id BIGINT, reason STRING", key=("run_id",)
+)
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """One row per file: its verdict, how many of a good file's records would be rejected, a refused file's body."""
-    reason = f"IF(source = '{SALES}', {REJECTION_REASON[SALES]}, {REJECTION_REASON[LINE_ITEMS]})"
-    rejected = f"sum(IF(status = 'ok', int({reason} IS NOT NULL), NULL))"
-    return summarize(parse_files(files), *FILE_COLUMNS, "body", rejected_records=rejected)
+    reason = F.when(F.col("source") == SALES, rejection_reason(SALES)).otherwise(rejection_reason(LINE_ITEMS))
+    rejected = F.when(F.col("status") == "ok", F.count(reason))
+    return parse_files(files).groupBy(*FILE_COLUMNS, "body").agg(rejected.alias("rejected_records"))
 
 
 def _merge_parsed(transaction: Transaction, parsed: DataFrame, loadable: DataFrame, zones: DataFrame) -> None:
     """Quarantine the refused files among ``parsed`` and merge the records among ``loadable``."""
-    raw_sales, raw_lines = file_records(loadable, SALES), file_records(loadable, LINE_ITEMS)
-    run_together(
-        transaction.spark,
-        [
-            lambda: merge_records(transaction, raw_sales, raw_lines, zones),
-            lambda: transaction.put(REFUSED_FILES, parsed.where(IS_REFUSED).dropDuplicates(["file_id"])),
-        ],
-    )
+    rows = warehouse_rows(file_records(loadable, SALES), file_records(loadable, LINE_ITEMS), zones)
+    transaction.upsert_all({**rows, REFUSED_FILES: parsed.where(is_refused()).dropDuplicates(["file_id"])})
 
 
 def merge_files(transaction: Transaction, files: DataFrame, zones: DataFrame) -> None:
     """Merge export files into the six tables. Bad files and records are set aside; merging twice changes nothing."""
-    parsed = transaction.stage(parse_files(files))
+    parsed = transaction.stage(parse_files(files).hint("rebalance"))
     _merge_parsed(transaction, parsed, parsed, zones)
 
 
@@ -58,13 +53,17 @@ def load_files(warehouse: TableSet, sales: Sequence[str], line_items: Sequence[s
 
 def judge_runs(pull_log: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Rows of :data:`FETCH_RUNS`: a run is loaded if every pull was answered with a good or an empty file."""
-    pulls = pull_log.join(project(verdicts, "status", pull_id="file_id"), "pull_id", "left")
-    fault = f"""CASE WHEN http_status IS NULL THEN 'no_answer'
-                     WHEN http_status <> 200 THEN 'http_' || http_status
-                     WHEN status IS NULL AND has_body THEN 'missing_file'
-                     WHEN {IS_REFUSED} THEN status END"""
-    runs = summarize(derive(pulls, fault=fault), "run_id", first="min(IF(fault IS NULL, NULL, (pull_id, fault)))")
-    return project(runs, "run_id", loaded="first IS NULL", failed_pull_id="first.pull_id", reason="first.fault")
+    http_status, status = F.col("http_status"), F.col("status")
+    fault = (
+        F.when(http_status.isNull(), "no_answer")
+        .when(http_status != 200, F.concat(F.lit("http_"), http_status))
+        .when(status.isNull() & F.col("has_body"), "missing_file")
+        .when(is_refused(), status)
+    )
+    failure = F.when(fault.isNotNull(), F.struct(F.col("pull_id").alias("failed_pull_id"), fault.alias("reason")))
+    pulls = pull_log.join(verdicts.select(F.col("file_id").alias("pull_id"), status), "pull_id", "left")
+    runs = pulls.groupBy("run_id").agg(F.min(failure).alias("failure"))
+    return runs.select("run_id", F.col("failure").isNull().alias("loaded"), "failure.*")
 
 
 def load_pulls(warehouse: TableSet, landing_dir: str, zones: DataFrame) -> None:
@@ -73,8 +72,8 @@ def load_pulls(warehouse: TableSet, landing_dir: str, zones: DataFrame) -> None:
     with warehouse.transaction() as transaction:
         # The log is written after its files, so listing it first never finds a pull ahead of its file.
         pull_log = landing.read_pull_log(spark, landing_dir)
-        parsed = transaction.stage(parse_files(landing.read_landing(spark, landing_dir)))
+        parsed = transaction.stage(parse_files(landing.read_landing(spark, landing_dir)).hint("rebalance"))
         runs = transaction.put(FETCH_RUNS, judge_runs(pull_log, file_verdicts(parsed)))
         good_pulls = lookup(pull_log, runs.where("loaded"), "run_id", how="left_semi")
-        loadable = lookup(parsed, project(good_pulls, file_id="pull_id"), "file_id", how="left_semi")
+        loadable = lookup(parsed, good_pulls.select(F.col("pull_id").alias("file_id")), "file_id", how="left_semi")
         _merge_parsed(transaction, parsed, loadable, zones)

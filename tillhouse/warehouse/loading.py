@@ -1,157 +1,78 @@
-"""Loading raw export records into a stored warehouse: all at once, or batch after batch with a log."""
+"""Merging raw export records into a stored warehouse."""
 
-from __future__ import annotations
-
-import datetime as dt
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents_sum
-from tillhouse.functions.times import month_start
-from tillhouse.operators.frames import derive, project, summarize, union_all
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.rows import RECORD
-from tillhouse.session import run_together
 from tillhouse.sources.tables import LINE_ITEMS, RECORD_TABLES, SALES, SCHEMAS
-from tillhouse.storage.scratch import staging
-from tillhouse.storage.tables import Change, Snapshot, Table, TableSet, Transaction
+from tillhouse.storage.tables import Snapshot, Table, TableSet
 from tillhouse.warehouse import cleaning, star
 from tillhouse.warehouse.views import publish_views
 
 # For each source, the table of records that were set aside: all their raw columns and the reason.
 QUARANTINE = {
-    source: Table(f"rejected_{source}", f"{SCHEMAS[name]}, reason STRING", RECORD)
+    source: Table(f"rejected_{source}", f"{SCHEMAS[name]}, reason STRING", key=RECORD)
     for source, name in RECORD_TABLES.items()
 }
 
-LANDING_MONTH = month_start("landed_at")
-
-LOAD_LOG = Table(
-    "load_log",
-    "batch_month DATE, table_name STRING, inserted BIGINT, replaced BIGINT, rows_after BIGINT",
-    ("batch_month", "table_name"),
-)
-
 
 class BrokenKeyError(RuntimeError):
     """Rows about to be published have a missing or repeated key."""
 
 
-def merge(
-    transaction: Transaction, batches: Mapping[Table, DataFrame], raw: Mapping[str, DataFrame]
-) -> dict[Table, Change]:
-    """Upsert a batch into each table, and quarantine each source's raw records that are not accepted, side by side."""
-    upserts = [partial(transaction.upsert, table, rows) for table, rows in batches.items()]
-    rejections = [
-        partial(transaction.put, QUARANTINE[source], cleaning.rejected_records(records, source))
-        for source, records in raw.items()
-    ]
-    return dict(zip(batches, run_together(transaction.spark, upserts + rejections)))
+def quarantined(raw: DataFrame, source: str) -> dict[Table, DataFrame]:
+    """The rows that raw records give their source's quarantine table."""
+    return {QUARANTINE[source]: cleaning.rejected_records(raw, source)}
 
 
-def merge_records(
-    transaction: Transaction, raw_sales: DataFrame, raw_lines: DataFrame, zones: DataFrame
-) -> dict[Table, Change]:
-    """Merge accepted records into the six tables, creating any that is missing, and set the others aside."""
-    batches = star.line_tables(raw_lines) | star.sale_tables(raw_sales, zones)
-    return merge(transaction, batches, {SALES: raw_sales, LINE_ITEMS: raw_lines})
+def warehouse_rows(raw_sales: DataFrame, raw_lines: DataFrame, zones: DataFrame, *by: str) -> dict[Table, DataFrame]:
+    """The rows that raw records give each of the six tables and the two quarantine tables."""
+    return {
+        **star.line_tables(raw_lines, *by),
+        **star.sale_tables(raw_sales, zones, *by),
+        **quarantined(raw_sales, SALES),
+        **quarantined(raw_lines, LINE_ITEMS),
+    }
 
 
 def check_keys(written: Mapping[Table, DataFrame]) -> None:
     """Raise :class:`BrokenKeyError` unless the key of every row is filled and unique in its table."""
     keys = union_all(
-        project(rows, table_name=f"'{table.name}'", key=f"array({', '.join(f'string({c})' for c in table.key)})")
+        rows.select(F.lit(table.name).alias("table"), F.array(*(F.col(c).cast("string") for c in table.key)).alias("key"))
         for table, rows in written.items()
     )
-    counted = summarize(keys, "table_name", "key", rows="count(*)")
-    broken = counted.where("rows > 1 OR size(array_compact(key)) < size(key)").first()
+    counted = keys.groupBy("table", "key").agg(F.count("*").alias("rows"))
+    broken = counted.where((F.col("rows") > 1) | F.exists("key", F.isnull)).orderBy("table", "key").first()
     if broken:
-        raise BrokenKeyError(f"{broken.table_name} has {broken.rows} row(s) with key {broken.key}")
+        raise BrokenKeyError(f"{broken.table} has {broken.rows} row(s) with key {broken.key}")
 
 
 def load_records(warehouse: TableSet, raw_sales: DataFrame, raw_lines: DataFrame, zones: DataFrame) -> None:
-    """Merge raw records into the warehouse. Nothing is published unless the written keys are sound."""
+    """Merge raw records into the warehouse in one commit. Nothing is published unless the written keys are sound."""
     with warehouse.transaction() as transaction:
-        changes = merge_records(transaction, raw_sales, raw_lines, zones)
-        check_keys({table: change.after for table, change in changes.items()})
-
-
-def with_action(rows: DataFrame, table: Table, change: Change) -> DataFrame:
-    """Add what a merge did to each of a table's rows: ``inserted``, ``replaced`` or ``kept``."""
-    key = list(table.key)
-    marked = rows.join(project(change.after, *key, _merged="true"), key, "left")
-    marked = marked.join(project(change.before, *key, _known="true"), key, "left")
-    action = "CASE WHEN _known THEN 'replaced' WHEN _merged THEN 'inserted' ELSE 'kept' END"
-    return derive(marked, action=action).drop("_merged", "_known")
-
-
-def _log_entries(earlier_log: DataFrame, month: dt.date, changes: Mapping[Table, Change]) -> DataFrame:
-    """Count, per table, the keys that a batch brought and how many of them were stored already."""
-    names = ", ".join(repr(table.name) for table in changes)
-    counted = [
-        earlier_log.sparkSession.sql(f"SELECT explode(array({names})) AS table_name"),
-        project(earlier_log, "table_name", earlier="inserted"),
-        *(project(change.signed(), "sign", table_name=repr(table.name)) for table, change in changes.items()),
-    ]
-    entries = summarize(
-        union_all(counted),
-        "table_name",
-        inserted="coalesce(sum(sign), 0)",
-        replaced="count_if(sign < 0)",
-        rows_after="coalesce(sum(sign), 0) + coalesce(sum(earlier), 0)",
-    )
-    return derive(entries, batch_month=f"DATE '{month}'")
-
+        changes = transaction.upsert_all(warehouse_rows(raw_sales, raw_lines, zones))
+        check_keys({table: changes[table].where("sign = 1") for table in star.TABLES})
 
-def landing_months(*raw: DataFrame) -> list[dt.date]:
-    """The first days of the calendar months in which any of the records landed, oldest first."""
-    months = union_all(project(records, month=LANDING_MONTH) for records in raw).distinct()
-    return sorted(row.month for row in months.collect())
 
-
-def split_off_last_month(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records that landed before the last month of arrival, and those that landed in it."""
-    last = max(landing_months(raw), default=dt.date.max)
-    return raw.where(f"{LANDING_MONTH} < DATE '{last}'"), raw.where(f"{LANDING_MONTH} = DATE '{last}'")
-
-
-def load_month(
-    warehouse: TableSet, month: dt.date, raw_sales: DataFrame, raw_lines: DataFrame, zones: DataFrame
-) -> None:
-    """Load one month's batch of records and log it, in one commit. A finished month is skipped."""
-    if month.isoformat() in warehouse.snapshot().finished_batches:
-        return
-    with warehouse.transaction() as transaction:
-        changes = merge_records(transaction, raw_sales, raw_lines, zones)
-        transaction.put(LOAD_LOG, _log_entries(transaction.read(LOAD_LOG), month, changes))
-        transaction.finished_batches.append(month.isoformat())
-
-
-def load_by_month(warehouse: TableSet, raw_sales: DataFrame, raw_lines: DataFrame, zones: DataFrame) -> None:
-    """Load every month of arrival, oldest first. After a stop this goes on at the first unfinished one."""
-    finished = warehouse.snapshot().finished_batches
-    months = [month for month in landing_months(raw_sales, raw_lines) if month.isoformat() not in finished]
-    if not months:
-        return
-    with staging(warehouse.spark) as stage:
-        # The backlog is filed by month once, so that a batch reads only its own records.
-        pending = [derive(raw, month=LANDING_MONTH).where(f"month >= DATE '{months[0]}'") for raw in (raw_sales, raw_lines)]
-        backlog = run_together(warehouse.spark, [partial(stage, raw, "month") for raw in pending])
-        for month in months:
-            sales, lines = (raw.where(f"month = DATE '{month}'").drop("month") for raw in backlog)
-            load_month(warehouse, month, sales, lines, zones)
+def with_action(rows: DataFrame, table: Table, change: DataFrame) -> DataFrame:
+    """Add what an upsert did to each of a table's rows: ``inserted``, ``replaced`` or ``kept``."""
+    action = F.when(F.min("sign") < 0, "replaced").otherwise("inserted")
+    actions = change.groupBy(*table.key).agg(action.alias("action"))
+    return rows.join(actions, list(table.key), "left").fillna({"action": "kept"})
 
 
 def control_totals(snapshot: Snapshot) -> DataFrame:
     """Publish the views, and give the row count and summed ``total`` of every table and view."""
     contents = {table.name: snapshot.read(table) for table in star.TABLES} | publish_views(snapshot)
     return union_all(
-        summarize(
-            rows,
-            table_name=repr(name),
-            row_count="count(*)",
-            total_amount=cents_sum("total") if "total" in rows.columns else "double(NULL)",
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            (cents_sum("total") if "total" in rows.columns else F.lit(None).cast("double")).alias("total_amount"),
         )
         for name, rows in contents.items()
     )

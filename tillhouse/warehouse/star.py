@@ -3,45 +3,66 @@
 Dimensions take every accepted record, also superseded ones, so their rows never have to be taken
 back. Beside its published columns a stored row names the record it came from, which lets batches be
 merged in any order.
+
+The ``*_rows`` functions give one row per key. Given further columns ``by`` that tell batches apart,
+they give one per key and batch.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions import keys
 from tillhouse.functions.text import clean_text
 from tillhouse.functions.times import month_start
-from tillhouse.operators.frames import derive, project, summarize
-from tillhouse.operators.rows import ARRIVAL, latest
+from tillhouse.operators.rows import ARRIVAL, latest, latest_first
 from tillhouse.sources.tables import ORIGIN
 from tillhouse.storage.tables import Table
 from tillhouse.warehouse import cleaning
 
-DIM_LOCATION = Table("dim_location", f"location_id INT, location_name STRING, tz STRING, {ORIGIN}", ("location_id",))
-DIM_STAFF = Table("dim_staff", f"staff_key STRING, staff_id STRING, {ORIGIN}", ("staff_key",))
+
+def _earliest_first() -> list[Column]:
+    return [F.asc("ts_local")]
+
+
+DIM_LOCATION = Table(
+    "dim_location",
+    f"location_id INT, location_name STRING, tz STRING, {ORIGIN}",
+    key=("location_id",),
+    precedence=latest_first,
+)
+DIM_STAFF = Table(
+    "dim_staff",
+    f"staff_key STRING, staff_id STRING, {ORIGIN}",
+    key=("staff_key",),
+    precedence=latest_first,
+)
 DIM_PRODUCT = Table(
     "dim_product",
     f"product_key STRING, product_id STRING, product_name STRING, category STRING, {ORIGIN}",
-    ("product_key",),
+    key=("product_key",),
+    precedence=latest_first,
 )
 DIM_CALENDAR = Table(
     "dim_calendar",
     "calendar_key BIGINT, tz STRING, ts_local TIMESTAMP_NTZ, date DATE, hour INT, day_of_week STRING, daypart STRING",
-    ("calendar_key", "tz"),
-    precedence="ts_local",
+    key=("calendar_key", "tz"),
+    precedence=_earliest_first,
 )
 FACT_SALES = Table(
     "fact_sales",
     f"""sale_id STRING, calendar_key BIGINT, location_id INT, staff_key STRING, order_type STRING, subtotal DOUBLE,
         discount_amount DOUBLE, tax_amount DOUBLE, total DOUBLE, number_of_items INT, voided BOOLEAN,
         refunded BOOLEAN, discount_rate DOUBLE, {ORIGIN}, utc_month DATE""",
-    ("sale_id",),
+    key=("sale_id",),
+    precedence=latest_first,
     partition_by="utc_month",
 )
 FACT_LINE_ITEMS = Table(
     "fact_line_items",
     f"""line_item_id STRING, sale_id STRING, product_key STRING, quantity INT, unit_price DOUBLE, total DOUBLE,
         discount DOUBLE, {ORIGIN}""",
-    ("line_item_id",),
+    key=("line_item_id",),
+    precedence=latest_first,
 )
 
 DIMENSIONS = (DIM_LOCATION, DIM_STAFF, DIM_PRODUCT, DIM_CALENDAR)
@@ -51,68 +72,72 @@ TABLES = DIMENSIONS + FACTS
 
 def published_columns(table: Table) -> list[str]:
     """A table's columns without those that only serve merging and partitioning."""
-    return [name for name in table.types if name not in (*ARRIVAL, table.partition_by)]
+    return [name for name in table.columns if name not in (*ARRIVAL, table.partition_by)]
 
 
-def _latest_spellings(raw_sales: DataFrame, column: str) -> DataFrame:
+def _latest_spellings(raw_sales: DataFrame, column: str, *by: str) -> DataFrame:
     """The cleaned value and latest arrival of each raw spelling in a column."""
-    spellings = latest(cleaning.accepted_sales(raw_sales), column)
-    return project(spellings, *ARRIVAL, **{column: clean_text(column)}).where(f"{column} IS NOT NULL")
+    spellings = latest(cleaning.accepted_sales(raw_sales), column, *by)
+    return spellings.select(clean_text(F.col(column)).alias(column), *ARRIVAL, *by).where(F.col(column).isNotNull())
 
 
-def location_rows(raw_sales: DataFrame, zones: DataFrame) -> DataFrame:
-    """One row per store id, with the name on its latest record and that name's zone."""
-    stores = derive(_latest_spellings(raw_sales, "location_name"), location_id=keys.location_id("location_name"))
-    return cleaning.with_zone(DIM_LOCATION.winners(stores), zones)
+def location_rows(raw_sales: DataFrame, zones: DataFrame, *by: str) -> DataFrame:
+    """Each store id with the name on its latest record and that name's zone."""
+    stores = _latest_spellings(raw_sales, "location_name", *by)
+    keyed = stores.withColumn("location_id", keys.location_id(F.col("location_name")))
+    return cleaning.with_zone(latest(keyed, "location_id", *by), zones)
 
 
-def staff_rows(raw_sales: DataFrame) -> DataFrame:
-    """One row per cashier key. Sales without a cashier add none."""
-    return DIM_STAFF.winners(derive(_latest_spellings(raw_sales, "staff_id"), staff_key=keys.staff_key("staff_id")))
+def staff_rows(raw_sales: DataFrame, *by: str) -> DataFrame:
+    """Each cashier key with the id on its latest record. Sales without a cashier add none."""
+    cashiers = _latest_spellings(raw_sales, "staff_id", *by)
+    return latest(cashiers.withColumn("staff_key", keys.staff_key(F.col("staff_id"))), "staff_key", *by)
 
 
-def product_rows(raw_lines: DataFrame) -> DataFrame:
-    """One row per product key, with the id, name and category on its latest record."""
-    spellings = cleaning.product_spellings(raw_lines)
-    return DIM_PRODUCT.winners(derive(spellings, product_key=keys.product_key("product_id")))
+def product_rows(raw_lines: DataFrame, *by: str) -> DataFrame:
+    """Each product key with the id, name and category on its latest record."""
+    products = cleaning.product_spellings(raw_lines, *by)
+    return latest(products.withColumn("product_key", keys.product_key(F.col("product_id"))), "product_key", *by)
 
 
-def calendar_rows(raw_sales: DataFrame, zones: DataFrame) -> DataFrame:
-    """One row per UTC minute and zone with a sale, showing the wall clock of the earliest."""
-    zoned = cleaning.with_zone(
-        project(cleaning.accepted_sales(raw_sales), "ts_utc", location_name=clean_text("location_name")), zones
+def calendar_rows(raw_sales: DataFrame, zones: DataFrame, *by: str) -> DataFrame:
+    """Each UTC minute and zone with a sale, showing the wall clock of the earliest."""
+    located = cleaning.accepted_sales(raw_sales).withColumn("location_name", clean_text(F.col("location_name")))
+    minutes = (
+        cleaning.with_zone(located, zones)
+        .groupBy(keys.calendar_key(F.col("ts_utc")).alias("calendar_key"), "tz", *by)
+        .agg(F.min("ts_utc").alias("ts_utc"))
+    )
+    return cleaning.with_calendar(minutes)
+
+
+def sale_rows(raw_sales: DataFrame, *by: str) -> DataFrame:
+    """Each current sale with its dimension keys."""
+    return cleaning.current_sales(raw_sales, *by).withColumns(
+        {
+            "calendar_key": keys.calendar_key(F.col("ts_utc")),
+            "location_id": keys.location_id(F.col("location_name")),
+            "staff_key": keys.staff_key(F.col("staff_id")),
+            "utc_month": month_start("ts_utc"),
+        }
     )
-    keyed = derive(zoned, calendar_key=keys.calendar_key("ts_utc"))
-    return cleaning.with_calendar(summarize(keyed, "calendar_key", "tz", ts_utc="min(ts_utc)"))
-
-
-def sale_rows(raw_sales: DataFrame) -> DataFrame:
-    """One row per current sale, with its dimension keys."""
-    return derive(
-        cleaning.current_sales(raw_sales),
-        calendar_key=keys.calendar_key("ts_utc"),
-        location_id=keys.location_id("location_name"),
-        staff_key=keys.staff_key("staff_id"),
-        utc_month=month_start("ts_utc"),
-    ).selectExpr(*FACT_SALES.types)
 
 
-def line_rows(raw_lines: DataFrame) -> DataFrame:
-    """One row per current line, with its product key."""
-    lines = derive(cleaning.current_lines(raw_lines), product_key=keys.product_key("product_id"))
-    return lines.selectExpr(*FACT_LINE_ITEMS.types)
+def line_rows(raw_lines: DataFrame, *by: str) -> DataFrame:
+    """Each current line with its product key."""
+    return cleaning.current_lines(raw_lines, *by).withColumn("product_key", keys.product_key(F.col("product_id")))
 
 
-def sale_tables(raw_sales: DataFrame, zones: DataFrame) -> dict[Table, DataFrame]:
+def sale_tables(raw_sales: DataFrame, zones: DataFrame, *by: str) -> dict[Table, DataFrame]:
     """The rows of the four tables that come from sale records."""
     return {
-        FACT_SALES: sale_rows(raw_sales),
-        DIM_CALENDAR: calendar_rows(raw_sales, zones),
-        DIM_LOCATION: location_rows(raw_sales, zones),
-        DIM_STAFF: staff_rows(raw_sales),
+        FACT_SALES: sale_rows(raw_sales, *by),
+        DIM_CALENDAR: calendar_rows(raw_sales, zones, *by),
+        DIM_LOCATION: location_rows(raw_sales, zones, *by),
+        DIM_STAFF: staff_rows(raw_sales, *by),
     }
 
 
-def line_tables(raw_lines: DataFrame) -> dict[Table, DataFrame]:
+def line_tables(raw_lines: DataFrame, *by: str) -> dict[Table, DataFrame]:
     """The rows of the two tables that come from line records."""
-    return {FACT_LINE_ITEMS: line_rows(raw_lines), DIM_PRODUCT: product_rows(raw_lines)}
+    return {FACT_LINE_ITEMS: line_rows(raw_lines, *by), DIM_PRODUCT: product_rows(raw_lines, *by)}

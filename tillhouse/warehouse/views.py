@@ -6,22 +6,16 @@ gives the rows of a table; it is usually the ``read`` method of a snapshot.
 
 import datetime as dt
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.times import DEFAULT_ZONE, month_start
-from tillhouse.operators.frames import derive
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.tables import Snapshot, Table
-from tillhouse.warehouse.star import (
-    DIM_CALENDAR,
-    DIM_LOCATION,
-    DIM_PRODUCT,
-    DIM_STAFF,
-    FACT_LINE_ITEMS,
-    FACT_SALES,
-    published_columns,
-)
+from tillhouse.warehouse import star
+from tillhouse.warehouse.cleaning import PRODUCT
 
 Reader = Callable[[Table], DataFrame]
 
@@ -33,44 +27,40 @@ _TICKET_FACTS = ("location_id", "order_type", "voided", "refunded")
 
 
 def _published(read: Reader, table: Table) -> DataFrame:
-    return read(table).selectExpr(*published_columns(table))
+    return read(table).selectExpr(*star.published_columns(table))
 
 
 def _located(rows: DataFrame, read: Reader) -> DataFrame:
-    located = lookup(rows, _published(read, DIM_LOCATION), "location_id", how="left")
-    zoned = derive(located, calendar_zone=f"coalesce(tz, '{DEFAULT_ZONE}')")
-    calendar = _published(read, DIM_CALENDAR).withColumnRenamed("tz", "calendar_zone")
+    located = lookup(rows, _published(read, star.DIM_LOCATION), "location_id", how="left")
+    zoned = located.withColumn("calendar_zone", F.coalesce("tz", F.lit(DEFAULT_ZONE)))
+    calendar = _published(read, star.DIM_CALENDAR).withColumnRenamed("tz", "calendar_zone")
     return lookup(zoned, calendar, "calendar_key", "calendar_zone", how="left")
 
 
 def sales_view(read: Reader) -> DataFrame:
     """Every sale with its store, local calendar and cashier."""
-    located = _located(_published(read, FACT_SALES), read)
-    staffed = lookup(located, _published(read, DIM_STAFF), "staff_key", how="left")
-    return staffed.selectExpr(*published_columns(FACT_SALES), *_PLACE_AND_TIME, "day_of_week", "daypart", "staff_id")
-
-
-def labelled_lines(read: Reader) -> DataFrame:
-    """The item view without its ticket's columns, for a reader that joins the sales view anyway."""
-    return lookup(_published(read, FACT_LINE_ITEMS), _published(read, DIM_PRODUCT), "product_key", how="left")
+    located = _located(_published(read, star.FACT_SALES), read)
+    staffed = lookup(located, _published(read, star.DIM_STAFF), "staff_key", how="left")
+    facts = star.published_columns(star.FACT_SALES)
+    return staffed.selectExpr(*facts, *_PLACE_AND_TIME, "day_of_week", "daypart", "staff_id")
 
 
 def items_view(read: Reader) -> DataFrame:
     """Every line with its product's latest labels and its ticket's flags, store and local calendar."""
     # The facts meet first, while both are narrow. Names and calendar columns stay out of that shuffle.
-    tickets = read(FACT_SALES).selectExpr("sale_id", "calendar_key", *_TICKET_FACTS)
-    lines = _located(lookup(_published(read, FACT_LINE_ITEMS), tickets, "sale_id", how="left"), read)
-    labelled = lookup(lines, _published(read, DIM_PRODUCT), "product_key", how="left")
-    product = ("product_id", "product_name", "category")
-    return labelled.selectExpr(*published_columns(FACT_LINE_ITEMS), *_TICKET_FACTS, *_PLACE_AND_TIME, "daypart", *product)
+    tickets = read(star.FACT_SALES).select("sale_id", "calendar_key", *_TICKET_FACTS)
+    lines = _located(lookup(_published(read, star.FACT_LINE_ITEMS), tickets, "sale_id", how="left"), read)
+    labelled = lookup(lines, _published(read, star.DIM_PRODUCT), "product_key", how="left")
+    facts = star.published_columns(star.FACT_LINE_ITEMS)
+    return labelled.selectExpr(*facts, *_TICKET_FACTS, *_PLACE_AND_TIME, "daypart", *PRODUCT)
 
 
 def within(read: Reader, first: dt.date, last: dt.date, days_before: int = 0) -> Reader:
     """A reader that skips the months of the sales fact that cannot hold these local dates or the days before."""
     # No zone is as much as a day away from UTC.
-    earliest, latest = f"date_sub(DATE '{first}', {days_before + 1})", f"date_add(DATE '{last}', 1)"
-    months = f"{FACT_SALES.partition_by} BETWEEN {month_start(earliest)} AND {latest}"
-    return lambda table: read(table).where(months) if table is FACT_SALES else read(table)
+    earliest, latest = F.date_sub(F.lit(first), days_before + 1), F.date_add(F.lit(last), 1)
+    in_reach = F.col(star.FACT_SALES.partition_by).between(month_start(earliest), latest)
+    return lambda table: read(table).where(in_reach) if table is star.FACT_SALES else read(table)
 
 
 def publish_views(snapshot: Snapshot, show_staff_ids: bool = True) -> dict[str, DataFrame]:
@@ -78,8 +68,9 @@ def publish_views(snapshot: Snapshot, show_staff_ids: bool = True) -> dict[str,
 
     Without ``show_staff_ids`` cashiers appear only under their pseudonymous key.
     """
-    sales = sales_view(snapshot.read)
-    views = {SALES_VIEW: sales if show_staff_ids else sales.drop("staff_id"), ITEMS_VIEW: items_view(snapshot.read)}
+    read = cache(snapshot.read)
+    sales = sales_view(read)
+    views = {SALES_VIEW: sales if show_staff_ids else sales.drop("staff_id"), ITEMS_VIEW: items_view(read)}
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     return views
