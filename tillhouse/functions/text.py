@@ -11,10 +11,10 @@ WHITE_SPACE = (
 _SPACE = r"\p{IsWhite_Space}"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
-# Two shapes cover most values and cost a fraction of the general rule: ASCII text that is already
-# clean (In-Store), and ASCII letters followed by a number (TK00-0042).
-_ALREADY_CLEAN = r"\A(?:[A-Z][a-z]*+(?![A-Z])[ -@]*+)++(?<! )\z"
-_ONE_WORD = r"\A[A-Za-z]*+[!-@]*+\z"
+# Most labels are ASCII text that is clean already (In-Store), and most ids are ASCII letters followed
+# by a number (TK00-0042). Each shape has a shortcut that costs a fraction of the general rule.
+_CLEAN_LABEL = r"\A(?:[A-Z][a-z]*+(?![A-Z])[ -@]*+)++(?<! )\z"
+_PLAIN_ID = r"\A[A-Za-z]*+[!-@]*+\z"
 
 # initcap starts a word only after a blank, so a mark is put in wherever else a word starts and taken
 # out afterwards. A "~ " of the text itself is split by a mark, which keeps it from being taken out.
@@ -29,7 +29,8 @@ def padded(pattern: str) -> str:
 
 def is_filled(text: Column) -> Column:
     """True if the text holds more than white space. Never null."""
-    return text.isNotNull() & text.rlike(f"[^{_SPACE}]")
+    starts_visibly = text.between("!", "~")
+    return text.isNotNull() & (starts_visibly | text.rlike(f"[^{_SPACE}]"))
 
 
 def strip(text: Column) -> Column:
@@ -43,19 +44,23 @@ def title_case(text: Column) -> Column:
     return F.replace(F.initcap(marked), F.lit(_MARK))
 
 
-def clean_or_empty(text: Column) -> Column:
-    """The text stripped and in title case, or the empty text if it is null."""
-    cleaned = (
-        F.when(text.rlike(_ALREADY_CLEAN), text)
-        .when(text.rlike(_ONE_WORD), F.initcap(text))
-        .otherwise(title_case(strip(text)))
-    )
-    return F.coalesce(cleaned, F.lit(""))
+def _never_null(text: Column) -> Column:
+    """The text, marked as not null. A join or a filter on nulls then has no reason to compute it a second time."""
+    return F.coalesce(text, F.lit(""))
 
 
 def clean_text(text: Column) -> Column:
-    """The text stripped and in title case, or null if it is blank.
+    """The text stripped and in title case, or null if it is blank."""
+    cleaned = F.when(text.rlike(_CLEAN_LABEL), text).otherwise(title_case(strip(text)))
+    return F.when(is_filled(text), _never_null(cleaned))
 
-    Only the first test can make it null, so Spark answers a filter on nulls without cleaning anything.
-    """
-    return F.when(is_filled(text), clean_or_empty(text))
+
+def clean_id_or_empty(text: Column) -> Column:
+    """The text stripped and in title case, or the empty text if it is blank. Fastest for ids."""
+    capitalised = F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
+    return _never_null(F.when(text.rlike(_PLAIN_ID), capitalised).otherwise(title_case(strip(text))))
+
+
+def clean_id(text: Column) -> Column:
+    """The same as :func:`clean_text` for any text, but fastest for ids."""
+    return F.when(is_filled(text), clean_id_or_empty(text))

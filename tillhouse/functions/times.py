@@ -30,8 +30,15 @@ _INSTANT = padded(rf"{_DATE}(?:[Tt ]({_CLOCK}){_ZONE}?+)?+")
 _AS_ISO = "$1$6-$2$4-$3$5 $7"
 _AS_SIGNED_HHMM = r"$8\0$9$10"
 
-# Most times are ISO and in UTC, which Spark's own cast reads at a fraction of the cost.
-_PLAIN_INSTANT = rf"\A{_YEAR}-\d\d-\d\d[T ]{_CLOCK}Z?+\z"
+# Most times are plain ISO, with or without a zone, which Spark's own casts read at a fraction of the cost.
+_PLAIN = rf"\A{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?+"
+_PLAIN_WITH_ZONE = rf"{_PLAIN}(?:Z|[+-](?:0\d|1[0-4]):[0-5]\d)\z"
+_PLAIN_WITHOUT_ZONE = rf"{_PLAIN}\z"
+
+
+def in_utc(instant: Column) -> Column:
+    """A zoned ``TIMESTAMP`` as the ``TIMESTAMP_NTZ`` that a UTC clock shows then."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def read_instant(text: Column) -> Column:
@@ -40,11 +47,14 @@ def read_instant(text: Column) -> Column:
     Accepts ``YYYY-MM-DD`` or ``MM/DD/YYYY``, alone or followed by ``T`` or a blank,
     ``HH:MM[:SS[.ffffff]]`` and an optional ``Z`` or ``+HH:MM``. Without an offset it is UTC.
     """
-    plain = F.replace(text, F.lit("Z")).try_cast("timestamp_ntz")
     written = F.regexp_replace(text, _INSTANT, _AS_ISO).try_cast("timestamp_ntz")
     hhmm = F.regexp_replace(text, _INSTANT, _AS_SIGNED_HHMM).cast("int")
     offset = F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
-    return F.when(text.rlike(_PLAIN_INSTANT), plain).when(text.rlike(_INSTANT), written - offset)
+    return (
+        F.when(text.rlike(_PLAIN_WITH_ZONE), in_utc(text.try_cast("timestamp_ltz")))
+        .when(text.rlike(_PLAIN_WITHOUT_ZONE), text.try_cast("timestamp_ntz"))
+        .when(text.rlike(_INSTANT), written - offset)
+    )
 
 
 def export_start(end: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.inputs import Exports
-from tillhouse.reports import exceptions
+from tillhouse.reports import cashiers, exceptions
 
 
 def _store_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +28,8 @@ def trailing_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def spike_free_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's normal void and refund rate, once its spike days are set aside."""
     return exceptions.spike_free_baselines(_store_days(spark, data_dir))
+
+
+def cashier_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cashiers who void or refund more often than their colleagues, by more than chance explains."""
+    return cashiers.outliers(Exports(spark, data_dir).sales)

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import spread
 from tillhouse.reports import products
 from tillhouse.sources import landing
 from tillhouse.sources.tables import LINE_ITEMS, SALES, read_lookup, read_table
@@ -48,10 +49,15 @@ class Exports:
         """The line records that have an id. Their other values are still raw."""
         return cleaning.accepted_lines(self.raw_lines)
 
+    @cached_property
+    def sale_records(self) -> DataFrame:
+        """Every accepted sale row, cleaned. Superseded records and copies are among them."""
+        return cleaning.clean_sale_values(self.accepted_sales)
+
     @cached_property
     def local_records(self) -> DataFrame:
-        """Every accepted sale row, cleaned and in its store's time. Superseded records and copies are among them."""
-        return cleaning.in_store_time(cleaning.clean_sale_values(self.accepted_sales), self.zones)
+        """The same rows in their store's time."""
+        return cleaning.in_store_time(self.sale_records, self.zones)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -76,7 +82,7 @@ class Exports:
     @cached_property
     def products(self) -> DataFrame:
         """Each product's latest name and category."""
-        return cleaning.current_products(self.raw_lines)
+        return cleaning.current_products(spread(self.table("line_item_exports"), "product_name"))
 
     @cached_property
     def catalogue(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.inputs import Exports
-from tillhouse.reports import activity, compliance, discounts, estimates, trends
+from tillhouse.reports import activity, cashiers, compliance, discounts, estimates, trends
 from tillhouse.storage.tables import TableSet
 
 
@@ -29,7 +29,7 @@ def store_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cashier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cashier's sales, voids, refunds and discounts beside their store's, under a pseudonym."""
-    return activity.cashier_scorecard(Exports(spark, data_dir).sales)
+    return cashiers.scorecard(Exports(spark, data_dir).sales)
 
 
 def aov_promo_split(spark: SparkSession, data_dir: str) -> DataFrame:

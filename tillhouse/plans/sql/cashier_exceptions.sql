@@ -1,0 +1,14 @@
+WITH counted AS (
+    SELECT location_name, staff_key, metric, count(*) AS tickets, count(*) FILTER (flag) AS flagged,
+           nullif(sum(tickets) OVER store - tickets, 0) AS others, sum(flagged) OVER store - flagged AS others_flagged,
+           sum(flagged) OVER store / sum(tickets) OVER store AS pooled
+    FROM (SELECT *, unnest(['void', 'refund']) AS metric, unnest([voided, refunded]) AS flag FROM current_sales)
+    WHERE location_name IS NOT NULL
+    GROUP BY location_name, staff_key, metric
+    WINDOW store AS (PARTITION BY location_name, metric)
+)
+SELECT location_name, staff_key, metric, tickets, flagged, flagged / tickets AS rate,
+       others_flagged / others AS others_rate,
+       (rate - others_rate) / nullif(sqrt(pooled * (1 - pooled) * (1 / tickets + 1 / others)), 0) AS z_score
+FROM counted
+WHERE z_score > 3

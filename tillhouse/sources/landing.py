@@ -6,6 +6,7 @@ requests. A file saved here is named ``<arrival in UTC>_<id>_<own name>``, so it
 of arrival survives copying. For any other file, the time of its last change counts as its arrival.
 """
 
+import datetime as dt
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import folder_name
 from tillhouse.functions.text import clean_text
+from tillhouse.functions.times import in_utc
 from tillhouse.operators.frames import no_rows, union_all
 from tillhouse.sources.export_files import source_of
 from tillhouse.sources.tables import LINE_ITEMS, NEVER_TOO_OLD, SALES, SCHEMAS
@@ -78,7 +80,7 @@ def land_uploads(uploads: DataFrame, landing: str) -> None:
 
 
 def land_pulls(pulls: DataFrame, landing: str) -> None:
-    """Save the successful answers among rows of ``store_pulls`` as files, then log all the requests."""
+    """Save the successful answers among rows of ``store_pulls`` as files, then log all the requests. Give it whole runs."""
     endpoint, body = F.col("endpoint"), F.col("body")
     own_name = F.when(endpoint == SALES, "answer.csv").otherwise("answer.json")
     name = F.format_string(
@@ -104,8 +106,7 @@ def _as_export_files(found: DataFrame, kind: Column) -> DataFrame:
     def from_name(groups: str) -> Column:
         return F.when(name.rlike(_SAVED_NAME), F.regexp_replace(name, _SAVED_NAME, groups))
 
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    changed_at = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
+    changed_at = in_utc(F.col("modificationTime"))
     return found.select(
         F.coalesce(from_name("$5").try_cast("bigint"), F.xxhash64("path", "modificationTime")).alias("file_id"),
         F.coalesce(from_name("$6"), name).alias("file_name"),
@@ -130,9 +131,15 @@ def read_files(spark: SparkSession, sales: Sequence[str] = (), line_items: Seque
     return union_all(found) if found else no_rows(spark, SCHEMAS["uploaded_files"])
 
 
-def read_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """All export files of a landing folder, one per row. Spark passes over files of zero bytes."""
-    return _as_export_files(_find(spark, [landing]), _kind_by_folder())
+def read_landing(spark: SparkSession, landing: str, since: dt.date | None = None) -> DataFrame:
+    """The export files of a landing folder, one per row. Spark passes over files of zero bytes.
+
+    Saved files whose name shows an arrival before the day ``since`` are not even opened.
+    """
+    found = _find(spark, [landing])
+    if since:
+        found = found.where(F.col("_metadata.file_name") >= since.isoformat())
+    return _as_export_files(found, _kind_by_folder())
 
 
 def stream_landing(spark: SparkSession, landing: str, batch_files: int = BATCH_FILES) -> DataFrame:

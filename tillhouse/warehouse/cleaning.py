@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money, times
-from tillhouse.functions.text import clean_or_empty, clean_text, is_filled
+from tillhouse.functions.text import clean_id, clean_id_or_empty, clean_text, is_filled
 from tillhouse.functions.values import is_set, or_zero, read_count, read_number, read_quantity
 from tillhouse.operators.frames import once, spread
 from tillhouse.operators.rows import ARRIVAL, RECORD, latest
 from tillhouse.sources.tables import ID_COLUMNS, LINE_ITEMS, SALES
 
-SALE_LABELS = ("location_name", "order_type", "staff_id", "tender", "customer_type", "promo_code")
+SALE_LABELS = ("location_name", "order_type", "tender", "customer_type", "promo_code")
 SALE_AMOUNTS = ("subtotal", "discount_amount", "tax_amount", "total")
 SALE_FLAGS = ("voided", "refunded")
 TAX_PARTS = ("tax_excise", "tax_local", "tax_state")
@@ -30,7 +30,7 @@ LINE_AMOUNTS = ("unit_price", "total", "discount")
 
 @cache
 def _own_id(source: str) -> Column:
-    return clean_or_empty(F.col(ID_COLUMNS[source]))
+    return clean_id_or_empty(F.col(ID_COLUMNS[source]))
 
 
 @cache
@@ -44,6 +44,7 @@ def _sale_values() -> dict[str, Column]:
         **{name: clean_text(F.col(name)) for name in SALE_LABELS},
         **{name: or_zero(read_number(F.col(name))) for name in SALE_AMOUNTS + TAX_PARTS},
         **{name: is_set(F.col(name)) for name in SALE_FLAGS},
+        "staff_id": clean_id(F.col("staff_id")),
         "number_of_items": or_zero(read_count(F.col("number_of_items"))),
     }
 
@@ -58,8 +59,12 @@ def _sale_figures() -> dict[str, Column]:
 
 @cache
 def _product_values() -> dict[str, Column]:
-    cleaned = {name: clean_text(F.col(name)) for name in PRODUCT}
-    return {**cleaned, "product_id": F.coalesce(cleaned["product_id"], clean_or_empty(F.col("product_name")))}
+    product_id, name = F.col("product_id"), F.col("product_name")
+    return {
+        "product_id": clean_id_or_empty(F.when(is_filled(product_id), product_id).otherwise(name)),
+        "product_name": clean_text(name),
+        "category": clean_text(F.col("category")),
+    }
 
 
 @cache
@@ -67,7 +72,7 @@ def _line_values() -> dict[str, Column]:
     return {
         **_product_values(),
         **{name: or_zero(read_number(F.col(name))) for name in LINE_AMOUNTS},
-        "sale_id": clean_text(F.col("sale_id")),
+        "sale_id": clean_id(F.col("sale_id")),
         "quantity": or_zero(read_quantity(F.col("quantity"))),
         "unit_cost": read_number(F.col("unit_cost")),
     }
@@ -127,12 +132,12 @@ def clean_line_values(rows: DataFrame) -> DataFrame:
 
 def typed_sales(raw: DataFrame) -> DataFrame:
     """Every sale row cleaned, accepted or not."""
-    return clean_sale_values(raw.withColumns({"sale_id": clean_text(F.col("sale_id")), "ts_utc": _instant()}))
+    return clean_sale_values(raw.withColumns({"sale_id": clean_id(F.col("sale_id")), "ts_utc": _instant()}))
 
 
 def typed_lines(raw: DataFrame) -> DataFrame:
     """Every line row cleaned, accepted or not."""
-    return clean_line_values(raw.withColumn("line_item_id", clean_text(F.col("line_item_id"))))
+    return clean_line_values(raw.withColumn("line_item_id", clean_id(F.col("line_item_id"))))
 
 
 def current_sales(raw: DataFrame, *by: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Loading export files into a stored warehouse: managers' uploads, and the vendor's answers run by run."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from tillhouse.sources.export_files import FILE_COLUMNS, file_records, file_verd
 from tillhouse.sources.tables import LINE_ITEMS, SALES
 from tillhouse.storage.tables import Table, TableSet, Transaction
 from tillhouse.warehouse.cleaning import rejection_reason
-from tillhouse.warehouse.loading import warehouse_rows
+from tillhouse.warehouse.loading import QUARANTINE, warehouse_rows
 
 REFUSED_FILES = Table(
     "refused_files",
@@ -20,6 +21,9 @@ REFUSED_FILES = Table(
     key=("file_id",),
 )
 
+# The tables of everything that a load could not take.
+SET_ASIDE = (REFUSED_FILES, *QUARANTINE.values())
+
 # One row per fetch run. A skipped run names its first failed pull and what was wrong with it.
 FETCH_RUNS = Table(
     "fetch_runs", "run_id BIGINT, loaded BOOLEAN, failed_pull_id BIGINT, reason STRING", key=("run_id",)
@@ -33,6 +37,11 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return parse_files(files).groupBy(*FILE_COLUMNS, "body").agg(rejected.alias("rejected_records"))
 
 
+def _stage_parsed(transaction: Transaction, files: DataFrame) -> DataFrame:
+    """Parse files once. Rebalancing evens out their sizes for all the steps that follow."""
+    return transaction.stage(parse_files(files).hint("rebalance"))
+
+
 def _merge_parsed(transaction: Transaction, parsed: DataFrame, loadable: DataFrame, zones: DataFrame) -> None:
     """Quarantine the refused files among ``parsed`` and merge the records among ``loadable``."""
     rows = warehouse_rows(file_records(loadable, SALES), file_records(loadable, LINE_ITEMS), zones)
@@ -41,7 +50,7 @@ def _merge_parsed(transaction: Transaction, parsed: DataFrame, loadable: DataFra
 
 def merge_files(transaction: Transaction, files: DataFrame, zones: DataFrame) -> None:
     """Merge export files into the six tables. Bad files and records are set aside; merging twice changes nothing."""
-    parsed = transaction.stage(parse_files(files).hint("rebalance"))
+    parsed = _stage_parsed(transaction, files)
     _merge_parsed(transaction, parsed, parsed, zones)
 
 
@@ -67,13 +76,14 @@ def judge_runs(pull_log: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def load_pulls(warehouse: TableSet, landing_dir: str, zones: DataFrame) -> None:
-    """Load a landing folder of vendor answers in one commit, each fetch run whole or not at all."""
+    """Load the fetch runs of a landing folder that were not judged before: in one commit, each whole or not at all."""
     spark = warehouse.spark
     with warehouse.transaction() as transaction:
         # The log is written after its files, so listing it first never finds a pull ahead of its file.
-        pull_log = landing.read_pull_log(spark, landing_dir)
-        parsed = transaction.stage(parse_files(landing.read_landing(spark, landing_dir)).hint("rebalance"))
-        runs = transaction.put(FETCH_RUNS, judge_runs(pull_log, file_verdicts(parsed)))
-        good_pulls = lookup(pull_log, runs.where("loaded"), "run_id", how="left_semi")
+        pulls = lookup(landing.read_pull_log(spark, landing_dir), transaction.read(FETCH_RUNS), "run_id", how="left_anti")
+        first_day = pulls.agg(F.to_date(F.min("pulled_at"))).first()[0] or dt.date.max
+        parsed = _stage_parsed(transaction, landing.read_landing(spark, landing_dir, since=first_day))
+        runs = transaction.put(FETCH_RUNS, judge_runs(pulls, file_verdicts(parsed)))
+        good_pulls = lookup(pulls, runs.where("loaded"), "run_id", how="left_semi")
         loadable = lookup(parsed, good_pulls.select(F.col("pull_id").alias("file_id")), "file_id", how="left_semi")
         _merge_parsed(transaction, parsed, loadable, zones)

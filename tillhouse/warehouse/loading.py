@@ -1,6 +1,6 @@
 """Merging raw export records into a stored warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,14 +65,15 @@ def with_action(rows: DataFrame, table: Table, change: DataFrame) -> DataFrame:
     return rows.join(actions, list(table.key), "left").fillna({"action": "kept"})
 
 
-def control_totals(snapshot: Snapshot) -> DataFrame:
-    """Publish the views, and give the row count and summed ``total`` of every table and view."""
-    contents = {table.name: snapshot.read(table) for table in star.TABLES} | publish_views(snapshot)
+def control_totals(snapshot: Snapshot, also: Sequence[Table] = ()) -> DataFrame:
+    """Publish the views, and give the row count and summed ``total`` of each, of the six tables and of any others."""
+    contents = {table.name: snapshot.read(table) for table in (*star.TABLES, *also)} | publish_views(snapshot)
+    no_amount = F.lit(None).cast("double")
     return union_all(
         rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            (cents_sum("total") if "total" in rows.columns else F.lit(None).cast("double")).alias("total_amount"),
+            (cents_sum("total") if ("total", "double") in rows.dtypes else no_amount).alias("total_amount"),
         )
         for name, rows in contents.items()
     )
