@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -11,10 +12,10 @@ from tests.support.comparing import assert_as_stated, assert_rows, stated_rows
 from tests.support.tables import LANDED, read_rows, upload, write_tables
 from tillhouse.plans import files, streams
 from tillhouse.plans.inputs import Exports
-from tillhouse.sources import landing
+from tillhouse.sources import landing, large_files
 from tillhouse.sources.extracts import export_trailing_period
 from tillhouse.storage.tables import TableSet
-from tillhouse.warehouse import file_loading, star
+from tillhouse.warehouse import file_loading, star, views
 
 HEADER = "sale_id,ts,location_name,total"
 SALE = {"id": "j1", "ts": "2026-03-01", "store": "mill"}
@@ -99,6 +100,39 @@ def test_loading_files_twice_gives_the_warehouse_of_their_records(spark, uploads
     assert_as_stated(spark.table("items_enriched"), uploads_dir, "items_enriched")
 
 
+def test_large_csv_files_read_in_pieces_give_the_same_records(spark, tmp_path, monkeypatch, configured):
+    shuffler = random.Random(9)
+    stores = ["mill", '12" pipe', '"two\nlines"', '"""\n\n""\r\nx,\n"', '"' + "\n" * 9 + '"', '"\n,"', "côte"]
+
+    def body(prefix, last=""):
+        records = [f"{prefix}{number},2026-03-01,{shuffler.choice(stores)},{number}" for number in range(400)]
+        return "\ufeff" + "\n" * 9 + "\r\n".join([HEADER, *records, last]) + "\nend,2026-03-01" * 30
+
+    uploads = [
+        upload("good [1].csv", body("a")),
+        upload("open.csv", body("b", 'x,"never closed')),
+        upload("long.csv", body("c", "1,2,3,4,5")),
+        upload("large.json", json.dumps([SALE | {"id": number} for number in range(50)])),
+        upload("small.csv", f"{HEADER}\ns1,2026-03-01"),
+    ]
+    exports = Exports(spark, write_tables(tmp_path, uploaded_files=uploads, **plain_files.record_tables(uploads)))
+    folder, warehouse = tmp_path / "a b", TableSet(spark, tmp_path / "warehouse")
+    landing.land_uploads(exports.table("uploaded_files"), str(folder))
+
+    monkeypatch.setattr(file_loading, "LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(large_files, "STRETCH_LINES", 3)
+    # Spark refuses to read a larger file whole, so the test fails if one of the large CSV files is.
+    configured({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.sources.binaryFile.maxLength": "5000"})
+    file_loading.load_files(warehouse, [folder / "sales"], [], exports.zones)
+
+    read = warehouse.snapshot().read
+    assert_as_stated(views.sales_view(read), tmp_path, "sales_enriched")
+    origins = stated_rows(tmp_path, "current_sales", "SELECT sale_id, export_id, row_no FROM {}")
+    assert_rows(read(star.FACT_SALES).select("sale_id", "export_id", "row_no"), origins)
+    refused = read(file_loading.REFUSED_FILES).select("file_name", "status")
+    assert_rows(refused, [("open.csv", "unreadable"), ("long.csv", "unreadable")])
+
+
 def test_streamed_files_give_the_same_warehouse(spark, uploads_dir):
     assert_as_stated(streams.stream_landing_files(spark, uploads_dir), uploads_dir, "items_enriched")
 

@@ -1,7 +1,6 @@
 """Jobs that clean export records and build the star schema from them, table by table or as a whole."""
 
 from collections.abc import Callable, Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import RECORD, latest
 from tillhouse.plans.inputs import Exports
-from tillhouse.session import run_together
 from tillhouse.sources.export_files import ALIASES
 from tillhouse.sources.tables import ID_COLUMNS, LINE_ITEMS, SALES
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize_all
 from tillhouse.storage.tables import Snapshot, Table, TableSet
 from tillhouse.warehouse import batches, cleaning, loading, star, views
 
@@ -86,17 +84,17 @@ def fact_line_items(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _build(star.FACT_LINE_ITEMS, star.line_rows(Exports(spark, data_dir).raw_lines), output_dir)
 
 
-def _unstored(spark: SparkSession, rows: Mapping[Table, DataFrame]) -> views.Reader:
+def _unstored(rows: Mapping[Table, DataFrame]) -> views.Reader:
     """A reader of tables that are not in a warehouse. Dimensions are computed first, so that their size is known."""
     dimensions = [table for table in rows if table in star.DIMENSIONS]
-    computed = run_together(spark, [partial(materialize, rows[table]) for table in dimensions])
+    computed = materialize_all(*(rows[table] for table in dimensions))
     return {**rows, **dict(zip(dimensions, computed))}.__getitem__
 
 
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticket with its store, local calendar and cashier, straight from the exports."""
     exports = Exports(spark, data_dir)
-    return views.sales_view(_unstored(spark, star.sale_tables(exports.raw_sales, exports.zones)))
+    return views.sales_view(_unstored(star.sale_tables(exports.raw_sales, exports.zones)))
 
 
 def items_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +102,7 @@ def items_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = Exports(spark, data_dir)
     rows = star.sale_tables(exports.raw_sales, exports.zones) | star.line_tables(exports.raw_lines)
     del rows[star.DIM_STAFF]
-    return views.items_view(_unstored(spark, rows))
+    return views.items_view(_unstored(rows))
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -38,11 +38,6 @@ def hourly_counts(sales: DataFrame) -> DataFrame:
     return throughput(sales, "hour").unpivot("hour", THROUGHPUT, "metric", "count")
 
 
-def store_hours(sales: DataFrame) -> DataFrame:
-    """:func:`throughput` per known store, local date and hour."""
-    return throughput(in_stores(sales), "location_name", "date", "hour")
-
-
 def weekly_heatmap(sales: DataFrame) -> DataFrame:
     """:func:`throughput` of every store for all hours of the week, empty ones included."""
     slotted = in_stores(sales).withColumn("slot", F.weekday("date") * 24 + F.col("hour"))

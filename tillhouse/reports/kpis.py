@@ -4,21 +4,17 @@ Tickets are read once and reduced to *cells*: sums per date, store, order type a
 selected period and the earlier one are both taken from those cells.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import measures
 from tillhouse.functions.money import cents_sum, exact_sum
-from tillhouse.functions.times import DAYPARTS
 from tillhouse.functions.values import or_zero, percent_change, ratio
 from tillhouse.operators.frames import named, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.reports import saved_filters
-from tillhouse.reports.selection import DEFAULT_DAYS, default_selection
-from tillhouse.session import run_together
-from tillhouse.storage.scratch import materialize
+from tillhouse.reports.selection import default_selection
+from tillhouse.storage.scratch import materialize, materialize_all
 
 # Last week's sales count only if their value in each of these columns also occurs among the selected sales.
 LIKE_FOR_LIKE = ("location_name", "order_type", "daypart")
@@ -106,19 +102,18 @@ def default_headline(sales: DataFrame, lines: DataFrame) -> DataFrame:
 
 def headline_by_filter(sales: DataFrame, items: DataFrame, filters: DataFrame) -> DataFrame:
     """The figures of every saved filter that selects any sale."""
-    narrow = [
+    sales, items = materialize_all(
         sales.select("sale_id", "date", "staff_id", *LIKE_FOR_LIKE, *TICKET_VALUES),
         items.select("sale_id", "category", "quantity"),
-    ]
-    sales, items = run_together(sales.sparkSession, [partial(materialize, rows) for rows in narrow])
-
-    # Units come from the selected items, so they join the cells as rows of their own.
-    matched = saved_filters.sales_by_filter(sales, items, filters).withColumn("units", F.lit(0))
-    selected = materialize(sums(matched, "filter_id", "start_date", "end_date", *LIKE_FOR_LIKE))
-    units = saved_filters.items_by_filter(sales, items, filters).groupBy("filter_id").agg(F.sum("quantity").alias("units"))
-
-    periods = filters.select("filter_id", "start_date", "end_date", F.explode(F.lit(list(DAYPARTS))).alias("daypart"))
-    earlier = lookup(net_cells(sales), periods, "daypart").where(saved_filters.covers(F.date_add("date", DEFAULT_DAYS)))
+    )
+    # A ticket's units depend on the filter, so they are summed from the selected items and not per ticket.
+    chosen_sales = saved_filters.sales_by_filter(sales, items, filters).withColumn("units", F.lit(0))
+    chosen_items = saved_filters.items_by_filter(sales, items, filters)
+    selected, units, earlier = materialize_all(
+        sums(chosen_sales, "filter_id", *LIKE_FOR_LIKE),
+        chosen_items.groupBy("filter_id").agg(F.sum("quantity").alias("units")),
+        saved_filters.week_before(net_cells(sales), filters),
+    )
     return _figures_per_filter(union_all([_comparable(selected, earlier, "filter_id"), units]))
 
 

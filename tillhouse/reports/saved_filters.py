@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import DAYPARTS
 from tillhouse.operators.joins import lookup
-from tillhouse.reports.selection import TICKET_LISTS
+from tillhouse.reports.selection import DEFAULT_DAYS, TICKET_LISTS
 
 
 def _is_open(name: str) -> Column:
@@ -17,31 +17,42 @@ def _is_open(name: str) -> Column:
     return F.col(name).isNull() | (F.size(name) == 0)
 
 
-def covers(date: Column) -> Column:
+def _covers(date: Column) -> Column:
     """True if the date is in the filter's range. Null for a filter without dates."""
     return date.between(F.col("start_date"), F.coalesce("end_date", "start_date"))
 
 
-def _matches(rows: DataFrame, filters: DataFrame, categories: Column) -> DataFrame:
-    """One row per row and filter that it meets, given the array of the row's ``categories``.
+def _joined(rows: DataFrame, filters: DataFrame, conditions: list[Column]) -> DataFrame:
+    """One row per row and filter that allows its daypart and meets the conditions.
 
     A filter is listed under each daypart that it allows, which makes this a hash join.
     """
     dayparts = F.when(_is_open("dayparts"), F.lit(list(DAYPARTS))).otherwise(F.array_distinct("dayparts"))
+    listed = filters.withColumn("allowed_daypart", F.explode(dayparts))
+    return rows.join(listed, [F.col("daypart").eqNullSafe(F.col("allowed_daypart")), *conditions])
+
+
+def _matches(rows: DataFrame, filters: DataFrame, categories: Column) -> DataFrame:
+    """One row per row and filter that selects it, given the array of the row's ``categories``."""
     conditions = [
-        F.col("daypart").eqNullSafe(F.col("allowed_daypart")),
-        F.col("start_date").isNull() | covers(F.col("date")),
-        *(_is_open(name) | F.array_contains(name, F.col(TICKET_LISTS[name])) for name in ("locations", "order_types", "staff")),
+        F.col("start_date").isNull() | _covers(F.col("date")),
+        *(_is_open(name) | F.array_contains(name, F.col(column)) for name, column in TICKET_LISTS.items()),
         _is_open("categories") | F.arrays_overlap("categories", categories),
     ]
-    return rows.join(filters.withColumn("allowed_daypart", F.explode(dayparts)), conditions)
+    return _joined(rows, filters, conditions)
+
+
+def week_before(rows: DataFrame, filters: DataFrame) -> DataFrame:
+    """Add ``filter_id`` to the rows of each filter's dayparts that are dated a week before its dates."""
+    return _joined(rows, filters, [_covers(F.date_add("date", DEFAULT_DAYS))]).select("filter_id", *rows.columns)
 
 
 def sales_by_filter(sales: DataFrame, items: DataFrame, filters: DataFrame) -> DataFrame:
     """One row per filter and ticket that it selects."""
     # Only categories that some filter names are kept, which bounds the list of even the largest ticket.
     named = filters.select(F.explode(F.array_compact("categories")).alias("category"))
-    contents = lookup(items, named, "category", how="left_semi").groupBy("sale_id").agg(F.collect_set("category").alias("held"))
+    wanted = lookup(items, named, "category", how="left_semi")
+    contents = wanted.groupBy("sale_id").agg(F.collect_set("category").alias("held"))
     return _matches(sales.join(contents, "sale_id", "left"), filters, F.col("held"))
 
 

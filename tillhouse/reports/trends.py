@@ -28,12 +28,6 @@ def _store_sum(amount: str, date: str, first: int, last: int) -> Column:
     return F.sum(amount).over(Window.partitionBy("location_name").orderBy(F.unix_date(date)).rangeBetween(first, last))
 
 
-def daily_sales(sales: DataFrame) -> DataFrame:
-    """Tickets, net sales and average order value per known store and local date."""
-    days = in_stores(sales).groupBy(*STORE_DAY).agg(measures.tickets(), measures.net_sales())
-    return days.withColumn("aov", F.col("net_sales") / F.col("tickets"))
-
-
 def daily_kpis(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """Rows of :data:`STORE_DAILY_KPIS`: a store day's figures, last week's net sales and a seven-day total."""
     return (

@@ -60,6 +60,11 @@ def source_of(kind: Column) -> Column:
     return F.when(kind == SALES, SALES).otherwise(LINE_ITEMS)
 
 
+def is_json(name: Column) -> Column:
+    """True if a file of this name is JSON. Any other is CSV."""
+    return name.rlike(r"(?i)\.json\z")
+
+
 def is_refused() -> Column:
     """True for the row of a file that holds something but cannot be loaded."""
     return ~F.col("status").isin("ok", "empty")
@@ -118,7 +123,7 @@ def _judging_steps() -> dict[str, Column]:
     )
     return {
         "source": source_of(F.col("kind")),
-        "file_format": F.when(F.col("file_name").rlike(r"(?i)\.json\z"), "json").otherwise("csv"),
+        "file_format": F.when(is_json(F.col("file_name")), "json").otherwise("csv"),
         "text": F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body),
         "sheet": once(_sheet(F.col("text"))),
         "headers": once(F.transform(F.get(sheet, 0), _header_name)),
@@ -137,24 +142,25 @@ def _record_values() -> list[Column]:
     return named({"row_no": F.col("index").cast("bigint") + 1, **values})
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, *kept: str) -> DataFrame:
     """One row per record of every good file, and one row without ``row_no`` for every other file.
 
-    Each row has its file's :data:`FILE_COLUMNS` and the record's raw values under their standard
-    names. ``status`` is ``ok``, ``empty``, ``missing_columns`` or ``unreadable``: JSON that is not
-    one array of objects, or CSV with an open quote or a record longer than its header. The row of
+    Each row has its file's :data:`FILE_COLUMNS` and ``kept`` columns, and the record's raw values under
+    their standard names. ``status`` is ``ok``, ``empty``, ``missing_columns`` or ``unreadable``: JSON that
+    is not one array of objects, or CSV with an open quote or a record longer than its header. The row of
     a refused file keeps the ``body``. No content can make this fail.
     """
     for name, column in _judging_steps().items():
         files = files.withColumn(name, column)
     records = F.when(F.col("status") == "ok", F.slice("sheet", 2, F.size("sheet")))
-    rows = files.select(*FILE_COLUMNS, "body", "positions", F.posexplode_outer(records).alias("index", "cells"))
-    return rows.select(*FILE_COLUMNS, "body", *_record_values())
+    of_file = (*FILE_COLUMNS, *kept, "body")
+    rows = files.select(*of_file, "positions", F.posexplode_outer(records).alias("index", "cells"))
+    return rows.select(*of_file, *_record_values())
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
-    """One row per file of :func:`parse_files`."""
-    return parsed.where(F.col("row_no").isNull() | (F.col("row_no") == 1)).select(*FILE_COLUMNS, "body")
+    """The first row of every file of :func:`parse_files`."""
+    return parsed.where(F.col("row_no").isNull() | (F.col("row_no") == 1))
 
 
 def file_records(parsed: DataFrame, source: str) -> DataFrame:

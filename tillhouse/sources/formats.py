@@ -10,11 +10,13 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The CSV grammar. Only a quote at the start of a field opens one; inside it, a quote is written twice.
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"|(?!"))[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _ALL_QUOTES_CLOSED = rf"\A{_FIELD}(?:[,\r\n]{_FIELD})*+\z"
 
+# A JSON string and a JSON number, each with its text as a group.
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _JSON_NUMBER = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+[,}\]])"
 
@@ -34,10 +36,20 @@ def _csv_cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
 
 
+def ends_in_quotes(text: Column) -> Column:
+    """True if comma-separated text ends inside a quoted field."""
+    return ~text.rlike(_ALL_QUOTES_CLOSED)
+
+
+def first_csv_record(text: Column) -> Column:
+    """The first record of comma-separated text as it is written, or the empty text if there is none."""
+    return F.regexp_extract(text, _RECORD, 0)
+
+
 def csv_sheet(text: Column) -> Column:
     """The records of comma-separated text without its empty lines, or null if a quote is left open."""
     records = F.regexp_extract_all(text, F.lit(_RECORD), 0)
-    return F.when(text.rlike(_ALL_QUOTES_CLOSED), F.transform(records, _csv_cells))
+    return F.when(~ends_in_quotes(text), F.transform(records, _csv_cells))
 
 
 def _json_objects(text: Column) -> Column:

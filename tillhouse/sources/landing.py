@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import folder_name
 from tillhouse.functions.text import clean_text
 from tillhouse.functions.times import in_utc
-from tillhouse.operators.frames import no_rows, union_all
+from tillhouse.operators.frames import union_all
 from tillhouse.sources.export_files import source_of
-from tillhouse.sources.tables import LINE_ITEMS, NEVER_TOO_OLD, SALES, SCHEMAS
+from tillhouse.sources.tables import LINE_ITEMS, NEVER_TOO_OLD, SALES
 from tillhouse.storage.folders import Folder
 
 PULL_LOG = "_pulls/log"
@@ -113,6 +113,9 @@ def _as_export_files(found: DataFrame, kind: Column) -> DataFrame:
         kind.alias("kind"),
         F.coalesce(from_name("$1 $2:$3:$4").try_cast("timestamp_ntz"), changed_at).alias("landed_at"),
         F.col("content").alias("body"),
+        F.col("_metadata.file_path").alias("uri"),
+        "path",
+        "length",
     )
 
 
@@ -125,10 +128,12 @@ def _kind_by_folder() -> Column:
 
 
 def read_files(spark: SparkSession, sales: Sequence[str] = (), line_items: Sequence[str] = ()) -> DataFrame:
-    """Export files, one per row, from two lists of files, folders or patterns. Either may be empty."""
+    """Export files, one per row, from two lists of files, folders or patterns. Either may be empty.
+
+    A filter on ``length`` or ``uri`` keeps files from being opened.
+    """
     given = {SALES: sales, LINE_ITEMS: line_items}
-    found = [_as_export_files(_find(spark, paths), F.lit(kind)) for kind, paths in given.items() if paths]
-    return union_all(found) if found else no_rows(spark, SCHEMAS["uploaded_files"])
+    return union_all(_as_export_files(_find(spark, paths), F.lit(kind)) for kind, paths in given.items())
 
 
 def read_landing(spark: SparkSession, landing: str, since: dt.date | None = None) -> DataFrame:

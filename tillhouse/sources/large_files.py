@@ -1,0 +1,85 @@
+"""Reading CSV exports that are too large for one task, such as a chain's whole history in one file.
+
+Spark reads the file in splits, and its lines are gathered into short *stretches*. A quoted field may hold
+line breaks, so a stretch can end in the middle of a record. Such a stretch is joined with the next. The
+resulting *pieces* each get the file's header and are parsed like small files.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.export_files import file_verdicts, is_refused, parse_files
+from tillhouse.sources.formats import ends_in_quotes, first_csv_record
+from tillhouse.storage.scratch import Stage
+
+STRETCH_LINES = 10_000
+
+
+def _joined(order: str) -> Column:
+    """Aggregate: the ``text`` of the rows as consecutive lines."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n").alias("text")
+
+
+def _stretches(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``text`` of consecutive lines, with the ``uri`` of its file and a ``place`` that sorts in file order."""
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+    )
+    place = F.struct("split", (F.col("line") - F.col("line") % STRETCH_LINES).alias("line"))
+    return lines.groupBy("uri", place.alias("place")).agg(_joined("line"))
+
+
+def _piece_numbers(stretches: DataFrame) -> DataFrame:
+    """The ``piece`` of each stretch. A new one begins after every stretch that ends outside quotes.
+
+    A stretch is tried both as starting outside and inside quotes. If it ends alike either way, that settles
+    the state. Otherwise it keeps or flips the state before it. So the windows need two flags per stretch.
+    """
+    text, in_order = F.col("text"), Window.partitionBy("uri").orderBy("place")
+    opens, stays_open = F.col("opens"), F.col("stays_open")
+    since_settled = Window.partitionBy("uri", "settled").orderBy("place")
+    ends_outside = F.col("ends_outside")
+    piece = Window.partitionBy("uri", "piece")
+    return (
+        stretches.withColumns({"opens": ends_in_quotes(text), "stays_open": ends_in_quotes(F.concat(F.lit('"'), text))})
+        .withColumn("settled", F.count_if(opens == stays_open).over(in_order))
+        .withColumn("ends_outside", F.count_if(opens).over(since_settled) % 2 == 0)
+        .withColumn("piece", F.count_if(ends_outside).over(in_order) - ends_outside.cast("int"))
+        # A quote that never closes would swallow the rest of the file. Its first stretch is enough to refuse that.
+        .withColumn("needed", F.bool_or(ends_outside).over(piece) | (F.col("place") == F.min("place").over(piece)))
+        .where("needed")
+        .select("uri", "place", "piece")
+    )
+
+
+def _with_headers(pieces: DataFrame) -> DataFrame:
+    """Add ``body``: the text of a piece under the first record of its file."""
+    text = F.col("text")
+    first = F.min(F.struct("piece", first_csv_record(text).alias("header")))
+    headers = pieces.where(first_csv_record(text) != "").groupBy("uri").agg(first.alias("first"))
+    header = F.when(F.col("piece") > F.col("first.piece"), F.col("first.header"))
+    return lookup(pieces, headers, "uri").withColumn("body", F.concat_ws("\n", header, text))
+
+
+def parse_large_files(files: DataFrame, paths: Sequence[str], stage: Stage) -> DataFrame:
+    """Like :func:`parse_files`, for the CSV files at ``paths``. In ``files`` they have a ``uri`` and no body.
+
+    One bad piece refuses the whole file. Such a file's ``body`` is that piece, and ``records`` counts per piece.
+    """
+    stretches = stage(_stretches(files.sparkSession, paths))
+    numbered = stretches.join(_piece_numbers(stretches), ["uri", "place"])
+    pieces = stage(numbered.groupBy("uri", "piece").agg(_joined("place")))
+    parsed = stage(parse_files(lookup(_with_headers(pieces), files, "uri"), "piece"))
+
+    refused, records = parsed.where(is_refused()), F.col("records")
+    before = F.sum(records).over(Window.partitionBy("file_id").orderBy("piece")) - records
+    offsets = file_verdicts(parsed).select("file_id", "piece", before.alias("before"))
+    good = lookup(parsed, lookup(offsets, refused, "file_id", how="left_anti"), "file_id", "piece")
+    renumbered = good.withColumn("row_no", F.col("before") + F.col("row_no")).drop("before")
+    return renumbered.unionByName(refused).drop("piece")

@@ -4,9 +4,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import run_together
 from tillhouse.storage.folders import TemporaryFolder
 
 Stage = Callable[..., DataFrame]
@@ -56,6 +58,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several frames side by side."""
+    return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function like :func:`materialize` whose copies are removed when the block ends."""

@@ -51,9 +51,14 @@ class Table:
     partition_by: str | None = None
 
     @cached_property
+    def types(self) -> dict[str, str]:
+        """The type of each column, in order."""
+        return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.ddl)}
+
+    @property
     def columns(self) -> list[str]:
         """The names of the columns, in order."""
-        return StructType.fromDDL(self.ddl).names
+        return list(self.types)
 
     @cached_property
     def file_schema(self) -> StructType:

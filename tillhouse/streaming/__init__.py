@@ -2,8 +2,8 @@
 
 A correction may come at any time and move a ticket to another store or day, so no watermark could ever
 drop state. The current version of each ticket and line is kept in Parquet tables instead. Merging a batch
-yields the old and the new version of what it touched, and only the report rows that either belongs to
-are computed again. State and report change in one commit.
+yields the old and the new version of what it touched. Running sums take back the one and add the other,
+and only the report rows that either belongs to are computed again. State and report change in one commit.
 
 The ``update_*`` functions take a transaction and a batch, as :func:`tillhouse.streaming.runner.follow`
 hands them over.

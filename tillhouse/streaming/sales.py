@@ -1,16 +1,25 @@
 """Live tables that follow from the stream of sale records alone."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.reports import activity, exceptions, trends
+from tillhouse.functions.measures import is_discounted, unless_voided
+from tillhouse.functions.money import cents
+from tillhouse.reports.activity import in_stores
+from tillhouse.reports.exceptions import spike_alerts
 from tillhouse.reports.trends import STORE_DAY
 from tillhouse.sources.tables import SALES
 from tillhouse.storage.tables import Table, Transaction
-from tillhouse.streaming.state import TIMED_SALES, merge_timed_sales, refresh
+from tillhouse.streaming.state import accumulate, merge_timed_sales, refresh
 from tillhouse.warehouse import star
 from tillhouse.warehouse.cleaning import spread_by_id
 from tillhouse.warehouse.loading import quarantined
 
+DAILY_SUMS = Table(
+    "daily_sums",
+    "location_name STRING, date DATE, tickets BIGINT, voids BIGINT, refunds BIGINT, net DOUBLE",
+    key=STORE_DAY,
+)
 DAILY_SALES = Table(
     "daily_sales",
     "location_name STRING, date DATE, tickets BIGINT, net_sales DOUBLE, aov DOUBLE",
@@ -21,11 +30,6 @@ HOURLY_THROUGHPUT = Table(
     "location_name STRING, date DATE, hour INT, tickets BIGINT, voids BIGINT, discounts BIGINT",
     key=(*STORE_DAY, "hour"),
 )
-DAILY_COUNTS = Table(
-    "daily_counts",
-    "location_name STRING, date DATE, tickets BIGINT, voids BIGINT, refunds BIGINT",
-    key=STORE_DAY,
-)
 SPIKE_ALERTS = Table(
     "spike_alerts",
     "location_name STRING, date DATE, metric STRING, tickets BIGINT, flagged BIGINT, rate DOUBLE, median_rate DOUBLE",
@@ -38,20 +42,35 @@ def update_sales_fact(transaction: Transaction, batch: DataFrame) -> None:
     transaction.upsert_all({star.FACT_SALES: star.sale_rows(spread_by_id(batch, SALES)), **quarantined(batch, SALES)})
 
 
+def _merged_amounts(transaction: Transaction, batch: DataFrame, zones: DataFrame) -> DataFrame:
+    """Merge sale records, and return what the old and the new version of each ticket add to their store's sums."""
+    return in_stores(merge_timed_sales(transaction, batch, zones)).withColumns(
+        {
+            "tickets": F.lit(1),
+            "voids": F.col("voided").cast("int"),
+            "refunds": F.col("refunded").cast("int"),
+            "discounts": is_discounted().cast("int"),
+            "net": unless_voided("total"),
+        }
+    )
+
+
+def _daily_sales(sums: DataFrame) -> DataFrame:
+    return sums.withColumns({"net_sales": cents("net"), "aov": cents("net") / F.col("tickets")})
+
+
 def update_daily_sales(transaction: Transaction, batch: DataFrame, zones: DataFrame) -> None:
     """Keep :data:`DAILY_SALES` current."""
-    touched = merge_timed_sales(transaction, batch, zones).select(*DAILY_SALES.key)
-    refresh(transaction, DAILY_SALES, touched, trends.daily_sales, TIMED_SALES)
+    days = accumulate(transaction, DAILY_SUMS, _merged_amounts(transaction, batch, zones))
+    refresh(transaction, DAILY_SALES, days.select(*STORE_DAY), _daily_sales, DAILY_SUMS)
 
 
 def update_hourly_throughput(transaction: Transaction, batch: DataFrame, zones: DataFrame) -> None:
     """Keep :data:`HOURLY_THROUGHPUT` current."""
-    touched = merge_timed_sales(transaction, batch, zones).select(*HOURLY_THROUGHPUT.key)
-    refresh(transaction, HOURLY_THROUGHPUT, touched, activity.store_hours, TIMED_SALES)
+    accumulate(transaction, HOURLY_THROUGHPUT, _merged_amounts(transaction, batch, zones))
 
 
 def update_spike_alerts(transaction: Transaction, batch: DataFrame, zones: DataFrame) -> None:
-    """Keep :data:`SPIKE_ALERTS` current. A changed day can move its store's median, so all its days are judged again."""
-    touched = merge_timed_sales(transaction, batch, zones)
-    refresh(transaction, DAILY_COUNTS, touched.select(*DAILY_COUNTS.key), exceptions.store_days, TIMED_SALES)
-    refresh(transaction, SPIKE_ALERTS, touched.select("location_name"), exceptions.spike_alerts, DAILY_COUNTS)
+    """Keep :data:`SPIKE_ALERTS` current. A day can move its store's median, so all its days are judged again."""
+    days = accumulate(transaction, DAILY_SUMS, _merged_amounts(transaction, batch, zones))
+    refresh(transaction, SPIKE_ALERTS, days.select("location_name"), spike_alerts, DAILY_SUMS)

@@ -1,9 +1,11 @@
-"""The stored current rows behind the live reports, and recomputing just the touched part of a report."""
+"""The stored current rows behind the live reports, and the two ways of carrying their changes into a report."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.money import exact_sum
 from tillhouse.operators.rows import latest_first
 from tillhouse.sources.tables import LINE_ITEMS, ORIGIN, SALES, records_of
 from tillhouse.storage.tables import Table, Transaction
@@ -54,6 +56,25 @@ def merge_tickets(transaction: Transaction, batch: DataFrame, with_products: boo
     return transaction.upsert_all({**rows, **quarantined(sales, SALES), **quarantined(lines, LINE_ITEMS)})
 
 
+def accumulate(transaction: Transaction, table: Table, amounts: DataFrame) -> DataFrame:
+    """Add amounts to a table of running sums, or take them back, according to their ``sign``. Returns the change.
+
+    The table's first column after its key is a count. A row disappears when that drops to 0.
+    """
+    sums = {name: exact_sum if kind == "double" else F.sum for name, kind in table.types.items() if name not in table.key}
+    remains = F.col(next(iter(sums))) > 0
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*table.key).agg(*(add(name).alias(name) for name, add in sums.items()))
+
+    moved = summed(amounts.withColumns({name: F.col("sign").cast("bigint") * F.col(name) for name in sums}))
+    if not transaction.exists(table):
+        return transaction.put(table, moved.where(remains))
+    moved = transaction.stage(moved)
+    keys = moved.select(*table.key)
+    return transaction.replace(table, keys, summed(transaction.find(table, keys).unionByName(moved)).where(remains))
+
+
 def refresh(
     transaction: Transaction, table: Table, touched: DataFrame, report: Callable[..., DataFrame], *inputs: Table
 ) -> None:

@@ -6,13 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact_sum
 from tillhouse.operators.joins import lookup
 from tillhouse.quality.completeness import ticket_baskets
 from tillhouse.reports import compliance, products
 from tillhouse.reports.activity import in_stores
 from tillhouse.storage.tables import Table, Transaction
-from tillhouse.streaming.state import CURRENT_LINES, CURRENT_PRODUCTS, CURRENT_SALES, merge_tickets, refresh
+from tillhouse.streaming.state import CURRENT_LINES, CURRENT_PRODUCTS, CURRENT_SALES, accumulate, merge_tickets, refresh
 from tillhouse.warehouse.cleaning import PRODUCT
 
 TICKET_BASKETS = Table(
@@ -54,16 +53,6 @@ def update_open_issues(transaction: Transaction, batch: DataFrame) -> None:
     _update_per_ticket(transaction, batch, OPEN_ISSUES, partial(compliance.issues, sale_columns=["location_name"]))
 
 
-def _summed(amounts: DataFrame) -> DataFrame:
-    """Rows of :data:`STORE_PRODUCTS` from amounts that are added or taken back according to their ``sign``."""
-    sign = F.col("sign").cast("bigint")
-    return amounts.groupBy(*STORE_PRODUCTS.key).agg(
-        F.sum(sign * F.col("lines")).alias("lines"),
-        exact_sum(sign * F.col("total")).alias("total"),
-        F.sum(sign * F.col("quantity")).alias("quantity"),
-    )
-
-
 def _sold_changes(sales_now: DataFrame, lines_before: DataFrame, changes: Mapping[Table, DataFrame]) -> DataFrame:
     """What a batch adds to and takes from each store's sales of each product.
 
@@ -72,7 +61,7 @@ def _sold_changes(sales_now: DataFrame, lines_before: DataFrame, changes: Mappin
     """
     by_lines = products.sold_lines(changes[CURRENT_LINES], in_stores(sales_now), "location_name")
     by_sales = products.sold_lines(lines_before, in_stores(changes[CURRENT_SALES]), "location_name", "sign")
-    return _summed(by_lines.unionByName(by_sales).withColumn("lines", F.lit(1)))
+    return by_lines.unionByName(by_sales).withColumn("lines", F.lit(1))
 
 
 def update_top_movers(transaction: Transaction, batch: DataFrame) -> None:
@@ -82,12 +71,11 @@ def update_top_movers(transaction: Transaction, batch: DataFrame) -> None:
     """
     lines_before = transaction.read(CURRENT_LINES)
     changes = merge_tickets(transaction, batch, with_products=True)
-    moved = transaction.stage(_sold_changes(transaction.read(CURRENT_SALES), lines_before, changes))
-    stored = transaction.find(STORE_PRODUCTS, moved.select(*STORE_PRODUCTS.key))
-    transaction.put(STORE_PRODUCTS, _summed(stored.unionByName(moved).withColumn("sign", F.lit(1))))
+    sold = _sold_changes(transaction.read(CURRENT_SALES), lines_before, changes)
+    moved = accumulate(transaction, STORE_PRODUCTS, sold)
 
     def ranking(totals: DataFrame) -> DataFrame:
-        labelled = products.with_labels(totals.where(F.col("lines") > 0), transaction.read(CURRENT_PRODUCTS))
+        labelled = products.with_labels(totals, transaction.read(CURRENT_PRODUCTS))
         return products.movers(labelled, by=["location_name"])
 
     labels = changes[CURRENT_PRODUCTS].groupBy(*PRODUCT).agg(F.sum("sign").alias("sign"))

@@ -155,7 +155,9 @@ def product_spellings(raw: DataFrame, *by: str) -> DataFrame:
 
     A product's latest record is among these, and there are far fewer of them to clean than lines.
     """
-    newest = latest(accepted_lines(raw), "product_name", "product_id", *by)
+    # Names often begin alike. With a hash in front, the sort seldom has to compare them.
+    hashed = accepted_lines(raw).withColumn("spelling", F.xxhash64("product_id", "product_name"))
+    newest = latest(hashed, "spelling", "product_id", "product_name", *by)
     return clean_product(newest.select(*PRODUCT, *ARRIVAL, *by))
 
 
