@@ -19,7 +19,8 @@ def run_sql(data_dir: str | Path, query: str) -> tuple[list[tuple[str, str]], li
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
         result = database.sql(query)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.dtypes]
         return list(zip(result.columns, types)), result.fetchall()

@@ -10,7 +10,7 @@ import random
 COLLIDING_STORES = ("Depot 47636", "Depot 100785")
 COLLIDING_IDS = ("Id-117532", "Id-839685")
 
-_STORES = ["Mill"] * 6 + ["o'dell east-gate", "Côte 3rd", "Far Isle", "Bad Zone", *COLLIDING_STORES, None, " "]
+_STORES = ["Mill"] * 6 + ["o'dell east-gate", "Côte 3rd", "Far Isle", "Bad Zone", *COLLIDING_STORES, None, "\u2003"]
 _ZONES = {
     "o'dell east-gate": "America/Los_Angeles",
     "côte 3rd": "America/St_Johns",
@@ -21,10 +21,16 @@ _ZONES = {
 _CASHIERS = ["emp-1", "emp-2", "emp-3", "007", "a1b2", *COLLIDING_IDS, None]
 _PRODUCTS = ["sku-1"] * 6 + [f"sku-{number}" for number in range(2, 14)] + [*COLLIDING_IDS, None]
 _CATEGORIES = ["Drinks", "pre-rolls", "Seeds & Starts", "Éclairs", "Zest", None]
-_ODD_NUMBERS = [None, "", "$18.50", "1,204.75", "NaN", "-Infinity", "1e999", "+9.00", ".75", "5.", "1.5e1", "-0", "0",
-                "2.5", "3.5", "-3.9", "1.005", "3000000000", "0x10", "1d", "٣"]
-_ODD_TIMES = [None, " ", "pending", "2026-02-30", "2026-03-01T24:00", "13/01/2026", "1969-12-31T23:59:30Z", "1970-01-01",
-              "2025-11-02T05:30:00Z", "2025-11-02T06:30:00Z", "2026-03-08t06:59:59.999999z", "03/08/2026 02:30-05:00"]
+_ODD_NUMBERS = [
+    *(None, "", "$18.50", "1,204.75", "NaN", "-Infinity", "1e999"),
+    *("+9.00", ".75", "5.", "1.5e1", "-0", "0", "2.5", "3.5", "-3.9", "1.005", "3000000000"),
+    *("0x10", "1d", "٣"),
+]
+_ODD_TIMES = [
+    *(None, " ", "pending", "2026-02-30", "2026-03-01T24:00", "13/01/2026"),
+    *("1969-12-31T23:59:30Z", "1970-01-01"),
+    *("2025-11-02T05:30:00Z", "2025-11-02T06:30:00Z", "2026-03-08t06:59:59.999999z", "03/08/2026 02:30-05:00"),
+]
 _TIME_FORMATS = ["%Y-%m-%dT%H:%M:%SZ", "%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%dT%H:%M:%S-03:30", "%m/%d/%Y %H:%M", "%Y-%m-%d"]
 
 _FIRST_DAY = dt.datetime(2026, 2, 1)
@@ -49,7 +55,8 @@ class _Till:
         return self.text(*_ODD_NUMBERS) if self.sometimes(0.08) else self.text(f"{value:.2f}")
 
     def flag(self, share: float) -> str | None:
-        return self.text("true", "T", "yes", "y", "1") if self.sometimes(share) else self.text("false", "0", "n", "?", None)
+        spellings = ("true", "T", "yes", "y", "1") if self.sometimes(share) else ("false", "0", "n", "?", None)
+        return self.text(*spellings)
 
     def origin(self, ticket: int) -> dict:
         """Exports land at noon, on the very cutoff of the morning report, and their ids do not follow arrival."""
@@ -62,11 +69,11 @@ class _Till:
         day = self.random.randrange(_DAYS) if self.sometimes(0.05) else ticket % _DAYS
         time = _FIRST_DAY + dt.timedelta(day, hours=ticket * 5 % 23, seconds=self.random.uniform(0, 100))
         subtotal, discount = 5 + ticket % 90, self.random.choice([0, 0, 0, 2.5, 200, -1])
-        cashier = self.random.choice(_CASHIERS)
+        store, cashier = _STORES[ticket // 3 % len(_STORES)], self.random.choice(_CASHIERS)
         return {
             "sale_id": self.text(None, " ") if self.sometimes(0.02) else self.text(f"tk-{ticket:04}x"),
             "ts": self.text(*_ODD_TIMES) if self.sometimes(0.06) else self.text(*map(time.strftime, _TIME_FORMATS)),
-            "location_name": self.text(*_STORES) if self.sometimes(0.1) else self.text(_STORES[ticket // 3 % len(_STORES)]),
+            "location_name": self.text(*_STORES) if self.sometimes(0.1) else self.text(store),
             "order_type": self.text("In-Store", "In-Store", "order ahead", "Kiosk", None),
             "subtotal": self.number(subtotal),
             "discount_amount": self.number(discount),

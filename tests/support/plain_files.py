@@ -42,15 +42,18 @@ def read(file: dict) -> PlainFile:
     """The verdict on a row of ``uploaded_files``, and its records as rows of a raw table."""
     source = SALES if file["kind"] == SALES else LINE_ITEMS
     file_format = "json" if file["file_name"].lower().endswith(".json") else "csv"
-    text = file["body"].removeprefix("﻿")
+    text = file["body"].removeprefix("\ufeff")
     try:
         headers, *rows = (_json_rows if file_format == "json" else _csv_rows)(text) if text.strip() else [[]]
     except ValueError:
         return PlainFile(source, file_format, "unreadable", None, None)
 
     names = [header.strip().lower() for header in headers]
-    found = {column: [name for name in (column, *others) if name in names] for column, others in ALIASES[source].items()}
-    places = {column: names.index(present[0]) for column, present in found.items() if present}
+    places = {}
+    for column, others in ALIASES[source].items():
+        for name in (column, *others):
+            if name in names:
+                places.setdefault(column, names.index(name))
     records = [
         {column: row[place] for column, place in places.items() if place < len(row)}
         | {"export_id": file["file_id"], "row_no": row_no, "landed_at": file["landed_at"]}

@@ -41,7 +41,8 @@ def line(line_item_id: str | None, sale_id: str | None, **values) -> dict:
 
 def upload(file_name: str, body: str, kind: str = "sales", **values) -> dict:
     """An uploaded file with a new id."""
-    return {"file_id": next(_numbers), "file_name": file_name, "kind": kind, "landed_at": LANDED, "body": body, **values}
+    origin = {"file_id": next(_numbers), "landed_at": LANDED}
+    return {"file_name": file_name, "kind": kind, "body": body, **origin, **values}
 
 
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:

@@ -26,7 +26,8 @@ def test_category_reach_is_within_three_percent(spark, data):
     query = """SELECT category, count(DISTINCT sale_id) AS tickets, count(DISTINCT product_id),
                       tickets / (SELECT count(DISTINCT sale_id) FROM {0})
                FROM {0} WHERE category IS NOT NULL GROUP BY category"""
-    exact = {category: pytest.approx(counts, rel=0.03) for category, *counts in stated_rows(data, "line_records", query)}
+    rows = stated_rows(data, "line_records", query)
+    exact = {category: pytest.approx(counts, rel=0.03) for category, *counts in rows}
     assert {category: counts for category, *counts in products.approx_category_reach(spark, data).collect()} == exact
 
 

@@ -22,13 +22,14 @@ SALE = {"id": "j1", "ts": "2026-03-01", "store": "mill"}
 
 # Awkward files, each with the status that it must get.
 AWKWARD = [
-    ("ok", upload("aliases.csv", '﻿" ID ",SaleId,Store,Location,TimeStamp,total,TOTAL\r\na1,no,no,mill,2026-03-01,5,6')),
+    ("ok", upload("a.csv", '\ufeff" ID ",SaleId,Store,Location,TimeStamp,total,TOTAL\r\na1,no,no,mill,2026-03-01,5,6')),
     ("ok", upload("own name wins.csv", "id,sale_id,ts,store\nno,007,2026-03-01,mill\n")),
-    ("ok", upload("../quotes.json.csv", f'\n{HEADER}\n\n"q1",2026-03-01,"a, ""b""\r\nc",""\nq2,2026-03-01,12" pipe\n \nq3\n')),
+    ("ok", upload("../quotes.json.csv", f'\n{HEADER}\n\n"q1",2026-03-01,"a, ""b""\r\nc",""\n')),
+    ("ok", upload("stray quote and short records.csv", f'{HEADER}\nq2,2026-03-01,12" pipe\n \nq3\n')),
     ("ok", upload("_wide.csv", "x," * 3000 + f"{HEADER}\n" + "," * 3000 + "w1,2026-03-01,mill,1")),
-    ("ok", upload("types.JSON", '[{"id": 1.50, "ts": "2026-03-01", "store": {"a": [1]}, "voided": true, "total": -1e1}]')),
-    ("ok", upload("sparse.json", json.dumps([{}, {"Id": "s1", "id": "no"}, SALE | {"store": '["é", "\\"]'}], indent=1))),
-    ("ok", upload("lines.json", '[{"id": 12, "saleid": "j1", "product_name": "x", "category": null, "qty": 2.9}]', "other")),
+    ("ok", upload("a.JSON", '[{"id": 1.50, "ts": "2026-03-01", "store": {"a": [1]}, "voided": true, "total": -1e1}]')),
+    ("ok", upload("gaps.json", json.dumps([{}, {"Id": "s1", "id": "no"}, SALE | {"store": '["é", "\\"]'}], indent=1))),
+    ("ok", upload("a.json", '[{"id": 12, "saleid": "j1", "product_name": "x", "category": null, "qty": 2.9}]', "x")),
     ("empty", upload("nothing.csv", "")),
     ("empty", upload("blank.json", " \n\xa0")),
     ("empty", upload("header.csv", "what,ever\r\n\r\n")),
@@ -64,7 +65,8 @@ def uploads_dir(tmp_path_factory, uploads, ordinary_dir):
 
 def test_every_file_gets_its_verdict_and_bad_ones_are_kept_unchanged(spark, uploads, uploads_dir, tmp_path):
     assert [plain_files.read(file).status for _, file in AWKWARD] == [status for status, _ in AWKWARD]
-    rejected = dict(stated_rows(uploads_dir, "quarantine_rejected_rows", "SELECT export_id, count(*) FROM {} GROUP BY 1"))
+    per_file = "SELECT export_id, count(*) FROM {} GROUP BY ALL"
+    rejected = dict(stated_rows(uploads_dir, "quarantine_rejected_rows", per_file))
     verdicts, refused = [], []
     for file in uploads:
         _, file_format, status, missing, records = plain_files.read(file)
@@ -80,8 +82,10 @@ def test_every_file_gets_its_verdict_and_bad_ones_are_kept_unchanged(spark, uplo
 
 def test_sales_files_are_read_under_their_own_headers(spark, uploads_dir):
     typed = """SELECT export_id, row_no, sale_id, ts_utc, location_name, order_type, coalesce(subtotal, 0),
-                      coalesce(discount_amount, 0), coalesce(tax_amount, 0), coalesce(IF(refunded, -abs(total), total), 0),
-                      coalesce(TRY_CAST(round_even(number_of_items, 0) AS INT), 0), staff_id, voided IS TRUE, refunded IS TRUE
+                      coalesce(discount_amount, 0), coalesce(tax_amount, 0),
+                      coalesce(IF(refunded, -abs(total), total), 0),
+                      coalesce(TRY_CAST(round_even(number_of_items, 0) AS INT), 0),
+                      staff_id, voided IS TRUE, refunded IS TRUE
                FROM {}"""
     assert_rows(files.read_sales_files(spark, uploads_dir), stated_rows(uploads_dir, "parsed_sales", typed))
 
@@ -174,7 +178,8 @@ def test_a_run_loads_whole_or_not_at_all_and_only_once(spark, tmp_path):
     assert_rows(read(star.FACT_SALES).select("sale_id", "total"), [("Own1", 1), ("Own3", 1), ("Shared", 3)])
     skipped = [(2, False, 21, "http_503"), (4, False, 41, "no_answer"), (5, False, 51, "unreadable")]
     assert_rows(read(file_loading.FETCH_RUNS), [(1, True, None, None), (3, True, None, None), *skipped])
-    assert_rows(landing.read_landing(spark, folder, since=LANDED.date() + dt.timedelta(5)).select("file_id"), [(50,), (51,)])
+    last_files = landing.read_landing(spark, folder, since=LANDED.date() + dt.timedelta(5))
+    assert_rows(last_files.select("file_id"), [(50,), (51,)])
 
 
 def test_an_extract_loads_again_as_the_same_facts(spark, odd_dir, tmp_path):
@@ -195,8 +200,13 @@ def test_an_extract_loads_again_as_the_same_facts(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [files.validate_export_files, files.read_sales_files, files.load_export_files, files.load_store_pulls,
-     streams.stream_landing_files],
+    [
+        files.validate_export_files,
+        files.read_sales_files,
+        files.load_export_files,
+        files.load_store_pulls,
+        streams.stream_landing_files,
+    ],
 )
 def test_no_files_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

@@ -30,8 +30,8 @@ def test_text_is_stripped_and_put_in_title_case(spark, clean):
     expected = {
         None: None,
         "": None,
-        " \t\xa0 \n": None,
-        "　o'dell 3.5g\x85": "O'Dell 3.5G",
+        " \t\xa0\u2003\n": None,
+        "\u3000o'dell 3.5g\x85": "O'Dell 3.5G",
         "ADULT-USE": "Adult-Use",
         "In-Store ": "In-Store",
         "McCoy": "Mccoy",
@@ -55,7 +55,7 @@ def test_cleaning_agrees_with_python_on_random_text(spark, clean):
 
 
 def test_numbers_are_finite_decimals_in_ascii(spark):
-    readable = {"12": 12.0, " +9.00\xa0": 9.0, ".75": 0.75, "5.": 5.0, "-1.5E1": -15.0, "1e-999": 0.0, "1" * 20: float("1" * 20)}
+    readable = {"12": 12.0, " +9.00\xa0": 9.0, ".75": 0.75, "5.": 5.0, "-1.5E1": -15.0, "1e-999": 0.0, "9" * 20: 1e20}
     unreadable = [None, "", ".", "-", "$18.50", "1,204.75", "NaN", "Infinity", "1e999", "0x10", "1d", "1_0", "1 0", "٣"]
     assert_maps(spark, values.read_number, readable | dict.fromkeys(unreadable))
 
@@ -92,17 +92,21 @@ def test_times_in_every_accepted_form(spark):
         "2026-03-04 12:00:00.5": noon.replace(microsecond=500000),
         "2024-02-29T12:00:00.000001Z": dt.datetime(2024, 2, 29, 12, 0, 0, 1),
     }
-    unreadable = [None, "", "now", "2026", "2026-3-4", "2026-02-29", "0000-01-01", "13/01/2026", "2026-03-04Z", "2026-03-04T",
-                  "2026-03-04T12", "2026-03-04T24:00:00Z", "2026-03-04 12:00:60", "2026-03-04T12:00:00.1234567",
-                  "2026-03-04T12:00:00+0100", "2026-03-04 12:00:00 UTC", "2026-03-04T12:00:00+01:60"]
+    bad_dates = [None, "", "now", "2026", "2026-3-4", "2026-02-29", "0000-01-01", "13/01/2026"]
+    bad_clocks = ["Z", "T", "T12", "T24:00:00Z", " 12:00:60", "T12:00:00.1234567"]
+    bad_zones = ["T12:00:00+0100", " 12:00:00 UTC", "T12:00:00+01:60"]
+    unreadable = bad_dates + [f"2026-03-04{rest}" for rest in bad_clocks + bad_zones]
     assert_maps(spark, times.read_instant, readable | dict.fromkeys(unreadable))
 
 
 @in_batches
-@given(st.lists(st.tuples(st.datetimes(dt.datetime(2, 1, 1), dt.datetime(9998, 1, 1)), st.integers(-1439, 1439)), min_size=50))
-def test_written_times_are_read_back(spark, moments):
-    zoned = [instant.replace(tzinfo=dt.timezone.utc).astimezone(dt.timezone(dt.timedelta(minutes=offset))) for instant, offset in moments]
-    assert applied(spark, times.read_instant, [time.isoformat() for time in zoned]) == [instant for instant, _ in moments]
+@given(st.lists(st.datetimes(dt.datetime(2, 1, 1), dt.datetime(9998, 1, 1)), min_size=50), st.randoms())
+def test_written_times_are_read_back(spark, instants, shuffler):
+    def written(instant):
+        zone = dt.timezone(dt.timedelta(minutes=shuffler.randint(-1439, 1439)))
+        return instant.replace(tzinfo=dt.timezone.utc).astimezone(zone).isoformat()
+
+    assert applied(spark, times.read_instant, map(written, instants)) == instants
 
 
 @pytest.mark.parametrize("zone", ["America/New_York", "America/St_Johns", "Pacific/Kiritimati"])
@@ -121,7 +125,7 @@ def test_local_calendar_around_both_clock_changes(spark, zone):
 
 
 def test_only_real_zones_are_known(spark):
-    assert_maps(spark, times.is_zone, {"Europe/Paris": True, "UTC": True, "Moon/Tranquility": False, "": False, "7": False})
+    assert_maps(spark, times.is_zone, {"Europe/Paris": True, "UTC": True, "Moon/Base": False, "": False, "7": False})
 
 
 def test_keys_are_shortened_hashes(spark):
@@ -135,13 +139,15 @@ def test_keys_are_shortened_hashes(spark):
 
 def test_calendar_key_rounds_down_also_before_1970(spark):
     epoch = dt.datetime(1970, 1, 1)
-    expected = {epoch + dt.timedelta(seconds=seconds): seconds // 60 for seconds in (-86401, -60, -30, 0, 59, 1756721700)}
+    expected = {epoch + dt.timedelta(seconds=age): age // 60 for age in (-86401, -60, -30, 0, 59, 1756721700)}
     assert_maps(spark, keys.calendar_key, expected, "TIMESTAMP_NTZ")
 
 
 def test_cents_round_half_away_from_zero(spark):
-    assert_maps(spark, money.cents, {1.005: 1.01, -1.005: -1.01, 0.1 + 0.2: 0.3, 1.015 - 1: 0.02, 1e300: 1e300}, "DOUBLE")
-    assert_maps(spark, money.exceeds_one_cent, {10.01 - 10: False, 0.0149: False, 1.015 - 1: True, -0.02: True}, "DOUBLE")
+    rounded = {1.005: 1.01, -1.005: -1.01, 0.1 + 0.2: 0.3, 1.015 - 1: 0.02, 1e300: 1e300}
+    assert_maps(spark, money.cents, rounded, "DOUBLE")
+    exceeding = {10.01 - 10: False, 0.0149: False, 1.015 - 1: True, -0.02: True}
+    assert_maps(spark, money.exceeds_one_cent, exceeding, "DOUBLE")
 
 
 @pytest.mark.parametrize("partitions", [1, 7])

@@ -28,7 +28,8 @@ def test_monthly_load_goes_on_after_a_stop_and_ends_as_a_full_build(spark, odd_d
     assert_rows(stopped.read(batches.LOAD_LOG).select("batch_month", "table_name", "rows_after"), sizes)
 
     for _ in range(2):
-        assert_as_stated(jobs.incremental_warehouse_load(spark, odd_dir, tmp_path), odd_dir, "incremental_warehouse_load")
+        log = jobs.incremental_warehouse_load(spark, odd_dir, tmp_path)
+        assert_as_stated(log, odd_dir, "incremental_warehouse_load")
     finished = TableSet(spark, tmp_path).snapshot()
     assert finished.version == len(finished.finished_batches) == 3
     for table in star.TABLES:
@@ -38,7 +39,8 @@ def test_monthly_load_goes_on_after_a_stop_and_ends_as_a_full_build(spark, odd_d
 
 
 def test_a_repeated_key_keeps_the_whole_build_from_being_published(spark, tmp_path, monkeypatch):
-    data = write_tables(tmp_path / "data", sale_exports=[sale("s1", staff_id="e1")], line_item_exports=[line("l1", "s1")])
+    sales, lines = [sale("s1", staff_id="e1")], [line("l1", "s1")]
+    data = write_tables(tmp_path / "data", sale_exports=sales, line_item_exports=lines)
     staff_rows = star.staff_rows
     monkeypatch.setattr(star, "staff_rows", lambda raw: staff_rows(raw).union(staff_rows(raw)))
     with pytest.raises(loading.BrokenKeyError, match="dim_staff has 2"):

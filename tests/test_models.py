@@ -5,6 +5,7 @@ import datetime as dt
 import math
 import random
 import statistics
+from operator import itemgetter
 
 import pytest
 
@@ -56,7 +57,8 @@ def test_void_risk_ranks_recent_voids_and_its_stored_model_scores_alike(spark, l
 
 def test_void_risk_ignores_the_flags_of_recent_sales(spark, odd_dir, tmp_path):
     changed = with_recent_sales_changed(odd_dir, tmp_path, 28, voided="y", refunded="y")
-    first, second = (dict(learning.void_risk_model(spark, data).drop("voided").collect()) for data in (odd_dir, changed))
+    scored = (learning.void_risk_model(spark, data) for data in (odd_dir, changed))
+    first, second = (dict(rows.drop("voided").collect()) for rows in scored)
     assert all(0 <= risk <= 1 for risk in first.values())
     assert first == pytest.approx(second, abs=2e-5)
 
@@ -67,7 +69,7 @@ def test_incident_scores_rank_confirmed_days_first(spark, large_dir, tmp_path):
                WHERE age < 28 AND location_name IS NOT NULL GROUP BY ALL"""
     assert_rows([row[:-1] for row in scored], stated_rows(large_dir, "current_sales", days))
 
-    reviews = sorted(read_rows(large_dir, "spike_reviews"), key=lambda review: (review["reviewed_at"], review["review_id"]))
+    reviews = sorted(read_rows(large_dir, "spike_reviews"), key=itemgetter("reviewed_at", "review_id"))
     verdicts = {
         (review["location_name"].strip().title(), review["business_date"]): review["confirmed"]
         for review in reviews
@@ -111,7 +113,8 @@ def test_the_forecast_ignores_the_held_out_week(spark, odd_dir, tmp_path):
     [(last,)] = stated_rows(odd_dir, "current_sales", "SELECT max(date) FROM {}")
     changed = with_recent_sales_changed(odd_dir, tmp_path, 7, total="999")
     write_tables(tmp_path, sale_exports=[sale(f"extra{number}", ts=f"{last}T15:00Z") for number in range(50)])
-    first, second = (learning.forecast_store_sales(spark, data).drop("tickets", "net_sales") for data in (odd_dir, changed))
+    backtests = (learning.forecast_store_sales(spark, data) for data in (odd_dir, changed))
+    first, second = (rows.drop("tickets", "net_sales") for rows in backtests)
     assert all(row.forecast_tickets >= 0 and math.isfinite(row.forecast_net_sales) for row in first.collect())
     assert_rows(first, second.collect())
 
@@ -127,7 +130,7 @@ def test_every_store_is_nearest_to_the_centre_of_its_own_segment(spark, request,
     assert_rows([row[:3] for row in rows], peaks)
     assert list(dict.fromkeys(row.segment for row in rows)) == [1, 2, 3]
 
-    members = {segment: [profiles[row.location_name] for row in rows if row.segment == segment] for segment in (1, 2, 3)}
+    members = {number: [profiles[row.location_name] for row in rows if row.segment == number] for number in (1, 2, 3)}
     centres = {segment: list(map(statistics.fmean, zip(*own))) for segment, own in members.items()}
     for row in rows:
         distances = {segment: math.dist(profiles[row.location_name], centre) for segment, centre in centres.items()}
@@ -139,7 +142,7 @@ def test_stores_with_the_same_profile_share_a_segment(spark, tmp_path):
     hours = {"A": 14, "B": 20, "C": 14, "D": 20}
     sales = [sale(store, location_name=store, ts=f"2026-03-01T{hour}:00Z") for store, hour in hours.items()]
     segments = learning.store_traffic_segments(spark, write_tables(tmp_path, sale_exports=sales))
-    assert_rows(segments.select("location_name", "segment", "distance"), [("A", 1, 0), ("B", 2, 0), ("C", 1, 0), ("D", 2, 0)])
+    assert_rows(segments.drop("tickets", "peak_hour"), [("A", 1, 0), ("B", 2, 0), ("C", 1, 0), ("D", 2, 0)])
 
 
 def test_uplift_finds_a_planted_effect_that_the_plain_comparison_misses(spark, tmp_path):
@@ -149,7 +152,8 @@ def test_uplift_finds_a_planted_effect_that_the_plain_comparison_misses(spark, t
             code = "spring" if shuffler.random() < share else None
             total = usual + shuffler.gauss(0, 8) + (effect if code else 0)
             sales.append(sale(f"{store}{number}", location_name=store, promo_code=code, total=f"{total:.2f}"))
-    sales += [sale("void", promo_code="spring", total="9999", voided="y"), sale("lone", location_name=None, promo_code="rare")]
+    sales.append(sale("void", promo_code="spring", total="9999", voided="y"))
+    sales.append(sale("lone", promo_code="rare", location_name=None))
     lines = [line(row["sale_id"], row["sale_id"]) for row in sales[::2]]
     data = write_tables(tmp_path, sale_exports=sales + sales[:100], line_item_exports=lines)
     rare, spring = sorted(learning.promotion_uplift(spark, data).collect())
@@ -160,8 +164,13 @@ def test_uplift_finds_a_planted_effect_that_the_plain_comparison_misses(spark, t
 
 @pytest.mark.parametrize(
     "job",
-    [learning.void_risk_model, learning.spike_incident_model, learning.forecast_store_sales,
-     learning.store_traffic_segments, learning.promotion_uplift],
+    [
+        learning.void_risk_model,
+        learning.spike_incident_model,
+        learning.forecast_store_sales,
+        learning.store_traffic_segments,
+        learning.promotion_uplift,
+    ],
 )
 def test_no_sales_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

@@ -15,6 +15,12 @@ from tillhouse.operators.ordering import top, with_previous, with_running_totals
 from tillhouse.operators.pairs import frequent_pairs
 
 
+@pytest.fixture(autouse=True)
+def several_ranges(configured):
+    """Keep Spark from merging the small partitions of these tests into one."""
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def test_lookup_matches_null_with_null(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("", 4), ("b", 5)], "key STRING, number INT")
     table = spark.createDataFrame([("a", "first"), (None, "none")], "key STRING, label STRING")
@@ -47,19 +53,14 @@ def test_running_totals_carry_over_from_range_to_range(spark):
 
 @pytest.mark.parametrize("crowded_rows", [50, 10_000])
 def test_previous_rows_skip_copies(spark, crowded_rows):
-    rows = [(key, place, (f"{key}{place}",)) for key, count in {"hot": 600, "cold": 3, "lone": 1}.items() for place in range(count)]
+    counts = {"hot": 600, "cold": 3, "lone": 1}
+    rows = [(key, place, (f"{key}{place}",)) for key, count in counts.items() for place in range(count)]
     frame = spark.createDataFrame(rows + rows[::3], "key STRING, place INT, value STRUCT<text STRING>")
     expected = [(key, place, value, (f"{key}{place - 1}",) if place else None) for key, place, value in rows]
     found = with_previous(frame, "key", ["place"], "value", crowded_rows).collect()
     assert sorted(found, key=lambda row: row[:2]) == sorted(expected)
 
 
-@pytest.fixture(autouse=True)
-def several_ranges(configured):
-    """Keep Spark from merging the small partitions of these tests into one."""
-    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-
-
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     shuffler = random.Random(3)
     chain = shuffler.sample(range(200), 200)

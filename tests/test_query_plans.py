@@ -36,7 +36,8 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, ordinary_dir, plan
 
 def test_resent_records_are_dropped_before_the_only_shuffle(spark, ordinary_dir, plan_of):
     plan = plan_of(cleaning.current_sales(read_table(spark, ordinary_dir, "sale_exports")))
-    assert re.findall(r"\(\d+\) (Exchange|WindowGroupLimit)", plan) == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
+    steps = re.findall(r"\(\d+\) (Exchange|WindowGroupLimit)", plan)
+    assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
 
 
 @pytest.mark.parametrize(
@@ -53,8 +54,10 @@ def test_a_ticket_with_most_of_the_lines_is_split_over_tasks(spark, tmp_path, co
     origin = "1L AS export_id", "id AS row_no", "TIMESTAMP_NTZ '2026-03-02' AS landed_at"
     labels = "'Tea' AS product_name", "'Drinks' AS category", "string(id) AS total"
     numbers = spark.range(0, 60_000, numPartitions=8)
-    numbers.selectExpr("string(id) AS sale_id", "'2026-03-01' AS ts", *origin).write.parquet(f"{tmp_path}/sale_exports.parquet")
-    lines = numbers.selectExpr("string(id) AS line_item_id", "string(IF(id < 50000, 0, id)) AS sale_id", *labels, *origin)
+    tickets = numbers.selectExpr("string(id) AS sale_id", "'2026-03-01' AS ts", *origin)
+    tickets.write.parquet(f"{tmp_path}/sale_exports.parquet")
+    mostly_one_ticket = "string(IF(id < 50000, 0, id)) AS sale_id"
+    lines = numbers.selectExpr("string(id) AS line_item_id", mostly_one_ticket, *labels, *origin)
     lines.write.parquet(f"{tmp_path}/line_item_exports.parquet")
     configured(
         AS_IF_LARGE
@@ -71,5 +74,6 @@ def test_a_ticket_with_most_of_the_lines_is_split_over_tasks(spark, tmp_path, co
 
 def test_a_date_range_reads_only_its_months_of_the_sales_fact(spark, ordinary_dir, tmp_path, plan_of):
     warehouse.fact_sales(spark, ordinary_dir, tmp_path)
-    read = views.within(TableSet(spark, tmp_path).snapshot().read, dt.date(2026, 1, 5), dt.date(2026, 1, 11), days_before=7)
+    week = dt.date(2026, 1, 5), dt.date(2026, 1, 11)
+    read = views.within(TableSet(spark, tmp_path).snapshot().read, *week, days_before=7)
     assert re.search(r"PartitionFilters: .*utc_month#\d+ >= 2025-12-01.*<= 2026-01-12", plan_of(views.sales_view(read)))

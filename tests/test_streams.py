@@ -13,7 +13,7 @@ from tillhouse.plans import streams
 from tillhouse.plans.inputs import Exports
 from tillhouse.session import run_together
 from tillhouse.sources import landing
-from tillhouse.sources.tables import stream_records
+from tillhouse.sources.tables import RECORD_TABLES, stream_records
 from tillhouse.storage.tables import TableSet, Transaction
 from tillhouse.streaming import tickets
 from tillhouse.streaming.runner import catch_up
@@ -33,7 +33,7 @@ RECORD_STREAMS = [
 def test_every_live_table_is_right_after_each_shuffled_delivery(spark, tmp_path):
     tables, deliveries = odd_data.tables(), 3
     data = write_tables(tmp_path / "data", store_zones=tables["store_zones"])
-    records = {name: random.Random(6).sample(tables[name], len(tables[name])) for name in ("sale_exports", "line_item_exports")}
+    records = {name: random.Random(6).sample(tables[name], len(tables[name])) for name in RECORD_TABLES.values()}
 
     def catch_up_and_compare(job):
         assert_as_stated(job(spark, data, tmp_path / job.__name__), data, job.__name__)

@@ -67,7 +67,8 @@ def store_model(tables: TableSet, name: str, model: PipelineModel, measures: Dat
     path = f"_models/{name}-{uuid.uuid4().hex}"
     entry = measures.withColumns({"name": F.lit(name), "path": F.lit(path)})
     with tables.transaction() as transaction:
-        run_together(tables.spark, [lambda: model.save(f"{tables.root}/{path}"), lambda: transaction.put(MODELS, entry)])
+        writes = [lambda: model.save(f"{tables.root}/{path}"), lambda: transaction.put(MODELS, entry)]
+        run_together(tables.spark, writes)
 
 
 def load_model(tables: TableSet, name: str) -> PipelineModel:

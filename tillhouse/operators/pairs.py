@@ -54,7 +54,7 @@ def _add_skipped(pairs: DataFrame, skipped: DataFrame, members: DataFrame, minim
         .where(F.col("shared") + F.size("open") >= minimum)
         .select(*_PAIR, "shared", F.inline_outer("open"))
     )
-    answers = lookup(questions, members.select("group", "item", F.lit(True).alias("found")), "group", "item", how="left")
+    answers = lookup(questions, members.withColumn("found", F.lit(True)), "group", "item", how="left")
     return answers.groupBy(*_PAIR).agg((F.max("shared") + F.count("found")).alias("shared"))
 
 

@@ -9,5 +9,6 @@ SELECT week_start, count(*) AS stores, round(sum(net), 2)::DOUBLE AS net_sales,
        coalesce(round(sum(earlier), 2), 0)::DOUBLE AS comparable_prev,
        100 * (comparable_net - comparable_prev) / nullif(comparable_prev, 0) AS pct_change
 FROM weeks
-LEFT JOIN (SELECT location_name, week_start + 7 AS week_start, net AS earlier FROM weeks) USING (location_name, week_start)
+LEFT JOIN (SELECT location_name, week_start + 7 AS week_start, net AS earlier FROM weeks)
+    USING (location_name, week_start)
 GROUP BY week_start

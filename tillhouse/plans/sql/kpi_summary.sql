@@ -14,8 +14,10 @@ SELECT round(sum(net), 2)::DOUBLE AS net_sales,
        coalesce(nullif(sum(units), 0), sum(IF(voided, 0, number_of_items))) / tickets AS items_per_ticket,
        coalesce(round(sum(discount_amount::DECIMAL(28, 8)), 2)::DOUBLE
                 / nullif(round(sum(subtotal::DECIMAL(28, 8)), 2)::DOUBLE, 0), 0) AS discount_rate,
-       coalesce(round(sum(net) FILTER (discount_rate > 0), 2)::DOUBLE / count(*) FILTER (discount_rate > 0), 0) AS aov_promo,
-       coalesce(round(sum(net) FILTER (discount_rate = 0), 2)::DOUBLE / count(*) FILTER (discount_rate = 0), 0) AS aov_no_promo,
+       coalesce(round(sum(net) FILTER (discount_rate > 0), 2)::DOUBLE
+                / count(*) FILTER (discount_rate > 0), 0) AS aov_promo,
+       coalesce(round(sum(net) FILTER (discount_rate = 0), 2)::DOUBLE
+                / count(*) FILTER (discount_rate = 0), 0) AS aov_no_promo,
        avg(voided::INT) AS void_rate,
        avg(refunded::INT) AS refund_rate
 FROM (SELECT *, (SELECT net FROM previous) AS earlier FROM default_sales)

@@ -6,7 +6,8 @@ WITH selected AS (
     JOIN current_sales AS sale ON date BETWEEN start_date - 7 AND coalesce(end_date, start_date) - 7
     WHERE EXISTS (SELECT 1 FROM selected
                   WHERE filter_id = saved.filter_id AND location_name IS NOT DISTINCT FROM sale.location_name)
-      AND EXISTS (SELECT 1 FROM selected WHERE filter_id = saved.filter_id AND order_type IS NOT DISTINCT FROM sale.order_type)
+      AND EXISTS (SELECT 1 FROM selected
+                  WHERE filter_id = saved.filter_id AND order_type IS NOT DISTINCT FROM sale.order_type)
       AND EXISTS (SELECT 1 FROM selected WHERE filter_id = saved.filter_id AND daypart = sale.daypart)
     GROUP BY ALL
 )
@@ -19,8 +20,10 @@ SELECT filter_id,
        coalesce(nullif(sum(units), 0), sum(IF(voided, 0, number_of_items))) / tickets AS items_per_ticket,
        coalesce(round(sum(discount_amount::DECIMAL(28, 8)), 2)::DOUBLE
                 / nullif(round(sum(subtotal::DECIMAL(28, 8)), 2)::DOUBLE, 0), 0) AS discount_rate,
-       coalesce(round(sum(net) FILTER (discount_rate > 0), 2)::DOUBLE / count(*) FILTER (discount_rate > 0), 0) AS aov_promo,
-       coalesce(round(sum(net) FILTER (discount_rate = 0), 2)::DOUBLE / count(*) FILTER (discount_rate = 0), 0) AS aov_no_promo,
+       coalesce(round(sum(net) FILTER (discount_rate > 0), 2)::DOUBLE
+                / count(*) FILTER (discount_rate > 0), 0) AS aov_promo,
+       coalesce(round(sum(net) FILTER (discount_rate = 0), 2)::DOUBLE
+                / count(*) FILTER (discount_rate = 0), 0) AS aov_no_promo,
        avg(voided::INT) AS void_rate,
        avg(refunded::INT) AS refund_rate
 FROM selected

@@ -7,7 +7,8 @@ WITH good AS (
     FROM store_pulls
     QUALIFY bool_and(http_status IS NOT DISTINCT FROM 200) OVER (PARTITION BY run_id)
 ), gaps AS (
-    SELECT *, epoch_us(starts) - epoch_us(lag(ends) OVER (PARTITION BY store_name, endpoint ORDER BY ends, pull_id)) AS gap
+    SELECT *, epoch_us(starts) - epoch_us(lag(ends) OVER (PARTITION BY store_name, endpoint ORDER BY ends,
+                                                          pull_id)) AS gap
     FROM good
     WHERE store_name IS NOT NULL
 ), stretches AS (

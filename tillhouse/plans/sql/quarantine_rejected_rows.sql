@@ -1,5 +1,6 @@
 SELECT DISTINCT 'sales' AS source, export_id, row_no,
-       CASE WHEN stripped.sale_id IS NULL THEN 'missing_id' WHEN stripped.ts IS NULL THEN 'missing_time' ELSE 'bad_time' END AS reason,
+       CASE WHEN stripped.sale_id IS NULL THEN 'missing_id' WHEN stripped.ts IS NULL THEN 'missing_time'
+            ELSE 'bad_time' END AS reason,
        raw.sale_id AS raw_id, raw.ts AS raw_ts
 FROM sale_exports AS raw
 JOIN stripped_sales AS stripped USING (export_id, row_no)

@@ -19,7 +19,8 @@ SELECT *,
        ts_local::DATE AS date,
        hour(ts_local)::INT AS hour,
        dayname(ts_local) AS day_of_week,
-       CASE WHEN hour(ts_local) <= 11 THEN 'open-noon' WHEN hour(ts_local) <= 16 THEN 'noon-5' ELSE '5-close' END AS daypart,
+       CASE WHEN hour(ts_local) <= 11 THEN 'open-noon' WHEN hour(ts_local) <= 16 THEN 'noon-5'
+            ELSE '5-close' END AS daypart,
        epoch_us(date_trunc('minute', ts_utc)) // 60000000 AS calendar_key,
        (('0x' || sha1(lower(coalesce(location_name, '')))[:8])::BIGINT % 2147483647)::INT AS location_id,
        coalesce(sha1(staff_id)[:10], 'unknown') AS staff_key

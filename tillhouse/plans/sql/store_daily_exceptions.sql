@@ -1,4 +1,5 @@
-SELECT location_name, date, count(*) AS tickets, count(*) FILTER (voided) AS voids, count(*) FILTER (refunded) AS refunds,
+SELECT location_name, date, count(*) AS tickets, count(*) FILTER (voided) AS voids,
+       count(*) FILTER (refunded) AS refunds,
        voids / tickets AS void_rate, refunds / tickets AS refund_rate,
        void_rate - 2 * median(void_rate) OVER store >= 1e-12 AS void_spike,
        refund_rate - 2 * median(refund_rate) OVER store >= 1e-12 AS refund_spike,

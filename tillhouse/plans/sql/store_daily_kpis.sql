@@ -8,8 +8,10 @@ WITH days AS (
     WHERE location_name IS NOT NULL
     GROUP BY location_name, date
 )
-SELECT location_name, date, tickets, net::DOUBLE AS net_sales, net_sales / tickets AS aov, items_per_ticket, discount_rate,
+SELECT location_name, date, tickets, net::DOUBLE AS net_sales, net_sales / tickets AS aov, items_per_ticket,
+       discount_rate,
        coalesce(earlier, 0)::DOUBLE AS net_prev, 100 * (net_sales - net_prev) / nullif(net_prev, 0) AS pct_change,
-       (sum(net) OVER (PARTITION BY location_name ORDER BY date RANGE INTERVAL 6 DAYS PRECEDING))::DOUBLE AS net_sales_7d
+       (sum(net) OVER (PARTITION BY location_name
+                       ORDER BY date RANGE INTERVAL 6 DAYS PRECEDING))::DOUBLE AS net_sales_7d
 FROM days
 LEFT JOIN (SELECT location_name, date + 7 AS date, net AS earlier FROM days) USING (location_name, date)

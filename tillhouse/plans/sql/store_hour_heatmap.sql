@@ -1,5 +1,6 @@
 WITH store_days AS (
-    SELECT location_name, unnest(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday']) AS day_of_week
+    SELECT location_name, unnest(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday',
+                                  'Sunday']) AS day_of_week
     FROM (SELECT DISTINCT location_name FROM current_sales WHERE location_name IS NOT NULL)
 )
 SELECT location_name, day_of_week, hour, count(sale_id) AS tickets, count(*) FILTER (voided) AS voids,

@@ -10,9 +10,11 @@ WITH verdicts AS (
 ), trials AS (
     SELECT multiplier, confirmed,
            greatest(void_rate - multiplier * void_median, refund_rate - multiplier * refund_median) >= 1e-12 AS flagged
-    FROM (SELECT *, unnest(range(2, 21)) / 2 AS multiplier FROM store_daily_exceptions JOIN verdicts USING (location_name, date))
+    FROM (SELECT *, unnest(range(2, 21)) / 2 AS multiplier FROM store_daily_exceptions
+          JOIN verdicts USING (location_name, date))
 )
-SELECT multiplier, count(*) FILTER (flagged AND confirmed) AS hits, count(*) FILTER (flagged AND NOT confirmed) AS false_alarms,
+SELECT multiplier, count(*) FILTER (flagged AND confirmed) AS hits,
+       count(*) FILTER (flagged AND NOT confirmed) AS false_alarms,
        count(*) FILTER (NOT flagged AND confirmed) AS misses,
        coalesce(2 * hits / nullif(2 * hits + false_alarms + misses, 0), 0) AS f1,
        row_number() OVER (ORDER BY f1 DESC, multiplier) = 1 AS is_best

@@ -23,7 +23,11 @@ def repeated_ids(accepted: DataFrame, source: str) -> DataFrame:
     return (
         distinct_records(accepted, source, "landed_at")
         .groupBy(F.col(ID_COLUMNS[source]).alias("record_id"))
-        .agg(F.count("*").alias("records"), F.count_distinct("export_id").alias("exports"), _last_arrival().alias("kept"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("export_id").alias("exports"),
+            _last_arrival().alias("kept"),
+        )
         .where(F.col("records") > 1)
         .select(
             F.lit(source).alias("source"),

@@ -25,7 +25,8 @@ def arrival_delays(records: DataFrame) -> DataFrame:
 
 
 def _time_fault() -> Column:
-    return F.when(F.col("ts_utc") > F.col("landed_at"), "after_arrival").when(~_arrived_within(CLOCK_RESET_DAYS), "clock_reset")
+    in_future = F.col("ts_utc") > F.col("landed_at")
+    return F.when(in_future, "after_arrival").when(~_arrived_within(CLOCK_RESET_DAYS), "clock_reset")
 
 
 def implausible_times(sales: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Cashiers against their store. They appear only under their pseudonymous key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import keys, measures
@@ -43,18 +43,22 @@ def outliers(sales: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFr
 
     ``z_score`` is the difference of the two rates in standard errors, as in the test for two proportions.
     """
-    tickets, flagged, at_store, store_tickets = map(F.col, ("tickets", "flagged", "store_flagged", "store_tickets"))
-    metrics = [
-        F.struct(*named({"metric": F.lit(name), "flagged": F.col(f"{name}s"), "store_flagged": F.col(f"store_{name}s")}))
-        for name in METRICS
-    ]
-    others, pooled = store_tickets - tickets, at_store / store_tickets
-    rate, others_rate = flagged / tickets, F.try_divide(at_store - flagged, others)
-    standard_error = F.sqrt(F.try_divide(pooled * (1 - pooled) * store_tickets / tickets, others))
-    scores = {"rate": rate, "others_rate": others_rate, "z_score": F.try_divide(rate - others_rate, standard_error)}
-    return (
-        _beside_store(sales)
-        .select("*", F.inline(F.array(*metrics)))
-        .select(*_CASHIER, "metric", "tickets", "flagged", *named(scores))
-        .where(F.col("z_score") > deviations)
-    )
+    tickets, store_tickets = F.col("tickets"), F.col("store_tickets")
+    others = store_tickets - tickets
+
+    def comparison(metric: str) -> Column:
+        flagged, store_flagged = F.col(f"{metric}s"), F.col(f"store_{metric}s")
+        rate, others_rate = flagged / tickets, F.try_divide(store_flagged - flagged, others)
+        pooled = store_flagged / store_tickets
+        standard_error = F.sqrt(F.try_divide(pooled * (1 - pooled) * store_tickets / tickets, others))
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            tickets,
+            flagged.alias("flagged"),
+            rate.alias("rate"),
+            others_rate.alias("others_rate"),
+            F.try_divide(rate - others_rate, standard_error).alias("z_score"),
+        )
+
+    compared = _beside_store(sales).select(*_CASHIER, F.inline(F.array(*map(comparison, METRICS))))
+    return compared.where(F.col("z_score") > deviations)

@@ -43,8 +43,9 @@ def category_reach(records: DataFrame) -> DataFrame:
         F.hll_sketch_agg("sale_id", SKETCH_BITS).alias("tickets"),
         F.hll_sketch_agg(F.xxhash64("product_id"), SKETCH_BITS).alias("products"),
     )
-    counts = sketches.rollup("category").agg(_estimate("tickets"), _estimate("products"), F.grouping_id().alias("level"))
-    all_tickets = F.max(F.when(F.col("level") == 1, F.col("approx_tickets")))
+    is_total = F.grouping_id() == 1
+    counts = sketches.rollup("category").agg(_estimate("tickets"), _estimate("products"), is_total.alias("is_total"))
+    all_tickets = F.max(F.when(F.col("is_total"), F.col("approx_tickets")))
     reach = F.try_divide(F.least("approx_tickets", "all_tickets"), "all_tickets")
     return (
         with_totals(materialize(counts), all_tickets=all_tickets)

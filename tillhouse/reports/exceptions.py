@@ -92,7 +92,7 @@ def _pooled_rate(days: Column) -> Column:
 
 
 def _trimming(kept: Column, passes: Column, settled: Column) -> Column:
-    """How far trimming has got: the kept days, their rate, the passes that dropped any, and whether the last did not."""
+    """How far trimming has got: the kept days, their rate, the passes that dropped any, and whether it is over."""
     return F.struct(*named({"kept": kept, "rate": _pooled_rate(kept), "passes": passes, "settled": settled}))
 
 

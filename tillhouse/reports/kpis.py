@@ -54,7 +54,7 @@ def net_cells(sales: DataFrame) -> DataFrame:
 
 
 def figures() -> dict[str, Column]:
-    """The headline figures from rounded sums and ``net_prev``. Without units on lines, the tickets' own count stands in."""
+    """The figures from rounded sums and ``net_prev``. Without units on lines, the tickets' own count stands in."""
     net_sales, tickets, units = F.col("net_sales"), F.col("tickets"), F.col("units")
     return {
         "net_sales": net_sales,

@@ -72,7 +72,7 @@ def weekly_movers(lines: DataFrame, sales: DataFrame, products: DataFrame, count
     leaders = materialize(_leaders(totals, by, count))
 
     standing = F.struct((-F.col("net_sales")).alias("lead"), *LABEL)
-    earlier = totals.withColumn("week_start", F.date_add("week_start", 7)).select(*by, *LABEL, standing.alias("standing"))
+    earlier = totals.withColumns({"week_start": F.date_add("week_start", 7), "standing": standing})
     targets = lookup(earlier, leaders, *by, *LABEL).select(*by, "rank", F.col("standing").alias("target"))
     not_behind = F.count_if(F.col("standing") <= F.col("target")).cast("int")
     places = lookup(earlier, targets, *by).groupBy(*by, "rank").agg(not_behind.alias("prev_rank"))

@@ -49,7 +49,12 @@ def cube(sales: DataFrame) -> DataFrame:
     cells = (
         sales.withColumns({"month": month_start("date"), "net_sales": measures.unless_voided("total")})
         .groupBy(*CUBE_DIMENSIONS)
-        .agg(measures.tickets(), measures.voids(), measures.refunds(), *(exact_sum(name).alias(name) for name in amounts))
+        .agg(
+            measures.tickets(),
+            measures.voids(),
+            measures.refunds(),
+            *(exact_sum(name).alias(name) for name in amounts),
+        )
     )
     totals = cells.cube(*CUBE_DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("rolled_up"),

@@ -80,7 +80,7 @@ def land_uploads(uploads: DataFrame, landing: str) -> None:
 
 
 def land_pulls(pulls: DataFrame, landing: str) -> None:
-    """Save the successful answers among rows of ``store_pulls`` as files, then log all the requests. Give it whole runs."""
+    """Save the successful answers of whole fetch runs from ``store_pulls`` as files, then log all the requests."""
     endpoint, body = F.col("endpoint"), F.col("body")
     own_name = F.when(endpoint == SALES, "answer.csv").otherwise("answer.json")
     name = F.format_string(

@@ -61,7 +61,8 @@ def accumulate(transaction: Transaction, table: Table, amounts: DataFrame) -> Da
 
     The table's first column after its key is a count. A row disappears when that drops to 0.
     """
-    sums = {name: exact_sum if kind == "double" else F.sum for name, kind in table.types.items() if name not in table.key}
+    types = {name: kind for name, kind in table.types.items() if name not in table.key}
+    sums = {name: exact_sum if kind == "double" else F.sum for name, kind in types.items()}
     remains = F.col(next(iter(sums))) > 0
 
     def summed(rows: DataFrame) -> DataFrame:

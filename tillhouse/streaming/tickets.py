@@ -37,7 +37,7 @@ TOP_MOVERS = Table(
 )
 
 
-def _update_per_ticket(transaction: Transaction, batch: DataFrame, table: Table, report: Callable[..., DataFrame]) -> None:
+def _update_per_ticket(transaction: Transaction, batch: DataFrame, table: Table, report: Callable) -> None:
     changes = merge_tickets(transaction, batch)
     touched = changes[CURRENT_SALES].select("sale_id").union(changes[CURRENT_LINES].select("sale_id"))
     refresh(transaction, table, touched, report, CURRENT_SALES, CURRENT_LINES)

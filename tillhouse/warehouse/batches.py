@@ -73,7 +73,8 @@ def load_by_month(warehouse: TableSet, raw_sales: DataFrame, raw_lines: DataFram
     if not months:
         return
     is_pending = F.col("landed_at") >= F.lit(months[0]).cast("timestamp_ntz")
-    sales, lines = (raw.where(is_pending).withColumn("batch_month", month_start("landed_at")) for raw in (raw_sales, raw_lines))
+    batch_month = month_start("landed_at")
+    sales, lines = (raw.where(is_pending).withColumn("batch_month", batch_month) for raw in (raw_sales, raw_lines))
     rows = loading.warehouse_rows(sales, lines, zones, "batch_month")
     with staging(warehouse.spark) as stage:
         # The whole backlog is cleaned in one pass and filed by month, so a batch reads only its own rows.

@@ -98,7 +98,8 @@ def load_pulls(warehouse: TableSet, landing_dir: str, zones: DataFrame) -> None:
     spark = warehouse.spark
     with warehouse.transaction() as transaction:
         # The log is written after its files, so listing it first never finds a pull ahead of its file.
-        pulls = lookup(landing.read_pull_log(spark, landing_dir), transaction.read(FETCH_RUNS), "run_id", how="left_anti")
+        logged = landing.read_pull_log(spark, landing_dir)
+        pulls = lookup(logged, transaction.read(FETCH_RUNS), "run_id", how="left_anti")
         first_day = pulls.agg(F.to_date(F.min("pulled_at"))).first()[0] or dt.date.max
         parsed = _stage_evenly(transaction, parse_files(landing.read_landing(spark, landing_dir, since=first_day)))
         runs = transaction.put(FETCH_RUNS, judge_runs(pulls, file_verdicts(parsed)))

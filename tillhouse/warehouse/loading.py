@@ -41,10 +41,12 @@ def warehouse_rows(raw_sales: DataFrame, raw_lines: DataFrame, zones: DataFrame,
 
 def check_keys(written: Mapping[Table, DataFrame]) -> None:
     """Raise :class:`BrokenKeyError` unless the key of every row is filled and unique in its table."""
-    keys = union_all(
-        rows.select(F.lit(table.name).alias("table"), F.array(*(F.col(c).cast("string") for c in table.key)).alias("key"))
-        for table, rows in written.items()
-    )
+
+    def keys_of(table: Table) -> DataFrame:
+        key = F.array(*(F.col(name).cast("string") for name in table.key))
+        return written[table].select(F.lit(table.name).alias("table"), key.alias("key"))
+
+    keys = union_all(map(keys_of, written))
     counted = keys.groupBy("table", "key").agg(F.count("*").alias("rows"))
     broken = counted.where((F.col("rows") > 1) | F.exists("key", F.isnull)).orderBy("table", "key").first()
     if broken:
