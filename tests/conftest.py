@@ -9,11 +9,12 @@ from tillhouse.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # The session's zone is far from every store's, so that any result that depends on it is wrong.
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Tokyo",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)

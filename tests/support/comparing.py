@@ -1,6 +1,7 @@
 """Comparing a job's rows with expected ones, and with its statement in SQL."""
 
 import math
+from collections import namedtuple
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -13,22 +14,34 @@ from tillhouse.sources.tables import SCHEMAS
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def run_sql(data_dir: str | Path, query: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The column names and types, in Spark's words, and the rows of a query over a data folder's raw tables."""
+def _run_sql(data_dir: str | Path, relation: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The column names and types, in Spark's words, and the rows of a relation over a data folder's raw tables."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        result = database.sql(query)
+        result = database.sql(sql.statement(relation))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.dtypes]
         return list(zip(result.columns, types)), result.fetchall()
 
 
-def stated_rows(data_dir: str | Path, relation: str, query: str = "SELECT * FROM {}") -> list[tuple]:
-    """The rows of a query in which ``{}`` stands for one of the relations that the library states in SQL."""
-    return run_sql(data_dir, query.format(f"({sql.statement(relation)})"))[1]
+def stated_rows(data_dir: str | Path, relation: str, *columns: str) -> list[tuple]:
+    """The rows of a relation that the library states in SQL, as named tuples of the given columns or of all."""
+    schema, rows = _run_sql(data_dir, relation)
+    names = [name for name, _ in schema]
+    row_type = namedtuple(relation, columns or names)
+    places = [names.index(name) for name in row_type._fields]
+    return [row_type(*(row[place] for place in places)) for row in rows]
+
+
+def grouped(pairs: Iterable[Sequence]) -> dict[object, list]:
+    """The second values of the pairs by their first."""
+    groups = {}
+    for key, value in pairs:
+        groups.setdefault(key, []).append(value)
+    return groups
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -54,6 +67,6 @@ def assert_rows(found: DataFrame | Iterable[Sequence], expected: Iterable[Sequen
 
 def assert_as_stated(found: DataFrame, data_dir: str | Path, relation: str) -> None:
     """The frame has the columns, types and rows that the relation's SQL gives for the data folder."""
-    columns, rows = run_sql(data_dir, sql.statement(relation))
+    columns, rows = _run_sql(data_dir, relation)
     assert found.dtypes == columns, f"found {found.dtypes}, expected {columns}"
     assert_rows(found, rows)

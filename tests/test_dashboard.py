@@ -6,9 +6,11 @@ import json
 import pytest
 
 from tests.support.comparing import assert_as_stated, assert_rows, stated_rows
-from tests.support.tables import read_rows, sale, write_tables
+from tests.support.tables import line, read_rows, sale, write_tables
 from tillhouse import cli
 from tillhouse.plans import dashboard, warehouse
+from tillhouse.plans.inputs import Exports
+from tillhouse.reports import products
 from tillhouse.reports.dashboard import refresh
 from tillhouse.reports.selection import Selection
 from tillhouse.storage.tables import TableSet
@@ -109,6 +111,18 @@ def test_a_missing_warehouse_gives_empty_panels(spark, tmp_path):
     assert refresh(TableSet(spark, tmp_path / "missing"), TableSet(spark, tmp_path / "display")).collect() == []
 
 
+def test_a_store_known_only_from_old_sales_still_hides_sales_without_one(spark, tmp_path):
+    data = write_tables(tmp_path, sale_exports=[sale("old", ts="2025-01-01"), sale("new", location_name=None)])
+    assert dashboard.manager_dashboard(spark, data).collect() == []
+
+
+def test_movers_can_include_voided_tickets(spark, tmp_path):
+    sales, lines = [sale("s1"), sale("s2", voided="y")], [line("l1", "s1"), line("l2", "s2"), line("l3", "nobody")]
+    exports = Exports(spark, write_tables(tmp_path, sale_exports=sales, line_item_exports=lines))
+    rung_up = products.sold_lines(exports.items, exports.sales, include_voided=True)
+    assert_rows(products.movers(rung_up), [(1, "Tea", "Drinks", 20, 2)])
+
+
 def test_jobs_run_from_the_command_line(command, odd_dir, tmp_path, capsys):
     assert_as_stated(command("run", "dim_staff", "--data", odd_dir, "--output", tmp_path), odd_dir, "dim_staff")
     assert (tmp_path / "dim_staff").is_dir()
@@ -125,8 +139,8 @@ def test_a_selection_on_the_views_keeps_what_its_saved_filter_keeps(spark, suppl
         fields = {field.name: saved[field.name] for field in dataclasses.fields(Selection) if saved.get(field.name)}
         for kept, rows in zip((kept_sales, kept_items), Selection(**fields).apply(sales, items)):
             kept += [(saved["filter_id"], row[0]) for row in rows.select(rows.columns[0]).collect()]
-    assert_rows(kept_sales, stated_rows(data, "filter_sales", "SELECT filter_id, sale_id FROM {}"))
-    assert_rows(kept_items, stated_rows(data, "filter_items", "SELECT filter_id, line_item_id FROM {}"))
+    assert_rows(kept_sales, stated_rows(data, "filter_sales", "filter_id", "sale_id"))
+    assert_rows(kept_items, stated_rows(data, "filter_items", "filter_id", "line_item_id"))
 
 
 @pytest.mark.parametrize("job", [dashboard.kpi_summary, dashboard.kpis_by_filter])

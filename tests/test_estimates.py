@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support.comparing import assert_rows, stated_rows
+from tests.support.comparing import assert_rows, grouped, stated_rows
 from tillhouse.plans import products, sales
 
 
@@ -15,27 +15,19 @@ def data(request, supplied, odd_dir, empty_dir):
 
 
 def test_ticket_counts_are_within_three_percent(spark, data):
-    query = """SELECT location_name, date_trunc('week', date)::DATE AS week, count(DISTINCT sale_id) FROM {}
-               WHERE location_name IS NOT NULL GROUP BY CUBE (location_name, week) HAVING count(*) > 0"""
-    exact = {(store, week): tickets for store, week, tickets in stated_rows(data, "sale_records", query)}
+    exact = {(store, week): tickets for store, week, tickets in stated_rows(data, "exact_ticket_counts")}
     found = {(store, week): tickets for store, week, tickets in sales.approx_ticket_counts(spark, data).collect()}
     assert found == pytest.approx(exact, rel=0.03, abs=2)
 
 
 def test_category_reach_is_within_three_percent(spark, data):
-    query = """SELECT category, count(DISTINCT sale_id) AS tickets, count(DISTINCT product_id),
-                      tickets / (SELECT count(DISTINCT sale_id) FROM {0})
-               FROM {0} WHERE category IS NOT NULL GROUP BY category"""
-    rows = stated_rows(data, "line_records", query)
+    rows = stated_rows(data, "exact_category_reach")
     exact = {category: pytest.approx(counts, rel=0.03) for category, *counts in rows}
     assert {category: counts for category, *counts in products.approx_category_reach(spark, data).collect()} == exact
 
 
 def test_quantiles_are_real_totals_of_nearly_the_right_rank(spark, data):
-    query = """SELECT location_name, list(total ORDER BY total) FROM {}
-               WHERE location_name IS NOT NULL AND NOT voided AND NOT refunded
-               GROUP BY ROLLUP (location_name) HAVING count(*) > 0"""
-    totals = dict(stated_rows(data, "current_sales", query))
+    totals = dict(stated_rows(data, "sorted_ticket_totals"))
     found = sales.approx_ticket_quantiles(spark, data).collect()
     assert_rows([row[:2] for row in found], [(store, len(values)) for store, values in totals.items()])
     for store, count, *values in found:
@@ -45,7 +37,7 @@ def test_quantiles_are_real_totals_of_nearly_the_right_rank(spark, data):
 
 
 def test_product_sets_are_exactly_the_frequent_ones(spark, data):
-    baskets = [set(row[0]) for row in stated_rows(data, "baskets", "SELECT list(product_id) FROM {} GROUP BY sale_id")]
+    baskets = grouped(stated_rows(data, "baskets")).values()
     needed = max(5, len(baskets) / 1000)
     expected, held = [], [[()] for _ in baskets]
     while any(held):

@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 import random
-from pathlib import Path
+from collections import Counter
 
 import pytest
 
@@ -65,12 +65,11 @@ def uploads_dir(tmp_path_factory, uploads, ordinary_dir):
 
 def test_every_file_gets_its_verdict_and_bad_ones_are_kept_unchanged(spark, uploads, uploads_dir, tmp_path):
     assert [plain_files.read(file).status for _, file in AWKWARD] == [status for status, _ in AWKWARD]
-    per_file = "SELECT export_id, count(*) FROM {} GROUP BY ALL"
-    rejected = dict(stated_rows(uploads_dir, "quarantine_rejected_rows", per_file))
+    rejected = Counter(record.export_id for record in stated_rows(uploads_dir, "quarantine_rejected_rows"))
     verdicts, refused = [], []
     for file in uploads:
         _, file_format, status, missing, records = plain_files.read(file)
-        counts = None if records is None else len(records), rejected.get(file["file_id"], 0) if status == "ok" else None
+        counts = None if records is None else len(records), rejected[file["file_id"]] if status == "ok" else None
         verdicts.append((file["file_id"], file_format, status, missing, *counts))
         if status not in ("ok", "empty"):
             refused.append((file["file_id"], status, file["body"]))
@@ -81,21 +80,11 @@ def test_every_file_gets_its_verdict_and_bad_ones_are_kept_unchanged(spark, uplo
 
 
 def test_sales_files_are_read_under_their_own_headers(spark, uploads_dir):
-    typed = """SELECT export_id, row_no, sale_id, ts_utc, location_name, order_type, coalesce(subtotal, 0),
-                      coalesce(discount_amount, 0), coalesce(tax_amount, 0),
-                      coalesce(IF(refunded, -abs(total), total), 0),
-                      coalesce(TRY_CAST(round_even(number_of_items, 0) AS INT), 0),
-                      staff_id, voided IS TRUE, refunded IS TRUE
-               FROM {}"""
-    assert_rows(files.read_sales_files(spark, uploads_dir), stated_rows(uploads_dir, "parsed_sales", typed))
+    assert_as_stated(files.read_sales_files(spark, uploads_dir), uploads_dir, "typed_sales")
 
 
 def test_line_item_files_are_read_under_their_own_headers(spark, uploads_dir):
-    typed = """SELECT export_id, row_no, line_item_id, sale_id, coalesce(product_id, product_name, ''), product_name,
-                      category, coalesce(TRY_CAST(trunc(quantity) AS INT), 0), coalesce(unit_price, 0),
-                      coalesce(total, 0), coalesce(discount, 0)
-               FROM {}"""
-    assert_rows(files.read_line_item_files(spark, uploads_dir), stated_rows(uploads_dir, "parsed_lines", typed))
+    assert_as_stated(files.read_line_item_files(spark, uploads_dir), uploads_dir, "typed_lines")
 
 
 def test_loading_files_twice_gives_the_warehouse_of_their_records(spark, uploads_dir, tmp_path):
@@ -131,7 +120,7 @@ def test_large_csv_files_read_in_pieces_give_the_same_records(spark, tmp_path, m
 
     read = warehouse.snapshot().read
     assert_as_stated(views.sales_view(read), tmp_path, "sales_enriched")
-    origins = stated_rows(tmp_path, "current_sales", "SELECT sale_id, export_id, row_no FROM {}")
+    origins = stated_rows(tmp_path, "current_sales", "sale_id", "export_id", "row_no")
     assert_rows(read(star.FACT_SALES).select("sale_id", "export_id", "row_no"), origins)
     refused = read(file_loading.REFUSED_FILES).select("file_name", "status")
     assert_rows(refused, [("open.csv", "unreadable"), ("long.csv", "unreadable")])
@@ -186,13 +175,13 @@ def test_an_extract_loads_again_as_the_same_facts(spark, odd_dir, tmp_path):
     exports, folder, warehouse = Exports(spark, odd_dir), tmp_path / "extract", TableSet(spark, tmp_path / "warehouse")
     export_trailing_period(exports.sales, exports.lines, str(folder), records_per_file=100)
     assert len(list(folder.glob("sales/store=mill-*/*.csv"))) > 1
-    assert max(len(json.loads(Path(file).read_bytes())) for file in folder.glob("line_items/*/*.json")) < 150
+    assert max(len(json.loads(file.read_bytes())) for file in folder.glob("line_items/*/*.json")) < 150
 
     file_loading.load_files(warehouse, [folder / "sales"], [folder / "line_items"], exports.zones)
-    recent = {row[0] for row in stated_rows(odd_dir, "trailing_window_extract")}
+    recent = {row.sale_id for row in stated_rows(odd_dir, "trailing_window_extract")}
     for fact in star.FACTS:
         columns = star.published_columns(fact)
-        expected = [row for row in stated_rows(odd_dir, fact.name) if row[columns.index("sale_id")] in recent]
+        expected = [row for row in stated_rows(odd_dir, fact.name) if row.sale_id in recent]
         assert_rows(warehouse.snapshot().read(fact).select(columns), expected)
     with pytest.raises(FileExistsError):
         export_trailing_period(exports.sales, exports.lines, str(folder))

@@ -34,8 +34,9 @@ def test_monthly_load_goes_on_after_a_stop_and_ends_as_a_full_build(spark, odd_d
     assert finished.version == len(finished.finished_batches) == 3
     for table in star.TABLES:
         assert_as_stated(finished.read(table).select(star.published_columns(table)), odd_dir, table.name)
-    rejected = stated_rows(odd_dir, "quarantine_rejected_rows", "SELECT row_no, reason FROM {} WHERE source = 'sales'")
-    assert_rows(finished.read(loading.QUARANTINE[SALES]).select("row_no", "reason"), rejected)
+    rejected = [row for row in stated_rows(odd_dir, "quarantine_rejected_rows") if row.source == SALES]
+    quarantine = finished.read(loading.QUARANTINE[SALES])
+    assert_rows(quarantine.select("row_no", "reason"), [(row.row_no, row.reason) for row in rejected])
 
 
 def test_a_repeated_key_keeps_the_whole_build_from_being_published(spark, tmp_path, monkeypatch):

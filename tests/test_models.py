@@ -10,15 +10,13 @@ from operator import itemgetter
 import pytest
 
 from tests.support import odd_data
-from tests.support.comparing import assert_rows, stated_rows
+from tests.support.comparing import assert_rows, grouped, stated_rows
 from tests.support.tables import line, read_rows, sale, write_tables
 from tillhouse.models import evaluation, forecast, void_risk
 from tillhouse.plans import learning
 from tillhouse.plans.inputs import Exports
 from tillhouse.storage.tables import TableSet
 
-AGED = "(SELECT *, max(date) OVER () - date AS age FROM {})"
-
 
 @pytest.fixture
 def large_dir(supplied):
@@ -32,9 +30,13 @@ def auc(cases):
     return outscored / (len(true) * len(false))
 
 
+def last_date(data_dir):
+    return stated_rows(data_dir, "default_window")[0].max_date
+
+
 def with_recent_sales_changed(odd_dir, folder, days, **values):
     """The odd data with other raw values on the current records of the last days."""
-    recent = {row[0] for row in stated_rows(odd_dir, "current_sales", f"SELECT row_no FROM {AGED} WHERE age < {days}")}
+    recent = {row.row_no for row in stated_rows(odd_dir, "aged_sales") if row.age < days}
     tables = odd_data.tables()
     tables["sale_exports"] = [row | values if row["row_no"] in recent else row for row in tables["sale_exports"]]
     return write_tables(folder, **tables)
@@ -42,9 +44,9 @@ def with_recent_sales_changed(odd_dir, folder, days, **values):
 
 def test_void_risk_ranks_recent_voids_and_its_stored_model_scores_alike(spark, large_dir, tmp_path):
     scored = learning.void_risk_model(spark, large_dir, tmp_path).collect()
-    recent = stated_rows(large_dir, "current_sales", f"SELECT sale_id, voided FROM {AGED} WHERE age < 28")
-    [(earlier_rate,)] = stated_rows(large_dir, "current_sales", f"SELECT avg(voided::INT) FROM {AGED} WHERE age >= 28")
-    assert_rows([row[:2] for row in scored], recent)
+    tickets = stated_rows(large_dir, "aged_sales", "sale_id", "voided", "age")
+    earlier_rate = statistics.fmean(row.voided for row in tickets if row.age >= 28)
+    assert_rows([row[:2] for row in scored], [row[:2] for row in tickets if row.age < 28])
     assert auc([row[1:] for row in scored]) >= 0.62
     assert 0.75 <= statistics.fmean(row.void_risk for row in scored) / earlier_rate <= 1.25
 
@@ -65,9 +67,8 @@ def test_void_risk_ignores_the_flags_of_recent_sales(spark, odd_dir, tmp_path):
 
 def test_incident_scores_rank_confirmed_days_first(spark, large_dir, tmp_path):
     scored = learning.spike_incident_model(spark, large_dir, tmp_path).collect()
-    days = f"""SELECT location_name, date, count(*), count(*) FILTER (voided), count(*) FILTER (refunded) FROM {AGED}
-               WHERE age < 28 AND location_name IS NOT NULL GROUP BY ALL"""
-    assert_rows([row[:-1] for row in scored], stated_rows(large_dir, "current_sales", days))
+    recent_days = [day for day in stated_rows(large_dir, "aged_store_days") if day.age < 28]
+    assert_rows([row[:5] for row in scored], [day[:5] for day in recent_days])
 
     reviews = sorted(read_rows(large_dir, "spike_reviews"), key=itemgetter("reviewed_at", "review_id"))
     verdicts = {
@@ -81,7 +82,7 @@ def test_incident_scores_rank_confirmed_days_first(spark, large_dir, tmp_path):
 
 
 def test_incident_scores_ignore_recent_reviews(spark, odd_dir, tmp_path):
-    [(first_recent,)] = stated_rows(odd_dir, "current_sales", "SELECT max(date) - 27 FROM {}")
+    first_recent = last_date(odd_dir) - dt.timedelta(27)
     tables = odd_data.tables()
     tables["spike_reviews"] = [review for review in tables["spike_reviews"] if review["business_date"] < first_recent]
     without = learning.spike_incident_model(spark, write_tables(tmp_path, **tables)).collect()
@@ -90,10 +91,8 @@ def test_incident_scores_ignore_recent_reviews(spark, odd_dir, tmp_path):
 
 
 def test_the_forecast_beats_repeating_last_week(spark, large_dir, tmp_path):
-    query = """SELECT location_name, date, count(*), round(sum(net), 2)::DOUBLE FROM {}
-               WHERE location_name IS NOT NULL GROUP BY ALL"""
-    days = {(store, date): figures for store, date, *figures in stated_rows(large_dir, "current_sales", query)}
-    [(last,)] = stated_rows(large_dir, "current_sales", "SELECT max(date) FROM {}")
+    days = {day[:2]: (day.tickets, day.net_sales) for day in stated_rows(large_dir, "aged_store_days")}
+    last = last_date(large_dir)
     stores = {store for store, date in days if 7 <= (last - date).days < 35}
     held_out = [(store, last - dt.timedelta(age)) for store in stores for age in range(7)]
 
@@ -110,7 +109,7 @@ def test_the_forecast_beats_repeating_last_week(spark, large_dir, tmp_path):
 
 
 def test_the_forecast_ignores_the_held_out_week(spark, odd_dir, tmp_path):
-    [(last,)] = stated_rows(odd_dir, "current_sales", "SELECT max(date) FROM {}")
+    last = last_date(odd_dir)
     changed = with_recent_sales_changed(odd_dir, tmp_path, 7, total="999")
     write_tables(tmp_path, sale_exports=[sale(f"extra{number}", ts=f"{last}T15:00Z") for number in range(50)])
     backtests = (learning.forecast_store_sales(spark, data) for data in (odd_dir, changed))
@@ -122,8 +121,7 @@ def test_the_forecast_ignores_the_held_out_week(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize("data", ["large_dir", "odd_dir"])
 def test_every_store_is_nearest_to_the_centre_of_its_own_segment(spark, request, data):
     data = request.getfixturevalue(data)
-    query = "SELECT location_name, list(hour) FROM {} WHERE location_name IS NOT NULL GROUP BY ALL"
-    hours = dict(stated_rows(data, "current_sales", query))
+    hours = grouped(row for row in stated_rows(data, "current_sales", "location_name", "hour") if row.location_name)
     profiles = {store: [own.count(hour) / len(own) for hour in range(24)] for store, own in hours.items()}
     rows = sorted(learning.store_traffic_segments(spark, data).collect())
     peaks = [(store, len(hours[store]), profile.index(max(profile))) for store, profile in profiles.items()]

@@ -9,7 +9,8 @@ from tests.support.comparing import assert_as_stated
 from tillhouse.plans import dashboard, products, sales, warehouse
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.tables import TableSet
-from tillhouse.warehouse import cleaning, views
+from tillhouse.warehouse import batches, cleaning, star, views
+from tillhouse.warehouse.upkeep import compact_warehouse
 
 # Settings under which the small test data is planned as if it were large.
 AS_IF_LARGE = {
@@ -76,4 +77,22 @@ def test_a_date_range_reads_only_its_months_of_the_sales_fact(spark, ordinary_di
     warehouse.fact_sales(spark, ordinary_dir, tmp_path)
     week = dt.date(2026, 1, 5), dt.date(2026, 1, 11)
     read = views.within(TableSet(spark, tmp_path).snapshot().read, *week, days_before=7)
-    assert re.search(r"PartitionFilters: .*utc_month#\d+ >= 2025-12-01.*<= 2026-01-12", plan_of(views.sales_view(read)))
+    assert re.search(r"PartitionFilters: .*utc_month#\d+ >= 2025-12-01.*<= 2026-01-01", plan_of(views.sales_view(read)))
+
+
+def test_a_bucketed_fact_is_not_shuffled_to_meet_newer_rows(spark, odd_dir, tmp_path, configured, plan_of):
+    tables, fact = TableSet(spark, tmp_path / "o'dell's shop"), star.FACT_SALES
+    earlier, last_month = batches.split_off_last_month(read_table(spark, odd_dir, "sale_exports"))
+    tables.publish(fact, star.sale_rows(last_month))
+    compact_warehouse(tables, buckets=8)
+    with tables.transaction() as transaction:
+        transaction.upsert(fact, star.sale_rows(earlier))
+
+    # A reader in another application starts with an empty catalog.
+    for entry in spark.catalog.listTables(pattern="tillhouse_*"):
+        spark.sql(f"DROP TABLE {entry.name}")
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    snapshot = tables.snapshot()
+    assert_as_stated(snapshot.read(fact).select(star.published_columns(fact)), odd_dir, "fact_sales")
+    for rows in (snapshot.read(fact), snapshot.find(fact, earlier.select("sale_id"))):
+        assert "Bucketed: true" in plan_of(rows)

@@ -16,6 +16,7 @@ from tillhouse.sources import landing
 from tillhouse.sources.tables import RECORD_TABLES, stream_records
 from tillhouse.storage.tables import TableSet, Transaction
 from tillhouse.streaming import tickets
+from tillhouse.streaming.files import watch_landing
 from tillhouse.streaming.runner import catch_up
 from tillhouse.warehouse import file_loading, views
 
@@ -83,9 +84,8 @@ def test_landed_files_are_loaded_once_and_a_line_waits_for_its_sale(spark, tmp_p
     def items_after(*files):
         exports = Exports(spark, write_tables(tmp_path / str(files[0]["file_id"]), uploaded_files=files))
         landing.land_uploads(exports.table("uploaded_files"), watched)
-        load = partial(file_loading.merge_files, zones=exports.zones)
-        snapshot = catch_up(landing.stream_landing(spark, watched), warehouse, load)
-        return views.items_view(snapshot.read).select("line_item_id", "location_name")
+        watch_landing(warehouse, watched, exports.zones).awaitTermination()
+        return spark.table(views.ITEMS_VIEW).select("line_item_id", "location_name")
 
     older, newer = (upload("sales.csv", f"id,ts,store\ns1,2026-03-01,{store}") for store in ("mill", "quay"))
     lines = upload("lines.csv", "id,saleid,product_name,category\nl1,s1,tea,drinks", "line_items")

@@ -3,23 +3,23 @@
 import argparse
 import datetime as dt
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import no_rows
 from tillhouse.plans import audits, dashboard, exceptions, files, learning, products, sales, streams, warehouse
-from tillhouse.reports.dashboard import refresh
-from tillhouse.reports.selection import Selection, default_selection
+from tillhouse.reports.dashboard import opening_selection, refresh
+from tillhouse.reports.selection import Selection
 from tillhouse.session import build_session
-from tillhouse.sources.landing import stream_landing
 from tillhouse.sources.tables import SCHEMAS
 from tillhouse.storage.tables import TableSet
-from tillhouse.streaming.runner import follow
+from tillhouse.streaming.files import watch_landing
 from tillhouse.warehouse import file_loading, views
 from tillhouse.warehouse.loading import control_totals
+from tillhouse.warehouse.upkeep import compact_warehouse
 
 # The dashboard's options that can be repeated, and the list of a selection that each fills.
 _LIST_OPTIONS = {
@@ -65,15 +65,21 @@ def _load_pulls(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load files into a warehouse as they appear in a landing folder."""
     tables = TableSet(spark, args.warehouse)
-    load = partial(file_loading.merge_files, zones=_zones(spark, args.zones))
-    follow(stream_landing(spark, args.landing), tables, load, args.every).awaitTermination()
+    watch_landing(tables, args.landing, _zones(spark, args.zones), args.every).awaitTermination()
     return control_totals(tables.snapshot(), also=file_loading.SET_ASIDE)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fold all changes into a warehouse's tables, and list the folders that new readers no longer need."""
+    tables = TableSet(spark, args.warehouse)
+    compact_warehouse(tables, args.buckets)
+    return spark.createDataFrame([(folder,) for folder in tables.unused_folders()], "unused_folder STRING")
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compute the manager's panels. Without dates they cover the last seven days of trade."""
     tables = TableSet(spark, args.warehouse)
-    selection = Selection(*args.dates) if args.dates else default_selection(views.sales_view(tables.snapshot().read))
+    selection = Selection(*args.dates) if args.dates else opening_selection(tables.snapshot().read)
     selection = replace(selection, **{name: getattr(args, name) for name in _LIST_OPTIONS.values()})
     return refresh(tables, TableSet(spark, args.display), selection).orderBy("panel", "item", "metric")
 
@@ -122,6 +128,8 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, loading)
     watch.add_argument("--landing", required=True, metavar="DIR", help="holds the folders sales and line_items")
     watch.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, stop once caught up")
+    compact = command("compact", _compact, reading)
+    compact.add_argument("--buckets", type=int, help="from now on, keep each fact in this many buckets of its key")
     panels = command("dashboard", _dashboard, reading)
     panels.add_argument("--dates", type=_dates, metavar="FIRST..LAST", help="local dates as YYYY-MM-DD, or one alone")
     panels.add_argument("--display", metavar="DIR", help="where to store the panels")
@@ -142,6 +150,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print or save its result."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     result = args.action(build_session(), args)
     if args.save:
         result.write.parquet(args.save)

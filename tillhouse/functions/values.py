@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import padded, strip
 
 _NUMBER = padded(r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+")
-# Nearly all numbers are plain, and need neither stripping nor a check that they are finite.
+# Nearly all numbers are plain and need no stripping.
 _PLAIN_NUMBER = r"\A-?\d{1,15}+\.?+\d{0,15}+\z"
 
 # The spellings of a flag that tills use, in any case.
@@ -18,9 +18,9 @@ _FALSE = padded("(?i:false|f|no|n|0)")
 
 def read_number(text: Column) -> Column:
     """A finite decimal with optional sign and exponent. ``$18.50``, ``1,204`` and ``NaN`` are none."""
-    number = strip(text).cast("double")
-    is_finite_number = text.rlike(_NUMBER) & (F.abs(number) < math.inf)
-    return F.when(text.rlike(_PLAIN_NUMBER), text.cast("double")).when(is_finite_number, number)
+    number = F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_NUMBER), strip(text)).cast("double")
+    # The remainder by infinity leaves a finite number as it is, and turns one that overflowed into NaN.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def read_quantity(text: Column) -> Column:

@@ -1,8 +1,8 @@
 """What the jobs return, stated a second time in plain DuckDB SQL over the raw tables.
 
 The statements share no code with the jobs, and the tests hold the two against each other. Each file
-defines the relation of its name, and may select from any other one. Those in ``shared/`` are steps
-that are no job of their own.
+defines the relation of its name, and may select from any other one. There is a folder for each module
+of jobs, and ``shared/`` holds the relations that are no job of their own.
 """
 
 import re
@@ -25,7 +25,7 @@ def _needed(name: str) -> list[str]:
 
 def job_names() -> list[str]:
     """The jobs that have a statement."""
-    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+    return sorted(path.stem for path in _FOLDER.glob("*/*.sql") if path.parent.name != "shared")
 
 
 def statement(name: str) -> str:

@@ -13,9 +13,9 @@ from tillhouse.sources import landing
 from tillhouse.sources.tables import stream_records, stream_table
 from tillhouse.storage.tables import Snapshot, TableSet
 from tillhouse.streaming import sales, tickets
+from tillhouse.streaming.files import watch_landing
 from tillhouse.streaming.runner import BatchLoader, catch_up
-from tillhouse.warehouse import file_loading, star
-from tillhouse.warehouse.views import ITEMS_VIEW, publish_views
+from tillhouse.warehouse import star, views
 
 
 def _from_sales(spark: SparkSession, data_dir: str, output_dir: str | None, load: BatchLoader) -> Snapshot:
@@ -35,8 +35,8 @@ def stream_landing_files(spark: SparkSession, data_dir: str, output_dir: str | N
     exports, warehouse = Exports(spark, data_dir), TableSet(spark, output_dir)
     watched = f"{warehouse.root}/landing"
     landing.land_uploads(exports.table("uploaded_files"), watched)
-    load = partial(file_loading.merge_files, zones=exports.zones)
-    return publish_views(catch_up(landing.stream_landing(spark, watched), warehouse, load))[ITEMS_VIEW]
+    watch_landing(warehouse, watched, exports.zones).awaitTermination()
+    return views.items_view(warehouse.snapshot().read)
 
 
 def stream_upsert_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

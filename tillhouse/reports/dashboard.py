@@ -1,5 +1,6 @@
 """All panels of the manager's screen, from one state of the warehouse."""
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import cache, partial
 
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.reports import activity, exceptions, kpis, products
-from tillhouse.reports.selection import DEFAULT_DAYS, Selection, default_selection
+from tillhouse.reports.selection import DEFAULT_DAYS, TICKED_BY_DEFAULT, Selection, default_selection
 from tillhouse.session import run_together
 from tillhouse.storage.scratch import Stage
 from tillhouse.storage.tables import Table, TableSet
-from tillhouse.warehouse import views
+from tillhouse.warehouse import star, views
 
 PANELS = Table(
     "dashboard_panels", "panel STRING, item STRING, metric STRING, value DOUBLE", key=("panel", "item", "metric")
@@ -50,6 +51,17 @@ def _panels(read: views.Reader, selection: Selection, stage: Stage) -> DataFrame
     )
 
 
+def opening_selection(read: views.Reader) -> Selection:
+    """The default selection of a warehouse. Its last months nearly always settle that, so the others stay unread."""
+    last_month = read(star.FACT_SALES).agg(F.max(star.FACT_SALES.partition_by)).first()[0]
+    if last_month:
+        recent = views.within(read, last_month, dt.date.max, days_before=2 * DEFAULT_DAYS)
+        selection = default_selection(views.sales_view(recent))
+        if selection.known == TICKED_BY_DEFAULT and selection.dates and selection.end_date >= last_month:
+            return selection
+    return default_selection(views.sales_view(read))
+
+
 def refresh(warehouse: TableSet, display: TableSet, selection: Selection | None = None) -> DataFrame:
     """Compute the panels of a selection, or of the default one, and store them as :data:`PANELS` in ``display``.
 
@@ -57,7 +69,7 @@ def refresh(warehouse: TableSet, display: TableSet, selection: Selection | None
     warehouse gives no rows.
     """
     read = cache(warehouse.snapshot().read)
-    selection = selection or default_selection(views.sales_view(read))
+    selection = selection or opening_selection(read)
     with display.transaction() as transaction:
         transaction.overwrite(PANELS, _panels(read, selection, transaction.stage))
     return transaction.read(PANELS)

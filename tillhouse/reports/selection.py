@@ -16,6 +16,9 @@ from tillhouse.operators.ordering import with_running_totals
 
 DEFAULT_DAYS = 7
 
+# The dashboard opens with every value of these columns ticked, which leaves out the sales that have none.
+TICKED_BY_DEFAULT = ("location_name", "order_type")
+
 # The lists of a selection that apply to the ticket itself, and the column that each restricts.
 TICKET_LISTS = {"locations": "location_name", "order_types": "order_type", "dayparts": "daypart", "staff": "staff_id"}
 
@@ -79,9 +82,8 @@ def date_span(sales: DataFrame) -> DataFrame:
 
 def default_selection(sales: DataFrame) -> Selection:
     """What the dashboard opens with: the last seven days, with every store and order type there is ticked."""
-    ticked = ("location_name", "order_type")
-    span = sales.agg(*_span(), *(F.count(name).alias(name) for name in ticked)).first()
-    return Selection(span.start_date, span.end_date, known=tuple(name for name in ticked if span[name]))
+    span = sales.agg(*_span(), *(F.count(name).alias(name) for name in TICKED_BY_DEFAULT)).first()
+    return Selection(span.start_date, span.end_date, known=tuple(name for name in TICKED_BY_DEFAULT if span[name]))
 
 
 def options(sales: DataFrame, items: DataFrame) -> DataFrame:

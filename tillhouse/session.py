@@ -11,11 +11,17 @@ T = TypeVar("T")
 
 # These only affect speed. No result depends on them, on ANSI mode or on the session's time zone.
 SETTINGS = {
+    # Split the partition of a hot join key over many tasks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Exports are many small files, and cleaning them costs more than opening them.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Loads and streams run the same plans again and again, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Nobody watches a scheduled job, so it spends no time on describing itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -39,13 +39,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.uri
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Store rows at a path that does not exist yet, and return them as read from there."""
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Store rows at a path that does not exist yet."""
     if partition_by:
         # Rebalancing gives each folder few files, and still splits a large folder over many tasks.
         rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
     else:
         rows.write.parquet(path)
+
+
+def _stored(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    write_parquet(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -55,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint. Unlike a checkpoint the copy is columnar and its size
     is known, so Spark broadcasts it in a join exactly when it is small enough.
     """
-    return write_parquet(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return _stored(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -69,7 +73,7 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     folder = TemporaryFolder(spark, shared_root(spark))
 
     def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        return write_parquet(rows, f"{folder.uri}/{uuid.uuid4().hex}", partition_by)
+        return _stored(rows, f"{folder.uri}/{uuid.uuid4().hex}", partition_by)
 
     try:
         yield stage

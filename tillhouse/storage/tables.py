@@ -13,6 +13,7 @@ may be any number of readers, but only one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -26,9 +27,12 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.frames import no_rows
 from tillhouse.operators.rows import first_per_key
 from tillhouse.session import run_together
+from tillhouse.storage.buckets import BucketedFolder
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import Stage, output_folder, staging, write_parquet
 
+logger = logging.getLogger(__name__)
+
 COMMITS = "_commits"
 
 # More changes than this are folded into one, or into the base once they hold this share of its bytes.
@@ -85,6 +89,7 @@ class Snapshot:
         state = json.loads(folder.read_text(f"{COMMITS}/{commits[-1]}")) if commits else {}
         self.version: int = state.get("version", 0)
         self.parts: dict[str, list[str]] = state.get("parts", {})
+        self.buckets: dict[str, int] = state.get("buckets", {})
         self.finished_batches: list[str] = state.get("finished_batches", [])
 
     def exists(self, table: Table) -> bool:
@@ -94,7 +99,7 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it does not exist. Filters reach the scan of the base."""
         parts = self.parts.get(table.name, [])
-        rows = self._scan(table, parts[:1])
+        rows = self._base(table)
         if len(parts) > 1:
             changes = self._scan(table, parts[1:])
             untouched = rows.join(changes.select(*table.key), list(table.key), "left_anti")
@@ -106,12 +111,20 @@ class Snapshot:
         parts = self.parts.get(table.name, [])
         if len(parts) > 1 and set(wanted.columns) <= set(table.key):
             # A key matches with all its history or not at all, so only the matches need resolving.
-            history = self._scan(table, parts[:1]).unionByName(self._scan(table, parts[1:]))
+            history = self._base(table).unionByName(self._scan(table, parts[1:]))
             rows = _last_word(table, history.join(wanted, wanted.columns, "left_semi")).where("sign = 1")
         else:
             rows = self.read(table).join(wanted, wanted.columns, "left_semi")
         return rows.selectExpr(*table.columns)
 
+    def _base(self, table: Table) -> DataFrame:
+        if table.name in self.buckets:
+            return self._bucketed(table, self.parts[table.name][0]).read(self.spark, table.file_schema)
+        return self._scan(table, self.parts.get(table.name, [])[:1])
+
+    def _bucketed(self, table: Table, part: str) -> BucketedFolder:
+        return BucketedFolder(f"{self._folder.uri}/{part}", table.key, self.buckets[table.name], table.partition_by)
+
     def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, table.file_schema)
@@ -166,27 +179,35 @@ class Transaction(Snapshot):
         upserts = [partial(self.upsert, table, batch, staged) for table, batch in batches.items()]
         return dict(zip(batches, run_together(self.spark, upserts)))
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that has changes as one base folder."""
-        if len(self.parts.get(table.name, [])) > 1:
-            self.overwrite(table, self.read(table))
+    def compact(self, table: Table, buckets: int | None = None) -> None:
+        """Rewrite a table as one base folder. Given ``buckets``, this and every later base is bucketed by the key."""
+        rows = self.read(table)
+        if buckets:
+            self.buckets[table.name] = buckets
+        if buckets or len(self.parts.get(table.name, [])) > 1:
+            self.overwrite(table, rows)
 
     def commit(self) -> None:
         """Show all writes to new readers at once. Fails if another writer has committed in the meantime."""
         due = [table for table in self._written if len(self.parts[table.name][1:]) > MAX_CHANGES]
         run_together(self.spark, [partial(self._fold_changes, table) for table in due])
         self.version += 1
-        state = {"version": self.version, "parts": self.parts, "finished_batches": self.finished_batches}
+        state = {name: getattr(self, name) for name in ("version", "parts", "buckets", "finished_batches")}
         self._folder.publish_text(f"{COMMITS}/{self.version:012d}.json", json.dumps(state, indent=1))
+        written = ", ".join(sorted(table.name for table in self._written))
+        logger.info("committed version %d of %s: %s", self.version, self._folder.uri, written or "no change")
 
     def _append(self, table: Table, change: DataFrame) -> DataFrame:
         earlier = self.parts.get(table.name, [])
         part = f"{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex}"
         rows = change.withColumn("_part", F.lit(len(earlier))).to(table.file_schema)
-        stored = write_parquet(rows, f"{self._folder.uri}/{part}", None if earlier else table.partition_by)
+        if table.name in self.buckets and not earlier:
+            self._bucketed(table, part).write(rows)
+        else:
+            write_parquet(rows, f"{self._folder.uri}/{part}", None if earlier else table.partition_by)
         self.parts[table.name] = [*earlier, part]
         self._written.add(table)
-        return stored.drop("_part")
+        return self._scan(table, [part]).drop("_part")
 
     def _fold_changes(self, table: Table) -> None:
         base, *changes = self.parts[table.name]

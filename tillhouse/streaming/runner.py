@@ -12,7 +12,13 @@ BatchLoader = Callable[[Transaction, DataFrame], object]
 PROGRESS = "_stream"
 
 
-def follow(stream: DataFrame, tables: TableSet, load: BatchLoader, every: str | None = None) -> StreamingQuery:
+def follow(
+    stream: DataFrame,
+    tables: TableSet,
+    load: BatchLoader,
+    every: str | None = None,
+    on_commit: Callable[[Snapshot], object] | None = None,
+) -> StreamingQuery:
     """Start loading a stream: at an interval such as ``"5 minutes"``, or else until it has caught up.
 
     Spark records its progress beside the tables, so a restart goes on where the last run stopped. It may
@@ -22,6 +28,8 @@ def follow(stream: DataFrame, tables: TableSet, load: BatchLoader, every: str |
     def load_batch(batch: DataFrame, _number: int) -> None:
         with tables.transaction() as transaction:
             load(transaction, batch)
+        if on_commit:
+            on_commit(transaction)
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", f"{tables.root}/{PROGRESS}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -11,6 +11,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import calendar_key
 from tillhouse.functions.times import DEFAULT_ZONE, month_start
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.tables import Snapshot, Table
@@ -56,11 +57,12 @@ def items_view(read: Reader) -> DataFrame:
 
 
 def within(read: Reader, first: dt.date, last: dt.date, days_before: int = 0) -> Reader:
-    """A reader that skips the months of the sales fact that cannot hold these local dates or the days before."""
+    """A reader that skips the sales, and whole months of them, that cannot be of these dates or the days before."""
     # No zone is as much as a day away from UTC.
-    earliest, latest = F.date_sub(F.lit(first), days_before + 1), F.date_add(F.lit(last), 1)
-    in_reach = F.col(star.FACT_SALES.partition_by).between(month_start(earliest), latest)
-    return lambda table: read(table).where(in_reach) if table is star.FACT_SALES else read(table)
+    bounds = F.date_sub(F.lit(first), days_before + 1), F.date_add(F.lit(last), 2)
+    in_months = F.col(star.FACT_SALES.partition_by).between(*map(month_start, bounds))
+    in_minutes = F.col("calendar_key").between(*(calendar_key(day.cast("timestamp_ntz")) for day in bounds))
+    return lambda table: read(table).where(in_months & in_minutes) if table is star.FACT_SALES else read(table)
 
 
 def publish_views(snapshot: Snapshot, show_staff_ids: bool = True) -> dict[str, DataFrame]:
