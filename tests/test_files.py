@@ -15,6 +15,7 @@ from tillhouse.plans.inputs import Exports
 from tillhouse.sources import landing, large_files
 from tillhouse.sources.extracts import export_trailing_period
 from tillhouse.storage.tables import TableSet
+from tillhouse.streaming.files import watch_landing
 from tillhouse.warehouse import file_loading, star, views
 
 HEADER = "sale_id,ts,location_name,total"
@@ -37,6 +38,8 @@ AWKWARD = [
     ("unreadable", upload("open quote.csv", f'{HEADER}\nu1,2026-03-01,"mill\n')),
     ("unreadable", upload("long record.csv", f"{HEADER}\nu2,2026-03-01,mill,1,\n")),
     ("unreadable", upload("cut off.json", json.dumps([SALE, SALE])[:-1])),
+    ("unreadable", upload("cut off in a long text.json", json.dumps([{"id": '"' * 200_000}])[:-4])),
+    ("unreadable", upload("cut off in a long number.json", "[" + "1" * 400_000)),
     ("unreadable", upload("two arrays.json", json.dumps([SALE]) * 2)),
     ("unreadable", upload("closed twice.json", json.dumps([SALE]) + "]")),
     ("unreadable", upload("one object.json", json.dumps(SALE))),
@@ -93,7 +96,8 @@ def test_loading_files_twice_gives_the_warehouse_of_their_records(spark, uploads
     assert_as_stated(spark.table("items_enriched"), uploads_dir, "items_enriched")
 
 
-def test_large_csv_files_read_in_pieces_give_the_same_records(spark, tmp_path, monkeypatch, configured):
+@pytest.mark.parametrize("streamed", [False, True])
+def test_large_csv_files_read_in_pieces_give_the_same_records(spark, tmp_path, monkeypatch, configured, streamed):
     shuffler = random.Random(9)
     stores = ["mill", '12" pipe', '"two\nlines"', '"""\n\n""\r\nx,\n"', '"' + "\n" * 9 + '"', '"\n,"', "côte"]
 
@@ -112,11 +116,14 @@ def test_large_csv_files_read_in_pieces_give_the_same_records(spark, tmp_path, m
     folder, warehouse = tmp_path / "a b", TableSet(spark, tmp_path / "warehouse")
     landing.land_uploads(exports.table("uploaded_files"), str(folder))
 
-    monkeypatch.setattr(file_loading, "LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(landing, "LARGE_FILE_BYTES", 1000)
     monkeypatch.setattr(large_files, "STRETCH_LINES", 3)
     # Spark refuses to read a larger file whole, so the test fails if one of the large CSV files is.
     configured({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.sources.binaryFile.maxLength": "5000"})
-    file_loading.load_files(warehouse, [folder / "sales"], [], exports.zones)
+    if streamed:
+        watch_landing(warehouse, str(folder), exports.zones).awaitTermination()
+    else:
+        file_loading.load_files(warehouse, [folder / "sales"], [], exports.zones)
 
     read = warehouse.snapshot().read
     assert_as_stated(views.sales_view(read), tmp_path, "sales_enriched")

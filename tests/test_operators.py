@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.comparing import assert_rows
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import spread
+from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import top, with_previous, with_running_totals
 from tillhouse.operators.pairs import frequent_pairs
@@ -83,3 +84,11 @@ def test_frequent_pairs_are_exact_with_and_without_oversized_groups(spark, minim
     members = [(number, item) for number, group in enumerate(groups) for item in group]
     found = frequent_pairs(spark.createDataFrame(members, "group INT, item INT"), minimum, tile_items)
     assert_rows(found, [(a, b, shared, alone[a], alone[b]) for (a, b), shared in together.items() if shared >= minimum])
+
+
+def test_frequent_sets_survive_one_group_with_thousands_of_frequent_items(spark):
+    bundle = range(5)
+    members = [("giant", item) for item in range(2000)] + [("bundle", item) for item in bundle]
+    members += [(f"alone {item}", item) for item in range(2000)]
+    found = frequent_sets(spark.createDataFrame(members, "group STRING, item INT"), minimum=2)
+    assert_rows(found, [(list(items), 2) for size in range(2, 6) for items in itertools.combinations(bundle, size)])

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import no_rows
 from tillhouse.plans import audits, dashboard, exceptions, files, learning, products, sales, streams, warehouse
@@ -42,10 +43,11 @@ def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _zones(spark: SparkSession, path: str | None) -> DataFrame:
+    """One row per store, so that a store listed twice cannot double its sales."""
     if not path:
         return no_rows(spark, SCHEMAS["store_zones"])
     zones = spark.read.csv(path, header=True) if path.lower().endswith(".csv") else spark.read.parquet(path)
-    return zones.select("location_key", "tz")
+    return zones.groupBy(F.lower("location_key").alias("location_key")).agg(F.min("tz").alias("tz"))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -111,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False, parents=[result])
     reading.add_argument("--warehouse", required=True, metavar="DIR")
     loading = argparse.ArgumentParser(add_help=False, parents=[reading])
-    loading.add_argument("--zones", metavar="FILE", help="CSV or Parquet with location_key (lower case) and tz")
+    loading.add_argument("--zones", metavar="FILE", help="CSV or Parquet with location_key (the store) and tz")
 
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

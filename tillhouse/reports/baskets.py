@@ -2,21 +2,17 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import no_rows
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.pairs import frequent_items, frequent_pairs
+from tillhouse.operators.itemsets import frequent_sets
+from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.storage.scratch import materialize
 
 # Pairs and sets must share this many baskets. Sets must also be in one of every so many baskets.
 MIN_BASKETS = 5
 SET_RARITY = 1000
 
-_SETS_SCHEMA = "products STRING, set_size INT, baskets BIGINT, support DOUBLE"
-
 
 def _members(sold: DataFrame) -> DataFrame:
     """One stored row per basket (``group``) and product (``item``)."""
@@ -33,29 +29,16 @@ def product_pairs(sold: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
 
 
 def product_sets(sold: DataFrame, min_baskets: int = MIN_BASKETS, rarity: int = SET_RARITY) -> DataFrame:
-    """All frequent sets of two or more products, mined with Spark's parallel FP-growth.
+    """All frequent sets of two or more products, with their ``support``: their share of all baskets.
 
-    Baskets are gathered only after rare products are gone. At most ``rarity`` times the mean basket
-    size of products can be frequent, which bounds even the largest basket.
+    At most ``rarity`` times the mean basket size of products can be frequent, which bounds the work on
+    even the largest basket.
     """
     members = _members(sold)
     baskets = members.select("group").distinct().count()
-    needed = max(min_baskets, math.ceil(baskets / rarity))
-    candidates = materialize(
-        lookup(members, frequent_items(members, needed), "item", how="left_semi")
-        .groupBy("group")
-        .agg(F.collect_list("item").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
-    )
-    count = candidates.count()
-    if count < needed:
-        return no_rows(sold.sparkSession, _SETS_SCHEMA)
-    # FP-growth rounds its threshold up, so half a basket of slack makes it exactly the needed count.
-    model = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / count).fit(candidates)
-    return model.freqItemsets.where(F.size("items") > 1).select(
-        F.array_join(F.sort_array("items"), "|").alias("products"),
+    return frequent_sets(members, max(min_baskets, math.ceil(baskets / rarity))).select(
+        F.array_join("items", "|").alias("products"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / baskets).alias("support"),
+        F.col("groups").alias("baskets"),
+        (F.col("groups") / baskets).alias("support"),
     )

@@ -16,9 +16,10 @@ _FIELD = rf'(?:"{_QUOTED}"|(?!"))[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _ALL_QUOTES_CLOSED = rf"\A{_FIELD}(?:[,\r\n]{_FIELD})*+\z"
 
-# A JSON string and a JSON number, each with its text as a group.
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_JSON_NUMBER = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+[,}\]])"
+# A JSON string and a JSON number, each with its text as a group. A string that is cut off matches too, and no
+# number starts inside another, so that no text is searched twice.
+_JSON_STRING = r'"((?:[^"\\]++|\\[\s\S]?+)*+)"?+'
+_JSON_NUMBER = r"(?<!\d)(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+[,}\]])"
 
 
 def _using(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -57,10 +58,16 @@ def _json_objects(text: Column) -> Column:
     # Strings and numbers become strings with a leading blank. Numbers then keep their digits as
     # written, and only a nested value can start with a bracket.
     marked = F.regexp_replace(text, f"{_JSON_STRING}|{_JSON_NUMBER}", '" $1$2"')
-    # from_json ignores whatever follows the first value, so the text is made the first of two in an array.
-    paired = F.concat(F.lit("["), marked, F.lit(",[]]"))
+    # from_json ignores whatever follows the first value. So the text is put into an array, followed by an
+    # unmarked key, which is reached only if the text is one whole value.
+    paired = F.concat(F.lit("["), marked, F.lit(', [{"end": null}]]'))
     parsed = F.from_json(paired, "ARRAY<ARRAY<MAP<STRING, STRING>>>", {"allowSingleQuotes": "false"})
-    return _using(parsed, lambda pair: F.when((F.size(pair) == 2) & F.forall(pair[0], F.isnotnull), pair[0]))
+
+    def objects(pair: Column) -> Column:
+        is_whole = F.map_contains_key(F.get(F.get(pair, 1), 0), "end")
+        return F.when(is_whole & F.forall(F.get(pair, 0), F.isnotnull), F.get(pair, 0))
+
+    return _using(parsed, objects)
 
 
 def _json_cell(marked: Column) -> Column:

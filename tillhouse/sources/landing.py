@@ -20,7 +20,7 @@ from tillhouse.functions.keys import folder_name
 from tillhouse.functions.text import clean_text
 from tillhouse.functions.times import in_utc
 from tillhouse.operators.frames import union_all
-from tillhouse.sources.export_files import source_of
+from tillhouse.sources.export_files import is_json, source_of
 from tillhouse.sources.tables import LINE_ITEMS, NEVER_TOO_OLD, SALES
 from tillhouse.storage.folders import Folder
 
@@ -31,6 +31,9 @@ PULL_LOG_SCHEMA = """pull_id BIGINT, run_id BIGINT, store_name STRING, endpoint
 # A stream works off a backlog in micro-batches of at most this many files.
 BATCH_FILES = 100_000
 
+# A CSV file of more bytes than this is never read whole.
+LARGE_FILE_BYTES = 32 * 1024**2
+
 # File systems limit the length of a name. Of a longer one the end is kept, which has the suffix.
 NAME_LENGTH = 160
 
@@ -101,13 +104,16 @@ def read_pull_log(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _as_export_files(found: DataFrame, kind: Column) -> DataFrame:
+    """Found files in the shape of ``uploaded_files``. A CSV file that ``is_large`` has its location but no body."""
     name = F.substring_index("path", "/", -1)
 
     def from_name(groups: str) -> Column:
         return F.when(name.rlike(_SAVED_NAME), F.regexp_replace(name, _SAVED_NAME, groups))
 
     changed_at = in_utc(F.col("modificationTime"))
-    return found.select(
+    # Spark applies a filter on metadata alone when it lists the files, before it opens any.
+    is_large = (F.col("_metadata.file_size") > LARGE_FILE_BYTES) & ~is_json(F.col("_metadata.file_name"))
+    files = found.select(
         F.coalesce(from_name("$5").try_cast("bigint"), F.xxhash64("path", "modificationTime")).alias("file_id"),
         F.coalesce(from_name("$6"), name).alias("file_name"),
         kind.alias("kind"),
@@ -115,8 +121,9 @@ def _as_export_files(found: DataFrame, kind: Column) -> DataFrame:
         F.col("content").alias("body"),
         F.col("_metadata.file_path").alias("uri"),
         "path",
-        "length",
+        is_large.alias("is_large"),
     )
+    return union_all([files.where("NOT is_large"), files.where("is_large").drop("body")])
 
 
 def _find(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -128,10 +135,7 @@ def _kind_by_folder() -> Column:
 
 
 def read_files(spark: SparkSession, sales: Sequence[str] = (), line_items: Sequence[str] = ()) -> DataFrame:
-    """Export files, one per row, from two lists of files, folders or patterns. Either may be empty.
-
-    A filter on ``length`` or ``uri`` keeps files from being opened.
-    """
+    """Export files, one per row, from two lists of files, folders or patterns. Either may be empty."""
     given = {SALES: sales, LINE_ITEMS: line_items}
     return union_all(_as_export_files(_find(spark, paths), F.lit(kind)) for kind, paths in given.items())
 

@@ -15,7 +15,8 @@ from tillhouse.sources.export_files import file_verdicts, is_refused, parse_file
 from tillhouse.sources.formats import ends_in_quotes, first_csv_record
 from tillhouse.storage.scratch import Stage
 
-STRETCH_LINES = 10_000
+# Spark reads stored rows in batches of some thousands, and such a batch of stretches has to fit in memory.
+STRETCH_LINES = 500
 
 
 def _joined(order: str) -> Column:
@@ -67,11 +68,7 @@ def _with_headers(pieces: DataFrame) -> DataFrame:
     return lookup(pieces, headers, "uri").withColumn("body", F.concat_ws("\n", header, text))
 
 
-def parse_large_files(files: DataFrame, paths: Sequence[str], stage: Stage) -> DataFrame:
-    """Like :func:`parse_files`, for the CSV files at ``paths``. In ``files`` they have a ``uri`` and no body.
-
-    One bad piece refuses the whole file. Such a file's ``body`` is that piece, and ``records`` counts per piece.
-    """
+def _parse_in_pieces(files: DataFrame, paths: Sequence[str], stage: Stage) -> DataFrame:
     stretches = stage(_stretches(files.sparkSession, paths))
     numbered = stretches.join(_piece_numbers(stretches), ["uri", "place"])
     pieces = stage(numbered.groupBy("uri", "piece").agg(_joined("place")))
@@ -83,3 +80,13 @@ def parse_large_files(files: DataFrame, paths: Sequence[str], stage: Stage) -> D
     good = lookup(parsed, lookup(offsets, refused, "file_id", how="left_anti"), "file_id", "piece")
     renumbered = good.withColumn("row_no", F.col("before") + F.col("row_no")).drop("before")
     return renumbered.unionByName(refused).drop("piece")
+
+
+def parse_landed_files(files: DataFrame, stage: Stage) -> DataFrame:
+    """Like :func:`parse_files`, for the files that :mod:`tillhouse.sources.landing` finds, of any size.
+
+    One bad piece refuses a whole large file. Its ``body`` is then that piece, and ``records`` counts per piece.
+    """
+    parsed, large = parse_files(files.where("NOT is_large")), files.where("is_large").drop("body")
+    paths = sorted({file.path for file in large.select("path").collect()})
+    return parsed.unionByName(_parse_in_pieces(large.distinct(), paths, stage)) if paths else parsed

@@ -1,9 +1,9 @@
 """Keyed Parquet tables that change together or not at all.
 
-A table is a base folder followed by one folder for each later change. A change lists the rows that it
-takes out, with ``sign`` -1, and those that it puts in, with ``sign`` 1. So a batch writes about as
-much as it brings, however large the table is. No folder is ever modified, and a numbered commit file
-says which of them count::
+Plain Parquet has neither a merge nor a commit over several tables, and a load needs both. So a table here
+is a base folder followed by one folder for each later change. A change lists the rows that it takes out,
+with ``sign`` -1, and those that it puts in, with ``sign`` 1. A batch thus writes about as much as it brings,
+however large the table is. No folder is ever modified, and a numbered commit file says which of them count::
 
     <root>/_commits/000000000007.json
     <root>/fact_sales/<part>/part-*.parquet

@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.sources import landing
-from tillhouse.sources.export_files import FILE_COLUMNS, file_records, file_verdicts, is_json, is_refused, parse_files
-from tillhouse.sources.large_files import parse_large_files
+from tillhouse.sources.export_files import FILE_COLUMNS, file_records, file_verdicts, is_refused, parse_files
+from tillhouse.sources.large_files import parse_landed_files
 from tillhouse.sources.tables import LINE_ITEMS, SALES
-from tillhouse.storage.scratch import Stage
 from tillhouse.storage.tables import Table, TableSet, Transaction
 from tillhouse.warehouse.cleaning import rejection_reason
 from tillhouse.warehouse.loading import QUARANTINE, warehouse_rows
 
-# A CSV file of more bytes than this is read by many tasks.
-LARGE_FILE_BYTES = 32 * 1024**2
-
 REFUSED_FILES = Table(
     "refused_files",
     """file_id BIGINT, file_name STRING, source STRING, landed_at TIMESTAMP_NTZ, status STRING,
@@ -42,9 +38,9 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return parse_files(files).groupBy(*FILE_COLUMNS, "body").agg(rejected.alias("rejected_records"))
 
 
-def _stage_evenly(transaction: Transaction, parsed: DataFrame) -> DataFrame:
+def _parse_once(transaction: Transaction, files: DataFrame) -> DataFrame:
     """Store parsed files for the several passes that follow, in parts of even size whatever the files' sizes."""
-    return transaction.stage(parsed.hint("rebalance"))
+    return transaction.stage(parse_landed_files(files, transaction.stage).hint("rebalance"))
 
 
 def _merge_parsed(transaction: Transaction, parsed: DataFrame, loadable: DataFrame, zones: DataFrame) -> None:
@@ -55,27 +51,14 @@ def _merge_parsed(transaction: Transaction, parsed: DataFrame, loadable: DataFra
 
 def merge_files(transaction: Transaction, files: DataFrame, zones: DataFrame) -> None:
     """Merge export files into the six tables. Bad files and records are set aside; merging twice changes nothing."""
-    parsed = _stage_evenly(transaction, parse_files(files))
+    parsed = _parse_once(transaction, files)
     _merge_parsed(transaction, parsed, parsed, zones)
 
 
-def _parse_any_size(files: DataFrame, stage: Stage) -> DataFrame:
-    """Parse large CSV files piece by piece, and every other file as a whole."""
-    is_large = F.col("length") > LARGE_FILE_BYTES
-    large_csv = files.where(is_large & ~is_json(F.col("uri"))).drop("body")
-    paths = [file.path for file in large_csv.select("path").collect()]
-    if not paths:
-        return parse_files(files)
-    whole = files.where(~is_large).union(files.where(is_large & is_json(F.col("uri"))))
-    return parse_files(whole).unionByName(parse_large_files(large_csv.distinct(), sorted(set(paths)), stage))
-
-
 def load_files(warehouse: TableSet, sales: Sequence[str], line_items: Sequence[str], zones: DataFrame) -> None:
     """Load two lists of files, folders or patterns in one commit. Either list may be empty."""
-    files = landing.read_files(warehouse.spark, sales, line_items)
     with warehouse.transaction() as transaction:
-        parsed = _stage_evenly(transaction, _parse_any_size(files, transaction.stage))
-        _merge_parsed(transaction, parsed, parsed, zones)
+        merge_files(transaction, landing.read_files(warehouse.spark, sales, line_items), zones)
 
 
 def judge_runs(pull_log: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -101,7 +84,7 @@ def load_pulls(warehouse: TableSet, landing_dir: str, zones: DataFrame) -> None:
         logged = landing.read_pull_log(spark, landing_dir)
         pulls = lookup(logged, transaction.read(FETCH_RUNS), "run_id", how="left_anti")
         first_day = pulls.agg(F.to_date(F.min("pulled_at"))).first()[0] or dt.date.max
-        parsed = _stage_evenly(transaction, parse_files(landing.read_landing(spark, landing_dir, since=first_day)))
+        parsed = _parse_once(transaction, landing.read_landing(spark, landing_dir, since=first_day))
         runs = transaction.put(FETCH_RUNS, judge_runs(pulls, file_verdicts(parsed)))
         good_pulls = lookup(pulls, runs.where("loaded"), "run_id", how="left_semi")
         loadable = lookup(parsed, good_pulls.select(F.col("pull_id").alias("file_id")), "file_id", how="left_semi")
