@@ -13,7 +13,9 @@ from tests.support.tables import LANDED, read_rows, upload, write_tables
 from tillhouse.plans import files, streams
 from tillhouse.plans.inputs import Exports
 from tillhouse.sources import landing, large_files
+from tillhouse.sources.export_files import file_records, parse_files
 from tillhouse.sources.extracts import export_trailing_period
+from tillhouse.sources.tables import SCHEMAS
 from tillhouse.storage.tables import TableSet
 from tillhouse.streaming.files import watch_landing
 from tillhouse.warehouse import file_loading, star, views
@@ -82,6 +84,27 @@ def test_every_file_gets_its_verdict_and_bad_ones_are_kept_unchanged(spark, uplo
     assert_rows(quarantine.selectExpr("file_id", "status", "string(body)"), refused)
 
 
+def random_csv(shuffler):
+    return f"{HEADER}\n" + "".join(shuffler.choices(['"', '"', ",", "\n", "\r\n", " ", "a", "é"], k=9))
+
+
+def random_json(shuffler):
+    tokens = ['"', '"', "\\", "[", "]", "{}", "}", ",", " ", "0", "12", ".", "-", "e", "true", "null", "é"]
+    value, ending = ("".join(shuffler.choices(tokens, k=shuffler.randrange(most))) for most in (5, 2))
+    value = shuffler.choice([value, f'"{value}"'])
+    return f'[{{"sale_id": {value}, "ts": 1, "location_name": "mill"}}]{ending}'
+
+
+@pytest.mark.parametrize(("name", "random_body"), [("random.csv", random_csv), ("random.json", random_json)])
+def test_random_text_is_read_as_python_reads_it(spark, name, random_body):
+    shuffler = random.Random(10)
+    uploads = [upload(name, random_body(shuffler)) for _ in range(10_000)]
+    found = file_records(parse_files(spark.createDataFrame(uploads, SCHEMAS["uploaded_files"])), "sales")
+    columns = ["export_id", "row_no", *HEADER.split(",")]
+    expected = [map(record.get, columns) for record in plain_files.record_tables(uploads)["sale_exports"]]
+    assert_rows(found.select(columns), expected)
+
+
 def test_sales_files_are_read_under_their_own_headers(spark, uploads_dir):
     assert_as_stated(files.read_sales_files(spark, uploads_dir), uploads_dir, "typed_sales")
 

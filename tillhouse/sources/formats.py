@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 # The CSV grammar. Only a quote at the start of a field opens one; inside it, a quote is written twice.
 _QUOTED = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED}"|(?!"))[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_ALL_QUOTES_CLOSED = rf"\A{_FIELD}(?:[,\r\n]{_FIELD})*+\z"
+_QUOTE = rf'(?<![^,\r\n])"{_QUOTED}"|(?<=[^,\r\n])"'
+_FIELD = rf'(?:"{_QUOTED}")?+[^,]*+'
+_RECORD = rf'(?:[^"\r\n]++|{_QUOTE})++'
+_ALL_QUOTES_CLOSED = rf'\A(?:[^"]++|{_QUOTE})*+\z'
 
 # A JSON string and a JSON number, each with its text as a group. A string that is cut off matches too, and no
 # number starts inside another, so that no text is searched twice.
@@ -28,8 +29,8 @@ def _using(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    inside = F.regexp_replace(field, rf'\A"({_QUOTED})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, rf'"({_QUOTED})"([^,]*+)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def _csv_cells(record: Column) -> Column:
@@ -39,7 +40,7 @@ def _csv_cells(record: Column) -> Column:
 
 def ends_in_quotes(text: Column) -> Column:
     """True if comma-separated text ends inside a quoted field."""
-    return ~text.rlike(_ALL_QUOTES_CLOSED)
+    return text.contains('"') & ~text.rlike(_ALL_QUOTES_CLOSED)
 
 
 def first_csv_record(text: Column) -> Column:

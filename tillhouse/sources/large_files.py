@@ -59,25 +59,27 @@ def _piece_numbers(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _with_headers(pieces: DataFrame) -> DataFrame:
-    """Add ``body``: the text of a piece under the first record of its file."""
+def _as_files(pieces: DataFrame, files: DataFrame, stage: Stage) -> DataFrame:
+    """Each piece with the columns of its file, and as ``body`` its text under the file's first record."""
     text = F.col("text")
     first = F.min(F.struct("piece", first_csv_record(text).alias("header")))
     headers = pieces.where(first_csv_record(text) != "").groupBy("uri").agg(first.alias("first"))
+    # Once stored, this side is known to be small, and the pieces of a file are not brought together to meet it.
+    described = stage(files.join(headers, "uri"))
     header = F.when(F.col("piece") > F.col("first.piece"), F.col("first.header"))
-    return lookup(pieces, headers, "uri").withColumn("body", F.concat_ws("\n", header, text))
+    return lookup(pieces, described, "uri", how="left").withColumn("body", F.concat_ws("\n", header, text))
 
 
 def _parse_in_pieces(files: DataFrame, paths: Sequence[str], stage: Stage) -> DataFrame:
     stretches = stage(_stretches(files.sparkSession, paths))
     numbered = stretches.join(_piece_numbers(stretches), ["uri", "place"])
     pieces = stage(numbered.groupBy("uri", "piece").agg(_joined("place")))
-    parsed = stage(parse_files(lookup(_with_headers(pieces), files, "uri"), "piece"))
+    parsed = stage(parse_files(_as_files(pieces, files, stage), "piece"))
 
     refused, records = parsed.where(is_refused()), F.col("records")
     before = F.sum(records).over(Window.partitionBy("file_id").orderBy("piece")) - records
     offsets = file_verdicts(parsed).select("file_id", "piece", before.alias("before"))
-    good = lookup(parsed, lookup(offsets, refused, "file_id", how="left_anti"), "file_id", "piece")
+    good = lookup(parsed, stage(lookup(offsets, refused, "file_id", how="left_anti")), "file_id", "piece")
     renumbered = good.withColumn("row_no", F.col("before") + F.col("row_no")).drop("before")
     return renumbered.unionByName(refused).drop("piece")
 
