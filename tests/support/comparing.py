@@ -14,7 +14,7 @@ from tillhouse.sources.tables import SCHEMAS
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def _run_sql(data_dir: str | Path, relation: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+def _run_sql(data_dir: str | Path, relation: str, *columns: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names and types, in Spark's words, and the rows of a relation over a data folder's raw tables."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
@@ -22,18 +22,16 @@ def _run_sql(data_dir: str | Path, relation: str) -> tuple[list[tuple[str, str]]
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        result = database.sql(sql.statement(relation))
+        result = database.sql(f"SELECT {', '.join(columns) or '*'} FROM ({sql.statement(relation)})")
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.dtypes]
         return list(zip(result.columns, types)), result.fetchall()
 
 
 def stated_rows(data_dir: str | Path, relation: str, *columns: str) -> list[tuple]:
     """The rows of a relation that the library states in SQL, as named tuples of the given columns or of all."""
-    schema, rows = _run_sql(data_dir, relation)
-    names = [name for name, _ in schema]
-    row_type = namedtuple(relation, columns or names)
-    places = [names.index(name) for name in row_type._fields]
-    return [row_type(*(row[place] for place in places)) for row in rows]
+    schema, rows = _run_sql(data_dir, relation, *columns)
+    row_type = namedtuple(relation, [name for name, _ in schema])
+    return [row_type(*row) for row in rows]
 
 
 def grouped(pairs: Iterable[Sequence]) -> dict[object, list]:

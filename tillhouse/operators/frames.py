@@ -42,7 +42,10 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def spread(scan: DataFrame, key: Column | str) -> DataFrame:
-    """Partition a scan that is too small to occupy the cores by ``key``. A larger one stays as it is."""
+    """Partition a scan that is too small to occupy the cores by ``key``.
+
+    A larger one stays as it is, so a hot key can put no more than a few splits into one task.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = scan.select().rdd.getNumPartitions()
     if 0 < splits <= min(FEW_SPLITS, cores // 2):

@@ -3,6 +3,8 @@
 The statements share no code with the jobs, and the tests hold the two against each other. Each file
 defines the relation of its name, and may select from any other one. There is a folder for each module
 of jobs, and ``shared/`` holds the relations that are no job of their own.
+
+DuckDB maps case one letter to one, so the statements are wrong for the few letters that take two, such as ß and İ.
 """
 
 import re

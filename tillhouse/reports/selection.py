@@ -64,9 +64,11 @@ class Selection:
         if self.categories and not items.isEmpty():
             items = items.where(F.col("category").isin(list(self.categories)))
             sales = sales.join(items.select("sale_id").distinct(), "sale_id", "left_semi")
-        # An item shows its ticket's store, order type and time. Only the cashier needs the ticket itself.
-        items = replace(self, staff=(), known=(*self.known, "voided")).restrict(items)
-        return sales, lookup(items, sales.select("sale_id"), "sale_id", how="left_semi") if self.staff else items
+        # An item shows its ticket's flags, store, order type and time. Only the cashier needs the ticket itself.
+        items = replace(self, staff=()).restrict(items.where(F.col("voided").isNotNull()))
+        if self.staff:
+            items = lookup(items, sales.select("sale_id"), "sale_id", how="left_semi")
+        return sales, items
 
 
 def _span() -> list[Column]:

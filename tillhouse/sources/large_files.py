@@ -26,6 +26,7 @@ def _joined(order: str) -> Column:
 
 def _stretches(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``text`` of consecutive lines, with the ``uri`` of its file and a ``place`` that sorts in file order."""
+    # Lines are numbered straight after the scan, so a task that is run again gives them the same numbers.
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
