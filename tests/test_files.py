@@ -119,29 +119,43 @@ def test_loading_files_twice_gives_the_warehouse_of_their_records(spark, uploads
     assert_as_stated(spark.table("items_enriched"), uploads_dir, "items_enriched")
 
 
-@pytest.mark.parametrize("streamed", [False, True])
-def test_large_csv_files_read_in_pieces_give_the_same_records(spark, tmp_path, monkeypatch, configured, streamed):
+def large_uploads():
+    """Good and bad files whose values hold the very characters that a large file is cut at."""
     shuffler = random.Random(9)
-    stores = ["mill", '12" pipe', '"two\nlines"', '"""\n\n""\r\nx,\n"', '"' + "\n" * 9 + '"', '"\n,"', "côte"]
-
-    def body(prefix, last=""):
-        records = [f"{prefix}{number},2026-03-01,{shuffler.choice(stores)},{number}" for number in range(400)]
-        return "\ufeff" + "\n" * 9 + "\r\n".join([HEADER, *records, last]) + "\nend,2026-03-01" * 30
-
-    uploads = [
-        upload("good [1].csv", body("a")),
-        upload("open.csv", body("b", 'x,"never closed')),
-        upload("long.csv", body("c", "1,2,3,4,5")),
-        upload("large.json", json.dumps([SALE | {"id": number} for number in range(50)])),
+    fields = ["mill", '12" pipe', '"two\nlines"', '"""\n\n""\r\nx,\n"', '"' + "\n" * 9 + '"', '"\n,"', "côte"]
+    values = ["mill", '"}, {"', "}" * 9, "[\\", {"a": {"b": "}"}}, [{}, {}], "côte"]
+
+    def csv_body(prefix, last=""):
+        records = [f"{prefix}{number},2026-03-01,{shuffler.choice(fields)},{number}" for number in range(400)]
+        return "\N{BYTE ORDER MARK}" + "\n" * 9 + "\r\n".join([HEADER, *records, last]) + "\nend,2026-03-01" * 30
+
+    def json_body(prefix):
+        records = [SALE | {"id": f"{prefix}{number}", "store": shuffler.choice(values)} for number in range(300)]
+        # A key that only the last object has outranks its alias in all the others.
+        return json.dumps([record | {"staff": "no"} for record in records] + [SALE | {"staff_id": "e1"}], indent=1)
+
+    return [
+        upload("good [1].csv", csv_body("a")),
+        upload("bad quote.csv", csv_body("b", 'x,"never closed')),
+        upload("bad length.csv", csv_body("c", "1,2,3,4,5")),
+        upload("good.json", json_body("d")),
+        upload("bad end.json", json_body("e")[:-2]),
+        upload("bad start.json", json_body("f")[1:]),
+        upload("bad middle.json", json_body("g").replace('"g150"', '"g150')),
         upload("small.csv", f"{HEADER}\ns1,2026-03-01"),
     ]
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_large_files_read_in_pieces_give_the_same_records(spark, tmp_path, monkeypatch, configured, streamed):
+    uploads = large_uploads()
     exports = Exports(spark, write_tables(tmp_path, uploaded_files=uploads, **plain_files.record_tables(uploads)))
     folder, warehouse = tmp_path / "a b", TableSet(spark, tmp_path / "warehouse")
     landing.land_uploads(exports.table("uploaded_files"), str(folder))
 
     monkeypatch.setattr(landing, "LARGE_FILE_BYTES", 1000)
-    monkeypatch.setattr(large_files, "STRETCH_LINES", 3)
-    # Spark refuses to read a larger file whole, so the test fails if one of the large CSV files is.
+    monkeypatch.setattr(large_files, "STRETCH_FRAGMENTS", 3)
+    # Spark refuses to read a larger file whole, so the test fails if one of the large files is.
     configured({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.sources.binaryFile.maxLength": "5000"})
     if streamed:
         watch_landing(warehouse, str(folder), exports.zones).awaitTermination()
@@ -152,8 +166,8 @@ def test_large_csv_files_read_in_pieces_give_the_same_records(spark, tmp_path, m
     assert_as_stated(views.sales_view(read), tmp_path, "sales_enriched")
     origins = stated_rows(tmp_path, "current_sales", "sale_id", "export_id", "row_no")
     assert_rows(read(star.FACT_SALES).select("sale_id", "export_id", "row_no"), origins)
-    refused = read(file_loading.REFUSED_FILES).select("file_name", "status")
-    assert_rows(refused, [("open.csv", "unreadable"), ("long.csv", "unreadable")])
+    refused = read(file_loading.REFUSED_FILES).select("file_id", "status")
+    assert_rows(refused, [(file["file_id"], "unreadable") for file in uploads if file["file_name"].startswith("bad")])
 
 
 def test_streamed_files_give_the_same_warehouse(spark, uploads_dir):

@@ -1,0 +1,97 @@
+"""Where the text of a large CSV or JSON file may be cut, and how a piece becomes a small file of its own.
+
+Both classes work on frames with the ``uri`` of a file and a part of its ``text``: either *stretches* that
+are sorted by their ``place``, or numbered *pieces*. A stretch may begin inside a quoted value, so it is
+examined for both cases. Only the results of that, a few numbers per stretch, go through a window.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.sources.export_files import is_known_header
+from tillhouse.sources.formats import ends_in_quotes, first_csv_record, json_sheet
+
+
+def _so_far(aggregate: Column, *by: str) -> Column:
+    return aggregate.over(Window.partitionBy("uri", *by).orderBy("place"))
+
+
+def _as_if_quoted(text: Column) -> Column:
+    return F.concat(F.lit('"'), text)
+
+
+class CsvCutter:
+    """Cuts at line breaks outside quotes, and repeats the header above every piece."""
+
+    separator = "\n"
+    added_records = 0
+
+    def with_cuts(self, stretches: DataFrame) -> DataFrame:
+        """Add ``cut``: whether a record ends with the stretch.
+
+        A stretch that ends alike however it begins settles the state. Any other keeps or flips it.
+        """
+        text, opens = F.col("text"), F.col("opens")
+        return (
+            stretches.withColumns({"opens": ends_in_quotes(text), "stays_open": ends_in_quotes(_as_if_quoted(text))})
+            .withColumn("settled", _so_far(F.count_if(opens == F.col("stays_open"))))
+            .withColumn("cut", _so_far(F.count_if(opens), "settled") % 2 == 0)
+        )
+
+    def headers(self, pieces: DataFrame) -> DataFrame:
+        """Each file's ``header``: its first record, and the piece that holds it."""
+        record = first_csv_record(F.col("text"))
+        first = F.min(F.struct("piece", record.alias("record")))
+        return pieces.where(record != "").groupBy("uri").agg(first.alias("header"))
+
+    def body(self, header: Column) -> Column:
+        """The piece as a whole file."""
+        return F.concat_ws("\n", F.when(F.col("piece") > header["piece"], header["record"]), "text")
+
+
+class JsonCutter:
+    """Cuts after objects of the outer array, and starts every piece with an object that has all the file's keys."""
+
+    separator = "}"
+    added_records = 1
+
+    def with_cuts(self, stretches: DataFrame) -> DataFrame:
+        """Add ``cut``: whether the brace after the stretch closes a record."""
+
+        def levels_opened(text: Column) -> Column:
+            bare = F.regexp_replace(text, r'"[^"]*+"?+', "")
+            return F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
+
+        unescaped, quotes = F.col("unescaped"), F.col("quotes")
+        begins_outside = (F.col("quotes_so_far") - quotes) % 2 == 0
+        opened = F.when(begins_outside, F.col("from_outside")).otherwise(F.col("from_inside"))
+        return (
+            stretches.withColumn("unescaped", F.concat(F.regexp_replace("text", r"\\.", ""), F.lit(self.separator)))
+            .withColumn("quotes", F.regexp_count(unescaped, F.lit('"')))
+            .withColumn("from_outside", levels_opened(unescaped))
+            .withColumn("from_inside", levels_opened(_as_if_quoted(unescaped)))
+            .withColumn("quotes_so_far", _so_far(F.sum(quotes)))
+            .withColumn("cut", (F.col("quotes_so_far") % 2 == 0) & (_so_far(F.sum(opened)) <= 1))
+        )
+
+    def headers(self, pieces: DataFrame) -> DataFrame:
+        """Each file's ``header``: an object with its known keys in the order they first appear."""
+        keys = F.get(json_sheet(self.body(F.lit(None)), is_known_header), 0)
+        in_order = F.sort_array(F.collect_list(F.struct("first", "key")))
+        return (
+            pieces.select("uri", "piece", F.posexplode(keys).alias("position", "key"))
+            .groupBy("uri", "key")
+            .agg(F.min(F.struct("piece", "position")).alias("first"))
+            .groupBy("uri")
+            .agg(F.to_json(F.map_from_arrays(in_order["key"], in_order["key"])).alias("header"))
+        )
+
+    def body(self, header: Column) -> Column:
+        """The piece as a whole file. The first piece has the array's opening bracket, and the last its closing one."""
+        text, is_first, opening = F.col("text"), F.col("piece") == 0, r"\A\s*+\["
+        objects = F.when(is_first, F.regexp_replace(text, opening, ",")).otherwise(text)
+        whole = F.concat_ws("", F.lit("["), F.coalesce(header, F.lit("{}")), objects, F.when(~F.col("is_last"), "}]"))
+        return F.when(is_first & ~text.rlike(rf"{opening}\s*+\{{"), text).otherwise(whole)
+
+
+Cutter = CsvCutter | JsonCutter

@@ -78,7 +78,8 @@ def _header_name(header: Column) -> Column:
     return F.lower(strip(header))
 
 
-def _is_known(header: Column) -> Column:
+def is_known_header(header: Column) -> Column:
+    """True if the header names a column of either kind of file."""
     known = {name for columns in ALIASES.values() for column, others in columns.items() for name in (column, *others)}
     return _header_name(header).isin(sorted(known))
 
@@ -86,7 +87,7 @@ def _is_known(header: Column) -> Column:
 def _sheet(text: Column) -> Column:
     return (
         F.when(~is_filled(text), F.array(F.array()))
-        .when(F.col("file_format") == "json", json_sheet(text, _is_known))
+        .when(F.col("file_format") == "json", json_sheet(text, is_known_header))
         .otherwise(csv_sheet(text))
     )
 

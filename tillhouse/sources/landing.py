@@ -20,7 +20,7 @@ from tillhouse.functions.keys import folder_name
 from tillhouse.functions.text import clean_text
 from tillhouse.functions.times import in_utc
 from tillhouse.operators.frames import union_all
-from tillhouse.sources.export_files import is_json, source_of
+from tillhouse.sources.export_files import source_of
 from tillhouse.sources.tables import LINE_ITEMS, NEVER_TOO_OLD, SALES
 from tillhouse.storage.folders import Folder
 
@@ -31,7 +31,7 @@ PULL_LOG_SCHEMA = """pull_id BIGINT, run_id BIGINT, store_name STRING, endpoint
 # A stream works off a backlog in micro-batches of at most this many files.
 BATCH_FILES = 100_000
 
-# A CSV file of more bytes than this is never read whole.
+# A file of more bytes than this is never read whole.
 LARGE_FILE_BYTES = 32 * 1024**2
 
 # File systems limit the length of a name. Of a longer one the end is kept, which has the suffix.
@@ -104,7 +104,7 @@ def read_pull_log(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _as_export_files(found: DataFrame, kind: Column) -> DataFrame:
-    """Found files in the shape of ``uploaded_files``. A CSV file that ``is_large`` has its location but no body."""
+    """Found files in the shape of ``uploaded_files``. A file that ``is_large`` has its location but no body."""
     name = F.substring_index("path", "/", -1)
 
     def from_name(groups: str) -> Column:
@@ -112,7 +112,7 @@ def _as_export_files(found: DataFrame, kind: Column) -> DataFrame:
 
     changed_at = in_utc(F.col("modificationTime"))
     # Spark applies a filter on metadata alone when it lists the files, before it opens any.
-    is_large = (F.col("_metadata.file_size") > LARGE_FILE_BYTES) & ~is_json(F.col("_metadata.file_name"))
+    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
     files = found.select(
         F.coalesce(from_name("$5").try_cast("bigint"), F.xxhash64("path", "modificationTime")).alias("file_id"),
         F.coalesce(from_name("$6"), name).alias("file_name"),

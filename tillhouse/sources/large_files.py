@@ -1,8 +1,8 @@
-"""Reading CSV exports that are too large for one task, such as a chain's whole history in one file.
+"""Reading exports that are too large for one task, such as a chain's whole history in one file.
 
-Spark reads the file in splits, and its lines are gathered into short *stretches*. A quoted field may hold
-line breaks, so a stretch can end in the middle of a record. Such a stretch is joined with the next. The
-resulting *pieces* each get the file's header and are parsed like small files.
+Spark reads the file in splits, as fragments between separators, and these are gathered into short
+*stretches*. A separator can also stand in the middle of a record, so a stretch that ends at such a one is
+joined with the next. The resulting *pieces* each get the file's headers and are parsed like small files.
 """
 
 from collections.abc import Sequence
@@ -10,79 +10,70 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.export_files import file_verdicts, is_refused, parse_files
-from tillhouse.sources.formats import ends_in_quotes, first_csv_record
+from tillhouse.sources.cutting import CsvCutter, Cutter, JsonCutter
+from tillhouse.sources.export_files import file_verdicts, is_json, is_refused, parse_files
 from tillhouse.storage.scratch import Stage
 
 # Spark reads stored rows in batches of some thousands, and such a batch of stretches has to fit in memory.
-STRETCH_LINES = 500
+# The number is prime, so that stretches do not keep ending at the same point inside records of one shape.
+STRETCH_FRAGMENTS = 499
 
 
-def _joined(order: str) -> Column:
-    """Aggregate: the ``text`` of the rows as consecutive lines."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n").alias("text")
+def _joined(order: str, cutter: Cutter) -> Column:
+    """Aggregate: the ``text`` of consecutive rows as it stood in the file."""
+    texts = F.sort_array(F.collect_list(F.struct(order, "text")))["text"]
+    return F.array_join(texts, cutter.separator).alias("text")
 
 
-def _stretches(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``text`` of consecutive lines, with the ``uri`` of its file and a ``place`` that sorts in file order."""
-    # Lines are numbered straight after the scan, so a task that is run again gives them the same numbers.
-    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+def _stretches(spark: SparkSession, paths: Sequence[str], cutter: Cutter) -> DataFrame:
+    """The ``text`` of consecutive fragments, with the ``uri`` of its file and a ``place`` that sorts in file order."""
+    # Fragments are numbered straight after the scan, so a task that is run again gives them the same numbers.
+    fragments = spark.read.text(list(paths), lineSep=cutter.separator, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
+        F.monotonically_increasing_id().alias("number"),
         F.col("value").alias("text"),
     )
-    place = F.struct("split", (F.col("line") - F.col("line") % STRETCH_LINES).alias("line"))
-    return lines.groupBy("uri", place.alias("place")).agg(_joined("line"))
-
-
-def _piece_numbers(stretches: DataFrame) -> DataFrame:
-    """The ``piece`` of each stretch. A new one begins after every stretch that ends outside quotes.
-
-    A stretch is tried both as starting outside and inside quotes. If it ends alike either way, that settles
-    the state. Otherwise it keeps or flips the state before it. So the windows need two flags per stretch.
-    """
-    text, in_order = F.col("text"), Window.partitionBy("uri").orderBy("place")
-    opens, stays_open = F.col("opens"), F.col("stays_open")
-    since_settled = Window.partitionBy("uri", "settled").orderBy("place")
-    ends_outside = F.col("ends_outside")
-    piece = Window.partitionBy("uri", "piece")
-    return (
-        stretches.withColumns({"opens": ends_in_quotes(text), "stays_open": ends_in_quotes(F.concat(F.lit('"'), text))})
-        .withColumn("settled", F.count_if(opens == stays_open).over(in_order))
-        .withColumn("ends_outside", F.count_if(opens).over(since_settled) % 2 == 0)
-        .withColumn("piece", F.count_if(ends_outside).over(in_order) - ends_outside.cast("int"))
-        # A quote that never closes would swallow the rest of the file. Its first stretch is enough to refuse that.
-        .withColumn("needed", F.bool_or(ends_outside).over(piece) | (F.col("place") == F.min("place").over(piece)))
+    place = F.struct("split", (F.col("number") - F.col("number") % STRETCH_FRAGMENTS).alias("number"))
+    return fragments.groupBy("uri", place.alias("place")).agg(_joined("number", cutter))
+
+
+def _pieces(stretches: DataFrame, cutter: Cutter) -> DataFrame:
+    """The ``text`` between two cuts, with the number of the ``piece`` and whether it ``is_last``."""
+    cut, place = F.col("cut"), F.col("place")
+    in_order, piece = Window.partitionBy("uri").orderBy(place), Window.partitionBy("uri", "piece")
+    numbers = (
+        cutter.with_cuts(stretches)
+        .withColumn("piece", F.count_if(cut).over(in_order) - cut.cast("int"))
+        .withColumn("is_last", F.col("piece") == F.max("piece").over(Window.partitionBy("uri")))
+        # A record that never ends would swallow the rest of the file. Its first stretch is enough to refuse that.
+        .withColumn("needed", F.bool_or(cut).over(piece) | (place == F.min(place).over(piece)))
         .where("needed")
-        .select("uri", "place", "piece")
+        .select("uri", "place", "piece", "is_last")
     )
+    return stretches.join(numbers, ["uri", "place"]).groupBy("uri", "piece", "is_last").agg(_joined("place", cutter))
 
 
-def _as_files(pieces: DataFrame, files: DataFrame, stage: Stage) -> DataFrame:
-    """Each piece with the columns of its file, and as ``body`` its text under the file's first record."""
-    text = F.col("text")
-    first = F.min(F.struct("piece", first_csv_record(text).alias("header")))
-    headers = pieces.where(first_csv_record(text) != "").groupBy("uri").agg(first.alias("first"))
-    # Once stored, this side is known to be small, and the pieces of a file are not brought together to meet it.
-    described = stage(files.join(headers, "uri"))
-    header = F.when(F.col("piece") > F.col("first.piece"), F.col("first.header"))
-    return lookup(pieces, described, "uri", how="left").withColumn("body", F.concat_ws("\n", header, text))
-
-
-def _parse_in_pieces(files: DataFrame, paths: Sequence[str], stage: Stage) -> DataFrame:
-    stretches = stage(_stretches(files.sparkSession, paths))
-    numbered = stretches.join(_piece_numbers(stretches), ["uri", "place"])
-    pieces = stage(numbered.groupBy("uri", "piece").agg(_joined("place")))
-    parsed = stage(parse_files(_as_files(pieces, files, stage), "piece"))
-
-    refused, records = parsed.where(is_refused()), F.col("records")
+def _as_whole_files(parsed: DataFrame, cutter: Cutter, stage: Stage) -> DataFrame:
+    """Number the records of parsed pieces through, and drop all those of a file that has a refused piece."""
+    refused = parsed.where(is_refused())
+    records, row_no = (F.col(name) - cutter.added_records for name in ("records", "row_no"))
     before = F.sum(records).over(Window.partitionBy("file_id").orderBy("piece")) - records
     offsets = file_verdicts(parsed).select("file_id", "piece", before.alias("before"))
-    good = lookup(parsed, stage(lookup(offsets, refused, "file_id", how="left_anti")), "file_id", "piece")
-    renumbered = good.withColumn("row_no", F.col("before") + F.col("row_no")).drop("before")
-    return renumbered.unionByName(refused).drop("piece")
+    offsets = stage(lookup(offsets, refused, "file_id", how="left_anti"))
+    good = lookup(parsed, offsets, "file_id", "piece").where(row_no.isNull() | (row_no > 0))
+    return good.withColumn("row_no", F.col("before") + row_no).drop("before").unionByName(refused).drop("piece")
+
+
+def _parse_in_pieces(files: DataFrame, paths: Sequence[str], cutter: Cutter, stage: Stage) -> DataFrame:
+    stretches = stage(_stretches(files.sparkSession, paths, cutter))
+    pieces = stage(_pieces(stretches, cutter))
+    # Once stored, this side is known to be small, and the pieces of a file are not brought together to meet it.
+    described = stage(files.distinct().join(cutter.headers(pieces), "uri", "left"))
+    small_files = lookup(pieces, described, "uri", how="left").withColumn("body", cutter.body(F.col("header")))
+    return _as_whole_files(stage(parse_files(small_files, "piece")), cutter, stage)
 
 
 def parse_landed_files(files: DataFrame, stage: Stage) -> DataFrame:
@@ -90,6 +81,9 @@ def parse_landed_files(files: DataFrame, stage: Stage) -> DataFrame:
 
     One bad piece refuses a whole large file. Its ``body`` is then that piece, and ``records`` counts per piece.
     """
-    parsed, large = parse_files(files.where("NOT is_large")), files.where("is_large").drop("body")
-    paths = sorted({file.path for file in large.select("path").collect()})
-    return parsed.unionByName(_parse_in_pieces(large.distinct(), paths, stage)) if paths else parsed
+    parsed, large = [parse_files(files.where("NOT is_large"))], files.where("is_large").drop("body")
+    locations = large.select("path", is_json(F.col("path")).alias("is_json")).collect()
+    for cutter, takes_json in ((CsvCutter(), False), (JsonCutter(), True)):
+        if paths := sorted({file.path for file in locations if file.is_json == takes_json}):
+            parsed.append(_parse_in_pieces(large, paths, cutter, stage))
+    return union_all(parsed)
