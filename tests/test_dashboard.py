@@ -48,10 +48,12 @@ def shop(command, tmp_path_factory):
     """A warehouse with three sales from a CSV file, and four lines from a JSON file that came later."""
     folder = tmp_path_factory.mktemp("shop")
     (folder / "sales.csv").write_text("\n".join(",".join(map(str, row)) for row in [SALE_COLUMNS, *SALES]))
-    command("load", "--warehouse", folder / "warehouse", "--sales", folder / "sales.csv")
+    loaded = command("load", "--warehouse", folder / "warehouse", "--sales", folder / "sales.csv")
+    assert_rows(loaded.where("table_name LIKE 'fact%'"), [("fact_sales", 3, 0), ("fact_line_items", 0, 0)])
     (folder / "landing/line_items").mkdir(parents=True)
     (folder / "landing/line_items/today.json").write_text(json.dumps([dict(zip(LINE_COLUMNS, row)) for row in LINES]))
-    totals = command("watch", "--warehouse", folder / "warehouse", "--landing", folder / "landing")
+    assert command("watch", "--warehouse", folder / "warehouse", "--landing", folder / "landing").isEmpty()
+    totals = command("totals", "--warehouse", folder / "warehouse")
     assert_rows(totals.where("table_name LIKE '%enriched'"), [("sales_enriched", 3, 135), ("items_enriched", 4, 180)])
     return folder / "warehouse"
 
@@ -123,6 +125,14 @@ def test_movers_can_include_voided_tickets(spark, tmp_path):
     assert_rows(products.movers(rung_up), [(1, "Tea", "Drinks", 20, 2)])
 
 
+def test_zones_from_a_file_decide_the_local_hour(command, tmp_path):
+    (tmp_path / "zones.csv").write_text("location_key,tz\nQuay,Europe/Paris\nquay,Europe/Paris\n")
+    (tmp_path / "sales.csv").write_text("id,ts,store\ns1,2026-03-01 12:00,quay\ns2,2026-03-01 12:00,mill\n")
+    into = "--warehouse", tmp_path / "warehouse"
+    command("load", *into, "--sales", tmp_path / "sales.csv", "--zones", tmp_path / "zones.csv")
+    assert_rows(command("sql", *into, "SELECT location_name, hour FROM sales_enriched"), [("Quay", 13), ("Mill", 7)])
+
+
 def test_jobs_run_from_the_command_line(command, odd_dir, tmp_path, capsys):
     assert_as_stated(command("run", "dim_staff", "--data", odd_dir, "--output", tmp_path), odd_dir, "dim_staff")
     assert (tmp_path / "dim_staff").is_dir()

@@ -42,7 +42,7 @@ def test_upsert_replaces_whole_rows_unless_the_stored_one_is_newer(tables):
 @pytest.mark.parametrize("share_for_new_base", [0, 1000])
 def test_folding_changes_keeps_the_rows(tables, monkeypatch, share_for_new_base):
     monkeypatch.setattr(storage, "MAX_CHANGES", 2)
-    monkeypatch.setattr(storage, "MAX_CHANGE_SHARE", share_for_new_base)
+    monkeypatch.setattr(storage, "FOLD_SHARE", share_for_new_base)
     shuffler, spark, expected = random.Random(5), tables.spark, {}
     for shops in ("abcd", "ab", "bc", "a", "cd", "b"):
         expected |= {shop: shuffler.sample("uvwxyz", shuffler.randrange(5)) for shop in shops}

@@ -51,24 +51,28 @@ def _zones(spark: SparkSession, path: str | None) -> DataFrame:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load CSV and JSON export files into a warehouse."""
+    """Load CSV and JSON export files into a warehouse, and count what each table got."""
     tables = TableSet(spark, args.warehouse)
-    file_loading.load_files(tables, args.sales, args.items, _zones(spark, args.zones))
-    return control_totals(tables.snapshot(), also=file_loading.SET_ASIDE)
+    return file_loading.load_files(tables, args.sales, args.items, _zones(spark, args.zones)).orderBy("table_name")
 
 
 def _load_pulls(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load the new fetch runs of a landing folder into a warehouse."""
+    """Load the new fetch runs of a landing folder into a warehouse, and list which runs were skipped and why."""
     tables = TableSet(spark, args.warehouse)
     file_loading.load_pulls(tables, args.landing, _zones(spark, args.zones))
     return tables.snapshot().read(file_loading.FETCH_RUNS).orderBy("run_id", ascending=False)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load files into a warehouse as they appear in a landing folder."""
+    """Load files into a warehouse as they appear in a landing folder, and list the refused ones."""
     tables = TableSet(spark, args.warehouse)
     watch_landing(tables, args.landing, _zones(spark, args.zones), args.every).awaitTermination()
-    return control_totals(tables.snapshot(), also=file_loading.SET_ASIDE)
+    return tables.snapshot().read(file_loading.REFUSED_FILES).drop("body").orderBy("landed_at", ascending=False)
+
+
+def _totals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the rows and add up the totals of a warehouse's tables and views."""
+    return control_totals(TableSet(spark, args.warehouse).snapshot())
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -130,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, loading)
     watch.add_argument("--landing", required=True, metavar="DIR", help="holds the folders sales and line_items")
     watch.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, stop once caught up")
+    command("totals", _totals, reading)
     compact = command("compact", _compact, reading)
     compact.add_argument("--buckets", type=int, help="from now on, keep each fact in this many buckets of its key")
     panels = command("dashboard", _dashboard, reading)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import no_rows
+from tillhouse.operators.frames import no_rows, union_all
 from tillhouse.operators.rows import first_per_key
 from tillhouse.session import run_together
 from tillhouse.storage.buckets import BucketedFolder
@@ -35,9 +35,10 @@ logger = logging.getLogger(__name__)
 
 COMMITS = "_commits"
 
-# More changes than this are folded into one, or into the base once they hold this share of its bytes.
+# With more changes than this, the newest are folded into one. A folder before them is only taken in if they hold
+# this share of its bytes, so that no row is rewritten often.
 MAX_CHANGES = 8
-MAX_CHANGE_SHARE = 0.25
+FOLD_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -168,11 +169,12 @@ class Transaction(Snapshot):
         batch = batch.selectExpr(*table.columns)
         if not staged:
             batch = self.stage(batch)
-        rivals = _signed(self.find(table, batch.select(*table.key)), -1).union(_signed(batch, 0))
+        stored = self.find(table, batch.select(*table.key)).withColumn("_is_stored", F.lit(True))
         wins = F.row_number().over(Window.partitionBy(*table.key).orderBy(*table.precedence())) == 1
         # A stored row that wins is taken out and put in again, so the change covers every key of the batch.
-        signs = rivals.withColumn("sign", F.array("sign", wins.cast("int")))
-        return self._append(table, signs.withColumn("sign", F.explode("sign")).where("sign <> 0"))
+        signs = F.array(F.when(F.col("_is_stored"), -1), F.when(wins, 1))
+        rivals = union_all([stored, batch]).withColumn("_signs", signs)
+        return self._append(table, rivals.withColumn("sign", F.explode("_signs")).dropna(subset="sign"))
 
     def upsert_all(self, batches: Mapping[Table, DataFrame], staged: bool = False) -> dict[Table, DataFrame]:
         """:meth:`upsert` into several tables side by side, and return the change of each."""
@@ -210,12 +212,16 @@ class Transaction(Snapshot):
         return self._scan(table, [part]).drop("_part")
 
     def _fold_changes(self, table: Table) -> None:
-        base, *changes = self.parts[table.name]
-        if sum(map(self._folder.size, changes)) >= MAX_CHANGE_SHARE * self._folder.size(base):
+        parts = self.parts[table.name]
+        sizes = [self._folder.size(part) for part in parts]
+        first = len(parts) - 2
+        while first > 0 and sum(sizes[first:]) >= FOLD_SHARE * sizes[first - 1]:
+            first -= 1
+        if first == 0:
             self.compact(table)
         else:
-            self.parts[table.name] = [base]
-            self._append(table, _last_word(table, self._scan(table, changes)))
+            self.parts[table.name] = parts[:first]
+            self._append(table, _last_word(table, self._scan(table, parts[first:])))
 
 
 class TableSet:

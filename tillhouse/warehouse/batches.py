@@ -4,7 +4,7 @@ import datetime as dt
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_start
@@ -34,22 +34,12 @@ def split_off_last_month(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return raw.where(F.col("landed_at") < start), raw.where(F.col("landed_at") >= start)
 
 
-def _log_entries(earlier_log: DataFrame, month: dt.date, changes: Mapping[Table, DataFrame]) -> DataFrame:
-    """Count, per table, the keys that a batch brought and how many of them were stored already."""
-    names = [table.name for table in star.TABLES]
-    entries = union_all(
-        [
-            earlier_log.sparkSession.tvf.explode(F.lit(names)).toDF("table_name"),
-            earlier_log.select("table_name", F.col("inserted").alias("earlier")),
-            *(changes[table].select(F.lit(table.name).alias("table_name"), "sign") for table in star.TABLES),
-        ]
-    )
-    counts = entries.fillna(0).groupBy("table_name").agg(
-        F.sum("sign").alias("inserted"),
-        F.count_if(F.col("sign") < 0).alias("replaced"),
-        (F.sum("earlier") + F.sum("sign")).alias("rows_after"),
-    )
-    return counts.withColumn("batch_month", F.lit(month))
+def _extended_log(log: DataFrame, month: dt.date, changes: Mapping[Table, DataFrame]) -> DataFrame:
+    """The log with one more month. It has six rows a month, and is kept in one file."""
+    entries = loading.change_counts(log.sparkSession, {table: changes[table] for table in star.TABLES})
+    extended = union_all([log, entries.withColumn("batch_month", F.lit(month))]).coalesce(1)
+    so_far = Window.partitionBy("table_name").orderBy("batch_month")
+    return extended.withColumn("rows_after", F.sum("inserted").over(so_far))
 
 
 def _load_month(warehouse: TableSet, month: dt.date, backlog: Mapping[Table, DataFrame]) -> None:
@@ -57,8 +47,7 @@ def _load_month(warehouse: TableSet, month: dt.date, backlog: Mapping[Table, Dat
     batch = {table: rows.where(F.col("batch_month") == month) for table, rows in backlog.items()}
     with warehouse.transaction() as transaction:
         changes = transaction.upsert_all(batch, staged=True)
-        log = transaction.read(LOAD_LOG)
-        transaction.overwrite(LOAD_LOG, log.unionByName(_log_entries(log, month, changes)).coalesce(1))
+        transaction.overwrite(LOAD_LOG, _extended_log(transaction.read(LOAD_LOG), month, changes))
         transaction.finished_batches.append(month.isoformat())
 
 

@@ -13,7 +13,7 @@ from tillhouse.sources.large_files import parse_landed_files
 from tillhouse.sources.tables import LINE_ITEMS, SALES
 from tillhouse.storage.tables import Table, TableSet, Transaction
 from tillhouse.warehouse.cleaning import rejection_reason
-from tillhouse.warehouse.loading import QUARANTINE, warehouse_rows
+from tillhouse.warehouse.loading import change_counts, warehouse_rows
 
 REFUSED_FILES = Table(
     "refused_files",
@@ -22,9 +22,6 @@ REFUSED_FILES = Table(
     key=("file_id",),
 )
 
-# The tables of everything that a load could not take.
-SET_ASIDE = (REFUSED_FILES, *QUARANTINE.values())
-
 # One row per fetch run. A skipped run names its first failed pull and what was wrong with it.
 FETCH_RUNS = Table(
     "fetch_runs", "run_id BIGINT, loaded BOOLEAN, failed_pull_id BIGINT, reason STRING", key=("run_id",)
@@ -43,22 +40,26 @@ def _parse_once(transaction: Transaction, files: DataFrame) -> DataFrame:
     return transaction.stage(parse_landed_files(files, transaction.stage).hint("rebalance"))
 
 
-def _merge_parsed(transaction: Transaction, parsed: DataFrame, loadable: DataFrame, zones: DataFrame) -> None:
-    """Quarantine the refused files among ``parsed`` and merge the records among ``loadable``."""
+def _rows_to_merge(parsed: DataFrame, loadable: DataFrame, zones: DataFrame) -> dict[Table, DataFrame]:
+    """The refused files among ``parsed``, and the warehouse's rows from the records among ``loadable``."""
     rows = warehouse_rows(file_records(loadable, SALES), file_records(loadable, LINE_ITEMS), zones)
-    transaction.upsert_all({**rows, REFUSED_FILES: parsed.where(is_refused()).dropDuplicates(["file_id"])})
+    return {**rows, REFUSED_FILES: parsed.where(is_refused()).dropDuplicates(["file_id"])}
 
 
-def merge_files(transaction: Transaction, files: DataFrame, zones: DataFrame) -> None:
-    """Merge export files into the six tables. Bad files and records are set aside; merging twice changes nothing."""
+def merge_files(transaction: Transaction, files: DataFrame, zones: DataFrame) -> dict[Table, DataFrame]:
+    """Merge export files into the six tables and set bad files and records aside. Returns each table's change."""
     parsed = _parse_once(transaction, files)
-    _merge_parsed(transaction, parsed, parsed, zones)
+    return transaction.upsert_all(_rows_to_merge(parsed, parsed, zones))
+
 
+def load_files(warehouse: TableSet, sales: Sequence[str], line_items: Sequence[str], zones: DataFrame) -> DataFrame:
+    """Load two lists of files, folders or patterns in one commit, and count what that did to each table.
 
-def load_files(warehouse: TableSet, sales: Sequence[str], line_items: Sequence[str], zones: DataFrame) -> None:
-    """Load two lists of files, folders or patterns in one commit. Either list may be empty."""
+    Either list may be empty. Loading the same files again changes no row.
+    """
     with warehouse.transaction() as transaction:
-        merge_files(transaction, landing.read_files(warehouse.spark, sales, line_items), zones)
+        changes = merge_files(transaction, landing.read_files(warehouse.spark, sales, line_items), zones)
+    return change_counts(warehouse.spark, changes)
 
 
 def judge_runs(pull_log: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -88,4 +89,4 @@ def load_pulls(warehouse: TableSet, landing_dir: str, zones: DataFrame) -> None:
         runs = transaction.put(FETCH_RUNS, judge_runs(pulls, file_verdicts(parsed)))
         good_pulls = lookup(pulls, runs.where("loaded"), "run_id", how="left_semi")
         loadable = lookup(parsed, good_pulls.select(F.col("pull_id").alias("file_id")), "file_id", how="left_semi")
-        _merge_parsed(transaction, parsed, loadable, zones)
+        transaction.upsert_all(_rows_to_merge(parsed, loadable, zones))

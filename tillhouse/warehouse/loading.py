@@ -1,11 +1,12 @@
 """Merging raw export records into a stored warehouse."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents_sum
+from tillhouse.functions.values import or_zero
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.rows import RECORD
 from tillhouse.sources.tables import LINE_ITEMS, RECORD_TABLES, SALES, SCHEMAS
@@ -67,15 +68,26 @@ def with_action(rows: DataFrame, table: Table, change: DataFrame) -> DataFrame:
     return rows.join(actions, list(table.key), "left").fillna({"action": "kept"})
 
 
-def control_totals(snapshot: Snapshot, also: Sequence[Table] = ()) -> DataFrame:
-    """Publish the views, and give the row count and summed ``total`` of each, of the six tables and of any others."""
-    contents = {table.name: snapshot.read(table) for table in (*star.TABLES, *also)} | publish_views(snapshot)
-    no_amount = F.lit(None).cast("double")
+def change_counts(spark: SparkSession, changes: Mapping[Table, DataFrame]) -> DataFrame:
+    """For each table of an upsert, how many keys it ``inserted`` and how many it ``replaced``."""
+    # A row without a sign for each table keeps those in the result that got nothing.
+    names = spark.tvf.explode(F.lit([table.name for table in changes])).toDF("table_name")
+    signs = [change.select(F.lit(table.name).alias("table_name"), "sign") for table, change in changes.items()]
+    return (
+        union_all([names, *signs])
+        .groupBy("table_name")
+        .agg(or_zero(F.sum("sign")).alias("inserted"), F.count_if(F.col("sign") < 0).alias("replaced"))
+    )
+
+
+def control_totals(snapshot: Snapshot) -> DataFrame:
+    """Publish the views, and give the row count and summed ``total`` of every table and view."""
+    contents = {table.name: snapshot.read(table) for table in star.TABLES} | publish_views(snapshot)
     return union_all(
         rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            (cents_sum("total") if ("total", "double") in rows.dtypes else no_amount).alias("total_amount"),
+            (cents_sum("total") if "total" in rows.columns else F.lit(None).cast("double")).alias("total_amount"),
         )
         for name, rows in contents.items()
     )
