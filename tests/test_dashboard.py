@@ -13,21 +13,22 @@ from tillhouse.plans.inputs import Exports
 from tillhouse.reports import products
 from tillhouse.reports.dashboard import refresh
 from tillhouse.reports.selection import Selection
+from tillhouse.sources.export_files import ALIASES
 from tillhouse.storage.tables import TableSet
 from tillhouse.warehouse import views
 
-SALE_COLUMNS = "id ts store order_type subtotal discount_amount tax_amount total number_of_items staff refunded".split()
+# Two days of trade in two stores: three sales, one of them refunded, and their four lines.
+SALE_COLUMNS, LINE_COLUMNS = ALIASES["sales"], ALIASES["line_items"]
 SALES = [
-    ("S001", "2025-09-01 10:15", "Columbus", "Pickup", 100, 10, 7, 97, 3, "A001", False),
-    ("S002", "2025-09-01 14:30", "Cincinnati", "Delivery", 80, 0, 6, 86, 2, "A002", False),
-    ("S003", "2025-09-02 18:45", "Columbus", "Pickup", 50, 5, 3, 48, 1, "A001", True),
+    ("S001", "2025-09-01T10:15:00Z", "Columbus", "Pickup", 100, 10, 7, 97, 3, "A001", False, False),
+    ("S002", "2025-09-01T14:30:00Z", "Cincinnati", "Delivery", 80, 0, 6, 86, 2, "A002", False, False),
+    ("S003", "2025-09-02T18:45:00Z", "Columbus", "Pickup", 50, 5, 3, 48, 1, "A001", False, True),
 ]
-LINE_COLUMNS = "id sale_id product_id product_name category qty total".split()
 LINES = [
-    ("L1", "S001", "P001", "Flower A", "Flower", 2, 60),
-    ("L2", "S001", "P002", "Edible B", "Edible", 1, 40),
-    ("L3", "S002", "P001", "Flower A", "Flower", 1, 30),
-    ("L4", "S003", "P003", "Concentrate C", "Concentrate", 1, 50),
+    ("LI001", "S001", "P001", "Flower A", "Flower", 2, 30, 60, 0),
+    ("LI002", "S001", "P002", "Edible B", "Edible", 1, 40, 40, 10),
+    ("LI003", "S002", "P001", "Flower A", "Flower", 1, 30, 30, 0),
+    ("LI004", "S003", "P003", "Concentrate C", "Concentrate", 1, 50, 50, 5),
 ]
 
 

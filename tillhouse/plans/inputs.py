@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import spread
 from tillhouse.reports import products
 from tillhouse.sources import landing
-from tillhouse.sources.tables import LINE_ITEMS, SALES, read_lookup, read_table
+from tillhouse.sources.tables import LINE_ITEMS, RECORD_TABLES, SALES, read_lookup, read_table
 from tillhouse.storage.scratch import materialize, scratch_folder
 from tillhouse.warehouse import cleaning
 
@@ -24,14 +24,18 @@ class Exports:
         """A raw table."""
         return read_table(self._spark, self._data_dir, name)
 
+    def records(self, source: str) -> DataFrame:
+        """All exported records of a source, for work that takes each record on its own."""
+        return spread(self.table(RECORD_TABLES[source]), "row_no")
+
     @cached_property
     def raw_sales(self) -> DataFrame:
-        """All exported sale records."""
+        """All exported sale records, for work that compares those of one ticket."""
         return cleaning.spread_by_id(self.table("sale_exports"), SALES)
 
     @cached_property
     def raw_lines(self) -> DataFrame:
-        """All exported line records."""
+        """All exported line records, for work that compares those of one line."""
         return cleaning.spread_by_id(self.table("line_item_exports"), LINE_ITEMS)
 
     @cached_property
@@ -42,17 +46,17 @@ class Exports:
     @cached_property
     def accepted_sales(self) -> DataFrame:
         """The sale records that have an id and a readable time. Their other values are still raw."""
-        return cleaning.accepted_sales(self.raw_sales)
+        return cleaning.accepted_sales(self.records(SALES))
 
     @cached_property
     def accepted_lines(self) -> DataFrame:
         """The line records that have an id. Their other values are still raw."""
-        return cleaning.accepted_lines(self.raw_lines)
+        return cleaning.accepted_lines(self.records(LINE_ITEMS))
 
     @cached_property
     def sale_records(self) -> DataFrame:
         """Every accepted sale row, cleaned. Superseded records and copies are among them."""
-        return cleaning.clean_sale_values(self.accepted_sales)
+        return cleaning.clean_sale_values(cleaning.accepted_sales(self.raw_sales))
 
     @cached_property
     def local_records(self) -> DataFrame:

@@ -18,7 +18,7 @@ from tillhouse.warehouse import batches, cleaning, loading, star, views
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted sale record, superseded or not, with standard text, typed values and its store's calendar."""
     exports = Exports(spark, data_dir)
-    without_copies = latest(exports.accepted_sales, "sale_id", *RECORD)
+    without_copies = latest(exports.accepted_sales, *RECORD)
     records = cleaning.in_store_time(cleaning.clean_sale_values(without_copies), exports.zones)
     labels = ("sale_id", "location_name", "order_type", "staff_id", "tender")
     values = (*cleaning.SALE_AMOUNTS, "number_of_items", *cleaning.SALE_FLAGS, "discount_rate")
@@ -28,7 +28,7 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted line record, superseded or not, with standard text, typed numbers and a product id."""
-    without_copies = latest(Exports(spark, data_dir).accepted_lines, "line_item_id", *RECORD)
+    without_copies = latest(Exports(spark, data_dir).accepted_lines, *RECORD)
     return cleaning.clean_line_values(without_copies).select(*RECORD, *ALIASES[LINE_ITEMS], "unit_cost")
 
 
@@ -55,23 +55,23 @@ def _build(table: Table, rows: DataFrame, output_dir: str | None) -> DataFrame:
 def dim_location(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the dimension of stores: an id that follows from the name alone, and the time zone."""
     exports = Exports(spark, data_dir)
-    return _build(star.DIM_LOCATION, star.location_rows(exports.raw_sales, exports.zones), output_dir)
+    return _build(star.DIM_LOCATION, star.location_rows(exports.records(SALES), exports.zones), output_dir)
 
 
 def dim_staff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the dimension of cashiers, each under a stable pseudonym."""
-    return _build(star.DIM_STAFF, star.staff_rows(Exports(spark, data_dir).raw_sales), output_dir)
+    return _build(star.DIM_STAFF, star.staff_rows(Exports(spark, data_dir).records(SALES)), output_dir)
 
 
 def dim_product(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the dimension of products with their latest name and category."""
-    return _build(star.DIM_PRODUCT, star.product_rows(Exports(spark, data_dir).raw_lines), output_dir)
+    return _build(star.DIM_PRODUCT, star.product_rows(Exports(spark, data_dir).records(LINE_ITEMS)), output_dir)
 
 
 def dim_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the calendar: every UTC minute with a sale, as it reads in each zone that had one."""
     exports = Exports(spark, data_dir)
-    return _build(star.DIM_CALENDAR, star.calendar_rows(exports.raw_sales, exports.zones), output_dir)
+    return _build(star.DIM_CALENDAR, star.calendar_rows(exports.records(SALES), exports.zones), output_dir)
 
 
 def fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

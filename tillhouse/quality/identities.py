@@ -9,7 +9,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import ARRIVAL
 from tillhouse.quality.values import distinct_records, spellings
-from tillhouse.sources.tables import ID_COLUMNS, LINE_ITEMS, SALES
+from tillhouse.sources.tables import ID_COLUMNS
 from tillhouse.storage.scratch import materialize
 from tillhouse.warehouse.cleaning import PRODUCT, clean_product
 
@@ -21,7 +21,7 @@ def _last_arrival() -> Column:
 def repeated_ids(accepted: DataFrame, source: str) -> DataFrame:
     """The ids that more than one record delivered, and the record that wins."""
     return (
-        distinct_records(accepted, source, "landed_at")
+        distinct_records(accepted, ID_COLUMNS[source], "landed_at")
         .groupBy(F.col(ID_COLUMNS[source]).alias("record_id"))
         .agg(
             F.count("*").alias("records"),
@@ -44,12 +44,12 @@ def repeated_ids(accepted: DataFrame, source: str) -> DataFrame:
 def key_collisions(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """The stores, cashiers and products whose shortened hash key also belongs to another one."""
     dimension, natural_id = F.col("dimension"), F.col("natural_id")
-    from_sales = spellings(sales, SALES, "location_name", "staff_id").select(
+    from_sales = spellings(sales, "location_name", "staff_id").select(
         F.when(F.col("field") == "staff_id", "staff").otherwise("location").alias("dimension"),
         F.col("clean_value").alias("natural_id"),
         "records",
     )
-    spelled = distinct_records(lines, LINE_ITEMS, *PRODUCT).groupBy(*PRODUCT).count()
+    spelled = distinct_records(lines, *PRODUCT).groupBy(*PRODUCT).count()
     from_lines = clean_product(spelled).select(F.lit("product"), "product_id", "count")
     hash_key = (
         F.when(dimension == "location", keys.location_id(natural_id).cast("string"))
@@ -70,7 +70,7 @@ def key_collisions(sales: DataFrame, lines: DataFrame) -> DataFrame:
 def label_conflicts(lines: DataFrame) -> DataFrame:
     """Every name and category of the products that were exported under more than one."""
     spelled = (
-        distinct_records(lines, LINE_ITEMS, "landed_at", *PRODUCT)
+        distinct_records(lines, "landed_at", *PRODUCT)
         .groupBy("product_name", "product_id", "category")
         .agg(F.count("*").alias("records"), F.min("landed_at").alias("first"), _last_arrival().alias("last"))
     )

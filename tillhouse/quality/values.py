@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import clean_text, is_filled
 from tillhouse.functions.values import read_count, read_flag, read_number, read_quantity
 from tillhouse.operators.rows import RECORD
-from tillhouse.sources.tables import ID_COLUMNS, LINE_ITEMS, SALES
+from tillhouse.sources.tables import LINE_ITEMS, SALES
 from tillhouse.warehouse.cleaning import LINE_AMOUNTS, SALE_AMOUNTS, SALE_FLAGS
 
 Reader = Callable[[Column], Column]
@@ -26,9 +26,9 @@ _READERS: dict[str, dict[str, Reader]] = {
 _FINDINGS = ("missing", "unreadable", "fractional")
 
 
-def distinct_records(rows: DataFrame, source: str, *columns: Column | str) -> DataFrame:
-    """The id and given columns of every record once, also when its export was stored several times."""
-    return rows.select(ID_COLUMNS[source], *RECORD, *columns).distinct()
+def distinct_records(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """The given columns of every record once, also when its export was stored several times."""
+    return rows.select(*RECORD, *columns).distinct()
 
 
 def _finding(text: Column, read: Reader) -> Column:
@@ -48,16 +48,16 @@ def coercions(accepted: DataFrame, source: str) -> DataFrame:
     readers = _READERS[source]
     findings = [_finding(F.col(column), read).alias(column) for column, read in readers.items()]
     return (
-        distinct_records(accepted, source, *findings)
+        distinct_records(accepted, *findings)
         .agg(F.array(*map(tally, readers)).alias("tallies"))
         .select(F.lit(source).alias("source"), F.inline("tallies"))
     )
 
 
-def spellings(raw: DataFrame, source: str, *fields: str) -> DataFrame:
+def spellings(raw: DataFrame, *fields: str) -> DataFrame:
     """Every raw spelling in the given columns, with its cleaned form and its number of records."""
     return (
-        distinct_records(raw, source, *fields)
+        distinct_records(raw, *fields)
         .unpivot([], list(fields), "field", "raw_value")
         .where(F.col("raw_value").isNotNull())
         .groupBy("field", "raw_value")
