@@ -55,6 +55,18 @@ def test_an_issue_closes_when_a_line_comes_and_opens_when_it_moves_away(spark, t
     assert issues_after(line_item_exports=[line("l1", "s2")]) == ["orphan_refund"]
 
 
+@pytest.mark.parametrize("job", [streams.stream_store_daily_sales, streams.stream_top_movers])
+def test_a_corrected_absurd_amount_leaves_no_trace(spark, tmp_path, job):
+    def net_sales_after(totals):
+        sales = [sale(ticket, total=total) for ticket, total in totals.items()]
+        lines = [line(ticket, ticket, total=total) for ticket, total in totals.items()]
+        data = write_tables(tmp_path / "data", sale_exports=sales, line_item_exports=lines)
+        return job(spark, data, tmp_path / "live").first().net_sales
+
+    assert net_sales_after({"s1": "10.07", "s2": "4e18"}) == 4e18
+    assert net_sales_after({"s2": "4.18"}) == 14.25
+
+
 def test_a_batch_that_is_offered_again_after_a_crash_counts_once(spark, tmp_path, monkeypatch):
     folder, live = tmp_path / "data", TableSet(spark, tmp_path / "live")
 

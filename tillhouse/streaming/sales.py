@@ -10,14 +10,14 @@ from tillhouse.reports.exceptions import spike_alerts
 from tillhouse.reports.trends import STORE_DAY
 from tillhouse.sources.tables import SALES
 from tillhouse.storage.tables import Table, Transaction
-from tillhouse.streaming.state import accumulate, merge_timed_sales, refresh
+from tillhouse.streaming.state import accumulate, both_sums, in_two_sums, merge_timed_sales, refresh
 from tillhouse.warehouse import star
 from tillhouse.warehouse.cleaning import spread_by_id
 from tillhouse.warehouse.loading import quarantined
 
 DAILY_SUMS = Table(
     "daily_sums",
-    "location_name STRING, date DATE, tickets BIGINT, voids BIGINT, refunds BIGINT, net DOUBLE",
+    "location_name STRING, date DATE, tickets BIGINT, voids BIGINT, refunds BIGINT, ordinary DOUBLE, outsized DOUBLE",
     key=STORE_DAY,
 )
 DAILY_SALES = Table(
@@ -50,13 +50,14 @@ def _merged_amounts(transaction: Transaction, batch: DataFrame, zones: DataFrame
             "voids": F.col("voided").cast("int"),
             "refunds": F.col("refunded").cast("int"),
             "discounts": is_discounted().cast("int"),
-            "net": unless_voided("total"),
+            **in_two_sums(unless_voided("total")),
         }
     )
 
 
 def _daily_sales(sums: DataFrame) -> DataFrame:
-    return sums.withColumns({"net_sales": cents("net"), "aov": cents("net") / F.col("tickets")})
+    net_sales = cents(both_sums())
+    return sums.withColumns({"net_sales": net_sales, "aov": net_sales / F.col("tickets")})
 
 
 def update_daily_sales(transaction: Transaction, batch: DataFrame, zones: DataFrame) -> None:

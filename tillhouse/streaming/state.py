@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exact_sum
@@ -12,6 +12,9 @@ from tillhouse.storage.tables import Table, Transaction
 from tillhouse.warehouse import cleaning
 from tillhouse.warehouse.loading import quarantined
 
+# No real ticket or line comes to this many dollars.
+OUTSIZED_AMOUNT = 1e7
+
 TIMED_SALES = Table(
     "timed_sales",
     f"""sale_id STRING, location_name STRING, date DATE, hour INT, total DOUBLE, discount_rate DOUBLE,
@@ -56,6 +59,20 @@ def merge_tickets(transaction: Transaction, batch: DataFrame, with_products: boo
     return transaction.upsert_all({**rows, **quarantined(sales, SALES), **quarantined(lines, LINE_ITEMS)})
 
 
+def in_two_sums(amount: Column) -> dict[str, Column]:
+    """The amount as either ``ordinary`` or ``outsized``, for :func:`accumulate`.
+
+    A barcode that was scanned as a price would otherwise round away the real amounts, also after its correction.
+    """
+    is_outsized = F.abs(amount) >= OUTSIZED_AMOUNT
+    return {"ordinary": F.when(~is_outsized, amount), "outsized": F.when(is_outsized, amount)}
+
+
+def both_sums() -> Column:
+    """The whole of what :func:`in_two_sums` divided."""
+    return F.col("ordinary") + F.col("outsized")
+
+
 def accumulate(transaction: Transaction, table: Table, amounts: DataFrame) -> DataFrame:
     """Add amounts to a table of running sums, or take them back, according to their ``sign``. Returns the change.
 

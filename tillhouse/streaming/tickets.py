@@ -11,7 +11,8 @@ from tillhouse.quality.completeness import ticket_baskets
 from tillhouse.reports import compliance, products
 from tillhouse.reports.activity import in_stores
 from tillhouse.storage.tables import Table, Transaction
-from tillhouse.streaming.state import CURRENT_LINES, CURRENT_PRODUCTS, CURRENT_SALES, accumulate, merge_tickets, refresh
+from tillhouse.streaming import state
+from tillhouse.streaming.state import CURRENT_LINES, CURRENT_PRODUCTS, CURRENT_SALES
 from tillhouse.warehouse.cleaning import PRODUCT
 
 TICKET_BASKETS = Table(
@@ -27,7 +28,7 @@ OPEN_ISSUES = Table(
 )
 STORE_PRODUCTS = Table(
     "store_products",
-    "location_name STRING, product_id STRING, lines BIGINT, total DOUBLE, quantity BIGINT",
+    "location_name STRING, product_id STRING, lines BIGINT, quantity BIGINT, ordinary DOUBLE, outsized DOUBLE",
     key=("location_name", "product_id"),
 )
 TOP_MOVERS = Table(
@@ -38,9 +39,9 @@ TOP_MOVERS = Table(
 
 
 def _update_per_ticket(transaction: Transaction, batch: DataFrame, table: Table, report: Callable) -> None:
-    changes = merge_tickets(transaction, batch)
+    changes = state.merge_tickets(transaction, batch)
     touched = changes[CURRENT_SALES].select("sale_id").union(changes[CURRENT_LINES].select("sale_id"))
-    refresh(transaction, table, touched, report, CURRENT_SALES, CURRENT_LINES)
+    state.refresh(transaction, table, touched, report, CURRENT_SALES, CURRENT_LINES)
 
 
 def update_ticket_baskets(transaction: Transaction, batch: DataFrame) -> None:
@@ -61,7 +62,7 @@ def _sold_changes(sales_now: DataFrame, lines_before: DataFrame, changes: Mappin
     """
     by_lines = products.sold_lines(changes[CURRENT_LINES], in_stores(sales_now), "location_name")
     by_sales = products.sold_lines(lines_before, in_stores(changes[CURRENT_SALES]), "location_name", "sign")
-    return by_lines.unionByName(by_sales).withColumn("lines", F.lit(1))
+    return by_lines.unionByName(by_sales).withColumns({"lines": F.lit(1), **state.in_two_sums(F.col("total"))})
 
 
 def update_top_movers(transaction: Transaction, batch: DataFrame) -> None:
@@ -70,15 +71,16 @@ def update_top_movers(transaction: Transaction, batch: DataFrame) -> None:
     A store's ranking depends on all its history, so running totals per product are adjusted and not recomputed.
     """
     lines_before = transaction.read(CURRENT_LINES)
-    changes = merge_tickets(transaction, batch, with_products=True)
+    changes = state.merge_tickets(transaction, batch, with_products=True)
     sold = _sold_changes(transaction.read(CURRENT_SALES), lines_before, changes)
-    moved = accumulate(transaction, STORE_PRODUCTS, sold)
+    moved = state.accumulate(transaction, STORE_PRODUCTS, sold)
 
     def ranking(totals: DataFrame) -> DataFrame:
-        labelled = products.with_labels(totals, transaction.read(CURRENT_PRODUCTS))
+        catalogue = transaction.read(CURRENT_PRODUCTS)
+        labelled = products.with_labels(totals.withColumn("total", state.both_sums()), catalogue)
         return products.movers(labelled, by=["location_name"])
 
     labels = changes[CURRENT_PRODUCTS].groupBy(*PRODUCT).agg(F.sum("sign").alias("sign"))
     relabelled = lookup(transaction.read(STORE_PRODUCTS), labels.where("sign < 0"), "product_id", how="left_semi")
     touched = moved.select("location_name").union(relabelled.select("location_name"))
-    refresh(transaction, TOP_MOVERS, touched, ranking, STORE_PRODUCTS)
+    state.refresh(transaction, TOP_MOVERS, touched, ranking, STORE_PRODUCTS)
