@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, staging
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Each ``node`` that is linked to a lesser one, with ``root``, the least node of its component."""
     ends = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    edges = materialize(ends.where(F.col("low") < F.col("high")).distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.toDF("node", "root")
+    with staging(links.sparkSession) as stage:
+        edges = stage(ends.where(F.col("low") < F.col("high")).distinct())
+        while not _are_stars(edges):
+            edges = stage(_small_star(_large_star(edges)))
+        return materialize(edges.toDF("node", "root"))

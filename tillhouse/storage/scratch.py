@@ -79,3 +79,18 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
         yield stage
     finally:
         folder.remove()
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block Spark frees a query's shuffle files when the query ends, not at some later garbage collection.
+
+    This suits a chain of steps that each store their result: the disks then hold one step's shuffles at a time.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
