@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +51,9 @@ def save_files(files: DataFrame, folder: Folder) -> None:
 
     A file gets its name only when it is complete, so a repeated task or a watching stream is safe.
     """
-    uri = folder.uri
+    filesystem, root = folder.for_tasks()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if uri.startswith("file:"):
-            filesystem, root = fs.LocalFileSystem(), uri.removeprefix("file:")
-        else:
-            filesystem, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         for batch in batches:
             for name, body in zip(batch["name"].to_pylist(), batch["body"]):
                 parent = posixpath.dirname(f"{root}/{name}")

@@ -2,6 +2,7 @@
 
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -41,18 +42,27 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. Fails if the name is taken."""
         target = self._child(name)
         draft = self._new_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def for_tasks(self) -> tuple[fs.FileSystem, str]:
+        """A file system that can be sent to Python tasks, and the folder's path in it.
+
+        It takes credentials and endpoints from the environment, not from Spark's Hadoop settings.
+        """
+        if self.uri.startswith("file:"):
+            return fs.LocalFileSystem(), self.uri.removeprefix("file:")
+        return fs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
+
 
 class TemporaryFolder(Folder):
     """A folder with a new random name under ``parent``. It is the only kind that is ever removed."""

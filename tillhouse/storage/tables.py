@@ -195,7 +195,7 @@ class Transaction(Snapshot):
         run_together(self.spark, [partial(self._fold_changes, table) for table in due])
         self.version += 1
         state = {name: getattr(self, name) for name in ("version", "parts", "buckets", "finished_batches")}
-        self._folder.publish_text(f"{COMMITS}/{self.version:012d}.json", json.dumps(state, indent=1))
+        self._folder.publish(f"{COMMITS}/{self.version:012d}.json", json.dumps(state, indent=1).encode())
         written = ", ".join(sorted(table.name for table in self._written))
         logger.info("committed version %d of %s: %s", self.version, self._folder.uri, written or "no change")
 
