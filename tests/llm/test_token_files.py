@@ -31,7 +31,7 @@ def library_ids(name, text, end_id):
     return np.array([*loaded(name)[0].encode(text or "", add_special_tokens=False).ids, end_id], ID).tobytes()
 
 
-PARTS = [*" \n\t.,'sAé7Σİ😀\0\x85\xa0\u0301\u2003\u3000", "  ", "the", "'ll", "<|endoftext|>", "<|startoftext|>"]
+PARTS = [*" \n\t.,!|'sAé×ÿ7Σİ😀\0\x85\xa0\u0301\u2003\u3000", "  ", "the", "'ll", "<|endoftext|>", "<|startoftext|>"]
 
 
 @pytest.mark.parametrize("name", [FILE_TOKENIZER, PACKING_TOKENIZER])

@@ -5,9 +5,11 @@ that were not seen yet go to the library.
 """
 
 import os
+import re
+import string
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain, islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,25 +23,32 @@ ID = np.dtype("<u4")
 # Each worker remembers the ids of this many pieces of up to this many bytes.
 _REMEMBERED_PIECES = 600_000
 _REMEMBERED_BYTES = 40
-_LIBRARY_BATCH = 512
+
+# Nearly all new pieces are one word of Latin letters. Those are prepared for the model letter by letter, from a table.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+# An added token of this form is not cut at a blank or taken for a word.
+_MARKER = re.compile(r"[<\[]\S+")
 
 # A text with every kind of cut. A tokenizer that encodes its pieces differently is given whole texts.
-_PROBE = "The cat's toy, don't.\nA b  c \n\n d,e...f. été x9 42\n(g), h.\r\n\ti \u00a0 j ".encode()
+_PROBE = "The cat's toy, don't.\nA b  c \n\n d,e...f. Été x9 42\n(g), h.\r\n\ti \u00a0 j ".encode()
 
 
 def _binary_array(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def _cuts(data: np.ndarray) -> np.ndarray:
-    """Between which bytes a blank or line feed follows a visible character, or a stop or comma an ASCII letter."""
-    before, after = data[:-1], data[1:]
-    is_visible = before - ord("!") <= ord("~") - ord("!")
-    # No two-byte character from U+00C0 on is white space.
-    is_visible[1:] |= data[:-2] - 0xC3 <= 0xDF - 0xC3
-    is_letter = (before | 0x20) - ord("a") < 26
-    ends_word = is_visible & ((after == ord(" ")) | (after == ord("\n")))
-    return ends_word | is_letter & ((after == ord(".")) | (after == ord(",")))
+def _cuts(data: bytes, word_enders: bytes) -> np.ndarray:
+    """Between which bytes to cut: after a word or other visible text, and on both sides of a single line feed."""
+    content = np.frombuffer(data, np.uint8)
+    is_letter = (content | 0x20) - ord("a") < 26
+    # The characters from U+00C0 to U+00FF are letters, but for the signs of multiplication and division.
+    is_letter[1:] |= (content[:-1] == 0xC3) & (content[1:] | 0x20 != 0xB7)
+    is_visible = is_letter | (content - ord("!") <= ord("~") - ord("!"))
+    is_line_feed = content == ord("\n")
+    cuts = is_visible[:-1] & (is_line_feed | (content == ord(" ")))[1:]
+    cuts[1:] |= cuts[:-1] & is_line_feed[1:-1] & (is_visible | (content == 0xC3))[2:]
+    return cuts | is_letter[:-1] & np.frombuffer(data.translate(word_enders), bool)[1:]
 
 
 class Encoder:
@@ -53,25 +62,36 @@ class Encoder:
         tokenizer.no_padding()
         self._remembered: dict[bytes, bytes] = {}
         added = tokenizer.get_added_tokens_decoder().values()
-        self._may_cut = not any(token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added)
-        self._may_cut = self._may_cut and self.encode([_PROBE]) == self._ask_library([_PROBE])
-
-    def _ask_library(self, pieces: Sequence[bytes]) -> list[bytes]:
-        texts = [piece.decode() for piece in pieces]
-        lists = [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(lists), ID)
-        return _binary_array(ids, offsets_of(list(map(len, lists))) * ID.itemsize).to_numpy(False).tolist()
+        self._may_cut = all(_MARKER.fullmatch(token.content) and not (token.lstrip or token.rstrip) for token in added)
+        enders = set(string.punctuation).difference(*(token.content for token in added))
+        self._word_enders = bytes(chr(byte) in enders for byte in range(256))
+        self._spelling = {ord(letter): self._prepared(f"a{letter}a")[1:-1] for letter in f" {_LETTERS}"}
+        if self._may_cut and self.encode([_PROBE]) != [self._ask_library(_PROBE.decode())]:
+            self._may_cut, self._remembered = False, {}
+
+    def _prepared(self, text: str) -> str:
+        """A text as the tokenizer's model gets it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer is not None else text
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter is not None else text
+
+    def _ask_library(self, text: str) -> bytes:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID).tobytes()
 
     def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        ids = list(map(self._remembered.get, pieces))
-        unknown = (place for place, known in enumerate(ids) if known is None)
-        while places := list(islice(unknown, _LIBRARY_BATCH)):
-            asked = [pieces[place] for place in places]
-            has_room = len(self._remembered) < _REMEMBERED_PIECES
-            for place, piece, answer in zip(places, asked, self._ask_library(asked)):
-                ids[place] = answer
-                if has_room and len(piece) <= _REMEMBERED_BYTES:
-                    self._remembered[piece] = answer
+        remembered, tokenize = self._remembered, self._tokenizer.model.tokenize
+        ids = list(map(remembered.get, pieces))
+        for place in [place for place, known in enumerate(ids) if known is None]:
+            piece = pieces[place]
+            text = piece.decode()
+            if self._may_cut and _PLAIN_WORD.fullmatch(text):
+                tokens = tokenize(text.translate(self._spelling))
+                ids[place] = b"".join([token.id.to_bytes(4, "little") for token in tokens])
+            else:
+                ids[place] = self._ask_library(text)
+            if len(remembered) < _REMEMBERED_PIECES and len(piece) <= _REMEMBERED_BYTES:
+                remembered[piece] = ids[place]
         return ids
 
     def encode(self, texts: Sequence[bytes], end_id: int | None = None) -> list[bytes]:
@@ -79,7 +99,7 @@ class Encoder:
         data, origins = b"".join(texts), offsets_of([len(text) for text in texts])
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_cut:
-            is_cut[1:-1] = _cuts(np.frombuffer(data, np.uint8))
+            is_cut[1:-1] = _cuts(data, self._word_enders)
         is_cut[origins] = True
         cuts = np.flatnonzero(is_cut)
         pieces = _binary_array(data, cuts).dictionary_encode()

@@ -31,7 +31,7 @@ _DIGITS = {name: str(place % 10) for place, name in enumerate(_DIGIT_NAMES.split
 _NAME = "|".join(_DIGITS)
 
 _DIGIT_GAP = r"[ ,.()-]{1,3}"
-_NUMBER = re.compile(rf"(\bplus )?\b(?:{_NAME}|[0-9]+)\b(?:{_DIGIT_GAP}(?:{_NAME}|[0-9]+)\b)+", re.IGNORECASE)
+_NUMBER = re.compile(rf"\b(plus )?(?:{_NAME}|[0-9]+)\b(?:{_DIGIT_GAP}(?:{_NAME}|[0-9]+)\b)+", re.IGNORECASE)
 _SPELLED = re.compile(rf"\b({_NAME})\b[ ,-]*", re.IGNORECASE)
 
 
