@@ -60,8 +60,9 @@ class DistanceRule:
         return F.coalesce((length >= self.min_length) & (distance * distance > allowed), F.lit(False))
 
 
-CHARACTER_RULE = DistanceRule(max_distance=0.18, min_length=200, noise=24)
-WORD_RULE = DistanceRule(max_distance=0.25, min_length=50, noise=7)
+CHARACTER_RULE = DistanceRule(max_distance=0.12, min_length=200, noise=24)
+# A text that is half in one language and half in another must pass this one.
+WORD_RULE = DistanceRule(max_distance=0.28, min_length=50, noise=7)
 
 
 def _shifted(values: Column | str, places: int) -> Column:
@@ -152,14 +153,16 @@ def profile_documents(docs: DataFrame, common_words: Sequence[str] = FUNCTION_WO
 def language_references(profiles: DataFrame) -> DataFrame:
     """Per ``lang``, its number of distinct texts and ``shares``, the typical share of each bin of both histograms.
 
-    Every distinct text that passes the base rules counts once. The roots of the shares are averaged, so that a bin
-    that only some junk fills stays nearly empty. They are summed as integers, which no order of addition changes.
+    Every distinct text that passes the base rules counts once. For characters the roots of the shares are averaged, so
+    that a class that only some junk uses stays nearly empty. The sums are of integers, and so the same in any order.
     """
     distinct = profiles.where("NOT base_failed").dropDuplicates(["lang", "text_hash"])
     bars = distinct.select("lang", F.inline(F.concat("characters", "common_words"))).where("share > 0")
-    weight = F.pow(F.sum(F.ceil(F.sqrt("share") * 1e6)), 2)
+    is_character = F.col("bin") < 0
+    power = F.when(is_character, 2).otherwise(1)
+    weight = F.pow(F.sum(F.ceil(F.pow("share", 1 / power) * 1e6)), power)
     bins = bars.groupBy("lang", "bin").agg(weight.alias("weight"), F.count("*").alias("n_texts"))
-    histogram = Window.partitionBy("lang", F.col("bin") < 0).orderBy("bin")
+    histogram = Window.partitionBy("lang", is_character).orderBy("bin")
     whole = histogram.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bins = bins.withColumn("share", F.col("weight") / F.sum("weight").over(whole))
     shares = F.map_from_entries(F.collect_list(F.struct("bin", "share")))
