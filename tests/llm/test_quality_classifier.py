@@ -20,10 +20,16 @@ def test_expectation_maximisation_recovers_accuracies_that_it_never_saw():
     is_right = chance.random((50_000, 5)) < np.where(is_good, on_good, on_bad)
     votes = np.where(is_good == is_right, 1, -1) * (chance.random((50_000, 5)) < 0.85)
     fitted = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
-    assert fitted.good_share == pytest.approx(0.8, abs=0.02)
+    assert fitted.shares[0] == pytest.approx(0.8, abs=0.02)
     assert [*fitted.accuracy_on_good, *fitted.accuracy_on_bad] == pytest.approx([*on_good, *on_bad], abs=0.03)
 
 
+def test_a_rare_kind_of_junk_that_upsets_few_labellers_is_still_junk():
+    votes = np.array([[1, 1, 1, 1, 1, 1], [-1, -1, -1, -1, 1, 1], [1, 1, 1, 1, -1, -1], [1, -1, 1, 1, 1, 1]])
+    fitted = LabelModel.fit(votes, np.array([9000, 900, 100, 30]))
+    assert fitted.posterior(votes) == pytest.approx([1, 0, 0, 1], abs=0.05)
+
+
 def test_unseen_junk_goes_and_unseen_prose_stays_however_short(spark, model):
     texts = [prose(4 + seed * 7, f"new {seed}") for seed in range(40)]
     texts += [junk(seed, f"new {seed}") for seed in range(20)]

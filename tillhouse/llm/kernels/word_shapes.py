@@ -50,10 +50,14 @@ class WordShapes:
         words, texts = self._words, len(self.n_words)
         anywhere = self._initial | self._rest
         nearest_function_word = _FUNCTION_HASHES.take(_FUNCTION_HASHES.searchsorted(words.hashes), mode="clip")
+        # Numbers, addresses and codes have digits. They belong in prose, whatever other characters they have.
+        is_numeric = anywhere & DIGIT > 0
+        is_word = (self._initial <= CASELESS) & (self._rest & (UPPER | SYMBOL) == 0) & ~self._noisy_ending
         traits = {
-            "plain": (self._initial <= CASELESS) & (self._rest & (UPPER | DIGIT | SYMBOL) == 0) & ~self._noisy_ending,
+            "plain": is_word | is_numeric,
             "function": nearest_function_word == words.hashes,
-            "with_symbols": anywhere & SYMBOL > 0,
+            "numeric": is_numeric,
+            "with_symbols": (anywhere & SYMBOL > 0) & ~is_numeric,
             "in_capitals": (self._rest & UPPER > 0) & (anywhere & (LOWER | DIGIT) == 0),
             "noisy_ending": self._noisy_ending,
             "stuttered": self._stuttered,

@@ -1,6 +1,6 @@
 """A quality classifier that needs no hand labels.
 
-Eight heuristic labellers each call a document good or bad, or abstain. They overlap and they err. From how they
+Nine heuristic labellers each call a document good or bad, or abstain. They overlap and they err. From how they
 agree over the whole corpus, expectation-maximisation estimates the accuracy of each on good and on bad documents
 (Dawid and Skene, 1979), and so the probability that a document is good. Those probabilities are the targets of a
 logistic scorer over hashed words, word shapes and repetition, which also rates texts on which the labellers are silent.
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.kernels.logistic import Logistic, sigmoid
+from tillhouse.llm.kernels.logistic import Logistic
 from tillhouse.llm.kernels.word_shapes import WordShapes
 from tillhouse.llm.tasks import Values, annotate, bounded_sample
 
@@ -25,8 +25,8 @@ FEATURES = 1024
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-# Before any evidence, a labeller counts as having been right four times and wrong once on either class.
-_PRIOR_RIGHT, _PRIOR_VOTES = 4, 5
+# Before any evidence, a labeller counts as having cast so many votes on each class, with these shares of objections.
+_PRIOR_VOTES, _PRIOR_ON_GOOD, _PRIOR_ON_JUNK = 2, 0.05, 0.5
 _EM_STEPS = 200
 _PENALTY = 0.1
 
@@ -48,6 +48,7 @@ class Labeller(NamedTuple):
 LABELLERS = {
     "plain": Labeller(good=0.8, bad=0.55, min_words=12),
     "function": Labeller(good=0.12, bad=0.03, min_words=30),
+    "numeric": Labeller(good=0.4, bad=0.7, min_words=20),
     "with_symbols": Labeller(good=0.05, bad=0.3, min_words=1),
     "in_capitals": Labeller(good=0.1, bad=0.5, min_words=1),
     "noisy_ending": Labeller(good=0.1, bad=0.4, min_words=1),
@@ -60,34 +61,49 @@ _PLACES = 3 ** np.arange(len(LABELLERS))
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and each labeller's accuracy on the good and the bad ones that it votes on."""
+    """Latent classes of documents: the share of each, and how often each labeller objects to it when it votes.
 
-    good_share: float
-    accuracy_on_good: np.ndarray
-    accuracy_on_bad: np.ndarray
+    Class 0 is good text. The others are kinds of junk, each of which upsets its own group of labellers. With a single
+    class for all junk, the likeliest fit would call the rarer kinds good.
+    """
+
+    shares: np.ndarray
+    objections: np.ndarray
+
+    @property
+    def accuracy_on_good(self) -> np.ndarray:
+        """How often each labeller is right about a good document."""
+        return 1 - self.objections[0]
+
+    @property
+    def accuracy_on_bad(self) -> np.ndarray:
+        """How often each labeller is right about a bad document of any kind."""
+        return np.average(self.objections[1:], axis=0, weights=self.shares[1:])
+
+    def _memberships(self, votes: np.ndarray) -> np.ndarray:
+        log_likelihoods = (votes == BAD) @ np.log(self.objections.T) + (votes == GOOD) @ np.log1p(-self.objections.T)
+        joint = self.shares * np.exp(log_likelihoods)
+        return joint / joint.sum(axis=1, keepdims=True)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of being good for each row of votes. An abstention says nothing."""
-        for_it = (votes == GOOD) @ np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad))
-        against_it = (votes == BAD) @ np.log(self.accuracy_on_bad / (1 - self.accuracy_on_good))
-        return sigmoid(np.log(self.good_share / (1 - self.good_share)) + for_it - against_it)
+        return self._memberships(votes)[:, 0]
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> "LabelModel":
         """Expectation-maximisation over the distinct rows of votes and their numbers of documents.
 
-        Each labeller looks for one defect, so junk seldom has a majority against it. The first guess is therefore
-        that two objections make a document bad.
+        The first guess is that two objections make a document bad, and that each labeller names a kind of junk.
         """
-
-        def accuracy(documents: np.ndarray, right: int) -> np.ndarray:
-            return (documents @ (votes == right) + _PRIOR_RIGHT) / (documents @ (votes != ABSTAIN) + _PRIOR_VOTES)
-
-        is_good = np.maximum(0, 1 - (votes == BAD).sum(axis=1) / 2)
+        n_objections = (votes == BAD).sum(axis=1, keepdims=True)
+        memberships = np.hstack([n_objections < 2, (votes == BAD) * (n_objections >= 2) / np.maximum(n_objections, 1)])
+        expected = np.array([[_PRIOR_ON_GOOD]] + [[_PRIOR_ON_JUNK]] * votes.shape[1])
         for _ in range(_EM_STEPS):
-            good, bad = counts * is_good, counts * (1 - is_good)
-            model = cls((good.sum() + 1) / (counts.sum() + 2), accuracy(good, GOOD), accuracy(bad, BAD))
-            is_good = model.posterior(votes)
+            documents = memberships.T * counts
+            sizes = documents.sum(axis=1) + [1, *[1 / votes.shape[1]] * votes.shape[1]]
+            objected, voted = documents @ (votes == BAD), documents @ (votes != ABSTAIN)
+            model = cls(sizes / sizes.sum(), (objected + _PRIOR_VOTES * expected) / (voted + _PRIOR_VOTES))
+            memberships = model._memberships(votes)
         return model
 
 
@@ -118,7 +134,7 @@ def _votes(ballots: pa.ChunkedArray) -> np.ndarray:
 def fit_quality_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES, features: int = FEATURES) -> QualityModel:
     """Learn from the column ``text`` alone.
 
-    The votes of all documents are counted, which gives at most 3 ** 8 rows. The scorer is then fitted on at most
+    The votes of all documents are counted, which gives at most 3 ** 9 rows. The scorer is then fitted on at most
     ``max_examples`` distinct texts, chosen by their hash. Texts without words teach nothing.
     """
 
