@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import random
+import zlib
 from collections import Counter
 
 import pytest
@@ -10,9 +11,10 @@ import pytest
 from tests.support import plain_files
 from tests.support.comparing import assert_as_stated, assert_rows, stated_rows
 from tests.support.tables import LANDED, read_rows, upload, write_tables
+from tillhouse.operators.frames import no_rows
 from tillhouse.plans import files, streams
 from tillhouse.plans.inputs import Exports
-from tillhouse.sources import landing, large_files
+from tillhouse.sources import landing
 from tillhouse.sources.export_files import file_records, parse_files
 from tillhouse.sources.extracts import export_trailing_period
 from tillhouse.sources.tables import SCHEMAS
@@ -119,55 +121,44 @@ def test_loading_files_twice_gives_the_warehouse_of_their_records(spark, uploads
     assert_as_stated(spark.table("items_enriched"), uploads_dir, "items_enriched")
 
 
-def large_uploads():
-    """Good and bad files whose values hold the very characters that a large file is cut at."""
-    shuffler = random.Random(9)
-    fields = ["mill", '12" pipe', '"two\nlines"', '"""\n\n""\r\nx,\n"', '"' + "\n" * 9 + '"', '"\n,"', "côte"]
-    values = ["mill", '"}, {"', "}" * 9, "[\\", {"a": {"b": "}"}}, [{}, {}], "côte"]
-
-    def csv_body(prefix, last=""):
-        records = [f"{prefix}{number},2026-03-01,{shuffler.choice(fields)},{number}" for number in range(400)]
-        return "\N{BYTE ORDER MARK}" + "\n" * 9 + "\r\n".join([HEADER, *records, last]) + "\nend,2026-03-01" * 30
-
-    def json_body(prefix):
-        records = [SALE | {"id": f"{prefix}{number}", "store": shuffler.choice(values)} for number in range(300)]
-        # A key that only the last object has outranks its alias in all the others.
-        return json.dumps([record | {"staff": "no"} for record in records] + [SALE | {"staff_id": "e1"}], indent=1)
-
-    return [
-        upload("good [1].csv", csv_body("a")),
-        upload("bad quote.csv", csv_body("b", 'x,"never closed')),
-        upload("bad length.csv", csv_body("c", "1,2,3,4,5")),
-        upload("good.json", json_body("d")),
-        upload("bad end.json", json_body("e")[:-2]),
-        upload("bad start.json", json_body("f")[1:]),
-        upload("bad middle.json", json_body("g").replace('"g150"', '"g150')),
-        upload("small.csv", f"{HEADER}\ns1,2026-03-01"),
-    ]
-
-
-@pytest.mark.parametrize("streamed", [False, True])
-def test_large_files_read_in_pieces_give_the_same_records(spark, tmp_path, monkeypatch, configured, streamed):
-    uploads = large_uploads()
-    exports = Exports(spark, write_tables(tmp_path, uploaded_files=uploads, **plain_files.record_tables(uploads)))
-    folder, warehouse = tmp_path / "a b", TableSet(spark, tmp_path / "warehouse")
-    landing.land_uploads(exports.table("uploaded_files"), str(folder))
-
-    monkeypatch.setattr(landing, "LARGE_FILE_BYTES", 1000)
-    monkeypatch.setattr(large_files, "STRETCH_FRAGMENTS", 3)
-    # Spark refuses to read a larger file whole, so the test fails if one of the large files is.
-    configured({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.sources.binaryFile.maxLength": "5000"})
-    if streamed:
-        watch_landing(warehouse, str(folder), exports.zones).awaitTermination()
-    else:
-        file_loading.load_files(warehouse, [folder / "sales"], [], exports.zones)
-
-    read = warehouse.snapshot().read
-    assert_as_stated(views.sales_view(read), tmp_path, "sales_enriched")
-    origins = stated_rows(tmp_path, "current_sales", "sale_id", "export_id", "row_no")
-    assert_rows(read(star.FACT_SALES).select("sale_id", "export_id", "row_no"), origins)
-    refused = read(file_loading.REFUSED_FILES).select("file_id", "status")
-    assert_rows(refused, [(file["file_id"], "unreadable") for file in uploads if file["file_name"].startswith("bad")])
+def test_a_large_file_is_judged_like_a_small_one_and_kept_byte_for_byte(spark, tmp_path):
+    record = "u1," + "9" * 1000 + "\n"
+    # Both bad files lack a column, and also have a record that is too long.
+    bad = {name: f"id,total\n{record * count}1,2,3\n" for name, count in (("small.csv", 1), ("large.csv", 35_000))}
+    good = f"{HEADER},note\n" + "".join(f"s{n},2026-03-01,mill,1,{'x' * 1000}\n" for n in range(35_000))
+    for name, body in {**bad, "good.csv": good}.items():
+        (tmp_path / name).write_text(body)
+    warehouse = TableSet(spark, tmp_path / "warehouse")
+    file_loading.load_files(warehouse, [tmp_path / "*.csv"], [], no_rows(spark, SCHEMAS["store_zones"]))
+
+    refused = warehouse.snapshot().read(file_loading.REFUSED_FILES).selectExpr("file_name", "status", "crc32(body)")
+    assert_rows(refused, [(name, "unreadable", zlib.crc32(body.encode())) for name, body in bad.items()])
+    assert warehouse.snapshot().read(star.FACT_SALES).count() == 35_000
+
+
+def test_a_named_file_is_read_whatever_its_name(spark, tmp_path):
+    names = ["_march.csv", ".april.csv", "sales [1].csv", "{a,b}*.csv"]
+    for name in [*names, "sales 1.csv"]:
+        (tmp_path / name).write_text(name)
+    found = [landing.read_files(spark, [tmp_path / name for name in names]) for _ in range(2)]
+    assert_rows(found[0].selectExpr("file_name", "string(body)"), [(name, name) for name in names])
+    assert_rows(found[0], found[1].collect())
+
+
+def test_a_landed_file_has_the_kind_of_its_top_folder_or_its_endpoint(spark, tmp_path):
+    kinds = {"sales/2026-03-01": "sales", "line_items/sales": "line_items", "store=a/endpoint=sales/old": "sales"}
+    for folder in kinds:
+        (tmp_path / "sales" / folder).mkdir(parents=True)
+        (tmp_path / "sales" / folder / "a.csv").write_text(folder)
+    assert_rows(landing.read_landing(spark, str(tmp_path / "sales")).selectExpr("string(body)", "kind"), kinds.items())
+
+
+def test_an_upload_keeps_its_own_name_however_long_or_odd(spark, tmp_path):
+    names = ["März: 50% ~ a+b*.csv", "../up.json", "é" * 250 + ".JSON", "a._COPYING_", ""]
+    uploads = [upload(name, "x") for name in names]
+    landing.land_uploads(spark.createDataFrame(uploads, SCHEMAS["uploaded_files"]), str(tmp_path / "a b"))
+    found = landing.read_landing(spark, str(tmp_path / "a b")).select("file_id", "file_name", "kind")
+    assert_rows(found, [(file["file_id"], file["file_name"], "sales") for file in uploads])
 
 
 def test_streamed_files_give_the_same_warehouse(spark, uploads_dir):

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.frames import spread
 from tillhouse.plans.inputs import Exports
 from tillhouse.sources import landing
-from tillhouse.sources.export_files import ALIASES, file_records, is_refused
+from tillhouse.sources.export_files import ALIASES, file_records, is_refused, parse_files
 from tillhouse.sources.extracts import export_trailing_period
-from tillhouse.sources.large_files import parse_landed_files
 from tillhouse.sources.tables import LINE_ITEMS, SALES
 from tillhouse.storage.scratch import materialize, output_folder
 from tillhouse.storage.tables import TableSet
@@ -25,8 +24,8 @@ def validate_export_files(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _uploaded_records(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    files = landing.read_landing(spark, f"{Exports(spark, data_dir).land_uploads()}/{source}")
-    return file_records(parse_landed_files(files, materialize), source).withColumnRenamed("export_id", "file_id")
+    files = landing.read_files(spark, **{source: [f"{Exports(spark, data_dir).land_uploads()}/{source}"]})
+    return file_records(parse_files(files), source).withColumnRenamed("export_id", "file_id")
 
 
 def read_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def source_of(kind: Column) -> Column:
     return F.when(kind == SALES, SALES).otherwise(LINE_ITEMS)
 
 
-def is_json(name: Column) -> Column:
+def _is_json(name: Column) -> Column:
     """True if a file of this name is JSON. Any other is CSV."""
     return name.rlike(r"(?i)\.json\z")
 
@@ -78,7 +78,7 @@ def _header_name(header: Column) -> Column:
     return F.lower(strip(header))
 
 
-def is_known_header(header: Column) -> Column:
+def _is_known_header(header: Column) -> Column:
     """True if the header names a column of either kind of file."""
     known = {name for columns in ALIASES.values() for column, others in columns.items() for name in (column, *others)}
     return _header_name(header).isin(sorted(known))
@@ -87,7 +87,7 @@ def is_known_header(header: Column) -> Column:
 def _sheet(text: Column) -> Column:
     return (
         F.when(~is_filled(text), F.array(F.array()))
-        .when(F.col("file_format") == "json", json_sheet(text, is_known_header))
+        .when(F.col("file_format") == "json", json_sheet(text, _is_known_header))
         .otherwise(csv_sheet(text))
     )
 
@@ -124,7 +124,7 @@ def _judging_steps() -> dict[str, Column]:
     )
     return {
         "source": source_of(F.col("kind")),
-        "file_format": F.when(is_json(F.col("file_name")), "json").otherwise("csv"),
+        "file_format": F.when(_is_json(F.col("file_name")), "json").otherwise("csv"),
         "text": F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body),
         "sheet": once(_sheet(F.col("text"))),
         "headers": once(F.transform(F.get(sheet, 0), _header_name)),
@@ -143,10 +143,10 @@ def _record_values() -> list[Column]:
     return named({"row_no": F.col("index").cast("bigint") + 1, **values})
 
 
-def parse_files(files: DataFrame, *kept: str) -> DataFrame:
+def parse_files(files: DataFrame) -> DataFrame:
     """One row per record of every good file, and one row without ``row_no`` for every other file.
 
-    Each row has its file's :data:`FILE_COLUMNS` and ``kept`` columns, and the record's raw values under
+    Each row has its file's :data:`FILE_COLUMNS`, and the record's raw values under
     their standard names. ``status`` is ``ok``, ``empty``, ``missing_columns`` or ``unreadable``: JSON that
     is not one array of objects, or CSV with an open quote or a record longer than its header. The row of
     a refused file keeps the ``body``. No content can make this fail.
@@ -154,7 +154,7 @@ def parse_files(files: DataFrame, *kept: str) -> DataFrame:
     for name, column in _judging_steps().items():
         files = files.withColumn(name, column)
     records = F.when(F.col("status") == "ok", F.slice("sheet", 2, F.size("sheet")))
-    of_file = (*FILE_COLUMNS, *kept, "body")
+    of_file = (*FILE_COLUMNS, "body")
     rows = files.select(*of_file, "positions", F.posexplode_outer(records).alias("index", "cells"))
     return rows.select(*of_file, *_record_values())
 

@@ -38,20 +38,10 @@ def _csv_cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
 
 
-def ends_in_quotes(text: Column) -> Column:
-    """True if comma-separated text ends inside a quoted field."""
-    return text.contains('"') & ~text.rlike(_ALL_QUOTES_CLOSED)
-
-
-def first_csv_record(text: Column) -> Column:
-    """The first record of comma-separated text as it is written, or the empty text if there is none."""
-    return F.regexp_extract(text, _RECORD, 0)
-
-
 def csv_sheet(text: Column) -> Column:
     """The records of comma-separated text without its empty lines, or null if a quote is left open."""
     records = F.regexp_extract_all(text, F.lit(_RECORD), 0)
-    return F.when(~ends_in_quotes(text), F.transform(records, _csv_cells))
+    return F.when(~text.contains('"') | text.rlike(_ALL_QUOTES_CLOSED), F.transform(records, _csv_cells))
 
 
 def _json_objects(text: Column) -> Column:

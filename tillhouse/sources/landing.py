@@ -4,10 +4,14 @@ Uploads land as ``<landing>/<sales|line_items>/<file>``, and answers of the till
 service as ``<landing>/store=<store>/endpoint=<sales|line_items>/<file>`` beside a log of the
 requests. A file saved here is named ``<arrival in UTC>_<id>_<own name>``, so its place in the order
 of arrival survives copying. For any other file, the time of its last change counts as its arrival.
+
+Every file is read whole by one task, whatever its size. Spark stops with an error at a file above
+``spark.sql.sources.binaryFile.maxLength``, which is 2 GB at most.
 """
 
 import datetime as dt
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 
@@ -22,6 +26,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.sources.export_files import source_of
 from tillhouse.sources.tables import LINE_ITEMS, NEVER_TOO_OLD, SALES
 from tillhouse.storage.folders import Folder
+from tillhouse.storage.scratch import scratch_folder
 
 PULL_LOG = "_pulls/log"
 PULL_LOG_SCHEMA = """pull_id BIGINT, run_id BIGINT, store_name STRING, endpoint STRING, pulled_at TIMESTAMP_NTZ,
@@ -30,20 +35,28 @@ PULL_LOG_SCHEMA = """pull_id BIGINT, run_id BIGINT, store_name STRING, endpoint
 # A stream works off a backlog in micro-batches of at most this many files.
 BATCH_FILES = 100_000
 
-# A file of more bytes than this is never read whole.
-LARGE_FILE_BYTES = 32 * 1024**2
-
-# File systems limit the length of a name. Of a longer one the end is kept, which has the suffix.
-NAME_LENGTH = 160
+# File systems limit the length of a name. What a longer one has before its end is spelled by folders ``name=...``.
+_NAME_PART = 160
 
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _SAVED_NAME = r"\A(\d{4}-\d\d-\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)_(-?\d+)_(.*)\z"
 
 
 def _saved_name(arrival: str, file_id: str, own_name: Column) -> Column:
+    """A relative path from which :func:`_own_name` gets the name back. It is URL-encoded, with ``~`` for ``%``."""
     stamp = F.translate(F.col(arrival).cast("string"), " :", "T")
-    safe = F.right(F.regexp_replace(own_name, "[^A-Za-z0-9.]+", "-"), F.lit(NAME_LENGTH))
-    return F.concat_ws("_", stamp, F.col(file_id).cast("string"), safe)
+    safe = F.url_encode(own_name)
+    for character, escaped in (("%", "~"), ("*", "~2A"), ("._", ".~5F")):
+        safe = F.replace(safe, F.lit(character), F.lit(escaped))
+    folders = F.regexp_replace(F.left(safe, F.length(safe) - _NAME_PART), f".{{1,{_NAME_PART}}}", "name=$0/")
+    end = F.right(safe, F.lit(_NAME_PART))
+    return F.concat_ws("", folders, F.concat_ws("_", stamp, F.col(file_id).cast("string"), end))
+
+
+def _own_name(path: Column, end: Column) -> Column:
+    folders = F.regexp_extract(path, r"((?:/name=[^/]*)*)/[^/]*\z", 1)
+    safe = F.concat(F.replace(folders, F.lit("/name=")), end)
+    return F.coalesce(F.try_url_decode(F.translate(safe, "~", "%")), safe)
 
 
 def save_files(files: DataFrame, folder: Folder) -> None:
@@ -99,38 +112,57 @@ def read_pull_log(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _as_export_files(found: DataFrame, kind: Column) -> DataFrame:
-    """Found files in the shape of ``uploaded_files``. A file that ``is_large`` has its location but no body."""
+    """Found files in the shape of ``uploaded_files``."""
     name = F.substring_index("path", "/", -1)
 
     def from_name(groups: str) -> Column:
         return F.when(name.rlike(_SAVED_NAME), F.regexp_replace(name, _SAVED_NAME, groups))
 
     changed_at = in_utc(F.col("modificationTime"))
-    # Spark applies a filter on metadata alone when it lists the files, before it opens any.
-    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
-    files = found.select(
+    return found.select(
         F.coalesce(from_name("$5").try_cast("bigint"), F.xxhash64("path", "modificationTime")).alias("file_id"),
-        F.coalesce(from_name("$6"), name).alias("file_name"),
+        F.coalesce(_own_name(F.col("path"), from_name("$6")), name).alias("file_name"),
         kind.alias("kind"),
         F.coalesce(from_name("$1 $2:$3:$4").try_cast("timestamp_ntz"), changed_at).alias("landed_at"),
         F.col("content").alias("body"),
-        F.col("_metadata.file_path").alias("uri"),
-        "path",
-        is_large.alias("is_large"),
     )
-    return union_all([files.where("NOT is_large"), files.where("is_large").drop("body")])
 
 
-def _find(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load([str(path) for path in paths])
+def _literal(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _kind_by_folder() -> Column:
-    return source_of(F.regexp_extract("path", r"/(?:endpoint=)?([^/]*)/[^/]*\z", 1))
+def _scan(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(patterns))
+
+
+def _find(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files at or under the paths. A path is a pattern only if nothing has that very name."""
+    patterns, hidden = [], []
+    for path in map(str, paths):
+        entry = Folder(spark, path)
+        if posixpath.basename(entry.uri).startswith(("_", ".")) and entry.is_file():
+            # Spark passes over such a name even when it is asked for, so a copy is read in its place.
+            copy = entry.copy_to(f"{scratch_folder(spark)}/copy")
+            origin = {"path": F.lit(entry.uri), "modificationTime": F.timestamp_millis(F.lit(entry.changed_at()))}
+            hidden.append(_scan(spark, [_literal(copy)]).withColumns(origin))
+        else:
+            patterns.append(_literal(entry.uri) if entry.exists() else path)
+    return union_all([_scan(spark, patterns), *hidden])
+
+
+def _kind_by_folder(root: str) -> Column:
+    """A file's ``endpoint=``, or else the first folder under the root, however deep the file lies."""
+    below = F.substr("path", F.lit(len(root) + 1))
+    endpoint = F.nullif(F.regexp_extract(below, "/endpoint=([^/]*)/", 1), F.lit(""))
+    return source_of(F.coalesce(endpoint, F.regexp_extract(below, r"\A/([^/]*)/", 1)))
 
 
 def read_files(spark: SparkSession, sales: Sequence[str] = (), line_items: Sequence[str] = ()) -> DataFrame:
-    """Export files, one per row, from two lists of files, folders or patterns. Either may be empty."""
+    """Export files, one per row, from two lists of files, folders or patterns. Either may be empty.
+
+    A file that is named is always read. Within a folder, names that start with ``_`` or ``.`` are drafts and are not.
+    """
     given = {SALES: sales, LINE_ITEMS: line_items}
     return union_all(_as_export_files(_find(spark, paths), F.lit(kind)) for kind, paths in given.items())
 
@@ -140,14 +172,15 @@ def read_landing(spark: SparkSession, landing: str, since: dt.date | None = None
 
     Saved files whose name shows an arrival before the day ``since`` are not even opened.
     """
-    found = _find(spark, [landing])
+    root = Folder(spark, landing).uri
+    found = _scan(spark, [_literal(root)])
     if since:
         found = found.where(F.col("_metadata.file_name") >= since.isoformat())
-    return _as_export_files(found, _kind_by_folder())
+    return _as_export_files(found, _kind_by_folder(root))
 
 
 def stream_landing(spark: SparkSession, landing: str, batch_files: int = BATCH_FILES) -> DataFrame:
     """The present and future export files of a landing folder as a stream."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     found = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=batch_files, **NEVER_TOO_OLD).load(landing)
-    return _as_export_files(found, _kind_by_folder())
+    return _as_export_files(found, _kind_by_folder(Folder(spark, landing).uri))

@@ -7,10 +7,11 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, which need not exist yet."""
+    """A folder, or now and then a single file, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
         given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
@@ -19,6 +20,24 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(self._path, name) if name else self._path
 
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        """Whether a file is at this path."""
+        return self._fs.isFile(self._path)
+
+    def changed_at(self) -> int:
+        """The time of its last change, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
+    def copy_to(self, path: str) -> str:
+        """Copy it to a new path on any file system, and return that path."""
+        target, settings = self._new_path(path), self._fs.getConf()
+        self._hadoop.FileUtil.copy(self._fs, self._path, target.getFileSystem(settings), target, False, False, settings)
+        return path
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries of the folder or a subfolder; none if it does not exist."""
         path = self._child(subfolder)
