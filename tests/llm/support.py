@@ -12,7 +12,10 @@ from pyspark.sql.types import StructType
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
 _SYLLABLES = "ba ko mi ra tu sen lor vé dan qui mo pel zü ar ne ti".split()
-_SMALL_WORDS = {"en": "the the the of of and to a in is that it".split(), "de": "der der die die und den von zu".split()}
+_SMALL_WORDS = {
+    "en": "the the the of of and to a in is that it".split(),
+    "de": "der der die die und den von zu".split(),
+}
 
 
 def words(count: int, seed: object) -> list[str]:

@@ -22,7 +22,8 @@ def brute_force(rows, window):
 
 
 def results(found):
-    return as_tuples((row.doc_id, row.n_bytes, list(map(tuple, row.removed)), row.kept_bytes) for row in found.collect())
+    rows = found.collect()
+    return as_tuples((row.doc_id, row.n_bytes, list(map(tuple, row.removed)), row.kept_bytes) for row in rows)
 
 
 def test_removal_is_that_of_a_brute_force_count(spark):
@@ -50,7 +51,8 @@ def test_crowded_anchors_are_cut_again_and_lose_nothing(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "_cut", lambda *given: grams.append(given[-1]) or cut(*given))
     stock = [prose(8, "short stock phrase")[:38], prose(14, "long stock phrase")]
     rows = [(seed, f"{prose(9, seed)} {stock[seed % 2]} {prose(9, -seed)}") for seed in range(1, 120)]
-    rows += [(seed, rows[0][1]) for seed in range(200, 260)] + [(seed, "na " * (seed - 290)) for seed in range(300, 330)]
+    rows += [(seed, rows[0][1]) for seed in range(200, 260)]
+    rows += [(seed, "na " * (seed - 290)) for seed in range(300, 330)]
     found = remove_repeated_strings(documents(spark, rows), window=50, shard_bytes=1200)
     assert results(found) == as_tuples(brute_force(rows, 50))
     assert len(grams) > 2

@@ -6,7 +6,6 @@ Words are compared as they are spelled, not by hash. The documents are scanned o
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable
 
 import numpy as np
