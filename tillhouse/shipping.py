@@ -1,6 +1,7 @@
 """Making the library importable on executors, for the few jobs whose tasks run Python."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
@@ -14,6 +15,15 @@ from tillhouse.storage.scratch import scratch_folder
 PACKAGE = Path(__file__).parent
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_SHIPPING = threading.Lock()
+
+
+def _packed_modules() -> bytes:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", strict_timestamps=False) as archive:
+        for module in sorted(PACKAGE.rglob("*.py")):
+            archive.write(module, module.relative_to(PACKAGE.parent))
+    return packed.getvalue()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -21,13 +31,9 @@ def ship_library(spark: SparkSession) -> None:
 
     A package that was itself imported from an archive came with ``--py-files`` and is there already.
     """
-    if spark.sparkContext in _supplied or not PACKAGE.is_dir():
-        return
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w", strict_timestamps=False) as archive:
-        for module in sorted(PACKAGE.rglob("*.py")):
-            archive.write(module, module.relative_to(PACKAGE.parent))
-    folder, name = Folder(spark, scratch_folder(spark)), f"{PACKAGE.name}-modules.zip"
-    folder.publish(name, packed.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
-    _supplied.add(spark.sparkContext)
+    with _SHIPPING:
+        if spark.sparkContext not in _supplied and PACKAGE.is_dir():
+            folder, name = Folder(spark, scratch_folder(spark)), f"{PACKAGE.name}-modules.zip"
+            folder.publish(name, _packed_modules())
+            spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
+            _supplied.add(spark.sparkContext)
