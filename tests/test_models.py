@@ -12,7 +12,7 @@ import pytest
 from tests.support import odd_data
 from tests.support.comparing import assert_rows, grouped, stated_rows
 from tests.support.tables import line, read_rows, sale, write_tables
-from tillhouse.models import evaluation, forecast, void_risk
+from tillhouse.models import evaluation, forecast, incidents, void_risk
 from tillhouse.plans import learning
 from tillhouse.plans.inputs import Exports
 from tillhouse.storage.tables import TableSet
@@ -53,7 +53,7 @@ def test_void_risk_ranks_recent_voids_and_its_stored_model_scores_alike(spark, l
     tables = TableSet(spark, tmp_path)
     assert tables.snapshot().read(evaluation.MODELS).first().auc == pytest.approx(auc([row[1:] for row in scored]))
     sales = void_risk.with_features(Exports(spark, large_dir).local_sales)
-    again = evaluation.with_score(evaluation.load_model(tables, void_risk.MODEL_NAME), sales, "void_risk")
+    again = void_risk.with_void_risk(sales, tables.snapshot().read(void_risk.EFFECTS))
     assert set(scored) <= set(again.select("sale_id", "voided", "void_risk").collect())
 
 
@@ -79,6 +79,7 @@ def test_incident_scores_rank_confirmed_days_first(spark, large_dir, tmp_path):
     achieved = auc([(verdicts[row[:2]], row.score) for row in scored if row[:2] in verdicts])
     assert achieved >= 0.8
     assert TableSet(spark, tmp_path).snapshot().read(evaluation.MODELS).first().auc == pytest.approx(achieved)
+    assert evaluation.load_model(TableSet(spark, tmp_path), incidents.MODEL_NAME).stages[-1].numFeatures == 3
 
 
 def test_incident_scores_ignore_recent_reviews(spark, odd_dir, tmp_path):

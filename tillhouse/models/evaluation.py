@@ -4,19 +4,17 @@ import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import or_zero
+from tillhouse.operators.ordering import with_running_totals
 from tillhouse.session import run_together
 from tillhouse.storage.tables import Table, TableSet
 
 # Classifiers are judged on this many days up to the last sale, and learn only from the days before.
 RECENT_DAYS = 28
 
-# Scores have this many decimal places, which bounds the number of distinct ones.
-SCORE_PLACES = 5
-
 # The latest model of each name. ``auc`` is the chance that a true case outscores a false one, ties counting half.
 MODELS = Table(
     "models",
@@ -39,26 +37,22 @@ def split_recent(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def with_score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """Add the model's probability that a row is a true case."""
-    score = F.round(vector_to_array("probability")[1], SCORE_PLACES)
-    return model.transform(rows).select(*rows.columns, score.alias(name))
+    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
 def quality(scored: DataFrame, score_column: str, label_column: str) -> DataFrame:
     """One row with the measures of :data:`MODELS`, over the rows that have a label."""
     score, label, hits, others = map(F.col, (score_column, label_column, "hits", "others"))
     cases = F.sum(hits + others)
-    return (
-        scored.where(label.isNotNull())
-        .groupBy(score)
-        .agg(F.count_if(label).alias("hits"), F.count_if(~label).alias("others"))
-        .withColumn("outscored", F.sum(others).over(Window.orderBy(score)) - others / 2)
-        .agg(
-            or_zero(cases).alias("cases"),
-            or_zero(F.sum(hits)).alias("true_cases"),
-            (F.sum(score * (hits + others)) / cases).alias("mean_score"),
-            F.try_divide(F.sum(hits * F.col("outscored")), F.sum(hits).cast("double") * F.sum(others)).alias("auc"),
-            (F.sum(hits * (1 - score) ** 2 + others * score**2) / cases).alias("brier"),
-        )
+    counts = F.count_if(label).alias("hits"), F.count_if(~label).alias("others")
+    ranked = with_running_totals(scored.where(label.isNotNull()).groupBy(score).agg(*counts), [score], others=others)
+    outscored = F.col("running_others") - others / 2
+    return ranked.agg(
+        or_zero(cases).alias("cases"),
+        or_zero(F.sum(hits)).alias("true_cases"),
+        (F.sum(score * (hits + others)) / cases).alias("mean_score"),
+        F.try_divide(F.sum(hits * outscored), F.sum(hits).cast("double") * F.sum(others)).alias("auc"),
+        (F.sum(hits * (1 - score) ** 2 + others * score**2) / cases).alias("brier"),
     )
 
 

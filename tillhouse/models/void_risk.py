@@ -1,57 +1,78 @@
-"""The chance that a ticket is voided, from what is known when it is rung up."""
+"""The chance that a ticket is voided, from what is known when it is rung up.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+The odds of a void are a product of one effect per factor. An effect is the smoothed ratio of the voids that a value has
+had to those that the factors before it would give, so a cashier is judged against their store, hours and discounts.
+The model is a table with one row per value, and scoring is a join. It grows with the chain, and no two cashiers ever
+share an effect.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import measures
-from tillhouse.models.evaluation import quality, split_recent, store_model, with_score
+from tillhouse.models.evaluation import MODELS, quality, split_recent
 from tillhouse.operators.frames import union_all
-from tillhouse.storage.scratch import materialize
-from tillhouse.storage.tables import TableSet
+from tillhouse.operators.joins import lookup
+from tillhouse.storage.scratch import Stage, materialize
+from tillhouse.storage.tables import Table, TableSet
 
 MODEL_NAME = "void_risk"
 
-FACTORS = ["location_name", "staff_id", "order_type", "hour", "discount_band"]
+EFFECTS = Table("void_risk_effects", "factor STRING, value STRING, effect DOUBLE", key=("factor", "value"))
+
+# The factors in the order in which they are fitted. The first is the same for all tickets.
+FACTORS = ("chain", "order_type", "discount_band", "hour", "location_name", "staff_id")
 
 # Every effect is drawn toward none as strongly as this many voids would draw it, so a new cashier starts as average.
 PRIOR_STRENGTH = 8
 
-# Factor values are hashed into this many slots each, up to a limit that bounds the size of the model.
-SLOTS_PER_VALUE = 64
-MAX_SLOTS = 2**22
-
-# One ticket's worth of both outcomes as a prior, which lets a history without voids or without tickets be fitted too.
-_PRIOR_TICKET = "VALUES (0D, 0.95D), (1D, 0.05D) AS prior(label, tickets)"
+# The odds of a void without any history.
+_PRIOR_ODDS = 0.05
 
 
 def with_features(sales: DataFrame) -> DataFrame:
-    """Add ``discount_band``, the discount rate to the nearest tenth."""
-    return sales.withColumn("discount_band", F.rint(F.col("discount_rate") * 10).cast("int"))
+    """Add ``discount_band``, the discount rate to the nearest tenth, and make all :data:`FACTORS` text."""
+    sales = sales.withColumns({"chain": F.lit("all"), "discount_band": F.rint(F.col("discount_rate") * 10).cast("int")})
+    return sales.withColumns({factor: F.col(factor).cast("string") for factor in FACTORS})
+
+
+def _risk() -> Column:
+    return F.col("odds") / (1 + F.col("odds"))
+
+
+def _with_effect(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
+    own = effects.where(F.col("factor") == factor).select(F.col("value").alias(factor), "effect")
+    odds = F.col("odds") * F.coalesce("effect", F.lit(1.0))
+    return lookup(rows, own, factor, how="left").withColumn("odds", odds).drop("effect")
+
 
+def train(sales: DataFrame, stage: Stage) -> DataFrame:
+    """The rows of :data:`EFFECTS`. Alike tickets become one row first, so the passes do not grow with the trade."""
+    alike = stage(sales.groupBy(*FACTORS).agg(measures.tickets(), measures.voids(), F.lit(_PRIOR_ODDS).alias("odds")))
+    effect = (F.sum("voids") + PRIOR_STRENGTH) / (F.sum(F.col("tickets") * _risk()) + PRIOR_STRENGTH)
+    effects = []
+    for factor in FACTORS:
+        values = alike.groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("value"))
+        effects.append(stage(values.agg(effect.alias("effect"))))
+        alike = _with_effect(alike, effects[-1], factor)
+    return union_all(effects)
 
-def train(sales: DataFrame) -> PipelineModel:
-    """A logistic regression of ``voided`` on :data:`FACTORS`.
 
-    Alike tickets become one weighted row, so the optimiser's passes do not grow with the volume of trade.
-    """
-    alike = sales.groupBy(*FACTORS, F.col("voided").cast("double").alias("label")).agg(measures.tickets())
-    examples = materialize(union_all([alike, sales.sparkSession.sql(_PRIOR_TICKET)]))
-    tickets, *values = examples.agg(F.sum("tickets"), *(F.approx_count_distinct(name, 0.2) for name in FACTORS)).first()
-    slots = min((sum(values) + 1) * SLOTS_PER_VALUE, MAX_SLOTS)
-    stages = [
-        FeatureHasher(inputCols=FACTORS, categoricalCols=FACTORS, outputCol="features", numFeatures=slots),
-        LogisticRegression(weightCol="tickets", regParam=PRIOR_STRENGTH / tickets, standardization=False, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+def with_void_risk(sales: DataFrame, effects: DataFrame) -> DataFrame:
+    """Add ``void_risk`` to sales that have the :data:`FACTORS`. A value that was never seen has no effect."""
+    sales = sales.withColumn("odds", F.lit(_PRIOR_ODDS))
+    for factor in FACTORS:
+        sales = _with_effect(sales, effects, factor)
+    return sales.withColumn("void_risk", _risk()).drop("odds")
 
 
 def score_recent_sales(sales: DataFrame, tables: TableSet) -> DataFrame:
     """Train on earlier sales, give the recent ones a ``void_risk``, and store the model with its quality on them."""
-    earlier, recent = split_recent(materialize(with_features(sales).select("sale_id", "date", "voided", *FACTORS)))
-    model = train(earlier)
-    scored = with_score(model, recent, "void_risk")
-    store_model(tables, MODEL_NAME, model, quality(scored, "void_risk", "voided"))
-    return scored.select("sale_id", "voided", "void_risk")
+    with tables.transaction() as transaction:
+        described = transaction.stage(with_features(sales).select("sale_id", "date", "voided", *FACTORS))
+        earlier, recent = split_recent(described)
+        effects = transaction.overwrite(EFFECTS, train(earlier, transaction.stage))
+        scored = materialize(with_void_risk(recent, effects).select("sale_id", "voided", "void_risk"))
+        entry = {"name": F.lit(MODEL_NAME), "path": F.lit(EFFECTS.name)}
+        transaction.put(MODELS, quality(scored, "void_risk", "voided").withColumns(entry))
+    return scored
