@@ -2,6 +2,7 @@
 
 import datetime as dt
 import hashlib
+import math
 import random
 from decimal import ROUND_HALF_UP, Decimal
 from zoneinfo import ZoneInfo
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tillhouse.functions import keys, money, text, times, values
+from tillhouse.functions import chance, keys, money, text, times, values
 
 in_batches = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
@@ -126,6 +127,7 @@ def test_local_calendar_around_both_clock_changes(spark, zone):
 
 def test_only_real_zones_are_known(spark):
     assert_maps(spark, times.is_zone, {"Europe/Paris": True, "UTC": True, "Moon/Base": False, "": False, "7": False})
+    assert_maps(spark, times.is_zone, dict.fromkeys(["PST", "IST", "Z", "GMT+5", "UTC+3"], False))
 
 
 def test_keys_are_shortened_hashes(spark):
@@ -166,3 +168,12 @@ def test_sums_of_nothing_and_of_huge_amounts(spark):
 def test_discount_rate_stays_within_zero_and_one(spark):
     expected = {(10.0, 100.0): 0.1, (5.0, 0.0): 0.0, (-5.0, 10.0): 0.0, (20.0, 10.0): 1.0, (-5.0, -10.0): 0.5}
     assert_maps(spark, lambda pair: money.discount_rate(pair.off, pair.of), expected, "STRUCT<off DOUBLE, of DOUBLE>")
+
+
+def test_the_binomial_tail_is_the_sum_of_its_terms(spark):
+    def tail(hits):
+        return chance.binomial_tail(hits, F.lit(900).cast("long"), F.lit(0.02))
+
+    counts = [19, 20, 21, 45, 120]
+    exact = [sum(math.comb(900, n) * 49 ** (900 - n) for n in range(hits, 901)) / 50**900 for hits in counts]
+    assert applied(spark, tail, counts, "BIGINT") == pytest.approx(exact, rel=1e-9, abs=0)

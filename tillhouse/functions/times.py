@@ -4,7 +4,9 @@ All timestamps are ``TIMESTAMP_NTZ``, holding either UTC or a store's wall clock
 depends on the session's time zone.
 """
 
-from pyspark.sql import Column
+from functools import cache
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import padded
@@ -62,10 +64,17 @@ def export_start(end: Column) -> Column:
     return end - F.expr(f"INTERVAL {EXPORT_DAYS} DAYS")
 
 
+@cache
+def _zone_names() -> str:
+    java = SparkSession.active().sparkContext._jvm.java
+    listed = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()
+    # Java lists a few zones of its own, and leaves out three of the IANA's that Spark knows all the same.
+    return " ".join([*(name for name in listed if not name.startswith("SystemV/")), "EST", "HST", "MST"])
+
+
 def is_zone(name: Column) -> Column:
-    """True if Spark knows a time zone of this name."""
-    noon_there = F.concat(F.lit("2000-01-01 12:00:00 "), name).try_cast("timestamp_ltz")
-    return name.rlike(r"\A[A-Za-z]\S*\z") & noon_there.isNotNull()
+    """True for the name of a zone in the IANA database. Abbreviations such as ``PST`` and offsets are none."""
+    return F.array_contains(F.split(F.lit(_zone_names()), " "), name)
 
 
 def wall_clock(instant: Column, zone: Column) -> Column:

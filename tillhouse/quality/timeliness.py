@@ -18,8 +18,12 @@ def _arrived_within(days: int) -> Column:
 
 
 def arrival_delays(records: DataFrame) -> DataFrame:
-    """Per store and class of ``delay``, the tickets and net sales whose first record took that long to arrive."""
-    delay = F.coalesce(*(F.when(_arrived_within(days), name) for name, days in DELAYS.items()), F.lit("later"))
+    """Per store and class of ``delay``, the tickets and net sales whose first record took that long to arrive.
+
+    A ticket from a till whose clock was reset is not late. It has the class ``clock_reset``.
+    """
+    in_time = (F.when(_arrived_within(days), name) for name, days in DELAYS.items())
+    delay = F.coalesce(*in_time, _time_fault(), F.lit("later"))
     first_records = first_per_key(records, ["sale_id"], [F.asc(name) for name in ARRIVAL])
     return mix(first_records.withColumn("delay", delay), "delay", "location_name")
 

@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import keys, measures
-from tillhouse.operators.frames import named
+from tillhouse.functions.chance import binomial_tail
+from tillhouse.operators.frames import named, once, with_totals
 from tillhouse.operators.joins import lookup
 from tillhouse.reports.activity import in_stores
-from tillhouse.reports.exceptions import METRICS, OUTLIER_DEVIATIONS
+from tillhouse.reports.exceptions import METRICS
 from tillhouse.storage.scratch import materialize
 
+# The chance that a chain of blameless cashiers has anybody among its outliers.
+FALSE_ALARM_RISK = 0.05
+
 _CASHIER = ("location_name", "staff_key")
 
 
@@ -38,27 +42,28 @@ def scorecard(sales: DataFrame) -> DataFrame:
     return _beside_store(sales).select(*_CASHIER, "tickets", "net_sales", *named(rates))
 
 
-def outliers(sales: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
+def outliers(sales: DataFrame, false_alarm_risk: float = FALSE_ALARM_RISK) -> DataFrame:
     """The cashiers whose void or refund rate is above that of their colleagues by more than chance explains.
 
-    ``z_score`` is the difference of the two rates in standard errors, as in the test for two proportions.
+    ``p_value`` is the exact chance of so many flagged tickets or more at the store's own rate. The risk of accusing
+    anybody by chance is shared among all cashiers and both metrics. A single flagged ticket is never enough.
     """
-    tickets, store_tickets = F.col("tickets"), F.col("store_tickets")
-    others = store_tickets - tickets
+    tickets, store_tickets, flagged = F.col("tickets"), F.col("store_tickets"), F.col("flagged")
 
-    def comparison(metric: str) -> Column:
-        flagged, store_flagged = F.col(f"{metric}s"), F.col(f"store_{metric}s")
-        rate, others_rate = flagged / tickets, F.try_divide(store_flagged - flagged, others)
-        pooled = store_flagged / store_tickets
-        standard_error = F.sqrt(F.try_divide(pooled * (1 - pooled) * store_tickets / tickets, others))
-        return F.struct(
-            F.lit(metric).alias("metric"),
-            tickets,
-            flagged.alias("flagged"),
-            rate.alias("rate"),
-            others_rate.alias("others_rate"),
-            F.try_divide(rate - others_rate, standard_error).alias("z_score"),
-        )
+    def counts(metric: str) -> Column:
+        own, store = F.col(f"{metric}s").alias("flagged"), F.col(f"store_{metric}s").alias("store_flagged")
+        return F.struct(F.lit(metric).alias("metric"), own, store)
 
-    compared = _beside_store(sales).select(*_CASHIER, F.inline(F.array(*map(comparison, METRICS))))
-    return compared.where(F.col("z_score") > deviations)
+    rates = {
+        "rate": flagged / tickets,
+        "others_rate": F.try_divide(F.col("store_flagged") - flagged, store_tickets - tickets),
+    }
+    return (
+        with_totals(_beside_store(sales), tests=len(METRICS) * F.count("*"))
+        .select("*", F.inline(F.array(*map(counts, METRICS))))
+        .withColumns(rates)
+        .where((flagged > 1) & (F.col("rate") > F.col("others_rate")))
+        .withColumn("p_value", once(binomial_tail(flagged, tickets, F.col("store_flagged") / store_tickets)))
+        .where(F.col("p_value") * F.col("tests") < false_alarm_risk)
+        .select(*_CASHIER, "metric", "tickets", "flagged", *rates, "p_value")
+    )
