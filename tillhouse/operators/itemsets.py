@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.pairs import frequent_items
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, staging
 
 
 def _merged(projections: DataFrame) -> DataFrame:
-    """The projections that can still yield a new set, stored, with equal ones as one row."""
+    """The projections that can still yield a new set, with equal ones as one row."""
     promising = projections.where(F.size("rest") > 1)
-    return materialize(promising.groupBy("prefix", "rest").agg(F.sum("groups").alias("groups")))
+    return promising.groupBy("prefix", "rest").agg(F.sum("groups").alias("groups"))
 
 
 def _advanced(projections: DataFrame) -> DataFrame:
@@ -59,8 +59,10 @@ def frequent_sets(members: DataFrame, minimum: int) -> DataFrame:
         .withColumns({"prefix": F.slice("rest", 1, 0), "groups": F.lit(1)})
     )
     found = []
-    while not found or not projections.isEmpty():
-        advanced = _advanced(projections)
-        found.append(_frequent_extensions(advanced, minimum))
-        projections = _merged(_narrowed(advanced, found[-1]))
+    with staging(members.sparkSession) as stage:
+        projections = stage(projections)
+        while not found or not projections.isEmpty():
+            advanced = _advanced(projections)
+            found.append(_frequent_extensions(advanced, minimum))
+            projections = stage(_merged(_narrowed(advanced, found[-1])))
     return union_all(found).select(F.concat("prefix", F.array("item")).alias("items"), "groups")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import folder_name
 from tillhouse.functions.times import export_start
 from tillhouse.functions.values import or_zero
-from tillhouse.operators.frames import with_totals
 from tillhouse.operators.joins import lookup
 from tillhouse.session import run_together
 from tillhouse.sources.export_files import ALIASES
@@ -49,9 +48,10 @@ def export_trailing_period(
     """
     if Folder(sales.sparkSession, folder).names():
         raise FileExistsError(f"{folder} is not empty")
-    ended = with_totals(sales, end=F.max("ts_utc")).withColumn("store", folder_name(F.col("location_name")))
-    sale_columns = ["ts_utc" if name == "ts" else name for name in ALIASES[SALES]]
-    recent = materialize(ended.where(F.col("ts_utc") >= export_start(F.col("end"))).select("store", *sale_columns))
+    current = materialize(sales.select(*("ts_utc" if name == "ts" else name for name in ALIASES[SALES])))
+    end = F.lit(current.agg(F.max("ts_utc").cast("string")).first()[0]).cast("timestamp_ntz")
+    store = folder_name(F.col("location_name"))
+    recent = current.where(F.col("ts_utc") >= export_start(end)).withColumn("store", store)
     recent_lines = materialize(lookup(lines.select(*ALIASES[LINE_ITEMS]), recent.select("sale_id", "store"), "sale_id"))
     run_together(
         sales.sparkSession,
