@@ -1,22 +1,27 @@
 """Loads that stop half way, are repeated, or would publish broken keys."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from tests.support.comparing import assert_as_stated, assert_rows, stated_rows
+from tests.support.running import in_own_database
 from tests.support.tables import line, sale, write_tables
+from tillhouse.plans import dashboard
 from tillhouse.plans import warehouse as jobs
+from tillhouse.plans.inputs import Exports
+from tillhouse.reports.dashboard import PANELS
 from tillhouse.sources.tables import SALES
 from tillhouse.storage.tables import TableSet, Transaction
-from tillhouse.warehouse import batches, loading, star, views
+from tillhouse.warehouse import batches, loading, star, upkeep, views
 
 
 def test_monthly_load_goes_on_after_a_stop_and_ends_as_a_full_build(spark, odd_dir, tmp_path, monkeypatch):
     commit = Transaction.commit
 
     def stop_at_second_month(transaction):
-        if len(transaction.finished_batches) == 2:
+        if len(transaction.loaded) == 2:
             raise InterruptedError
         commit(transaction)
 
@@ -31,7 +36,7 @@ def test_monthly_load_goes_on_after_a_stop_and_ends_as_a_full_build(spark, odd_d
         log = jobs.incremental_warehouse_load(spark, odd_dir, tmp_path)
         assert_as_stated(log, odd_dir, "incremental_warehouse_load")
     finished = TableSet(spark, tmp_path).snapshot()
-    assert finished.version == len(finished.finished_batches) == 3
+    assert finished.version == len(finished.loaded) == 3
     for table in star.TABLES:
         assert_as_stated(finished.read(table).select(star.published_columns(table)), odd_dir, table.name)
     rejected = [row for row in stated_rows(odd_dir, "quarantine_rejected_rows") if row.source == SALES]
@@ -39,6 +44,57 @@ def test_monthly_load_goes_on_after_a_stop_and_ends_as_a_full_build(spark, odd_d
     assert_rows(quarantine.select("row_no", "reason"), [(row.row_no, row.reason) for row in rejected])
 
 
+def test_a_late_row_of_a_loaded_month_arrives(spark, tmp_path):
+    def load(**arrivals):
+        sales = [sale(name, landed_at=dt.datetime(2026, *day)) for name, day in arrivals.items()]
+        data = write_tables(tmp_path / "data", sale_exports=sales)
+        return jobs.incremental_warehouse_load(spark, data, tmp_path / "warehouse").where("table_name = 'fact_sales'")
+
+    load(s1=(3, 2))
+    log = load(s2=(3, 20), s3=(4, 2), s1=(4, 3)).selectExpr("month(batch_month)", "inserted", "replaced", "rows_after")
+    assert_rows(log, [(3, 2, 0, 2), (4, 1, 1, 3)])
+    assert_rows(spark.newSession().sql("SELECT sale_id FROM sales_enriched"), [("S1",), ("S2",), ("S3",)])
+
+
+def test_the_dashboard_loads_only_the_days_that_have_changed(spark, tmp_path):
+    def tickets_after(*sales):
+        data = write_tables(tmp_path / "data", sale_exports=sales)
+        panels = dashboard.manager_dashboard(spark, data, tmp_path / "warehouse")
+        return panels.where("panel = 'tender_mix'").first().value, TableSet(spark, tmp_path / "warehouse").snapshot()
+
+    (_, first), (tickets, second) = tickets_after(sale("s1")), tickets_after()
+    assert (tickets, [name for name in second.parts if second.parts[name] != first.parts[name]]) == (1, [PANELS.name])
+    assert tickets_after(sale("s2"))[0] == 2
+
+
+def test_rezoning_rewrites_no_fact_and_ends_as_a_build_under_the_new_zones(spark, odd_dir, tmp_path):
+    assert not jobs.rezone_warehouse(spark, odd_dir, tmp_path).isEmpty()
+    warehouse, exports = TableSet(spark, tmp_path), Exports(spark, odd_dir)
+    rezoned = warehouse.snapshot()
+    assert all(part.split("/")[1].startswith(f"{1:012d}") for fact in star.FACTS for part in rezoned.parts[fact.name])
+    for table in (star.DIM_LOCATION, star.DIM_CALENDAR):
+        assert_as_stated(rezoned.read(table).select(star.published_columns(table)), odd_dir, table.name)
+    assert_as_stated(spark.newSession().table(views.ITEMS_VIEW), odd_dir, "items_enriched")
+
+    # No sale loses its date if the exports are gone.
+    upkeep.rezone(warehouse, exports.raw_sales.limit(0), exports.zones)
+    assert upkeep.moved_sales(rezoned, warehouse.snapshot()).isEmpty()
+
+
+def test_plain_sql_defines_the_views_in_an_empty_catalog(spark, tmp_path):
+    for total in ("10", "12"):
+        data = write_tables(tmp_path / "data", sale_exports=[sale("s1", total=total), sale(f"s{total}")])
+        exports, warehouse = Exports(spark, data), TableSet(spark, tmp_path / "o'dell's shop")
+        loading.load_records(warehouse, exports.raw_sales, exports.raw_lines, exports.zones)
+    statements = views.view_statements(warehouse.snapshot())
+    for name in re.findall(r"IF NOT EXISTS (\S+)", " ".join(statements)):
+        spark.sql(f"DROP TABLE {name}")
+    reader = in_own_database(spark)
+    for statement in statements:
+        reader.sql(statement)
+    assert_rows(reader.sql("SELECT count(*), sum(total), min(hour) FROM sales_enriched"), [(3, 32, 10)])
+
+
 def test_a_repeated_key_keeps_the_whole_build_from_being_published(spark, tmp_path, monkeypatch):
     sales, lines = [sale("s1", staff_id="e1")], [line("l1", "s1")]
     data = write_tables(tmp_path / "data", sale_exports=sales, line_item_exports=lines)

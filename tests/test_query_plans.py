@@ -6,10 +6,14 @@ import re
 import pytest
 
 from tests.support.comparing import assert_as_stated
-from tillhouse.plans import dashboard, products, sales, warehouse
+from tillhouse.plans import dashboard, products, sales, streams, warehouse
+from tillhouse.plans.inputs import Exports
 from tillhouse.sources.tables import read_table
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import TableSet
-from tillhouse.warehouse import batches, cleaning, star, views
+from tillhouse.streaming.state import CURRENT_LINES, CURRENT_SALES
+from tillhouse.streaming.tickets import TICKET_BASKETS
+from tillhouse.warehouse import batches, cleaning, loading, star, views
 from tillhouse.warehouse.upkeep import compact_warehouse
 
 # Settings under which the small test data is planned as if it were large.
@@ -80,19 +84,66 @@ def test_a_date_range_reads_only_its_months_of_the_sales_fact(spark, ordinary_di
     assert re.search(r"PartitionFilters: .*utc_month#\d+ >= 2025-12-01.*<= 2026-01-01", plan_of(views.sales_view(read)))
 
 
-def test_a_bucketed_fact_is_not_shuffled_to_meet_newer_rows(spark, odd_dir, tmp_path, configured, plan_of):
+def steps_of(plan):
+    """Each step of a plan that was made without adaptive execution, with the names of the steps above it."""
+    yield plan, []
+    for place in range(plan.children().size()):
+        yield from ((step, [*above, plan.nodeName()]) for step, above in steps_of(plan.children().apply(place)))
+
+
+def scans_of(rows, folder):
+    """Run a query, and give its scans of the files in a folder, each with the steps above it from the nearest on."""
+    rows.collect()
+    steps = steps_of(rows._jdf.queryExecution().executedPlan())
+    scans = [(step, above) for step, above in steps if step.nodeName().startswith("Scan parquet")]
+    return [(scan, above) for scan, above in scans if folder in scan.relation().location().rootPaths().toString()]
+
+
+@pytest.mark.parametrize("buckets", [None, 8], ids=["as first written", "compacted"])
+def test_a_stored_fact_is_not_shuffled_to_meet_newer_rows(spark, odd_dir, tmp_path, configured, buckets):
     tables, fact = TableSet(spark, tmp_path / "o'dell's shop"), star.FACT_SALES
     earlier, last_month = batches.split_off_last_month(read_table(spark, odd_dir, "sale_exports"))
     tables.publish(fact, star.sale_rows(last_month))
-    compact_warehouse(tables, buckets=8)
+    if buckets:
+        compact_warehouse(tables, buckets)
     with tables.transaction() as transaction:
         transaction.upsert(fact, star.sale_rows(earlier))
 
     # A reader in another application starts with an empty catalog.
-    for entry in spark.catalog.listTables(pattern="tillhouse_*"):
-        spark.sql(f"DROP TABLE {entry.name}")
-    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     snapshot = tables.snapshot()
+    spark.sql(f"DROP TABLE {re.search(r'default[.]tillhouse_[0-9a-f]+', snapshot.as_sql(fact))[0]}")
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     assert_as_stated(snapshot.read(fact).select(star.published_columns(fact)), odd_dir, "fact_sales")
     for rows in (snapshot.read(fact), snapshot.find(fact, earlier.select("sale_id"))):
-        assert "Bucketed: true" in plan_of(rows)
+        [(_, above)] = scans_of(rows, snapshot.parts[fact.name][0])
+        assert "Join" in next(step for step in above if "Join" in step or "Exchange" in step)
+
+
+def test_one_ticket_reads_only_part_of_the_live_state(spark, ordinary_dir, tmp_path, configured):
+    streams.stream_ticket_baskets(spark, ordinary_dir, tmp_path)
+    snapshot = TableSet(spark, tmp_path).snapshot()
+    with_one_line = snapshot.read(TICKET_BASKETS).where("has_sale AND line_count = 1")
+    one_ticket = materialize(with_one_line.select("sale_id").limit(1))
+    configured({"spark.sql.adaptive.enabled": "false"})
+    for table in (CURRENT_SALES, CURRENT_LINES, TICKET_BASKETS):
+        found = snapshot.find(table, one_ticket)
+        rows_read = sum(scan.metrics().apply("numOutputRows").value() for scan, _ in scans_of(found, table.name))
+        assert found.count() == 1 and 0 < rows_read < snapshot.read(table).count() / 3
+
+
+def test_a_build_reads_each_raw_table_once(spark, ordinary_dir):
+    exports, staged = Exports(spark, ordinary_dir), []
+    given = exports.raw_sales, exports.raw_lines, exports.zones
+    tables = loading.warehouse_rows(*given, lambda rows: staged.append(rows) or materialize(rows))
+    assert sorted(file.rpartition("/")[2] for rows in staged for file in rows.inputFiles()) == [
+        "line_item_exports.parquet",
+        "sale_exports.parquet",
+    ]
+    assert not any("_exports" in file for rows in tables.values() for file in rows.inputFiles())
+
+
+@pytest.mark.parametrize("job", [dashboard.kpi_summary, sales.issues_list, sales.compliance_panel])
+def test_lines_are_narrowed_to_the_wanted_tickets_before_they_are_grouped(spark, ordinary_dir, configured, job):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    [(_, above)] = scans_of(job(spark, ordinary_dir), "line_item_exports")
+    assert "Join" in next(step for step in above if "Join" in step or "Aggregate" in step)

@@ -23,7 +23,7 @@ def tables(spark, tmp_path):
 
 def upsert(tables, *rows):
     with tables.transaction() as transaction:
-        return transaction.upsert(PRICES, tables.spark.createDataFrame(rows, PRICES.ddl))
+        return transaction.upsert(PRICES, tables.spark.createDataFrame(rows, PRICES.ddl)).collect()
 
 
 def test_a_missing_table_is_empty(tables):
@@ -35,14 +35,19 @@ def test_upsert_replaces_whole_rows_unless_the_stored_one_is_newer(tables):
     upsert(tables, ("tea", 3, 1), ("jam", 4, 5), ("oil", 9, 1))
     change = upsert(tables, ("tea", None, 2), ("jam", 1, 4), ("rye", 2, 1))
     assert_rows(tables.snapshot().read(PRICES), [("tea", None, 2), ("jam", 4, 5), ("oil", 9, 1), ("rye", 2, 1)])
-    assert_rows(change.where("sign = -1").drop("sign"), [("tea", 3, 1), ("jam", 4, 5)])
-    assert_rows(change.where("sign = 1").drop("sign"), [("tea", None, 2), ("jam", 4, 5), ("rye", 2, 1)])
+    assert_rows(change, [("tea", 3, 1, -1), ("tea", None, 2, 1), ("jam", 4, 5, 0), ("rye", 2, 1, 1)])
 
 
-@pytest.mark.parametrize("share_for_new_base", [0, 1000])
-def test_folding_changes_keeps_the_rows(tables, monkeypatch, share_for_new_base):
+def test_upsert_writes_only_the_rows_that_win(tables):
+    upsert(tables, ("tea", 3, 1), ("jam", 4, 5))
+    for _ in range(2):
+        upsert(tables, ("tea", 8, 2), ("jam", 4, 5))
+    _, change = tables.snapshot().parts[PRICES.name]
+    assert_rows(tables.spark.read.parquet(f"{tables.root}/{change}").select("item", "price"), [("tea", 8)])
+
+
+def test_folding_changes_keeps_the_rows(tables, monkeypatch):
     monkeypatch.setattr(storage, "MAX_CHANGES", 2)
-    monkeypatch.setattr(storage, "FOLD_SHARE", share_for_new_base)
     shuffler, spark, expected = random.Random(5), tables.spark, {}
     for shops in ("abcd", "ab", "bc", "a", "cd", "b"):
         expected |= {shop: shuffler.sample("uvwxyz", shuffler.randrange(5)) for shop in shops}
@@ -51,6 +56,7 @@ def test_folding_changes_keeps_the_rows(tables, monkeypatch, share_for_new_base)
             transaction.replace(SHELVES, spark.createDataFrame([(shop,) for shop in shops], "shop STRING"), rows)
         assert len(tables.snapshot().parts[SHELVES.name]) <= 3
     assert_rows(tables.snapshot().read(SHELVES), [(shop, item) for shop, items in expected.items() for item in items])
+    assert_rows(spark.sql(tables.snapshot().as_sql(SHELVES)), tables.snapshot().read(SHELVES).collect())
     in_use = {f"{tables.root}/{part}" for part in tables.snapshot().parts[SHELVES.name]}
     assert tables.unused_folders() and not in_use & set(tables.unused_folders())
 

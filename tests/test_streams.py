@@ -17,7 +17,7 @@ from tillhouse.sources.tables import RECORD_TABLES, stream_records
 from tillhouse.storage.tables import TableSet, Transaction
 from tillhouse.streaming import tickets
 from tillhouse.streaming.files import watch_landing
-from tillhouse.streaming.runner import catch_up
+from tillhouse.streaming.runner import catch_up, follow, staged
 from tillhouse.warehouse import file_loading, views
 
 RECORD_STREAMS = [
@@ -65,6 +65,16 @@ def test_a_corrected_absurd_amount_leaves_no_trace(spark, tmp_path, job):
 
     assert net_sales_after({"s1": "10.07", "s2": "4e18"}) == 4e18
     assert net_sales_after({"s2": "4.18"}) == 14.25
+    assert net_sales_after({"s1": "12345678.91", "s2": "4e18", "s3": "-1e300"}) == pytest.approx(-1e300)
+    assert net_sales_after({"s2": "4.18", "s3": "0"}) == 12345683.09
+
+
+def test_a_stream_reads_each_delivered_row_once(spark, tmp_path):
+    sales, lines = [sale(f"s{n}") for n in range(30)], [line(f"l{n}", f"s{n % 30}") for n in range(70)]
+    records = stream_records(spark, write_tables(tmp_path / "data", sale_exports=sales, line_item_exports=lines))
+    query = follow(records, TableSet(spark, tmp_path / "live"), staged(tickets.update_top_movers))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 100
 
 
 def test_a_batch_that_is_offered_again_after_a_crash_counts_once(spark, tmp_path, monkeypatch):

@@ -15,12 +15,14 @@ from tillhouse.plans import audits, dashboard, exceptions, files, learning, prod
 from tillhouse.reports.dashboard import opening_selection, refresh
 from tillhouse.reports.selection import Selection
 from tillhouse.session import build_session
-from tillhouse.sources.tables import SCHEMAS
+from tillhouse.sources.tables import SCHEMAS, read_table
 from tillhouse.storage.tables import TableSet
+from tillhouse.streaming import sales as live_sales
+from tillhouse.streaming import tickets as live_tickets
 from tillhouse.streaming.files import watch_landing
-from tillhouse.warehouse import file_loading, views
+from tillhouse.warehouse import file_loading, star, views
 from tillhouse.warehouse.loading import control_totals
-from tillhouse.warehouse.upkeep import compact_warehouse
+from tillhouse.warehouse.upkeep import compact_warehouse, moved_sales, rezone
 
 # The dashboard's options that can be repeated, and the list of a selection that each fills.
 _LIST_OPTIONS = {
@@ -53,13 +55,16 @@ def _zones(spark: SparkSession, path: str | None) -> DataFrame:
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load CSV and JSON export files into a warehouse, and count what each table got."""
     tables = TableSet(spark, args.warehouse)
-    return file_loading.load_files(tables, args.sales, args.items, _zones(spark, args.zones)).orderBy("table_name")
+    counts = file_loading.load_files(tables, args.sales, args.items, _zones(spark, args.zones))
+    views.publish_views(tables.snapshot())
+    return counts.orderBy("table_name")
 
 
 def _load_pulls(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the new fetch runs of a landing folder into a warehouse, and list which runs were skipped and why."""
     tables = TableSet(spark, args.warehouse)
     file_loading.load_pulls(tables, args.landing, _zones(spark, args.zones))
+    views.publish_views(tables.snapshot())
     return tables.snapshot().read(file_loading.FETCH_RUNS).orderBy("run_id", ascending=False)
 
 
@@ -76,12 +81,31 @@ def _totals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Fold all changes into a warehouse's tables, and list the folders that new readers no longer need."""
+    """Fold all changes into the tables of a warehouse or a stream, and list the folders that are no longer needed."""
     tables = TableSet(spark, args.warehouse)
-    compact_warehouse(tables, args.buckets)
+    compact_warehouse(tables, args.buckets, others=(*live_sales.TABLES, *live_tickets.TABLES))
+    if tables.snapshot().exists(star.DIM_CALENDAR):
+        views.publish_views(tables.snapshot())
     return spark.createDataFrame([(folder,) for folder in tables.unused_folders()], "unused_folder STRING")
 
 
+def _rezone(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Put a new zone table in force over a warehouse's whole history, and list the dates and dayparts that change."""
+    if not args.zones:
+        raise SystemExit("rezone needs --zones")
+    tables = TableSet(spark, args.warehouse)
+    before = tables.snapshot()
+    raw_sales = read_table(spark, args.data, "sale_exports") if args.data else no_rows(spark, SCHEMAS["sale_exports"])
+    rezone(tables, raw_sales, _zones(spark, args.zones))
+    return moved_sales(before, tables.snapshot()).orderBy("location_name", "date", "daypart")
+
+
+def _views(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give the SQL statements that define a warehouse's two views in an application without this library."""
+    statements = views.view_statements(TableSet(spark, args.warehouse).snapshot())
+    return spark.createDataFrame(enumerate(" ".join(text.splitlines()) for text in statements), "step INT, sql STRING")
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compute the manager's panels. Without dates they cover the last seven days of trade."""
     tables = TableSet(spark, args.warehouse)
@@ -136,7 +160,10 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, stop once caught up")
     command("totals", _totals, reading)
     compact = command("compact", _compact, reading)
-    compact.add_argument("--buckets", type=int, help="from now on, keep each fact in this many buckets of its key")
+    compact.add_argument("--buckets", type=int, help="from now on, keep each large table in this many buckets")
+    restate = command("rezone", _rezone, loading)
+    restate.add_argument("--data", metavar="DIR", help="the loaded raw tables; without them local times lose seconds")
+    command("views", _views, reading)
     panels = command("dashboard", _dashboard, reading)
     panels.add_argument("--dates", type=_dates, metavar="FIRST..LAST", help="local dates as YYYY-MM-DD, or one alone")
     panels.add_argument("--display", metavar="DIR", help="where to store the panels")

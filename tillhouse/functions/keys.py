@@ -23,6 +23,11 @@ def location_id(name: Column) -> Column:
     return (F.conv(digits, 16, 10).cast("bigint") % LOCATION_MODULUS).cast("int")
 
 
+def store_key(name: Column) -> Column:
+    """A key of a cleaned store name that is wide enough to tell apart the names that share a :func:`location_id`."""
+    return F.xxhash64(F.lower(name))
+
+
 def staff_key(staff_id: Column) -> Column:
     """The pseudonym of a cleaned cashier id."""
     return F.coalesce(_short_hash(staff_id), F.lit(UNKNOWN_STAFF))

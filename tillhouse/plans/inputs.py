@@ -3,10 +3,9 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import spread
-from tillhouse.reports import products
+from tillhouse.reports import products, saved_filters
 from tillhouse.sources import landing
 from tillhouse.sources.tables import LINE_ITEMS, RECORD_TABLES, SALES, read_lookup, read_table
 from tillhouse.storage.scratch import materialize, scratch_folder
@@ -101,8 +100,7 @@ class Exports:
     @cached_property
     def filters(self) -> DataFrame:
         """The saved selections. Their categories are ignored until any line has arrived."""
-        saved = read_lookup(self._spark, self._data_dir, "saved_filters")
-        return saved.withColumn("categories", F.array().cast("array<string>")) if self.catalogue.isEmpty() else saved
+        return saved_filters.applicable(read_lookup(self._spark, self._data_dir, "saved_filters"), self.catalogue)
 
     def land_uploads(self) -> str:
         """Save the uploaded files in a new landing folder, and return its path."""

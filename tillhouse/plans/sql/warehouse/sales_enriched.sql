@@ -2,5 +2,5 @@ SELECT fact.*, location_name, store.tz, ts_local, date, hour, day_of_week, daypa
 FROM fact_sales AS fact
 LEFT JOIN dim_location AS store USING (location_id)
 LEFT JOIN dim_staff USING (staff_key)
-LEFT JOIN dim_calendar AS calendar
-    ON calendar.calendar_key = fact.calendar_key AND calendar.tz = coalesce(store.tz, 'America/New_York')
+JOIN (SELECT sale_id, tz AS own_tz FROM current_sales) USING (sale_id)
+LEFT JOIN dim_calendar AS calendar ON calendar.calendar_key = fact.calendar_key AND calendar.tz = own_tz

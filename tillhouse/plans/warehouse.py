@@ -10,9 +10,9 @@ from tillhouse.operators.rows import RECORD, latest
 from tillhouse.plans.inputs import Exports
 from tillhouse.sources.export_files import ALIASES
 from tillhouse.sources.tables import ID_COLUMNS, LINE_ITEMS, SALES
-from tillhouse.storage.scratch import materialize_all
+from tillhouse.storage.scratch import materialize, materialize_all, scratch_folder
 from tillhouse.storage.tables import Snapshot, Table, TableSet
-from tillhouse.warehouse import batches, cleaning, loading, star, views
+from tillhouse.warehouse import batches, cleaning, loading, star, upkeep, views
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,21 +86,25 @@ def fact_line_items(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _unstored(rows: Mapping[Table, DataFrame]) -> views.Reader:
     """A reader of tables that are not in a warehouse. Dimensions are computed first, so that their size is known."""
-    dimensions = [table for table in rows if table in star.DIMENSIONS]
+    rows = {table: own.select(*table.columns) for table, own in rows.items()}
+    dimensions = [table for table in rows if table not in star.FACTS]
     computed = materialize_all(*(rows[table] for table in dimensions))
     return {**rows, **dict(zip(dimensions, computed))}.__getitem__
 
 
+def _sale_tables(exports: Exports) -> dict[Table, DataFrame]:
+    return star.sale_tables(loading.stage_records(exports.records(SALES), SALES, materialize), exports.zones)
+
+
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticket with its store, local calendar and cashier, straight from the exports."""
-    exports = Exports(spark, data_dir)
-    return views.sales_view(_unstored(star.sale_tables(exports.raw_sales, exports.zones)))
+    return views.sales_view(_unstored(_sale_tables(Exports(spark, data_dir))))
 
 
 def items_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its product and its ticket's flags, store and local calendar, straight from the exports."""
     exports = Exports(spark, data_dir)
-    rows = star.sale_tables(exports.raw_sales, exports.zones) | star.line_tables(exports.raw_lines)
+    rows = _sale_tables(exports) | star.line_tables(exports.raw_lines)
     del rows[star.DIM_STAFF]
     return views.items_view(_unstored(rows))
 
@@ -112,40 +116,71 @@ def build_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None
     return loading.control_totals(warehouse.snapshot())
 
 
+def publish_warehouse_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the earlier months and then the last, and give what a new session reads from the views after each load.
+
+    The rows are counted and summed per view, store and date.
+    """
+    exports, warehouse = Exports(spark, data_dir), TableSet(spark, output_dir)
+    sales, lines = exports.raw_sales, exports.raw_lines
+    loads = zip(batches.split_off_last_month(sales, lines), batches.split_off_last_month(lines, sales))
+    found = []
+    for load_no, load in enumerate(loads, 1):
+        loading.load_records(warehouse, *load, exports.zones)
+        views.publish_views(warehouse.snapshot())
+        figures = loading.published_totals(spark.newSession(), spark.catalog.currentDatabase())
+        path = f"{scratch_folder(spark)}/figures"
+        figures.select(F.lit(load_no).alias("load_no"), "*").write.parquet(path)
+        found.append(path)
+    return spark.read.parquet(*found)
+
+
+def rezone_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Put the zone table in force on a warehouse built without one, and show the dates and dayparts that sales left."""
+    exports, warehouse = Exports(spark, data_dir), TableSet(spark, output_dir)
+    if not warehouse.snapshot().exists(star.FACT_SALES):
+        loading.load_records(warehouse, exports.raw_sales, exports.raw_lines, exports.zones.limit(0))
+    before = warehouse.snapshot()
+    upkeep.rezone(warehouse, exports.records(SALES), exports.zones)
+    return upkeep.moved_sales(before, warehouse.snapshot())
+
+
 def incremental_warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the exports month by month of arrival, and return the log of what each month inserted and replaced.
 
-    Run again on the same ``output_dir``, it goes on with the first month that is not finished.
+    Run again on the same ``output_dir``, it loads the months that are not finished or have got more rows since.
     """
     exports, warehouse = Exports(spark, data_dir), TableSet(spark, output_dir)
     batches.load_by_month(warehouse, exports.raw_sales, exports.raw_lines, exports.zones)
-    return warehouse.snapshot().read(batches.LOAD_LOG)
+    snapshot = warehouse.snapshot()
+    views.publish_views(snapshot)
+    return snapshot.read(batches.LOAD_LOG)
 
 
 def _merge_last_month(
-    raw: DataFrame, rows_of: Callable[[DataFrame], Mapping[Table, DataFrame]], output_dir: str | None
-) -> tuple[Snapshot, dict[Table, DataFrame]]:
-    """Store the tables of all earlier months, then merge the last month into them in a second commit."""
+    raw: DataFrame, fact: Table, rows_of: Callable[[DataFrame], Mapping[Table, DataFrame]], output_dir: str | None
+) -> tuple[Snapshot, DataFrame]:
+    """Store the tables of all earlier months, merge the last one in a second commit, and add the fact's ``action``."""
     tables = TableSet(raw.sparkSession, output_dir)
-    for batch in batches.split_off_last_month(raw):
-        with tables.transaction() as transaction:
-            changes = transaction.upsert_all(rows_of(batch))
-    return tables.snapshot(), changes
+    earlier, last_month = batches.split_off_last_month(raw)
+    with tables.transaction() as transaction:
+        transaction.upsert_all(rows_of(earlier))
+    with tables.transaction() as transaction:
+        actions = materialize(loading.actions(fact, transaction.upsert_all(rows_of(last_month))[fact]))
+    return transaction, transaction.read(fact).join(actions, list(fact.key), "left").fillna({"action": "kept"})
 
 
 def upsert_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the last month's sales into the fact stored from the earlier ones, and say what became of each row."""
     fact = star.FACT_SALES
     raw = Exports(spark, data_dir).raw_sales
-    snapshot, changes = _merge_last_month(raw, lambda batch: {fact: star.sale_rows(batch)}, output_dir)
-    merged = loading.with_action(snapshot.read(fact), fact, changes[fact])
+    _, merged = _merge_last_month(raw, fact, lambda batch: {fact: star.sale_rows(batch)}, output_dir)
     return merged.select(*star.published_columns(fact), "action")
 
 
 def upsert_line_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the last month's lines into the stored fact and products together, and say what became of each line."""
     fact = star.FACT_LINE_ITEMS
-    snapshot, changes = _merge_last_month(Exports(spark, data_dir).raw_lines, star.line_tables, output_dir)
-    merged = loading.with_action(snapshot.read(fact), fact, changes[fact])
+    snapshot, merged = _merge_last_month(Exports(spark, data_dir).raw_lines, fact, star.line_tables, output_dir)
     labelled = lookup(merged, snapshot.read(star.DIM_PRODUCT), "product_key", how="left")
     return labelled.select(*star.published_columns(fact), "product_name", "category", "action")

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import unless_voided
-from tillhouse.functions.money import cents, cents_sum, exceeds_one_cent
+from tillhouse.functions.money import cents, cents_sum, exact_sum, exceeds_one_cent
 from tillhouse.functions.times import month_start
+from tillhouse.operators.frames import named, union_all
+from tillhouse.storage.scratch import Stage, materialize
 from tillhouse.warehouse.cleaning import TAX_PARTS
 
 # The two customer classes that the regulator asks about.
@@ -17,31 +19,35 @@ MEDICAL = "Medical"
 _TAXES = ("tax_amount", *TAX_PARTS)
 
 
-def _issue_amounts() -> dict[str, Column]:
-    """For each kind of issue, the amount in question, or null if the ticket does not have it."""
-    total, refunded = F.col("total"), F.col("refunded")
+def _own_issues() -> dict[str, Column]:
+    """For each issue that a ticket shows by itself, the amount in question, or null if it does not have it."""
+    total = F.col("total")
     gap = F.col("subtotal") - F.col("discount_amount") + F.col("tax_amount") - F.abs(total)
     return {
-        "negative_total": F.when((total < 0) & ~refunded, total),
+        "negative_total": F.when((total < 0) & ~F.col("refunded"), total),
         "tax_math": F.when(exceeds_one_cent(gap), cents(gap)),
-        "orphan_refund": F.when(refunded & F.col("has_lines").isNull(), total),
     }
 
 
-def _with_has_lines(sales: DataFrame, lines: DataFrame) -> DataFrame:
-    return sales.join(lines.select("sale_id").distinct().withColumn("has_lines", F.lit(True)), "sale_id", "left")
+def _without_lines(refunds: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored refunds that have no line. Lines are narrowed to them first, without a shuffle if they are few."""
+    covered = lines.select("sale_id").join(refunds.select("sale_id"), "sale_id", "left_semi").distinct()
+    return refunds.join(covered, "sale_id", "left_anti")
 
 
-def issues(sales: DataFrame, lines: DataFrame, sale_columns: Sequence[str] = ("location_name", "date")) -> DataFrame:
+def issues(
+    sales: DataFrame,
+    lines: DataFrame,
+    sale_columns: Sequence[str] = ("location_name", "date"),
+    stage: Stage = materialize,
+) -> DataFrame:
     """One row per ticket and issue, voided tickets included, with the given columns of the ticket."""
-    amounts = _issue_amounts()
+    amounts = {**_own_issues(), "orphan_refund": F.when(F.col("refunded"), F.col("total"))}
     by_issue = F.map_from_arrays(F.lit(list(amounts)), F.array(*amounts.values()))
-    return (
-        _with_has_lines(sales, lines)
-        .select("sale_id", *sale_columns, F.explode(by_issue).alias("issue", "amount"))
-        .where(F.col("amount").isNotNull())
-        .select("issue", "sale_id", *sale_columns, "amount")
-    )
+    listed = sales.select("sale_id", *sale_columns, F.explode(by_issue).alias("issue", "amount"))
+    suspects, is_refund = stage(listed.dropna(subset="amount")), F.col("issue") == "orphan_refund"
+    found = suspects.where(~is_refund).unionByName(_without_lines(suspects.where(is_refund), lines))
+    return found.select("issue", "sale_id", *sale_columns, "amount")
 
 
 def daily_taxes(sales: DataFrame) -> DataFrame:
@@ -59,19 +65,30 @@ def daily_taxes(sales: DataFrame) -> DataFrame:
 
 
 def monthly_summary(sales: DataFrame, lines: DataFrame) -> DataFrame:
-    """Tickets by customer class, taxes and counts of issues per store and local month."""
-    amounts = _issue_amounts()
+    """Tickets by customer class, taxes and counts of issues per store and local month.
+
+    The sales are summed in one pass in which each refund keeps a row of its own. Only those rows meet the lines.
+    """
+    amounts = _own_issues()
     adult_use, medical = (F.count_if(F.col("customer_type") == name) for name in (ADULT_USE, MEDICAL))
+    classes = {
+        "adult_use_tickets": adult_use,
+        "medical_tickets": medical,
+        "other_tickets": F.count("*") - adult_use - medical,
+    }
+    taxes = {name: exact_sum(unless_voided(name)) for name in _TAXES}
+    faults = {"negative_totals": F.count(amounts["negative_total"]), "tax_math_issues": F.count(amounts["tax_math"])}
+    refund = F.when(F.col("refunded"), F.col("sale_id")).alias("sale_id")
+    grouped = sales.groupBy("location_name", month_start("date").alias("month"), refund)
+    cells = materialize(grouped.agg(*named({**classes, **taxes, **faults})))
+    orphans = _without_lines(cells.select("location_name", "month", "sale_id").dropna(subset="sale_id"), lines)
     return (
-        _with_has_lines(sales, lines)
-        .groupBy("location_name", month_start("date").alias("month"))
+        union_all([cells.drop("sale_id"), orphans])
+        .groupBy("location_name", "month")
         .agg(
-            adult_use.alias("adult_use_tickets"),
-            medical.alias("medical_tickets"),
-            (F.count("*") - adult_use - medical).alias("other_tickets"),
-            *(cents_sum(unless_voided(name)).alias(name) for name in _TAXES),
-            F.count(amounts["negative_total"]).alias("negative_totals"),
-            F.count(amounts["tax_math"]).alias("tax_math_issues"),
-            F.count(amounts["orphan_refund"]).alias("orphan_refunds"),
+            *(F.sum(name).alias(name) for name in classes),
+            *(cents_sum(name).alias(name) for name in _TAXES),
+            *(F.sum(name).alias(name) for name in faults),
+            F.count("sale_id").alias("orphan_refunds"),
         )
     )

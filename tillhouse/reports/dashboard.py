@@ -7,8 +7,9 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import exact_sum
 from tillhouse.operators.frames import union_all
-from tillhouse.reports import activity, exceptions, kpis, products
+from tillhouse.reports import activity, exceptions, kpis, products, saved_filters
 from tillhouse.reports.selection import DEFAULT_DAYS, TICKED_BY_DEFAULT, Selection, default_selection
 from tillhouse.session import run_together
 from tillhouse.storage.scratch import Stage
@@ -18,35 +19,38 @@ from tillhouse.warehouse import star, views
 PANELS = Table(
     "dashboard_panels", "panel STRING, item STRING, metric STRING, value DOUBLE", key=("panel", "item", "metric")
 )
+SAVED_PANELS = Table("saved_filter_panels", f"filter_id BIGINT, {PANELS.ddl}", key=("filter_id", *PANELS.key))
 
 
 def _panel(name: str, report: DataFrame, item: Sequence[str]) -> DataFrame:
-    """A report in long form. The ``item`` columns name a row, and every other column is a metric."""
+    """A report per filter in long form. The ``item`` columns name a row, and every other column is a metric."""
     label = F.concat_ws("|", *(F.col(column).cast("string") for column in item)) if item else F.lit("all")
-    metrics = [F.col(column).cast("double").alias(column) for column in report.columns if column not in item]
-    return report.unpivot([F.lit(name).alias("panel"), label.alias("item")], metrics, "metric", "value")
+    metrics = [F.col(column).cast("double").alias(column) for column in report.drop("filter_id", *item).columns]
+    return report.unpivot(["filter_id", F.lit(name).alias("panel"), label.alias("item")], metrics, "metric", "value")
 
 
-def _panels(read: views.Reader, selection: Selection, stage: Stage) -> DataFrame:
-    if selection.dates:
-        read = views.within(read, *selection.dates, days_before=DEFAULT_DAYS)
-    all_sales = views.sales_view(read)
-    sales, items = selection.apply(all_sales, views.items_view(read))
-    needed = [
-        sales.select("sale_id", "date", "hour", *kpis.LIKE_FOR_LIKE, *kpis.TICKET_VALUES),
-        items.select("sale_id", "voided", "total", "quantity", *products.LABEL),
-        kpis.net_cells(selection.week_before(all_sales)),
+def _panels(sales: DataFrame, items: DataFrame, earlier: DataFrame, stage: Stage) -> DataFrame:
+    """All panels of each ``filter_id``. Its selected sales and items are each read once, and reduced to sums."""
+    sold = exact_sum("total").alias("total"), F.sum("quantity").alias("quantity")
+    sums = [
+        kpis.ticket_cells(sales, "date", "hour"),
+        items.groupBy("filter_id", "voided", *products.LABEL).agg(*sold),
+        earlier,
     ]
-    sales, items, earlier = run_together(sales.sparkSession, [partial(stage, rows) for rows in needed])
-    cells = stage(kpis.sums(kpis.with_units(sales, items), *kpis.LIKE_FOR_LIKE))
-    dated = sales.where(F.col("date").isNotNull())
+    cells, items, earlier = run_together(sales.sparkSession, [partial(stage, rows) for rows in sums])
+
+    def counts(by: str, *names: str) -> DataFrame:
+        return cells.dropna(subset=by).groupBy("filter_id", by).agg(*(F.sum(name).alias(name) for name in names))
+
+    days = exceptions.flag_spikes(counts("date", "tickets", "voids", "refunds"), "filter_id")
+    movers = products.movers(items.where(~F.col("voided")), by=["filter_id"])
     return union_all(
         [
-            _panel("kpi", kpis.headline(cells, earlier), item=[]),
-            _panel("tender_mix", activity.tickets_by_order_type(sales), item=["order_type"]),
-            _panel("exceptions", exceptions.chain_exceptions(dated), item=["date"]),
-            _panel("hourly", activity.throughput(dated, "hour"), item=["hour"]),
-            _panel("movers", products.movers(items.where(~F.col("voided"))), item=["rank", *products.LABEL]),
+            _panel("kpi", kpis.headline(cells, items.withColumnRenamed("quantity", "units"), earlier), item=[]),
+            _panel("tender_mix", counts("order_type", "tickets"), item=["order_type"]),
+            _panel("exceptions", days.drop("void_median", "refund_median"), item=["date"]),
+            _panel("hourly", counts("hour", *activity.THROUGHPUT), item=["hour"]),
+            _panel("movers", movers, item=["rank", *products.LABEL]),
         ]
     )
 
@@ -70,6 +74,32 @@ def refresh(warehouse: TableSet, display: TableSet, selection: Selection | None
     """
     read = cache(warehouse.snapshot().read)
     selection = selection or opening_selection(read)
+    if selection.dates:
+        read = views.within(read, *selection.dates, days_before=DEFAULT_DAYS)
+    all_sales = views.sales_view(read)
+    chosen = (*selection.apply(all_sales, views.items_view(read)), kpis.net_cells(selection.week_before(all_sales)))
     with display.transaction() as transaction:
-        transaction.overwrite(PANELS, _panels(read, selection, transaction.stage))
+        panels = _panels(*(rows.withColumn("filter_id", F.lit(0)) for rows in chosen), transaction.stage)
+        transaction.overwrite(PANELS, panels)
     return transaction.read(PANELS)
+
+
+def refresh_saved(warehouse: TableSet, display: TableSet, filters: DataFrame) -> DataFrame:
+    """Compute the panels of all saved filters in one pass, and store them as :data:`SAVED_PANELS` in ``display``."""
+    read = cache(warehouse.snapshot().read)
+    filters = saved_filters.applicable(filters, read(star.DIM_PRODUCT))
+    ticket = ("sale_id", "date", "hour", "staff_id", *kpis.LIKE_FOR_LIKE, *kpis.TICKET_VALUES)
+    needed = [
+        views.sales_view(read).select(*ticket),
+        views.items_view(read).select("sale_id", "voided", "total", "quantity", *products.LABEL),
+    ]
+    with display.transaction() as transaction:
+        sales, items = run_together(warehouse.spark, [partial(transaction.stage, rows) for rows in needed])
+        panels = _panels(
+            saved_filters.sales_by_filter(sales, items, filters),
+            saved_filters.items_by_filter(sales, items, filters),
+            saved_filters.week_before(kpis.net_cells(sales), filters),
+            transaction.stage,
+        )
+        transaction.overwrite(SAVED_PANELS, panels)
+    return transaction.read(SAVED_PANELS)

@@ -79,7 +79,9 @@ def _comparable(selected: DataFrame, earlier: DataFrame, by: str) -> DataFrame:
     return union_all([selected, earlier.select(by, F.col("net_sales").alias("net_prev"))])
 
 
-def _figures_per_filter(cells: DataFrame) -> DataFrame:
+def headline(selected: DataFrame, units: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The figures of every ``filter_id`` that has selected cells, given its ``units`` and its cells a week earlier."""
+    cells = union_all([_comparable(selected, earlier, "filter_id"), units.select("filter_id", "units")])
     totals = cells.groupBy("filter_id").agg(
         *(F.sum(name).alias(name) for name in COUNTS),
         *(cents_sum(name).alias(name) for name in (*AMOUNTS, "net_prev")),
@@ -87,17 +89,24 @@ def _figures_per_filter(cells: DataFrame) -> DataFrame:
     return totals.select("filter_id", *named(figures()))
 
 
-def headline(selected: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The figures of one selection from its cells and those of the week before. No row without selected sales."""
-    selected, earlier = (cells.withColumn("filter_id", F.lit(0)) for cells in (selected, earlier))
-    return _figures_per_filter(_comparable(selected, earlier, "filter_id")).drop("filter_id")
+def ticket_cells(sales: DataFrame, *by: str) -> DataFrame:
+    """The :func:`sums` of selected tickets per filter. Their units depend on the filter, and are summed from items."""
+    return sums(sales.withColumn("units", F.lit(0)), "filter_id", *LIKE_FOR_LIKE, *by)
+
+
+def _units(items: DataFrame) -> DataFrame:
+    return items.groupBy("filter_id").agg(F.sum("quantity").alias("units"))
 
 
 def default_headline(sales: DataFrame, lines: DataFrame) -> DataFrame:
-    """The figures of the dashboard's default selection."""
-    cells = materialize(sums(with_units(sales, lines), "date", *LIKE_FOR_LIKE))
-    selection = default_selection(cells)
-    return headline(selection.restrict(cells), selection.week_before(cells))
+    """The figures of the dashboard's default selection. Only the lines of its tickets are summed."""
+    # A correction can move a ticket to another day, so the week is cut from the current sales and not from the records.
+    sales = materialize(sales.select(F.lit(0).alias("filter_id"), "sale_id", "date", *LIKE_FOR_LIKE, *TICKET_VALUES))
+    selection = default_selection(sales)
+    chosen = materialize(selection.restrict(sales))
+    chosen_lines = lines.select("sale_id", "quantity").join(chosen.select("sale_id", "filter_id"), "sale_id")
+    earlier = net_cells(selection.week_before(sales)).withColumn("filter_id", F.lit(0))
+    return headline(ticket_cells(chosen), _units(chosen_lines), earlier).drop("filter_id")
 
 
 def headline_by_filter(sales: DataFrame, items: DataFrame, filters: DataFrame) -> DataFrame:
@@ -106,15 +115,12 @@ def headline_by_filter(sales: DataFrame, items: DataFrame, filters: DataFrame) -
         sales.select("sale_id", "date", "staff_id", *LIKE_FOR_LIKE, *TICKET_VALUES),
         items.select("sale_id", "category", "quantity"),
     )
-    # A ticket's units depend on the filter, so they are summed from the selected items and not per ticket.
-    chosen_sales = saved_filters.sales_by_filter(sales, items, filters).withColumn("units", F.lit(0))
-    chosen_items = saved_filters.items_by_filter(sales, items, filters)
     selected, units, earlier = materialize_all(
-        sums(chosen_sales, "filter_id", *LIKE_FOR_LIKE),
-        chosen_items.groupBy("filter_id").agg(F.sum("quantity").alias("units")),
+        ticket_cells(saved_filters.sales_by_filter(sales, items, filters)),
+        _units(saved_filters.items_by_filter(sales, items, filters)),
         saved_filters.week_before(net_cells(sales), filters),
     )
-    return _figures_per_filter(union_all([_comparable(selected, earlier, "filter_id"), units]))
+    return headline(selected, units, earlier)
 
 
 def same_store_comparison(sales: DataFrame) -> DataFrame:

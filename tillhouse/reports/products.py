@@ -26,7 +26,7 @@ LABEL = ("product_name", "category")
 def sold_lines(lines: DataFrame, sales: DataFrame, *sale_columns: str, include_voided: bool = False) -> DataFrame:
     """The lines whose ticket exists and was not voided, with the given columns of that ticket."""
     tickets = sales if include_voided else sales.where(~F.col("voided"))
-    return lookup(lines, tickets.select("sale_id", *sale_columns), "sale_id")
+    return lookup(lines.dropna(subset="sale_id"), tickets.select("sale_id", *sale_columns), "sale_id")
 
 
 def with_labels(rows: DataFrame, products: DataFrame) -> DataFrame:

@@ -42,6 +42,11 @@ def _matches(rows: DataFrame, filters: DataFrame, categories: Column) -> DataFra
     return _joined(rows, filters, conditions)
 
 
+def applicable(filters: DataFrame, products: DataFrame) -> DataFrame:
+    """The filters as they apply: their categories are ignored until any product is known."""
+    return filters.withColumn("categories", F.array().cast("array<string>")) if products.isEmpty() else filters
+
+
 def week_before(rows: DataFrame, filters: DataFrame) -> DataFrame:
     """Add ``filter_id`` to the rows of each filter's dayparts that are dated a week before its dates."""
     return _joined(rows, filters, [_covers(F.date_add("date", DEFAULT_DAYS))]).select("filter_id", *rows.columns)
@@ -59,5 +64,6 @@ def sales_by_filter(sales: DataFrame, items: DataFrame, filters: DataFrame) -> D
 def items_by_filter(sales: DataFrame, items: DataFrame, filters: DataFrame) -> DataFrame:
     """One row per filter and item that it selects. Items without a ticket are never selected."""
     ticket_columns = ("date", *TICKET_LISTS.values())
-    ticketed = lookup(items.drop(*ticket_columns), sales.select("sale_id", *ticket_columns), "sale_id")
+    tickets = sales.select("sale_id", *ticket_columns)
+    ticketed = lookup(items.drop(*ticket_columns).dropna(subset="sale_id"), tickets, "sale_id")
     return _matches(ticketed, filters, F.array("category"))

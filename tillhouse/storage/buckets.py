@@ -5,12 +5,21 @@ external table, under a name that follows from its path.
 """
 
 import hashlib
-from collections.abc import Sequence
+import threading
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_REGISTERING = threading.Lock()
+
+
+def default_buckets(spark: SparkSession) -> int:
+    """As many buckets as a shuffle has partitions, if that was set to suit the data, or else one per core."""
+    wanted = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return min(int(wanted), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
 
 @dataclass(frozen=True)
 class BucketedFolder:
@@ -22,23 +31,28 @@ class BucketedFolder:
     partition_by: str | None = None
 
     @property
-    def _name(self) -> str:
-        return f"tillhouse_{hashlib.sha1(self.path.encode()).hexdigest()}"
+    def name(self) -> str:
+        """The folder's name in the catalog."""
+        return f"default.tillhouse_{hashlib.sha1(self.path.encode()).hexdigest()}"
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, options: Mapping[str, str]) -> None:
         """Store the rows as one sorted file per bucket and partition. The folder must not exist yet."""
         writer = rows.repartition(self.buckets, *self.key).write.bucketBy(self.buckets, *self.key).sortBy(*self.key)
-        writer.saveAsTable(self._name, format="parquet", partitionBy=self.partition_by, path=self.path)
+        writer.saveAsTable(self.name, format="parquet", partitionBy=self.partition_by, path=self.path, **options)
+
+    def definition(self, schema: StructType) -> list[str]:
+        """The statements that make the folder known to a catalog."""
+        key, location = ", ".join(self.key), self.path.replace("'", r"\'")
+        partitioned = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        create = f"""CREATE TABLE IF NOT EXISTS {self.name} ({schema.toDDL()}) USING parquet {partitioned}
+                     CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS LOCATION '{location}'"""
+        return [create, f"ALTER TABLE {self.name} RECOVER PARTITIONS"] if self.partition_by else [create]
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows, also in a session whose catalog has not seen the folder before."""
-        if not spark.catalog.tableExists(self._name):
-            key, location = ", ".join(self.key), self.path.replace("'", r"\'")
-            partitioned = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
-            spark.sql(
-                f"""CREATE TABLE IF NOT EXISTS {self._name} ({schema.toDDL()}) USING parquet {partitioned}
-                    CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS LOCATION '{location}'"""
-            )
-            if self.partition_by:
-                spark.catalog.recoverPartitions(self._name)
-        return spark.table(self._name)
+        # Until its partitions are recovered a table looks empty, so no other thread may see it before.
+        with _REGISTERING:
+            if not spark.catalog.tableExists(self.name):
+                for statement in self.definition(schema):
+                    spark.sql(statement)
+        return spark.table(self.name)

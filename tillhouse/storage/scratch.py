@@ -39,13 +39,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.uri
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> None:
     """Store rows at a path that does not exist yet."""
     if partition_by:
         # Rebalancing gives each folder few files, and still splits a large folder over many tasks.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+        rows.hint("rebalance", partition_by).write.options(**options).partitionBy(partition_by).parquet(path)
     else:
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
 
 
 def _stored(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

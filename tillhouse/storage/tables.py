@@ -1,9 +1,9 @@
 """Keyed Parquet tables that change together or not at all.
 
 Plain Parquet has neither a merge nor a commit over several tables, and a load needs both. So a table here
-is a base folder followed by one folder for each later change. A change lists the rows that it takes out,
-with ``sign`` -1, and those that it puts in, with ``sign`` 1. A batch thus writes about as much as it brings,
-however large the table is. No folder is ever modified, and a numbered commit file says which of them count::
+is a base folder followed by one folder for each later change. A change holds the rows that it puts in, with
+``sign`` 1, which supersede older rows of their key, and the rows that it deletes, with ``sign`` -1. A batch thus
+writes no more than what it changes. No folder is ever modified, and a numbered commit file says which count::
 
     <root>/_commits/000000000007.json
     <root>/fact_sales/<part>/part-*.parquet
@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import no_rows, union_all
+from tillhouse.operators.frames import no_rows
 from tillhouse.operators.rows import first_per_key
 from tillhouse.session import run_together
-from tillhouse.storage.buckets import BucketedFolder
+from tillhouse.storage.buckets import BucketedFolder, default_buckets
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import Stage, output_folder, staging, write_parquet
 
@@ -35,10 +35,11 @@ logger = logging.getLogger(__name__)
 
 COMMITS = "_commits"
 
-# With more changes than this, the newest are folded into one. A folder before them is only taken in if they hold
-# this share of its bytes, so that no row is rewritten often.
+# More changes than this are folded into one at a commit. The base is only rewritten by ``compact``.
 MAX_CHANGES = 8
-FOLD_SHARE = 0.25
+
+# A search for at most this many rows names their keys in its filter, which lets Spark skip buckets and row groups.
+FEW_KEYS = 500
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,8 @@ class Table:
     """A table's name, its columns in DDL and its key.
 
     ``precedence`` gives a sort order under which the first of two rows with one key stays. Without
-    it, the row that was written last stays.
+    it, the row that was written last stays. A ``bucketed`` table is laid out by a hash of its key from its first
+    write on. The files have Bloom filters on the columns that it is ``searched_by`` apart from its key.
     """
 
     name: str
@@ -54,6 +56,8 @@ class Table:
     key: tuple[str, ...]
     precedence: Callable[[], Sequence[Column]] | None = None
     partition_by: str | None = None
+    bucketed: bool = False
+    searched_by: tuple[str, ...] = ()
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -91,7 +95,8 @@ class Snapshot:
         self.version: int = state.get("version", 0)
         self.parts: dict[str, list[str]] = state.get("parts", {})
         self.buckets: dict[str, int] = state.get("buckets", {})
-        self.finished_batches: list[str] = state.get("finished_batches", [])
+        # The fingerprint of each batch of records that was loaded, by the batch's name.
+        self.loaded: dict[str, str] = state.get("loaded", {})
 
     def exists(self, table: Table) -> bool:
         """Whether the table was ever written."""
@@ -107,15 +112,48 @@ class Snapshot:
             rows = untouched.unionByName(_last_word(table, changes).where("sign = 1"))
         return rows.selectExpr(*table.columns)
 
+    def as_sql(self, table: Table) -> str:
+        """What :meth:`read` gives, as a query for any session whose catalog has the table's :meth:`definition`."""
+        columns, key = ", ".join(table.columns), ", ".join(table.key)
+        parts = self.parts.get(table.name, [])
+        if not parts:
+            return f"SELECT {', '.join(f'NULL::{kind} AS {name}' for name, kind in table.types.items())} LIMIT 0"
+        base, *later = (f"parquet.`{self._folder.uri.replace('`', '``')}/{part}`" for part in parts)
+        if table.name in self.buckets:
+            base = self._bucketed(table, parts[0]).name
+        if not later:
+            return f"SELECT {columns} FROM {base}"
+        changes = " UNION ALL ".join(f"SELECT {columns}, sign, _part FROM {source}" for source in later)
+        place = f"row_number() OVER (PARTITION BY {key} ORDER BY _part DESC, sign DESC)"
+        return f"""
+            SELECT {columns} FROM {base} LEFT ANTI JOIN ({changes}) USING ({key})
+            UNION ALL
+            SELECT {columns} FROM (SELECT *, {place} AS _place FROM ({changes})) WHERE _place = 1 AND sign = 1"""
+
+    def definition(self, table: Table) -> list[str]:
+        """The statements that make the table's buckets known to a catalog; none if it has no buckets."""
+        if table.name not in self.buckets:
+            return []
+        return self._bucketed(table, self.parts[table.name][0]).definition(table.file_schema)
+
     def find(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The rows that match ``wanted``, a frame of some of the table's columns."""
+        """The rows that match ``wanted``, a stored frame of some of the table's columns."""
         parts = self.parts.get(table.name, [])
+        if not parts:
+            return self.read(table)
+        column = wanted.columns[0]
+        values = [row[0] for row in wanted.select(column).take(FEW_KEYS + 1)]
+
+        def matches(rows: DataFrame) -> DataFrame:
+            narrowed = rows.where(F.col(column).isin(set(values))) if len(values) <= FEW_KEYS else rows
+            return narrowed.join(wanted, wanted.columns, "left_semi")
+
         if len(parts) > 1 and set(wanted.columns) <= set(table.key):
             # A key matches with all its history or not at all, so only the matches need resolving.
-            history = self._base(table).unionByName(self._scan(table, parts[1:]))
-            rows = _last_word(table, history.join(wanted, wanted.columns, "left_semi")).where("sign = 1")
+            history = matches(self._base(table)).unionByName(matches(self._scan(table, parts[1:])))
+            rows = _last_word(table, history).where("sign = 1")
         else:
-            rows = self.read(table).join(wanted, wanted.columns, "left_semi")
+            rows = matches(self.read(table))
         return rows.selectExpr(*table.columns)
 
     def _base(self, table: Table) -> DataFrame:
@@ -135,11 +173,12 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that takes writes and sees them. Each write returns its change: the stored rows with a ``sign``.
 
-    Different tables may be written from different threads.
+    ``before`` is the state without them. Different tables may be written from different threads.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder, stage: Stage):
         super().__init__(spark, folder)
+        self.before = Snapshot(spark, folder)
         self.stage = stage
         self._written: set[Table] = set()
 
@@ -158,23 +197,25 @@ class Transaction(Snapshot):
         return self._append(table, gone.unionByName(_signed(rows.selectExpr(*table.columns), 1)))
 
     def upsert(self, table: Table, batch: DataFrame, staged: bool = False) -> DataFrame:
-        """Merge rows, one per key. A stored row is replaced whole unless it takes precedence.
+        """Merge rows, one per key. A stored row is replaced whole if the new one takes precedence.
 
-        So the outcome does not depend on the order of batches, and a repeated batch changes nothing.
-        The batch is staged unless the caller has done so. Its size is then known, and for a small one
-        the stored table is scanned but not shuffled.
+        So the outcome does not depend on the order of batches, and a repeated batch writes nothing. Only
+        the new rows that win are stored. The returned change lasts until the transaction ends, and also has
+        the rows that they replace, with ``sign`` -1, and the stored rows that held their place, with 0.
+        The batch is staged unless the caller has done so.
         """
         if not (table.precedence and self.exists(table)):
             return self.put(table, batch)
         batch = batch.selectExpr(*table.columns)
         if not staged:
             batch = self.stage(batch)
-        stored = self.find(table, batch.select(*table.key)).withColumn("_is_stored", F.lit(True))
-        wins = F.row_number().over(Window.partitionBy(*table.key).orderBy(*table.precedence())) == 1
-        # A stored row that wins is taken out and put in again, so the change covers every key of the batch.
-        signs = F.array(F.when(F.col("_is_stored"), -1), F.when(wins, 1))
-        rivals = union_all([stored, batch]).withColumn("_signs", signs)
-        return self._append(table, rivals.withColumn("sign", F.explode("_signs")).dropna(subset="sign"))
+        rivals = _signed(self.find(table, batch.select(*table.key)), 0).unionByName(_signed(batch, 1))
+        sign, order = F.col("sign"), Window.partitionBy(*table.key).orderBy(*table.precedence(), "sign")
+        outcome = F.when(F.row_number().over(order) == 1, sign).when(sign == 0, -1)
+        change = self.stage(rivals.withColumn("sign", outcome).dropna(subset="sign"))
+        if not (winners := change.where(sign == 1)).isEmpty():
+            self._append(table, winners)
+        return change
 
     def upsert_all(self, batches: Mapping[Table, DataFrame], staged: bool = False) -> dict[Table, DataFrame]:
         """:meth:`upsert` into several tables side by side, and return the change of each."""
@@ -194,7 +235,7 @@ class Transaction(Snapshot):
         due = [table for table in self._written if len(self.parts[table.name][1:]) > MAX_CHANGES]
         run_together(self.spark, [partial(self._fold_changes, table) for table in due])
         self.version += 1
-        state = {name: getattr(self, name) for name in ("version", "parts", "buckets", "finished_batches")}
+        state = {name: getattr(self, name) for name in ("version", "parts", "buckets", "loaded")}
         self._folder.publish(f"{COMMITS}/{self.version:012d}.json", json.dumps(state, indent=1).encode())
         written = ", ".join(sorted(table.name for table in self._written))
         logger.info("committed version %d of %s: %s", self.version, self._folder.uri, written or "no change")
@@ -203,25 +244,22 @@ class Transaction(Snapshot):
         earlier = self.parts.get(table.name, [])
         part = f"{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex}"
         rows = change.withColumn("_part", F.lit(len(earlier))).to(table.file_schema)
+        options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in table.searched_by}
+        options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        if table.bucketed and not earlier:
+            self.buckets.setdefault(table.name, default_buckets(self.spark))
         if table.name in self.buckets and not earlier:
-            self._bucketed(table, part).write(rows)
+            self._bucketed(table, part).write(rows, options)
         else:
-            write_parquet(rows, f"{self._folder.uri}/{part}", None if earlier else table.partition_by)
+            write_parquet(rows, f"{self._folder.uri}/{part}", None if earlier else table.partition_by, **options)
         self.parts[table.name] = [*earlier, part]
         self._written.add(table)
-        return self._scan(table, [part]).drop("_part")
+        return (self._scan(table, [part]) if earlier else self._base(table)).drop("_part")
 
     def _fold_changes(self, table: Table) -> None:
-        parts = self.parts[table.name]
-        sizes = [self._folder.size(part) for part in parts]
-        first = len(parts) - 2
-        while first > 0 and sum(sizes[first:]) >= FOLD_SHARE * sizes[first - 1]:
-            first -= 1
-        if first == 0:
-            self.compact(table)
-        else:
-            self.parts[table.name] = parts[:first]
-            self._append(table, _last_word(table, self._scan(table, parts[first:])))
+        base, *changes = self.parts[table.name]
+        self.parts[table.name] = [base]
+        self._append(table, _last_word(table, self._scan(table, changes)))
 
 
 class TableSet:

@@ -35,7 +35,15 @@ def follow(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def staged(load: BatchLoader) -> BatchLoader:
+    """The same loader, working on a stored copy of each batch."""
+    return lambda transaction, batch: load(transaction, transaction.stage(batch))
+
+
 def catch_up(stream: DataFrame, tables: TableSet, load: BatchLoader) -> Snapshot:
-    """Load all that the stream has not delivered before, and return the tables as they are then."""
-    follow(stream, tables, load).awaitTermination()
+    """Load all that the stream has not delivered before, and return the tables as they are then.
+
+    Each batch is staged first, so the source is read once however many tables the batch feeds.
+    """
+    follow(stream, tables, staged(load)).awaitTermination()
     return tables.snapshot()

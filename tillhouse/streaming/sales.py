@@ -4,20 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import is_discounted, unless_voided
-from tillhouse.functions.money import cents
+from tillhouse.functions.money import cents_sum
 from tillhouse.reports.activity import in_stores
 from tillhouse.reports.exceptions import spike_alerts
 from tillhouse.reports.trends import STORE_DAY
 from tillhouse.sources.tables import SALES
 from tillhouse.storage.tables import Table, Transaction
-from tillhouse.streaming.state import accumulate, both_sums, in_two_sums, merge_timed_sales, refresh
+from tillhouse.streaming import state
+from tillhouse.streaming.state import accumulate, merge_timed_sales, refresh
 from tillhouse.warehouse import star
 from tillhouse.warehouse.cleaning import spread_by_id
 from tillhouse.warehouse.loading import quarantined
 
 DAILY_SUMS = Table(
     "daily_sums",
-    "location_name STRING, date DATE, tickets BIGINT, voids BIGINT, refunds BIGINT, ordinary DOUBLE, outsized DOUBLE",
+    f"location_name STRING, date DATE, tickets BIGINT, {state.RUNNING_AMOUNT}",
+    key=(*STORE_DAY, "scale"),
+)
+DAILY_COUNTS = Table(
+    "daily_counts",
+    "location_name STRING, date DATE, tickets BIGINT, voids BIGINT, refunds BIGINT",
     key=STORE_DAY,
 )
 DAILY_SALES = Table(
@@ -35,6 +41,7 @@ SPIKE_ALERTS = Table(
     "location_name STRING, date DATE, metric STRING, tickets BIGINT, flagged BIGINT, rate DOUBLE, median_rate DOUBLE",
     key=(*STORE_DAY, "metric"),
 )
+TABLES = (state.TIMED_SALES, DAILY_SUMS, DAILY_COUNTS, DAILY_SALES, HOURLY_THROUGHPUT, SPIKE_ALERTS)
 
 
 def update_sales_fact(transaction: Transaction, batch: DataFrame) -> None:
@@ -50,14 +57,14 @@ def _merged_amounts(transaction: Transaction, batch: DataFrame, zones: DataFrame
             "voids": F.col("voided").cast("int"),
             "refunds": F.col("refunded").cast("int"),
             "discounts": is_discounted().cast("int"),
-            **in_two_sums(unless_voided("total")),
+            **state.as_running_amount(unless_voided("total")),
         }
     )
 
 
 def _daily_sales(sums: DataFrame) -> DataFrame:
-    net_sales = cents(both_sums())
-    return sums.withColumns({"net_sales": net_sales, "aov": net_sales / F.col("tickets")})
+    totals = F.sum("tickets").alias("tickets"), cents_sum(state.running_dollars()).alias("net_sales")
+    return sums.groupBy(*STORE_DAY).agg(*totals).withColumn("aov", F.col("net_sales") / F.col("tickets"))
 
 
 def update_daily_sales(transaction: Transaction, batch: DataFrame, zones: DataFrame) -> None:
@@ -73,5 +80,5 @@ def update_hourly_throughput(transaction: Transaction, batch: DataFrame, zones:
 
 def update_spike_alerts(transaction: Transaction, batch: DataFrame, zones: DataFrame) -> None:
     """Keep :data:`SPIKE_ALERTS` current. A day can move its store's median, so all its days are judged again."""
-    days = accumulate(transaction, DAILY_SUMS, _merged_amounts(transaction, batch, zones))
-    refresh(transaction, SPIKE_ALERTS, days.select("location_name"), spike_alerts, DAILY_SUMS)
+    days = accumulate(transaction, DAILY_COUNTS, _merged_amounts(transaction, batch, zones))
+    refresh(transaction, SPIKE_ALERTS, days.select("location_name"), spike_alerts, DAILY_COUNTS)

@@ -5,15 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact_sum
+from tillhouse.functions.values import or_zero
 from tillhouse.operators.rows import latest_first
 from tillhouse.sources.tables import LINE_ITEMS, ORIGIN, SALES, records_of
 from tillhouse.storage.tables import Table, Transaction
 from tillhouse.warehouse import cleaning
 from tillhouse.warehouse.loading import quarantined
 
-# No real ticket or line comes to this many dollars.
-OUTSIZED_AMOUNT = 1e7
+# The columns of a running sum of money. ``scale`` is part of its table's key.
+RUNNING_AMOUNT = "amount DECIMAL(38, 8), scale INT"
 
 TIMED_SALES = Table(
     "timed_sales",
@@ -21,6 +21,7 @@ TIMED_SALES = Table(
         voided BOOLEAN, refunded BOOLEAN, {ORIGIN}""",
     key=("sale_id",),
     precedence=latest_first,
+    bucketed=True,
 )
 CURRENT_SALES = Table(
     "current_sales",
@@ -28,12 +29,15 @@ CURRENT_SALES = Table(
         total DOUBLE, voided BOOLEAN, refunded BOOLEAN, {ORIGIN}""",
     key=("sale_id",),
     precedence=latest_first,
+    bucketed=True,
 )
 CURRENT_LINES = Table(
     "current_lines",
     f"line_item_id STRING, sale_id STRING, product_id STRING, quantity INT, total DOUBLE, {ORIGIN}",
     key=("line_item_id",),
     precedence=latest_first,
+    bucketed=True,
+    searched_by=("sale_id",),
 )
 CURRENT_PRODUCTS = Table(
     "current_products",
@@ -56,36 +60,38 @@ def merge_tickets(transaction: Transaction, batch: DataFrame, with_products: boo
     rows = {CURRENT_LINES: cleaning.current_lines(lines), CURRENT_SALES: cleaning.current_sales(sales)}
     if with_products:
         rows[CURRENT_PRODUCTS] = cleaning.current_products(lines)
-    return transaction.upsert_all({**rows, **quarantined(sales, SALES), **quarantined(lines, LINE_ITEMS)})
+    changes = transaction.upsert_all({**rows, **quarantined(sales, SALES), **quarantined(lines, LINE_ITEMS)})
+    return {table: changes[table].where("sign != 0") for table in rows}
 
 
-def in_two_sums(amount: Column) -> dict[str, Column]:
-    """The amount as either ``ordinary`` or ``outsized``, for :func:`accumulate`.
+def as_running_amount(dollars: Column) -> dict[str, Column]:
+    """Any double as a decimal ``amount`` in units of ten to the power of ``scale``, for :func:`accumulate`.
 
-    A barcode that was scanned as a price would otherwise round away the real amounts, also after its correction.
+    Decimals are added and taken back without error, so a running sum depends only on the rows that are in it now. Not
+    even a barcode that was scanned as a price leaves a trace once it is corrected. The scale is 0 below 1e15.
     """
-    is_outsized = F.abs(amount) >= OUTSIZED_AMOUNT
-    return {"ordinary": F.when(~is_outsized, amount), "outsized": F.when(is_outsized, amount)}
+    scale = F.greatest(F.floor(F.log10(F.abs(dollars))) - 14, F.lit(0)).cast("int")
+    return {"scale": scale, "amount": or_zero(dollars / F.pow(F.lit(10), scale)).cast("decimal(24, 8)")}
 
 
-def both_sums() -> Column:
-    """The whole of what :func:`in_two_sums` divided."""
-    return F.col("ordinary") + F.col("outsized")
+def running_dollars() -> Column:
+    """A row's :data:`RUNNING_AMOUNT` as a double."""
+    return F.col("amount").cast("double") * F.pow(F.lit(10), "scale")
 
 
 def accumulate(transaction: Transaction, table: Table, amounts: DataFrame) -> DataFrame:
-    """Add amounts to a table of running sums, or take them back, according to their ``sign``. Returns the change.
+    """Add amounts to a table of exact running sums, or take them back, according to their ``sign``. Returns the change.
 
-    The table's first column after its key is a count. A row disappears when that drops to 0.
+    The table's first column outside its key is a count. A row disappears when that drops to 0.
     """
-    types = {name: kind for name, kind in table.types.items() if name not in table.key}
-    sums = {name: exact_sum if kind == "double" else F.sum for name, kind in types.items()}
-    remains = F.col(next(iter(sums))) > 0
+    sums, sign = [name for name in table.columns if name not in table.key], F.col("sign")
+    remains = F.col(sums[0]) > 0
 
     def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*table.key).agg(*(add(name).alias(name) for name, add in sums.items()))
+        return rows.groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in sums))
 
-    moved = summed(amounts.withColumns({name: F.col("sign").cast("bigint") * F.col(name) for name in sums}))
+    signed = {name: F.when(sign > 0, F.col(name)).otherwise(-F.col(name).cast(table.types[name])) for name in sums}
+    moved = summed(amounts.where(sign != 0).withColumns(signed))
     if not transaction.exists(table):
         return transaction.put(table, moved.where(remains))
     moved = transaction.stage(moved)

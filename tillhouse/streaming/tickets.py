@@ -10,7 +10,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.quality.completeness import ticket_baskets
 from tillhouse.reports import compliance, products
 from tillhouse.reports.activity import in_stores
-from tillhouse.storage.tables import Table, Transaction
+from tillhouse.storage.tables import Snapshot, Table, Transaction
 from tillhouse.streaming import state
 from tillhouse.streaming.state import CURRENT_LINES, CURRENT_PRODUCTS, CURRENT_SALES
 from tillhouse.warehouse.cleaning import PRODUCT
@@ -20,27 +20,30 @@ TICKET_BASKETS = Table(
     """sale_id STRING, has_sale BOOLEAN, location_name STRING, total DOUBLE, voided BOOLEAN, line_count BIGINT,
        quantity BIGINT, line_total DOUBLE""",
     key=("sale_id",),
+    bucketed=True,
 )
 OPEN_ISSUES = Table(
     "open_issues",
     "issue STRING, sale_id STRING, location_name STRING, amount DOUBLE",
     key=("issue", "sale_id"),
+    searched_by=("sale_id",),
 )
 STORE_PRODUCTS = Table(
     "store_products",
-    "location_name STRING, product_id STRING, lines BIGINT, quantity BIGINT, ordinary DOUBLE, outsized DOUBLE",
-    key=("location_name", "product_id"),
+    f"location_name STRING, product_id STRING, lines BIGINT, quantity BIGINT, {state.RUNNING_AMOUNT}",
+    key=("location_name", "product_id", "scale"),
 )
 TOP_MOVERS = Table(
     "top_movers",
     "location_name STRING, rank INT, product_name STRING, category STRING, net_sales DOUBLE, quantity BIGINT",
     key=("location_name", "rank"),
 )
+TABLES = (CURRENT_SALES, CURRENT_LINES, CURRENT_PRODUCTS, TICKET_BASKETS, OPEN_ISSUES, STORE_PRODUCTS, TOP_MOVERS)
 
 
 def _update_per_ticket(transaction: Transaction, batch: DataFrame, table: Table, report: Callable) -> None:
     changes = state.merge_tickets(transaction, batch)
-    touched = changes[CURRENT_SALES].select("sale_id").union(changes[CURRENT_LINES].select("sale_id"))
+    touched = changes[CURRENT_SALES].select("sale_id").union(changes[CURRENT_LINES].select("sale_id")).dropna()
     state.refresh(transaction, table, touched, report, CURRENT_SALES, CURRENT_LINES)
 
 
@@ -51,18 +54,21 @@ def update_ticket_baskets(transaction: Transaction, batch: DataFrame) -> None:
 
 def update_open_issues(transaction: Transaction, batch: DataFrame) -> None:
     """Keep :data:`OPEN_ISSUES` current."""
-    _update_per_ticket(transaction, batch, OPEN_ISSUES, partial(compliance.issues, sale_columns=["location_name"]))
+    issues = partial(compliance.issues, sale_columns=["location_name"], stage=transaction.stage)
+    _update_per_ticket(transaction, batch, OPEN_ISSUES, issues)
 
 
-def _sold_changes(sales_now: DataFrame, lines_before: DataFrame, changes: Mapping[Table, DataFrame]) -> DataFrame:
+def _sold_changes(before: Snapshot, now: Snapshot, changes: Mapping[Table, DataFrame]) -> DataFrame:
     """What a batch adds to and takes from each store's sales of each product.
 
     Changed lines are counted under their tickets as they are now, and the lines from before the batch
     under the change of their tickets. Together that is exactly the change of the join.
     """
+    sales_now = now.find(CURRENT_SALES, changes[CURRENT_LINES].select("sale_id").dropna())
+    lines_before = before.find(CURRENT_LINES, changes[CURRENT_SALES].select("sale_id"))
     by_lines = products.sold_lines(changes[CURRENT_LINES], in_stores(sales_now), "location_name")
     by_sales = products.sold_lines(lines_before, in_stores(changes[CURRENT_SALES]), "location_name", "sign")
-    return by_lines.unionByName(by_sales).withColumns({"lines": F.lit(1), **state.in_two_sums(F.col("total"))})
+    return by_lines.unionByName(by_sales).withColumns({"lines": F.lit(1), **state.as_running_amount(F.col("total"))})
 
 
 def update_top_movers(transaction: Transaction, batch: DataFrame) -> None:
@@ -70,14 +76,12 @@ def update_top_movers(transaction: Transaction, batch: DataFrame) -> None:
 
     A store's ranking depends on all its history, so running totals per product are adjusted and not recomputed.
     """
-    lines_before = transaction.read(CURRENT_LINES)
     changes = state.merge_tickets(transaction, batch, with_products=True)
-    sold = _sold_changes(transaction.read(CURRENT_SALES), lines_before, changes)
-    moved = state.accumulate(transaction, STORE_PRODUCTS, sold)
+    moved = state.accumulate(transaction, STORE_PRODUCTS, _sold_changes(transaction.before, transaction, changes))
 
     def ranking(totals: DataFrame) -> DataFrame:
         catalogue = transaction.read(CURRENT_PRODUCTS)
-        labelled = products.with_labels(totals.withColumn("total", state.both_sums()), catalogue)
+        labelled = products.with_labels(totals.withColumn("total", state.running_dollars()), catalogue)
         return products.movers(labelled, by=["location_name"])
 
     labels = changes[CURRENT_PRODUCTS].groupBy(*PRODUCT).agg(F.sum("sign").alias("sign"))

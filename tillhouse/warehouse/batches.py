@@ -1,17 +1,22 @@
-"""Loading export records in monthly batches of arrival, with a log of what each batch did."""
+"""Loading only what is new, in batches by time of arrival.
+
+A commit records the fingerprint of each batch that it loaded: the number of its records and a checksum of their
+origins that no order affects. A batch is loaded again when its fingerprint has changed, so late rows are never lost.
+"""
 
 import datetime as dt
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_start
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.rows import RECORD
 from tillhouse.session import run_together
 from tillhouse.storage.scratch import staging
-from tillhouse.storage.tables import Table, TableSet
+from tillhouse.storage.tables import Snapshot, Table, TableSet
 from tillhouse.warehouse import loading, star
 
 LOAD_LOG = Table(
@@ -21,53 +26,82 @@ LOAD_LOG = Table(
 )
 
 
-def landing_months(*raw: DataFrame) -> list[dt.date]:
-    """The first days of the calendar months in which any of the records landed, oldest first."""
-    months = union_all(records.select(month_start("landed_at").alias("month")) for records in raw).distinct()
-    return sorted(row.month for row in months.collect())
+def _arrival(period: str) -> Column:
+    return month_start("landed_at") if period == "month" else F.to_date("landed_at")
+
+
+def _pending(snapshot: Snapshot, period: str, *raw: DataFrame) -> dict[dt.date, dict[str, str]]:
+    """Each ``"month"`` or ``"day"`` of arrival that is new or has changed, oldest first, with its fingerprint."""
+    marks = union_all(
+        records.select(_arrival(period).alias("start"), F.pmod(F.xxhash64(F.lit(source), *RECORD), 2**20).alias("mark"))
+        for source, records in enumerate(raw)
+    )
+    totals = sorted(marks.groupBy("start").agg(F.count("*"), F.sum("mark")).collect())
+    entries = {start: {f"{period} {start}": f"{count}:{checksum}"} for start, count, checksum in totals}
+    return {start: entry for start, entry in entries.items() if not entry.items() <= snapshot.loaded.items()}
+
 
+def _landed_in(raw: DataFrame, period: str, starts: list[dt.date]) -> DataFrame:
+    # The first condition says no more than the second, but it reaches the scan.
+    return raw.where((F.col("landed_at") >= F.lit(starts[0]).cast("timestamp_ntz")) & _arrival(period).isin(starts))
 
-def split_off_last_month(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records that landed before the last month of arrival, and those that landed in it."""
-    last_month = raw.agg(month_start(F.max("landed_at"))).first()[0]
-    start = F.lit(last_month).cast("timestamp_ntz")
+
+def split_off_last_month(raw: DataFrame, *others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that landed before the last month in which any of them or of the others did, and the rest."""
+    arrivals = union_all(records.select("landed_at") for records in (raw, *others))
+    start = F.lit(arrivals.agg(month_start(F.max("landed_at"))).first()[0]).cast("timestamp_ntz")
     return raw.where(F.col("landed_at") < start), raw.where(F.col("landed_at") >= start)
 
 
 def _extended_log(log: DataFrame, month: dt.date, changes: Mapping[Table, DataFrame]) -> DataFrame:
-    """The log with one more month. It has six rows a month, and is kept in one file."""
+    """The log with the entries of a month. It has six rows a month, and is kept in one file.
+
+    If the month was loaded before, the keys that it inserted then still count as inserted and not as replaced.
+    """
     entries = loading.change_counts(log.sparkSession, {table: changes[table] for table in star.TABLES})
-    extended = union_all([log, entries.withColumn("batch_month", F.lit(month))]).coalesce(1)
+    carried = F.when(F.col("batch_month") == month, -F.col("inserted")).otherwise(F.col("replaced"))
     so_far = Window.partitionBy("table_name").orderBy("batch_month")
-    return extended.withColumn("rows_after", F.sum("inserted").over(so_far))
-
-
-def _load_month(warehouse: TableSet, month: dt.date, backlog: Mapping[Table, DataFrame]) -> None:
-    """Upsert one month of the backlog into all tables and log it, in one commit."""
-    batch = {table: rows.where(F.col("batch_month") == month) for table, rows in backlog.items()}
-    with warehouse.transaction() as transaction:
-        changes = transaction.upsert_all(batch, staged=True)
-        transaction.overwrite(LOAD_LOG, _extended_log(transaction.read(LOAD_LOG), month, changes))
-        transaction.finished_batches.append(month.isoformat())
+    return (
+        union_all([log.withColumn("replaced", carried), entries.withColumn("batch_month", F.lit(month))])
+        .coalesce(1)
+        .groupBy(*LOAD_LOG.key)
+        .agg(F.sum("inserted").alias("inserted"), F.greatest(F.sum("replaced"), F.lit(0)).alias("replaced"))
+        .withColumn("rows_after", F.sum("inserted").over(so_far))
+    )
 
 
 def load_by_month(warehouse: TableSet, raw_sales: DataFrame, raw_lines: DataFrame, zones: DataFrame) -> None:
-    """Load every month of arrival that is not finished, oldest first and in one commit each.
+    """Load every month of arrival that is new or has grown, oldest first and in one commit each, and log it.
 
-    After a stop this goes on at the first unfinished month. A finished month is not looked at again,
-    so offer a month only once it is over, and use a stream for the running one.
+    After a stop this goes on at the first unfinished month. A month that is offered again unchanged changes nothing.
     """
-    finished = warehouse.snapshot().finished_batches
-    months = [month for month in landing_months(raw_sales, raw_lines) if month.isoformat() not in finished]
+    months = _pending(warehouse.snapshot(), "month", raw_sales, raw_lines)
     if not months:
         return
-    is_pending = F.col("landed_at") >= F.lit(months[0]).cast("timestamp_ntz")
-    batch_month = month_start("landed_at")
-    sales, lines = (raw.where(is_pending).withColumn("batch_month", batch_month) for raw in (raw_sales, raw_lines))
-    rows = loading.warehouse_rows(sales, lines, zones, "batch_month")
+    sales, lines = (
+        _landed_in(raw, "month", list(months)).withColumn("batch_month", _arrival("month"))
+        for raw in (raw_sales, raw_lines)
+    )
     with staging(warehouse.spark) as stage:
         # The whole backlog is cleaned in one pass and filed by month, so a batch reads only its own rows.
+        rows = loading.warehouse_rows(sales, lines, zones, stage, "batch_month")
         filings = [partial(stage, rows[table].select("batch_month", *table.columns), "batch_month") for table in rows]
         backlog = dict(zip(rows, run_together(warehouse.spark, filings)))
-        for month in months:
-            _load_month(warehouse, month, backlog)
+        for month, entry in months.items():
+            batch = {table: filed.where(F.col("batch_month") == month) for table, filed in backlog.items()}
+            with warehouse.transaction() as transaction:
+                changes = transaction.upsert_all(batch, staged=True)
+                transaction.overwrite(LOAD_LOG, _extended_log(transaction.read(LOAD_LOG), month, changes))
+                transaction.loaded |= entry
+
+
+def load_new_days(warehouse: TableSet, raw_sales: DataFrame, raw_lines: DataFrame, zones: DataFrame) -> None:
+    """Load every day of arrival that is new or has grown, all in one commit. A current warehouse is left as it is."""
+    days = _pending(warehouse.snapshot(), "day", raw_sales, raw_lines)
+    if not days:
+        return
+    sales, lines = (_landed_in(raw, "day", list(days)) for raw in (raw_sales, raw_lines))
+    with warehouse.transaction() as transaction:
+        transaction.upsert_all(loading.warehouse_rows(sales, lines, zones, transaction.stage))
+        for entry in days.values():
+            transaction.loaded |= entry

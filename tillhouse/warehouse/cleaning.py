@@ -92,9 +92,13 @@ def _identified(raw: DataFrame, source: str) -> DataFrame:
     return raw.where(is_filled(F.col(ID_COLUMNS[source]))).withColumn(ID_COLUMNS[source], _own_id(source))
 
 
+def _timed(raw: DataFrame) -> DataFrame:
+    return raw if "ts_utc" in raw.columns else raw.withColumn("ts_utc", once(_instant()))
+
+
 def accepted_sales(raw: DataFrame) -> DataFrame:
     """Accepted sale rows with a cleaned ``sale_id`` and ``ts_utc``. Other columns are still raw."""
-    return _identified(raw, SALES).withColumn("ts_utc", once(_instant())).where(F.col("ts_utc").isNotNull())
+    return _timed(_identified(raw, SALES)).where(F.col("ts_utc").isNotNull())
 
 
 def accepted_lines(raw: DataFrame) -> DataFrame:
@@ -102,11 +106,12 @@ def accepted_lines(raw: DataFrame) -> DataFrame:
     return _identified(raw, LINE_ITEMS)
 
 
-def rejection_reason(source: str) -> Column:
-    """Why a raw record is not accepted; null if it is."""
+def rejection_reason(source: str, is_timed: bool = False) -> Column:
+    """Why a raw record is not accepted; null if it is. A sale that ``is_timed`` has its ``ts_utc`` already."""
     reason = F.when(~is_filled(F.col(ID_COLUMNS[source])), "missing_id")
     if source == SALES:
-        return reason.when(~is_filled(F.col("ts")), "missing_time").when(_instant().isNull(), "bad_time")
+        instant = F.col("ts_utc") if is_timed else _instant()
+        return reason.when(~is_filled(F.col("ts")), "missing_time").when(instant.isNull(), "bad_time")
     return reason
 
 
@@ -115,9 +120,25 @@ def rejected_records(raw: DataFrame, source: str) -> DataFrame:
     return raw.withColumn("reason", rejection_reason(source)).dropna(subset="reason").dropDuplicates(list(RECORD))
 
 
+def judged_records(raw: DataFrame, source: str, *kept: str) -> DataFrame:
+    """Raw records in the form in which a load stores them once for all its tables.
+
+    They have only the ``kept`` columns, with ``ts_utc`` for ``ts``, and serve the functions here as raw records do.
+    ``rejected`` is null, but for a record that is not accepted: it is then that whole record with its ``reason``.
+    """
+    timed = _timed(raw) if source == SALES else raw
+    reason = rejection_reason(source, is_timed=True)
+    rejected = F.when(reason.isNotNull(), F.struct(*raw.columns, reason.alias("reason")))
+    return timed.select(*("ts_utc" if name == "ts" else name for name in kept), rejected.alias("rejected"))
+
+
+def _cleaned(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+    return rows.withColumns({name: values[name] for name in rows.columns if name in values})
+
+
 def clean_sale_values(rows: DataFrame) -> DataFrame:
     """Clean all of a sale but its id and time: unreadable numbers are 0, unreadable flags false, refunds negative."""
-    return rows.withColumns(_sale_values()).withColumns(_sale_figures())
+    return _cleaned(rows, _sale_values()).withColumns(_sale_figures())
 
 
 def clean_product(rows: DataFrame) -> DataFrame:
@@ -127,7 +148,7 @@ def clean_product(rows: DataFrame) -> DataFrame:
 
 def clean_line_values(rows: DataFrame) -> DataFrame:
     """Clean all of a line but its id. Unreadable numbers are 0, except ``unit_cost``, which is then null."""
-    return rows.withColumns(_line_values())
+    return _cleaned(rows, _line_values())
 
 
 def typed_sales(raw: DataFrame) -> DataFrame:

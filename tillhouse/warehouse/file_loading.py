@@ -10,6 +10,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources import landing
 from tillhouse.sources.export_files import FILE_COLUMNS, file_records, file_verdicts, is_refused, parse_files
 from tillhouse.sources.tables import LINE_ITEMS, SALES
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Table, TableSet, Transaction
 from tillhouse.warehouse.cleaning import rejection_reason
 from tillhouse.warehouse.loading import change_counts, warehouse_rows
@@ -39,16 +40,19 @@ def _parse_once(transaction: Transaction, files: DataFrame) -> DataFrame:
     return transaction.stage(parse_files(files).hint("rebalance"))
 
 
-def _rows_to_merge(parsed: DataFrame, loadable: DataFrame, zones: DataFrame) -> dict[Table, DataFrame]:
-    """The refused files among ``parsed``, and the warehouse's rows from the records among ``loadable``."""
-    rows = warehouse_rows(file_records(loadable, SALES), file_records(loadable, LINE_ITEMS), zones)
-    return {**rows, REFUSED_FILES: parsed.where(is_refused()).dropDuplicates(["file_id"])}
+def _merge(
+    transaction: Transaction, parsed: DataFrame, loadable: DataFrame, zones: DataFrame
+) -> dict[Table, DataFrame]:
+    """Set aside the refused files among ``parsed``, and merge the records among ``loadable``."""
+    sales, lines = file_records(loadable, SALES), file_records(loadable, LINE_ITEMS)
+    rows = warehouse_rows(sales, lines, zones, transaction.stage)
+    return transaction.upsert_all({**rows, REFUSED_FILES: parsed.where(is_refused()).dropDuplicates(["file_id"])})
 
 
 def merge_files(transaction: Transaction, files: DataFrame, zones: DataFrame) -> dict[Table, DataFrame]:
     """Merge export files into the six tables and set bad files and records aside. Returns each table's change."""
     parsed = _parse_once(transaction, files)
-    return transaction.upsert_all(_rows_to_merge(parsed, parsed, zones))
+    return _merge(transaction, parsed, parsed, zones)
 
 
 def load_files(warehouse: TableSet, sales: Sequence[str], line_items: Sequence[str], zones: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def load_files(warehouse: TableSet, sales: Sequence[str], line_items: Sequence[s
     """
     with warehouse.transaction() as transaction:
         changes = merge_files(transaction, landing.read_files(warehouse.spark, sales, line_items), zones)
-    return change_counts(warehouse.spark, changes)
+        return materialize(change_counts(warehouse.spark, changes))
 
 
 def judge_runs(pull_log: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -88,4 +92,4 @@ def load_pulls(warehouse: TableSet, landing_dir: str, zones: DataFrame) -> None:
         runs = transaction.put(FETCH_RUNS, judge_runs(pulls, file_verdicts(parsed)))
         good_pulls = lookup(pulls, runs.where("loaded"), "run_id", how="left_semi")
         loadable = lookup(parsed, good_pulls.select(F.col("pull_id").alias("file_id")), "file_id", how="left_semi")
-        transaction.upsert_all(_rows_to_merge(parsed, loadable, zones))
+        _merge(transaction, parsed, loadable, zones)

@@ -1,6 +1,8 @@
 """Merging raw export records into a stored warehouse."""
 
 from collections.abc import Mapping
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +10,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import cents_sum
 from tillhouse.functions.values import or_zero
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.rows import RECORD
+from tillhouse.operators.rows import ARRIVAL, RECORD
+from tillhouse.session import run_together
+from tillhouse.sources.export_files import ALIASES
 from tillhouse.sources.tables import LINE_ITEMS, RECORD_TABLES, SALES, SCHEMAS
+from tillhouse.storage.scratch import Stage
 from tillhouse.storage.tables import Snapshot, Table, TableSet
 from tillhouse.warehouse import cleaning, star
-from tillhouse.warehouse.views import publish_views
+from tillhouse.warehouse.views import ITEMS_VIEW, SALES_VIEW, publish_views
 
 # For each source, the table of records that were set aside: all their raw columns and the reason.
 QUARANTINE = {
@@ -30,53 +35,62 @@ def quarantined(raw: DataFrame, source: str) -> dict[Table, DataFrame]:
     return {QUARANTINE[source]: cleaning.rejected_records(raw, source)}
 
 
-def warehouse_rows(raw_sales: DataFrame, raw_lines: DataFrame, zones: DataFrame, *by: str) -> dict[Table, DataFrame]:
-    """The rows that raw records give each of the six tables and the two quarantine tables."""
-    return {
-        **star.line_tables(raw_lines, *by),
-        **star.sale_tables(raw_sales, zones, *by),
-        **quarantined(raw_sales, SALES),
-        **quarantined(raw_lines, LINE_ITEMS),
+def stage_records(raw: DataFrame, source: str, stage: Stage, *by: str) -> DataFrame:
+    """Read and judge raw records once, and store what the warehouse's tables need of them."""
+    return cleaning.spread_by_id(stage(cleaning.judged_records(raw, source, *ALIASES[source], *ARRIVAL, *by)), source)
+
+
+def warehouse_rows(
+    raw_sales: DataFrame, raw_lines: DataFrame, zones: DataFrame, stage: Stage, *by: str
+) -> dict[Table, DataFrame]:
+    """The rows that raw records give each table of the star schema and the two quarantine tables."""
+    sources = {SALES: raw_sales, LINE_ITEMS: raw_lines}
+    stagings = [partial(stage_records, raw, source, stage, *by) for source, raw in sources.items()]
+    judged = dict(zip(sources, run_together(zones.sparkSession, stagings)))
+    rejected = {
+        QUARANTINE[source]: records.dropna(subset="rejected").select("rejected.*").dropDuplicates(list(RECORD))
+        for source, records in judged.items()
     }
+    return {**star.line_tables(judged[LINE_ITEMS], *by), **star.sale_tables(judged[SALES], zones, *by), **rejected}
 
 
 def check_keys(written: Mapping[Table, DataFrame]) -> None:
-    """Raise :class:`BrokenKeyError` unless the key of every row is filled and unique in its table."""
+    """Raise :class:`BrokenKeyError` unless the key of every row is filled and unique in its table.
+
+    Each table is counted by its own key, so a bucketed one is not shuffled.
+    """
 
-    def keys_of(table: Table) -> DataFrame:
+    def broken_keys(table: Table) -> DataFrame:
         key = F.array(*(F.col(name).cast("string") for name in table.key))
-        return written[table].select(F.lit(table.name).alias("table"), key.alias("key"))
+        counted = written[table].groupBy(*table.key).agg(F.count("*").alias("rows"))
+        faulty = counted.where(reduce(or_, map(F.isnull, table.key), F.col("rows") > 1))
+        return faulty.select(F.lit(table.name).alias("table"), key.alias("key"), "rows")
 
-    keys = union_all(map(keys_of, written))
-    counted = keys.groupBy("table", "key").agg(F.count("*").alias("rows"))
-    broken = counted.where((F.col("rows") > 1) | F.exists("key", F.isnull)).orderBy("table", "key").first()
-    if broken:
+    if broken := union_all(map(broken_keys, written)).orderBy("table", "key").first():
         raise BrokenKeyError(f"{broken.table} has {broken.rows} row(s) with key {broken.key}")
 
 
 def load_records(warehouse: TableSet, raw_sales: DataFrame, raw_lines: DataFrame, zones: DataFrame) -> None:
     """Merge raw records into the warehouse in one commit. Nothing is published unless the written keys are sound."""
     with warehouse.transaction() as transaction:
-        changes = transaction.upsert_all(warehouse_rows(raw_sales, raw_lines, zones))
+        changes = transaction.upsert_all(warehouse_rows(raw_sales, raw_lines, zones, transaction.stage))
         check_keys({table: changes[table].where("sign = 1") for table in star.TABLES})
 
 
-def with_action(rows: DataFrame, table: Table, change: DataFrame) -> DataFrame:
-    """Add what an upsert did to each of a table's rows: ``inserted``, ``replaced`` or ``kept``."""
-    action = F.when(F.min("sign") < 0, "replaced").otherwise("inserted")
-    actions = change.groupBy(*table.key).agg(action.alias("action"))
-    return rows.join(actions, list(table.key), "left").fillna({"action": "kept"})
+def actions(table: Table, change: DataFrame) -> DataFrame:
+    """Each key of an upsert's batch with its ``action``: ``replaced`` if it was stored before, else ``inserted``."""
+    return change.groupBy(*table.key).agg(F.when(F.min("sign") <= 0, "replaced").otherwise("inserted").alias("action"))
 
 
 def change_counts(spark: SparkSession, changes: Mapping[Table, DataFrame]) -> DataFrame:
-    """For each table of an upsert, how many keys it ``inserted`` and how many it ``replaced``."""
+    """For each table of an upsert, how many keys it ``inserted`` and how many it ``replaced``, changed or not."""
     # A row without a sign for each table keeps those in the result that got nothing.
     names = spark.tvf.explode(F.lit([table.name for table in changes])).toDF("table_name")
     signs = [change.select(F.lit(table.name).alias("table_name"), "sign") for table, change in changes.items()]
     return (
         union_all([names, *signs])
         .groupBy("table_name")
-        .agg(or_zero(F.sum("sign")).alias("inserted"), F.count_if(F.col("sign") < 0).alias("replaced"))
+        .agg(or_zero(F.sum("sign")).alias("inserted"), F.count_if(F.col("sign") <= 0).alias("replaced"))
     )
 
 
@@ -91,3 +105,17 @@ def control_totals(snapshot: Snapshot) -> DataFrame:
         )
         for name, rows in contents.items()
     )
+
+
+def published_totals(reader: SparkSession, database: str) -> DataFrame:
+    """The rows, voided rows and summed ``total`` per store and date that a session finds under each view's name."""
+    return union_all(
+        reader.sql(f"SELECT location_name, date, voided, total FROM {database}.{name}")
+        .groupBy(F.lit(name).alias("view_name"), "location_name", "date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if("voided").alias("voided_rows"),
+            cents_sum("total").alias("total_amount"),
+        )
+        for name in (SALES_VIEW, ITEMS_VIEW)
+    )

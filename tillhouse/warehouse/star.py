@@ -52,10 +52,11 @@ FACT_SALES = Table(
     "fact_sales",
     f"""sale_id STRING, calendar_key BIGINT, location_id INT, staff_key STRING, order_type STRING, subtotal DOUBLE,
         discount_amount DOUBLE, tax_amount DOUBLE, total DOUBLE, number_of_items INT, voided BOOLEAN,
-        refunded BOOLEAN, discount_rate DOUBLE, {ORIGIN}, utc_month DATE""",
+        refunded BOOLEAN, discount_rate DOUBLE, store_key BIGINT, {ORIGIN}, utc_month DATE""",
     key=("sale_id",),
     precedence=latest_first,
     partition_by="utc_month",
+    bucketed=True,
 )
 FACT_LINE_ITEMS = Table(
     "fact_line_items",
@@ -63,6 +64,14 @@ FACT_LINE_ITEMS = Table(
         discount DOUBLE, {ORIGIN}""",
     key=("line_item_id",),
     precedence=latest_first,
+    bucketed=True,
+)
+# The zone of every store name, also of one that lost its id to another. It places each sale in the calendar.
+STORE_CLOCKS = Table(
+    "store_clocks",
+    f"store_key BIGINT, location_name STRING, tz STRING, {ORIGIN}",
+    key=("store_key",),
+    precedence=latest_first,
 )
 
 DIMENSIONS = (DIM_LOCATION, DIM_STAFF, DIM_PRODUCT, DIM_CALENDAR)
@@ -71,8 +80,8 @@ TABLES = DIMENSIONS + FACTS
 
 
 def published_columns(table: Table) -> list[str]:
-    """A table's columns without those that only serve merging and partitioning."""
-    return [name for name in table.columns if name not in (*ARRIVAL, table.partition_by)]
+    """A table's columns without those that only serve merging, partitioning and finding a sale's zone."""
+    return [name for name in table.columns if name not in (*ARRIVAL, table.partition_by, "store_key")]
 
 
 def _latest_spellings(raw_sales: DataFrame, column: str, *by: str) -> DataFrame:
@@ -81,11 +90,19 @@ def _latest_spellings(raw_sales: DataFrame, column: str, *by: str) -> DataFrame:
     return spellings.select(clean_text(F.col(column)).alias(column), *ARRIVAL, *by).where(F.col(column).isNotNull())
 
 
+def _store_rows(raw_sales: DataFrame, zones: DataFrame, key: str, value: Column, *by: str) -> DataFrame:
+    stores = _latest_spellings(raw_sales, "location_name", *by)
+    return cleaning.with_zone(latest(stores.withColumn(key, value), key, *by), zones)
+
+
 def location_rows(raw_sales: DataFrame, zones: DataFrame, *by: str) -> DataFrame:
     """Each store id with the name on its latest record and that name's zone."""
-    stores = _latest_spellings(raw_sales, "location_name", *by)
-    keyed = stores.withColumn("location_id", keys.location_id(F.col("location_name")))
-    return cleaning.with_zone(latest(keyed, "location_id", *by), zones)
+    return _store_rows(raw_sales, zones, "location_id", keys.location_id(F.col("location_name")), *by)
+
+
+def clock_rows(raw_sales: DataFrame, zones: DataFrame, *by: str) -> DataFrame:
+    """Each store name with its zone."""
+    return _store_rows(raw_sales, zones, "store_key", keys.store_key(F.col("location_name")), *by)
 
 
 def staff_rows(raw_sales: DataFrame, *by: str) -> DataFrame:
@@ -117,6 +134,7 @@ def sale_rows(raw_sales: DataFrame, *by: str) -> DataFrame:
         {
             "calendar_key": keys.calendar_key(F.col("ts_utc")),
             "location_id": keys.location_id(F.col("location_name")),
+            "store_key": keys.store_key(F.col("location_name")),
             "staff_key": keys.staff_key(F.col("staff_id")),
             "utc_month": month_start("ts_utc"),
         }
@@ -129,12 +147,13 @@ def line_rows(raw_lines: DataFrame, *by: str) -> DataFrame:
 
 
 def sale_tables(raw_sales: DataFrame, zones: DataFrame, *by: str) -> dict[Table, DataFrame]:
-    """The rows of the four tables that come from sale records."""
+    """The rows of the tables that come from sale records."""
     return {
         FACT_SALES: sale_rows(raw_sales, *by),
         DIM_CALENDAR: calendar_rows(raw_sales, zones, *by),
         DIM_LOCATION: location_rows(raw_sales, zones, *by),
         DIM_STAFF: staff_rows(raw_sales, *by),
+        STORE_CLOCKS: clock_rows(raw_sales, zones, *by),
     }
 
 

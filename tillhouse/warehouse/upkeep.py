@@ -1,20 +1,76 @@
-"""Keeping a warehouse fast as it grows."""
+"""Keeping a warehouse fast as it grows, and right when its stores' zones are corrected."""
 
+from collections.abc import Sequence
 from functools import partial
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.measures import unless_voided
+from tillhouse.functions.money import cents_sum
+from tillhouse.functions.times import DEFAULT_ZONE, in_utc
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.session import run_together
-from tillhouse.storage.tables import TableSet
-from tillhouse.warehouse import star
+from tillhouse.storage.tables import Snapshot, Table, TableSet
+from tillhouse.warehouse import cleaning, star, views
+
+_CELL = ("location_name", "date", "daypart")
 
 
-def compact_warehouse(warehouse: TableSet, buckets: int | None = None) -> None:
-    """Fold all changes into the six tables, in one commit that alters no row.
+def compact_warehouse(warehouse: TableSet, buckets: int | None = None, others: Sequence[Table] = ()) -> None:
+    """Fold all changes into the star schema's tables and into the ``others``, in one commit that alters no row.
 
-    With ``buckets``, the two facts are bucketed by their key from now on. Neither a load nor a reader then
-    shuffles a stored fact to match it with newer rows, however many those are. Keys are unique, so the
-    buckets are even.
+    With ``buckets``, the bucketed tables get that many from now on. Keys are unique, so the buckets are even.
     """
     with warehouse.transaction() as transaction:
-        rewrites = [partial(transaction.compact, table) for table in star.DIMENSIONS]
-        rewrites += [partial(transaction.compact, table, buckets) for table in star.FACTS]
+        tables = filter(transaction.exists, (*star.TABLES, star.STORE_CLOCKS, *others))
+        rewrites = [partial(transaction.compact, table, buckets if table.bucketed else None) for table in tables]
         run_together(warehouse.spark, rewrites)
+
+
+def _restated_calendar(snapshot: Snapshot, raw_sales: DataFrame, zones: DataFrame) -> DataFrame:
+    """The calendar of the records, and the start of any minute whose stored sales are no longer among them."""
+    clocks = snapshot.read(star.STORE_CLOCKS).select("store_key", "tz")
+    stored = lookup(snapshot.read(star.FACT_SALES), clocks, "store_key", how="left").fillna({"tz": DEFAULT_ZONE})
+    key = star.DIM_CALENDAR.key
+    minutes = union_all([star.calendar_rows(raw_sales, zones).select(*key, "ts_utc"), stored.select(*key)])
+    earliest = F.coalesce(F.min("ts_utc"), in_utc(F.timestamp_seconds(F.col("calendar_key") * 60)))
+    return cleaning.with_calendar(minutes.groupBy(*key).agg(earliest.alias("ts_utc")))
+
+
+def rezone(warehouse: TableSet, raw_sales: DataFrame, zones: DataFrame) -> None:
+    """Put a new zone table in force over all history, in one commit that rewrites no fact, and publish the views.
+
+    ``raw_sales`` are the records that were loaded. They give the calendar its seconds and its minutes with only
+    superseded sales. Without them every sale still gets its new local time, to the minute.
+    """
+    with warehouse.transaction() as transaction:
+        for table in (star.DIM_LOCATION, star.STORE_CLOCKS):
+            transaction.overwrite(table, cleaning.with_zone(transaction.read(table).drop("tz"), zones))
+        transaction.overwrite(star.DIM_CALENDAR, _restated_calendar(transaction, raw_sales, zones))
+    views.publish_views(transaction)
+
+
+def moved_sales(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The stores, dates and dayparts that sales entered or left by a :func:`rezone`, with their net sales each time."""
+    cell = F.struct(*_CELL)
+    old = views.sales_view(before.read).select("sale_id", cell.alias("old"))
+    new = views.sales_view(after.read).select("sale_id", cell.alias("new"), "total", "voided")
+    moved, is_new = F.col("old") != F.col("new"), F.col("is_new") == 1
+
+    def net_sales(counts: Column) -> Column:
+        return cents_sum(F.when(counts, unless_voided("total")))
+
+    return (
+        old.join(new, "sale_id")
+        .select("*", F.posexplode(F.array("old", "new")).alias("is_new", "cell"))
+        .groupBy(*(f"cell.{name}" for name in _CELL))
+        .agg(
+            F.count_if(moved & is_new).alias("tickets_in"),
+            F.count_if(moved & ~is_new).alias("tickets_out"),
+            net_sales(~is_new).alias("net_sales_before"),
+            net_sales(is_new).alias("net_sales_after"),
+        )
+        .where("tickets_in + tickets_out > 0")
+    )

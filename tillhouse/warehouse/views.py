@@ -1,10 +1,12 @@
 """The two views that join the facts back to their dimensions.
 
-All joins are outer, so a sale without a store or a line without a sale stays, with nulls. ``read``
-gives the rows of a table; it is usually the ``read`` method of a snapshot.
+All joins are outer, so a sale without a store or a line without a sale stays, with nulls. The views are written in SQL
+over the tables in braces, so that the same text gives a DataFrame and a view in the catalog. ``read`` gives the rows
+of a table; it is usually the ``read`` method of a snapshot.
 """
 
 import datetime as dt
+import threading
 from collections.abc import Callable
 from functools import cache
 
@@ -13,47 +15,57 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import calendar_key
 from tillhouse.functions.times import DEFAULT_ZONE, month_start
-from tillhouse.operators.joins import lookup
 from tillhouse.storage.tables import Snapshot, Table
 from tillhouse.warehouse import star
-from tillhouse.warehouse.cleaning import PRODUCT
 
 Reader = Callable[[Table], DataFrame]
 
 SALES_VIEW = "sales_enriched"
 ITEMS_VIEW = "items_enriched"
 
-_PLACE_AND_TIME = ("location_name", "tz", "ts_local", "date", "hour")
-_TICKET_FACTS = ("location_id", "order_type", "voided", "refunded")
-
-
-def _published(read: Reader, table: Table) -> DataFrame:
-    return read(table).selectExpr(*star.published_columns(table))
-
-
-def _located(rows: DataFrame, read: Reader) -> DataFrame:
-    located = lookup(rows, _published(read, star.DIM_LOCATION), "location_id", how="left")
-    zoned = located.withColumn("calendar_zone", F.coalesce("tz", F.lit(DEFAULT_ZONE)))
-    calendar = _published(read, star.DIM_CALENDAR).withColumnRenamed("tz", "calendar_zone")
-    return lookup(zoned, calendar, "calendar_key", "calendar_zone", how="left")
+_SOURCES = (*star.TABLES, star.STORE_CLOCKS)
+
+# As in operators.joins, the null-safe comparisons let adaptive execution split a hot key.
+_PLACE_AND_TIME = f"""
+    LEFT JOIN {{dim_location}} AS store ON store.location_id <=> sale.location_id
+    LEFT JOIN {{store_clocks}} AS clock ON clock.store_key <=> sale.store_key
+    LEFT JOIN {{dim_calendar}} AS calendar
+        ON calendar.calendar_key <=> sale.calendar_key AND calendar.tz <=> coalesce(clock.tz, '{DEFAULT_ZONE}')"""
+
+_QUERIES = {
+    SALES_VIEW: f"""
+    SELECT sale_id, sale.calendar_key, sale.location_id, sale.staff_key, order_type, subtotal, discount_amount,
+           tax_amount, total, number_of_items, voided, refunded, discount_rate,
+           store.location_name, store.tz, ts_local, date, hour, day_of_week, daypart, staff_id
+    FROM {{fact_sales}} AS sale {_PLACE_AND_TIME}
+    LEFT JOIN {{dim_staff}} AS cashier ON cashier.staff_key <=> sale.staff_key""",
+    # The facts meet first, while both are narrow. A line without a ticket gets a key of its own that matches nothing,
+    # since no id starts with a blank. Such lines would otherwise all go to one task.
+    ITEMS_VIEW: f"""
+    SELECT line_item_id, line.sale_id, line.product_key, quantity, unit_price, line.total, discount,
+           sale.location_id, order_type, voided, refunded, store.location_name, store.tz, ts_local, date, hour, daypart,
+           product_id, product_name, category
+    FROM {{fact_line_items}} AS line
+    LEFT JOIN {{fact_sales}} AS sale ON sale.sale_id <=> coalesce(line.sale_id, ' ' || line_item_id) {_PLACE_AND_TIME}
+    LEFT JOIN {{dim_product}} AS product ON product.product_key <=> line.product_key""",
+}
+
+_PUBLISHING = threading.Lock()
+
+
+def _view(name: str, read: Reader) -> DataFrame:
+    tables = {table.name: read(table) for table in _SOURCES if f"{{{table.name}}}" in _QUERIES[name]}
+    return tables[star.FACT_SALES.name].sparkSession.sql(_QUERIES[name], **tables)
 
 
 def sales_view(read: Reader) -> DataFrame:
-    """Every sale with its store, local calendar and cashier."""
-    located = _located(_published(read, star.FACT_SALES), read)
-    staffed = lookup(located, _published(read, star.DIM_STAFF), "staff_key", how="left")
-    facts = star.published_columns(star.FACT_SALES)
-    return staffed.selectExpr(*facts, *_PLACE_AND_TIME, "day_of_week", "daypart", "staff_id")
+    """Every sale with its store, its cashier, and the local calendar of the store on its own record."""
+    return _view(SALES_VIEW, read)
 
 
 def items_view(read: Reader) -> DataFrame:
     """Every line with its product's latest labels and its ticket's flags, store and local calendar."""
-    # The facts meet first, while both are narrow. Names and calendar columns stay out of that shuffle.
-    tickets = read(star.FACT_SALES).select("sale_id", "calendar_key", *_TICKET_FACTS)
-    lines = _located(lookup(_published(read, star.FACT_LINE_ITEMS), tickets, "sale_id", how="left"), read)
-    labelled = lookup(lines, _published(read, star.DIM_PRODUCT), "product_key", how="left")
-    facts = star.published_columns(star.FACT_LINE_ITEMS)
-    return labelled.selectExpr(*facts, *_TICKET_FACTS, *_PLACE_AND_TIME, "daypart", *PRODUCT)
+    return _view(ITEMS_VIEW, read)
 
 
 def within(read: Reader, first: dt.date, last: dt.date, days_before: int = 0) -> Reader:
@@ -65,14 +77,32 @@ def within(read: Reader, first: dt.date, last: dt.date, days_before: int = 0) ->
     return lambda table: read(table).where(in_months & in_minutes) if table is star.FACT_SALES else read(table)
 
 
+def _view_queries(snapshot: Snapshot, show_staff_ids: bool) -> dict[str, str]:
+    tables = {table.name: f"({snapshot.as_sql(table)})" for table in _SOURCES}
+    queries = {name: query.format(**tables) for name, query in _QUERIES.items()}
+    if not show_staff_ids:
+        queries[SALES_VIEW] = f"SELECT * EXCEPT (staff_id) FROM ({queries[SALES_VIEW]})"
+    return queries
+
+
+def view_statements(snapshot: Snapshot, show_staff_ids: bool = True) -> list[str]:
+    """Plain Spark SQL that defines both views in an application that has neither this library nor the same catalog."""
+    queries = _view_queries(snapshot, show_staff_ids)
+    tables = [statement for table in _SOURCES for statement in snapshot.definition(table)]
+    return [*tables, *(f"CREATE OR REPLACE VIEW {name} AS {query}" for name, query in queries.items())]
+
+
 def publish_views(snapshot: Snapshot, show_staff_ids: bool = True) -> dict[str, DataFrame]:
-    """Register both views of a snapshot for SQL in its session, and return them by name.
+    """Make both views show this snapshot in the session's current database, and return their rows by name.
 
-    Without ``show_staff_ids`` cashiers appear only under their pseudonymous key.
+    Every session that shares the catalog finds them there, and with a metastore every application. Without
+    ``show_staff_ids`` cashiers appear only under their pseudonymous key.
     """
-    read = cache(snapshot.read)
+    spark, read = snapshot.spark, cache(snapshot.read)
     sales = sales_view(read)
     views = {SALES_VIEW: sales if show_staff_ids else sales.drop("staff_id"), ITEMS_VIEW: items_view(read)}
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
+    with _PUBLISHING:
+        for name, query in _view_queries(snapshot, show_staff_ids).items():
+            # Replacing a view would drop it first, and a reader might find none.
+            spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
     return views
