@@ -35,10 +35,10 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _CHARACTER_CLASSES = {
     "small_letters": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]",
     "capitals": r"\p{L}",
-    "stops": r"[.,;:]",
+    # Digits come in bursts. As a class of their own, a few long numbers would condemn a short text.
+    "stops_and_digits": r"[.,;:\p{N}]",
     "symbols": r"[#*$%&|<>]",
     "exclamations": r"[!?]",
-    "digits": r"\p{N}",
 }
 
 
