@@ -42,7 +42,7 @@ def test_held_out_documents_get_confident_and_right_scores(scored):
 def test_the_evidence_is_the_exact_nearest_examples_under_the_whole_corpus_s_idf(model, scored):
     rows, terms, counts = model.vocabulary.count([(text or "").encode() for _, text in CORPUS])
     vectors = np.zeros((len(CORPUS), len(model.vocabulary)))
-    vectors[rows, terms] = counts
+    vectors[rows, terms] = 1 + np.log(counts)
     vectors *= (1 + np.log((1 + len(CORPUS)) / (1 + (vectors > 0).sum(axis=0)))) * (model.electorate.idf > 0)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     for row in scored:
