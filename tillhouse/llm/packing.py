@@ -24,7 +24,7 @@ OPEN_WINDOWS = 64
 MAX_PADDING = 16
 
 # The leftovers of this many partitions are merged by one task, which leaves at most one sequence unfilled.
-MERGED_PARTITIONS = 256
+MERGED_PARTITIONS = 8
 
 # A sequence's id is the number of its task, then a bit that is set for merged leftovers, then its number in the task.
 _TASK_SHIFT, _MERGED = 33, 1 << 32
