@@ -27,6 +27,11 @@ class Exports:
         """All exported records of a source, for work that takes each record on its own."""
         return spread(self.table(RECORD_TABLES[source]), "row_no")
 
+    @cached_property
+    def loadable(self) -> tuple[DataFrame, DataFrame]:
+        """The sale and the line records for a load, which judges each on its own before it compares any."""
+        return self.records(SALES), self.records(LINE_ITEMS)
+
     @cached_property
     def raw_sales(self) -> DataFrame:
         """All exported sale records, for work that compares those of one ticket."""
@@ -72,6 +77,12 @@ class Exports:
         """One cleaned row per ticket, in its store's time."""
         return cleaning.in_store_time(self.sales, self.zones)
 
+    @cached_property
+    def trial_sales(self) -> DataFrame:
+        """One cleaned row per ticket that was exported under the promotion trials, in its store's time."""
+        raw = cleaning.spread_by_id(self.table("trial_sale_exports"), SALES)
+        return cleaning.in_store_time(cleaning.current_sales(raw), self.zones)
+
     @cached_property
     def lines(self) -> DataFrame:
         """One cleaned row per line."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models import forecast, incidents, segments, uplift, void_risk
+from tillhouse.models import forecast, incidents, segments, trials, uplift, void_risk
 from tillhouse.plans.inputs import Exports
 from tillhouse.reports import exceptions
 from tillhouse.storage.scratch import materialize
@@ -43,3 +43,9 @@ def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net sales that each promotion added or cost, against full-price tickets like those it was used on."""
     exports = Exports(spark, data_dir)
     return uplift.promotion_effects(exports.local_sales, exports.items)
+
+
+def promotion_trial_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits and net sales that each trial promotion added, against the stores and days that went without."""
+    exports = Exports(spark, data_dir)
+    return trials.trial_effects(exports.trial_sales, exports.table("promotion_periods"))

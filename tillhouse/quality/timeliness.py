@@ -33,6 +33,11 @@ def _time_fault() -> Column:
     return F.when(in_future, "after_arrival").when(~_arrived_within(CLOCK_RESET_DAYS), "clock_reset")
 
 
+def believable(sales: DataFrame) -> DataFrame:
+    """The sales that are dated neither after their export nor by a clock that was reset."""
+    return sales.where(_time_fault().isNull())
+
+
 def implausible_times(sales: DataFrame) -> DataFrame:
     """The tickets that are dated after their own export or years before it, with that ``reason``."""
     judged = sales.select("sale_id", "location_name", "ts_utc", "landed_at", _time_fault().alias("reason"))
@@ -43,8 +48,7 @@ def trading_gaps(sales: DataFrame) -> DataFrame:
     """The runs of local dates without a believable sale between a store's first and last one."""
     previous = F.lag("date").over(Window.partitionBy("location_name").orderBy("date"))
     return (
-        in_stores(sales)
-        .where(_time_fault().isNull())
+        in_stores(believable(sales))
         .select("location_name", "date")
         .distinct()
         .select(

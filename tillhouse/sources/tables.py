@@ -17,12 +17,18 @@ ID_COLUMNS = {SALES: "sale_id", LINE_ITEMS: "line_item_id"}
 
 ORIGIN = "export_id BIGINT, row_no BIGINT, landed_at TIMESTAMP_NTZ"
 
+_SALE_RECORD = f"""
+    sale_id STRING, ts STRING, location_name STRING, order_type STRING, subtotal STRING,
+    discount_amount STRING, tax_amount STRING, total STRING, number_of_items STRING, staff_id STRING,
+    voided STRING, refunded STRING, tender STRING, customer_type STRING, promo_code STRING,
+    tax_excise STRING, tax_local STRING, tax_state STRING, {ORIGIN}"""
+
 SCHEMAS = {
-    "sale_exports": f"""
-        sale_id STRING, ts STRING, location_name STRING, order_type STRING, subtotal STRING,
-        discount_amount STRING, tax_amount STRING, total STRING, number_of_items STRING, staff_id STRING,
-        voided STRING, refunded STRING, tender STRING, customer_type STRING, promo_code STRING,
-        tax_excise STRING, tax_local STRING, tax_state STRING, {ORIGIN}""",
+    "sale_exports": _SALE_RECORD,
+    "trial_sale_exports": _SALE_RECORD,
+    "promotion_periods": """
+        period_id BIGINT, promo_code STRING, location_name STRING, start_date DATE, end_date DATE, percent_off INT,
+        channel STRING""",
     "line_item_exports": f"""
         line_item_id STRING, sale_id STRING, product_id STRING, product_name STRING, category STRING,
         quantity STRING, unit_price STRING, total STRING, discount STRING, unit_cost STRING, {ORIGIN}""",
