@@ -50,6 +50,15 @@ def with_running_totals(rows: DataFrame, order: Order, by: Sequence[str] = (), *
     return lookup(ranged, ranged.groupBy(*ranges).agg(*sums), *ranges).withColumns(running).drop("_range")
 
 
+def with_running_totals_of_few(rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
+    """:func:`with_running_totals` by a single window, for rows whose number does not grow with the data."""
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    frames = {"running": so_far, "all": so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)}
+    return rows.withColumns(
+        {f"{kind}_{name}": F.sum(amounts[name]).over(frame) for name in amounts for kind, frame in frames.items()}
+    )
+
+
 def with_previous(
     rows: DataFrame, key: str, order: Sequence[str], value: str, crowded_rows: int = CROWDED_ROWS
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import cents_sum, exact_sum
 from tillhouse.functions.times import week_start
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import top, with_running_totals
+from tillhouse.operators.ordering import top, with_running_totals, with_running_totals_of_few
 from tillhouse.reports.activity import in_stores
 from tillhouse.storage.scratch import materialize
 
@@ -73,10 +73,12 @@ def weekly_movers(lines: DataFrame, sales: DataFrame, products: DataFrame, count
 
     standing = F.struct((-F.col("net_sales")).alias("lead"), *LABEL)
     earlier = totals.withColumns({"week_start": F.date_add("week_start", 7), "standing": standing})
-    targets = lookup(earlier, leaders, *by, *LABEL).select(*by, "rank", F.col("standing").alias("target"))
-    not_behind = F.count_if(F.col("standing") <= F.col("target")).cast("int")
-    places = lookup(earlier, targets, *by).groupBy(*by, "rank").agg(not_behind.alias("prev_rank"))
-    return lookup(leaders, places, *by, "rank", how="left")
+    by_rank = F.map_from_entries(F.collect_list(F.struct("rank", "standing")))
+    targets = lookup(earlier, leaders, *by, *LABEL).groupBy(*by).agg(by_rank.alias("targets"))
+    not_behind = [F.count_if(F.col("standing") <= F.col("targets")[rank]) for rank in range(1, count + 1)]
+    places = lookup(earlier, targets, *by).groupBy(*by).agg(F.array(*not_behind).alias("places"))
+    prev_rank = F.nullifzero(F.get("places", F.col("rank") - 1).cast("int"))
+    return lookup(leaders, places, *by, how="left").withColumn("prev_rank", prev_rank).drop("places")
 
 
 def margin_movers(sold: DataFrame, products: DataFrame, count: int = TOP_COUNT) -> DataFrame:
@@ -101,14 +103,16 @@ def margin_movers(sold: DataFrame, products: DataFrame, count: int = TOP_COUNT)
     return top(totals, [F.desc("margin"), *LABEL], count).select("rank", *totals.columns)
 
 
-def pareto(totals: DataFrame, name: str) -> DataFrame:
+def pareto(totals: DataFrame, name: str, few: bool = False) -> DataFrame:
     """Add ``rank``, ``share``, ``running_share`` and ``in_top_80`` by net sales, with ties going by ``name``.
 
-    The row that crosses the line is inside it. Unless the grand total is positive there are no shares.
+    The row that crosses the line is inside it. Unless the grand total is positive there are no shares. Totals that are
+    known to be ``few`` are ranked by one task.
     """
+    accumulate = with_running_totals_of_few if few else with_running_totals
     # Whole cents add up without error, which decides a row that starts exactly on the line.
     own, running, total = F.rint(F.col("net_sales") * 100), F.col("running_cents"), F.col("all_cents")
-    return with_running_totals(totals, [F.desc("net_sales"), name], count=F.lit(1), cents=own).withColumns(
+    return accumulate(totals, [F.desc("net_sales"), name], count=F.lit(1), cents=own).withColumns(
         {
             "rank": F.col("running_count"),
             "share": F.when(total > 0, own / total),
@@ -121,8 +125,8 @@ def pareto(totals: DataFrame, name: str) -> DataFrame:
 def category_pareto(items: DataFrame) -> DataFrame:
     """:func:`pareto` of the known categories of sold items, or of their :func:`product_totals`."""
     totals = items.where(F.col("category").isNotNull()).groupBy("category").agg(cents_sum("total").alias("net_sales"))
-    rank = F.col("rank").cast("int")
-    return pareto(totals, "category").select("category", rank, "net_sales", "share", "running_share", "in_top_80")
+    ranked = pareto(totals, "category", few=True)
+    return ranked.select("category", F.col("rank").cast("int"), "net_sales", "share", "running_share", "in_top_80")
 
 
 def product_pareto(sold: DataFrame, products: DataFrame) -> DataFrame:
