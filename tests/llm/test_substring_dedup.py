@@ -58,6 +58,15 @@ def test_crowded_anchors_are_cut_again_and_lose_nothing(spark, monkeypatch):
     assert len(grams) > 2
 
 
+def test_the_spans_gathered_for_a_row_do_not_grow_with_its_copies(spark, monkeypatch):
+    gathered, store = [], substring_dedup.materialize
+    monkeypatch.setattr(substring_dedup, "materialize", lambda rows: gathered.append(store(rows)) or gathered[-1])
+    rows = [(None, prose(150, "a row without an id"))] * 300
+    assert results(remove_repeated_strings(documents(spark, rows))) == as_tuples(brute_force(rows, 400))
+    [[_, spans]] = gathered[0].collect()
+    assert len(spans) == len(set(spans)) < 300
+
+
 def test_a_character_that_a_span_cuts_through_is_not_in_the_kept_text(spark):
     found = remove_repeated_strings(documents(spark, [(1, "1 repeated é"), (2, "2 repeated è")]), window=8)
     assert as_tuples(found.select("kept_bytes", "kept_text")) == [(b"1\xa9", "1"), (b"2\xa8", "2")]

@@ -144,7 +144,8 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES, shard_b
     texts = docs.select(row_key(), text_bytes())
     with staging(spark) as stage, releasing_shuffles(spark):
         found = _find_spans(texts, window, grams, shard_bytes, stage)
-        spans = materialize(found.groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("spans")))
+        # Repeated rows share a key. As a set, their spans are those of one text however often it comes.
+        spans = materialize(found.groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("spans")))
 
     whole = F.col("whole")
     marked = docs.select(row_key(), valid_text().alias("whole")).join(spans, "key", "left")
