@@ -3,8 +3,15 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 the columns of ``documents`` and drop any others. Ids, languages and sources may be null, and ids may repeat. Texts of
 any length are handled whole, and no documents give no rows.
+
+As a script, this keeps the result of every stage, and after a stop goes on at the first unfinished one::
+
+    spark-submit corpus_pipeline.py --data DIR --output DIR
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +21,8 @@ from tillhouse.llm.jobs import packed_pieces
 from tillhouse.llm.near_dedup import drop_near_duplicates
 from tillhouse.llm.pii import find_personal_data
 from tillhouse.llm.quality_classifier import score_quality
+from tillhouse.llm.stages import run_stages
+from tillhouse.session import build_session
 from tillhouse.storage.scratch import materialize, staging
 
 
@@ -65,3 +74,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages that an output folder still lacks, and print how many rows each stage left and where."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, metavar="DIR", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, metavar="DIR", help="a shared folder for the results of the stages")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    for name, path in run_stages(spark, STAGES, args.data, args.output).items():
+        print(f"{name}\t{spark.read.parquet(path).count()}\t{path}")
+
+
+if __name__ == "__main__":
+    main()
