@@ -39,6 +39,14 @@ def test_every_stage_s_decisions_reach_the_packed_ids(spark, data_dir):
     assert_packed(corpus_pipeline.run(spark, data_dir).collect(), expected, 2048)
 
 
+def test_the_script_reports_what_each_stage_left(spark, data_dir, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[2:4])
+    corpus_pipeline.main(["--data", data_dir, "--output", str(tmp_path)])
+    report = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [line[:2] for line in report] == [["decontamination", "77"], ["pii", "77"]]
+    assert spark.read.parquet(report[-1][2]).where("doc_id = 400").first().text.endswith("[EMAIL]")
+
+
 def odd_documents(spark):
     rows = [(doc_id, text, None, None, None) for doc_id, text in odd_rows() + CLEAN]
     clashes = ("score", "kept", "keeper", "contaminated", "spans", "redacted", "ids", "start")
