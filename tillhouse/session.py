@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Loads and streams run the same plans again and again, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session brings classes of its own. With a class loader for each, every stream would compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Nobody watches a scheduled job, so it spends no time on describing itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
