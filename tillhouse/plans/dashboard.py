@@ -55,12 +55,12 @@ def same_store_prev_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def manager_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the warehouse up to date, then store and return every panel for the default selection."""
     exports, warehouse = Exports(spark, data_dir), TableSet(spark, output_dir)
-    batches.load_new_days(warehouse, exports.raw_sales, exports.raw_lines, exports.zones)
+    batches.load_new_days(warehouse, *exports.loadable, exports.zones)
     return dashboard.refresh(warehouse, display=warehouse)
 
 
 def dashboard_by_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the warehouse up to date, then store and return every panel for every saved filter."""
     exports, warehouse = Exports(spark, data_dir), TableSet(spark, output_dir)
-    batches.load_new_days(warehouse, exports.raw_sales, exports.raw_lines, exports.zones)
+    batches.load_new_days(warehouse, *exports.loadable, exports.zones)
     return dashboard.refresh_saved(warehouse, warehouse, read_lookup(spark, data_dir, "saved_filters"))

@@ -93,7 +93,8 @@ def _unstored(rows: Mapping[Table, DataFrame]) -> views.Reader:
 
 
 def _sale_tables(exports: Exports) -> dict[Table, DataFrame]:
-    return star.sale_tables(loading.stage_records(exports.records(SALES), SALES, materialize), exports.zones)
+    staged = loading.stage_records(exports.records(SALES), SALES, lambda judged: materialize(judged.drop("rejected")))
+    return star.sale_tables(staged, exports.zones)
 
 
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def items_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the whole warehouse in one commit, and return the rows and total amount that a reader then finds."""
     exports, warehouse = Exports(spark, data_dir), TableSet(spark, output_dir)
-    loading.load_records(warehouse, exports.raw_sales, exports.raw_lines, exports.zones)
+    loading.load_records(warehouse, *exports.loadable, exports.zones)
     return loading.control_totals(warehouse.snapshot())
 
 
@@ -122,7 +123,7 @@ def publish_warehouse_views(spark: SparkSession, data_dir: str, output_dir: str
     The rows are counted and summed per view, store and date.
     """
     exports, warehouse = Exports(spark, data_dir), TableSet(spark, output_dir)
-    sales, lines = exports.raw_sales, exports.raw_lines
+    sales, lines = exports.loadable
     loads = zip(batches.split_off_last_month(sales, lines), batches.split_off_last_month(lines, sales))
     found = []
     for load_no, load in enumerate(loads, 1):
@@ -139,7 +140,7 @@ def rezone_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None
     """Put the zone table in force on a warehouse built without one, and show the dates and dayparts that sales left."""
     exports, warehouse = Exports(spark, data_dir), TableSet(spark, output_dir)
     if not warehouse.snapshot().exists(star.FACT_SALES):
-        loading.load_records(warehouse, exports.raw_sales, exports.raw_lines, exports.zones.limit(0))
+        loading.load_records(warehouse, *exports.loadable, exports.zones.limit(0))
     before = warehouse.snapshot()
     upkeep.rezone(warehouse, exports.records(SALES), exports.zones)
     return upkeep.moved_sales(before, warehouse.snapshot())
@@ -151,7 +152,7 @@ def incremental_warehouse_load(spark: SparkSession, data_dir: str, output_dir: s
     Run again on the same ``output_dir``, it loads the months that are not finished or have got more rows since.
     """
     exports, warehouse = Exports(spark, data_dir), TableSet(spark, output_dir)
-    batches.load_by_month(warehouse, exports.raw_sales, exports.raw_lines, exports.zones)
+    batches.load_by_month(warehouse, *exports.loadable, exports.zones)
     snapshot = warehouse.snapshot()
     views.publish_views(snapshot)
     return snapshot.read(batches.LOAD_LOG)

@@ -44,14 +44,15 @@ def warehouse_rows(
     raw_sales: DataFrame, raw_lines: DataFrame, zones: DataFrame, stage: Stage, *by: str
 ) -> dict[Table, DataFrame]:
     """The rows that raw records give each table of the star schema and the two quarantine tables."""
-    sources = {SALES: raw_sales, LINE_ITEMS: raw_lines}
-    stagings = [partial(stage_records, raw, source, stage, *by) for source, raw in sources.items()]
-    judged = dict(zip(sources, run_together(zones.sparkSession, stagings)))
-    rejected = {
-        QUARANTINE[source]: records.dropna(subset="rejected").select("rejected.*").dropDuplicates(list(RECORD))
-        for source, records in judged.items()
-    }
-    return {**star.line_tables(judged[LINE_ITEMS], *by), **star.sale_tables(judged[SALES], zones, *by), **rejected}
+
+    def rows_from(raw: DataFrame, source: str) -> dict[Table, DataFrame]:
+        judged = stage_records(raw, source, stage, *by)
+        tables = star.sale_tables(judged, zones, *by) if source == SALES else star.line_tables(judged, *by)
+        rejected = judged.dropna(subset="rejected").select("rejected.*").dropDuplicates(list(RECORD))
+        return {**tables, QUARANTINE[source]: rejected}
+
+    sources = [partial(rows_from, raw_lines, LINE_ITEMS), partial(rows_from, raw_sales, SALES)]
+    return reduce(or_, run_together(zones.sparkSession, sources))
 
 
 def check_keys(written: Mapping[Table, DataFrame]) -> None:

@@ -8,6 +8,8 @@ The ``*_rows`` functions give one row per key. Given further columns ``by`` that
 they give one per key and batch.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillhouse.functions import keys
 from tillhouse.functions.text import clean_text
 from tillhouse.functions.times import month_start
 from tillhouse.operators.rows import ARRIVAL, latest, latest_first
+from tillhouse.session import run_together
 from tillhouse.sources.tables import ORIGIN
 from tillhouse.storage.tables import Table
 from tillhouse.warehouse import cleaning
@@ -147,14 +150,18 @@ def line_rows(raw_lines: DataFrame, *by: str) -> DataFrame:
 
 
 def sale_tables(raw_sales: DataFrame, zones: DataFrame, *by: str) -> dict[Table, DataFrame]:
-    """The rows of the tables that come from sale records."""
-    return {
-        FACT_SALES: sale_rows(raw_sales, *by),
-        DIM_CALENDAR: calendar_rows(raw_sales, zones, *by),
-        DIM_LOCATION: location_rows(raw_sales, zones, *by),
-        DIM_STAFF: staff_rows(raw_sales, *by),
-        STORE_CLOCKS: clock_rows(raw_sales, zones, *by),
+    """The rows of the tables that come from sale records.
+
+    They are planned side by side, since planning a small batch takes about as long as running it.
+    """
+    plans = {
+        FACT_SALES: partial(sale_rows, raw_sales, *by),
+        DIM_CALENDAR: partial(calendar_rows, raw_sales, zones, *by),
+        DIM_LOCATION: partial(location_rows, raw_sales, zones, *by),
+        DIM_STAFF: partial(staff_rows, raw_sales, *by),
+        STORE_CLOCKS: partial(clock_rows, raw_sales, zones, *by),
     }
+    return dict(zip(plans, run_together(raw_sales.sparkSession, plans.values())))
 
 
 def line_tables(raw_lines: DataFrame, *by: str) -> dict[Table, DataFrame]:

@@ -8,13 +8,14 @@ of a table; it is usually the ``read`` method of a snapshot.
 import datetime as dt
 import threading
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import calendar_key
 from tillhouse.functions.times import DEFAULT_ZONE, month_start
+from tillhouse.session import run_together
 from tillhouse.storage.tables import Snapshot, Table
 from tillhouse.warehouse import star
 
@@ -101,8 +102,11 @@ def publish_views(snapshot: Snapshot, show_staff_ids: bool = True) -> dict[str,
     spark, read = snapshot.spark, cache(snapshot.read)
     sales = sales_view(read)
     views = {SALES_VIEW: sales if show_staff_ids else sales.drop("staff_id"), ITEMS_VIEW: items_view(read)}
+
+    def publish(name: str, query: str) -> None:
+        # Replacing a view would drop it first, and a reader might find none.
+        spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
+
     with _PUBLISHING:
-        for name, query in _view_queries(snapshot, show_staff_ids).items():
-            # Replacing a view would drop it first, and a reader might find none.
-            spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
+        run_together(spark, [partial(publish, *view) for view in _view_queries(snapshot, show_staff_ids).items()])
     return views
