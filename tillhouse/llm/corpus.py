@@ -4,10 +4,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.frames import spread
+from tillhouse.storage.folders import Folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# A single file of up to this size is seldom more than one row group, and so is dealt over up to this many tasks.
+SMALL_FILE_BYTES = 32 * 1024**2
+SMALL_FILE_TASKS = 16
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet``, which is one file or a folder of them."""
@@ -15,8 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``documents``, spread over the cores if it is only a few files."""
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+    """The table ``documents``, spread over the cores if it is one small file. The rows are the same either way."""
+    docs, table = read_table(spark, data_dir, "documents"), Folder(spark, f"{data_dir}/documents.parquet")
+    if table.is_file() and table.size("") <= SMALL_FILE_BYTES:
+        return docs.repartition(min(spark.sparkContext.defaultParallelism, SMALL_FILE_TASKS), "doc_id")
+    return docs
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
