@@ -70,6 +70,26 @@ def test_the_examples_are_bounded(spark):
     assert 25 < len(fit_toxicity_model(documents(spark, CORPUS), labels, max_examples=50).example_ids) <= 50
 
 
+def test_a_small_index_takes_fewer_examples_and_loses_no_insult(spark):
+    labels = frame(spark, [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(400)], LABELS)
+    model = fit_toxicity_model(documents(spark, CORPUS), labels, max_postings=400)
+    postings = model.vocabulary.count([text_of(doc_id).encode() for doc_id in model.example_ids.tolist()])
+    assert len(model.example_ids) <= 200 and len(postings.rows) <= 400
+    assert set(model.vocabulary.count([insult.encode() for insult in INSULTS]).rows) == {0, 1, 2, 3}
+
+
+def test_one_stray_word_counts_for_less_than_a_tirade(model):
+    (stray, tirade), _ = model.score([b"a wumpish day", b"wumpish, wumpish, wumpish day"])
+    assert stray < tirade
+
+
+def test_an_insult_that_three_examples_repeat_is_learned(spark):
+    rows = [(doc_id, prose(50, doc_id) + " zorkly zorkly" * (doc_id < 3)) for doc_id in range(30)]
+    labels = frame(spark, [(doc_id, int(doc_id < 3)) for doc_id in range(30)], LABELS)
+    _, evidence = fit_toxicity_model(documents(spark, rows), labels).score([b"you zorkly thing"])
+    assert {example["doc_id"] for example in evidence[0].as_py()} == {0, 1, 2}
+
+
 def test_without_examples_nothing_is_toxic(spark):
     nothing = documents(spark, [])
     model = fit_toxicity_model(nothing, frame(spark, [], LABELS))

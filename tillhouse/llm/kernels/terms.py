@@ -23,16 +23,18 @@ def _terms(words: Words) -> Iterator[np.ndarray]:
 
 
 def document_frequencies(texts: Sequence[bytes], groups: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every term of the texts, and a matrix of how many texts of each group have it."""
+    """Every term of the texts, and a matrix of how many texts of each group have it once, and then more than once."""
     words = Words(texts, WITHOUT_PUNCTUATION)
-    found, counts = [], []
+    found, counts, width = [], [], 2 * n_groups
     for terms in _terms(words):
         distinct, numbers = np.unique(terms, return_inverse=True)
         pairs = np.sort(numbers * len(texts) + words.owners)
-        numbers, owners = np.divmod(pairs[runs_of(pairs)[0]], len(texts))
+        first, uses = runs_of(pairs)
+        numbers, owners = np.divmod(pairs[first], len(texts))
+        columns = groups[owners] + n_groups * (uses > 1)
         found.append(distinct)
-        counts.append(np.bincount(numbers * n_groups + groups[owners], minlength=len(distinct) * n_groups))
-    return np.concatenate(found).view(np.int64), np.concatenate(counts).reshape(-1, n_groups)
+        counts.append(np.bincount(numbers * width + columns, minlength=len(distinct) * width))
+    return np.concatenate(found).view(np.int64), np.concatenate(counts, dtype=np.int32).reshape(-1, width)
 
 
 class Vocabulary:

@@ -2,13 +2,14 @@
 
 A few words make a text toxic, and over all its words they would vanish in a cosine. So the vectors are TF-IDF over the
 terms that the labels tie to toxicity. Each document's exact nearest examples come from a block-max inverted index, and
-vote with the square of their cosine. A logistic curve turns the votes into a probability. It is fitted on the votes
-that each example gets from a model that has seen neither its text nor its label.
+vote with the square of their cosine. A cosine cannot tell one stray word from a tirade, so the votes are counted a
+second time, discounted for a text with few such terms. A logistic curve turns both tallies into a probability. It is
+fitted on the votes that each example gets from a model that has seen neither its text nor its label.
 
 The model has a bounded size and is broadcast. The documents are scanned and never shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,33 +22,41 @@ from tillhouse.llm.kernels.block_max import BlockMaxIndex, Sparse
 from tillhouse.llm.kernels.logistic import Logistic
 from tillhouse.llm.kernels.terms import Vocabulary, document_frequencies
 from tillhouse.llm.tasks import Values, annotate, bounded_sample, lists_of, map_slices, text_bytes, valid_text
+from tillhouse.operators.frames import once
 from tillhouse.operators.rows import first_per_key
-from tillhouse.storage.scratch import releasing_shuffles, staging
+from tillhouse.storage.scratch import Stage, releasing_shuffles, staging
 
-# The bounds of the model: labelled examples, terms, and pairs of the two. The last makes an index of 100 MB at most.
+# The bounds of the labelled sample: its examples, and their pairs with terms, which make an index of 100 MB at most.
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 4096
 MAX_POSTINGS = 2_000_000
 
 NEIGHBOURS = 15
 FOLDS = 4
 
 # A term counts if toxic examples have it this many times as often as others, and if it passes a G-test that only one
-# term in 100,000 passes by chance.
+# term in 100,000 passes by chance. Far fewer terms are repeated within a text, so for such uses one in 200 will do.
 MIN_LIFT = 5
 MIN_G = 19.51
+MIN_G_REPEATED = 7.88
+
+# Discounted votes count half if a text's TF-IDF vector has this length. Its other words do not dilute them.
+HALF_TRUST_LENGTH = 20
 
 # Examples are counted in groups: twice their fold, plus 1 if they are toxic.
 _GROUPS = 2 * FOLDS
+_USES = ("once", "often")
+# Toxic and other votes, in full and discounted.
+_TALLIES = 4
 _PENALTY = 0.05
 _SCORED = "score DOUBLE, evidence ARRAY<STRUCT<doc_id: BIGINT, toxic: BOOLEAN, cosine: DOUBLE>>"
 
 
-def unit_vectors(counts: Sparse, idf: np.ndarray) -> Sparse:
-    """TF-IDF vectors of length 1, with logarithmic term frequencies. Terms whose IDF is 0 are left out."""
+def unit_vectors(counts: Sparse, idf: np.ndarray, n_texts: int) -> tuple[Sparse, np.ndarray]:
+    """Logarithmic TF-IDF vectors scaled to length 1, and the lengths they had. Terms whose IDF is 0 are left out."""
     rows, terms, values = counts.take(idf[counts.columns] > 0)
     weights = (1 + np.log(values)) * idf[terms]
-    return Sparse(rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows])
+    lengths = np.sqrt(np.bincount(rows, weights**2, n_texts))
+    return Sparse(rows, terms, weights / lengths[rows]), lengths
 
 
 class Electorate:
@@ -55,7 +64,7 @@ class Electorate:
 
     def __init__(self, counts: Sparse, toxic: np.ndarray, idf: np.ndarray, neighbours: int):
         self.toxic, self.idf, self._neighbours = toxic, idf, neighbours
-        vectors = unit_vectors(counts, idf)
+        vectors, _ = unit_vectors(counts, idf, len(toxic))
         # Examples with the same two heaviest terms become adjacent, which keeps the bounds of a block tight.
         ranked, places = vectors.ranked()
         heaviest = np.full((2, len(toxic)), len(idf))
@@ -65,11 +74,12 @@ class Electorate:
         self._index = BlockMaxIndex(renumbered.take(np.argsort(renumbered.rows, kind="stable")), len(toxic), len(idf))
 
     def poll(self, counts: Sparse, n_texts: int) -> tuple[Sparse, np.ndarray]:
-        """The cosines of each text's nearest examples, and the logarithms of 1 plus its toxic and its other votes."""
-        texts, places, cosines = self._index.nearest(unit_vectors(counts, self.idf), self._neighbours)
-        examples = self._examples[places]
-        votes = np.bincount(2 * texts + ~self.toxic[examples], cosines**2, 2 * n_texts)
-        return Sparse(texts, examples, cosines), np.log1p(votes.reshape(-1, 2))
+        """The cosines of each text's nearest examples, and the logarithm of 1 plus each tally of their votes."""
+        vectors, lengths = unit_vectors(counts, self.idf, n_texts)
+        texts, places, cosines = self._index.nearest(vectors, self._neighbours)
+        examples, trust = self._examples[places], lengths**2 / (lengths**2 + HALF_TRUST_LENGTH**2)
+        votes = np.bincount(2 * texts + ~self.toxic[examples], cosines**2, 2 * n_texts).reshape(-1, 2)
+        return Sparse(texts, examples, cosines), np.log1p(np.hstack([votes, votes * trust[:, None]]))
 
 
 @dataclass(frozen=True)
@@ -104,41 +114,49 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return distinct.withColumn("group", 2 * F.pmod("hash", F.lit(FOLDS)) + F.col("toxic").cast("int"))
 
 
-def _strength(sizes: dict[int, int], without_fold: int | None) -> Column:
-    """The G statistic of a term over the examples outside a fold, or null if the term does not count there."""
-    folds = [fold for fold in range(FOLDS) if fold != without_fold]
-    clean, toxic = (sum(F.col(f"n{2 * fold + label}") for fold in folds) for label in (0, 1))
-    all_clean, all_toxic = (sum(sizes.get(2 * fold + label, 0) for fold in folds) + 0.5 for label in (0, 1))
-    share = (clean + toxic) / (all_clean + all_toxic)
+def _tells(sizes: dict[int, int], without_fold: int | None) -> Column:
+    """Whether the examples outside a fold tie a term to toxicity."""
+    groups = [[2 * fold + label for fold in range(FOLDS) if fold != without_fold] for label in (0, 1)]
+    all_clean, all_toxic = (sum(sizes.get(group, 0) for group in some) + 0.5 for some in groups)
 
-    def surprise(count: Column, total: float) -> Column:
-        return F.when(count > 0, 2 * count * F.log(count / (total * share))).otherwise(0.0)
+    def passes(uses: Sequence[str], min_g: float) -> Column:
+        clean, toxic = (sum(F.col(f"{use}{group}") for use in uses for group in some) for some in groups)
+        share = (clean + toxic) / (all_clean + all_toxic)
+        g = sum(
+            F.when(count > 0, 2 * count * F.log(count / (total * share))).otherwise(0.0)
+            for count, total in ((clean, all_clean), (toxic, all_toxic))
+        )
+        return (toxic / all_toxic >= MIN_LIFT * clean / all_clean) & (g >= min_g)
 
-    g = surprise(clean, all_clean) + surprise(toxic, all_toxic)
-    return F.when((toxic / all_toxic >= MIN_LIFT * clean / all_clean) & (g >= MIN_G), g)
+    return passes(_USES, MIN_G) | passes(_USES, 0) & passes(["often"], MIN_G_REPEATED)
 
 
-def _select_terms(examples: DataFrame) -> pa.Table:
-    """The strongest terms, with ``counts_in``: whether each counts without each fold, and lastly with all folds."""
+def _telling_terms(examples: DataFrame, stage: Stage) -> DataFrame:
+    """Each telling ``term``, its ``postings``, and ``counts_in``: whether it tells without each fold and with all."""
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[Values]:
         for part in parts:
             terms, counts = document_frequencies(part["text"].to_pylist(), part["group"].to_numpy(), _GROUPS)
-            yield terms, *counts.T.astype(np.int32)
+            yield terms, *counts.T
 
-    names = [f"n{group}" for group in range(_GROUPS)]
+    names = [f"{use}{group}" for use in _USES for group in range(_GROUPS)]
     schema = ", ".join(["term BIGINT", *(f"{name} INT" for name in names)])
     partial_counts = map_slices(examples.select(text_bytes(), "group"), schema, count)
     counts = partial_counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in names))
     sizes = dict(examples.groupBy("group").count().collect())
-    rated = counts.select(
-        "term",
-        F.array(*(_strength(sizes, fold) for fold in (*range(FOLDS), None))).alias("strengths"),
-        sum(map(F.col, names)).alias("postings"),
-    ).withColumn("strength", F.array_max("strengths"))
-    strongest = rated.dropna(subset="strength").orderBy(F.desc("strength"), "term").limit(MAX_TERMS)
-    terms = strongest.withColumn("counts_in", F.transform("strengths", lambda g: g.isNotNull())).toArrow()
-    return terms.filter(pc.less_equal(pc.cumulative_sum(terms["postings"]), MAX_POSTINGS))
+    verdicts = F.array(*(_tells(sizes, fold) for fold in (*range(FOLDS), None)))
+    rated = counts.select("term", sum(map(F.col, names)).alias("postings"), once(verdicts).alias("counts_in"))
+    return stage(rated.where(F.array_contains("counts_in", True)))
+
+
+def _sample_that_fits(examples: DataFrame, max_postings: int, stage: Stage) -> tuple[DataFrame, pa.Table]:
+    """The examples, halved as often as it takes to index all their telling terms, and those terms."""
+    while True:
+        terms = _telling_terms(examples, stage)
+        if (terms.agg(F.sum("postings")).first()[0] or 0) <= max_postings:
+            return examples, terms.toArrow().sort_by("term")
+        n_examples = examples.count()
+        examples = stage(bounded_sample(examples, "hash", n_examples // 2, n_examples))
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -167,17 +185,22 @@ def _with_term_counts(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, neighbours: int = NEIGHBOURS
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_postings: int = MAX_POSTINGS,
+    neighbours: int = NEIGHBOURS,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``) on some of ``docs`` (``doc_id``, ``text``).
 
-    At most ``max_examples`` labelled documents become examples. Document frequencies are counted over all documents.
+    At most ``max_examples`` labelled documents become examples, and fewer if their index would have more than
+    ``max_postings`` entries. No term is left out for its size. Document frequencies are counted over all documents.
+
     Labels with a null in them, or without a document, are ignored. An id with several texts gives one example.
     """
     spark = docs.sparkSession
     with staging(spark) as stage, releasing_shuffles(spark):
-        labelled = stage(_examples(docs, labels, max_examples))
-        terms = _select_terms(labelled)
+        labelled, terms = _sample_that_fits(stage(_examples(docs, labels, max_examples)), max_postings, stage)
         vocabulary = Vocabulary(terms["term"].to_numpy())
         examples = _with_term_counts(labelled, vocabulary).toArrow().sort_by("hash")
     counts_in = pc.list_flatten(terms["counts_in"]).to_numpy().reshape(-1, FOLDS + 1)
@@ -187,7 +210,7 @@ def fit_toxicity_model(
     counts = Sparse(*(field.to_numpy() for field in (entries.value_parent_indices(), *entries.flatten().flatten())))
     toxic, folds = examples["toxic"].to_numpy(), examples["group"].to_numpy() // 2
     # One more row is a harmless text without votes, so that a model without examples calls nothing toxic.
-    votes = np.zeros((len(toxic) + 1, 2))
+    votes = np.zeros((len(toxic) + 1, _TALLIES))
     for fold in range(FOLDS):
         held_out = folds[counts.rows] == fold
         others = Electorate(counts.take(~held_out), toxic, idfs[fold], neighbours)
