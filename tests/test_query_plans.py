@@ -8,6 +8,7 @@ import pytest
 from tests.support.comparing import assert_as_stated
 from tillhouse.plans import dashboard, products, sales, streams, warehouse
 from tillhouse.plans.inputs import Exports
+from tillhouse.reports import saved_filters
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import TableSet
@@ -55,6 +56,17 @@ def test_joins_need_no_broadcast_and_no_nested_loop(spark, odd_dir, configured,
     assert_as_stated(rows, odd_dir, job.__name__)
 
 
+def test_many_filters_go_to_the_sales_in_blocks(spark, odd_dir, configured, plan_of, monkeypatch):
+    configured(AS_IF_LARGE)
+    monkeypatch.setattr("tillhouse.sources.tables.BROADCAST_BYTES", 0)
+    monkeypatch.setattr(saved_filters, "BLOCK_BYTES", 400)
+    rows = dashboard.filter_sales(spark, odd_dir)
+    plan = plan_of(rows)
+    assert len(re.findall(r"\(\d+\) BroadcastHashJoin", plan)) > 1
+    assert not re.search(r"hashpartitioning\(.*daypart", plan)
+    assert_as_stated(rows, odd_dir, "filter_sales")
+
+
 def test_a_ticket_with_most_of_the_lines_is_split_over_tasks(spark, tmp_path, configured, plan_of):
     origin = "1L AS export_id", "id AS row_no", "TIMESTAMP_NTZ '2026-03-02' AS landed_at"
     labels = "'Tea' AS product_name", "'Drinks' AS category", "string(id) AS total"

@@ -1,16 +1,22 @@
-"""Applying a whole table of saved selections in one pass, however many there are.
+"""Applying a whole table of saved selections at once, however many there are.
 
 A row of ``filters`` has a ``filter_id`` and the fields of a :class:`tillhouse.reports.selection.Selection`,
 and selects the same rows.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import DAYPARTS
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.reports.selection import DEFAULT_DAYS, TICKET_LISTS
 
+# Filters are broadcast in blocks of about this many bytes, which is thousands of them. Each block takes one pass.
+BLOCK_BYTES = 4 * 1024**2
+
 
 def _is_open(name: str) -> Column:
     """True if the filter's list has no entries, and so allows everything."""
@@ -25,11 +31,16 @@ def _covers(date: Column) -> Column:
 def _joined(rows: DataFrame, filters: DataFrame, conditions: list[Column]) -> DataFrame:
     """One row per row and filter that allows its daypart and meets the conditions.
 
-    A filter is listed under each daypart that it allows, which makes this a hash join.
+    A filter is listed under each daypart that it allows, which makes this a hash join. The filters always go to the
+    rows, since a shuffle by daypart would put all rows into three tasks.
     """
+    [n_bytes] = filters.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    n_blocks = math.ceil((n_bytes or 1) / BLOCK_BYTES)
     dayparts = F.when(_is_open("dayparts"), F.lit(list(DAYPARTS))).otherwise(F.array_distinct("dayparts"))
     listed = filters.withColumn("allowed_daypart", F.explode(dayparts))
-    return rows.join(listed, [F.col("daypart").eqNullSafe(F.col("allowed_daypart")), *conditions])
+    blocks = (listed.where(F.pmod(F.xxhash64("filter_id"), n_blocks) == block) for block in range(n_blocks))
+    allowed = [F.col("daypart").eqNullSafe(F.col("allowed_daypart")), *conditions]
+    return union_all(rows.join(F.broadcast(block), allowed) for block in blocks)
 
 
 def _matches(rows: DataFrame, filters: DataFrame, categories: Column) -> DataFrame:
