@@ -97,6 +97,16 @@ def test_a_folder_holds_every_row_in_the_order_of_its_id(spark, tmp_path):
         write_token_files(docs, str(tmp_path), tokenizer_file(FILE_TOKENIZER), 2)
 
 
+def test_a_mass_of_equal_rows_is_written_by_several_tasks(spark, tmp_path, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(0, 800, numPartitions=8).selectExpr("IF(id % 10 = 0, id, 5) AS doc_id", "'tea' AS text")
+    write_token_files(docs, str(tmp_path), tokenizer_file(FILE_TOKENIZER), 2)
+    sizes = [row.n_tokens for row in read_manifest(spark, str(tmp_path)).collect()]
+    assert max(sizes) < sum(sizes) / 2
+    stored = sorted(read_token_files(spark, str(tmp_path)).select("start", "doc_id").collect())
+    assert [row.doc_id for row in stored] == [0, *[5] * 720, *range(10, 800, 10)]
+
+
 def test_no_documents_give_an_empty_folder(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(FILE_TOKENIZER), 2)
     assert read_token_files(spark, str(tmp_path)).isEmpty()

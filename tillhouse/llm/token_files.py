@@ -70,8 +70,9 @@ def write_token_files(
             yield [partition], [number], [name], [writer.n_tokens]
 
     order = F.col("doc_id"), F.xxhash64("text")
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
-    rows = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Equal rows may come in any order. The partition they came from lets a mass of them span many ranges.
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes(), F.spark_partition_id().alias("origin"))
+    rows = texts.repartitionByRange(*order, "origin").sortWithinPartitions(*order).drop("origin")
     target.create()
     with staging(spark) as stage, releasing_shuffles(spark):
         files = stage(map_slices(rows, "partition INT, number INT, file STRING, n_tokens BIGINT", write))
