@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import as_tuples, frame, prose, with_clashes
-from tillhouse.llm.chat import Template, format_conversations, parse_turns
+from tillhouse.llm.chat import TURN_CHARS, Template, format_conversations, parse_turns
 from tillhouse.llm.chat_audit import digest_conversations
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -67,3 +67,12 @@ def test_another_template_escapes_its_own_control_strings(spark):
 
 def test_no_turns_give_no_conversations(spark):
     assert digest_conversations(format_conversations(frame(spark, [], TURNS))).isEmpty()
+
+
+def test_a_mass_of_equal_turns_is_cut_into_even_segments(spark, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    # One made-up turn, 800 times over.
+    copies = spark.range(0, 800, numPartitions=8)
+    turns = copies.selectExpr("1 AS conv_id", "0 AS turn", "'user' AS role", "'hi' AS text")
+    segments = format_conversations(turns, segment_chars=100 * (TURN_CHARS + len("userhi"))).collect()
+    assert sorted((row.segment, row.formatted.count("hi")) for row in segments) == [(at, 100) for at in range(8)]

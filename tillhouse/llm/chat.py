@@ -64,8 +64,9 @@ def _in_segments(turns: DataFrame, segment_chars: int) -> DataFrame:
     whole = {"segment": F.lit(0).cast("long"), "is_whole": F.lit(True)}
     if long_ones.isEmpty():
         return turns.withColumns(whole)
-    long_turns = lookup(turns, long_ones, "conv_id", how="left_semi")
-    ranked = with_running_totals(long_turns, ["turn", "role", "text"], by=["conv_id"], size=size)
+    # Equal turns may come in any order. The partition they came from lets many tasks rank a mass of them.
+    long_turns = lookup(turns.withColumn("origin", F.spark_partition_id()), long_ones, "conv_id", how="left_semi")
+    ranked = with_running_totals(long_turns, ["turn", "role", "text", "origin"], by=["conv_id"], size=size)
     cut = {"segment": F.floor((F.col("running_size") - size) / segment_chars), "is_whole": F.lit(False)}
     others = lookup(turns, long_ones, "conv_id", how="left_anti").withColumns(whole)
     return others.unionByName(ranked.withColumns(cut).select(*others.columns))
