@@ -11,6 +11,7 @@ from tillhouse.llm import near_dedup
 from tillhouse.llm.kernels.chosen_path import Search, linked_components
 from tillhouse.llm.kernels.shingles import ShingleSets
 from tillhouse.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from tillhouse.storage import scratch
 
 
 def shingles(text):
@@ -97,3 +98,14 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
+def test_nothing_that_grows_with_the_corpus_is_broadcast(spark, monkeypatch, capsys):
+    write = scratch.write_parquet
+    monkeypatch.setattr(scratch, "write_parquet", lambda rows, *where: rows.explain() or write(rows, *where))
+    rows = [(seed, edited(words(300, "original"), 1, seed)) for seed in range(1, 6)]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert [row.doc_id for row in kept.collect()] == [1]
+    kept.explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans

@@ -9,6 +9,7 @@ within the task. No pairs are ever listed: a task returns one link for each set
 * A node that is too large for a task is first dealt over cells at random, which connects a mass of near copies in
   linear time. If few of its vertices then lie outside its largest component, they meet all the others in tiles.
   Otherwise it branches again. Nothing is capped or dropped.
+* Both sides of every join grow with the corpus, so nothing is broadcast.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from tillhouse.llm.kernels.shingles import TOKENS, ShingleSets
 from tillhouse.llm.tasks import Values, annotate, map_slices, row_key, text_bytes
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import no_rows
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, shuffled
 from tillhouse.operators.rows import first_per_key
 from tillhouse.storage.scratch import Stage, materialize, releasing_shuffles, staging
 
@@ -75,14 +76,14 @@ def _in_shared_nodes(members: DataFrame, node_bytes: int) -> DataFrame:
         "place": F.floor(F.sum("load").over(led.orderBy("node")) / (4 * node_bytes)),
         "places": F.ceil(F.sum("load").over(led) / (4 * node_bytes)),
     }
-    placed = lookup(members, nodes.withColumns(cells), "node")
+    placed = lookup(members, shuffled(nodes.withColumns(cells)), "node")
     place = F.when(F.col("is_large"), F.pmod(F.xxhash64("vertex", "leader"), "places")).otherwise(F.col("place"))
     return placed.select(*members.columns, "leader", "is_large", F.xxhash64("leader", "is_large", place).alias("cell"))
 
 
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Add ``root``, the least vertex known to be connected with each ``vertex``."""
-    return lookup(rows, roots, "vertex", how="left").withColumn("root", F.coalesce("root", "vertex"))
+    return lookup(rows, shuffled(roots), "vertex", how="left").withColumn("root", F.coalesce("root", "vertex"))
 
 
 def _with_outsiders(members: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def _with_outsiders(members: DataFrame) -> DataFrame:
     components = members.groupBy("node", "root").agg(F.sum("weight").alias("load"))
     heaviest = F.max(F.struct("load", "root"))["root"]
     nodes = components.groupBy("node").agg(heaviest.alias("host"), (F.sum("load") - F.max("load")).alias("outside"))
-    return lookup(members, nodes.where("outside > 0"), "node")
+    return lookup(members, shuffled(nodes.where("outside > 0")), "node")
 
 
 def _tiles(members: DataFrame, node_bytes: int) -> DataFrame:
@@ -108,7 +109,8 @@ def _tiles(members: DataFrame, node_bytes: int) -> DataFrame:
     outer, inner = F.col("outer"), F.col("inner")
     own = F.when(is_outsider, at_random(outer)).otherwise(outer + at_random(inner))
     partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
-    paired = lookup(members, counts, "host").withColumn("own", own).withColumn("partner", F.explode(partners))
+    placed = lookup(members, shuffled(counts), "host").withColumn("own", own)
+    paired = placed.withColumn("partner", F.explode(partners))
     cell = F.xxhash64("host", F.least("own", "partner"), F.greatest("own", "partner"))
     return paired.where("own != partner").select(cell.alias("cell"), "vertex")
 
@@ -132,7 +134,7 @@ def _link(cells: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
         while batch := list(islice(found, 10_000)):
             yield np.array(batch).T
 
-    dealt = lookup(cells, texts, "vertex").repartition("cell").sortWithinPartitions("cell", "vertex")
+    dealt = lookup(cells, shuffled(texts), "vertex").repartition("cell").sortWithinPartitions("cell", "vertex")
     return map_slices(dealt, "vertex BIGINT, root BIGINT", in_batches)
 
 
@@ -147,7 +149,8 @@ def _roots(docs: DataFrame, vertices: DataFrame, search: Search, node_bytes: int
         return stage(_in_shared_nodes(_branch(parents, choices), node_bytes))
 
     members = descend(vertices.withColumn("node", F.lit(0)), search.trees * CHOICES)
-    wanted = vertices.select("key", "vertex").join(members.select("vertex").distinct(), "vertex")
+    sharing = shuffled(members.select("vertex").distinct())
+    wanted = shuffled(vertices.select("key", "vertex").join(sharing, "vertex"))
     texts = stage(docs.select(row_key(), text_bytes()).dropDuplicates(["key"]).join(wanted, "key").drop("key"))
     roots = no_rows(docs.sparkSession, "vertex BIGINT, root BIGINT")
     for level in range(1, MAX_LEVELS + 1):
@@ -162,7 +165,8 @@ def _roots(docs: DataFrame, vertices: DataFrame, search: Search, node_bytes: int
             roots = connect(roots, _tiles(mixed.where(is_tiled), node_bytes))
         if mixed.where(~is_tiled).isEmpty():
             break
-        members = descend(lookup(mixed.where(~is_tiled), vertices.select("vertex", "signature"), "vertex"), CHOICES)
+        signatures = shuffled(vertices.select("vertex", "signature"))
+        members = descend(lookup(mixed.where(~is_tiled), signatures, "vertex"), CHOICES)
     return roots
 
 
@@ -175,8 +179,9 @@ def _with_keepers(docs: DataFrame, search: Search, node_bytes: int) -> DataFrame
         roots = _roots(docs, vertices, search, node_bytes, stage)
         grouped = _labelled(vertices.select("vertex", "digest", "key"), roots)
         first = F.min(F.struct(F.col("key.id").isNull(), "key"))["key"]
-        keepers = lookup(grouped, grouped.groupBy("root").agg(first.alias("keeper")), "root").select("digest", "keeper")
-        found = lookup(sketches, keepers, "digest", how="left")
+        firsts = grouped.groupBy("root").agg(first.alias("keeper"))
+        keepers = lookup(grouped, shuffled(firsts), "root").select("digest", "keeper")
+        found = lookup(sketches, shuffled(keepers), "digest", how="left")
         return materialize(found.select("key", "n_shingles", F.coalesce("keeper", "key").alias("keeper")))
 
 
@@ -208,4 +213,4 @@ def drop_near_duplicates(docs: DataFrame, search: Search = Search(), node_bytes:
     keepers = _with_keepers(docs, search, node_bytes).where("key = keeper").select("key").distinct()
     rows = docs.select(row_key(), F.struct("*").alias("row"))
     distinct = first_per_key(rows, ["key"], [F.to_json(F.col("row").dropFields("text"))])
-    return distinct.join(keepers, "key").select("row.*")
+    return distinct.join(shuffled(keepers), "key").select("row.*")

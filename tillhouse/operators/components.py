@@ -10,12 +10,12 @@ An edge is a row of its ``high`` and its ``low`` end.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, shuffled
 from tillhouse.storage.scratch import materialize, staging
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+    return shuffled(edges.groupBy("high").agg(F.min("low").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
