@@ -13,7 +13,7 @@ from tillhouse.plans import warehouse as jobs
 from tillhouse.plans.inputs import Exports
 from tillhouse.reports.dashboard import PANELS
 from tillhouse.sources.tables import SALES
-from tillhouse.storage.tables import TableSet, Transaction
+from tillhouse.storage.tables import Snapshot, TableSet, Transaction
 from tillhouse.warehouse import batches, loading, star, upkeep, views
 
 
@@ -56,6 +56,20 @@ def test_a_late_row_of_a_loaded_month_arrives(spark, tmp_path):
     assert_rows(spark.newSession().sql("SELECT sale_id FROM sales_enriched"), [("S1",), ("S2",), ("S3",)])
 
 
+def test_a_backlog_of_months_searches_each_stored_table_once(spark, tmp_path, monkeypatch):
+    def load(*months):
+        sales = [sale(name, landed_at=dt.datetime(2026, month, 2)) for month in months for name in ("s0", f"s{month}")]
+        data = write_tables(tmp_path / "data", sale_exports=sales)
+        return jobs.incremental_warehouse_load(spark, data, tmp_path / "warehouse").where("table_name = 'fact_sales'")
+
+    load(3)
+    searched, find = [], Snapshot.find
+    monkeypatch.setattr(Snapshot, "find", lambda *given: searched.append(given[1]) or find(*given))
+    log = load(4, 5).selectExpr("month(batch_month)", "inserted", "replaced", "rows_after")
+    assert_rows(log, [(3, 2, 0, 2), (4, 1, 1, 3), (5, 1, 1, 4)])
+    assert searched.count(star.FACT_SALES) == 1
+
+
 def test_the_dashboard_loads_only_the_days_that_have_changed(spark, tmp_path):
     def tickets_after(*sales):
         data = write_tables(tmp_path / "data", sale_exports=sales)

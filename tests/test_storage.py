@@ -94,3 +94,18 @@ def test_a_cluster_must_name_a_shared_folder():
     assert shared_root(configured) == "hdfs:///shared/tillhouse"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_batches_compared_together_change_what_they_change_one_by_one(spark, tables):
+    shuffler = random.Random(3)
+    stored, *batches = (
+        [(f"item{item}", price, shuffler.choice([None, 1, 2, 3])) for item in shuffler.sample(range(60), 40)]
+        for price in range(4)
+    )
+    upsert(tables, *stored)
+    offered = [(turn, *row) for turn, batch in enumerate(batches, 1) for row in batch]
+    backlog = spark.createDataFrame(offered, f"{storage.TURN} INT, {PRICES.ddl}")
+    with staging(spark) as stage:
+        together = stage(tables.snapshot().compare(PRICES, backlog, stage))
+        one_by_one = [(turn, *row) for turn, batch in enumerate(batches, 1) for row in upsert(tables, *batch)]
+        assert_rows(together, one_by_one)

@@ -41,6 +41,9 @@ MAX_CHANGES = 8
 # A search for at most this many rows names their keys in its filter, which lets Spark skip buckets and row groups.
 FEW_KEYS = 500
 
+# The column that tells several batches apart: a positive number that rises in the order in which they are merged.
+TURN = "_turn"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -156,6 +159,27 @@ class Snapshot:
             rows = matches(self.read(table))
         return rows.selectExpr(*table.columns)
 
+    def compare(self, table: Table, batches: DataFrame, stage: Stage) -> DataFrame:
+        """The change that each of several batches makes when they are upserted by their :data:`TURN`, from here on.
+
+        A row holds its key from its own turn until the first turn that brings a row of higher precedence. So one
+        sort settles all batches, and the table is searched once instead of once for each.
+        """
+        rivals = batches.select(TURN, *table.columns)
+        if not table.precedence:
+            return _signed(rivals, 1)
+        if self.exists(table):
+            rivals = stage(rivals)
+            rivals = rivals.unionByName(self.find(table, rivals.select(*table.key)).withColumn(TURN, F.lit(0)))
+        order = Window.partitionBy(*table.key).orderBy(*table.precedence(), TURN)
+        ahead, all_of_key = (order.rowsBetween(Window.unboundedPreceding, to) for to in (-1, Window.unboundedFollowing))
+        turn, offered, beaten = F.col(TURN), F.col("_offered"), F.col("_beaten")
+        terms = {"_offered": turn, "_beaten": F.min(turn).over(ahead), "_turns": F.collect_list(turn).over(all_of_key)}
+        contests = rivals.withColumns(terms).withColumn(TURN, F.explode("_turns"))
+        held = contests.where((turn > 0) & turn.between(offered, F.coalesce(beaten, turn)))
+        sign = F.when(turn == offered, 1).when(turn == beaten, -1).otherwise(0)
+        return held.select(TURN, *table.columns, sign.alias("sign"))
+
     def _base(self, table: Table) -> DataFrame:
         if table.name in self.buckets:
             return self._bucketed(table, self.parts[table.name][0]).read(self.spark, table.file_schema)
@@ -196,30 +220,24 @@ class Transaction(Snapshot):
         gone = _signed(self.find(table, scope), -1)
         return self._append(table, gone.unionByName(_signed(rows.selectExpr(*table.columns), 1)))
 
-    def upsert(self, table: Table, batch: DataFrame, staged: bool = False) -> DataFrame:
+    def upsert(self, table: Table, batch: DataFrame, compared: bool = False) -> DataFrame:
         """Merge rows, one per key. A stored row is replaced whole if the new one takes precedence.
 
         So the outcome does not depend on the order of batches, and a repeated batch writes nothing. Only
         the new rows that win are stored. The returned change lasts until the transaction ends, and also has
         the rows that they replace, with ``sign`` -1, and the stored rows that held their place, with 0.
-        The batch is staged unless the caller has done so.
+        A batch that was ``compared`` with the table beforehand is the stored rows of its turn from :meth:`compare`.
         """
         if not (table.precedence and self.exists(table)):
             return self.put(table, batch)
-        batch = batch.selectExpr(*table.columns)
-        if not staged:
-            batch = self.stage(batch)
-        rivals = _signed(self.find(table, batch.select(*table.key)), 0).unionByName(_signed(batch, 1))
-        sign, order = F.col("sign"), Window.partitionBy(*table.key).orderBy(*table.precedence(), "sign")
-        outcome = F.when(F.row_number().over(order) == 1, sign).when(sign == 0, -1)
-        change = self.stage(rivals.withColumn("sign", outcome).dropna(subset="sign"))
-        if not (winners := change.where(sign == 1)).isEmpty():
+        change = batch.drop(TURN) if compared else self._compare_one(table, batch)
+        if not (winners := change.where("sign = 1")).isEmpty():
             self._append(table, winners)
         return change
 
-    def upsert_all(self, batches: Mapping[Table, DataFrame], staged: bool = False) -> dict[Table, DataFrame]:
+    def upsert_all(self, batches: Mapping[Table, DataFrame], compared: bool = False) -> dict[Table, DataFrame]:
         """:meth:`upsert` into several tables side by side, and return the change of each."""
-        upserts = [partial(self.upsert, table, batch, staged) for table, batch in batches.items()]
+        upserts = [partial(self.upsert, table, batch, compared) for table, batch in batches.items()]
         return dict(zip(batches, run_together(self.spark, upserts)))
 
     def compact(self, table: Table, buckets: int | None = None) -> None:
@@ -240,6 +258,13 @@ class Transaction(Snapshot):
         written = ", ".join(sorted(table.name for table in self._written))
         logger.info("committed version %d of %s: %s", self.version, self._folder.uri, written or "no change")
 
+    def _compare_one(self, table: Table, batch: DataFrame) -> DataFrame:
+        batch = self.stage(batch.selectExpr(*table.columns))
+        rivals = _signed(self.find(table, batch.select(*table.key)), 0).unionByName(_signed(batch, 1))
+        sign, order = F.col("sign"), Window.partitionBy(*table.key).orderBy(*table.precedence(), "sign")
+        outcome = F.when(F.row_number().over(order) == 1, sign).when(sign == 0, -1)
+        return self.stage(rivals.withColumn("sign", outcome).dropna(subset="sign"))
+
     def _append(self, table: Table, change: DataFrame) -> DataFrame:
         earlier = self.parts.get(table.name, [])
         part = f"{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex}"

@@ -16,7 +16,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.rows import RECORD
 from tillhouse.session import run_together
 from tillhouse.storage.scratch import staging
-from tillhouse.storage.tables import Snapshot, Table, TableSet
+from tillhouse.storage.tables import TURN, Snapshot, Table, TableSet
 from tillhouse.warehouse import loading, star
 
 LOAD_LOG = Table(
@@ -75,22 +75,26 @@ def load_by_month(warehouse: TableSet, raw_sales: DataFrame, raw_lines: DataFram
 
     After a stop this goes on at the first unfinished month. A month that is offered again unchanged changes nothing.
     """
-    months = _pending(warehouse.snapshot(), "month", raw_sales, raw_lines)
+    standing = warehouse.snapshot()
+    months = _pending(standing, "month", raw_sales, raw_lines)
     if not months:
         return
-    sales, lines = (
-        _landed_in(raw, "month", list(months)).withColumn("batch_month", _arrival("month"))
-        for raw in (raw_sales, raw_lines)
-    )
+    turns = F.array_position(F.lit(list(months)), _arrival("month")).cast("int")
+    sales, lines = (_landed_in(raw, "month", list(months)).withColumn(TURN, turns) for raw in (raw_sales, raw_lines))
     with staging(warehouse.spark) as stage:
-        # The whole backlog is cleaned in one pass and filed by month, so a batch reads only its own rows.
-        rows = loading.warehouse_rows(sales, lines, zones, stage, "batch_month")
-        filings = [partial(stage, rows[table].select("batch_month", *table.columns), "batch_month") for table in rows]
-        backlog = dict(zip(rows, run_together(warehouse.spark, filings)))
-        for month, entry in months.items():
-            batch = {table: filed.where(F.col("batch_month") == month) for table, filed in backlog.items()}
+        # The whole backlog is cleaned and compared in one pass and filed by month, so a batch reads only its own rows.
+        rows = loading.warehouse_rows(sales, lines, zones, stage, TURN)
+
+        def file(table: Table) -> DataFrame:
+            return stage(standing.compare(table, rows[table], stage).sortWithinPartitions(TURN))
+
+        backlog = dict(zip(rows, run_together(warehouse.spark, [partial(file, table) for table in rows])))
+        for turn, (month, entry) in enumerate(months.items(), 1):
+            batch = {table: filed.where(F.col(TURN) == turn) for table, filed in backlog.items()}
             with warehouse.transaction() as transaction:
-                changes = transaction.upsert_all(batch, staged=True)
+                if transaction.version != standing.version + turn - 1:
+                    raise FileExistsError(f"another writer has committed to {warehouse.root} during the load")
+                changes = transaction.upsert_all(batch, compared=True)
                 transaction.overwrite(LOAD_LOG, _extended_log(transaction.read(LOAD_LOG), month, changes))
                 transaction.loaded |= entry
 
