@@ -6,6 +6,7 @@ import re
 import pytest
 
 from tests.support.comparing import assert_as_stated
+from tests.support.tables import line, sale, write_tables
 from tillhouse.plans import dashboard, products, sales, streams, warehouse
 from tillhouse.plans.inputs import Exports
 from tillhouse.reports import saved_filters
@@ -159,3 +160,20 @@ def test_lines_are_narrowed_to_the_wanted_tickets_before_they_are_grouped(spark,
     configured({"spark.sql.adaptive.enabled": "false"})
     [(_, above)] = scans_of(job(spark, ordinary_dir), "line_item_exports")
     assert "Join" in next(step for step in above if "Join" in step or "Aggregate" in step)
+
+
+def test_lines_are_not_joined_to_the_calendar(spark, tmp_path, configured):
+    data = write_tables(tmp_path / "data", sale_exports=[sale("s1")], line_item_exports=[line("l1", "s1")])
+    exports, tables = Exports(spark, data), TableSet(spark, tmp_path / "warehouse")
+    loading.load_records(tables, *exports.loadable, exports.zones)
+    configured({"spark.sql.adaptive.enabled": "false"})
+    items = views.items_view(tables.snapshot().read)
+    [(_, above)] = scans_of(items, star.FACT_LINE_ITEMS.name)
+    assert sum("Join" in step for step in above) == len(["ticket", "store", "product"])
+    assert [(row.date, row.hour) for row in items.collect()] == [(dt.date(2026, 3, 1), 10)]
+
+
+def test_sale_records_are_not_sorted_to_find_the_latest_spellings(spark, ordinary_dir, configured):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    [(_, above)] = scans_of(star.staff_rows(read_table(spark, ordinary_dir, "sale_exports")), "sale_exports")
+    assert next(step for step in above if "Sort" in step or "Aggregate" in step) == "HashAggregate"

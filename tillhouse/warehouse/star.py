@@ -89,7 +89,9 @@ def published_columns(table: Table) -> list[str]:
 
 def _latest_spellings(raw_sales: DataFrame, column: str, *by: str) -> DataFrame:
     """The cleaned value and latest arrival of each raw spelling in a column."""
-    spellings = latest(cleaning.accepted_sales(raw_sales), column, *by)
+    # Only a spelling's last row in each export can be its latest, and finding those takes no sort.
+    per_export = cleaning.accepted_sales(raw_sales).groupBy(column, *by, "landed_at", "export_id")
+    spellings = latest(per_export.agg(F.max("row_no").alias("row_no")), column, *by)
     return spellings.select(clean_text(F.col(column)).alias(column), *ARRIVAL, *by).where(F.col(column).isNotNull())
 
 

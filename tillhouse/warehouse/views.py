@@ -27,27 +27,30 @@ ITEMS_VIEW = "items_enriched"
 _SOURCES = (*star.TABLES, star.STORE_CLOCKS)
 
 # As in operators.joins, the null-safe comparisons let adaptive execution split a hot key.
-_PLACE_AND_TIME = f"""
-    LEFT JOIN {{dim_location}} AS store ON store.location_id <=> sale.location_id
+_DATED_SALES = f"""(
+    SELECT sale.*, ts_local, date, hour, day_of_week, daypart
+    FROM {{fact_sales}} AS sale
     LEFT JOIN {{store_clocks}} AS clock ON clock.store_key <=> sale.store_key
     LEFT JOIN {{dim_calendar}} AS calendar
-        ON calendar.calendar_key <=> sale.calendar_key AND calendar.tz <=> coalesce(clock.tz, '{DEFAULT_ZONE}')"""
+        ON calendar.calendar_key <=> sale.calendar_key AND calendar.tz <=> coalesce(clock.tz, '{DEFAULT_ZONE}'))"""
+_STORE = "LEFT JOIN {dim_location} AS store ON store.location_id <=> sale.location_id"
 
 _QUERIES = {
     SALES_VIEW: f"""
     SELECT sale_id, sale.calendar_key, sale.location_id, sale.staff_key, order_type, subtotal, discount_amount,
            tax_amount, total, number_of_items, voided, refunded, discount_rate,
            store.location_name, store.tz, ts_local, date, hour, day_of_week, daypart, staff_id
-    FROM {{fact_sales}} AS sale {_PLACE_AND_TIME}
+    FROM {_DATED_SALES} AS sale {_STORE}
     LEFT JOIN {{dim_staff}} AS cashier ON cashier.staff_key <=> sale.staff_key""",
-    # The facts meet first, while both are narrow. A line without a ticket gets a key of its own that matches nothing,
-    # since no id starts with a blank. Such lines would otherwise all go to one task.
+    # Sales get their dates before they meet their lines, so a large calendar shuffles no lines. Labels come last, which
+    # keeps both facts narrow. A line without a ticket gets a key of its own that matches nothing, since no id starts
+    # with a blank. Such lines would otherwise all go to one task.
     ITEMS_VIEW: f"""
     SELECT line_item_id, line.sale_id, line.product_key, quantity, unit_price, line.total, discount,
            sale.location_id, order_type, voided, refunded, store.location_name, store.tz, ts_local, date, hour, daypart,
            product_id, product_name, category
     FROM {{fact_line_items}} AS line
-    LEFT JOIN {{fact_sales}} AS sale ON sale.sale_id <=> coalesce(line.sale_id, ' ' || line_item_id) {_PLACE_AND_TIME}
+    LEFT JOIN {_DATED_SALES} AS sale ON sale.sale_id <=> coalesce(line.sale_id, ' ' || line_item_id) {_STORE}
     LEFT JOIN {{dim_product}} AS product ON product.product_key <=> line.product_key""",
 }
 
