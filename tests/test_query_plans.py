@@ -5,9 +5,10 @@ import re
 
 import pytest
 
-from tests.support.comparing import assert_as_stated
+from tests.support.comparing import assert_as_stated, assert_rows
 from tests.support.tables import line, sale, write_tables
-from tillhouse.plans import dashboard, products, sales, streams, warehouse
+from tillhouse.models import uplift
+from tillhouse.plans import dashboard, learning, products, sales, streams, warehouse
 from tillhouse.plans.inputs import Exports
 from tillhouse.reports import saved_filters
 from tillhouse.sources.tables import read_table
@@ -177,3 +178,13 @@ def test_sale_records_are_not_sorted_to_find_the_latest_spellings(spark, ordinar
     configured({"spark.sql.adaptive.enabled": "false"})
     [(_, above)] = scans_of(star.staff_rows(read_table(spark, ordinary_dir, "sale_exports")), "sale_exports")
     assert next(step for step in above if "Sort" in step or "Aggregate" in step) == "HashAggregate"
+
+
+def test_redemptions_of_different_stores_never_share_a_join_key(spark, tmp_path, monkeypatch):
+    joined, lookup = [], uplift.lookup
+    monkeypatch.setattr(uplift, "lookup", lambda *given, **how: joined.append(given[0]) or lookup(*given, **how))
+    tickets = [sale(f"f{store}", location_name=f"Mill {store}", total=str(store)) for store in range(9)]
+    tickets += [sale(f"r{store}", location_name=f"Mill {store}", promo_code="Spring") for store in range(9)]
+    effects = learning.promotion_uplift(spark, write_tables(tmp_path, sale_exports=tickets))
+    assert_rows(effects.select("redemptions", "expected_net_sales", "uplift"), [(9, 36.0, 54.0)])
+    assert {row["count"] for rows in joined for row in rows.groupBy("stratum").count().collect()} == {1}

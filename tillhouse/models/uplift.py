@@ -8,12 +8,14 @@ The estimate assumes that the customer would have come anyway. Visits that a pro
 cannot be told from till data unless some stores go without it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import measures
 from tillhouse.functions.money import cents, cents_sum
 from tillhouse.functions.times import month_start
+from tillhouse.functions.values import or_zero
+from tillhouse.operators.frames import named
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import first_per_key
 from tillhouse.storage.scratch import materialize
@@ -51,27 +53,43 @@ def _cells(sales: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _in_strata(cells: DataFrame) -> DataFrame:
-    """Each cell once for every ``stratum`` that it is in: that of none of its traits, of the first, and so on."""
+def _stratum() -> Column:
+    """The name of the stratum of a cell's first ``depth`` traits."""
     traits = F.array(*(F.col(name).cast("string") for name in TRAITS))
-    depths = cells.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(TRAITS)))))
-    return depths.withColumn("stratum", F.to_json(F.slice(traits, 1, F.col("depth"))))
+    return F.to_json(F.slice(traits, 1, F.col("depth")))
+
+
+def _in_strata(cells: DataFrame) -> DataFrame:
+    """Each cell once for every ``stratum`` that it is in: that of its first trait, of the first two, and so on."""
+    depths = cells.withColumn("depth", F.explode(F.sequence(F.lit(1), F.lit(len(TRAITS)))))
+    return depths.withColumn("stratum", _stratum())
 
 
 def _matched(redeemed: DataFrame, full_price: DataFrame, min_controls: int) -> DataFrame:
-    """Each promotion's sums per narrowest usable stratum, beside the mean and variance of its ``controls``."""
+    """Each promotion's sums per narrowest usable stratum, beside the mean and variance of its ``controls``.
+
+    A cell without a usable stratum is compared with all full-price tickets. Their figures are not joined, since that
+    would put every cell into one task.
+    """
     tickets, net = F.sum("tickets"), F.sum("net")
     variance = F.try_divide(F.sum("squares") - net**2 / tickets, tickets - 1)
-    controls = (
-        _in_strata(full_price)
-        .groupBy("stratum")
-        .agg(tickets.alias("controls"), (net / tickets).alias("usual"), variance.alias("variance"))
+    figures = {"controls": tickets, "usual": net / tickets, "variance": variance}
+    strata = _in_strata(full_price).groupBy("stratum").agg(*named(figures))
+    usable = materialize(strata.where(F.col("controls") >= min_controls))
+
+    depth = F.when(F.col("controls").isNotNull(), F.col("depth"))
+    narrowest = (
+        lookup(_in_strata(redeemed), usable, "stratum", how="left")
+        .groupBy("promo_code", *TRAITS, *_SUMS)
+        .agg(or_zero(F.max(depth)).alias("depth"), *(F.max_by(name, depth).alias(name) for name in figures))
     )
-    offers = lookup(_in_strata(redeemed), controls, "stratum", how="left")
-    usable = offers.where((F.col("controls") >= min_controls) | (F.col("depth") == 0))
+    or_of_all = {
+        name: F.when(F.col("depth") > 0, F.col(name)).otherwise(full_price.agg(figure).scalar())
+        for name, figure in figures.items()
+    }
     return (
-        first_per_key(usable, ("promo_code", *TRAITS), [F.desc("depth")])
-        .groupBy("promo_code", "stratum", "controls", "usual", "variance")
+        narrowest.withColumns({"stratum": _stratum(), **or_of_all})
+        .groupBy("promo_code", "stratum", *figures)
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
     )
 
