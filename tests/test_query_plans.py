@@ -12,6 +12,7 @@ from tillhouse.plans import dashboard, learning, products, sales, streams, wareh
 from tillhouse.plans.inputs import Exports
 from tillhouse.reports import saved_filters
 from tillhouse.sources.tables import read_table
+from tillhouse.storage import scratch
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import TableSet
 from tillhouse.streaming.state import CURRENT_LINES, CURRENT_SALES
@@ -188,3 +189,33 @@ def test_redemptions_of_different_stores_never_share_a_join_key(spark, tmp_path,
     effects = learning.promotion_uplift(spark, write_tables(tmp_path, sale_exports=tickets))
     assert_rows(effects.select("redemptions", "expected_net_sales", "uplift"), [(9, 36.0, 54.0)])
     assert {row["count"] for rows in joined for row in rows.groupBy("stratum").count().collect()} == {1}
+
+
+def test_saved_panels_join_lines_to_tickets_once_and_keep_few_sums(spark, tmp_path, monkeypatch, plan_of):
+    tickets = [
+        sale(f"s{store}-{hour}", location_name=f"Mill {store}", ts=f"2026-03-01T{hour}:00:00Z")
+        for store in range(6)
+        for hour in range(12, 17)
+    ]
+    tables = {"line_item_exports": [line("l1", "s0-12"), line("l2", "unknown")], "saved_filters": [{"filter_id": 1}]}
+    data = write_tables(tmp_path, sale_exports=tickets, **tables)
+    cells, item_plans, write = [], [], scratch.write_parquet
+
+    def watched(rows, path, *layout):
+        write(rows, path, *layout)
+        if "tickets" in rows.columns:
+            cells.append(spark.read.parquet(path).count())
+        elif {"filter_id", "quantity"} <= set(rows.columns):
+            item_plans.append(plan_of(rows))
+
+    monkeypatch.setattr(scratch, "write_parquet", watched)
+    headline = dashboard.dashboard_by_filter(spark, data).where("panel = 'kpi' AND metric LIKE '%ticket%'")
+    assert_rows(headline.select("metric", "value"), [("tickets", 30.0), ("items_per_ticket", 1 / 30)])
+    assert cells == [6 + 5]
+    assert ["sale_id" in plan for plan in item_plans] == [False]
+
+
+def test_a_fact_shuffles_keys_and_no_raw_labels(spark, ordinary_dir, plan_of):
+    lines = star.line_rows(read_table(spark, ordinary_dir, "line_item_exports"))
+    [moved] = re.findall(r"\) Exchange\nInput.*", plan_of(lines.select(star.FACT_LINE_ITEMS.columns)))
+    assert "product_key" in moved and "product_name" not in moved

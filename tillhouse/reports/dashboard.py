@@ -33,7 +33,7 @@ def _panels(sales: DataFrame, items: DataFrame, earlier: DataFrame, stage: Stage
     """All panels of each ``filter_id``. Its selected sales and items are each read once, and reduced to sums."""
     sold = exact_sum("total").alias("total"), F.sum("quantity").alias("quantity")
     sums = [
-        kpis.ticket_cells(sales, "date", "hour"),
+        kpis.ticket_and_hour_cells(sales),
         items.groupBy("filter_id", "voided", *products.LABEL).agg(*sold),
         earlier,
     ]
@@ -42,11 +42,12 @@ def _panels(sales: DataFrame, items: DataFrame, earlier: DataFrame, stage: Stage
     def counts(by: str, *names: str) -> DataFrame:
         return cells.dropna(subset=by).groupBy("filter_id", by).agg(*(F.sum(name).alias(name) for name in names))
 
+    headline = kpis.headline(cells.where("NOT is_hour"), items.withColumnRenamed("quantity", "units"), earlier)
     days = exceptions.flag_spikes(counts("date", "tickets", "voids", "refunds"), "filter_id")
     movers = products.movers(items.where(~F.col("voided")), by=["filter_id"])
     return union_all(
         [
-            _panel("kpi", kpis.headline(cells, items.withColumnRenamed("quantity", "units"), earlier), item=[]),
+            _panel("kpi", headline, item=[]),
             _panel("tender_mix", counts("order_type", "tickets"), item=["order_type"]),
             _panel("exceptions", days.drop("void_median", "refund_median"), item=["date"]),
             _panel("hourly", counts("hour", *activity.THROUGHPUT), item=["hour"]),
@@ -88,16 +89,18 @@ def refresh_saved(warehouse: TableSet, display: TableSet, filters: DataFrame) ->
     """Compute the panels of all saved filters in one pass, and store them as :data:`SAVED_PANELS` in ``display``."""
     read = cache(warehouse.snapshot().read)
     filters = saved_filters.applicable(filters, read(star.DIM_PRODUCT))
-    ticket = ("sale_id", "date", "hour", "staff_id", *kpis.LIKE_FOR_LIKE, *kpis.TICKET_VALUES)
+    ticket = ("sale_id", "date", "staff_id", *kpis.LIKE_FOR_LIKE)
+    # Only a line without a ticket lacks the flag.
+    ticketed = views.items_view(read, with_cashier=True).dropna(subset="voided")
     needed = [
-        views.sales_view(read).select(*ticket),
-        views.items_view(read).select("sale_id", "voided", "total", "quantity", *products.LABEL),
+        views.sales_view(read).select(*ticket, "hour", *kpis.TICKET_VALUES),
+        ticketed.select(*ticket, "voided", "total", "quantity", *products.LABEL),
     ]
     with display.transaction() as transaction:
         sales, items = run_together(warehouse.spark, [partial(transaction.stage, rows) for rows in needed])
         panels = _panels(
-            saved_filters.sales_by_filter(sales, items, filters),
-            saved_filters.items_by_filter(sales, items, filters),
+            saved_filters.sales_by_filter(sales, saved_filters.deciding_items(items, filters), filters),
+            saved_filters.ticketed_items_by_filter(items, filters),
             saved_filters.week_before(kpis.net_cells(sales), filters),
             transaction.stage,
         )

@@ -4,7 +4,7 @@ Tickets are read once and reduced to *cells*: sums per date, store, order type a
 selected period and the earlier one are both taken from those cells.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.functions import measures
@@ -30,10 +30,9 @@ def with_units(sales: DataFrame, lines: DataFrame) -> DataFrame:
     return sales.join(lines.groupBy("sale_id").agg(F.sum("quantity").alias("units")), "sale_id", "left")
 
 
-def sums(sales: DataFrame, *by: str) -> DataFrame:
-    """Per group of tickets with ``units``, the :data:`COUNTS` and the unrounded :data:`AMOUNTS`."""
+def _summed(groups: GroupedData, *others: Column) -> DataFrame:
     net, discounted = measures.unless_voided("total"), measures.is_discounted()
-    return sales.groupBy(*by).agg(
+    return groups.agg(
         measures.tickets(),
         measures.discounts(),
         measures.voids(),
@@ -45,9 +44,15 @@ def sums(sales: DataFrame, *by: str) -> DataFrame:
         exact_sum(F.when(~discounted, net)).alias("plain_net"),
         exact_sum("subtotal").alias("subtotal"),
         exact_sum("discount_amount").alias("discount_amount"),
+        *others,
     )
 
 
+def sums(sales: DataFrame, *by: str) -> DataFrame:
+    """Per group of tickets with ``units``, the :data:`COUNTS` and the unrounded :data:`AMOUNTS`."""
+    return _summed(sales.groupBy(*by))
+
+
 def net_cells(sales: DataFrame) -> DataFrame:
     """Cells that hold only the unrounded net sales, which is all that an earlier period needs."""
     return sales.groupBy("date", *LIKE_FOR_LIKE).agg(exact_sum(measures.unless_voided("total")).alias("net_sales"))
@@ -89,9 +94,19 @@ def headline(selected: DataFrame, units: DataFrame, earlier: DataFrame) -> DataF
     return totals.select("filter_id", *named(figures()))
 
 
-def ticket_cells(sales: DataFrame, *by: str) -> DataFrame:
+def ticket_cells(sales: DataFrame) -> DataFrame:
     """The :func:`sums` of selected tickets per filter. Their units depend on the filter, and are summed from items."""
-    return sums(sales.withColumn("units", F.lit(0)), "filter_id", *LIKE_FOR_LIKE, *by)
+    return sums(sales.withColumn("units", F.lit(0)), "filter_id", *LIKE_FOR_LIKE)
+
+
+def ticket_and_hour_cells(sales: DataFrame) -> DataFrame:
+    """The :func:`ticket_cells`, and from the same pass their sums per filter, date and hour, marked ``is_hour``.
+
+    Cells of both kinds at once would be nearly as many as the tickets.
+    """
+    kinds = [["filter_id", *LIKE_FOR_LIKE], ["filter_id", "date", "hour"]]
+    groups = sales.withColumn("units", F.lit(0)).groupingSets(kinds, "filter_id", *LIKE_FOR_LIKE, "date", "hour")
+    return _summed(groups, (F.grouping("hour") == 0).alias("is_hour"))
 
 
 def _units(items: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ back. Beside its published columns a stored row names the record it came from, w
 merged in any order.
 
 The ``*_rows`` functions give one row per key. Given further columns ``by`` that tell batches apart,
-they give one per key and batch.
+they give one per key and batch. The records of a fact are cleaned before the latest is chosen, so
+that keys and numbers are shuffled in place of raw text.
 """
 
 from functools import partial
@@ -135,7 +136,7 @@ def calendar_rows(raw_sales: DataFrame, zones: DataFrame, *by: str) -> DataFrame
 
 def sale_rows(raw_sales: DataFrame, *by: str) -> DataFrame:
     """Each current sale with its dimension keys."""
-    return cleaning.current_sales(raw_sales, *by).withColumns(
+    records = cleaning.clean_sale_values(cleaning.accepted_sales(raw_sales)).withColumns(
         {
             "calendar_key": keys.calendar_key(F.col("ts_utc")),
             "location_id": keys.location_id(F.col("location_name")),
@@ -144,11 +145,13 @@ def sale_rows(raw_sales: DataFrame, *by: str) -> DataFrame:
             "utc_month": month_start("ts_utc"),
         }
     )
+    return latest(records, "sale_id", *by)
 
 
 def line_rows(raw_lines: DataFrame, *by: str) -> DataFrame:
     """Each current line with its product key."""
-    return cleaning.current_lines(raw_lines, *by).withColumn("product_key", keys.product_key(F.col("product_id")))
+    records = cleaning.clean_line_values(cleaning.accepted_lines(raw_lines))
+    return latest(records.withColumn("product_key", keys.product_key(F.col("product_id"))), "line_item_id", *by)
 
 
 def sale_tables(raw_sales: DataFrame, zones: DataFrame, *by: str) -> dict[Table, DataFrame]:

@@ -34,42 +34,48 @@ _DATED_SALES = f"""(
     LEFT JOIN {{dim_calendar}} AS calendar
         ON calendar.calendar_key <=> sale.calendar_key AND calendar.tz <=> coalesce(clock.tz, '{DEFAULT_ZONE}'))"""
 _STORE = "LEFT JOIN {dim_location} AS store ON store.location_id <=> sale.location_id"
+_CASHIER = "LEFT JOIN {dim_staff} AS cashier ON cashier.staff_key <=> sale.staff_key"
+
+_ITEM_COLUMNS = """
+    line_item_id, line.sale_id, line.product_key, quantity, unit_price, line.total, discount,
+    sale.location_id, order_type, voided, refunded, store.location_name, store.tz, ts_local, date, hour, daypart,
+    product_id, product_name, category"""
+# Sales get their dates before they meet their lines, so a large calendar shuffles no lines. Labels come last, which
+# keeps both facts narrow. A line without a ticket gets a key of its own that matches nothing, since no id starts
+# with a blank. Such lines would otherwise all go to one task.
+_ITEMS = f"""{{fact_line_items}} AS line
+    LEFT JOIN {_DATED_SALES} AS sale ON sale.sale_id <=> coalesce(line.sale_id, ' ' || line_item_id)
+    LEFT JOIN {{dim_product}} AS product ON product.product_key <=> line.product_key {_STORE}"""
 
 _QUERIES = {
     SALES_VIEW: f"""
     SELECT sale_id, sale.calendar_key, sale.location_id, sale.staff_key, order_type, subtotal, discount_amount,
            tax_amount, total, number_of_items, voided, refunded, discount_rate,
            store.location_name, store.tz, ts_local, date, hour, day_of_week, daypart, staff_id
-    FROM {_DATED_SALES} AS sale {_STORE}
-    LEFT JOIN {{dim_staff}} AS cashier ON cashier.staff_key <=> sale.staff_key""",
-    # Sales get their dates before they meet their lines, so a large calendar shuffles no lines. Labels come last, which
-    # keeps both facts narrow. A line without a ticket gets a key of its own that matches nothing, since no id starts
-    # with a blank. Such lines would otherwise all go to one task.
-    ITEMS_VIEW: f"""
-    SELECT line_item_id, line.sale_id, line.product_key, quantity, unit_price, line.total, discount,
-           sale.location_id, order_type, voided, refunded, store.location_name, store.tz, ts_local, date, hour, daypart,
-           product_id, product_name, category
-    FROM {{fact_line_items}} AS line
-    LEFT JOIN {_DATED_SALES} AS sale ON sale.sale_id <=> coalesce(line.sale_id, ' ' || line_item_id) {_STORE}
-    LEFT JOIN {{dim_product}} AS product ON product.product_key <=> line.product_key""",
+    FROM {_DATED_SALES} AS sale {_STORE} {_CASHIER}""",
+    ITEMS_VIEW: f"SELECT {_ITEM_COLUMNS} FROM {_ITEMS}",
 }
 
 _PUBLISHING = threading.Lock()
 
 
-def _view(name: str, read: Reader) -> DataFrame:
-    tables = {table.name: read(table) for table in _SOURCES if f"{{{table.name}}}" in _QUERIES[name]}
-    return tables[star.FACT_SALES.name].sparkSession.sql(_QUERIES[name], **tables)
+def _view(query: str, read: Reader) -> DataFrame:
+    tables = {table.name: read(table) for table in _SOURCES if f"{{{table.name}}}" in query}
+    return tables[star.FACT_SALES.name].sparkSession.sql(query, **tables)
 
 
 def sales_view(read: Reader) -> DataFrame:
     """Every sale with its store, its cashier, and the local calendar of the store on its own record."""
-    return _view(SALES_VIEW, read)
+    return _view(_QUERIES[SALES_VIEW], read)
 
 
-def items_view(read: Reader) -> DataFrame:
-    """Every line with its product's latest labels and its ticket's flags, store and local calendar."""
-    return _view(ITEMS_VIEW, read)
+def items_view(read: Reader, with_cashier: bool = False) -> DataFrame:
+    """Every line with its product's latest labels and its ticket's flags, store and local calendar.
+
+    ``with_cashier`` adds the ticket's ``staff_id``.
+    """
+    query = f"SELECT {_ITEM_COLUMNS}, staff_id FROM {_ITEMS} {_CASHIER}" if with_cashier else _QUERIES[ITEMS_VIEW]
+    return _view(query, read)
 
 
 def within(read: Reader, first: dt.date, last: dt.date, days_before: int = 0) -> Reader:
