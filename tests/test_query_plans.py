@@ -219,3 +219,19 @@ def test_a_fact_shuffles_keys_and_no_raw_labels(spark, ordinary_dir, plan_of):
     lines = star.line_rows(read_table(spark, ordinary_dir, "line_item_exports"))
     [moved] = re.findall(r"\) Exchange\nInput.*", plan_of(lines.select(star.FACT_LINE_ITEMS.columns)))
     assert "product_key" in moved and "product_name" not in moved
+
+
+@pytest.mark.parametrize("job", [warehouse.clean_sales, warehouse.clean_line_items])
+def test_only_records_with_copies_are_sorted(spark, odd_dir, configured, job):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    scans = scans_of(job(spark, odd_dir), "_exports")
+    first_steps = {next(step for step in above if "Join" in step or "Sort" in step) for _, above in scans}
+    assert first_steps == {"BroadcastHashJoin"}
+
+
+def test_the_origins_of_many_copies_are_not_broadcast(spark, tmp_path, monkeypatch, plan_of):
+    monkeypatch.setattr("tillhouse.operators.rows.FEW_ORIGINS", 0)
+    data = write_tables(tmp_path, line_item_exports=[line("l1", "s1")] * 3 + [line("l2", "s1")])
+    rows = warehouse.clean_line_items(spark, data)
+    assert "Broadcast" not in plan_of(rows)
+    assert_rows(rows.select("line_item_id"), [("L1",), ("L2",)])

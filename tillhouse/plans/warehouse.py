@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rows import RECORD, latest
+from tillhouse.operators.rows import RECORD, without_copies
 from tillhouse.plans.inputs import Exports
 from tillhouse.sources.export_files import ALIASES
 from tillhouse.sources.tables import ID_COLUMNS, LINE_ITEMS, SALES
@@ -18,8 +18,7 @@ from tillhouse.warehouse import batches, cleaning, loading, star, upkeep, views
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted sale record, superseded or not, with standard text, typed values and its store's calendar."""
     exports = Exports(spark, data_dir)
-    without_copies = latest(exports.accepted_sales, *RECORD)
-    records = cleaning.in_store_time(cleaning.clean_sale_values(without_copies), exports.zones)
+    records = cleaning.in_store_time(cleaning.clean_sale_values(without_copies(exports.accepted_sales)), exports.zones)
     labels = ("sale_id", "location_name", "order_type", "staff_id", "tender")
     values = (*cleaning.SALE_AMOUNTS, "number_of_items", *cleaning.SALE_FLAGS, "discount_rate")
     calendar = ("ts_utc", "tz", "ts_local", "date", "hour", "day_of_week", "daypart")
@@ -28,8 +27,8 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted line record, superseded or not, with standard text, typed numbers and a product id."""
-    without_copies = latest(Exports(spark, data_dir).accepted_lines, *RECORD)
-    return cleaning.clean_line_values(without_copies).select(*RECORD, *ALIASES[LINE_ITEMS], "unit_cost")
+    records = without_copies(Exports(spark, data_dir).accepted_lines)
+    return cleaning.clean_line_values(records).select(*RECORD, *ALIASES[LINE_ITEMS], "unit_cost")
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
