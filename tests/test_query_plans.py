@@ -4,9 +4,10 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support.comparing import assert_as_stated, assert_rows
-from tests.support.tables import line, sale, write_tables
+from tests.support.tables import line, sale, upload, write_tables
 from tillhouse.models import uplift
 from tillhouse.plans import dashboard, learning, products, sales, streams, warehouse
 from tillhouse.plans.inputs import Exports
@@ -235,3 +236,20 @@ def test_the_origins_of_many_copies_are_not_broadcast(spark, tmp_path, monkeypat
     rows = warehouse.clean_line_items(spark, data)
     assert "Broadcast" not in plan_of(rows)
     assert_rows(rows.select("line_item_id"), [("L1",), ("L2",)])
+
+
+def test_small_uploads_do_not_get_a_task_each(spark, tmp_path, configured):
+    context = spark.sparkContext
+    count = 120 + 4 * context.defaultParallelism
+    bodies = [f"line_item_id,product_name,category\nl{number},Tea,Drinks" for number in range(count)]
+    data = write_tables(tmp_path, uploaded_files=[upload("lines.csv", body, "line_items") for body in bodies])
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    configured({"spark.sql.files.openCostInBytes": "128m", listing: "10000"})
+
+    def next_stage():
+        return context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).first()
+
+    first = next_stage()
+    assert streams.stream_landing_files(spark, data).count() == count
+    stages = map(context.statusTracker().getStageInfo, range(first, next_stage()))
+    assert max(stage.numTasks for stage in stages if stage) < count

@@ -35,7 +35,8 @@ def stream_landing_files(spark: SparkSession, data_dir: str, output_dir: str | N
     exports, warehouse = Exports(spark, data_dir), TableSet(spark, output_dir)
     watched = f"{warehouse.root}/landing"
     landing.land_uploads(exports.table("uploaded_files"), watched)
-    watch_landing(warehouse, watched, exports.zones).awaitTermination()
+    with landing.listing_in_bulk(spark):
+        watch_landing(warehouse, watched, exports.zones).awaitTermination()
     return views.items_view(warehouse.snapshot().read)
 
 

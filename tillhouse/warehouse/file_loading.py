@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import bundle
 from tillhouse.operators.joins import lookup
 from tillhouse.sources import landing
 from tillhouse.sources.export_files import FILE_COLUMNS, file_records, file_verdicts, is_refused, parse_files
@@ -37,7 +38,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
 
 def _parse_once(transaction: Transaction, files: DataFrame) -> DataFrame:
     """Store parsed files for the several passes that follow, in parts of even size whatever the files' sizes."""
-    return transaction.stage(parse_files(files).hint("rebalance"))
+    return transaction.stage(parse_files(bundle(files)).hint("rebalance"))
 
 
 def _merge(
